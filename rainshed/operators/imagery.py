@@ -69,15 +69,23 @@ def water_searches(constellations: Iterable[str]) -> tuple[Search, ...]:
 
 
 class AreaImagery:
-    """The images, one per area and scene, that some searches find within a period and that have pixels."""
+    """The images, one per area and scene, that some searches find within a period and that have pixels.
+
+    ``areas`` and ``scene_patches`` default to the whole input tables.
+    """
 
     def __init__(
-        self, inputs: Inputs, searches: tuple[Search, ...], period: Period, areas: DataFrame | None = None
+        self,
+        inputs: Inputs,
+        searches: tuple[Search, ...],
+        period: Period,
+        areas: DataFrame | None = None,
+        scene_patches: DataFrame | None = None,
     ) -> None:
         self.shapes = parse_shapes(inputs.read("areas") if areas is None else areas)
         self._searches = searches
         self._catalogue = scenes.catalogue(inputs.read("scenes"), period)
-        self._patches = usable_patches(inputs.read("scene_patches"))
+        self._patches = usable_patches(inputs.read("scene_patches") if scene_patches is None else scene_patches)
 
     @classmethod
     def for_vegetation(cls, inputs: Inputs) -> AreaImagery:
@@ -85,9 +93,9 @@ class AreaImagery:
         return cls(inputs, scenes.VEGETATION_SEARCHES, VEGETATION_PERIOD)
 
     @classmethod
-    def for_moisture(cls, inputs: Inputs) -> AreaImagery:
+    def for_moisture(cls, inputs: Inputs, scene_patches: DataFrame | None = None) -> AreaImagery:
         """All areas with the soil job's default search and period."""
-        return cls(inputs, (scenes.RADAR_SEARCH,), MOISTURE_PERIOD)
+        return cls(inputs, (scenes.RADAR_SEARCH,), MOISTURE_PERIOD, scene_patches=scene_patches)
 
     @classmethod
     def for_water(cls, inputs: Inputs) -> AreaImagery:
