@@ -39,7 +39,7 @@ def total(value: str) -> str:
 
 def weighted_mean(value: str, weight: str) -> str:
     """Aggregate: the weighted mean, leaving out missing values together with their weights."""
-    return f"try_divide(sum({weight} * {value}), sum(IF({value} IS NULL, NULL, {weight})))"
+    return f"try_divide(sum({weight} * {value}), sum({weight}) FILTER (WHERE {value} IS NOT NULL))"
 
 
 def sample_std(value: str) -> str:

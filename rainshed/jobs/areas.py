@@ -11,8 +11,7 @@ from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
 from rainshed.functions.documents import as_string, member, parse_strict
 from rainshed.operators import uploads
-from rainshed.operators.areas import SOUTHERN_AFRICA, Region
-from rainshed.operators.climate import AreaClimate
+from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.numbering import number_rows
 from rainshed.operators.requests import RAIN_FLOW
 from rainshed.operators.spi import SCORED_PERIOD
@@ -67,8 +66,8 @@ def merge_uploads(inputs: Inputs, store: Store) -> DataFrame:
     can be updated by id once they are part of the input table. The feature behind each area is
     remembered, so uploads may come in any order or twice.
     """
-    areas = current_areas(inputs, store)
     with store.transaction() as change:
+        areas = current_areas(inputs, store)
         checked = uploads.check_uploads(inputs.read("area_uploads"))
         matched = change.stage(uploads.match_features(checked, inputs.read("areas")))
         winners = change.stage(uploads.winning_features(matched, change.stored_near(APPLIED_FEATURES, matched)))
@@ -107,7 +106,7 @@ def plan_campaign(
     areas come and go. The requests have the form of the run_requests table.
     """
     if not store.has(CAMPAIGN_LIST):
-        listed = AreaClimate(inputs, current_areas(inputs, store), region).listed.select("aoi_id")
+        listed = only_listed(shapes_with_listings(current_areas(inputs, store), region)).select("aoi_id")
         with store.transaction() as change:
             change.overwrite(CAMPAIGN_LIST, number_rows(change.stage(listed), ["aoi_id"], "list_position"))
     worklist = store.read(CAMPAIGN_LIST).withColumns(

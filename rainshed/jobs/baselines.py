@@ -11,10 +11,11 @@ from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import AREAS, current_areas, set_areas_aside
 from rainshed.operators import properties
-from rainshed.operators.areas import SOUTHERN_AFRICA, Region
+from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.normals import FORECAST_BASELINE, RAIN_BASELINE
-from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID
+from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, cover_weights
+from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table
 
@@ -48,29 +49,35 @@ FORECAST_RATIOS = Baseline(
 )
 
 
-def publish_baselines(store: Store, job: str, climate: AreaClimate, results: Mapping[Baseline, DataFrame]) -> None:
+def climate_of(
+    inputs: Inputs, areas: DataFrame, region: Region, period: Period | None, weigh: Weighing = cover_weights
+) -> AreaClimate:
+    """The areas' series for a job, which looks at their shapes several times and so parses them once."""
+    return AreaClimate(inputs, materialize(shapes_with_listings(areas, region)), period, weigh)
+
+
+def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Baseline, DataFrame]) -> None:
     """Replace the listed areas' rows and properties in one transaction; other areas stay as they are."""
     grids = sorted({grid for baseline in results for grid in baseline.grids})
     on_grids = climate.weights.where(climate.weights["grid_name"].isin(grids))
     reach = on_grids.groupBy("aoi_id").agg(*named(n_grids="size(collect_set(grid_name))"))
     reason = f"CASE WHEN kind != 'polygon' THEN 'geometry' WHEN NOT n_grids <=> {len(grids)} THEN 'no_cells' END"
+    reasons = climate.listed.join(reach, "aoi_id", "left").select("aoi_id", *named(reason=reason))
     with store.transaction() as change:
-        processed = change.stage(climate.listed.join(reach, "aoi_id", "left").select("aoi_id", *named(reason=reason)))
         documents = {}
-        for baseline, rows in results.items():
-            rows = change.stage(rows)
-            change.upsert(baseline.table, rows, scope=processed)
+        for baseline, rows in zip(results, change.stage_all(*results.values())):
+            change.upsert(baseline.table, rows, scope=climate.listed)
             documents[baseline.property_name] = baseline.to_documents(rows)
         all_areas = current_areas(climate.inputs, store)
-        change.overwrite(AREAS, properties.replace_properties(all_areas, processed, documents))
-        set_areas_aside(change, job, processed)
+        change.overwrite(AREAS, properties.replace_properties(all_areas, climate.listed, documents))
+        set_areas_aside(change, job, reasons)
 
 
 def store_cell_weights(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Store how much of each cell the listed areas cover, for rain runs to reuse; return the table."""
-    climate = AreaClimate(inputs, current_areas(inputs, store), region)
+    listed = only_listed(shapes_with_listings(current_areas(inputs, store), region))
     with store.transaction() as change:
-        change.upsert(CELL_WEIGHTS, climate.weights, scope=climate.listed)
+        change.upsert(CELL_WEIGHTS, cover_weights(listed, inputs.read("grid_cells")), scope=listed)
     return store.read(CELL_WEIGHTS)
 
 
@@ -78,8 +85,8 @@ def store_rain_normals(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
 ) -> DataFrame:
     """Store the listed areas' monthly rain statistics over a baseline period; return the table."""
-    climate = AreaClimate(inputs, current_areas(inputs, store), region, period)
-    publish_baselines(store, "rain_normals", climate, {RAIN_NORMALS: climate.rain_normals(period)})
+    climate = climate_of(inputs, current_areas(inputs, store), region, period)
+    _publish(store, "rain_normals", climate, {RAIN_NORMALS: climate.rain_normals(period)})
     return store.read(RAIN_NORMALS.table)
 
 
@@ -87,8 +94,8 @@ def store_forecast_normals(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = FORECAST_BASELINE
 ) -> DataFrame:
     """Store the listed areas' forecast statistics over a baseline period; return the table."""
-    climate = AreaClimate(inputs, current_areas(inputs, store), region, period)
-    publish_baselines(store, "forecast_normals", climate, {FORECAST_NORMALS: climate.forecast_normals(period)})
+    climate = climate_of(inputs, current_areas(inputs, store), region, period)
+    _publish(store, "forecast_normals", climate, {FORECAST_NORMALS: climate.forecast_normals(period)})
     return store.read(FORECAST_NORMALS.table)
 
 
@@ -96,18 +103,19 @@ def store_forecast_ratios(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
 ) -> DataFrame:
     """Store the listed areas' ratio of observed to forecast rain over a period; return the table."""
-    climate = AreaClimate(inputs, current_areas(inputs, store), region, period)
-    publish_baselines(store, "forecast_ratios", climate, {FORECAST_RATIOS: climate.forecast_ratio(period)})
+    climate = climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
+    _publish(store, "forecast_ratios", climate, {FORECAST_RATIOS: climate.forecast_ratio(period)})
     return store.read(FORECAST_RATIOS.table)
 
 
 def refresh_baselines(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Store all three baselines from one pass over each grid; return the listed areas' properties, flat."""
-    climate = AreaClimate(inputs, current_areas(inputs, store), region, RAIN_BASELINE.spanning(FORECAST_BASELINE))
+    period = RAIN_BASELINE.spanning(FORECAST_BASELINE)
+    climate = climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
     results = {
         RAIN_NORMALS: climate.rain_normals(),
         FORECAST_NORMALS: climate.forecast_normals(),
         FORECAST_RATIOS: climate.forecast_ratio(),
     }
-    publish_baselines(store, "baselines", climate, results)
+    _publish(store, "baselines", climate, results)
     return properties.flatten_properties(store.read(AREAS).join(climate.listed, "aoi_id", "semi"))

@@ -8,7 +8,7 @@ from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas
 from rainshed.operators import grids, rain
-from rainshed.operators.areas import SOUTHERN_AFRICA, Region
+from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
@@ -46,7 +46,8 @@ def restate_monthly_rain(
 
     A stored month keeps its ``tp_at_close`` for good. Returns the corrected months.
     """
-    climate = AreaClimate(inputs, current_areas(inputs, store), region, period and period.whole_months())
+    shapes = shapes_with_listings(current_areas(inputs, store), region)
+    climate = AreaClimate(inputs, shapes, period and period.whole_months())
     zones = climate.rain_zones
     months = materialize(rain.cell_months(climate.rain_grid(), late=rain.IS_LATE))
     rain_year = named(rain_year="year(month_start)")

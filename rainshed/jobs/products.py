@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas, set_areas_aside
-from rainshed.jobs.baselines import CELL_WEIGHTS, FORECAST_NORMALS, RAIN_NORMALS, publish_baselines
+from rainshed.jobs.baselines import CELL_WEIGHTS, FORECAST_NORMALS, RAIN_NORMALS, climate_of
 from rainshed.operators import events, imagery, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, rain_obstacles
 from rainshed.operators.climate import AreaClimate
@@ -19,7 +20,7 @@ from rainshed.operators.normals import FORECAST_BASELINE, RAIN_BASELINE
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.scenes import RADAR_SEARCH, VEGETATION_SEARCHES, Search
 from rainshed.operators.zones import Weighing, cover_weights, reusing
-from rainshed.session import materialize
+from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table
 
@@ -35,12 +36,13 @@ def _climate_with_normals(
 
     If the store has none yet, the pass over the grids is widened to the baseline years to make them.
     """
-    if store.has(RAIN_NORMALS.table) and store.has(FORECAST_NORMALS.table):
-        return AreaClimate(inputs, areas, region, period, weigh)
-    climate = AreaClimate(inputs, areas, region, period.spanning(RAIN_BASELINE, FORECAST_BASELINE), weigh)
+    absent = [baseline for baseline in (RAIN_NORMALS, FORECAST_NORMALS) if not store.has(baseline.table)]
+    read_period = period.spanning(RAIN_BASELINE, FORECAST_BASELINE) if absent else period
+    climate = climate_of(inputs, areas, region, read_period, weigh).reduce_both_grids()
     makers = {RAIN_NORMALS: climate.rain_normals, FORECAST_NORMALS: climate.forecast_normals}
-    absent = {baseline: make() for baseline, make in makers.items() if not store.has(baseline.table)}
-    publish_baselines(store, "baselines", climate, absent)
+    with store.transaction() as change:
+        for baseline in absent:
+            change.overwrite(baseline.table, makers[baseline]())
     return climate
 
 
@@ -61,7 +63,7 @@ def run_precipitation(
         raise ValueError(f"Unknown outputs {unknown}; choose from {list(spi.OUTPUTS)}.")
     weigh = reusing(store.read(CELL_WEIGHTS)) if reuse_weights else cover_weights
     climate = _climate_with_normals(inputs, store, current_areas(inputs, store, area_ids), region, period, weigh)
-    runs = climate.rain_zones.members.select(
+    runs = climate.listed.select(
         "aoi_id",
         F.lit(period.first).alias("first_date"),
         F.lit(period.last).alias("last_date"),
@@ -69,7 +71,7 @@ def run_precipitation(
     )
     forecast_months = climate.forecast_months()
     normals = store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
-    scores = materialize(spi.score_runs(runs, climate.rain_months(), forecast_months, *normals))
+    scores = materialize(spi.score_runs(runs, climate.rain_months, forecast_months, *normals))
     orphans = spi.orphan_forecasts(forecast_months, scores.withColumnRenamed("event_date", "month_start"), period)
     with store.transaction() as change:
         change.upsert(EVENTS, events.as_records(events.with_rain_values(scores)))
@@ -122,8 +124,8 @@ def run_water(
 
 def export_feed(inputs: Inputs, store: Store) -> DataFrame:
     """Run all four jobs and write the event table as JSON lines, one folder per label; return a summary."""
-    for job in (run_precipitation, run_vegetation, run_soil_moisture, run_water):
-        job(inputs, store)
+    jobs = (run_precipitation, run_vegetation, run_soil_moisture, run_water)
+    side_by_side(inputs.spark, *(partial(job, inputs, store) for job in jobs))
     with store.transaction() as change:
         change.overwrite(EVENT_FEED, events.feed_documents(store.read(EVENTS)))
     return events.feed_summary(store.read(EVENT_FEED))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from rainshed.functions.columns import named, quoted
 from rainshed.jobs.areas import current_areas
-from rainshed.jobs.baselines import FORECAST_NORMALS, RAIN_NORMALS
+from rainshed.jobs.baselines import FORECAST_NORMALS, RAIN_NORMALS, climate_of
 from rainshed.operators import events, requests, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region
-from rainshed.operators.climate import AreaClimate
 from rainshed.operators.patches import usable_patches
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.scenes import catalogue
@@ -52,7 +51,7 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
     asked = inputs.read("run_requests").where(f"flow_name = '{requests.RAIN_FLOW}'")
     with store.transaction() as change:
         asked = change.unseen(FINISHED_RUNS, asked)
-        climate = AreaClimate(inputs, areas.join(asked, "aoi_id", "semi"), region)
+        climate = climate_of(inputs, areas.join(asked, "aoi_id", "semi"), region, None).reduce_both_grids()
         listed = climate.listed.select("aoi_id", *named(is_listed="true"))
         plan = change.stage(
             requests.plan_requests(asked, areas)
@@ -64,7 +63,7 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
             for baseline, make in ((RAIN_NORMALS, climate.rain_normals), (FORECAST_NORMALS, climate.forecast_normals))
         )
         runs = plan.where("status = 'ok'").select("run_id", "aoi_id", "first_date", "last_date", "outputs")
-        scores = spi.score_runs(runs, climate.rain_months(), climate.forecast_months(), rain_normals, forecast_normals)
+        scores = spi.score_runs(runs, climate.rain_months, climate.forecast_months(), rain_normals, forecast_normals)
         change.append(RAIN_RUN_EVENTS, events.with_rain_values(scores))
         _finish(change, plan)
     return store.read(RAIN_RUN_EVENTS).select("run_id", "event_date", "aoi_id", *spi.SCORE_COLUMNS)

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainshed.functions import geometry
 from rainshed.functions.columns import evaluate_once, let, named
-from rainshed.operators.shapes import measure, slabs
+from rainshed.operators.shapes import measure, parse_shapes, slabs
 from rainshed.operators.spatial import join_boxes
 
 FARMLAND = "agricultural_area"
@@ -67,11 +66,16 @@ def has_label(label: str) -> str:
 TAKES_RAIN = f"({has_label(FARMLAND)} OR {has_label(BASIN)})"
 
 
-def with_listing(shapes: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
-    """Add ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
+def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
+    """Every area's shape and ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
     as_farmland = f"IF({has_label(FARMLAND)}, '{FARMLAND}', NULL)"
     as_basin = f"IF({has_label(BASIN)} AND {region.meets('polygons', 'box')}, '{BASIN}', NULL)"
-    return evaluate_once(shapes, listings=f"array_compact(array({as_farmland}, {as_basin}))")
+    return evaluate_once(parse_shapes(areas), listings=f"array_compact(array({as_farmland}, {as_basin}))")
+
+
+def only_listed(shapes: DataFrame) -> DataFrame:
+    """The listed areas. Testing the labels as well lets Spark skip the other areas' geometry."""
+    return shapes.where(f"{TAKES_RAIN} AND size(listings) > 0")
 
 
 def listing_rows(listed_shapes: DataFrame) -> DataFrame:

@@ -9,136 +9,100 @@ from pyspark.sql import DataFrame
 
 from rainshed.functions.dates import Period
 from rainshed.operators import forecast, normals, rain, spi
-from rainshed.operators.areas import SOUTHERN_AFRICA, Region, with_listing
-from rainshed.operators.shapes import parse_shapes
-from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, Zones, cover_weights, zone_members
-from rainshed.session import materialize
+from rainshed.operators.areas import only_listed, shapes_with_listings
+from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, Zones, cover_weights
+from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 class AreaClimate:
     """Reduces each grid at most once for the listed areas and derives every series from that.
 
-    ``areas`` defaults to the whole area table. ``period`` limits the days and forecast runs that are
-    read, and reaches the Parquet scan. ``weigh`` is the rule that ties areas to cells. Work is done per
-    zone (see ``zones``) for as long as one grid is enough; the methods return rows per area.
+    ``shapes`` come from ``shapes_with_listings``, by default for all areas and the default region.
+    ``period`` limits the days and forecast runs that are read, and reaches the Parquet scan. ``weigh``
+    is the rule that ties areas to cells.
     """
 
     def __init__(
         self,
         inputs: Inputs,
-        areas: DataFrame | None = None,
-        region: Region = SOUTHERN_AFRICA,
+        shapes: DataFrame | None = None,
         period: Period | None = None,
         weigh: Weighing = cover_weights,
     ) -> None:
         self.inputs = inputs
-        self._areas = inputs.read("areas") if areas is None else areas
-        self._region = region
+        self.shapes = shapes_with_listings(inputs.read("areas")) if shapes is None else shapes
+        self.listed = only_listed(self.shapes)
+        self.weights = materialize(weigh(self.listed, inputs.read("grid_cells")))
         self._period = period
-        self._weigh = weigh
-
-    @cached_property
-    def shapes(self) -> DataFrame:
-        """The shape and listings of every area, listed or not."""
-        return with_listing(parse_shapes(self._areas), self._region)
-
-    @cached_property
-    def listed(self) -> DataFrame:
-        """The shapes of the listed areas."""
-        return self.shapes.where("size(listings) > 0")
-
-    @cached_property
-    def weights(self) -> DataFrame:
-        """The listed areas' cells on both grids."""
-        return materialize(self._weigh(self.listed, self.inputs.read("grid_cells")))
 
     @cached_property
     def rain_zones(self) -> Zones:
         """The zones of the observed grid."""
-        return Zones.on_grid(RAIN_GRID, self.weights, self._members)
-
-    @cached_property
-    def forecast_zones(self) -> Zones:
-        """The zones of the forecast grid."""
-        return Zones.on_grid(FORECAST_GRID, self.weights, self._members)
+        return Zones.on_grid(RAIN_GRID, self.weights)
 
     def rain_grid(self) -> DataFrame:
         """The observed grid within the period."""
         return self._read_period("rain_grid", "obs_date")
 
-    def from_rain_months(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Derive a single result from the month rows, which are not kept for reuse."""
-        return self.rain_zones.spread(derive(self._reduce_rain()))
+    def from_rain_months(self, derive: Derivation) -> DataFrame:
+        """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
+        zones = self.rain_zones
+        return zones.spread(derive(rain.area_months(rain.cell_months(self.rain_grid()), zones.cells)))
 
-    def from_increments(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Derive a single result from the members' increments, which are not kept for reuse."""
-        return self.forecast_zones.spread(derive(self._increments))
+    def from_increments(self, derive: Derivation) -> DataFrame:
+        """Derive a result from the members' increments once per zone and give it to all areas."""
+        zones = Zones.on_grid(FORECAST_GRID, self.weights)
+        cumulative = forecast.area_cumulative(self._read_period("forecast_grid", "init_date"), zones.cells)
+        return zones.spread(derive(forecast.member_increments(cumulative)))
 
+    def reduce_both_grids(self) -> AreaClimate:
+        """Make the rain and forecast series now and at the same time, rather than each on first use."""
+        side_by_side(self.inputs.spark, lambda: self.rain_months, lambda: self._run_months)
+        return self
+
+    @cached_property
     def rain_months(self) -> DataFrame:
-        """Month rows, with their daily values."""
-        return self.rain_zones.spread(self._rain_months)
+        """Each area's month rows."""
+        return materialize(self.from_rain_months(lambda months: months.drop("cell_counts")))
 
     def monthly_rain(self) -> DataFrame:
         """Monthly totals."""
-        return self.rain_zones.spread(self._monthly_rain)
+        return rain.monthly_totals(self.rain_months)
 
     def rain_normals(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
         """The observed climatology."""
-        return self.rain_zones.spread(normals.rain_normals(self._monthly_rain, baseline))
+        return normals.rain_normals(self.monthly_rain(), baseline)
 
     def observed_spi(self) -> DataFrame:
         """The score of every observed month."""
-        return self.rain_zones.spread(spi.score_series(self._monthly_rain))
+        return spi.score_series(self.monthly_rain())
 
     def forecast_months(self) -> DataFrame:
         """The first seven monthly totals of every run."""
-        return self.forecast_zones.spread(self._forecast_months)
+        return forecast.first_months(self._run_months)
 
     def forecast_normals(self, baseline: Period = normals.FORECAST_BASELINE) -> DataFrame:
         """The forecast climatology."""
-        return self.forecast_zones.spread(normals.forecast_normals(self._forecast_months, baseline))
+        return normals.forecast_normals(self.forecast_months(), baseline)
 
     def forecast_spi(self) -> DataFrame:
         """The scores of every run's six lead months."""
-        months = self._forecast_months
-        return self.forecast_zones.spread(spi.forecast_scores(months, normals.forecast_normals(months)))
+        return spi.forecast_scores(self.forecast_months())
 
     def forecast_ratio(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
         """Mean observed rain over mean forecast rain, for every listed area."""
         return normals.observed_to_forecast(
             self.listed.select("aoi_id"),
-            self.rain_zones.spread(normals.mean_daily_rain(self._monthly_rain, baseline)),
-            self.forecast_zones.spread(normals.mean_step_rain(self._run_months, baseline)),
+            normals.mean_daily_rain(self.monthly_rain(), baseline),
+            normals.mean_step_rain(self._run_months, baseline),
         )
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        return materialize(zone_members(self.weights))
-
-    @cached_property
-    def _rain_months(self) -> DataFrame:
-        return materialize(self._reduce_rain().drop("cell_counts"))
-
-    @cached_property
-    def _monthly_rain(self) -> DataFrame:
-        return rain.monthly_totals(self._rain_months)
-
-    @cached_property
-    def _increments(self) -> DataFrame:
-        grid = self._read_period("forecast_grid", "init_date")
-        return forecast.member_increments(grid, self.forecast_zones.cells)
-
     @cached_property
     def _run_months(self) -> DataFrame:
-        return materialize(forecast.run_months(forecast.ensemble_mean(self._increments)))
-
-    @cached_property
-    def _forecast_months(self) -> DataFrame:
-        return forecast.first_months(self._run_months)
-
-    def _reduce_rain(self) -> DataFrame:
-        return rain.area_months(rain.cell_months(self.rain_grid()), self.rain_zones.cells)
+        return materialize(self.from_increments(forecast.run_months))
 
     def _read_period(self, table: str, day: str) -> DataFrame:
         rows = self.inputs.read(table)

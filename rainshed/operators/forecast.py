@@ -6,44 +6,67 @@ from pyspark.sql import DataFrame
 
 from rainshed.functions.columns import named
 from rainshed.functions.dates import month_of
-from rainshed.functions.numbers import NOISE, finite, total, weighted_mean
+from rainshed.functions.numbers import INFINITY, NOISE, finite, total
 from rainshed.operators.rain import EARLY_DAYS
 
 AREA_RUN = ["aoi_id", "init_date"]
 MONTHS_PER_RUN = 7
+FEW_CELLS = 4
 # Two weighted means of the same values can differ by this share, as cells are summed in any order.
 SUMMATION_ERROR = "1e-14D"
 
 
-def member_increments(forecast_grid: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each member's rain per area and step: the growth of its cumulative total since its previous step.
+def area_cumulative(forecast_grid: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each member's cumulative rain ``so_far`` per area and step, as the weighted mean of its cells.
 
-    Step 0 is only a base. ``dropped`` marks the members whose increments are all 0, which is how
-    unused members are stored. The result is partitioned by area and run, a group no larger than
-    members times steps, so the steps that follow need no further shuffle.
+    The result is partitioned by area and run, a group no larger than members times steps, so the
+    steps that follow need no further shuffle. Areas with many cells are summed up map-side first.
+    For the others that would shrink nothing, and their rows go straight into that one shuffle.
     """
-    cumulative = (
-        forecast_grid.where("step_days >= 0")
-        .select("*", *named(rain=finite("tp")))
-        .join(weights, "cell_id")
-        .groupBy(*AREA_RUN, "member_no", "step_days")
-        .agg(*named(so_far=weighted_mean("rain", "weight")))
+    member_step = [*AREA_RUN, "member_no", "step_days"]
+    values = forecast_grid.where("step_days >= 0").select("*", *named(rain=finite("tp")))
+    large_areas = weights.groupBy("aoi_id").count().where(f"count > {FEW_CELLS}")
+    large, small = (
+        values.join(weights.join(large_areas, "aoi_id", how), "cell_id").select(
+            *member_step, *named(volume="weight * rain", cover="IF(rain IS NULL, NULL, weight)")
+        )
+        for how in ("semi", "anti")
+    )
+    return (
+        small.unionByName(large.groupBy(*member_step).agg(*named(volume="sum(volume)", cover="sum(cover)")))
         .repartition(*AREA_RUN)
+        .groupBy(*member_step)
+        .agg(*named(so_far="sum(volume) / sum(cover)"))
     )
-    series = "PARTITION BY aoi_id, init_date, member_no"
+
+
+def member_increments(cumulative: DataFrame) -> DataFrame:
+    """Each member's rain per step: the growth of its cumulative total since its previous stored step.
+
+    Step 0 is only a base. ``dropped`` marks the members whose total never leaves its base, which is
+    how unused members are stored.
+    """
+    in_order = "PARTITION BY aoi_id, init_date, member_no ORDER BY step_days"
+    series = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    is_flat = f"greatest(highest - base, base - lowest) <= {SUMMATION_ERROR} * abs(base)"
     return (
-        cumulative.select("*", *named(growth=f"so_far - lag(so_far, 1, 0D) OVER ({series} ORDER BY step_days)"))
+        cumulative.select(
+            "*",
+            *named(
+                increment=f"so_far - lag(so_far, 1, 0D) OVER ({in_order})",
+                base=f"first(IF(step_days = 0, so_far, 0D)) {series}",
+                lowest=f"min(so_far) {series}",
+                highest=f"max(coalesce(so_far, {INFINITY})) {series}",
+            ),
+        )
         .where("step_days > 0")
         .select(
             *AREA_RUN,
             "member_no",
             "step_days",
-            *named(
-                valid_date=f"date_add(init_date, {EARLY_DAYS} + step_days)",
-                increment=f"IF(abs(growth) <= {SUMMATION_ERROR} * abs(so_far), 0D, growth)",
-            ),
+            "increment",
+            *named(valid_date=f"date_add(init_date, {EARLY_DAYS} + step_days)", dropped=f"({is_flat}) IS TRUE"),
         )
-        .select("*", *named(dropped=f"bool_and(increment <=> 0D) OVER ({series})"))
     )
 
 
@@ -69,11 +92,12 @@ def ensemble_mean(increments: DataFrame) -> DataFrame:
     )
 
 
-def run_months(mean_steps: DataFrame) -> DataFrame:
+def run_months(increments: DataFrame) -> DataFrame:
     """Total the ensemble mean by valid month, and rank the months that a run has steps in from 1."""
     rank = "row_number() OVER (PARTITION BY aoi_id, init_date ORDER BY valid_month)"
     return (
-        mean_steps.groupBy(*AREA_RUN, *named(valid_month=month_of("valid_date")))
+        ensemble_mean(increments)
+        .groupBy(*AREA_RUN, *named(valid_month=month_of("valid_date")))
         .agg(*named(tp=total("tp"), n_steps="count(tp)"))
         .select(*AREA_RUN, *named(month_rank=rank), "valid_month", "tp", "n_steps")
     )

@@ -67,6 +67,22 @@ def with_forecast_normals(forecast_months: DataFrame, normals: DataFrame) -> Dat
     return keyed.join(normals.select(*_LEAD_KEY, "tp_mean", "tp_std"), _LEAD_KEY, "left").drop("init_month")
 
 
+def with_own_normals(rows: DataFrame, peers: Sequence[str], in_baseline: str) -> DataFrame:
+    """Add tp_mean and tp_std over the baseline rows among each row's peers, with no table and no join.
+
+    Peers share a place and a calendar month, so a window holds about one row a year.
+    """
+    usual, window = f"IF({in_baseline}, tp, NULL)", f"OVER (PARTITION BY {', '.join(peers)})"
+    compared = rows.select("*", *named(tp_mean=f"avg({usual}) {window}", spread=f"stddev_samp({usual}) {window}"))
+    return compared.select(*rows.columns, "tp_mean", *named(tp_std=f"IF(spread < {NOISE}, 0D, spread)"))
+
+
+def with_own_forecast_normals(forecast_months: DataFrame, baseline: Period = FORECAST_BASELINE) -> DataFrame:
+    """Add tp_mean and tp_std as ``with_forecast_normals`` does, from the baseline runs among the rows."""
+    peers = ["aoi_id", "month(init_date)", "month_rank"]
+    return with_own_normals(forecast_months, peers, baseline.holds("init_date"))
+
+
 def mean_daily_rain(monthly: DataFrame, baseline: Period = RAIN_BASELINE) -> DataFrame:
     """Per area, the ``observed_mean`` over all days that have a value."""
     in_baseline = monthly.where(baseline.meets_month("month_start"))

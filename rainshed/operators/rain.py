@@ -49,7 +49,7 @@ def cell_months(rain_grid: DataFrame, **day_sets: str) -> DataFrame:
 
 def merge_cell_months(parts: DataFrame) -> DataFrame:
     """Combine month rows that each hold some days of a cell's month."""
-    daily = _per_day("max(daily[{slot}])")
+    daily = _per_day("max(get(daily, {slot}))")
     return parts.groupBy(*CELL_MONTH).agg(*named(daily=daily, reported="bit_or(reported)"))
 
 
@@ -69,8 +69,8 @@ def area_months(months: DataFrame, weights: DataFrame) -> DataFrame:
     covered = months.join(weights, [column for column in CELL_MONTH if column in weights.columns])
     return covered.groupBy(*AREA_MONTH).agg(
         *named(
-            daily=_per_day(weighted_mean("daily[{slot}]", "weight")),
-            cell_counts=_per_day("count(daily[{slot}])"),
+            daily=_per_day(weighted_mean("get(daily, {slot})", "weight")),
+            cell_counts=_per_day("count(get(daily, {slot}))"),
             reported="bit_or(reported)",
         )
     )

@@ -17,20 +17,17 @@ def with_coordinates(frame: DataFrame, coordinates: str) -> DataFrame:
     ``form`` is the GeoJSON type that the numbers spell: Point, Polygon or MultiPolygon. A point is
     held as a polygon with one ring of one point. Both columns are null for anything else.
     """
-    opening_brackets = "length(text) - length(trim(LEADING '[' FROM text))"
-    nesting = let("text", f"to_json({coordinates})", f"IF(text RLIKE '[\"{{a-z]', NULL, {opening_brackets})")
-    candidate = f"""CASE nesting
-        WHEN 1 THEN array(array(array(try_cast({coordinates} AS array<double>))))
-        WHEN 3 THEN array(try_cast({coordinates} AS array<array<array<double>>>))
-        WHEN 4 THEN try_cast({coordinates} AS array<array<array<array<double>>>>) END"""
+    nesting = """IF(numbers RLIKE '["{a-z]', NULL, length(numbers) - length(trim(LEADING '[' FROM numbers)))"""
+    padded = "concat(repeat('[', 4 - nesting), numbers, repeat(']', 4 - nesting))"
+    candidate = f"from_json(IF(nesting IN (1, 3, 4), {padded}, NULL), 'array<array<array<array<double>>>>')"
     well_formed = f"""forall(candidate, rings -> size(rings) > 0 AND forall(rings, ring ->
         (nesting = 1 OR size(ring) >= {MIN_RING_POINTS})
         AND forall(ring, point -> size(point) = 2 AND get(point, 0) + get(point, 1) IS NOT NULL)))"""
     form = """CASE WHEN polygons IS NULL THEN NULL WHEN nesting = 1 THEN 'Point'
                    WHEN nesting = 3 THEN 'Polygon' ELSE 'MultiPolygon' END"""
     polygons = let("candidate", candidate, f"IF({well_formed}, candidate, NULL)")
-    checked = evaluate_once(frame, nesting=nesting, polygons=polygons)
-    return checked.select("*", *named(form=form)).drop("nesting")
+    checked = evaluate_once(frame, numbers=f"to_json({coordinates})", nesting=nesting, polygons=polygons)
+    return checked.select("*", *named(form=form)).drop("numbers", "nesting")
 
 
 def parse_shapes(areas: DataFrame) -> DataFrame:

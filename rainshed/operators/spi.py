@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 
 from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
-from rainshed.functions.numbers import NOISE
 from rainshed.functions.scores import blend, early_month_score, guarded, raw_score, score_status
 from rainshed.operators.forecast import AREA_RUN, MONTHS_PER_RUN
-from rainshed.operators.normals import RAIN_BASELINE, with_forecast_normals, with_rain_normals
+from rainshed.operators.normals import (
+    RAIN_BASELINE,
+    with_forecast_normals,
+    with_own_forecast_normals,
+    with_own_normals,
+    with_rain_normals,
+)
 from rainshed.operators.rain import AREA_MONTH, EARLY_DAYS, sum_of_days
 
 SCORED_PERIOD = Period.years(1993, 2020)
@@ -44,19 +49,11 @@ def score_series(
     period: Period = SCORED_PERIOD,
     baseline: Period = RAIN_BASELINE,
 ) -> DataFrame:
-    """Score monthly totals against the baseline years of their own series, in one pass.
-
-    The window holds one total a year, so it stays small however many series there are.
-    """
-    usual = f"IF({baseline.meets_month('month_start')}, tp, NULL)"
-    same_month = f"OVER (PARTITION BY {', '.join(series)}, month(month_start))"
-    compared = (
-        monthly.where(period.spanning(baseline).meets_month("month_start"))
-        .select("*", *named(tp_mean=f"avg({usual}) {same_month}", spread=f"stddev_samp({usual}) {same_month}"))
-        .where(period.meets_month("month_start"))
-        .select("*", *named(tp_std=f"IF(spread < {NOISE}, 0D, spread)"))
-    )
-    return _with_score(compared).select(*series, "month_start", "tp", *_spi_and_status())
+    """Score the period's monthly totals against the baseline years of their own series, in one pass."""
+    needed = monthly.where(period.spanning(baseline).meets_month("month_start"))
+    compared = with_own_normals(needed, [*series, "month(month_start)"], baseline.meets_month("month_start"))
+    scored = _with_score(compared.where(period.meets_month("month_start")))
+    return scored.select(*series, "month_start", "tp", *_spi_and_status())
 
 
 def span_totals(monthly: DataFrame, spans: Sequence[int] = (3, 6, 12)) -> DataFrame:
@@ -74,30 +71,23 @@ def span_totals(monthly: DataFrame, spans: Sequence[int] = (3, 6, 12)) -> DataFr
     )
 
 
-def forecast_scores(
-    forecast_months: DataFrame, forecast_normals: DataFrame, period: Period = SCORED_PERIOD
-) -> DataFrame:
-    """Score the six months after each run's first month; ``lead_no`` counts them from 1."""
-    ahead = forecast_months.where(f"month_rank > 1 AND {period.holds('init_date')}")
-    return _with_score(with_forecast_normals(ahead, forecast_normals)).select(
-        *AREA_RUN, *named(lead_no="month_rank - 1"), "valid_month", "tp", *_spi_and_status()
-    )
+def forecast_scores(forecast_months: DataFrame, period: Period = SCORED_PERIOD) -> DataFrame:
+    """Score the six months after each run's first against the baseline runs; ``lead_no`` counts from 1."""
+    ahead = with_own_forecast_normals(forecast_months.where("month_rank > 1")).where(period.holds("init_date"))
+    lead_no = named(lead_no="month_rank - 1")
+    return _with_score(ahead).select(*AREA_RUN, *lead_no, "valid_month", "tp", *_spi_and_status())
 
 
 def blended_scores(
-    monthly: DataFrame,
-    forecast_months: DataFrame,
-    rain_normals: DataFrame,
-    forecast_normals: DataFrame,
-    period: Period = SCORED_PERIOD,
+    monthly: DataFrame, forecast_months: DataFrame, rain_normals: DataFrame, period: Period = SCORED_PERIOD
 ) -> DataFrame:
     """Score each run's first month as the mean of its forecast score and that of its observed days."""
-    current = forecast_months.where(f"month_rank = 1 AND {period.holds('init_date')}")
+    current = with_own_forecast_normals(forecast_months.where("month_rank = 1")).where(period.holds("init_date"))
     early = monthly.where(period.meets_month("month_start")).select(
         "aoi_id", "first12_tp", *named(valid_month="month_start")
     )
     paired = (
-        _with_score(with_forecast_normals(current, forecast_normals))
+        _with_score(current)
         .withColumnsRenamed({"tp": "forecast_tp", "score": "forecast_score"})
         .join(early, ["aoi_id", "valid_month"], "left")
         .fillna({"first12_tp": 0.0})
@@ -192,22 +182,16 @@ def orphan_forecasts(forecast_months: DataFrame, event_months: DataFrame, period
 
 
 def run_report(
-    obstacles: DataFrame,
-    observed: DataFrame,
-    forecast_months: DataFrame,
-    forecast_normals: DataFrame,
-    period: Period = SCORED_PERIOD,
+    obstacles: DataFrame, observed: DataFrame, forecast_months: DataFrame, period: Period = SCORED_PERIOD
 ) -> DataFrame:
     """Account for every area: its outcome, its events, and the forecasts that found no place or baseline."""
-    events = observed.select(
-        "aoi_id", *named(n_events="true", n_capped="status = 'capped'", n_unscored="spi IS NULL")
-    )
-    orphans = orphan_forecasts(forecast_months, observed, period).select("aoi_id", *named(n_orphan_runs="true"))
-    unmatched = with_forecast_normals(forecast_months.where(period.holds("init_date")), forecast_normals).select(
-        "aoi_id", *named(n_no_baseline="tp_mean IS NULL")
-    )
+    compared = with_own_forecast_normals(forecast_months).where(period.holds("init_date"))
     flags = obstacles
-    for more in (events, orphans, unmatched):
+    for more in (
+        observed.select("aoi_id", *named(n_events="true", n_capped="status = 'capped'", n_unscored="spi IS NULL")),
+        orphan_forecasts(forecast_months, observed, period).select("aoi_id", *named(n_orphan_runs="true")),
+        compared.select("aoi_id", *named(n_no_baseline="tp_mean IS NULL")),
+    ):
         flags = flags.unionByName(more, allowMissingColumns=True)
     counters = ["n_events", "n_capped", "n_unscored", "n_orphan_runs", "n_no_baseline"]
     outcome = "coalesce(max(reason), IF(count_if(n_events) = 0, 'no_rain', 'ok'))"

@@ -76,34 +76,30 @@ def reusing(stored_weights: DataFrame) -> Weighing:
     return lambda shapes, grid_cells: stored_weights.join(shapes, "aoi_id", "semi")
 
 
-def zone_members(weights: DataFrame) -> DataFrame:
-    """Per grid and area, the ``zone_id``: the area whose series it shares, often the area itself.
-
-    All areas that lie within one and the same cell see the same values, and the one with the
-    smallest id stands in for them. A cell can hold thousands of fields.
-    """
-    extents = weights.groupBy("grid_name", "aoi_id").agg(*named(cell_id="min(cell_id)", n_cells="count(*)"))
-    enclosed = extents.where("n_cells = 1")
-    stand_ins = enclosed.groupBy("cell_id").agg(*named(zone_id="min(aoi_id)"))
-    sharing = enclosed.join(stand_ins, "cell_id").select("grid_name", "aoi_id", "zone_id")
-    alone = extents.where("n_cells > 1").select("grid_name", "aoi_id", *named(zone_id="aoi_id"))
-    return sharing.unionByName(alone)
-
-
 @dataclass(frozen=True)
 class Zones:
-    """One grid's zones. Reduce the grid over ``cells``, then ``spread`` the result to all areas."""
+    """Areas grouped by the series that they share. Reduce a grid over ``cells``, then ``spread`` the result.
+
+    All areas that lie within one and the same cell see the same values, and a cell can hold thousands
+    of fields. The one with the smallest id stands in for them; every other area stands for itself.
+    """
 
     cells: DataFrame
     members: DataFrame
 
     @classmethod
-    def on_grid(cls, grid_name: str, weights: DataFrame, members: DataFrame) -> Zones:
-        """Pick one grid from ``cover_weights`` and their ``zone_members``."""
-        on_grid = f"grid_name = '{grid_name}'"
-        members = members.where(on_grid).select("aoi_id", "zone_id")
-        cells = weights.where(on_grid).join(members.where("aoi_id = zone_id"), "aoi_id", "semi")
-        return cls(cells.select("aoi_id", "cell_id", "weight"), members)
+    def on_grid(cls, grid_name: str, weights: DataFrame) -> Zones:
+        """The zones that weights make on one grid."""
+        weights = weights.where(weights["grid_name"] == grid_name).select("aoi_id", "cell_id", "weight")
+        extents = weights.groupBy("aoi_id").agg(*named(cell_id="min(cell_id)", n_cells="count(*)"))
+        enclosed, spanning = extents.where("n_cells = 1"), extents.where("n_cells > 1")
+        stand_ins = enclosed.groupBy("cell_id").agg(*named(zone_id="min(aoi_id)"))
+        shared_cells = stand_ins.selectExpr("zone_id AS aoi_id", "cell_id", "1D AS weight")
+        sharing = enclosed.join(stand_ins, "cell_id").select("aoi_id", "zone_id")
+        return cls(
+            cells=weights.join(spanning, "aoi_id", "semi").unionByName(shared_cells),
+            members=sharing.unionByName(spanning.selectExpr("aoi_id", "aoi_id AS zone_id")),
+        )
 
     def spread(self, per_zone: DataFrame) -> DataFrame:
         """Give every area the rows computed for its stand-in."""

@@ -23,7 +23,7 @@ def area_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The areas that the rain jobs serve: all farmland, and the basins that meet the region."""
-    return areas.listing_rows(areas.with_listing(_shapes(spark, folder)))
+    return areas.listing_rows(areas.shapes_with_listings(Inputs(spark, folder).read("areas")))
 
 
 def area_basin_assignment(spark: SparkSession, folder: str) -> DataFrame:

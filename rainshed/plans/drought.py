@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.models import outlook
 from rainshed.operators import drought
+from rainshed.operators.areas import only_listed, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.plans.forecast import forecast_spi
 from rainshed.plans.rain import cell_spi_map, observed_spi
@@ -19,7 +20,8 @@ def drought_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def drought_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Areas per drought class and month, for farmland, basins and both."""
-    return drought.monitor(observed_spi(spark, folder), AreaClimate(Inputs(spark, folder)).listed)
+    listed = only_listed(shapes_with_listings(Inputs(spark, folder).read("areas")))
+    return drought.monitor(observed_spi(spark, folder), listed)
 
 
 def driest_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,5 +41,5 @@ def forecast_drought_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def drought_outlook_model(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance that each month from 2020 on is in drought, as seen a month earlier."""
-    climate = AreaClimate(Inputs(spark, folder))
+    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
     return outlook.drought_chances(climate.observed_spi(), climate.forecast_spi())

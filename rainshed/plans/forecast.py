@@ -13,7 +13,7 @@ from rainshed.sources.store import Store
 
 
 def _months(increments: DataFrame) -> DataFrame:
-    return forecast.first_months(forecast.run_months(forecast.ensemble_mean(increments)))
+    return forecast.first_months(forecast.run_months(increments))
 
 
 def forecast_grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,7 @@ def ensemble_dry_odds(spark: SparkSession, folder: str) -> DataFrame:
     """The spread among members, and their odds of a drier than normal month."""
 
     def odds(increments: DataFrame) -> DataFrame:
-        months = _months(increments)
-        return forecast.dry_odds(increments, normals.with_forecast_normals(months, normals.forecast_normals(months)))
+        return forecast.dry_odds(increments, normals.with_own_forecast_normals(_months(increments)))
 
     return AreaClimate(Inputs(spark, folder)).from_increments(odds)
 
@@ -58,25 +57,23 @@ def forecast_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_spi(spark: SparkSession, folder: str) -> DataFrame:
     """The scores of the six months after each run's first, against the forecast's own climatology."""
-    return AreaClimate(Inputs(spark, folder)).forecast_spi()
+    return AreaClimate(Inputs(spark, folder)).from_increments(lambda steps: spi.forecast_scores(_months(steps)))
 
 
 def blended_spi(spark: SparkSession, folder: str) -> DataFrame:
     """The score of each run's first month, from twelve observed days and the forecast for the rest."""
-    climate = AreaClimate(Inputs(spark, folder))
-    return spi.blended_scores(
-        climate.monthly_rain(), climate.forecast_months(), climate.rain_normals(), climate.forecast_normals()
-    )
+    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    return spi.blended_scores(climate.monthly_rain(), climate.forecast_months(), climate.rain_normals())
 
 
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     """How well forecast scores matched the later observed ones, per area and lead."""
-    climate = AreaClimate(Inputs(spark, folder))
+    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
     return drought.skill(climate.forecast_spi(), climate.observed_spi())
 
 
 def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from 2020 on, corrected by each area's record of forecast against observed rain."""
-    climate = AreaClimate(Inputs(spark, folder))
+    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
     lines = calibration.fit_lines(climate.forecast_months(), climate.monthly_rain())
     return calibration.calibrate(climate.forecast_months(), lines)

@@ -10,6 +10,7 @@ from rainshed.operators.climate import AreaClimate
 from rainshed.operators.imagery import AreaImagery
 from rainshed.operators.shapes import parse_shapes
 from rainshed.plans.rain import observed_spi
+from rainshed.session import side_by_side
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 from rainshed.streaming import imagery as live_imagery
@@ -100,18 +101,20 @@ def soil_moisture_after_rain(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     climate = AreaClimate(inputs)
     readings = AreaImagery.for_moisture(inputs).moisture_events().join(climate.listed, "aoi_id", "semi")
-    return moisture.with_preceding_rain(readings.drop("label", "n_pixels"), climate.rain_months())
+    return moisture.with_preceding_rain(readings.drop("label", "n_pixels"), climate.rain_months)
 
 
 def area_month_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Rain, vegetation, soil moisture and water extent side by side per area and month."""
     inputs = Inputs(spark, folder)
-    return panel.month_panel(
-        observed_spi(spark, folder),
-        AreaImagery.for_vegetation(inputs).ndvi_events(),
-        AreaImagery.for_moisture(inputs).moisture_events(),
-        AreaImagery.for_water(inputs).water_events(),
+    products_by_month = side_by_side(
+        spark,
+        lambda: observed_spi(spark, folder),
+        AreaImagery.for_vegetation(inputs).ndvi_events,
+        AreaImagery.for_moisture(inputs).moisture_events,
+        AreaImagery.for_water(inputs).water_events,
     )
+    return panel.month_panel(*products_by_month)
 
 
 def event_feed_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainshed.jobs import baselines, products
 from rainshed.jobs import grids as grid_jobs
 from rainshed.models import regimes
-from rainshed.operators import drainage, extremes, grids, rain, spi
+from rainshed.operators import drainage, extremes, grids, normals, rain, spi
 from rainshed.operators.areas import rain_obstacles
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.zones import centre_weights
@@ -16,6 +16,10 @@ from rainshed.sources.store import Store
 from rainshed.streaming import rain as live_rain
 
 
+def _normals(climate: AreaClimate) -> DataFrame:
+    return climate.from_rain_months(lambda months: normals.rain_normals(rain.monthly_totals(months)))
+
+
 def rain_grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of the observed grid per tile and month, after loading it into a clean store."""
     return grid_jobs.ingest_rain(Inputs(spark, folder), Store.scratch(spark))
@@ -65,7 +69,7 @@ def rain_climatology(spark: SparkSession, folder: str) -> DataFrame:
 
 def rain_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Up to six groups of areas with a like rainy season."""
-    return regimes.cluster_profiles(regimes.rain_profiles(AreaClimate(Inputs(spark, folder)).rain_normals()))
+    return regimes.cluster_profiles(regimes.rain_profiles(_normals(AreaClimate(Inputs(spark, folder)))))
 
 
 def area_baseline_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +102,7 @@ def stream_observed_spi(spark: SparkSession, folder: str) -> DataFrame:
     climate = AreaClimate(inputs)
     with store.transaction() as change:
         change.overwrite(baselines.CELL_WEIGHTS, climate.weights)
-        change.overwrite(baselines.RAIN_NORMALS.table, climate.rain_normals())
+        change.overwrite(baselines.RAIN_NORMALS.table, _normals(climate))
     live_rain.start_scores(inputs, store).awaitTermination()
     return live_rain.live_scores(store)
 
@@ -110,7 +114,5 @@ def precipitation_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def precipitation_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every area, what the rain job did with it and what it could not place or score."""
-    climate = AreaClimate(Inputs(spark, folder))
-    return spi.run_report(
-        rain_obstacles(climate.shapes), climate.observed_spi(), climate.forecast_months(), climate.forecast_normals()
-    )
+    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    return spi.run_report(rain_obstacles(climate.shapes), climate.observed_spi(), climate.forecast_months())

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not; so threads take turns.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """A thin handle on Hadoop's ``FileSystem``, which PySpark does not expose."""
@@ -39,8 +43,9 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not system.exists(location) and system.rename(draft, location):
-            return True
+        with _RENAMING:
+            if not system.exists(location) and system.rename(draft, location):
+                return True
         system.delete(draft, False)
         if not system.exists(location):
             raise OSError(f"Could not create {path}.")

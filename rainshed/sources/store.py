@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainshed.session import scratch_path
+from rainshed.session import scratch_path, side_by_side
 from rainshed.sources.files import Files
 
 
@@ -36,7 +35,7 @@ class Table:
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed one of the tables first. Nothing was published; run the job again."""
+    """Another job changed one of the same partitions first. Nothing was published; run the job again."""
 
 
 class Store:
@@ -105,13 +104,20 @@ class Store:
         return tables[table.name]
 
 
+@dataclass(frozen=True)
+class _Write:
+    schema: dict
+    added: list[str]
+    replaced: list[str]
+
+
 class Transaction:
     """Changes to several tables, one per table. Reads see the store as it was at the start."""
 
     def __init__(self, store: Store) -> None:
         self._store = store
         self._start = store.manifest()
-        self._writes: dict[str, Callable[[], dict]] = {}
+        self._writes: dict[str, Callable[[], _Write]] = {}
         self._batches: dict[str, int] = {}
         self._staged: list[str] = []
 
@@ -122,6 +128,10 @@ class Transaction:
         rows.write.parquet(path)
         return self._store.spark.read.schema(rows.schema).parquet(path)
 
+    def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """Stage independent frames side by side."""
+        return side_by_side(self._store.spark, *(partial(self.stage, rows) for rows in frames))
+
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record a micro-batch with this change; false if it has been published before."""
         if batch_id <= self._start["batches"].get(stream, -1):
@@ -139,15 +149,15 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        self._plan_write(table, rows, self._folders(table))
+        self._plan_write(table, rows, replaced=[])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._plan_write(table, rows, [])
+        self._plan_write(table, rows, replaced=self._folders(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall and leave the others."""
-        self._plan_write(table, rows, self._folders(table), displace=True)
+        self._plan_write(table, rows, replaced=None)
 
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put rows in place of the stored ones with the keys of ``scope``, by default their own keys.
@@ -156,18 +166,16 @@ class Transaction:
         """
         scope = rows if scope is None else scope
         touched = self._folders_near(table, scope)
-        kept_rows = _without_keys(self._read(table, touched, rows), scope, table.key)
-        self._plan_write(table, rows.unionByName(kept_rows), sorted(set(self._folders(table)) - set(touched)))
+        if touched:
+            rows = rows.unionByName(_without_keys(self._read(table, touched, rows), scope, table.key))
+        self._plan_write(table, rows, replaced=touched)
 
     def publish(self) -> None:
         """Write all tables side by side, then switch the manifest."""
         if not self._writes and not self._batches:
             return
-        in_thread = inheritable_thread_target(self._store.spark)
-        with ThreadPoolExecutor() as pool:
-            running = {name: pool.submit(in_thread(write)) for name, write in self._writes.items()}
-        entries = {name: write.result() for name, write in running.items()}
-        while not self._switch_manifest(entries):
+        writes = dict(zip(self._writes, side_by_side(self._store.spark, *self._writes.values())))
+        while not self._switch_manifest(writes):
             continue
 
     def drop_staged(self) -> None:
@@ -175,55 +183,63 @@ class Transaction:
         for path in self._staged:
             self._store.files.remove(path)
 
-    def _switch_manifest(self, entries: dict[str, dict]) -> bool:
-        """False if a job on other tables took the next version number first."""
-        latest = self._store.manifest()
-        for name in entries:
-            if latest["tables"].get(name) != self._start["tables"].get(name):
+    def _switch_manifest(self, writes: dict[str, _Write]) -> bool:
+        """Apply the writes to the newest manifest; false if another job took the next version first."""
+        manifest = self._store.manifest()
+        for name, write in writes.items():
+            before, now = _listed(self._start, name), _listed(manifest, name)
+            changed_meanwhile = _partitions(set(before) ^ set(now))
+            if changed_meanwhile & _partitions(write.added + write.replaced):
                 raise ConcurrentChange(f"Table '{name}' changed while this job was running.")
-        version = latest["version"] + 1
-        manifest = {
-            "version": version,
-            "tables": {**latest["tables"], **entries},
-            "batches": {**latest["batches"], **self._batches},
-        }
-        path = f"{self._store.root}/_manifests/{version:012d}.json"
+            folders = sorted(set(now) - set(write.replaced)) + write.added
+            manifest["tables"][name] = {"schema": write.schema, "folders": folders}
+        manifest["batches"].update(self._batches)
+        manifest["version"] += 1
+        path = f"{self._store.root}/_manifests/{manifest['version']:012d}.json"
         return self._store.files.create_text(path, json.dumps(manifest))
 
-    def _plan_write(self, table: Table, rows: DataFrame, kept: list[str], displace: bool = False) -> None:
+    def _plan_write(self, table: Table, rows: DataFrame, replaced: list[str] | None) -> None:
+        """``replaced`` lists the folders that go; None means those of the partitions that get rows."""
         if table.name in self._writes:
             raise ValueError(f"Table '{table.name}' is already changed by this transaction.")
 
-        def write() -> dict:
+        def write() -> _Write:
             base, folder = f"{self._store.root}/{table.name}", f"write=w{uuid.uuid4().hex}"
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             arranged = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
             arranged.write.save(f"{base}/{folder}", table.file_format, partitionBy=list(table.partition_by))
-            written = self._store.files.matching(base, folder + "/*=*" * len(table.partition_by))
-            displaced = {_partition_of(new) for new in written} if displace else set()
-            remaining = [old for old in kept if _partition_of(old) not in displaced]
-            return {"schema": rows.schema.jsonValue(), "folders": remaining + written}
+            added = self._store.files.matching(base, folder + "/*=*" * len(table.partition_by))
+            gone = _within(self._folders(table), _partitions(added)) if replaced is None else replaced
+            return _Write(rows.schema.jsonValue(), added, gone)
 
         self._writes[table.name] = write
 
     def _folders(self, table: Table) -> list[str]:
-        return self._start["tables"].get(table.name, {}).get("folders", [])
+        return _listed(self._start, table.name)
 
     def _folders_near(self, table: Table, rows: DataFrame) -> list[str]:
         folders = self._folders(table)
         if not folders or not table.partition_by:
             return folders
         steps = [f"concat('{column}=', string({column}))" for column in table.partition_by]
-        touched = {"/".join(row) for row in rows.selectExpr(*steps).distinct().collect()}
-        return [folder for folder in folders if _partition_of(folder) in touched]
+        return _within(folders, {"/".join(row) for row in rows.selectExpr(*steps).distinct().collect()})
 
     def _read(self, table: Table, folders: list[str], shaped_like: DataFrame) -> DataFrame:
         entry = self._start["tables"].get(table.name)
         return self._store.load(table, entry["schema"], folders) if entry else shaped_like.limit(0)
 
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.partition("/")[2])
+def _listed(manifest: dict, table_name: str) -> list[str]:
+    return manifest["tables"].get(table_name, {}).get("folders", [])
+
+
+def _partitions(folders: Iterable[str]) -> set[str]:
+    """What follows the write's own name in each folder, such as "label=ndvi/event_year=2020"."""
+    return {unquote(folder.partition("/")[2]) for folder in folders}
+
+
+def _within(folders: list[str], partitions: set[str]) -> list[str]:
+    return [folder for folder in folders if _partitions([folder]) <= partitions]
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rainshed import Inputs, plans
 from rainshed.plans import definitions
 from rainshed.sources.inputs import SCHEMAS
 
 
-class Expected:
-    """The definitions' results over one folder of inputs, each computed once."""
+class Dataset:
+    """One folder of inputs with the results of queries and of SQL definitions, each computed once."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.inputs = Inputs(spark, folder)
+        self._pool = ThreadPoolExecutor(4)
+        self._results: dict[str, Future] = {}
+        self._defined: set[str] = set()
         self._database = duckdb.connect()
-        self._made: set[str] = set()
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             self._database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
-    def table(self, name: str) -> pa.Table:
-        for step in (*definitions.prerequisites(name), name):
-            if step not in self._made:
+    def start(self, names: Iterable[str]) -> None:
+        """Begin running queries in the background, a few at a time."""
+        for name in names:
+            if name not in self._results:
+                self._results[name] = self._pool.submit(self._run, name)
+
+    def actual(self, name: str) -> pa.Table:
+        """A query's result."""
+        self.start([name])
+        return self._results[name].result()
+
+    def expected(self, name: str) -> pa.Table:
+        """A definition's result, or an input table."""
+        for step in () if name in SCHEMAS else (*definitions.prerequisites(name), name):
+            if step not in self._defined:
                 self._database.execute(f"CREATE TABLE {step} AS\n{definitions.definition(step)}")
-                self._made.add(step)
-        return self._database.table(name).to_arrow_table()
+                self._defined.add(step)
+        return self._database.sql(f"FROM {name}").to_arrow_table()
 
-    def rows(self, name: str) -> list[dict]:
-        return self.table(name).to_pylist()
+    def _run(self, name: str) -> pa.Table:
+        return plans.by_name()[name](self.inputs.spark, self.inputs.folder).toArrow()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
