@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rainshed.functions.columns import named
+from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import AREAS, current_areas, set_areas_aside
 from rainshed.operators import properties
@@ -56,11 +56,14 @@ def climate_of(
     return AreaClimate(inputs, materialize(shapes_with_listings(areas, region)), period, weigh)
 
 
+def _on_grids(climate: AreaClimate, grids: Sequence[str]) -> DataFrame:
+    return climate.weights.where(f"grid_name IN ({quoted(grids)})")
+
+
 def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Baseline, DataFrame]) -> None:
     """Replace the listed areas' rows and properties in one transaction; other areas stay as they are."""
     grids = sorted({grid for baseline in results for grid in baseline.grids})
-    on_grids = climate.weights.where(climate.weights["grid_name"].isin(grids))
-    reach = on_grids.groupBy("aoi_id").agg(*named(n_grids="size(collect_set(grid_name))"))
+    reach = _on_grids(climate, grids).groupBy("aoi_id").agg(*named(n_grids="size(collect_set(grid_name))"))
     reason = f"CASE WHEN kind != 'polygon' THEN 'geometry' WHEN NOT n_grids <=> {len(grids)} THEN 'no_cells' END"
     reasons = climate.listed.join(reach, "aoi_id", "left").select("aoi_id", *named(reason=reason))
     with store.transaction() as change:
@@ -73,6 +76,30 @@ def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Base
         set_areas_aside(change, job, reasons)
 
 
+def normals_for(store: Store, climate: AreaClimate) -> tuple[DataFrame, DataFrame]:
+    """Reduce both grids, and return the stored rain and forecast climatologies.
+
+    If an area on a grid has no climatology yet, the pass is widened to the baseline years to store one.
+    """
+
+    def lacking(baseline: Baseline, rows: DataFrame) -> DataFrame:
+        return rows.join(store.read(baseline.table), "aoi_id", "anti") if store.has(baseline.table) else rows
+
+    makers = {RAIN_NORMALS: climate.rain_normals, FORECAST_NORMALS: climate.forecast_normals}
+    incomplete = [
+        baseline
+        for baseline in makers
+        if not store.has(baseline.table) or not lacking(baseline, _on_grids(climate, baseline.grids)).isEmpty()
+    ]
+    if incomplete:
+        climate.widen(RAIN_BASELINE, FORECAST_BASELINE)
+    climate.reduce_both_grids()
+    with store.transaction() as change:
+        for baseline in incomplete:
+            change.append(baseline.table, lacking(baseline, makers[baseline]()))
+    return store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
+
+
 def store_cell_weights(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Store how much of each cell the listed areas cover, for rain runs to reuse; return the table."""
     listed = only_listed(shapes_with_listings(current_areas(inputs, store), region))

@@ -10,9 +10,10 @@ from rainshed.jobs.areas import current_areas
 from rainshed.operators import grids, rain
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
-from rainshed.session import materialize
+from rainshed.operators.zones import Zones
+from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
-from rainshed.sources.store import Store, Table
+from rainshed.sources.store import Store, Table, Transaction
 
 CLEAN_RAIN = Table("clean_rain", partition_by=("month_start",))
 CLEAN_FORECASTS = Table("clean_forecasts", partition_by=("init_date",))
@@ -39,36 +40,51 @@ def ingest_forecasts(inputs: Inputs, store: Store, period: Period | None = None)
     return grids.forecast_quality(store.read(CLEAN_FORECASTS))
 
 
+def _store_changed_months(change: Transaction, months: DataFrame, count: str) -> None:
+    """Upsert the area months whose ``count`` of underlying grid values is not the stored one."""
+    changed = months.join(change.stored_near(MONTHLY_RAIN, months), [*rain.AREA_MONTH, count], "anti")
+    change.upsert(MONTHLY_RAIN, changed)
+
+
+def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
+    on_time = rain.area_months(rain.without_days(cell_months, "late"), zones.cells)
+    counted = on_time.select("*", *named(n_at_close="aggregate(cell_counts, 0L, (so_far, n) -> so_far + n)"))
+    totals = zones.spread(rain.monthly_totals(counted, "aoi_id", "n_at_close"))
+    with store.transaction() as change:
+        closed = totals.select("*", *named(rain_year="year(month_start)", n_late="0L", tp_at_close="tp"))
+        _store_changed_months(change, change.stage(closed), "n_at_close")
+
+
+def _apply_late_rain(store: Store, zones: Zones, cell_months: DataFrame) -> None:
+    touched = (
+        cell_months.where("late != 0")
+        .join(zones.cells, "cell_id")
+        .groupBy(*rain.AREA_MONTH)
+        .agg(*named(n_late="sum(bit_count(late))"))
+    )
+    touched_cells = zones.cells.join(touched.drop("n_late"), "aoi_id")
+    final = rain.monthly_totals(rain.area_months(cell_months, touched_cells)).join(touched, rain.AREA_MONTH)
+    with store.transaction() as change:
+        corrected = change.stage(zones.spread(final).select("*", *named(rain_year="year(month_start)")))
+        at_close = change.stored_near(MONTHLY_RAIN, corrected).select(*rain.AREA_MONTH, "n_at_close", "tp_at_close")
+        _store_changed_months(change, corrected.join(at_close, rain.AREA_MONTH, "left"), "n_late")
+
+
 def restate_monthly_rain(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period | None = None
 ) -> DataFrame:
-    """Store each new month as it stood at its close, then correct the months that late values touch.
+    """Store each month as it stood at its close, then correct the months that late values touch.
 
-    A stored month keeps its ``tp_at_close`` for good. Returns the corrected months.
+    A corrected month keeps its ``tp_at_close``. Returns the corrected months.
     """
     shapes = shapes_with_listings(current_areas(inputs, store), region)
     climate = AreaClimate(inputs, shapes, period and period.whole_months())
-    zones = climate.rain_zones
-    months = materialize(rain.cell_months(climate.rain_grid(), late=rain.IS_LATE))
-    rain_year = named(rain_year="year(month_start)")
-
-    with store.transaction() as change:
-        on_time = rain.monthly_totals(rain.area_months(rain.without_days(months, "late"), zones.cells))
-        closed = change.stage(zones.spread(on_time).select("*", *rain_year, *named(n_late="0L", tp_at_close="tp")))
-        change.append(MONTHLY_RAIN, change.unseen(MONTHLY_RAIN, closed))
-
-    with store.transaction() as change:
-        touched = (
-            months.where("late != 0")
-            .join(zones.cells, "cell_id")
-            .groupBy(*rain.AREA_MONTH)
-            .agg(*named(n_late="sum(bit_count(late))"))
-        )
-        touched_cells = zones.cells.join(touched.drop("n_late"), "aoi_id")
-        final = rain.monthly_totals(rain.area_months(months, touched_cells)).join(touched, rain.AREA_MONTH)
-        corrected = change.stage(zones.spread(final).select("*", *rain_year))
-        at_close = change.stored_near(MONTHLY_RAIN, corrected).select(*rain.AREA_MONTH, "tp_at_close")
-        change.upsert(MONTHLY_RAIN, corrected.join(at_close, rain.AREA_MONTH, "left"), scope=corrected)
-
+    zones, cell_months = side_by_side(
+        inputs.spark,
+        climate.rain_zones.materialized,
+        lambda: materialize(rain.cell_months(climate.rain_grid(), late=rain.IS_LATE)),
+    )
+    _close_months(store, zones, cell_months)
+    _apply_late_rain(store, zones, cell_months)
     restated = store.read(MONTHLY_RAIN).where("n_late > 0")
     return restated.select(*rain.AREA_MONTH, "n_late", "tp_at_close", *named(tp_final="tp"))

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas, set_areas_aside
-from rainshed.jobs.baselines import CELL_WEIGHTS, FORECAST_NORMALS, RAIN_NORMALS, climate_of
+from rainshed.jobs.baselines import CELL_WEIGHTS, climate_of, normals_for
 from rainshed.operators import events, imagery, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, rain_obstacles
-from rainshed.operators.climate import AreaClimate
 from rainshed.operators.imagery import AreaImagery
-from rainshed.operators.normals import FORECAST_BASELINE, RAIN_BASELINE
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.scenes import RADAR_SEARCH, VEGETATION_SEARCHES, Search
-from rainshed.operators.zones import Weighing, cover_weights, reusing
+from rainshed.operators.zones import cover_weights, reusing
 from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table
@@ -29,23 +27,6 @@ ORPHAN_FORECASTS = Table("orphan_forecasts", key=("aoi_id", "init_date"))
 EVENT_FEED = Table("event_feed", partition_by=("label",), file_format="text")
 
 
-def _climate_with_normals(
-    inputs: Inputs, store: Store, areas: DataFrame, region: Region, period: Period, weigh: Weighing = cover_weights
-) -> AreaClimate:
-    """The areas' series for the period, with both climatologies in the store.
-
-    If the store has none yet, the pass over the grids is widened to the baseline years to make them.
-    """
-    absent = [baseline for baseline in (RAIN_NORMALS, FORECAST_NORMALS) if not store.has(baseline.table)]
-    read_period = period.spanning(RAIN_BASELINE, FORECAST_BASELINE) if absent else period
-    climate = climate_of(inputs, areas, region, read_period, weigh).reduce_both_grids()
-    makers = {RAIN_NORMALS: climate.rain_normals, FORECAST_NORMALS: climate.forecast_normals}
-    with store.transaction() as change:
-        for baseline in absent:
-            change.overwrite(baseline.table, makers[baseline]())
-    return climate
-
-
 def run_precipitation(
     inputs: Inputs,
     store: Store,
@@ -62,7 +43,8 @@ def run_precipitation(
     if unknown := sorted(set(outputs) - set(spi.OUTPUTS)):
         raise ValueError(f"Unknown outputs {unknown}; choose from {list(spi.OUTPUTS)}.")
     weigh = reusing(store.read(CELL_WEIGHTS)) if reuse_weights else cover_weights
-    climate = _climate_with_normals(inputs, store, current_areas(inputs, store, area_ids), region, period, weigh)
+    climate = climate_of(inputs, current_areas(inputs, store, area_ids), region, period, weigh)
+    normals = normals_for(store, climate)
     runs = climate.listed.select(
         "aoi_id",
         F.lit(period.first).alias("first_date"),
@@ -70,7 +52,6 @@ def run_precipitation(
         *named(outputs=f"CAST(array({quoted(outputs)}) AS array<string>)"),
     )
     forecast_months = climate.forecast_months()
-    normals = store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
     scores = materialize(spi.score_runs(runs, climate.rain_months, forecast_months, *normals))
     orphans = spi.orphan_forecasts(forecast_months, scores.withColumnRenamed("event_date", "month_start"), period)
     with store.transaction() as change:

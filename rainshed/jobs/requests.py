@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rainshed.functions.columns import named, quoted
+from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas
-from rainshed.jobs.baselines import FORECAST_NORMALS, RAIN_NORMALS, climate_of
+from rainshed.jobs.baselines import climate_of, normals_for
 from rainshed.operators import events, requests, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region
 from rainshed.operators.patches import usable_patches
@@ -43,29 +44,22 @@ def plan_runs(inputs: Inputs, store: Store) -> DataFrame:
 
 
 def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
-    """Serve the open rain requests; return the events of all rain runs served so far.
+    """Serve the open rain requests against the stored climatologies; return all rain runs' events so far.
 
-    Scores use the stored climatologies, or ones made in the same pass if the store has none.
+    Only the requested areas, and the dates from the earliest start to the latest end, are reduced.
     """
     areas = current_areas(inputs, store)
     asked = inputs.read("run_requests").where(f"flow_name = '{requests.RAIN_FLOW}'")
     with store.transaction() as change:
-        asked = change.unseen(FINISHED_RUNS, asked)
-        climate = climate_of(inputs, areas.join(asked, "aoi_id", "semi"), region, None).reduce_both_grids()
-        listed = climate.listed.select("aoi_id", *named(is_listed="true"))
-        plan = change.stage(
-            requests.plan_requests(asked, areas)
-            .join(listed, "aoi_id", "left")
-            .withColumn("status", *named(status="IF(status = 'ok' AND is_listed IS NULL, 'unlisted', status)"))
-        )
-        rain_normals, forecast_normals = (
-            store.read(baseline.table) if store.has(baseline.table) else make()
-            for baseline, make in ((RAIN_NORMALS, climate.rain_normals), (FORECAST_NORMALS, climate.forecast_normals))
-        )
+        plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
         runs = plan.where("status = 'ok'").select("run_id", "aoi_id", "first_date", "last_date", "outputs")
-        scores = spi.score_runs(runs, climate.rain_months, climate.forecast_months(), rain_normals, forecast_normals)
+        first, last = runs.selectExpr("min(first_date)", "max(last_date)").first()
+        period = Period(first, last) if first else spi.SCORED_PERIOD
+        climate = climate_of(inputs, areas.join(runs.select("aoi_id").distinct(), "aoi_id"), region, period)
+        normals = normals_for(store, climate)
+        scores = spi.score_runs(runs, climate.rain_months, climate.forecast_months(), *normals)
         change.append(RAIN_RUN_EVENTS, events.with_rain_values(scores))
-        _finish(change, plan)
+        _finish(change, requests.refuse_unlisted(plan, climate.listed))
     return store.read(RAIN_RUN_EVENTS).select("run_id", "event_date", "aoi_id", *spi.SCORE_COLUMNS)
 
 

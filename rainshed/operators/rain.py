@@ -87,11 +87,12 @@ def daily_rain(months: DataFrame) -> DataFrame:
     return reported_days(months).select("aoi_id", "obs_date", "tp", *named(n_cells="cell_counts[slot]"))
 
 
-def monthly_totals(months: DataFrame, place: str = "aoi_id") -> DataFrame:
+def monthly_totals(months: DataFrame, place: str = "aoi_id", *carried: str) -> DataFrame:
     """Total month rows: tp, first12_tp and the n_days that have a value. Gaps are not scaled up."""
     return months.select(
         place,
         "month_start",
+        *carried,
         *named(
             tp=sum_of_days("daily"),
             first12_tp=sum_of_days("daily", last_day=EARLY_DAYS),

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.functions.columns import evaluate_once, named, quoted
 from rainshed.functions.dates import Period, iso_date, month_of
@@ -91,6 +92,13 @@ def plan_requests(run_requests: DataFrame, areas: DataFrame) -> DataFrame:
     return checked.select("run_id", "flow_name", "aoi_id", "status", *named(**granted))
 
 
+def refuse_unlisted(plan: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give the status 'unlisted' to sound requests whose area is not among the listed ones."""
+    marked = plan.join(listed.select("aoi_id", *named(is_listed="true")), "aoi_id", "left")
+    status = "IF(status = 'ok' AND is_listed IS NULL, 'unlisted', status)"
+    return marked.withColumn("status", F.expr(status)).drop("is_listed")
+
+
 def search_requests(plan: DataFrame, shapes: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The hits of every sound imagery request, numbered by ``hit_no`` and cut to its item limit.
 

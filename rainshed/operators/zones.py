@@ -12,6 +12,7 @@ from rainshed.functions.geometry import contains_point, square_around
 from rainshed.functions.numbers import NOISE, clamp
 from rainshed.operators.shapes import slabs, with_edges
 from rainshed.operators.spatial import join_boxes
+from rainshed.session import materialize
 
 RAIN_GRID = "rain"
 FORECAST_GRID = "forecast"
@@ -101,6 +102,10 @@ class Zones:
             members=sharing.unionByName(spanning.selectExpr("aoi_id", "aoi_id AS zone_id")),
         )
 
+    def materialized(self) -> Zones:
+        """The same zones, computed once for repeated use."""
+        return Zones(materialize(self.cells), materialize(self.members))
+
     def spread(self, per_zone: DataFrame) -> DataFrame:
         """Give every area the rows computed for its stand-in."""
         rows = per_zone.withColumnRenamed("aoi_id", "zone_id").join(self.members, "zone_id")

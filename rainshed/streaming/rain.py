@@ -12,7 +12,6 @@ from rainshed.functions.columns import named
 from rainshed.jobs.baselines import CELL_WEIGHTS, RAIN_NORMALS
 from rainshed.operators import rain, spi
 from rainshed.operators.zones import RAIN_GRID, Zones
-from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 from rainshed.streaming.sink import start_stream
@@ -29,8 +28,7 @@ def start_scores(
     The stream's memory is the grid itself in month rows. New days are merged into them, and a touched
     area month is recomputed from all its cells, so order, repeats and delays cannot matter.
     """
-    zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS))
-    zones = Zones(materialize(zones.cells), materialize(zones.members))
+    zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS)).materialized()
     normals = store.read(RAIN_NORMALS.table)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:

@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the hour, so that any result that depends on the zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -58,3 +57,18 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 def inputs_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
     """Makes ``Inputs`` from lists of rows; tables that are not given are empty."""
     return lambda **tables: Inputs(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables))
+
+
+@pytest.fixture
+def configured(spark: SparkSession):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
