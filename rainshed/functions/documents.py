@@ -75,8 +75,8 @@ def as_object(value: str) -> str:
 
 
 def is_object(value: str) -> str:
-    """Whether the value is a JSON object."""
-    return f"({as_object(value)} IS NOT NULL)"
+    """Whether the value is a JSON object. Only objects cast to a struct, and this one copies no member."""
+    return f"(try_cast({value} AS struct<no_member: variant>) IS NOT NULL)"
 
 
 def as_strings(value: str) -> str:

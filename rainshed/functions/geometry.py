@@ -87,6 +87,12 @@ def contains_point(edges: str, x: str, y: str) -> str:
     return f"(size(filter({edges}, e -> {passes_north})) % 2 = 1)"
 
 
+def crossings(edges: str, x: str) -> str:
+    """The latitudes at which the edges cross a longitude."""
+    spanning = f"filter({edges}, e -> (e.x1 <= {x}) != (e.x2 <= {x}))"
+    return f"transform({spanning}, e -> e.y1 + ({x} - e.x1) * (e.y2 - e.y1) / (e.x2 - e.x1))"
+
+
 def _edges_touch(a: str, b: str) -> str:
     spans_overlap = " AND ".join(
         f"least({one}.{axis}1, {one}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)"

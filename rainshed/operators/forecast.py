@@ -14,6 +14,7 @@ MONTHS_PER_RUN = 7
 FEW_CELLS = 4
 # Two weighted means of the same values can differ by this share, as cells are summed in any order.
 SUMMATION_ERROR = "1e-14D"
+_MONTH_RANK = "row_number() OVER (PARTITION BY aoi_id, init_date ORDER BY valid_month)"
 
 
 def area_cumulative(forecast_grid: DataFrame, weights: DataFrame) -> DataFrame:
@@ -94,12 +95,11 @@ def ensemble_mean(increments: DataFrame) -> DataFrame:
 
 def run_months(increments: DataFrame) -> DataFrame:
     """Total the ensemble mean by valid month, and rank the months that a run has steps in from 1."""
-    rank = "row_number() OVER (PARTITION BY aoi_id, init_date ORDER BY valid_month)"
     return (
         ensemble_mean(increments)
         .groupBy(*AREA_RUN, *named(valid_month=month_of("valid_date")))
         .agg(*named(tp=total("tp"), n_steps="count(tp)"))
-        .select(*AREA_RUN, *named(month_rank=rank), "valid_month", "tp", "n_steps")
+        .select(*AREA_RUN, *named(month_rank=_MONTH_RANK), "valid_month", "tp", "n_steps")
     )
 
 
@@ -108,25 +108,37 @@ def first_months(months: DataFrame) -> DataFrame:
     return months.where(f"month_rank <= {MONTHS_PER_RUN}").drop("n_steps")
 
 
-def dry_odds(increments: DataFrame, months_with_normals: DataFrame) -> DataFrame:
-    """The spread of the members' totals in each forecast month, and the share below ``tp_mean``."""
-    member_totals = (
+def member_totals(increments: DataFrame) -> DataFrame:
+    """Each run's first months with the ensemble's tp and the members' own ``totals``, ascending.
+
+    Every increment is counted once for its step and once for its member, so one pass gives both.
+    """
+    month = [*AREA_RUN, "valid_month"]
+    return (
         increments.where("NOT dropped")
-        .groupBy(*AREA_RUN, "member_no", *named(valid_month=month_of("valid_date")))
-        .agg(*named(member_tp="sum(increment)"))
-        .groupBy(*AREA_RUN, "valid_month")
-        .agg(*named(totals="sort_array(collect_list(member_tp))", n_members="count(member_tp)"))
+        .select("*", *named(valid_month=month_of("valid_date")))
+        .selectExpr(*month, "increment", "stack(2, true, step_days, false, member_no) AS (by_step, which)")
+        .groupBy(*month, "by_step", "which")
+        .agg(*named(rain="IF(by_step, avg(increment), sum(increment))"))
+        .groupBy(*month)
+        .agg(*named(tp=total("IF(by_step, rain, NULL)"), totals="sort_array(collect_list(IF(by_step, NULL, rain)))"))
+        .select("*", *named(month_rank=_MONTH_RANK))
+        .transform(first_months)
     )
+
+
+def dry_odds(totals_with_normals: DataFrame) -> DataFrame:
+    """The spread of the members' totals in each forecast month, and the share below ``tp_mean``."""
     n_dry = f"size(filter(totals, member_tp -> tp_mean - member_tp > {NOISE}))"
-    return months_with_normals.join(member_totals, [*AREA_RUN, "valid_month"]).select(
+    return totals_with_normals.select(
         *AREA_RUN,
         "month_rank",
         "valid_month",
-        "n_members",
         *named(
+            n_members="bigint(size(totals))",
             tp_min="array_min(totals)",
-            tp_median="(get(totals, int((n_members - 1) DIV 2)) + get(totals, int(n_members DIV 2))) / 2",
+            tp_median="(get(totals, int((size(totals) - 1) DIV 2)) + get(totals, int(size(totals) DIV 2))) / 2",
             tp_max="array_max(totals)",
-            dry_odds=f"IF(tp_mean IS NULL, NULL, try_divide({n_dry}, n_members))",
+            dry_odds=f"IF(tp_mean IS NULL, NULL, try_divide({n_dry}, size(totals)))",
         ),
     )

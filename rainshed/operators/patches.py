@@ -47,8 +47,12 @@ def usable_patches(scene_patches: DataFrame) -> DataFrame:
 
 
 def distinct_patches(patches: DataFrame) -> DataFrame:
-    """Each patch once. This shuffles the band lists that are used later, so totals go without it."""
-    return patches.dropDuplicates(PATCH)
+    """Each patch once. This shuffles the band lists that are used later, so totals go without it.
+
+    Spark drops copies before the shuffle here too, and unlike ``dropDuplicates`` it never unpacks a list.
+    """
+    copy_no = f"row_number() OVER (PARTITION BY {', '.join(PATCH)} ORDER BY n_rows)"
+    return patches.select("*", *named(copy_no=copy_no)).where("copy_no = 1").drop("copy_no")
 
 
 def by_ground(patches: DataFrame) -> DataFrame:
@@ -66,7 +70,8 @@ def cropped(values: str) -> str:
 def pixels(patches: DataFrame) -> DataFrame:
     """One row per pixel within the image: its ``position`` in the lists, ``y``, ``x`` and band values.
 
-    Padding is never generated, so a small field in a large patch costs only its own pixels.
+    Padding is never generated, so a small field in a large patch costs only its own pixels, which
+    ``pixel_no`` counts from 0.
     """
     values = {band: sql for band, sql in _PIXEL_VALUES.items() if band in patches.columns}
     return (
@@ -75,6 +80,7 @@ def pixels(patches: DataFrame) -> DataFrame:
         .select("*", *named(position="line_no * patch_size + column_no"))
         .select(
             *(column for column in patches.columns if column not in values),
+            "pixel_no",
             "position",
             *named(y="patch_row * patch_size + line_no", x="patch_col * patch_size + column_no", **values),
         )

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import evaluate_once, let, named
+from rainshed.functions.columns import named
 from rainshed.functions.spectra import GREEN_OVER_NIR
-from rainshed.operators.patches import IMAGE, PATCH, cropped, pixels
+from rainshed.operators.patches import IMAGE, PATCH, distinct_patches, pixels
 from rainshed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +28,7 @@ PatchModel = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 BANDS = ("green", "red", "nir")
 # A patch model gets about this many pixels per call, which bounds a task's memory.
 PIXELS_PER_CALL = 500_000
+_MASK_FIELDS = {"water": "array<boolean>", "water_pixels": "bigint", "changed_pixels": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -62,19 +63,28 @@ def stack_patches(lists: pa.Array, size: int) -> np.ndarray:
     return stack[:, : size * size].reshape(-1, size, size)
 
 
-def _predict_masks(model: PatchModel, patch_sizes: pa.Array, bands: Mapping[str, pa.Array]) -> pa.Array:
-    sizes = patch_sizes.to_numpy().astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes**2)])
-    flat = np.zeros(offsets[-1], dtype=bool)
+def _predict_stack(model: PatchModel, patches: pa.StructArray, size: int) -> pa.StructArray:
+    """Run the model on patches of one size, then crop and count its masks."""
+    bands = {name: stack_patches(patches.field(name), size) for name in BANDS}
+    plain_test = bands["green"] > bands["nir"]
+    masks = np.asarray(model(bands), dtype=bool)
+    if masks.shape != plain_test.shape:
+        raise ValueError(f"The patch model gave shape {masks.shape} for {plain_test.shape}.")
+    n_rows, n_columns = (patches.field(name).to_numpy()[:, None, None] for name in ("n_rows", "n_columns"))
+    within = (np.arange(size)[:, None] < n_rows) & (np.arange(size) < n_columns)
+    offsets = np.concatenate([[0], np.cumsum(n_rows * n_columns)]).astype(np.int32)
+    counts = [(flags & within).sum(axis=(1, 2)) for flags in (masks, masks != plain_test)]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, masks[within]), *counts], list(_MASK_FIELDS))
+
+
+def _predict_batch(model: PatchModel, patches: pa.StructArray) -> pa.StructArray:
+    sizes = patches.field("patch_size").to_numpy()
+    stacks = []
     for size in np.unique(sizes).tolist():
-        rows = np.flatnonzero(sizes == size)
-        per_call = max(1, PIXELS_PER_CALL // size**2)
+        rows, per_call = np.flatnonzero(sizes == size), max(1, PIXELS_PER_CALL // size**2)
         for chunk in np.split(rows, range(per_call, len(rows), per_call)):
-            masks = np.asarray(model({name: stack_patches(lists.take(chunk), size) for name, lists in bands.items()}))
-            if masks.shape != (len(chunk), size, size):
-                raise ValueError(f"The patch model gave shape {masks.shape} for {(len(chunk), size, size)}.")
-            flat[offsets[chunk, None] + np.arange(size**2)] = masks.reshape(len(chunk), -1)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+            stacks.append(_predict_stack(model, patches.take(chunk), size))
+    return pa.concat_arrays(stacks).take(np.argsort(np.argsort(sizes, kind="stable")))
 
 
 @dataclass(frozen=True)
@@ -84,39 +94,31 @@ class PatchPredictor:
     model: PatchModel = majority_filter
 
     def with_mask(self, patches: DataFrame) -> DataFrame:
-        """Add each patch's uncropped ``mask``."""
+        """Add ``water``, each patch's mask without padding, and how many of its pixels are water.
+
+        ``changed_pixels`` counts where the model overrules the plain test of green against nir.
+        """
         model = self.model
 
-        @F.arrow_udf("array<boolean>")
-        def predict(size: pa.Array, green: pa.Array, red: pa.Array, nir: pa.Array) -> pa.Array:
-            return _predict_masks(model, size, dict(zip(BANDS, (green, red, nir))))
+        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _MASK_FIELDS.items()))
+        def predict(batch: pa.Array) -> pa.Array:
+            return _predict_batch(model, batch)
 
         # Catalyst would otherwise run the model a second time for filters that it derives from the mask.
-        return patches.withColumn("mask", predict.asNondeterministic()("patch_size", *BANDS))
+        mask = predict.asNondeterministic()(F.struct("patch_size", "n_rows", "n_columns", *BANDS))
+        return patches.withColumn("mask", mask).select(*patches.columns, "mask.*")
 
     def __call__(self, patches: DataFrame) -> DataFrame:
-        return pixels(self.with_mask(patches)).select("*", *named(is_water="mask[position]")).drop("mask")
+        return pixels(self.with_mask(patches)).select("*", *named(is_water="water[pixel_no]")).drop(*_MASK_FIELDS)
 
 
 def cropped_masks(patches: DataFrame, model: PatchModel = majority_filter) -> DataFrame:
-    """Each patch's mask without padding, its place in the image, and its pixel counts.
+    """Each patch's mask and counts with its place in the image.
 
-    ``changed_pixels`` counts where the model overrules the plain test of green against nir. Copies are
-    dropped after the model has run, so only masks are shuffled.
+    Copies are dropped after the model has run, so only masks are shuffled.
     """
-    masked = evaluate_once(PatchPredictor(model).with_mask(patches), water=cropped("mask"))
-    overruled = "transform(mask, (call, i) -> call != ((get(green, i) > get(nir, i)) IS TRUE))"
-    return masked.select(
-        *PATCH,
-        *named(top="patch_row * patch_size", left="patch_col * patch_size"),
-        "n_rows",
-        "n_columns",
-        "water",
-        *named(
-            water_pixels="size(array_remove(water, false))",
-            changed_pixels=let("overruled", overruled, f"size(array_remove({cropped('overruled')}, false))"),
-        ),
-    ).dropDuplicates(PATCH)
+    place = named(top="patch_row * patch_size", left="patch_col * patch_size", n_rows="n_rows", n_columns="n_columns")
+    return distinct_patches(PatchPredictor(model).with_mask(patches).select(*PATCH, *place, *_MASK_FIELDS))
 
 
 def mask_totals(masks: DataFrame) -> DataFrame:

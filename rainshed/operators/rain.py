@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rainshed.functions.columns import named
+from rainshed.functions.columns import let, named
 from rainshed.functions.dates import month_of, utc_date
 from rainshed.functions.numbers import finite, weighted_mean
 
@@ -71,7 +71,9 @@ def area_months(months: DataFrame, weights: DataFrame) -> DataFrame:
         *named(
             daily=_per_day(weighted_mean("get(daily, {slot})", "weight")),
             cell_counts=_per_day("count(get(daily, {slot}))"),
-            reported="bit_or(reported)",
+            # The lambda keeps this aggregate out of whole-stage code generation: as one method, its
+            # ninety sums would run unoptimised for many seconds before the JVM has compiled them.
+            reported=f"bit_or({let('days', 'reported', 'days')})",
         )
     )
 

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rainshed.functions.columns import evaluate_once, let, named
+from rainshed.functions.columns import let, named
 from rainshed.functions.dates import month_of
-from rainshed.functions.geometry import contains_point, edges_between
+from rainshed.functions.geometry import crossings
 from rainshed.functions.numbers import correlation, weighted_mean
 from rainshed.functions.spectra import NDVI
 from rainshed.operators.imagery import VEGETATION
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches, image_totals, pixels
 from rainshed.operators.shapes import with_edges
+from rainshed.session import materialize
 
 # The days of each month in the regular series, and the longest gap that is bridged.
 SERIES_DAYS = (1, 11, 21)
@@ -22,6 +23,8 @@ MAX_GAP_DAYS = 90
 QUANTILE_ACCURACY = 1_000
 # Patches with equal values here cover the same ground in every scene.
 _LAYOUT = ["aoi_id", "height", "width", "patch_size", "patch_row", "patch_col"]
+# Patches with equal values here share their columns of pixels.
+_STRIP = ["aoi_id", "width", "patch_size", "patch_col", "n_columns"]
 
 
 def monthly_ndvi(events: DataFrame) -> DataFrame:
@@ -108,28 +111,31 @@ def pixel_quantiles(patches: DataFrame) -> DataFrame:
 
 
 def _outline_masks(patches: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Per patch layout, which positions lie inside the polygon. All scenes of an area share these masks."""
-
-    def lon(column_no: str) -> str:
-        return f"(box.xmin + (patch_col * patch_size + {column_no} + 0.5D) * (box.xmax - box.xmin) / width)"
-
-    lat = "(box.ymax - (patch_row * patch_size + i DIV patch_size + 0.5D) * (box.ymax - box.ymin) / height)"
-    centre = f"named_struct('x', {lon('i % patch_size')}, 'y', {lat})"
-    is_inside = let("centre", centre, contains_point("near", "centre.x", "centre.y"))
+    """Per patch layout, which pixels lie inside the polygon. All scenes of an area share these masks.
+
+    The outline is crossed once per column of pixels; a pixel then only counts the crossings north of it.
+    """
+    layouts = patches.select(*_STRIP, "height", "patch_row", "n_rows").distinct()
+    lon = "box.xmin + (patch_col * patch_size + column_no + 0.5D) * (box.xmax - box.xmin) / width"
+    lat = "box.ymax - (patch_row * patch_size + line_no + 0.5D) * (box.ymax - box.ymin) / height"
+    per_column = f"transform(sequence(0, n_columns - 1), column_no -> {let('lon', lon, crossings('edges', 'lon'))})"
+    line = let("lat", lat, "transform(crossings, lats -> size(filter(lats, crossing -> crossing > lat)) % 2 = 1)")
     outlines = with_edges(shapes.where("kind = 'polygon'")).select("aoi_id", "box", "edges")
-    return evaluate_once(
-        patches.select(*_LAYOUT, "n_rows", "n_columns").distinct().join(outlines, "aoi_id"),
-        near=edges_between("edges", lon("0"), lon("n_columns - 1")),
-        inside=f"transform(sequence(0, n_rows * patch_size - 1), i -> i % patch_size < n_columns AND {is_inside})",
-    ).select(*_LAYOUT, "inside")
+    strips = layouts.select(*_STRIP).distinct().join(outlines, "aoi_id")
+    return (
+        layouts.join(strips.select(*_STRIP, "box", *named(crossings=per_column)), _STRIP)
+        # Layouts are so small beside the work on them that Spark would give them all to one task.
+        .repartition(patches.sparkSession.sparkContext.defaultParallelism, *_LAYOUT)
+        .select(*_LAYOUT, *named(inside=f"flatten(transform(sequence(0, n_rows - 1), line_no -> {line}))"))
+    )
 
 
 def within_shape(images: DataFrame, patches: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per image of a polygon, the mean index inside the true outline beside that of the whole box."""
     totals = image_totals(
-        pixels(patches.join(_outline_masks(patches, shapes), _LAYOUT)),
-        counts={**VEGETATION.counts, "n_inside": f"inside[position] AND {NDVI} IS NOT NULL"},
-        sums={**VEGETATION.sums, "inside_sum": f"IF(inside[position], {NDVI}, NULL)"},
+        pixels(patches.join(materialize(_outline_masks(patches, shapes)), _LAYOUT)),
+        counts={**VEGETATION.counts, "n_inside": f"inside[pixel_no] AND {NDVI} IS NOT NULL"},
+        sums={**VEGETATION.sums, "inside_sum": f"IF(inside[pixel_no], {NDVI}, NULL)"},
     )
     return images.join(totals, IMAGE).select(
         *IMAGE,

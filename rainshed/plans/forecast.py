@@ -40,7 +40,7 @@ def ensemble_dry_odds(spark: SparkSession, folder: str) -> DataFrame:
     """The spread among members, and their odds of a drier than normal month."""
 
     def odds(increments: DataFrame) -> DataFrame:
-        return forecast.dry_odds(increments, normals.with_own_forecast_normals(_months(increments)))
+        return forecast.dry_odds(normals.with_own_forecast_normals(forecast.member_totals(increments)))
 
     return AreaClimate(Inputs(spark, folder)).from_increments(odds)
 

@@ -48,8 +48,8 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """The table's files as they arrive. A table that does not exist is an error, as in a batch."""
+        reader = self.spark.readStream.schema(self.read(name).schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file source refuses the plain path of a single file but accepts a pattern that matches it.
