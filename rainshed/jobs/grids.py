@@ -22,9 +22,7 @@ MONTHLY_RAIN = Table("monthly_rain", key=("aoi_id", "month_start"), partition_by
 
 def ingest_rain(inputs: Inputs, store: Store, period: Period | None = None) -> DataFrame:
     """Load or replace the whole months that the period touches; return the store's quality report."""
-    raw = inputs.read("rain_grid")
-    if period:
-        raw = raw.where(period.whole_months().holds("obs_date"))
+    raw = inputs.read("rain_grid", period and period.whole_months())
     with store.transaction() as change:
         change.replace_partitions(CLEAN_RAIN, grids.clean_rain(raw))
     return grids.rain_quality(store.read(CLEAN_RAIN))
@@ -32,14 +30,17 @@ def ingest_rain(inputs: Inputs, store: Store, period: Period | None = None) -> D
 
 def ingest_forecasts(inputs: Inputs, store: Store, period: Period | None = None) -> DataFrame:
     """Load or replace the runs that start in the period; return the store's completeness report."""
-    raw = inputs.read("forecast_grid")
-    if period:
-        raw = raw.where(period.holds("init_date"))
+    raw = inputs.read("forecast_grid", period)
     with store.transaction() as change:
         change.replace_partitions(CLEAN_FORECASTS, grids.clean_forecasts(raw))
     return grids.forecast_quality(store.read(CLEAN_FORECASTS))
 
 
+def with_ingested_grids(inputs: Inputs, store: Store) -> Inputs:
+    """The inputs with both grids taken from the store, where a period opens only its own months and runs."""
+    return inputs.replacing(rain_grid=store.read(CLEAN_RAIN), forecast_grid=store.read(CLEAN_FORECASTS))
+
+
 def _store_changed_months(change: Transaction, months: DataFrame, count: str) -> None:
     """Upsert the area months whose ``count`` of underlying grid values is not the stored one."""
     changed = months.join(change.stored_near(MONTHLY_RAIN, months), [*rain.AREA_MONTH, count], "anti")
@@ -47,7 +48,7 @@ def _store_changed_months(change: Transaction, months: DataFrame, count: str) ->
 
 
 def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
-    on_time = rain.area_months(rain.without_days(cell_months, "late"), zones.cells)
+    on_time = rain.DAYS.area_means(zones.cover(rain.without_days(cell_months, "late")))
     counted = on_time.select("*", *named(n_at_close="aggregate(cell_counts, 0L, (so_far, n) -> so_far + n)"))
     totals = zones.spread(rain.monthly_totals(counted, "aoi_id", "n_at_close"))
     with store.transaction() as change:
@@ -56,14 +57,10 @@ def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
 
 
 def _apply_late_rain(store: Store, zones: Zones, cell_months: DataFrame) -> None:
-    touched = (
-        cell_months.where("late != 0")
-        .join(zones.cells, "cell_id")
-        .groupBy(*rain.AREA_MONTH)
-        .agg(*named(n_late="sum(bit_count(late))"))
-    )
-    touched_cells = zones.cells.join(touched.drop("n_late"), "aoi_id")
-    final = rain.monthly_totals(rain.area_months(cell_months, touched_cells)).join(touched, rain.AREA_MONTH)
+    late = zones.cover(cell_months.where("late != 0"))
+    touched = late.groupBy(*rain.AREA_MONTH).agg(*named(n_late="sum(bit_count(late))"))
+    months = rain.DAYS.area_means(zones.cover(cell_months, only=touched.drop("n_late")))
+    final = rain.monthly_totals(months).join(touched, rain.AREA_MONTH)
     with store.transaction() as change:
         corrected = change.stage(zones.spread(final).select("*", *named(rain_year="year(month_start)")))
         at_close = change.stored_near(MONTHLY_RAIN, corrected).select(*rain.AREA_MONTH, "n_at_close", "tp_at_close")
@@ -82,7 +79,7 @@ def restate_monthly_rain(
     zones, cell_months = side_by_side(
         inputs.spark,
         climate.rain_zones.materialized,
-        lambda: materialize(rain.cell_months(climate.rain_grid(), late=rain.IS_LATE)),
+        lambda: materialize(climate.cell_months(late=rain.IS_LATE)),
     )
     _close_months(store, zones, cell_months)
     _apply_late_rain(store, zones, cell_months)

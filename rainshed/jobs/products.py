@@ -52,7 +52,8 @@ def run_precipitation(
         *named(outputs=f"CAST(array({quoted(outputs)}) AS array<string>)"),
     )
     forecast_months = climate.forecast_months()
-    scores = materialize(spi.score_runs(runs, climate.rain_months, forecast_months, *normals))
+    months = spi.months_to_score(climate.rain_months, forecast_months, *normals)
+    scores = materialize(spi.score_runs(runs.join(months, "aoi_id")))
     orphans = spi.orphan_forecasts(forecast_months, scores.withColumnRenamed("event_date", "month_start"), period)
     with store.transaction() as change:
         change.upsert(EVENTS, events.as_records(events.with_rain_values(scores)))
@@ -65,7 +66,7 @@ def _publish_scene_events(store: Store, job: str, images: AreaImagery, rows: Dat
     rows = materialize(rows)
     with store.transaction() as change:
         change.upsert(EVENTS, events.as_records(events.with_scene_values(rows, amount)))
-        set_areas_aside(change, job, images.shapes.select("aoi_id", *named(reason="IF(box IS NULL, 'geometry', NULL)")))
+        set_areas_aside(change, job, images.obstacles())
     return rows
 
 

@@ -13,7 +13,7 @@ from rainshed.operators.areas import SOUTHERN_AFRICA, Region
 from rainshed.operators.patches import usable_patches
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.scenes import catalogue
-from rainshed.operators.shapes import parse_shapes
+from rainshed.operators.skew import salted_join
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
@@ -57,7 +57,8 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
         period = Period(first, last) if first else spi.SCORED_PERIOD
         climate = climate_of(inputs, areas.join(runs.select("aoi_id").distinct(), "aoi_id"), region, period)
         normals = normals_for(store, climate)
-        scores = spi.score_runs(runs, climate.rain_months, climate.forecast_months(), *normals)
+        months = spi.months_to_score(climate.rain_months, climate.forecast_months(), *normals)
+        scores = spi.score_runs(salted_join(runs, "run_id", months, ["aoi_id"]), "run_id")
         change.append(RAIN_RUN_EVENTS, events.with_rain_values(scores))
         _finish(change, requests.refuse_unlisted(plan, climate.listed))
     return store.read(RAIN_RUN_EVENTS).select("run_id", "event_date", "aoi_id", *spi.SCORE_COLUMNS)
@@ -69,7 +70,7 @@ def serve_scene_runs(inputs: Inputs, store: Store, predictor: Predictor = PixelR
     asked = inputs.read("run_requests").where(f"flow_name != {quoted([requests.RAIN_FLOW])}")
     with store.transaction() as change:
         plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
-        hits = requests.search_requests(plan, parse_shapes(areas), catalogue(inputs.read("scenes")))
+        hits = requests.search_requests(plan, areas, catalogue(inputs.read("scenes")))
         rows = requests.requested_scene_events(hits, usable_patches(inputs.read("scene_patches")), predictor)
         change.append(SCENE_RUN_EVENTS, events.with_scene_values(rows, "amount"))
         _finish(change, plan)

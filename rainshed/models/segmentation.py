@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.columns import named
 from rainshed.functions.numbers import clamp
 from rainshed.models.water_classifier import labelled_pixels
 from rainshed.operators.predictors import BANDS, neighbourhoods
@@ -51,25 +52,32 @@ class SegmentationNetwork:
 
 
 def _training_examples(patches: DataFrame) -> DataFrame:
-    """Each labelled pixel with the ``inputs`` that the network sees there."""
-
-    def value(band: str, down: int, right: int) -> str:
-        line = clamp(f"int(position DIV patch_size) + {down}", "0", "patch_size - 1")
-        column = clamp(f"position % patch_size + {right}", "0", "patch_size - 1")
-        return f"coalesce((get({band}_list, {line} * patch_size + {column}) - {BAND_CENTRE}) / {BAND_SCALE}D, 0D)"
-
-    inputs = (value(band, down, right) for band in BANDS for down in (-1, 0, 1) for right in (-1, 0, 1))
-    with_lists = patches.selectExpr("*", *(f"{band} AS {band}_list" for band in BANDS))
-    return labelled_pixels(with_lists).selectExpr("label", f"array({', '.join(inputs)}) AS inputs")
+    """Each labelled pixel with the ``features`` that the network sees there."""
+    steps = {"before": -1, "own": 0, "after": 1}
+    places = {
+        f"{axis}_{name}": clamp(f"{own} + {step}", "0", "patch_size - 1")
+        for axis, own in (("line", "int(position DIV patch_size)"), ("column", "position % patch_size"))
+        for name, step in steps.items()
+    }
+    around = ", ".join(f"line_{down} * patch_size + column_{right}" for down in steps for right in steps)
+    levels = ", ".join(f"get({band}_list, around[{place}])" for band in BANDS for place in range(9))
+    inputs = f"transform(levels, level -> coalesce((level - {BAND_CENTRE}) / {BAND_SCALE}D, 0D))"
+    examples = (
+        labelled_pixels(patches.selectExpr("*", *(f"{band} AS {band}_list" for band in BANDS)))
+        .select("*", *named(**places))
+        .select("*", *named(around=f"array({around})"))
+        .select("label", *named(levels=f"array({levels})"))
+    )
+    return materialize(examples).select("label", array_to_vector(F.expr(inputs)).alias("features"))
 
 
 def train_network(patches: DataFrame, iterations: int = 40, seed: int = 7) -> SegmentationNetwork:
     """Train on all labelled pixels. Over neighbourhoods, the network is MLlib's perceptron with one layer."""
-    examples = materialize(_training_examples(patches))
+    examples = _training_examples(patches)
     if examples.select("label").distinct().count() < 2:
         return SegmentationNetwork.from_rule()
     learner = MultilayerPerceptronClassifier(layers=[N_INPUTS, N_FILTERS, 2], maxIter=iterations, seed=seed)
-    fitted = learner.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
+    fitted = learner.fit(examples)
     sizes = [N_INPUTS * N_FILTERS, N_FILTERS, N_FILTERS * 2]
     filters, filter_biases, votes, class_biases = np.split(fitted.weights.toArray(), np.cumsum(sizes))
     for_land, for_water = votes.reshape(N_FILTERS, 2).T

@@ -17,6 +17,8 @@ FARMLAND = "agricultural_area"
 BASIN = "basin"
 WATERBODY = "waterbody"
 BASIN_TILE_DEGREES = 0.5
+# Surfaces are compared at this many decimals, so one outline drawn in two ways is a tie.
+SURFACE_DECIMALS = 12
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,6 @@ def assign_basins(shapes: DataFrame) -> DataFrame:
         join_boxes(centroids, "spot", basin_slabs, "slab", BASIN_TILE_DEGREES)
         .where(f"spot.xmin < slab.xmax AND {geometry.contains_point('edges', 'spot.xmin', 'spot.ymin')}")
         .groupBy("aoi_id")
-        .agg(*named(basin_id="min(struct(surface, basin_id)).basin_id", n_basins="count(*)"))
+        .agg(*named(basin_id=f"min(struct(round(surface, {SURFACE_DECIMALS}), basin_id)).basin_id", n_basins="count(*)"))
     )
     return centroids.select("aoi_id").join(holders, "aoi_id", "left").fillna({"n_basins": 0})

@@ -47,20 +47,20 @@ class AreaClimate:
         """The zones of the observed grid."""
         return Zones.on_grid(RAIN_GRID, self.weights)
 
-    def rain_grid(self) -> DataFrame:
-        """The observed grid within the period."""
-        return self._read_period("rain_grid", "obs_date")
+    def cell_months(self, **day_sets: str) -> DataFrame:
+        """The month rows of the areas' cells within the period."""
+        return self._of_own_cells(rain.cell_months(self.inputs.read("rain_grid", self._period), **day_sets))
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
         zones = self.rain_zones
-        return zones.spread(derive(rain.area_months(rain.cell_months(self.rain_grid()), zones.cells)))
+        return zones.spread(derive(rain.DAYS.area_means(zones.cover(self.cell_months()))))
 
     def from_increments(self, derive: Derivation) -> DataFrame:
         """Derive a result from the members' increments once per zone and give it to all areas."""
         zones = Zones.on_grid(FORECAST_GRID, self.weights)
-        cumulative = forecast.area_cumulative(self._read_period("forecast_grid", "init_date"), zones.cells)
-        return zones.spread(derive(forecast.member_increments(cumulative)))
+        steps = self._of_own_cells(forecast.cell_steps(self.inputs.read("forecast_grid", self._period)))
+        return zones.spread(derive(forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))))
 
     def reduce_both_grids(self) -> AreaClimate:
         """Make the rain and forecast series now and at the same time, rather than each on first use."""
@@ -108,6 +108,6 @@ class AreaClimate:
     def _run_months(self) -> DataFrame:
         return materialize(self.from_increments(forecast.run_months))
 
-    def _read_period(self, table: str, day: str) -> DataFrame:
-        rows = self.inputs.read(table)
-        return rows.where(self._period.holds(day)) if self._period else rows
+    def _of_own_cells(self, packed: DataFrame) -> DataFrame:
+        """Drop the cells under no area. Spark does so at the scan if the weights are small enough to broadcast."""
+        return packed.join(self.weights.select("cell_id").distinct(), "cell_id", "semi")

@@ -6,69 +6,58 @@ from pyspark.sql import DataFrame
 
 from rainshed.functions.columns import named
 from rainshed.functions.dates import month_of
-from rainshed.functions.numbers import INFINITY, NOISE, finite, total
+from rainshed.functions.numbers import NOISE, finite, total
+from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
 
 AREA_RUN = ["aoi_id", "init_date"]
 MONTHS_PER_RUN = 7
-FEW_CELLS = 4
+# Members travel packed in groups of eight, with one row per place, run, group and step.
+MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"))
 # Two weighted means of the same values can differ by this share, as cells are summed in any order.
 SUMMATION_ERROR = "1e-14D"
 _MONTH_RANK = "row_number() OVER (PARTITION BY aoi_id, init_date ORDER BY valid_month)"
 
 
-def area_cumulative(forecast_grid: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each member's cumulative rain ``so_far`` per area and step, as the weighted mean of its cells.
-
-    The result is partitioned by area and run, a group no larger than members times steps, so the
-    steps that follow need no further shuffle. Areas with many cells are summed up map-side first.
-    For the others that would shrink nothing, and their rows go straight into that one shuffle.
-    """
-    member_step = [*AREA_RUN, "member_no", "step_days"]
-    values = forecast_grid.where("step_days >= 0").select("*", *named(rain=finite("tp")))
-    large_areas = weights.groupBy("aoi_id").count().where(f"count > {FEW_CELLS}")
-    large, small = (
-        values.join(weights.join(large_areas, "aoi_id", how), "cell_id").select(
-            *member_step, *named(volume="weight * rain", cover="IF(rain IS NULL, NULL, weight)")
-        )
-        for how in ("semi", "anti")
-    )
-    return (
-        small.unionByName(large.groupBy(*member_step).agg(*named(volume="sum(volume)", cover="sum(cover)")))
-        .repartition(*AREA_RUN)
-        .groupBy(*member_step)
-        .agg(*named(so_far="sum(volume) / sum(cover)"))
+def cell_steps(forecast_grid: DataFrame) -> DataFrame:
+    """Pack the members of the grid. Steps before the start of a run mean nothing."""
+    member = named(
+        member_group=f"floor(member_no / {MEMBERS.width})", slot=f"pmod(member_no, {MEMBERS.width})", value=finite("tp")
     )
+    return MEMBERS.pack(forecast_grid.where("step_days >= 0").select("*", *member))
 
 
 def member_increments(cumulative: DataFrame) -> DataFrame:
-    """Each member's rain per step: the growth of its cumulative total since its previous stored step.
+    """From areas' packed cumulative totals, each member's rain since its previous stored step.
 
-    Step 0 is only a base. ``dropped`` marks the members whose total never leaves its base, which is
-    how unused members are stored.
+    Step 0 is only a base. ``dropped`` marks the members whose total never moves, which is how unused
+    members are stored. The result is partitioned by area and run, a group no larger than members
+    times steps, so the steps that follow need no further shuffle.
     """
-    in_order = "PARTITION BY aoi_id, init_date, member_no ORDER BY step_days"
-    series = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    is_flat = f"greatest(highest - base, base - lowest) <= {SUMMATION_ERROR} * abs(base)"
-    return (
-        cumulative.select(
-            "*",
-            *named(
-                increment=f"so_far - lag(so_far, 1, 0D) OVER ({in_order})",
-                base=f"first(IF(step_days = 0, so_far, 0D)) {series}",
-                lowest=f"min(so_far) {series}",
-                highest=f"max(coalesce(so_far, {INFINITY})) {series}",
-            ),
-        )
+    group = "PARTITION BY aoi_id, init_date, member_group"
+    earlier = f"OVER ({group} ORDER BY step_days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # The look back must pass over absent steps but stop at a missing total, so that one is NaN for a moment.
+    stored = "IF(getbit(reported, {slot}) = 1, coalesce({value}, double('NaN')), NULL)"
+    growth = MEMBERS.per_slot(f"nanvl({{value}} - coalesce(last({stored}, true) {earlier}, 0D), NULL)")
+    at_rest = MEMBERS.slots_where(f"abs(growth[{{slot}}]) <= {SUMMATION_ERROR} * abs({{value}})")
+    steps = (
+        cumulative.repartition(*AREA_RUN)
+        .select("*", *named(growth=growth))
         .where("step_days > 0")
         .select(
-            *AREA_RUN,
-            "member_no",
-            "step_days",
-            "increment",
-            *named(valid_date=f"date_add(init_date, {EARLY_DAYS} + step_days)", dropped=f"({is_flat}) IS TRUE"),
+            "aoi_id",
+            *MEMBERS.key,
+            "reported",
+            *named(by_member="growth", moving=f"bit_or(reported & ~{at_rest}) OVER ({group})"),
         )
     )
+    return MEMBERS.unpack(steps, "increment").select(
+        *AREA_RUN,
+        *named(member_no=f"int(member_group * {MEMBERS.width} + slot)"),
+        "step_days",
+        "increment",
+        *named(valid_date=f"date_add(init_date, {EARLY_DAYS} + step_days)", dropped="getbit(moving, slot) = 0"),
+    )
 
 
 def audit_members(increments: DataFrame) -> DataFrame:

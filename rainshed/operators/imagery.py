@@ -82,7 +82,9 @@ class AreaImagery:
         areas: DataFrame | None = None,
         scene_patches: DataFrame | None = None,
     ) -> None:
-        self.shapes = parse_shapes(inputs.read("areas") if areas is None else areas)
+        self.areas = inputs.read("areas") if areas is None else areas
+        self.shapes = parse_shapes(self.areas)
+        self.boxes = scenes.area_boxes(self.shapes)
         self._searches = searches
         self._catalogue = scenes.catalogue(inputs.read("scenes"), period)
         self._patches = usable_patches(inputs.read("scene_patches") if scene_patches is None else scene_patches)
@@ -109,21 +111,26 @@ class AreaImagery:
         Patches name their area and scene, so two key joins and a box test stand in for a spatial
         search. Only an item limit needs the real search, as scenes without imagery count towards it.
         """
-        boxes = scenes.area_boxes(self.shapes)
         with_pixels = self._patches.select(*IMAGE).distinct()
         unlimited = tuple(search for search in self._searches if search.max_items is None)
         found = [
             with_pixels.join(self._catalogue.where(scenes.matches_any(unlimited)), "scene_id")
-            .join(boxes, "aoi_id")
+            .join(self.boxes, "aoi_id")
             .where(boxes_meet("box", "bbox"))
         ]
         for search in set(self._searches) - set(unlimited):
-            hits = scenes.number_hits(scenes.find_scenes(boxes, self._catalogue.where(search.matches())), "aoi_id")
-            found.append(hits.where(f"hit_no <= {search.max_items:d}").join(with_pixels, IMAGE, "semi"))
+            hits = scenes.find_scenes(self.boxes, self._catalogue.where(search.matches()))
+            first_hits = scenes.number_hits(hits, "aoi_id").where(f"hit_no <= {search.max_items:d}")
+            found.append(first_hits.join(with_pixels, IMAGE, "semi"))
         columns = [*IMAGE, "scene_date AS event_date", "acquired_at", "collection_name", "platform", "orbit_state"]
         chosen = reduce(DataFrame.union, (part.selectExpr(*columns) for part in found))
         return materialize(chosen.distinct() if len(found) > 1 else chosen)
 
+    def obstacles(self) -> DataFrame:
+        """Per area, the ``reason`` 'geometry' if it has no box to search with, or null."""
+        boxed = self.areas.join(self.boxes, "aoi_id", "left")
+        return boxed.select("aoi_id", *named(reason="IF(box IS NULL, 'geometry', NULL)"))
+
     def patches(self) -> DataFrame:
         """The images' patches, copies included, with the columns of ``images``."""
         return self._patches.join(self.images, IMAGE)

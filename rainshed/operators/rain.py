@@ -1,18 +1,17 @@
 """Observed rain: from daily grid values to each area's daily and monthly series.
 
-The grid is by far the largest table, so it is packed into one row per cell and month before anything
-is shuffled. In such a *month row*, ``daily`` holds 31 values, null where missing, and bit d - 1 of
-``reported`` is set if day d has a row at all. Packing happens map-side and absorbs repeated rows, and
-every later join and shuffle moves a thirtieth of the rows.
+Days travel packed in *month rows*: one row per place and month, in which ``daily`` has a slot for
+each of the 31 days.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rainshed.functions.columns import let, named
+from rainshed.functions.columns import named
 from rainshed.functions.dates import month_of, utc_date
-from rainshed.functions.numbers import finite, weighted_mean
+from rainshed.functions.numbers import finite
+from rainshed.operators.packing import Packing
 
 CELL_MONTH = ["cell_id", "month_start"]
 AREA_MONTH = ["aoi_id", "month_start"]
@@ -21,11 +20,7 @@ EARLY_DAYS = 12
 # A month closes at 00:00 UTC on this day of the next month.
 CLOSING_DAY = 10
 IS_LATE = f"({utc_date('published_at')} >= date_add(last_day(obs_date), {CLOSING_DAY}))"
-_SLOTS = range(31)
-
-
-def _per_day(template: str) -> str:
-    return f"array({', '.join(template.format(slot=slot) for slot in _SLOTS)})"
+DAYS = Packing("daily", 31, ("month_start",))
 
 
 def sum_of_days(daily: str, first_day: str | int = 1, last_day: str | int = 31) -> str:
@@ -36,21 +31,8 @@ def sum_of_days(daily: str, first_day: str | int = 1, last_day: str | int = 31)
 
 def cell_months(rain_grid: DataFrame, **day_sets: str) -> DataFrame:
     """Pack the grid into month rows. Each keyword adds a bit set of the days that meet its condition."""
-    days = rain_grid.select(
-        "*", *named(month_start=month_of("obs_date"), slot="day(obs_date) - 1", rain=finite("precip"))
-    )
-    bit_sets = {
-        name: f"bit_or(IF({condition}, shiftleft(1, slot), 0))"
-        for name, condition in {"reported": "true", **day_sets}.items()
-    }
-    daily = _per_day("max(rain) FILTER (WHERE slot = {slot})")
-    return days.groupBy(*CELL_MONTH).agg(*named(daily=daily, **bit_sets))
-
-
-def merge_cell_months(parts: DataFrame) -> DataFrame:
-    """Combine month rows that each hold some days of a cell's month."""
-    daily = _per_day("max(get(daily, {slot}))")
-    return parts.groupBy(*CELL_MONTH).agg(*named(daily=daily, reported="bit_or(reported)"))
+    day = named(month_start=month_of("obs_date"), slot="day(obs_date) - 1", value=finite("precip"))
+    return DAYS.pack(rain_grid.select("*", *day), **day_sets)
 
 
 def without_days(months: DataFrame, day_set: str) -> DataFrame:
@@ -60,28 +42,9 @@ def without_days(months: DataFrame, day_set: str) -> DataFrame:
     return remaining.where("reported != 0")
 
 
-def area_months(months: DataFrame, weights: DataFrame) -> DataFrame:
-    """Month rows per area: each day is the weighted mean of the cells that have a value that day.
-
-    ``cell_counts`` tells how many those were. If ``weights`` has a month_start column, only the area
-    months that it names are computed.
-    """
-    covered = months.join(weights, [column for column in CELL_MONTH if column in weights.columns])
-    return covered.groupBy(*AREA_MONTH).agg(
-        *named(
-            daily=_per_day(weighted_mean("get(daily, {slot})", "weight")),
-            cell_counts=_per_day("count(get(daily, {slot}))"),
-            # The lambda keeps this aggregate out of whole-stage code generation: as one method, its
-            # ninety sums would run unoptimised for many seconds before the JVM has compiled them.
-            reported=f"bit_or({let('days', 'reported', 'days')})",
-        )
-    )
-
-
 def reported_days(months: DataFrame) -> DataFrame:
     """Unpack month rows: one row per reported day, with its obs_date, tp and ``slot`` in the arrays."""
-    days = months.selectExpr("*", "posexplode(daily) AS (slot, tp)").where("getbit(reported, slot) = 1")
-    return days.select("*", *named(obs_date="month_start + slot"))
+    return DAYS.unpack(months, "tp").select("*", *named(obs_date="month_start + slot"))
 
 
 def daily_rain(months: DataFrame) -> DataFrame:

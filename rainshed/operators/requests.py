@@ -16,6 +16,8 @@ from rainshed.operators.areas import TAKES_RAIN
 from rainshed.operators.imagery import CONSTELLATIONS, MOISTURE, VEGETATION, WATER, Product
 from rainshed.operators.patches import IMAGE, image_totals, narrow_to
 from rainshed.operators.predictors import PixelRule, Predictor
+from rainshed.operators.shapes import parse_shapes
+from rainshed.operators.skew import salted_join
 from rainshed.operators.spi import OUTPUTS, SCORED_PERIOD
 from rainshed.session import materialize
 
@@ -99,14 +101,14 @@ def refuse_unlisted(plan: DataFrame, listed: DataFrame) -> DataFrame:
     return marked.withColumn("status", F.expr(status)).drop("is_listed")
 
 
-def search_requests(plan: DataFrame, shapes: DataFrame, catalogue: DataFrame) -> DataFrame:
+def search_requests(plan: DataFrame, areas: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The hits of every sound imagery request, numbered by ``hit_no`` and cut to its item limit.
 
     Each area is searched once, however many requests name it. A request then meets only the months
-    of that result which its window touches, which also spreads a much-requested area over many keys.
+    of that result which its window touches.
     """
     requests = materialize(plan.where(f"status = 'ok' AND flow_name IN ({quoted(IMAGERY_FLOWS)})"))
-    boxes = scenes.area_boxes(shapes).join(requests.select("aoi_id").distinct(), "aoi_id")
+    boxes = scenes.area_boxes(parse_shapes(areas.join(requests.select("aoi_id").distinct(), "aoi_id")))
     found = materialize(
         scenes.find_scenes(boxes, catalogue).select(
             *IMAGE,
@@ -120,7 +122,7 @@ def search_requests(plan: DataFrame, shapes: DataFrame, catalogue: DataFrame) ->
     )
     shelf = ["aoi_id", "collection_name", "scene_month"]
     hits = (
-        requests.join(found.select(*shelf).distinct(), ["aoi_id", "collection_name"])
+        salted_join(requests, "run_id", found.select(*shelf).distinct(), ["aoi_id", "collection_name"])
         .where("scene_month <= last_date AND last_day(scene_month) >= first_date")
         .join(found, shelf)
         .where(f"scene_date BETWEEN first_date AND last_date AND {scenes.PASSES_SETTINGS}")

@@ -15,6 +15,7 @@ from rainshed.functions.geometry import box_covers
 from rainshed.functions.numbers import finite
 from rainshed.operators.numbering import number_within
 from rainshed.operators.spatial import join_boxes
+from rainshed.session import materialize
 
 # Catalogue collections.
 SENTINEL_2 = "sentinel-s2-l2a-cogs"
@@ -112,13 +113,13 @@ def catalogue(scenes: DataFrame, period: Period | None = None) -> DataFrame:
 
 
 def area_boxes(shapes: DataFrame, *carried: str) -> DataFrame:
-    """The areas that have a box."""
-    return shapes.where("box IS NOT NULL").select("aoi_id", "box", *carried)
+    """The areas that have a box, written out so that a search parses their geometry only once."""
+    return materialize(shapes.where("box IS NOT NULL").select("aoi_id", "box", *carried))
 
 
 def find_scenes(boxes: DataFrame, scenes: DataFrame) -> DataFrame:
     """Every pair of an area's box and a catalogue scene whose footprint meets it."""
-    return join_boxes(boxes, "box", scenes, "bbox", SCENE_TILE_DEGREES)
+    return join_boxes(boxes, "box", scenes, "bbox", SCENE_TILE_DEGREES, salt_by="aoi_id")
 
 
 def number_hits(hits: DataFrame, search_key: str) -> DataFrame:

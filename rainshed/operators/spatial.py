@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rainshed.functions.columns import named
 from rainshed.functions.geometry import boxes_meet
 from rainshed.functions.numbers import clamp
+from rainshed.operators.skew import salted_join
 
 # A coarse tile is this many fine tiles wide, and a box wider or taller than that counts as large.
 COARSE_FACTOR = 32
@@ -15,13 +16,16 @@ BOTH_SMALL, LEFT_LARGE, ONLY_RIGHT_LARGE = 0, 1, 2
 _TILE_KEY = ["lane", "tile_x", "tile_y"]
 
 
-def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str, tile: float) -> DataFrame:
+def join_boxes(
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str, tile: float, salt_by: str | None = None
+) -> DataFrame:
     """Each pair of rows whose boxes share a point, once.
 
     Boxes are copied to the map tiles that they touch, ``tile`` degrees wide, and joined on the tile,
     which spreads a giant box over many keys. Pairs with a large box meet on coarse tiles, so no box,
     not even one around the globe, is copied much more than a thousand times. A pair is kept only in
     the tile that holds the south-west corner of its overlap, so no second shuffle removes repeats.
+    Where a left row meets many right ones, ``salt_by`` names its id, by which crowded tiles are split.
     """
 
     def tile_of(degrees: str) -> str:
@@ -40,8 +44,6 @@ def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str,
     rights = tiled(right, right_box, f"{BOTH_SMALL}, {LEFT_LARGE}", f"{LEFT_LARGE}, {ONLY_RIGHT_LARGE}")
     corner_x = tile_of(f"greatest({left_box}.xmin, {right_box}.xmin)")
     corner_y = tile_of(f"greatest({left_box}.ymin, {right_box}.ymin)")
-    return (
-        lefts.join(rights, _TILE_KEY)
-        .where(f"{boxes_meet(left_box, right_box)} AND tile_x = {corner_x} AND tile_y = {corner_y}")
-        .drop(*_TILE_KEY)
-    )
+    near = salted_join(lefts, salt_by, rights, _TILE_KEY) if salt_by else lefts.join(rights, _TILE_KEY)
+    is_home_tile = f"tile_x = {corner_x} AND tile_y = {corner_y}"
+    return near.where(f"{boxes_meet(left_box, right_box)} AND {is_home_tile}").drop(*_TILE_KEY)

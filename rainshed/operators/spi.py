@@ -121,26 +121,23 @@ def _outlooks(rain_months: DataFrame, forecast_months: DataFrame, forecast_norma
     )
 
 
-def score_runs(
-    runs: DataFrame,
-    rain_months: DataFrame,
-    forecast_months: DataFrame,
-    rain_normals: DataFrame,
-    forecast_normals: DataFrame,
+def months_to_score(
+    rain_months: DataFrame, forecast_months: DataFrame, rain_normals: DataFrame, forecast_normals: DataFrame
 ) -> DataFrame:
+    """Per area and month, all that a rain event needs and that does not depend on a run's window."""
+    observed = with_rain_normals(rain_months.select(*AREA_MONTH, "daily", "reported"), rain_normals)
+    return observed.join(_outlooks(rain_months, forecast_months, forecast_normals), AREA_MONTH, "left")
+
+
+def score_runs(run_months: DataFrame, *carried: str) -> DataFrame:
     """The rain events of many runs: one row per run and month with a reported day in its window.
 
-    A run has aoi_id, first_date, last_date and a list of ``outputs``; its other columns are carried
-    along. Everything that does not depend on a window is prepared once per area and month, so a run
-    only cuts the month's 31 values to its own days.
+    ``run_months`` pairs each run's first_date, last_date and list of ``outputs`` with its area's
+    ``months_to_score``, so all that is left to do is to cut the month's 31 values to the run's days.
     """
-    months = with_rain_normals(rain_months.select(*AREA_MONTH, "daily", "reported"), rain_normals).join(
-        _outlooks(rain_months, forecast_months, forecast_normals), AREA_MONTH, "left"
-    )
     last_early_day = f"least(datediff(last_date, current_month) + 1, {EARLY_DAYS})"
     scored = (
-        runs.join(months, "aoi_id")
-        .where("month_start <= last_date AND last_day(month_start) >= first_date")
+        run_months.where("month_start <= last_date AND last_day(month_start) >= first_date")
         .select(
             "*",
             *named(
@@ -164,7 +161,8 @@ def score_runs(
         return f"IF(array_contains(outputs, '{output}'), {value}, NULL)"
 
     return scored.select(
-        *(column for column in runs.columns if column not in ("first_date", "last_date", "outputs")),
+        *carried,
+        "aoi_id",
         *named(
             event_date="month_start",
             observed=if_asked(OBSERVED, guarded("own_score", "tp")),

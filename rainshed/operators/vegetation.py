@@ -14,6 +14,7 @@ from rainshed.functions.spectra import NDVI
 from rainshed.operators.imagery import VEGETATION
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches, image_totals, pixels
 from rainshed.operators.shapes import with_edges
+from rainshed.operators.skew import over_all_tasks
 from rainshed.session import materialize
 
 # The days of each month in the regular series, and the longest gap that is bridged.
@@ -122,12 +123,9 @@ def _outline_masks(patches: DataFrame, shapes: DataFrame) -> DataFrame:
     line = let("lat", lat, "transform(crossings, lats -> size(filter(lats, crossing -> crossing > lat)) % 2 = 1)")
     outlines = with_edges(shapes.where("kind = 'polygon'")).select("aoi_id", "box", "edges")
     strips = layouts.select(*_STRIP).distinct().join(outlines, "aoi_id")
-    return (
-        layouts.join(strips.select(*_STRIP, "box", *named(crossings=per_column)), _STRIP)
-        # Layouts are so small beside the work on them that Spark would give them all to one task.
-        .repartition(patches.sparkSession.sparkContext.defaultParallelism, *_LAYOUT)
-        .select(*_LAYOUT, *named(inside=f"flatten(transform(sequence(0, n_rows - 1), line_no -> {line}))"))
-    )
+    crossed = layouts.join(strips.select(*_STRIP, "box", *named(crossings=per_column)), _STRIP)
+    inside = f"flatten(transform(sequence(0, n_rows - 1), line_no -> {line}))"
+    return over_all_tasks(crossed, *_LAYOUT).select(*_LAYOUT, *named(inside=inside))
 
 
 def within_shape(images: DataFrame, patches: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rainshed.functions.columns import named
 from rainshed.functions.geometry import contains_point, square_around
 from rainshed.functions.numbers import NOISE, clamp
 from rainshed.operators.shapes import slabs, with_edges
+from rainshed.operators.skew import Salting
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
@@ -19,6 +20,7 @@ FORECAST_GRID = "forecast"
 # The side of a cell in degrees.
 CELL_SIDES = {RAIN_GRID: 0.05, FORECAST_GRID: 0.25}
 CELL_TILE_DEGREES = 0.5
+_SALTED_CELL = ["cell_id", "salt"]
 
 # A rule that gives aoi_id, cell_id, grid_name and weight for shapes and grid cells.
 Weighing = Callable[[DataFrame, DataFrame], DataFrame]
@@ -83,28 +85,42 @@ class Zones:
 
     All areas that lie within one and the same cell see the same values, and a cell can hold thousands
     of fields. The one with the smallest id stands in for them; every other area stands for itself.
+    The areas on a crowded cell are salted, so neither the cell nor a zone becomes one task's burden.
     """
 
     cells: DataFrame
     members: DataFrame
+    salting: Salting
 
     @classmethod
     def on_grid(cls, grid_name: str, weights: DataFrame) -> Zones:
         """The zones that weights make on one grid."""
         weights = weights.where(weights["grid_name"] == grid_name).select("aoi_id", "cell_id", "weight")
-        extents = weights.groupBy("aoi_id").agg(*named(cell_id="min(cell_id)", n_cells="count(*)"))
+        salting = Salting(weights, ["cell_id"])
+        weights = salting.split(weights, "aoi_id")
+        extents = weights.groupBy("aoi_id").agg(*named(cell_id="min(cell_id)", salt="min(salt)", n_cells="count(*)"))
         enclosed, spanning = extents.where("n_cells = 1"), extents.where("n_cells > 1")
-        stand_ins = enclosed.groupBy("cell_id").agg(*named(zone_id="min(aoi_id)"))
-        shared_cells = stand_ins.selectExpr("zone_id AS aoi_id", "cell_id", "1D AS weight")
-        sharing = enclosed.join(stand_ins, "cell_id").select("aoi_id", "zone_id")
+        stand_ins = enclosed.groupBy(*_SALTED_CELL).agg(*named(zone_id="min(aoi_id)"))
+        shared_cells = stand_ins.selectExpr("zone_id AS aoi_id", *_SALTED_CELL, "1D AS weight")
+        sharing = enclosed.join(stand_ins, _SALTED_CELL).select("aoi_id", "zone_id")
         return cls(
             cells=weights.join(spanning, "aoi_id", "semi").unionByName(shared_cells),
             members=sharing.unionByName(spanning.selectExpr("aoi_id", "aoi_id AS zone_id")),
+            salting=salting,
         )
 
     def materialized(self) -> Zones:
         """The same zones, computed once for repeated use."""
-        return Zones(materialize(self.cells), materialize(self.members))
+        return Zones(materialize(self.cells), materialize(self.members), self.salting)
+
+    def cover(self, cell_rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Each of the cells' rows once per zone over its cell, with the zone's aoi_id and weight.
+
+        ``only`` holds aoi_id and columns of the rows, such as a month, and limits the result to these.
+        """
+        cells = self.cells if only is None else self.cells.join(only, "aoi_id")
+        copies = self.salting.copy(cell_rows)
+        return copies.join(cells, [column for column in cells.columns if column in copies.columns]).drop("salt")
 
     def spread(self, per_zone: DataFrame) -> DataFrame:
         """Give every area the rows computed for its stand-in."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.jobs import requests as request_jobs
 from rainshed.operators import requests, scenes
-from rainshed.operators.shapes import parse_shapes
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 
@@ -25,7 +24,7 @@ def requested_scene_search(spark: SparkSession, folder: str) -> DataFrame:
     """The scenes that every imagery request finds with its own window, filters and item limit."""
     inputs = Inputs(spark, folder)
     plan = requests.plan_requests(inputs.read("run_requests"), inputs.read("areas"))
-    hits = requests.search_requests(plan, parse_shapes(inputs.read("areas")), scenes.catalogue(inputs.read("scenes")))
+    hits = requests.search_requests(plan, inputs.read("areas"), scenes.catalogue(inputs.read("scenes")))
     return hits.select("run_id", "scene_id", "aoi_id", "scene_date", "hit_no")
 
 

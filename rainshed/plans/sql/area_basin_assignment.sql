@@ -11,7 +11,7 @@ WITH shapes AS (
     GROUP BY ALL
     HAVING count(*) % 2 = 1
 )
-SELECT aoi_id, first(basin_id ORDER BY h.surface, basin_id) AS basin_id, count(basin_id) AS n_basins
+SELECT aoi_id, first(basin_id ORDER BY round(h.surface, 12), basin_id) AS basin_id, count(basin_id) AS n_basins
 FROM shapes LEFT JOIN holders h USING (aoi_id)
 WHERE NOT is_basin AND centroid_x IS NOT NULL
 GROUP BY aoi_id

@@ -25,6 +25,11 @@ class Files:
         found = (status.getPath().toString() for status in system.globStatus(location) or [])
         return ["/".join(path.split("/")[-depth:]) for path in found]
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         system, location = self._locate(path)

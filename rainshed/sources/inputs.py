@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rainshed.functions.dates import Period
 
 SCHEMAS = {
     "areas": "aoi_id bigint, labels array<string>, geometry string, properties string, drains_to bigint",
@@ -26,6 +30,8 @@ SCHEMAS = {
         attributes struct<type: string, origin: string>, body string""",
     "task_logs": "entry_id bigint, log_name string, logged_at timestamp, payload string",
 }
+# The date by which a grid is read for a period.
+GRID_DATES = {"rain_grid": "obs_date", "forecast_grid": "init_date"}
 
 
 @dataclass(frozen=True)
@@ -38,17 +44,33 @@ class Inputs:
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         # JSON may repeat a member name, and the last one counts. Spark would call such text broken.
         self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with some tables taken from elsewhere: a catalog, another format, or a stream."""
+        if unknown := sorted(set(tables) - set(SCHEMAS)):
+            raise ValueError(f"Unknown input tables {unknown}; choose from {list(SCHEMAS)}.")
+        return replace(self, replacements={**self.replacements, **tables})
+
+    def read(self, name: str, period: Period | None = None) -> DataFrame:
+        """A table with its declared columns: all of it, or the days or runs of a grid within a period."""
+        if name in self.replacements:
+            rows = self.replacements[name]
+            if period and "month_start" in rows.columns:
+                rows = rows.where(period.meets_month("month_start"))
+            rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return rows.where(period.holds(GRID_DATES[name])) if period else rows
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive. A table that does not exist is an error, as in a batch."""
+        if name in self.replacements:
+            return self.read(name)
         reader = self.spark.readStream.schema(self.read(name).schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
 
@@ -51,6 +51,13 @@ class Store:
         """An empty store in the shared scratch space, for one-off runs."""
         return cls(spark, scratch_path(spark))
 
+    def tables(self) -> dict[str, Table]:
+        """The published tables by name."""
+        return {
+            name: Table(name, tuple(entry["key"]), tuple(entry["partition_by"]), entry["file_format"])
+            for name, entry in self.manifest()["tables"].items()
+        }
+
     def has(self, table: Table) -> bool:
         """Whether the table has been published."""
         return table.name in self.manifest()["tables"]
@@ -82,10 +89,20 @@ class Store:
 
     def manifest(self) -> dict:
         """The newest manifest: its version, each table's schema and folders, each stream's last batch."""
-        names = self.files.matching(f"{self.root}/_manifests", "*.json")
-        if not names:
+        # Versions have no gaps, so a search finds the newest without listing a stream's many manifests.
+        version, step = 0, 1
+        while step:
+            if self.files.exists(self.manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if not version:
             return {"version": 0, "tables": {}, "batches": {}}
-        return json.loads(self.files.read_text(f"{self.root}/_manifests/{max(names)}"))
+        return json.loads(self.files.read_text(self.manifest_path(version)))
+
+    def manifest_path(self, version: int) -> str:
+        """Where the manifest of a version lies."""
+        return f"{self.root}/_manifests/{version:012d}.json"
 
     def load(self, table: Table, schema: dict, folders: list[str]) -> DataFrame:
         """Read the given folders of a table."""
@@ -106,6 +123,7 @@ class Store:
 
 @dataclass(frozen=True)
 class _Write:
+    table: Table
     schema: dict
     added: list[str]
     replaced: list[str]
@@ -145,7 +163,7 @@ class Transaction:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
-        return _without_keys(rows, self.stored_near(table, rows), table.key)
+        return _match_keys(rows, self.stored_near(table, rows), table.key, "anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
@@ -162,12 +180,13 @@ class Transaction:
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put rows in place of the stored ones with the keys of ``scope``, by default their own keys.
 
-        Only the partitions that these keys fall in are read and rewritten.
+        Only the partitions that these keys fall in are read, and only the folders that hold one of
+        the keys are rewritten. Rows with new keys are simply added.
         """
         scope = rows if scope is None else scope
-        touched = self._folders_near(table, scope)
+        touched = self._folders_holding(table, scope)
         if touched:
-            rows = rows.unionByName(_without_keys(self._read(table, touched, rows), scope, table.key))
+            rows = rows.unionByName(_match_keys(self._read(table, touched, rows), scope, table.key, "anti"))
         self._plan_write(table, rows, replaced=touched)
 
     def publish(self) -> None:
@@ -192,11 +211,10 @@ class Transaction:
             if changed_meanwhile & _partitions(write.added + write.replaced):
                 raise ConcurrentChange(f"Table '{name}' changed while this job was running.")
             folders = sorted(set(now) - set(write.replaced)) + write.added
-            manifest["tables"][name] = {"schema": write.schema, "folders": folders}
+            manifest["tables"][name] = {**asdict(write.table), "schema": write.schema, "folders": folders}
         manifest["batches"].update(self._batches)
         manifest["version"] += 1
-        path = f"{self._store.root}/_manifests/{manifest['version']:012d}.json"
-        return self._store.files.create_text(path, json.dumps(manifest))
+        return self._store.files.create_text(self._store.manifest_path(manifest["version"]), json.dumps(manifest))
 
     def _plan_write(self, table: Table, rows: DataFrame, replaced: list[str] | None) -> None:
         """``replaced`` lists the folders that go; None means those of the partitions that get rows."""
@@ -210,7 +228,7 @@ class Transaction:
             arranged.write.save(f"{base}/{folder}", table.file_format, partitionBy=list(table.partition_by))
             added = self._store.files.matching(base, folder + "/*=*" * len(table.partition_by))
             gone = _within(self._folders(table), _partitions(added)) if replaced is None else replaced
-            return _Write(rows.schema.jsonValue(), added, gone)
+            return _Write(table, rows.schema.jsonValue(), added, gone)
 
         self._writes[table.name] = write
 
@@ -224,6 +242,16 @@ class Transaction:
         steps = [f"concat('{column}=', string({column}))" for column in table.partition_by]
         return _within(folders, {"/".join(row) for row in rows.selectExpr(*steps).distinct().collect()})
 
+    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
+        near = self._folders_near(table, keys)
+        if not near:
+            return []
+        own_folder = f"substring_index(_metadata.file_path, '/', {-2 - len(table.partition_by)})"
+        folder = F.expr(f"substring_index({own_folder}, '/', {1 + len(table.partition_by)})")
+        stored = self._read(table, near, keys).select(*table.key, folder.alias("folder"))
+        holding = _match_keys(stored, keys, table.key, "semi").select("folder").distinct()
+        return sorted(unquote(row.folder) for row in holding.collect())
+
     def _read(self, table: Table, folders: list[str], shaped_like: DataFrame) -> DataFrame:
         entry = self._start["tables"].get(table.name)
         return self._store.load(table, entry["schema"], folders) if entry else shaped_like.limit(0)
@@ -242,6 +270,6 @@ def _within(folders: list[str], partitions: set[str]) -> list[str]:
     return [folder for folder in folders if _partitions([folder]) <= partitions]
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    keys = others.selectExpr(*(f"{column} AS other_{column}" for column in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{column} <=> other_{column}" for column in key)), "anti")
+def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+    keys = others.selectExpr(*(f"{column} AS other_{column}" for column in key)).distinct()
+    return rows.join(keys, F.expr(" AND ".join(f"{column} <=> other_{column}" for column in key)), how)

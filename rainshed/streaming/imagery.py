@@ -12,7 +12,6 @@ from rainshed.operators import scenes
 from rainshed.operators.areas import FARMLAND, WATERBODY, has_label
 from rainshed.operators.patches import IMAGE, PATCH, cropped, full_resolution, with_extent
 from rainshed.operators.shapes import parse_shapes
-from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 from rainshed.streaming.sink import start_stream
@@ -31,7 +30,7 @@ TRIGGERS = {
 def start_triggers(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Queue, once per area and flow, the runs that each new scene calls for."""
     wanted = " OR ".join(has_label(label) for label, _ in TRIGGERS.values())
-    boxes = materialize(scenes.area_boxes(parse_shapes(current_areas(inputs, store).where(wanted)), "labels"))
+    boxes = scenes.area_boxes(parse_shapes(current_areas(inputs, store).where(wanted)), "labels")
     flows = [
         F.when(F.expr(has_label(label)) & scenes.matches_any(searches), flow)
         for flow, (label, searches) in TRIGGERS.items()

@@ -29,13 +29,14 @@ def start_scores(
     area month is recomputed from all its cells, so order, repeats and delays cannot matter.
     """
     zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS)).materialized()
+    own_cells = zones.cells.select("cell_id").distinct()
     normals = store.read(RAIN_NORMALS.table)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:
-        arrived = change.stage(rain.cell_months(batch).join(zones.cells, "cell_id", "semi"))
-        months = change.stage(rain.merge_cell_months(arrived.unionByName(change.stored_near(CELL_MONTHS, arrived))))
-        touched = arrived.join(zones.cells, "cell_id").select(*rain.AREA_MONTH).distinct()
-        totals = rain.monthly_totals(rain.area_months(months, zones.cells.join(touched, "aoi_id")))
+        arrived = change.stage(rain.cell_months(batch).join(own_cells, "cell_id", "semi"))
+        months = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(CELL_MONTHS, arrived))))
+        touched = zones.cover(arrived).select(*rain.AREA_MONTH).distinct()
+        totals = rain.monthly_totals(rain.DAYS.area_means(zones.cover(months, only=touched)))
         scores = spi.score_against(zones.spread(totals.drop("first12_tp")), normals)
         change.replace_partitions(CELL_MONTHS, months)
         change.upsert(LIVE_SCORES, change.stage(scores.select("*", *named(score_year="year(month_start)"))))

@@ -46,6 +46,10 @@ def test_blend(spark, first, second, blended):
     assert listed(row.selectExpr(blend("a", "b"))) == [(blended,)]
 
 
+def increments_of(grid, weights):
+    return forecast.member_increments(forecast.MEMBERS.area_means(forecast.cell_steps(grid).join(weights, "cell_id")))
+
+
 @pytest.mark.parametrize(
     ("totals", "increments", "dropped"),
     [
@@ -61,7 +65,7 @@ def test_blend(spark, first, second, blended):
 )
 def test_member_increments(spark, totals, increments, dropped):
     grid = spark.createDataFrame([(1, RUN, 0, step, total) for step, total in totals.items()], GRID)
-    steps = forecast.member_increments(forecast.area_cumulative(grid, spark.createDataFrame([(9, 1, 0.5)], WEIGHTS)))
+    steps = increments_of(grid, spark.createDataFrame([(9, 1, 0.5)], WEIGHTS))
     assert [row[1:] for row in listed(steps, "step_days", "increment", "dropped")] == [(n, dropped) for n in increments]
 
 
@@ -74,16 +78,31 @@ def test_flat_member_is_dropped_whatever_order_its_cells_are_summed_in(spark):
         "sqrt(id % 2000) AS tp",
     )
     weights = spark.range(2_000).selectExpr("9L AS aoi_id", "id AS cell_id", "1 / (id + 1) AS weight")
-    shuffled = grid.repartition(7, "cell_id", "step_days")
-    steps = forecast.member_increments(forecast.area_cumulative(shuffled, weights))
+    steps = increments_of(grid.repartition(7, "cell_id", "step_days"), weights)
     assert listed(steps, "dropped") == [(True,)] * 5
 
 
+def test_members_keep_apart_whatever_their_numbers_and_steps(spark):
+    members = [-(2**31), -9, -1, *range(51), 2**31 - 1]
+    stored = [(member, step) for member in members for step in (1, 2, 3) if step != member % 5]
+    grid = spark.createDataFrame([(1, RUN, member, step, float(step * (member % 4))) for member, step in stored], GRID)
+    steps = increments_of(grid, spark.createDataFrame([(9, 1, 1.0)], WEIGHTS))
+    expected = [
+        (member, step, (2 if 1 < step == member % 5 + 1 else 1) * (member % 4), member % 4 == 0)
+        for member, step in stored
+    ]
+    assert listed(steps, "member_no", "step_days", "increment", "dropped") == expected
+    kept = [rain for _, step, rain, dropped in expected if step == 2 and not dropped]
+    mean = listed(forecast.ensemble_mean(steps).where("step_days = 2"), "tp", "n_members")
+    assert mean == [(sum(kept) / len(kept), len(kept))]
+
+
 def test_each_day_is_averaged_over_its_own_cells(spark):
     days = [(1, 1, 2.0), (2, 1, 6.0), (2, 1, 6.0), (1, 12, math.nan), (2, 12, 1.0), (1, 31, 10.0), (1, 13, None)]
     rows = [(cell, RUN.replace(day=day), value) for cell, day, value in days]
     grid = spark.createDataFrame(rows, "cell_id bigint, obs_date date, precip double")
-    months = rain.area_months(rain.cell_months(grid), spark.createDataFrame([(9, 1, 0.75), (9, 2, 0.25)], WEIGHTS))
+    weights = spark.createDataFrame([(9, 1, 0.75), (9, 2, 0.25)], WEIGHTS)
+    months = rain.DAYS.area_means(rain.cell_months(grid).join(weights, "cell_id"))
     daily = [(day.day, *rest) for day, *rest in listed(rain.daily_rain(months), "obs_date", "tp", "n_cells")]
     assert daily == [(1, 3.0, 2), (12, 1.0, 1), (13, None, 0), (31, 10.0, 1)]
     assert listed(rain.monthly_totals(months)) == [(9, RUN, 14.0, 4.0, 3)]
@@ -93,7 +112,7 @@ def test_areas_within_one_cell_share_a_zone(spark):
     weights = spark.createDataFrame([(5, 1, 0.1), (3, 1, 0.2), (4, 1, 0.3), (4, 2, 0.4)], WEIGHTS)
     zones = Zones.on_grid("rain", weights.selectExpr("*", "'rain' AS grid_name"))
     assert listed(zones.members) == [(3, 3), (4, 4), (5, 3)]
-    assert listed(zones.cells) == [(3, 1, 1.0), (4, 1, 0.3), (4, 2, 0.4)]
+    assert listed(zones.cells, "aoi_id", "cell_id", "weight") == [(3, 1, 1.0), (4, 1, 0.3), (4, 2, 0.4)]
 
 
 def test_period():

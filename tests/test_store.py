@@ -38,6 +38,33 @@ def test_upsert_rewrites_only_touched_partitions(filled, rows):
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_upsert_of_new_keys_rewrites_nothing(filled, rows):
+    with filled.transaction() as change:
+        change.upsert(READINGS, rows((4, FIRST, 40)))
+    assert filled.superseded_folders(READINGS) == []
+    added = filled.folders(READINGS)[-1]
+    with filled.transaction() as change:
+        change.upsert(READINGS, rows((4, FIRST, 41)))
+    assert filled.superseded_folders(READINGS) == [added]
+    assert listed(filled.read(READINGS), "level") == [(10,), (20,), (30,), (41,)]
+
+
+def test_partition_values_may_hold_any_text(spark, store):
+    table = Table("tagged", key=("tag",), partition_by=("tag",))
+    tags = sorted(["a b", "50%", "a/b", "a%2Fb", "x=y", "c+d", "a*", "{a,b}"])
+    for level in (1, 2):
+        with store.transaction() as change:
+            change.upsert(table, spark.createDataFrame([(tag, level) for tag in tags], "tag string, level int"))
+    assert listed(store.read(table)) == [(tag, 2) for tag in tags]
+
+
+def test_the_newest_of_many_versions_is_found(store):
+    for batch_id in range(20):
+        with store.transaction() as change:
+            change.claim_batch("stream", batch_id)
+        assert store.manifest()["version"] == batch_id + 1
+
+
 def test_upsert_removes_keys_in_scope_that_have_no_new_row(filled, rows):
     with filled.transaction() as change:
         change.upsert(READINGS, rows(), scope=rows((3, SECOND, 0)))
