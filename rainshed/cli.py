@@ -9,20 +9,24 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rainshed import plans
 from rainshed.functions.dates import Period
-from rainshed.jobs import areas, baselines, grids, intake, products, requests, water_models
+from rainshed.jobs import areas, baselines, grids, intake, products, requests, upkeep, water_models
 from rainshed.operators.areas import Region
 from rainshed.operators.imagery import CONSTELLATIONS
 from rainshed.operators.predictors import PatchPredictor, PixelRule, Predictor
 from rainshed.operators.scenes import Search
 from rainshed.operators.spi import OUTPUTS
-from rainshed.session import build_session
+from rainshed.session import build_session, scratch_folder
+from rainshed.sources.files import Files
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 from rainshed.streaming import area_state, imagery, messages, rain, tasks
 
+SHOWN_ROWS = 50
+
 COMMANDS: dict[str, Callable] = {
     "precipitation": products.run_precipitation,
     "vegetation": products.run_vegetation,
@@ -40,6 +44,7 @@ COMMANDS: dict[str, Callable] = {
     "validate-uploads": areas.validate_uploads,
     "merge-uploads": areas.merge_uploads,
     "campaign": areas.plan_campaign,
+    "run-campaign": products.run_campaign,
     "plan-runs": requests.plan_runs,
     "serve-rain-runs": requests.serve_rain_runs,
     "serve-scene-runs": requests.serve_scene_runs,
@@ -56,6 +61,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-patches": imagery.start_assembly,
     "stream-area-state": area_state.start_area_state,
     "stream-task-attempts": tasks.start_attempts,
+    "tables": upkeep.list_tables,
+    "read": upkeep.read_table,
+    "compact": upkeep.compact_table,
 }
 
 PREDICTORS: dict[str, Callable[[Store], Predictor]] = {
@@ -94,51 +102,76 @@ OPTIONS = {
     "constellations": {"nargs": "+", "choices": CONSTELLATIONS},
     "predictor": {"choices": PREDICTORS, "help": "how water is told from land"},
     "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "train on labels before this day"},
+    "checkpoint": {"metavar": "FILE", "help": "a trained network in ONNX form"},
     "skip": {"type": int, "help": "the number of areas already done"},
     "log_name": {"help": "the log to read"},
     "message_type": {"help": "the message type to subscribe to"},
     "every": {"metavar": "INTERVAL", "help": "keep running at an interval such as '1 minute'"},
+    "table": {"required": True, "help": "the name of a stored table"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--inputs", required=True, metavar="FOLDER", help="the folder of input tables")
     common.add_argument("--master", help="a Spark master URL; by default that of spark-submit")
     common.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
+    inputs = {"required": True, "metavar": "FOLDER", "help": "the folder of input tables"}
 
     parser = argparse.ArgumentParser(prog="rainshed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
     query.add_argument("name", choices=sorted(plans.by_name()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--inputs", **inputs)
     for name, function in COMMANDS.items():
-        text = inspect.getdoc(function)
+        text, parameters = inspect.getdoc(function), inspect.signature(function).parameters
         command = commands.add_parser(name, parents=[common], help=text.splitlines()[0], description=text)
+        command.set_defaults(files_per_batch=None, ingested=False)
         command.add_argument("--store", required=True, metavar="FOLDER", help="the folder of result tables")
-        for parameter in inspect.signature(function).parameters:
+        if "inputs" in parameters:
+            command.add_argument("--inputs", **inputs)
+            if "every" in parameters:
+                command.add_argument("--files-per-batch", type=int, metavar="N", help="cut a backlog into batches")
+            else:
+                command.add_argument("--ingested", action="store_true", help="read the grids from the store")
+        for parameter in parameters:
             if parameter in OPTIONS:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[parameter])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    arguments = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | StreamingQuery:
     if arguments.command == "query":
-        result = plans.by_name()[arguments.name](spark, arguments.inputs)
-    else:
-        store = Store(spark, arguments.store)
-        options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
-        if "predictor" in options:
-            options["predictor"] = PREDICTORS[options["predictor"]](store)
-        result = COMMANDS[arguments.command](Inputs(spark, arguments.inputs), store, **options)
-
-    if not isinstance(result, DataFrame):
+        return plans.by_name()[arguments.name](spark, arguments.inputs)
+    store = Store(spark, arguments.store)
+    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
+    if "inputs" in arguments:
+        inputs = Inputs(spark, arguments.inputs, arguments.files_per_batch)
+        options["inputs"] = grids.with_ingested_grids(inputs, store) if arguments.ingested else inputs
+    if "predictor" in options:
+        options["predictor"] = PREDICTORS[options["predictor"]](store)
+    return COMMANDS[arguments.command](store=store, **options)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = _start(spark, arguments)
+    if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. In a session of its own, it clears its intermediate results afterwards."""
+    arguments = build_parser().parse_args(argv)
+    if spark := SparkSession.getActiveSession():
+        _run(spark, arguments)
+        return
+    with build_session(arguments.master) as spark:
+        try:
+            _run(spark, arguments)
+        finally:
+            Files(spark).remove(scratch_folder(spark))

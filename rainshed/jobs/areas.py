@@ -26,15 +26,21 @@ SKIPPED_AREAS = Table("skipped_areas", key=("job", "aoi_id"), partition_by=("job
 CAMPAIGN_LIST = Table("campaign_list")
 CAMPAIGN_REQUESTS = Table("campaign_requests")
 
+# A campaign resumes after this many areas unless told otherwise.
 CAMPAIGN_AREAS_DONE = 1_000
 
+# Some area ids, a frame with an aoi_id column, or None for all areas.
+AreaChoice = Collection[int] | DataFrame | None
 
-def current_areas(inputs: Inputs, store: Store, area_ids: Collection[int] | None = None) -> DataFrame:
+
+def current_areas(inputs: Inputs, store: Store, area_ids: AreaChoice = None) -> DataFrame:
     """The stored areas and the input areas that no job has stored yet; all of them, or the given ids."""
     areas = inputs.read("areas")
     if store.has(AREAS):
         stored = store.read(AREAS)
         areas = areas.join(stored, "aoi_id", "anti").unionByName(stored)
+    if isinstance(area_ids, DataFrame):
+        return areas.join(area_ids.select("aoi_id").distinct(), "aoi_id")
     return areas if area_ids is None else areas.where(F.col("aoi_id").isin(list(area_ids)))
 
 

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import AREAS, current_areas, set_areas_aside
-from rainshed.operators import properties
+from rainshed.operators import properties, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.normals import FORECAST_BASELINE, RAIN_BASELINE
-from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, cover_weights
+from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, cover_weights, reusing
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table
 
 CELL_WEIGHTS = Table("cell_weights", key=("aoi_id",))
+BASELINE_YEARS = RAIN_BASELINE.spanning(FORECAST_BASELINE)
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ FORECAST_RATIOS = Baseline(
 )
 
 
-def climate_of(
+def _climate_of(
     inputs: Inputs, areas: DataFrame, region: Region, period: Period | None, weigh: Weighing = cover_weights
 ) -> AreaClimate:
     """The areas' series for a job, which looks at their shapes several times and so parses them once."""
@@ -76,28 +77,45 @@ def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Base
         set_areas_aside(change, job, reasons)
 
 
-def normals_for(store: Store, climate: AreaClimate) -> tuple[DataFrame, DataFrame]:
-    """Reduce both grids, and return the stored rain and forecast climatologies.
+def _without_baseline(store: Store, baseline: Baseline, rows: DataFrame) -> DataFrame:
+    return rows.join(store.read(baseline.table), "aoi_id", "anti") if store.has(baseline.table) else rows
 
-    If an area on a grid has no climatology yet, the pass is widened to the baseline years to store one.
-    """
 
-    def lacking(baseline: Baseline, rows: DataFrame) -> DataFrame:
-        return rows.join(store.read(baseline.table), "aoi_id", "anti") if store.has(baseline.table) else rows
-
-    makers = {RAIN_NORMALS: climate.rain_normals, FORECAST_NORMALS: climate.forecast_normals}
-    incomplete = [
-        baseline
-        for baseline in makers
-        if not store.has(baseline.table) or not lacking(baseline, _on_grids(climate, baseline.grids)).isEmpty()
-    ]
-    if incomplete:
-        climate.widen(RAIN_BASELINE, FORECAST_BASELINE)
-    climate.reduce_both_grids()
+def _add_missing_normals(store: Store, climate: AreaClimate) -> None:
+    normals = {RAIN_NORMALS: climate.rain_normals(), FORECAST_NORMALS: climate.forecast_normals()}
     with store.transaction() as change:
-        for baseline in incomplete:
-            change.append(baseline.table, lacking(baseline, makers[baseline]()))
-    return store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
+        for baseline, rows in normals.items():
+            change.append(baseline.table, _without_baseline(store, baseline, rows))
+
+
+def scorable_climate(
+    inputs: Inputs, store: Store, areas: DataFrame, region: Region, period: Period, weigh: Weighing = cover_weights
+) -> AreaClimate:
+    """Reduce both grids for the areas and period, and store the climatologies that any of them lacks.
+
+    The very first run reads the baseline years in the same pass. Later runs read them for new areas only.
+    """
+    is_first_run = not (store.has(RAIN_NORMALS.table) and store.has(FORECAST_NORMALS.table))
+    period = period.spanning(BASELINE_YEARS) if is_first_run else period
+    climate = _climate_of(inputs, areas, region, period, weigh).reduce_both_grids()
+    if is_first_run:
+        _add_missing_normals(store, climate)
+        return climate
+    without_rain, without_forecast = (
+        _without_baseline(store, baseline, _on_grids(climate, baseline.grids).select("aoi_id").distinct())
+        for baseline in (RAIN_NORMALS, FORECAST_NORMALS)
+    )
+    newcomers = materialize(climate.shapes.join(without_rain.union(without_forecast), "aoi_id", "semi"))
+    if not newcomers.isEmpty():
+        history = AreaClimate(inputs, newcomers, BASELINE_YEARS, reusing(climate.weights))
+        _add_missing_normals(store, history.reduce_both_grids())
+    return climate
+
+
+def months_to_score(store: Store, climate: AreaClimate) -> DataFrame:
+    """The areas' months and forecasts beside their stored climatologies."""
+    normals = store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
+    return spi.months_to_score(climate.rain_months, climate.forecast_months(), *normals)
 
 
 def store_cell_weights(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
@@ -112,7 +130,7 @@ def store_rain_normals(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
 ) -> DataFrame:
     """Store the listed areas' monthly rain statistics over a baseline period; return the table."""
-    climate = climate_of(inputs, current_areas(inputs, store), region, period)
+    climate = _climate_of(inputs, current_areas(inputs, store), region, period)
     _publish(store, "rain_normals", climate, {RAIN_NORMALS: climate.rain_normals(period)})
     return store.read(RAIN_NORMALS.table)
 
@@ -121,7 +139,7 @@ def store_forecast_normals(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = FORECAST_BASELINE
 ) -> DataFrame:
     """Store the listed areas' forecast statistics over a baseline period; return the table."""
-    climate = climate_of(inputs, current_areas(inputs, store), region, period)
+    climate = _climate_of(inputs, current_areas(inputs, store), region, period)
     _publish(store, "forecast_normals", climate, {FORECAST_NORMALS: climate.forecast_normals(period)})
     return store.read(FORECAST_NORMALS.table)
 
@@ -130,15 +148,14 @@ def store_forecast_ratios(
     inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
 ) -> DataFrame:
     """Store the listed areas' ratio of observed to forecast rain over a period; return the table."""
-    climate = climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
+    climate = _climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
     _publish(store, "forecast_ratios", climate, {FORECAST_RATIOS: climate.forecast_ratio(period)})
     return store.read(FORECAST_RATIOS.table)
 
 
 def refresh_baselines(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Store all three baselines from one pass over each grid; return the listed areas' properties, flat."""
-    period = RAIN_BASELINE.spanning(FORECAST_BASELINE)
-    climate = climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
+    climate = _climate_of(inputs, current_areas(inputs, store), region, BASELINE_YEARS).reduce_both_grids()
     results = {
         RAIN_NORMALS: climate.rain_normals(),
         FORECAST_NORMALS: climate.forecast_normals(),

@@ -37,8 +37,9 @@ def ingest_forecasts(inputs: Inputs, store: Store, period: Period | None = None)
 
 
 def with_ingested_grids(inputs: Inputs, store: Store) -> Inputs:
-    """The inputs with both grids taken from the store, where a period opens only its own months and runs."""
-    return inputs.replacing(rain_grid=store.read(CLEAN_RAIN), forecast_grid=store.read(CLEAN_FORECASTS))
+    """The inputs with the ingested grids taken from the store, where a period opens only its own folders."""
+    tables = {"rain_grid": CLEAN_RAIN, "forecast_grid": CLEAN_FORECASTS}
+    return inputs.replacing(**{name: store.read(table) for name, table in tables.items() if store.has(table)})
 
 
 def _store_changed_months(change: Transaction, months: DataFrame, count: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
-from rainshed.jobs.areas import current_areas, set_areas_aside
-from rainshed.jobs.baselines import CELL_WEIGHTS, climate_of, normals_for
+from rainshed.jobs.areas import CAMPAIGN_AREAS_DONE, AreaChoice, current_areas, plan_campaign, set_areas_aside
+from rainshed.jobs.baselines import CELL_WEIGHTS, months_to_score, scorable_climate
 from rainshed.operators import events, imagery, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, rain_obstacles
 from rainshed.operators.imagery import AreaImagery
@@ -30,7 +30,7 @@ EVENT_FEED = Table("event_feed", partition_by=("label",), file_format="text")
 def run_precipitation(
     inputs: Inputs,
     store: Store,
-    area_ids: Collection[int] | None = None,
+    area_ids: AreaChoice = None,
     period: Period = spi.SCORED_PERIOD,
     outputs: Sequence[str] = spi.OUTPUTS,
     region: Region = SOUTHERN_AFRICA,
@@ -43,8 +43,7 @@ def run_precipitation(
     if unknown := sorted(set(outputs) - set(spi.OUTPUTS)):
         raise ValueError(f"Unknown outputs {unknown}; choose from {list(spi.OUTPUTS)}.")
     weigh = reusing(store.read(CELL_WEIGHTS)) if reuse_weights else cover_weights
-    climate = climate_of(inputs, current_areas(inputs, store, area_ids), region, period, weigh)
-    normals = normals_for(store, climate)
+    climate = scorable_climate(inputs, store, current_areas(inputs, store, area_ids), region, period, weigh)
     runs = climate.listed.select(
         "aoi_id",
         F.lit(period.first).alias("first_date"),
@@ -52,8 +51,7 @@ def run_precipitation(
         *named(outputs=f"CAST(array({quoted(outputs)}) AS array<string>)"),
     )
     forecast_months = climate.forecast_months()
-    months = spi.months_to_score(climate.rain_months, forecast_months, *normals)
-    scores = materialize(spi.score_runs(runs.join(months, "aoi_id")))
+    scores = materialize(spi.score_runs(runs.join(months_to_score(store, climate), "aoi_id")))
     orphans = spi.orphan_forecasts(forecast_months, scores.withColumnRenamed("event_date", "month_start"), period)
     with store.transaction() as change:
         change.upsert(EVENTS, events.as_records(events.with_rain_values(scores)))
@@ -62,6 +60,18 @@ def run_precipitation(
     return scores.select("aoi_id", "event_date", F.lit(events.RAIN_LABEL).alias("label"), *spi.SCORE_COLUMNS)
 
 
+def run_campaign(
+    inputs: Inputs,
+    store: Store,
+    skip: int = CAMPAIGN_AREAS_DONE,
+    region: Region = SOUTHERN_AFRICA,
+    period: Period = spi.SCORED_PERIOD,
+) -> DataFrame:
+    """Plan or resume a campaign and run the rain job for all its remaining areas at once; return the events."""
+    remaining = plan_campaign(inputs, store, skip, region, period).where("to_run")
+    return run_precipitation(inputs, store, remaining, period, region=region)
+
+
 def _publish_scene_events(store: Store, job: str, images: AreaImagery, rows: DataFrame, amount: str) -> DataFrame:
     rows = materialize(rows)
     with store.transaction() as change:
@@ -73,7 +83,7 @@ def _publish_scene_events(store: Store, job: str, images: AreaImagery, rows: Dat
 def run_vegetation(
     inputs: Inputs,
     store: Store,
-    area_ids: Collection[int] | None = None,
+    area_ids: AreaChoice = None,
     period: Period = imagery.VEGETATION_PERIOD,
     searches: Sequence[Search] = VEGETATION_SEARCHES,
 ) -> DataFrame:
@@ -83,7 +93,7 @@ def run_vegetation(
 
 
 def run_soil_moisture(
-    inputs: Inputs, store: Store, area_ids: Collection[int] | None = None, period: Period = imagery.MOISTURE_PERIOD
+    inputs: Inputs, store: Store, area_ids: AreaChoice = None, period: Period = imagery.MOISTURE_PERIOD
 ) -> DataFrame:
     """Store and return the mean soil moisture of each area's box in every radar scene."""
     images = AreaImagery(inputs, (RADAR_SEARCH,), period, current_areas(inputs, store, area_ids))
@@ -93,7 +103,7 @@ def run_soil_moisture(
 def run_water(
     inputs: Inputs,
     store: Store,
-    area_ids: Collection[int] | None = None,
+    area_ids: AreaChoice = None,
     period: Period = imagery.WATER_PERIOD,
     constellations: Sequence[str] = imagery.CONSTELLATIONS,
     predictor: Predictor = PixelRule(),

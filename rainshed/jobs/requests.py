@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas
-from rainshed.jobs.baselines import climate_of, normals_for
+from rainshed.jobs.baselines import months_to_score, scorable_climate
 from rainshed.operators import events, requests, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region
 from rainshed.operators.patches import usable_patches
@@ -55,10 +55,8 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
         runs = plan.where("status = 'ok'").select("run_id", "aoi_id", "first_date", "last_date", "outputs")
         first, last = runs.selectExpr("min(first_date)", "max(last_date)").first()
         period = Period(first, last) if first else spi.SCORED_PERIOD
-        climate = climate_of(inputs, areas.join(runs.select("aoi_id").distinct(), "aoi_id"), region, period)
-        normals = normals_for(store, climate)
-        months = spi.months_to_score(climate.rain_months, climate.forecast_months(), *normals)
-        scores = spi.score_runs(salted_join(runs, "run_id", months, ["aoi_id"]), "run_id")
+        climate = scorable_climate(inputs, store, current_areas(inputs, store, runs), region, period)
+        scores = spi.score_runs(salted_join(runs, "run_id", months_to_score(store, climate), ["aoi_id"]), "run_id")
         change.append(RAIN_RUN_EVENTS, events.with_rain_values(scores))
         _finish(change, requests.refuse_unlisted(plan, climate.listed))
     return store.read(RAIN_RUN_EVENTS).select("run_id", "event_date", "aoi_id", *spi.SCORE_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.dates import Period
 from rainshed.jobs.products import run_water
+from rainshed.models.onnx_network import OnnxNetwork
 from rainshed.models.segmentation import SegmentationNetwork, train_network
 from rainshed.models.water_classifier import (
     TRAINING_CUTOFF,
@@ -64,11 +65,24 @@ def learn_water_classifier(inputs: Inputs, store: Store, cutoff: date = TRAINING
     return classify_pixels(later, load_classifier(store))
 
 
-def run_segmentation(
-    inputs: Inputs, store: Store, period: Period = WATER_PERIOD, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """The water job with the stored network, which is first trained on labels before the cutoff if absent."""
+def _trained_network(inputs: Inputs, store: Store, cutoff: date) -> SegmentationNetwork:
     if not store.has(WATER_NETWORK):
         labelled, _ = split_patches(_patches(inputs), inputs.read("scenes"), cutoff)
         _save(store, WATER_NETWORK, train_network(labelled))
-    return run_water(inputs, store, period=period, predictor=PatchPredictor(load_network(store)))
+    return load_network(store)
+
+
+def run_segmentation(
+    inputs: Inputs,
+    store: Store,
+    period: Period = WATER_PERIOD,
+    cutoff: date = TRAINING_CUTOFF,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """The water job with a segmentation network; store and return the events.
+
+    The network is the ONNX file at ``checkpoint``, or else the stored one, which is first trained on
+    the labels before the cutoff if there is none yet.
+    """
+    network = OnnxNetwork.load(inputs.spark, checkpoint) if checkpoint else _trained_network(inputs, store, cutoff)
+    return run_water(inputs, store, period=period, predictor=PatchPredictor(network))

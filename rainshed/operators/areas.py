@@ -12,6 +12,7 @@ from rainshed.functions import geometry
 from rainshed.functions.columns import evaluate_once, let, named
 from rainshed.operators.shapes import measure, parse_shapes, slabs
 from rainshed.operators.spatial import join_boxes
+from rainshed.session import materialize
 
 FARMLAND = "agricultural_area"
 BASIN = "basin"
@@ -92,19 +93,20 @@ def rain_obstacles(listed_shapes: DataFrame) -> DataFrame:
     return listed_shapes.select("aoi_id", *named(reason=reason))
 
 
-def assign_basins(shapes: DataFrame) -> DataFrame:
+def assign_basins(shapes: DataFrame, *carried: str) -> DataFrame:
     """For each area that is no basin: how many basins hold its centroid, and the smallest of them."""
-    centroids = (
+    centroids = materialize(
         measure(shapes.where(f"NOT {has_label(BASIN)}"))
         .where("centroid_x IS NOT NULL")
-        .select("aoi_id", *named(spot=geometry.square_around("centroid_x", "centroid_y", "0D")))
+        .select("aoi_id", *carried, *named(spot=geometry.square_around("centroid_x", "centroid_y", "0D")))
+    )
+    basins = measure(shapes.where(f"{has_label(BASIN)} AND kind = 'polygon'")).select(
+        "*", *named(basin=f"struct(round(surface, {SURFACE_DECIMALS}), aoi_id)")
     )
-    basins = measure(shapes.where(f"{has_label(BASIN)} AND kind = 'polygon'"))
-    basin_slabs = slabs(basins.withColumnRenamed("aoi_id", "basin_id"), "basin_id", "surface")
     holders = (
-        join_boxes(centroids, "spot", basin_slabs, "slab", BASIN_TILE_DEGREES)
+        join_boxes(centroids, "spot", slabs(basins, "basin"), "slab", BASIN_TILE_DEGREES)
         .where(f"spot.xmin < slab.xmax AND {geometry.contains_point('edges', 'spot.xmin', 'spot.ymin')}")
         .groupBy("aoi_id")
-        .agg(*named(basin_id=f"min(struct(round(surface, {SURFACE_DECIMALS}), basin_id)).basin_id", n_basins="count(*)"))
+        .agg(*named(basin_id="min(basin).aoi_id", n_basins="count(*)"))
     )
-    return centroids.select("aoi_id").join(holders, "aoi_id", "left").fillna({"n_basins": 0})
+    return centroids.drop("spot").join(holders, "aoi_id", "left").fillna({"n_basins": 0})

@@ -38,10 +38,6 @@ class AreaClimate:
         self.weights = materialize(weigh(self.listed, inputs.read("grid_cells")))
         self._period = period
 
-    def widen(self, *periods: Period) -> None:
-        """Read these periods too. It has no effect on series that were already made."""
-        self._period = self._period and self._period.spanning(*periods)
-
     @cached_property
     def rain_zones(self) -> Zones:
         """The zones of the observed grid."""

@@ -17,6 +17,7 @@ from rainshed.operators.zones import RAIN_GRID
 NEIGHBOUR_DEGREES = 0.06
 # Links within one block of the map are merged by the same task.
 BLOCK_DEGREES = 2
+ODDS_CLASSES = 5
 
 
 def spells(observed: DataFrame) -> DataFrame:
@@ -106,6 +107,30 @@ def skill(forecast: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
+def reliability(odds: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per month rank and class of dry odds, how often the month then really was drier than normal.
+
+    Odds can be taken at their word where ``dry_share`` is close to ``mean_odds``.
+    """
+    outcomes = observed.where("status = 'ok'").select(
+        "aoi_id", *named(valid_month="month_start", was_dry=f"double({comparable('spi')} < 0)")
+    )
+    odds_class = f"least(int({comparable(f'dry_odds * {ODDS_CLASSES}')}), {ODDS_CLASSES - 1})"
+    return (
+        odds.where("dry_odds IS NOT NULL")
+        .join(outcomes, ["aoi_id", "valid_month"])
+        .groupBy("month_rank", *named(from_percent=f"{odds_class} * {100 // ODDS_CLASSES}"))
+        .agg(
+            *named(
+                n_forecasts="count(*)",
+                mean_odds="avg(dry_odds)",
+                dry_share="avg(was_dry)",
+                brier_score="avg((dry_odds - was_dry) * (dry_odds - was_dry))",
+            )
+        )
+    )
+
+
 def _steps_between_cells(cells: DataFrame) -> DataFrame:
     """The ways in which a drought continues: to a cell next door, or to the same cell a month later."""
     reach = square_around("lon", "lat", f"{NEIGHBOUR_DEGREES}D")

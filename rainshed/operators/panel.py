@@ -9,18 +9,20 @@ from rainshed.functions.dates import month_of
 from rainshed.functions.numbers import weighted_mean
 
 
-def month_panel(observed: DataFrame, ndvi: DataFrame, moisture: DataFrame, water: DataFrame) -> DataFrame:
+def month_panel(observed: DataFrame, ndvi: DataFrame, moisture: DataFrame, water: DataFrame | None = None) -> DataFrame:
     """One row per area and month that any product has: a union and one aggregate, not three outer joins."""
 
     def dated(events: DataFrame, **values: str) -> DataFrame:
         return events.select("aoi_id", "scene_id", *named(month_start=month_of("event_date"), **values))
 
-    rows = observed.select("aoi_id", "month_start", "tp", "spi")
-    for events in (
+    rows = observed.select("aoi_id", "month_start", "tp", "spi", *named(water_pixels="bigint(NULL)"))
+    products = [
         dated(ndvi, ndvi="mean_value", n_pixels="n_pixels"),
         dated(moisture, soil_moisture="mean_value", n_pixels="n_pixels"),
-        dated(water, water_pixels="water_pixels"),
-    ):
+    ]
+    if water is not None:
+        products.append(dated(water, water_pixels="water_pixels"))
+    for events in products:
         rows = rows.unionByName(events, allowMissingColumns=True)
     return rows.groupBy("aoi_id", "month_start").agg(
         *named(

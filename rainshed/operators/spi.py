@@ -173,10 +173,11 @@ def score_runs(run_months: DataFrame, *carried: str) -> DataFrame:
 
 
 def orphan_forecasts(forecast_months: DataFrame, event_months: DataFrame, period: Period) -> DataFrame:
-    """The runs of the period, per area, whose start date is none of that area's event months."""
+    """The runs of the period, per area, whose start date is none of that area's event months, and the ``reason``."""
     events = event_months.select("aoi_id", *named(init_date="month_start"))
     runs = forecast_months.where(f"month_rank = 1 AND {period.holds('init_date')}").select(*AREA_RUN)
-    return runs.join(events, AREA_RUN, "anti")
+    reason = "IF(day(init_date) = 1, 'no_rain', 'mid_month')"
+    return runs.join(events, AREA_RUN, "anti").select("*", *named(reason=reason))
 
 
 def run_report(

@@ -98,5 +98,6 @@ def match_attempts(entries: DataFrame) -> DataFrame:
     return (
         slotted.where("action = 'dispatched'")
         .join(answers, instant, "left")
-        .selectExpr("entry_id", "task_path", "slot", "task_name", "logged_at AS dispatched_at", "response_id", "run_seconds")
+        .select("entry_id", "task_path", "slot", "task_name", "logged_at", "response_id", "run_seconds")
+        .withColumnRenamed("logged_at", "dispatched_at")
     )

@@ -1,10 +1,11 @@
-"""Where water lies over time: how often each pixel is wet, and what changes from scene to scene."""
+"""Where water lies over time: its trend, how often each pixel is wet, and what changes from scene to scene."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from rainshed.functions.columns import named
+from rainshed.functions.numbers import MIN_PAIRS
 from rainshed.functions.spectra import IS_SEEN
 from rainshed.operators.imagery import WATER
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches
@@ -14,6 +15,36 @@ from rainshed.session import materialize
 # A block of 8 by 8 pixels fits the bits of one bigint, line by line.
 BLOCK_SIDE = 8
 BLOCK = ["block_y", "block_x"]
+# An image enters a trend if it shows this much of what the area's best image shows.
+MIN_SEEN_PERCENT = 90
+DAYS_PER_YEAR = 365.25
+
+
+def trends(events: DataFrame) -> DataFrame:
+    """Per area and constellation, the range of the water's share of the image and its linear change per year.
+
+    A partly seen image says more about its gaps than about the water, so it is left out.
+    """
+    events = materialize(events.where("seen_pixels > 0"))
+    best_views = events.groupBy("aoi_id").agg(*named(most_seen="max(seen_pixels)"))
+    has_trend = f"count(*) >= {MIN_PAIRS} AND min(event_date) < max(event_date)"
+    return (
+        events.join(best_views, "aoi_id")
+        .where(f"seen_pixels * 100 >= most_seen * {MIN_SEEN_PERCENT}")
+        .select("*", *named(share="water_pixels / seen_pixels", years=f"unix_date(event_date) / {DAYS_PER_YEAR}D"))
+        .groupBy("aoi_id", "constellation")
+        .agg(
+            *named(
+                n_scenes="count(*)",
+                first_date="min(event_date)",
+                last_date="max(event_date)",
+                mean_share="avg(share)",
+                min_share="min(share)",
+                max_share="max(share)",
+                share_per_year=f"IF({has_trend}, regr_slope(share, years), NULL)",
+            )
+        )
+    )
 
 
 def occurrence(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:

@@ -39,7 +39,8 @@ def _water_pixels(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _seams(piece: np.ndarray, y: np.ndarray, x: np.ndarray, side: int) -> pa.Array:
     """Per piece, the pixel sides it has on a tile border, named by their doubled midpoints."""
-    borders = [(y % side == 0, -1, 0), (y % side == side - 1, 1, 0), (x % side == 0, 0, -1), (x % side == side - 1, 0, 1)]
+    line, column = y % side, x % side
+    borders = [(line == 0, -1, 0), (line == side - 1, 1, 0), (column == 0, 0, -1), (column == side - 1, 0, 1)]
     owner, y2, x2 = np.hstack([(piece[on], 2 * y[on] + down, 2 * x[on] + right) for on, down, right in borders])
     order = np.argsort(owner)
     offsets = np.searchsorted(owner[order], np.arange(piece.max() + 2)).astype(np.int32)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.models import outlook
-from rainshed.operators import drought
+from rainshed.operators import drought, farmland, panel
 from rainshed.operators.areas import only_listed, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
+from rainshed.operators.imagery import AreaImagery
+from rainshed.operators.shapes import parse_shapes
 from rainshed.plans.forecast import forecast_spi
 from rainshed.plans.rain import cell_spi_map, observed_spi
+from rainshed.session import side_by_side
 from rainshed.sources.inputs import Inputs
 
 
@@ -34,6 +37,23 @@ def drought_regions(spark: SparkSession, folder: str) -> DataFrame:
     return drought.regions(cell_spi_map(spark, folder), Inputs(spark, folder).read("grid_cells"))
 
 
+def crop_stress_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """For farmland in drought, whether the lack of rain has reached the soil or the crops."""
+    inputs = Inputs(spark, folder)
+    products = side_by_side(
+        spark,
+        lambda: observed_spi(spark, folder),
+        lambda: AreaImagery.for_vegetation(inputs).ndvi_events(),
+        lambda: AreaImagery.for_moisture(inputs).moisture_events(),
+    )
+    return farmland.stress_stages(panel.month_panel(*products), inputs.read("areas"))
+
+
+def basin_farmland_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each basin's farmland is in drought each month."""
+    return farmland.basin_exposure(observed_spi(spark, folder), parse_shapes(Inputs(spark, folder).read("areas")))
+
+
 def forecast_drought_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Warnings for coming months, as successive forecasts raise, keep and lift them."""
     return drought.warnings(forecast_spi(spark, folder))

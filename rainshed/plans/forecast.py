@@ -16,11 +16,20 @@ def _months(increments: DataFrame) -> DataFrame:
     return forecast.first_months(forecast.run_months(increments))
 
 
+def _odds(increments: DataFrame) -> DataFrame:
+    return forecast.dry_odds(normals.with_own_forecast_normals(forecast.member_totals(increments)))
+
+
 def forecast_grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The completeness of each forecast run, after loading the grid into a store by run."""
     return grids.ingest_forecasts(Inputs(spark, folder), Store.scratch(spark))
 
 
+def ensemble_member_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's own rain per listed area, run and step, to drive a model of river flow or crops."""
+    return AreaClimate(Inputs(spark, folder)).from_increments(lambda steps: steps.withColumnRenamed("increment", "tp"))
+
+
 def ensemble_mean_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed area's mean forecast rain per run and step, without the all-zero members."""
     return AreaClimate(Inputs(spark, folder)).from_increments(forecast.ensemble_mean)
@@ -38,11 +47,19 @@ def forecast_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_dry_odds(spark: SparkSession, folder: str) -> DataFrame:
     """The spread among members, and their odds of a drier than normal month."""
+    return AreaClimate(Inputs(spark, folder)).from_increments(_odds)
+
+
+def forecast_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the ensemble's odds of a dry month came true, over all areas."""
+    climate = AreaClimate(Inputs(spark, folder))
+    return drought.reliability(climate.from_increments(_odds), climate.observed_spi())
 
-    def odds(increments: DataFrame) -> DataFrame:
-        return forecast.dry_odds(normals.with_own_forecast_normals(forecast.member_totals(increments)))
 
-    return AreaClimate(Inputs(spark, folder)).from_increments(odds)
+def orphan_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts that no rain event holds, as they start mid-month or in a month without observed rain."""
+    climate = AreaClimate(Inputs(spark, folder), period=spi.SCORED_PERIOD).reduce_both_grids()
+    return spi.orphan_forecasts(climate.forecast_months(), climate.rain_months, spi.SCORED_PERIOD)
 
 
 def forecast_climatology(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,9 +110,9 @@ def area_month_panel(spark: SparkSession, folder: str) -> DataFrame:
     products_by_month = side_by_side(
         spark,
         lambda: observed_spi(spark, folder),
-        AreaImagery.for_vegetation(inputs).ndvi_events,
-        AreaImagery.for_moisture(inputs).moisture_events,
-        AreaImagery.for_water(inputs).water_events,
+        lambda: AreaImagery.for_vegetation(inputs).ndvi_events(),
+        lambda: AreaImagery.for_moisture(inputs).moisture_events(),
+        lambda: AreaImagery.for_water(inputs).water_events(),
     )
     return panel.month_panel(*products_by_month)
 

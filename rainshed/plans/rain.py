@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainshed.jobs import baselines, products
 from rainshed.jobs import grids as grid_jobs
 from rainshed.models import regimes
-from rainshed.operators import drainage, extremes, grids, normals, rain, spi
+from rainshed.operators import drainage, extremes, grids, normals, rain, seasons, spi
 from rainshed.operators.areas import rain_obstacles
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.zones import centre_weights
@@ -50,6 +50,11 @@ def rain_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return AreaClimate(Inputs(spark, folder)).from_rain_months(extremes.yearly_extremes)
 
 
+def rainy_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """When each listed area's rains began and ended in each year, and how much they brought."""
+    return AreaClimate(Inputs(spark, folder)).from_rain_months(seasons.rainy_seasons)
+
+
 def late_rain_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The area months whose totals were corrected by values published after the month closed."""
     return grid_jobs.restate_monthly_rain(Inputs(spark, folder), Store.scratch(spark))

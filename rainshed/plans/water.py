@@ -37,6 +37,11 @@ def water_pixel_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return water_models.learn_water_classifier(Inputs(spark, folder), Store.scratch(spark))
 
 
+def water_extent_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each area's water is growing or shrinking, and by how much a year."""
+    return water.trends(_imagery(spark, folder).water_events())
+
+
 def water_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """How often each pixel of an area is under water."""
     return water.occurrence(_imagery(spark, folder).patches())

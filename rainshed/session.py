@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job generates more classes than the default 100, and recompiled ones start cold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row can be a whole patch of a third of a megabyte, and the default batch holds 4096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state is never expired, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +31,7 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PROCESS_ID = uuid.uuid4().hex
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,8 +40,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path under the shared folder named by ``spark.checkpoint.dir``."""
+def scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder within the shared one named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -48,7 +51,12 @@ def scratch_path(spark: SparkSession) -> str:
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
         context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/rainshed-{context.applicationId}/{uuid.uuid4().hex}"
+    return f"{folder.rstrip('/')}/rainshed-{_PROCESS_ID}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

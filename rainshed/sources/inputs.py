@@ -60,9 +60,11 @@ class Inputs:
         """A table with its declared columns: all of it, or the days or runs of a grid within a period."""
         if name in self.replacements:
             rows = self.replacements[name]
+            # The ingested rain is partitioned by month.
             if period and "month_start" in rows.columns:
                 rows = rows.where(period.meets_month("month_start"))
-            rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
+            schema = StructType.fromDDL(SCHEMAS[name])
+            rows = rows.select(*schema.names).to(schema)
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return rows.where(period.holds(GRID_DATES[name])) if period else rows

@@ -23,6 +23,13 @@ def _dated(inputs: Inputs) -> DataFrame:
     return inputs.stream("push_messages").select("*", *named(published_day=utc_date("published_at")))
 
 
+def _judge(change: Transaction, messages: DataFrame, handler: Handler | None) -> tuple[DataFrame, DataFrame]:
+    """Decode and deliver messages once; return the accepted ones and the dead letters."""
+    judged = change.stage(deliver(decode(messages), handler))
+    accepted, dead = judged.where("reason = 'ok'"), judged.where("reason != 'ok'")
+    return accepted.drop("body", "error"), dead.drop("payload", "payload_kind")
+
+
 def start_intake(
     inputs: Inputs,
     store: Store,
@@ -37,14 +44,24 @@ def start_intake(
 
     def route(change: Transaction, batch: DataFrame) -> None:
         fresh = change.unseen(DEAD_LETTERS, change.unseen(ACCEPTED, batch.distinct()))
-        judged = change.stage(deliver(decode(fresh), handler))
-        change.append(ACCEPTED, judged.where("reason = 'ok'").drop("body", "error"))
-        change.append(DEAD_LETTERS, judged.where("reason != 'ok'").drop("payload", "payload_kind"))
+        accepted, dead = _judge(change, fresh, handler)
+        change.append(ACCEPTED, accepted)
+        change.append(DEAD_LETTERS, dead)
 
     subscribed = _dated(inputs).where(is_subscribed(message_type)).drop("attributes")
     return start_stream("message_intake", subscribed, store, route, every)
 
 
+def replay_dead_letters(store: Store, handler: Handler | None = None) -> DataFrame:
+    """Try the dead letters again, as after a handler was mended; return those that still fail."""
+    with store.transaction() as change:
+        letters = store.read(DEAD_LETTERS).select("message_id", "published_at", "body", "published_day")
+        accepted, dead = _judge(change, letters, handler)
+        change.append(ACCEPTED, accepted)
+        change.upsert(DEAD_LETTERS, dead, scope=letters)
+    return store.read(DEAD_LETTERS)
+
+
 def routed_messages(store: Store) -> DataFrame:
     """Both outputs of the intake together, with each message's ``route``."""
     accepted, dead = (

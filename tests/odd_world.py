@@ -242,7 +242,8 @@ def _messages(random: Random) -> list[dict]:
 
 def _logs(random: Random) -> list[dict]:
     tasks = ["queues/a/tasks/t1", "queues/b/tasks/t1", "bare ", "ends/", "", 7, None]
-    markers = [{"taskCreationLog": None}, {"attemptResponseLog": {}, "attemptDispatchLog": 1}, {"attemptDispatchLog": {}}]
+    markers = [{"taskCreationLog": None}, {"attemptResponseLog": {}, "attemptDispatchLog": 1}]
+    markers += [{"attemptDispatchLog": {}}]
     markers += [{"attemptResponseLog": {"status": status}} for status in ("OK", "FAILED", 200)]
     markers += [{"nested": {"taskCreationLog": {}}}]
     payloads = [None, "plain text", "[]", '{"task": "t", "taskCreationLog": {}} x']

@@ -3,6 +3,7 @@
 import pytest
 
 from rainshed import cli
+from rainshed.sources.store import Table
 from rainshed.streaming import messages
 from tests.comparison import assert_same
 from tests.rows import listed, polygon, rectangle
@@ -37,6 +38,17 @@ def test_stream_runs_until_it_has_caught_up(odd, store, places):
     assert_same(messages.hourly_rates(store), odd.expected("stream_message_rates"))
 
 
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, store, tmp_path, capsys):
+    table = Table("readings", partition_by=("site",))
+    for level in range(3):
+        with store.transaction() as change:
+            change.append(table, spark.createDataFrame([(1, level)], "site int, level int"))
+    cli.main(["compact", "--store", store.root, "--table", "readings"])
+    assert "|readings|1|3|" in capsys.readouterr().out.replace(" ", "")
+    cli.main(["read", "--store", store.root, "--table", "readings", "--output", str(tmp_path / "out")])
+    assert listed(spark.read.parquet(str(tmp_path / "out"))) == [(1, 0), (1, 1), (1, 2)]
+
+
 @pytest.mark.parametrize("options", ["water --skip 3", "water --period 2021-01-01..2020-01-01", "nothing"])
 def test_bad_options_are_refused(options):
     with pytest.raises(SystemExit):

@@ -98,6 +98,22 @@ def test_a_first_run_for_one_area_leaves_no_other_without_baselines(odd, store):
     assert_same(products.run_precipitation(odd.inputs, store), odd.expected("precipitation_events"))
 
 
+def test_a_campaign_scores_the_areas_after_those_already_done(odd, store):
+    done = sorted(set(odd.expected("area_listing")["aoi_id"].to_pylist()))[:3]
+    remaining = odd.expected("precipitation_events").filter(~pc.field("aoi_id").isin(done))
+    assert_same(products.run_campaign(odd.inputs, store, skip=3), remaining)
+
+
+def test_ingested_grids_give_the_same_events_and_are_read_by_partition(odd, inputs_of, store, capsys):
+    grids.ingest_rain(odd.inputs, store)
+    grids.ingest_forecasts(odd.inputs, store)
+    ingested = grids.with_ingested_grids(inputs_of(**odd_tables() | {"rain_grid": [], "forecast_grid": []}), store)
+    assert_same(products.run_precipitation(ingested, store), odd.expected("precipitation_events"))
+    for name, column in (("rain_grid", "month_start"), ("forecast_grid", "init_date")):
+        ingested.read(name, YEAR_2020).explain()
+        assert f"PartitionFilters: [isnotnull({column}" in capsys.readouterr().out
+
+
 def test_unknown_outputs_are_refused(odd, store):
     with pytest.raises(ValueError, match="hindcast"):
         products.run_precipitation(odd.inputs, store, outputs=["hindcast"])

@@ -78,6 +78,10 @@ def test_a_message_gets_five_attempts_and_never_stops_the_stream(inputs_of, stor
     ]
     assert [len(Path(tmp_path, f"calls-{fails}").read_text()) for fails in (0, 4, 99)] == [1, 5, 5]
 
+    for _ in range(2):
+        assert listed(messages.replay_dead_letters(store, handler=len), "message_id") == [(3,)]
+        assert listed(store.read(messages.ACCEPTED), "message_id") == [(0,), (1,), (2,)]
+
 
 def test_rejected_posts_are_quarantined_by_the_stream(odd, store):
     area_state.start_area_state(odd.inputs, store).awaitTermination()
