@@ -1,6 +1 @@
-"""Value rules as Spark SQL expressions.
-
-Each function takes column names or SQL text and returns SQL text, so rules nest freely, also inside
-lambdas, and a whole expression reaches the JVM in one call. Text supplied by users never goes into
-these strings; it is bound with ``lit``.
-"""
+"""Value rules as column expressions. All of them are built-in Spark functions and run in the JVM."""

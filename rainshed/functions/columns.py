@@ -1,34 +1,56 @@
-"""Glue between SQL expressions and the DataFrame API."""
+"""General ways to combine columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """Turn ``name="sql"`` pairs into columns for ``select`` or ``agg``."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
-def quoted(constants: Iterable[str]) -> str:
-    """The library's own text constants as a comma-separated list of SQL literals."""
-    return ", ".join(f"'{constant}'" for constant in constants)
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and make it known as ``name`` within ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def is_true(condition: Column) -> Column:
+    """The condition, with null counting as false."""
+    return condition.eqNullSafe(True)
 
 
-def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
+def first_met(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first condition that is true."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(otherwise))
+
+
+def first_unmet(demands: Mapping[str, Column]) -> Column:
+    """The name of the first condition that is false or null, or else 'ok'."""
+    return first_met({name: ~is_true(demand) for name, demand in demands.items()}, otherwise="ok")
+
+
+def choose(key: Column, options: Mapping[object, object]) -> Column:
+    """The column or constant that the options hold for the key's value, or null."""
+    return F.coalesce(*(F.when(key == name, F.lit(option)) for name, option in options.items()))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, in order, so that each is computed once per row.
 
     Catalyst copies a projected expression into every filter on it, which would parse a document
     again for each test. It does not move filters through a generator.
     """
-    for name, sql in expressions.items():
-        frame = frame.selectExpr("*", f"explode(array({sql})) AS {name}")
+    for name, column in columns.items():
+        frame = frame.withColumn(name, F.explode(F.array(column)))
     return frame

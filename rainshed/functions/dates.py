@@ -6,6 +6,9 @@ from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -36,47 +39,50 @@ class Period:
         """The period widened to the first and last days of its months."""
         return Period(self.first.replace(day=1), self.last.replace(day=monthrange(self.last.year, self.last.month)[1]))
 
-    def holds(self, day: str) -> str:
-        """Whether a date lies in the period."""
-        return f"({day} BETWEEN DATE'{self.first.isoformat()}' AND DATE'{self.last.isoformat()}')"
+    def holds(self, day: str) -> Column:
+        """Whether the date in a column lies in the period."""
+        return F.col(day).between(*(F.lit(end.isoformat()).cast("date") for end in (self.first, self.last)))
 
-    def holds_instant(self, instant: str) -> str:
-        """Whether an instant's UTC date lies in the period, in a form that reaches the Parquet scan."""
-        start, end = f"{self.first.isoformat()} 00:00:00Z", f"{self.last.isoformat()} 23:59:59.999999Z"
-        return f"({instant} BETWEEN TIMESTAMP'{start}' AND TIMESTAMP'{end}')"
+    def holds_instant(self, instant: str) -> Column:
+        """Whether the UTC date of a timestamp column lies in the period, in a form that reaches the Parquet scan."""
+        ends = f"{self.first} 00:00:00Z", f"{self.last} 23:59:59.999999Z"
+        return F.col(instant).between(*(F.lit(end).cast("timestamp") for end in ends))
 
-    def meets_month(self, month_start: str) -> str:
-        """Whether any day of the month with the given first day lies in the period."""
+    def meets_month(self, month_start: str) -> Column:
+        """Whether any day of the month whose first day is in a column lies in the period."""
         return self.whole_months().holds(month_start)
 
 
-def time_slot(instant: str, seconds: int) -> str:
+def time_slot(instant: Column, seconds: int) -> Column:
     """The number of the slot of the given length, counted from 1970 in UTC, that holds an instant."""
-    micros, length = f"unix_micros({instant})", f"{seconds * MICROS_PER_SECOND}L"
-    return f"(({micros} - pmod({micros}, {length})) DIV {length})"
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column) -> Column:
     """The date of an instant in UTC."""
-    return f"date_from_unix_date({time_slot(instant, SECONDS_PER_DAY)})"
+    return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY))
+
+
+def utc_month(instant: Column) -> Column:
+    """The first day of the UTC month that holds an instant."""
+    return F.trunc(utc_date(instant), "month")
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: Column) -> Column:
     """The start of the UTC hour that holds an instant."""
-    return f"timestamp_seconds({time_slot(instant, SECONDS_PER_HOUR)} * {SECONDS_PER_HOUR})"
+    return F.timestamp_seconds(time_slot(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
-def seconds_between(earlier: str, later: str) -> str:
+def seconds_between(earlier: Column, later: Column) -> Column:
     """The time from one instant to another in seconds, with fractions."""
-    return f"((unix_micros({later}) - unix_micros({earlier})) / {MICROS_PER_SECOND}D)"
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
 
 
-def month_of(day: str) -> str:
-    """The first day of a date's month."""
-    return f"trunc({day}, 'MM')"
+def month_index(day: Column) -> Column:
+    """A number for a date's month that rises by one from month to month."""
+    return F.year(day) * 12 + F.month(day)
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """The date if the text is a real date written exactly yyyy-MM-dd, else null."""
-    exact = f"length({text}) = 10 AND {text} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
-    return f"IF({exact}, try_cast({text} AS date), NULL)"
+    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -6,86 +6,93 @@ what was really sent, so each ``as_*`` function gives null unless the value is o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import let
+from rainshed.functions.columns import first_met, let
 
 
-def parse_strict(text: str) -> str:
-    """The one JSON value that the text holds, or SQL null for anything else.
+def object_with(*names: str) -> str:
+    """The type that reads these members of a JSON object in one go. Any other value is read as null."""
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
+
+
+def parse_strict(text: Column, shape: str = "variant") -> Column:
+    """The one JSON value that the text holds, read as the type ``shape``; null for anything else.
 
     Spark stops reading after the first value and so accepts trailing junk. The text is therefore
     parsed as the first element of an array whose second element must come back as the text's hash.
     """
-    end_mark = f"xxhash64({text})"
-    wrapped = f"try_parse_json(concat('[', {text}, ',', string({end_mark}), ']'))"
-    reached_end = f"try_variant_get(wrapped, '$[1]', 'bigint') = {end_mark}"
-    return let("wrapped", wrapped, f"IF({reached_end}, try_variant_get(wrapped, '$[0]'), NULL)")
-
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
 
-def member(value: str, *names: str) -> str:
-    """A nested member: SQL null if it is absent, JSON null if it was sent as null."""
-    path = "".join(f'["{name}"]' for name in names)
-    return f"try_variant_get({value}, '${path}')"
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == end_mark, F.try_variant_get(pair, "$[0]", shape))
 
-
-def is_unset(value: str) -> str:
-    """Whether a member is absent or JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    return let(F.try_parse_json(wrapped), unwrap)
 
 
-def kind_of(value: str) -> str:
-    """The JSON kind: object, array, string, boolean, null or number."""
-    return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
-                    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
-                    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-                    ELSE IF({value} IS NULL, NULL, 'number') END"""
+def member(value: Column, *names: str) -> Column:
+    """A nested member: null if it is absent, and JSON null if it was sent as null."""
+    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
 
 
-def as_string(value: str) -> str:
-    """The text of a JSON string."""
-    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
+def is_unset(value: Column) -> Column:
+    """Whether a member is absent or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
 
 
-def as_number(value: str) -> str:
-    """A JSON number as a double."""
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"IF({is_number}, try_cast({value} AS double), NULL)"
+def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object, found out without copying its members."""
+    return value.try_cast(object_with("no_member")).isNotNull()
 
 
-def as_integer(value: str) -> str:
-    """A JSON number that is written without fraction or exponent and fits 64 bits."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
+def as_object(value: Column) -> Column:
+    """The members of a JSON object as a map."""
+    return value.try_cast("map<string, variant>")
 
 
-def as_integer_text(value: str) -> str:
-    """The digits of a JSON integer, also of one too long for 64 bits."""
-    too_long = f"try_cast({value} AS bigint) IS NULL AND to_json({value}) RLIKE '^-?[0-9]+$'"
-    return f"IF(schema_of_variant({value}) = 'BIGINT' OR ({too_long}), to_json({value}), NULL)"
+def as_array(value: Column) -> Column:
+    """The elements of a JSON array."""
+    return value.try_cast("array<variant>")
 
 
-def as_array(value: str) -> str:
-    """The elements of a JSON array."""
-    return f"try_cast({value} AS array<variant>)"
+def as_string(value: Column) -> Column:
+    """The text of a JSON string, which is the only kind that casts to binary."""
+    return value.try_cast("binary").cast("string")
 
 
-def as_object(value: str) -> str:
-    """The members of a JSON object as a map."""
-    return f"try_cast({value} AS map<string, variant>)"
+def as_strings(value: Column) -> Column:
+    """A JSON array that holds nothing but strings."""
+    texts = value.try_cast("array<binary>").cast("array<string>")
+    return let(texts, lambda each: F.when(F.forall(each, F.isnotnull), each))
 
 
-def is_object(value: str) -> str:
-    """Whether the value is a JSON object. Only objects cast to a struct, and this one copies no member."""
-    return f"(try_cast({value} AS struct<no_member: variant>) IS NOT NULL)"
+def as_number(value: Column) -> Column:
+    """A JSON number as a double."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def as_strings(value: str) -> str:
-    """A JSON array that holds nothing but strings."""
-    only_strings = f"forall({as_array(value)}, element -> schema_of_variant(element) = 'STRING')"
-    return f"IF({only_strings}, try_cast({value} AS array<string>), NULL)"
+def as_integer(value: Column) -> Column:
+    """A JSON number that is written without fraction or exponent and fits 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def first_unmet(demands: Mapping[str, str]) -> str:
-    """The name of the first condition that is not true, or 'ok'."""
-    arms = " ".join(f"WHEN ({condition}) IS NOT TRUE THEN '{name}'" for name, condition in demands.items())
-    return f"CASE {arms} ELSE 'ok' END"
+def as_integer_text(value: Column) -> Column:
+    """The digits of a JSON integer, also of one too long for 64 bits."""
+    too_long = value.try_cast("bigint").isNull() & F.to_json(value).rlike("^-?[0-9]+$")
+    return F.coalesce(as_integer(value).cast("string"), F.when(too_long, F.to_json(value)))
+
+
+def kind_of(value: Column) -> Column:
+    """The JSON kind: object, array, string, null, boolean or number."""
+    return first_met(
+        {
+            "object": is_object(value),
+            "array": as_array(value).isNotNull(),
+            "string": as_string(value).isNotNull(),
+            "null": F.is_variant_null(value),
+            "boolean": F.schema_of_variant(value) == "BOOLEAN",
+            "number": value.isNotNull(),
+        }
+    )

@@ -1,113 +1,192 @@
 """Plane geometry in degrees.
 
-``polygons`` are nested as in a GeoJSON MultiPolygon. ``edges`` are an array of structs (x1, y1, x2,
-y2) over all rings of a shape. A ``box`` is a struct (xmin, ymin, xmax, ymax).
+``polygons`` are nested arrays as in a GeoJSON MultiPolygon, and ``edges`` are an array of structs (x1,
+y1, x2, y2) over all rings of a shape.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from rainshed.functions.columns import let
 
 EDGES_TYPE = "array<struct<x1: double, y1: double, x2: double, y2: double>>"
 
 
-def make_box(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
-    """A box from its four sides."""
-    return f"named_struct('xmin', {xmin}, 'ymin', {ymin}, 'xmax', {xmax}, 'ymax', {ymax})"
+class Box(NamedTuple):
+    """The four sides of a box."""
 
+    xmin: Column
+    ymin: Column
+    xmax: Column
+    ymax: Column
 
-def square_around(x: str, y: str, side: str) -> str:
-    """The square box with the given centre and side."""
-    return make_box(f"{x} - {side} / 2", f"{y} - {side} / 2", f"{x} + {side} / 2", f"{y} + {side} / 2")
+    @classmethod
+    def of(cls, name: str) -> Box:
+        """The box in a struct column."""
+        return cls(*(F.col(f"{name}.{side}") for side in cls._fields))
 
+    @classmethod
+    def around(cls, x: Column, y: Column, side: Column | float = 0.0) -> Box:
+        """The square with the given centre and side; by default just that point."""
+        half = side / 2
+        return cls(x - half, y - half, x + half, y + half)
 
-def bounding_box(polygons: str) -> str:
-    """The box around all points, holes included."""
-    xs, ys = (f"transform(points, point -> point[{axis}])" for axis in (0, 1))
-    box = make_box(f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})")
-    return let("points", f"flatten(flatten({polygons}))", f"IF(points IS NULL, NULL, {box})")
+    def struct(self) -> Column:
+        """The box as one column."""
+        return F.struct(*(side.alias(name) for name, side in self._asdict().items()))
+
+    def meets(self, other: Box) -> Column:
+        """Whether the boxes share at least one point."""
+        along_x = (self.xmin <= other.xmax) & (other.xmin <= self.xmax)
+        return along_x & (self.ymin <= other.ymax) & (other.ymin <= self.ymax)
+
+    def covers(self, inner: Box) -> Column:
+        """Whether this box holds all of another, borders included."""
+        along_x = (self.xmin <= inner.xmin) & (inner.xmax <= self.xmax)
+        return along_x & (self.ymin <= inner.ymin) & (inner.ymax <= self.ymax)
+
+
+class Edge(NamedTuple):
+    """A straight line from (x1, y1) to (x2, y2)."""
+
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
 
+    @classmethod
+    def of(cls, element: Column) -> Edge:
+        """An element of ``edges``."""
+        return cls(*(element[name] for name in cls._fields))
 
-def boxes_meet(a: str, b: str) -> str:
-    """Whether two boxes share at least one point."""
-    return f"""({a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax
-                AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax)"""
+    def struct(self) -> Column:
+        """The edge as one column."""
+        return F.struct(*(end.alias(name) for name, end in self._asdict().items()))
 
+    def flipped(self) -> Edge:
+        """The same line in the other direction."""
+        return Edge(self.x2, self.y2, self.x1, self.y1)
 
-def box_covers(outer: str, inner: str) -> str:
-    """Whether a box holds all of another, borders included."""
-    return f"""({outer}.xmin <= {inner}.xmin AND {inner}.xmax <= {outer}.xmax
-                AND {outer}.ymin <= {inner}.ymin AND {inner}.ymax <= {outer}.ymax)"""
+    def box(self) -> Box:
+        """The box around the edge."""
+        xs, ys = (self.x1, self.x2), (self.y1, self.y2)
+        return Box(F.least(*xs), F.least(*ys), F.greatest(*xs), F.greatest(*ys))
 
+    def side_of(self, x: Column, y: Column) -> Column:
+        """1 if the point lies left of the edge's direction, -1 if right and 0 if in line with it."""
+        return F.sign((self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1))
 
-def oriented_edges(polygons: str) -> str:
+    def spans(self, x: Column) -> Column:
+        """Whether the edge crosses a longitude. Only its western end counts, so a corner is crossed once."""
+        return (self.x1 <= x) != (self.x2 <= x)
+
+    def rise_to(self, x: Column) -> Column:
+        """How far north of its start the edge is at a longitude."""
+        return (self.y2 - self.y1) * F.try_divide(x - self.x1, self.x2 - self.x1)
+
+    def touches(self, other: Edge) -> Column:
+        """Whether the edges share a point."""
+
+        def separates(line: Edge, ends: Edge) -> Column:
+            return line.side_of(ends.x1, ends.y1) * line.side_of(ends.x2, ends.y2) <= 0
+
+        return self.box().meets(other.box()) & separates(self, other) & separates(other, self)
+
+
+def bounding_box(polygons: Column) -> Column:
+    """The box around all points, holes included."""
+    points = F.flatten(F.flatten(polygons))
+    xs, ys = F.transform(points, lambda point: point[0]), F.transform(points, lambda point: point[1])
+    box = Box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+    return F.when(polygons.isNotNull(), box.struct())
+
+
+def oriented_edges(polygons: Column) -> Column:
     """The edges of all rings, closed, with outlines running anticlockwise and holes clockwise."""
-    following = "ring[(i + 1) % size(ring)]"
-    as_drawn = f"""transform(ring, (point, i) -> named_struct(
-        'x1', point[0], 'y1', point[1], 'x2', {following}[0], 'y2', {following}[1]))"""
-    flipped = "transform(drawn, e -> named_struct('x1', e.x2, 'y1', e.y2, 'x2', e.x1, 'y2', e.y1))"
-    runs_right_way = f"({surface('drawn', 'ring[0][1]')} >= 0) = (ring_no = 0)"
-    ring_edges = let("drawn", as_drawn, f"IF({runs_right_way}, drawn, {flipped})")
-    per_polygon = f"flatten(transform(rings, (ring, ring_no) -> {ring_edges}))"
-    return f"flatten(transform({polygons}, rings -> {per_polygon}))"
 
+    def ring_edges(ring: Column, ring_no: Column) -> Column:
+        def edge_from(point: Column, index: Column) -> Column:
+            following = ring[(index + 1) % F.size(ring)]
+            return Edge(point[0], point[1], following[0], following[1]).struct()
+
+        def oriented(drawn: Column) -> Column:
+            flipped = F.transform(drawn, lambda edge: Edge.of(edge).flipped().struct())
+            return F.when((surface(drawn, ring[0][1]) >= 0) == (ring_no == 0), drawn).otherwise(flipped)
+
+        return let(F.transform(ring, edge_from), oriented)
+
+    return F.flatten(F.transform(polygons, lambda rings: F.flatten(F.transform(rings, ring_edges))))
+
+
+def _boundary_integral(edges: Column, mean_over: Callable[[Edge], Column]) -> Column:
+    def add(so_far: Column, element: Column) -> Column:
+        edge = Edge.of(element)
+        return so_far + (edge.x1 - edge.x2) * mean_over(edge)
 
-def _boundary_integral(edges: str, mean_over_edge: str) -> str:
-    return f"aggregate({edges}, 0D, (so_far, e) -> so_far + (e.x1 - e.x2) * ({mean_over_edge}))"
+    return F.aggregate(edges, F.lit(0.0), add)
 
 
-def surface(edges: str, base_y: str) -> str:
+def surface(edges: Column, base_y: Column) -> Column:
     """The signed surface within edges. Heights are taken from a nearby ``base_y`` to keep precision."""
-    return _boundary_integral(edges, f"((e.y1 - {base_y}) + (e.y2 - {base_y})) / 2")
+    return _boundary_integral(edges, lambda edge: ((edge.y1 - base_y) + (edge.y2 - base_y)) / 2)
 
 
-def centre_of_mass(edges: str, box: str, area: str) -> tuple[str, str]:
+def centre_of_mass(edges: Column, box: Box, area: Column) -> tuple[Column, Column]:
     """Longitude and latitude of the centre of the surface ``area`` that oriented edges enclose."""
-    x1, x2 = f"(e.x1 - {box}.xmin)", f"(e.x2 - {box}.xmin)"
-    y1, y2 = f"(e.y1 - {box}.ymin)", f"(e.y2 - {box}.ymin)"
-    x_moment = _boundary_integral(edges, f"({x1} * (2 * {y1} + {y2}) + {x2} * ({y1} + 2 * {y2})) / 6")
-    y_moment = _boundary_integral(edges, f"({y1} * {y1} + {y1} * {y2} + {y2} * {y2}) / 6")
-    return f"{box}.xmin + try_divide({x_moment}, {area})", f"{box}.ymin + try_divide({y_moment}, {area})"
 
+    def from_corner(edge: Edge) -> Edge:
+        return Edge(edge.x1 - box.xmin, edge.y1 - box.ymin, edge.x2 - box.xmin, edge.y2 - box.ymin)
 
-def _side(edge: str, x: str, y: str) -> str:
-    """1 if the point lies left of the edge's direction, -1 if right and 0 if in line with it."""
-    return f"""sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)
-                    - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"""
+    def x_moment(edge: Edge) -> Column:
+        x1, y1, x2, y2 = from_corner(edge)
+        return (x1 * (2 * y1 + y2) + x2 * (y1 + 2 * y2)) / 6
 
+    def y_moment(edge: Edge) -> Column:
+        _, y1, _, y2 = from_corner(edge)
+        return (y1 * y1 + y1 * y2 + y2 * y2) / 6
 
-def edges_between(edges: str, west: str, east: str) -> str:
+    east, north = (F.try_divide(_boundary_integral(edges, moment), area) for moment in (x_moment, y_moment))
+    return box.xmin + east, box.ymin + north
+
+
+def edges_between(edges: Column, west: Column, east: Column) -> Column:
     """The edges that reach between two longitudes: all that matter to points and cells there."""
-    return f"filter({edges}, e -> greatest(e.x1, e.x2) >= {west} AND least(e.x1, e.x2) <= {east})"
 
+    def reaches(edge: Column) -> Column:
+        xs = edge["x1"], edge["x2"]
+        return (F.greatest(*xs) >= west) & (F.least(*xs) <= east)
 
-def contains_point(edges: str, x: str, y: str) -> str:
-    """Whether an odd number of edges pass north of the point, which puts it inside and not in a hole."""
-    passes_north = f"(e.x1 <= {x}) != (e.x2 <= {x}) AND ({_side('e', x, y)} < 0) = (e.x1 < e.x2)"
-    return f"(size(filter({edges}, e -> {passes_north})) % 2 = 1)"
+    return F.filter(edges, reaches)
 
 
-def crossings(edges: str, x: str) -> str:
+def crossings(edges: Column, x: Column) -> Column:
     """The latitudes at which the edges cross a longitude."""
-    spanning = f"filter({edges}, e -> (e.x1 <= {x}) != (e.x2 <= {x}))"
-    return f"transform({spanning}, e -> e.y1 + ({x} - e.x1) * (e.y2 - e.y1) / (e.x2 - e.x1))"
+    spanning = F.filter(edges, lambda edge: Edge.of(edge).spans(x))
+    return F.transform(spanning, lambda edge: edge["y1"] + Edge.of(edge).rise_to(x))
+
+
+def is_inside(latitudes: Column, y: Column) -> Column:
+    """Whether an odd number of ``crossings`` lie north of a point, which puts it inside and not in a hole."""
+    return F.size(F.filter(latitudes, lambda crossing: crossing > y)) % 2 == 1
 
 
-def _edges_touch(a: str, b: str) -> str:
-    spans_overlap = " AND ".join(
-        f"least({one}.{axis}1, {one}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)"
-        for axis in "xy"
-        for one, other in ((a, b), (b, a))
-    )
-    ends_on_both_sides = " AND ".join(
-        f"{_side(one, other + '.x1', other + '.y1')} * {_side(one, other + '.x2', other + '.y2')} <= 0"
-        for one, other in ((a, b), (b, a))
-    )
-    return f"({spans_overlap} AND {ends_on_both_sides})"
+def contains_point(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a point lies inside a shape."""
+    return is_inside(crossings(edges, x), y)
 
 
-def shapes_meet(edges: str, other_edges: str) -> str:
+def shapes_meet(edges: Column, other_edges: Column) -> Column:
     """Whether two shapes share a point: a corner of one lies in the other, or their borders touch."""
-    return f"""(exists({edges}, own -> {contains_point(other_edges, 'own.x1', 'own.y1')})
-                OR exists({other_edges}, other -> {contains_point(edges, 'other.x1', 'other.y1')}
-                          OR exists({edges}, own -> {_edges_touch('own', 'other')})))"""
+
+    def has_corner_in(shape: Column, other: Column) -> Column:
+        return F.exists(shape, lambda edge: contains_point(other, edge["x1"], edge["y1"]))
+
+    def touches_other(edge: Column) -> Column:
+        return F.exists(other_edges, lambda other: Edge.of(edge).touches(Edge.of(other)))
+
+    return has_corner_in(edges, other_edges) | has_corner_in(other_edges, edges) | F.exists(edges, touches_other)

@@ -1,64 +1,87 @@
-"""Missing values and statistics. Missing is always SQL null; NaN stops at the source."""
+"""Missing values, bit sets and statistics. Missing is always null; NaN stops at the source."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-INFINITY = "double('infinity')"
 # Differences and spreads this small are floating-point noise.
-NOISE = "1e-9D"
+NOISE = 1e-9
 # Values are compared with class limits at this many decimals, so summation order can't flip a class.
 COMPARED_DECIMALS = 6
 MIN_PAIRS = 3
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def or_zero(value: Column) -> Column:
+    """The value, or 0 if it is missing."""
+    return F.coalesce(value, F.lit(0))
 
 
-def clamp(value: str, lowest: str, highest: str) -> str:
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
     """A non-null value held within limits."""
-    return f"least(greatest({value}, {lowest}), {highest})"
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
-def denoised(value: str) -> str:
+def denoised(value: Column) -> Column:
     """The value, or exactly 0 if it is within noise of 0."""
-    return f"IF(abs({value}) <= {NOISE}, 0D, {value})"
+    return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
-def comparable(value: str) -> str:
+def comparable(value: Column) -> Column:
     """The value at the precision used for class limits and rankings."""
-    return f"round({value}, {COMPARED_DECIMALS})"
+    return F.round(value, COMPARED_DECIMALS)
+
+
+def bit(position: Column) -> Column:
+    """The set of 64 bits that holds only the given position."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
+def has_bit(bits: Column, position: Column | int) -> Column:
+    """Whether a bit set holds the position."""
+    return F.getbit(bits, F.lit(position)) == 1
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array's numbers as a double; 0 if the array or all of them are missing."""
+    return or_zero(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_zero(value)))
 
 
-def total(value: str) -> str:
+def total(value: Column) -> Column:
     """Aggregate: the sum, which is 0 if every value is missing."""
-    return f"coalesce(sum({value}), 0D)"
+    return or_zero(F.sum(value))
 
 
-def weighted_mean(value: str, weight: str) -> str:
+def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean, leaving out missing values together with their weights."""
-    return f"try_divide(sum({weight} * {value}), sum({weight}) FILTER (WHERE {value} IS NOT NULL))"
+    return F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
 
 
-def sample_std(value: str) -> str:
-    """Aggregate: the sample standard deviation; null for one value and 0 for a constant series."""
-    return f"IF(stddev_samp({value}) < {NOISE}, 0D, stddev_samp({value}))"
+def mean_of_others(value: Column, peers: WindowSpec) -> Column:
+    """The mean of a non-null value over the other rows of its window; null if there are none."""
+    return F.try_divide(F.sum(value).over(peers) - value, F.count(value).over(peers) - 1)
 
 
-def both_vary(x: str, y: str) -> str:
+def both_vary(x: Column, y: Column) -> Column:
     """Aggregate: whether there are enough pairs, varying on both sides, to relate x and y."""
-    return f"(count(*) >= {MIN_PAIRS} AND stddev_samp({x}) >= {NOISE} AND stddev_samp({y}) >= {NOISE})"
+    return (F.count("*") >= MIN_PAIRS) & (F.stddev_samp(x) >= NOISE) & (F.stddev_samp(y) >= NOISE)
 
 
-def correlation(x: str, y: str) -> str:
+def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation, or null unless both sides vary."""
-    ratio = f"try_divide(covar_samp({x}, {y}), stddev_samp({x}) * stddev_samp({y}))"
-    return f"IF({both_vary(x, y)}, {clamp(ratio, '-1D', '1D')}, NULL)"
+    ratio = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(both_vary(x, y), clamp(ratio, -1.0, 1.0))
 
 
-def logistic(intercept: float, weights: Mapping[str, float]) -> str:
-    """The probability that a fitted logistic model gives; ``weights`` is keyed by SQL for the inputs."""
-    margin = " + ".join([f"{intercept}D", *(f"{weight}D * ({value})" for value, weight in weights.items())])
-    return f"(1 / (1 + exp(-({margin}))))"
+def logistic(intercept: float, weights: Iterable[float], inputs: Iterable[Column]) -> Column:
+    """The probability that a fitted logistic model gives."""
+    margin = sum((weight * value for weight, value in zip(weights, inputs, strict=True)), F.lit(intercept))
+    return 1 / (1 + F.exp(-margin))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from rainshed.functions.numbers import INFINITY, NOISE, comparable
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rainshed.functions.numbers import comparable, denoised, or_zero
 
 # The score of rain in a month that has never varied, as in a desert.
-CAPPED_SCORE = 999
+CAPPED_SCORE = 999.0
 # Upper limits of the drought classes.
 MODERATE_DROUGHT = -1.0
 SEVERE_DROUGHT = -1.5
@@ -16,45 +21,46 @@ WET_DAY_MM = 1
 EARLY_MONTH_SHARE = 13 / 30.5
 
 
-def raw_score(rain: str, mean: str, std: str) -> str:
+def raw_score(rain: Column, mean: Column, std: Column) -> Column:
     """(rain - mean) / std: null without a baseline or for 0 / 0, infinite for other values over 0."""
-    difference = f"({rain} - {mean})"
-    return f"""CASE WHEN {difference} IS NULL OR {std} IS NULL THEN NULL
-                    WHEN abs({difference}) <= {NOISE} THEN IF({std} = 0, NULL, 0D)
-                    WHEN {std} = 0 THEN sign({difference}) * {INFINITY}
-                    ELSE {difference} / {std} END"""
+    difference = denoised(rain - mean)
+    return F.when(std != 0, difference / std).when((std == 0) & (difference != 0), difference * math.inf)
 
 
-def early_month_score(rain: str, mean: str, std: str) -> str:
+def early_month_score(rain: Column, mean: Column, std: Column) -> Column:
     """The raw score of a month's first days, given the whole month's mean and spread."""
-    return raw_score(rain, f"({mean} * {EARLY_MONTH_SHARE}D)", f"({std} * {EARLY_MONTH_SHARE}D)")
+    return raw_score(rain, mean * EARLY_MONTH_SHARE, std * EARLY_MONTH_SHARE)
 
 
-def blend(first: str, second: str) -> str:
+def blend(first: Column, second: Column) -> Column:
     """The mean of two raw scores. A null counts as 0, and opposite infinities give null."""
-    return f"nanvl((coalesce({first}, 0D) + coalesce({second}, 0D)) / 2, NULL)"
+    return F.nanvl((or_zero(first) + or_zero(second)) / 2, F.lit(None))
 
 
-def guarded(score: str, rain: str) -> str:
+def guarded(score: Column, rain: Column) -> Column:
     """A raw score made fit to publish: finite or null. No rain and no baseline is normal, so 0."""
-    return f"""CASE WHEN {score} IS NULL THEN IF({rain} = 0, 0D, NULL)
-                    WHEN abs({score}) < {INFINITY} THEN {score}
-                    WHEN {score} > 0 AND {rain} > 0 THEN {CAPPED_SCORE}D END"""
+    return (
+        F.when(F.abs(score) < math.inf, score)
+        .when(score.isNull() & (rain == 0), 0.0)
+        .when((score > 0) & (rain > 0), CAPPED_SCORE)
+    )
 
 
-def score_status(score: str, rain: str) -> str:
+def score_status(score: Column, rain: Column) -> Column:
     """What ``guarded`` did with a raw score: ok, missing, capped or infinite."""
-    return f"""CASE WHEN {score} IS NULL THEN IF({rain} = 0, 'ok', 'missing')
-                    WHEN abs({score}) < {INFINITY} THEN 'ok'
-                    WHEN {score} > 0 AND {rain} > 0 THEN 'capped'
-                    ELSE 'infinite' END"""
+    return (
+        F.when(F.abs(score) < math.inf, "ok")
+        .when(score.isNull(), F.when(rain == 0, "ok").otherwise("missing"))
+        .when((score > 0) & (rain > 0), "capped")
+        .otherwise("infinite")
+    )
 
 
-def in_drought(spi: str) -> str:
+def in_drought(spi: Column) -> Column:
     """Whether a score falls in any drought class."""
-    return f"({comparable(spi)} <= {MODERATE_DROUGHT}D)"
+    return comparable(spi) <= MODERATE_DROUGHT
 
 
-def is_wet_day(rain: str) -> str:
+def is_wet_day(rain: Column) -> Column:
     """Whether an area's daily rain makes the day wet."""
-    return f"({comparable(rain)} >= {WET_DAY_MM})"
+    return comparable(rain) >= WET_DAY_MM

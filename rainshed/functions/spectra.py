@@ -1,16 +1,46 @@
-"""What one pixel's bands say about the ground."""
+"""What a pixel's green, red and nir (near infrared) columns say about the ground."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def normalised_difference(band: str, other: str) -> str:
-    """(band - other) / (band + other); null if a band is missing or they add up to 0."""
-    return f"try_divide(double({band} - {other}), double({band} + {other}))"
+from rainshed.functions.columns import all_of, any_of, is_true
 
+BANDS = ("green", "red", "nir")
+# A band holds the reflectance times this.
+REFLECTANCE_SCALE = 10_000
 
-NDVI = normalised_difference("nir", "red")
-# Where a scene has no data, all bands are 0.
-IS_SEEN = "(green IS NOT NULL AND nir IS NOT NULL AND (green != 0 OR nir != 0))"
-HAS_ALL_BANDS = "(green + red + nir IS NOT NULL AND (green != 0 OR red != 0 OR nir != 0))"
-# Water absorbs near infrared, so it reflects more green than that.
-GREEN_OVER_NIR = "((green > nir) IS TRUE)"
+
+def _normalised_difference(band: Column, other: Column) -> Column:
+    return F.try_divide(band - other, band + other)
+
+
+def _has_data(*bands: str) -> Column:
+    """Where a scene has no data, all bands are 0."""
+    return all_of(F.col(band).isNotNull() for band in bands) & any_of(F.col(band) != 0 for band in bands)
+
+
+def vegetation_index() -> Column:
+    """NDVI, (nir - red) / (nir + red); null if a band is missing or they add up to 0."""
+    return _normalised_difference(F.col("nir"), F.col("red"))
+
+
+def water_index() -> Column:
+    """NDWI, (green - nir) / (green + nir); null if a band is missing or they add up to 0."""
+    return _normalised_difference(F.col("green"), F.col("nir"))
+
+
+def is_seen() -> Column:
+    """Whether the pixel has the two bands that tell water from land."""
+    return _has_data("green", "nir")
+
+
+def has_all_bands() -> Column:
+    """Whether the pixel has all three bands."""
+    return _has_data(*BANDS)
+
+
+def green_over_nir() -> Column:
+    """The plain test for water, which absorbs near infrared and so reflects more green than that."""
+    return is_true(F.col("green") > F.col("nir"))

@@ -6,16 +6,15 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
-from rainshed.functions.documents import as_string, member, parse_strict
 from rainshed.operators import uploads
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.numbering import number_rows
 from rainshed.operators.requests import RAIN_FLOW
 from rainshed.operators.spi import SCORED_PERIOD
-from rainshed.sources.inputs import Inputs
+from rainshed.sources.inputs import SCHEMAS, Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
 AREAS = Table("areas", key=("aoi_id",))
@@ -85,18 +84,7 @@ def merge_uploads(inputs: Inputs, store: Store) -> DataFrame:
         change.overwrite(AREAS, uploads.apply_features(areas, identified))
         change.upsert(APPLIED_FEATURES, identified.drop(*uploads.AREA_FIELDS))
         _quarantine(change, matched)
-    return _merge_report(store.read(AREAS), store.read(APPLIED_FEATURES))
-
-
-def _merge_report(areas: DataFrame, applied: DataFrame) -> DataFrame:
-    outcome = "CASE WHEN area_key IS NULL THEN 'kept' WHEN area_key = string(aoi_id) THEN 'updated' ELSE 'inserted' END"
-    named_areas = areas.select("*", *named(name=member(parse_strict("properties"), "name")))
-    return named_areas.join(applied, "aoi_id", "left").select(
-        *named(area_key="coalesce(area_key, string(aoi_id))", outcome=outcome),
-        "upload_id",
-        "feature_no",
-        *named(n_labels="array_size(labels)", area_name=as_string("name")),
-    )
+    return uploads.merge_report(store.read(AREAS), store.read(APPLIED_FEATURES))
 
 
 def plan_campaign(
@@ -123,16 +111,14 @@ def plan_campaign(
             "to_run": F.col("list_position") > skip,
         }
     )
-    request = named(
-        run_id="list_position",
-        flow_name=f"'{RAIN_FLOW}'",
-        requested_at="current_timestamp()",
-        aoi_id="aoi_id",
-        start_date="string(first_date)",
-        end_date="string(last_date)",
-        include_outputs="CAST(NULL AS array<string>)",
-        **dict.fromkeys(("data_collection", "search_params", "constellation"), "string(NULL)"),
+    requests = worklist.where("to_run").select(
+        F.col("list_position").alias("run_id"),
+        F.lit(RAIN_FLOW).alias("flow_name"),
+        F.current_timestamp().alias("requested_at"),
+        "aoi_id",
+        F.col("first_date").cast("string").alias("start_date"),
+        F.col("last_date").cast("string").alias("end_date"),
     )
     with store.transaction() as change:
-        change.overwrite(CAMPAIGN_REQUESTS, worklist.where("to_run").select(*request))
+        change.overwrite(CAMPAIGN_REQUESTS, requests.to(StructType.fromDDL(SCHEMAS["run_requests"])))
     return worklist

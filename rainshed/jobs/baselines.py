@@ -6,8 +6,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named, quoted
+from rainshed.functions.columns import first_met
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import AREAS, current_areas, set_areas_aside
 from rainshed.operators import properties, spi
@@ -58,15 +59,15 @@ def _climate_of(
 
 
 def _on_grids(climate: AreaClimate, grids: Sequence[str]) -> DataFrame:
-    return climate.weights.where(f"grid_name IN ({quoted(grids)})")
+    return climate.weights.where(F.col("grid_name").isin(*grids))
 
 
 def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Baseline, DataFrame]) -> None:
     """Replace the listed areas' rows and properties in one transaction; other areas stay as they are."""
     grids = sorted({grid for baseline in results for grid in baseline.grids})
-    reach = _on_grids(climate, grids).groupBy("aoi_id").agg(*named(n_grids="size(collect_set(grid_name))"))
-    reason = f"CASE WHEN kind != 'polygon' THEN 'geometry' WHEN NOT n_grids <=> {len(grids)} THEN 'no_cells' END"
-    reasons = climate.listed.join(reach, "aoi_id", "left").select("aoi_id", *named(reason=reason))
+    reach = _on_grids(climate, grids).groupBy("aoi_id").agg(F.size(F.collect_set("grid_name")).alias("n_grids"))
+    faults = {"geometry": F.col("kind") != "polygon", "no_cells": ~F.col("n_grids").eqNullSafe(len(grids))}
+    reasons = climate.listed.join(reach, "aoi_id", "left").select("aoi_id", first_met(faults).alias("reason"))
     with store.transaction() as change:
         documents = {}
         for baseline, rows in zip(results, change.stage_all(*results.values())):

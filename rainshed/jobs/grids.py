@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
+from rainshed.functions.numbers import array_sum
 from rainshed.jobs.areas import current_areas
 from rainshed.operators import grids, rain
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
@@ -50,20 +51,20 @@ def _store_changed_months(change: Transaction, months: DataFrame, count: str) ->
 
 def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
     on_time = rain.DAYS.area_means(zones.cover(rain.without_days(cell_months, "late")))
-    counted = on_time.select("*", *named(n_at_close="aggregate(cell_counts, 0L, (so_far, n) -> so_far + n)"))
+    counted = on_time.withColumn("n_at_close", array_sum(F.col("cell_counts")).cast("bigint"))
     totals = zones.spread(rain.monthly_totals(counted, "aoi_id", "n_at_close"))
+    closed = totals.selectExpr("*", "year(month_start) AS rain_year", "0L AS n_late", "tp AS tp_at_close")
     with store.transaction() as change:
-        closed = totals.select("*", *named(rain_year="year(month_start)", n_late="0L", tp_at_close="tp"))
         _store_changed_months(change, change.stage(closed), "n_at_close")
 
 
 def _apply_late_rain(store: Store, zones: Zones, cell_months: DataFrame) -> None:
     late = zones.cover(cell_months.where("late != 0"))
-    touched = late.groupBy(*rain.AREA_MONTH).agg(*named(n_late="sum(bit_count(late))"))
+    touched = late.groupBy(*rain.AREA_MONTH).agg(F.sum(F.bit_count("late")).alias("n_late"))
     months = rain.DAYS.area_means(zones.cover(cell_months, only=touched.drop("n_late")))
     final = rain.monthly_totals(months).join(touched, rain.AREA_MONTH)
     with store.transaction() as change:
-        corrected = change.stage(zones.spread(final).select("*", *named(rain_year="year(month_start)")))
+        corrected = change.stage(zones.spread(final).withColumn("rain_year", F.year("month_start")))
         at_close = change.stored_near(MONTHLY_RAIN, corrected).select(*rain.AREA_MONTH, "n_at_close", "tp_at_close")
         _store_changed_months(change, corrected.join(at_close, rain.AREA_MONTH, "left"), "n_late")
 
@@ -80,9 +81,9 @@ def restate_monthly_rain(
     zones, cell_months = side_by_side(
         inputs.spark,
         climate.rain_zones.materialized,
-        lambda: materialize(climate.cell_months(late=rain.IS_LATE)),
+        lambda: materialize(climate.cell_months(late=rain.is_late())),
     )
     _close_months(store, zones, cell_months)
     _apply_late_rain(store, zones, cell_months)
     restated = store.read(MONTHLY_RAIN).where("n_late > 0")
-    return restated.select(*rain.AREA_MONTH, "n_late", "tp_at_close", *named(tp_final="tp"))
+    return restated.select(*rain.AREA_MONTH, "n_late", "tp_at_close", F.col("tp").alias("tp_final"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of, utc_date
+from rainshed.functions.dates import utc_month
 from rainshed.operators import posts, tasks
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
@@ -24,10 +24,11 @@ def admit_posts(change: Transaction, ledger: Table, raw_posts: DataFrame) -> Dat
 
     Copies of a post share its time, so only the ledger's partitions for those months are consulted.
     """
-    dated = raw_posts.select("*", *named(posted_month=month_of(utc_date("posted_at"))))
+    dated = raw_posts.withColumn("posted_month", utc_month(F.col("posted_at")))
     checked = posts.check_posts(change.unseen(ledger, dated.distinct()))
-    checked = change.stage(checked.withColumn("body", *named(body="IF(status = 'created', NULL, body)")))
-    rejected = checked.where("status = 'rejected'").select(*dated.columns, *named(reason="first_fault"))
+    is_rejected = F.col("status") == "rejected"
+    checked = change.stage(checked.withColumn("body", F.when(is_rejected, F.col("body"))))
+    rejected = checked.where(is_rejected).select(*dated.columns, F.col("first_fault").alias("reason"))
     change.append(ledger, checked.drop("body", "events"))
     change.append(REJECTED_POSTS, change.unseen(REJECTED_POSTS, rejected))
     return posts.accepted_events(checked)
@@ -37,7 +38,7 @@ def load_posts(inputs: Inputs, store: Store) -> DataFrame:
     """Append the events of new, wholly valid posts; return each post's verdict and its stored events."""
     with store.transaction() as change:
         change.append(POSTED_EVENTS, admit_posts(change, LOADED_POSTS, inputs.read("event_posts")))
-    inserted = store.read(POSTED_EVENTS).groupBy("post_id").agg(*named(n_inserted="count(*)"))
+    inserted = store.read(POSTED_EVENTS).groupBy("post_id").agg(F.count("*").alias("n_inserted"))
     verdicts = store.read(LOADED_POSTS).drop("posted_at", "posted_month")
     return verdicts.join(inserted, "post_id", "left").fillna({"n_inserted": 0})
 
@@ -46,21 +47,21 @@ def merge_posts(inputs: Inputs, store: Store) -> DataFrame:
     """Fold new posts into the table of current events per area, label and date; return that table."""
     with store.transaction() as change:
         fresh = posts.per_label(admit_posts(change, MERGED_POSTS, inputs.read("event_posts")))
-        fresh = fresh.select("*", *named(event_year="year(event_date)"))
+        fresh = fresh.withColumn("event_year", F.year("event_date"))
         rivals = fresh.unionByName(change.stored_near(CURRENT_EVENTS, fresh))
         change.replace_partitions(CURRENT_EVENTS, posts.keep_newest(rivals, CURRENT_EVENTS.key, posts.POSTING_ORDER))
     current = store.read(CURRENT_EVENTS)
-    return current.select(*CURRENT_EVENTS.key, "post_id", "event_no", "amount", *named(n_versions="n_events"))
+    return current.select(*CURRENT_EVENTS.key, "post_id", "event_no", "amount", F.col("n_events").alias("n_versions"))
 
 
 def read_task_log(inputs: Inputs, store: Store, log_name: str = tasks.QUEUE_LOG) -> DataFrame:
     """Store what each entry of a log says and set aside those that can't be read; return all of them."""
     entries = tasks.classify(inputs.read("task_logs"), log_name).distinct()
     with store.transaction() as change:
-        entries = change.stage(entries.select("*", *named(logged_month=month_of(utc_date("logged_at")))))
+        entries = change.stage(entries.withColumn("logged_month", utc_month(F.col("logged_at"))))
         for table, rows in (
-            (TASK_ACTIONS, entries.where(tasks.IS_UNDERSTOOD).drop("payload")),
-            (UNREAD_LOG_ENTRIES, entries.where(f"NOT {tasks.IS_UNDERSTOOD}").drop("status")),
+            (TASK_ACTIONS, entries.where(tasks.is_understood()).drop("payload")),
+            (UNREAD_LOG_ENTRIES, entries.where(~tasks.is_understood()).drop("status")),
         ):
             change.append(table, change.unseen(table, rows))
     summary = ["entry_id", "logged_at", "task_name", "action"]

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import CAMPAIGN_AREAS_DONE, AreaChoice, current_areas, plan_campaign, set_areas_aside
 from rainshed.jobs.baselines import CELL_WEIGHTS, months_to_score, scorable_climate
@@ -48,7 +47,7 @@ def run_precipitation(
         "aoi_id",
         F.lit(period.first).alias("first_date"),
         F.lit(period.last).alias("last_date"),
-        *named(outputs=f"CAST(array({quoted(outputs)}) AS array<string>)"),
+        F.lit(list(outputs)).cast("array<string>").alias("outputs"),
     )
     forecast_months = climate.forecast_months()
     scores = materialize(spi.score_runs(runs.join(months_to_score(store, climate), "aoi_id")))

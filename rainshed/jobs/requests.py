@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named, quoted
 from rainshed.functions.dates import Period
 from rainshed.jobs.areas import current_areas
 from rainshed.jobs.baselines import months_to_score, scorable_climate
@@ -25,7 +25,7 @@ SCENE_RUN_EVENTS = Table("scene_run_events")
 
 
 def _refuse(change: Transaction, plan: DataFrame) -> None:
-    refused = plan.where("status != 'ok'").select("run_id", "flow_name", "aoi_id", *named(reason="status"))
+    refused = plan.where("status != 'ok'").select("run_id", "flow_name", "aoi_id", F.col("status").alias("reason"))
     change.upsert(REFUSED_RUNS, refused, scope=plan)
 
 
@@ -49,7 +49,7 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
     Only the requested areas, and the dates from the earliest start to the latest end, are reduced.
     """
     areas = current_areas(inputs, store)
-    asked = inputs.read("run_requests").where(f"flow_name = '{requests.RAIN_FLOW}'")
+    asked = inputs.read("run_requests").where(F.col("flow_name") == requests.RAIN_FLOW)
     with store.transaction() as change:
         plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
         runs = plan.where("status = 'ok'").select("run_id", "aoi_id", "first_date", "last_date", "outputs")
@@ -65,7 +65,7 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
 def serve_scene_runs(inputs: Inputs, store: Store, predictor: Predictor = PixelRule()) -> DataFrame:
     """Serve the open vegetation, soil and water requests; return the events of all served so far."""
     areas = current_areas(inputs, store)
-    asked = inputs.read("run_requests").where(f"flow_name != {quoted([requests.RAIN_FLOW])}")
+    asked = inputs.read("run_requests").where(F.col("flow_name") != requests.RAIN_FLOW)
     with store.transaction() as change:
         plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
         hits = requests.search_requests(plan, areas, catalogue(inputs.read("scenes")))

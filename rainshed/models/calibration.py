@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
-from rainshed.functions.numbers import both_vary, denoised
+from rainshed.functions.numbers import both_vary, denoised, or_zero
 from rainshed.operators.normals import FORECAST_BASELINE
 
 _LINE_KEY = ["aoi_id", "month_rank"]
@@ -18,21 +17,22 @@ def fit_lines(forecast_months: DataFrame, monthly_rain: DataFrame, training: Per
 
     With too few pairs, or a side that never varies, the line is flat at the mean observed rain.
     """
-    observed = monthly_rain.where(f"n_days > 0 AND {training.meets_month('month_start')}").select(
-        "aoi_id", *named(valid_month="month_start", observed="tp")
-    )
-    slope = f"IF({both_vary('tp', 'observed')}, try_divide(covar_samp(tp, observed), var_samp(tp)), 0D)"
+    months = monthly_rain.where((F.col("n_days") > 0) & training.meets_month("month_start"))
+    forecast, observed = F.col("tp"), F.col("observed")
+    slope = F.when(both_vary(forecast, observed), F.regr_slope(observed, forecast)).otherwise(0.0)
+    intercept = F.avg(observed) - slope * F.avg(forecast)
     return (
         forecast_months.where(training.holds("init_date"))
-        .join(observed, ["aoi_id", "valid_month"])
+        .join(months.selectExpr("aoi_id", "month_start AS valid_month", "tp AS observed"), ["aoi_id", "valid_month"])
         .groupBy(*_LINE_KEY)
-        .agg(*named(n_pairs="count(*)", slope=slope, intercept=f"avg(observed) - {slope} * avg(tp)"))
+        .agg(F.count("*").alias("n_pairs"), slope.alias("slope"), intercept.alias("intercept"))
     )
 
 
 def calibrate(forecast_months: DataFrame, lines: DataFrame, training: Period = FORECAST_BASELINE) -> DataFrame:
     """Apply the lines to the runs that start after the training period. Rain is never negative."""
-    value = "(intercept + slope * tp)"
+    slope, intercept = F.col("slope"), F.col("intercept")
+    value = denoised(intercept + slope * F.col("tp"))
     return (
         forecast_months.where(F.col("init_date") > training.last)
         .join(lines, _LINE_KEY, "left")
@@ -40,12 +40,10 @@ def calibrate(forecast_months: DataFrame, lines: DataFrame, training: Period = F
             "aoi_id",
             "init_date",
             "month_rank",
-            *named(
-                forecast_tp="tp",
-                n_pairs="coalesce(n_pairs, 0L)",
-                slope=denoised("slope"),
-                intercept=denoised("intercept"),
-                calibrated_tp=f"IF({value} < 0, 0D, {denoised(value)})",
-            ),
+            F.col("tp").alias("forecast_tp"),
+            or_zero(F.col("n_pairs")).alias("n_pairs"),
+            denoised(slope).alias("slope"),
+            denoised(intercept).alias("intercept"),
+            F.when(value < 0, 0.0).otherwise(value).alias("calibrated_tp"),
         )
     )

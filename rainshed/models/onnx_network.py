@@ -9,14 +9,13 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import SparkSession
 
-from rainshed.operators.predictors import BANDS
+from rainshed.functions.spectra import BANDS, REFLECTANCE_SCALE
 from rainshed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A checkpoint is sent to every executor, so its size is checked first.
 MAX_CHECKPOINT_BYTES = 512 * 2**20
-REFLECTANCE_SCALE = 10_000
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,9 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.numbers import clamp, logistic
 from rainshed.functions.scores import in_drought
 from rainshed.session import materialize
@@ -24,25 +23,23 @@ _INPUTS = ["observed", "forecast"]
 
 def outlook_examples(observed: DataFrame, forecast: DataFrame) -> DataFrame:
     """Per area and target month: the two input scores, and as ``label`` the outcome where it is known."""
-    limited = clamp("spi", f"-{SCORE_LIMIT}D", f"{SCORE_LIMIT}D")
-    key = ["aoi_id", "target_month"]
+    key, limited = ["aoi_id", "target_month"], clamp(F.col("spi"), -SCORE_LIMIT, SCORE_LIMIT)
     plain = observed.where("status = 'ok'")
-    now = plain.select("aoi_id", *named(target_month="add_months(month_start, 1)", observed=limited))
-    ahead = forecast.where("status = 'ok' AND valid_month = add_months(init_date, 1)").select(
-        "aoi_id", *named(target_month="valid_month", forecast=limited)
-    )
-    outcomes = plain.select("aoi_id", *named(target_month="month_start", label=f"double({in_drought('spi')})"))
+    next_month = forecast.where("status = 'ok' AND valid_month = add_months(init_date, 1)")
+    now = plain.select("aoi_id", F.add_months("month_start", 1), limited).toDF(*key, "observed")
+    ahead = next_month.select("aoi_id", "valid_month", limited).toDF(*key, "forecast")
+    outcomes = plain.select("aoi_id", "month_start", in_drought(F.col("spi")).cast("double")).toDF(*key, "label")
     return now.join(ahead, key).join(outcomes, key, "left")
 
 
-def fit_outlook(training: DataFrame) -> str:
-    """One logistic regression for all areas, as SQL for the chance of drought."""
+def fit_outlook(training: DataFrame) -> Column:
+    """Fit one logistic regression for all areas; return its chance of drought for an example."""
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return "double(NULL)" if lowest is None else f"{lowest}D"
+        return F.lit(lowest).cast("double")
     learner = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-13, maxIter=200)
     model = learner.fit(VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(training))
-    return logistic(model.intercept, dict(zip(_INPUTS, model.coefficients.toArray().tolist())))
+    return logistic(model.intercept, model.coefficients.toArray().tolist(), map(F.col, _INPUTS))
 
 
 def drought_chances(observed: DataFrame, forecast: DataFrame, first_month: date = FIRST_PREDICTED_MONTH) -> DataFrame:
@@ -50,4 +47,4 @@ def drought_chances(observed: DataFrame, forecast: DataFrame, first_month: date
     examples = materialize(outlook_examples(observed, forecast))
     is_later = F.col("target_month") >= first_month
     chance = fit_outlook(examples.where(~is_later).where("label IS NOT NULL"))
-    return examples.where(is_later).select("aoi_id", "target_month", *named(drought_chance=chance))
+    return examples.where(is_later).select("aoi_id", "target_month", chance.alias("drought_chance"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
 
-from rainshed.functions.columns import evaluate_once, named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rainshed.functions.columns import evaluate_once
+from rainshed.functions.numbers import array_sum
 from rainshed.session import materialize
 
 MAX_PASSES = 200
@@ -16,27 +20,25 @@ CENTRE_DECIMALS = 12
 
 def rain_profiles(normals: DataFrame) -> DataFrame:
     """Per area with a whole year of normals and any rain: annual_tp and each month's share of it."""
+    means = F.sort_array(F.collect_list(F.struct("month_no", "tp_mean")))["tp_mean"]
     return (
         normals.groupBy("aoi_id")
-        .agg(*named(means="sort_array(collect_list(struct(month_no, tp_mean))).tp_mean"))
-        .select("*", *named(annual_tp="aggregate(means, 0D, (so_far, rain) -> so_far + rain)"))
+        .agg(means.alias("means"))
+        .withColumn("annual_tp", array_sum(F.col("means")))
         .where("size(means) = 12 AND annual_tp > 0")
-        .select("aoi_id", "annual_tp", *named(profile="transform(means, rain -> rain / annual_tp)"))
+        .select("aoi_id", "annual_tp", F.transform("means", lambda rain: rain / F.col("annual_tp")).alias("profile"))
     )
 
 
-def _as_map(centres: dict[int, list[float]]) -> str:
-    entries = (f"{number}, array({', '.join(f'{share}D' for share in centres[number])})" for number in sorted(centres))
-    return f"CAST(map({', '.join(entries)}) AS map<int, array<double>>)"
-
+def _distances(centres: dict[int, list[float]]) -> Column:
+    """Per cluster, a struct of the profile's squared ``distance`` to its centre and its ``number``."""
+    listed = json.dumps([{"number": number, "shares": shares} for number, shares in centres.items()])
 
-def _distance_to(centre: str) -> str:
-    return f"aggregate(zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (so_far, gap) -> so_far + gap)"
+    def to_centre(centre: Column) -> Column:
+        gaps = F.zip_with("profile", centre["shares"], lambda own, mean: (own - mean) * (own - mean))
+        return F.struct(array_sum(gaps).alias("distance"), centre["number"].alias("number"))
 
-
-def _nearest(centres: dict[int, list[float]]) -> str:
-    candidate = f"struct({_distance_to('centre.value')} AS distance, centre.key AS number)"
-    return f"array_min(transform(map_entries({_as_map(centres)}), centre -> {candidate})).number"
+    return F.transform(F.from_json(F.lit(listed), "array<struct<number: int, shares: array<double>>>"), to_centre)
 
 
 def cluster_profiles(profiles: DataFrame) -> DataFrame:
@@ -47,20 +49,22 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
     aggregate that returns at most six rows.
     """
     profiles = materialize(profiles)
-    before, rule = "-1", "int((array_position(profile, array_max(profile)) - 1) DIV 2)"
-    mean = ", ".join(f"round(avg(profile[{month}]), {CENTRE_DECIMALS})" for month in range(12))
+    profile, cluster_no = F.col("profile"), F.col("cluster_no")
+    wettest_month = F.array_position(profile, F.array_max(profile)) - 1
+    before, rule = F.lit(-1), F.floor(wettest_month / 2).cast("int")
+    centre = F.array(*(F.round(F.avg(profile[month]), CENTRE_DECIMALS) for month in range(12))).alias("centre")
     for pass_no in range(1, MAX_PASSES + 1):
         clusters = (
             evaluate_once(profiles, cluster_no=rule)
-            .groupBy("cluster_no")
-            .agg(*named(centre=f"array({mean})", n_areas="count(*)", n_moved=f"count_if(cluster_no != {before})"))
+            .groupBy(cluster_no)
+            .agg(centre, F.count("*").alias("n_areas"), F.count_if(cluster_no != before).alias("n_moved"))
             .collect()
         )
-        centres = {cluster.cluster_no: cluster.centre for cluster in clusters}
+        distances = _distances({cluster.cluster_no: cluster.centre for cluster in clusters})
         n_areas, n_moved = (sum(cluster[name] for cluster in clusters) for name in ("n_areas", "n_moved"))
         if n_moved <= SETTLED_SHARE * n_areas or pass_no == MAX_PASSES:
             break
-        before, rule = rule, _nearest(centres)
-    return evaluate_once(profiles, cluster_no=rule).select(
-        "aoi_id", "annual_tp", "cluster_no", *named(squared_distance=_distance_to(f"{_as_map(centres)}[cluster_no]"))
-    )
+        before, rule = rule, F.array_min(distances)["number"]
+    own = F.filter(distances, lambda cluster: cluster["number"] == cluster_no)[0]
+    assigned = evaluate_once(profiles, cluster_no=rule)
+    return assigned.select("aoi_id", "annual_tp", cluster_no, own["distance"].alias("squared_distance"))

@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.numbers import clamp
+from rainshed.functions.numbers import clamp, or_zero
+from rainshed.functions.spectra import BANDS
 from rainshed.models.water_classifier import labelled_pixels
-from rainshed.operators.predictors import BANDS, neighbourhoods
+from rainshed.operators.predictors import neighbourhoods
 from rainshed.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,22 +53,15 @@ class SegmentationNetwork:
 
 def _training_examples(patches: DataFrame) -> DataFrame:
     """Each labelled pixel with the ``features`` that the network sees there."""
-    steps = {"before": -1, "own": 0, "after": 1}
-    places = {
-        f"{axis}_{name}": clamp(f"{own} + {step}", "0", "patch_size - 1")
-        for axis, own in (("line", "int(position DIV patch_size)"), ("column", "position % patch_size"))
-        for name, step in steps.items()
-    }
-    around = ", ".join(f"line_{down} * patch_size + column_{right}" for down in steps for right in steps)
-    levels = ", ".join(f"get({band}_list, around[{place}])" for band in BANDS for place in range(9))
-    inputs = f"transform(levels, level -> coalesce((level - {BAND_CENTRE}) / {BAND_SCALE}D, 0D))"
-    examples = (
-        labelled_pixels(patches.selectExpr("*", *(f"{band} AS {band}_list" for band in BANDS)))
-        .select("*", *named(**places))
-        .select("*", *named(around=f"array({around})"))
-        .select("label", *named(levels=f"array({levels})"))
-    )
-    return materialize(examples).select("label", array_to_vector(F.expr(inputs)).alias("features"))
+    size = F.col("patch_size")
+    lines = [clamp(F.col("line_no") + step, 0, size - 1) for step in (-1, 0, 1)]
+    columns = [clamp(F.col("column_no") + step, 0, size - 1) for step in (-1, 0, 1)]
+    around = F.array(*(line * size + column for line in lines for column in columns))
+    levels = F.array(*(F.get(f"{band}_list", F.col("around")[place]) for band in BANDS for place in range(9)))
+    labelled = labelled_pixels(patches.withColumns({f"{band}_list": F.col(band) for band in BANDS}))
+    examples = materialize(labelled.withColumn("around", around).select("label", levels.alias("levels")))
+    scaled = F.transform("levels", lambda level: or_zero((level - BAND_CENTRE) / BAND_SCALE))
+    return examples.select("label", array_to_vector(scaled).alias("features"))
 
 
 def train_network(patches: DataFrame, iterations: int = 40, seed: int = 7) -> SegmentationNetwork:

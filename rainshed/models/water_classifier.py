@@ -7,53 +7,64 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import utc_date
-from rainshed.functions.numbers import clamp, logistic
-from rainshed.functions.spectra import GREEN_OVER_NIR, HAS_ALL_BANDS, NDVI, normalised_difference
+from rainshed.functions.numbers import clamp, logistic, or_zero
+from rainshed.functions.spectra import (
+    BANDS,
+    REFLECTANCE_SCALE,
+    green_over_nir,
+    has_all_bands,
+    vegetation_index,
+    water_index,
+)
 from rainshed.operators.patches import PATCH, distinct_patches, pixels
 from rainshed.operators.predictors import PixelRule
 from rainshed.session import materialize
 
 # Labels on scenes acquired before this day train the models; later ones are left for checking them.
 TRAINING_CUTOFF = date(2020, 7, 1)
-FEATURES = {
-    "green": "green / 1e4D",
-    "red": "red / 1e4D",
-    "nir": "nir / 1e4D",
-    "ndwi": clamp(f"coalesce({normalised_difference('green', 'nir')}, 0D)", "-1D", "1D"),
-    "ndvi": clamp(f"coalesce({NDVI}, 0D)", "-1D", "1D"),
-    "green_over_nir": f"double({GREEN_OVER_NIR})",
-}
 REGULARISATION = 1e-6
 # Weights are cut to this many decimals, so that summation order cannot change a score.
 WEIGHT_DECIMALS = 6
 
 
+def _features() -> dict[str, Column]:
+    return {
+        **{band: F.col(band) / REFLECTANCE_SCALE for band in BANDS},
+        "ndwi": clamp(or_zero(water_index()), -1.0, 1.0),
+        "ndvi": clamp(or_zero(vegetation_index()), -1.0, 1.0),
+        "green_over_nir": green_over_nir().cast("double"),
+    }
+
+
 @dataclass(frozen=True)
 class WaterClassifier:
-    """A logistic model of ``FEATURES``. Without weights it is the plain rule that green exceeds nir."""
+    """A logistic model of a pixel's bands and indexes. Without weights it is the rule that green exceeds nir."""
 
     intercept: float = 0.0
     weights: dict[str, float] | None = None
 
-    def score(self) -> str:
-        """SQL for a pixel's water score from 0 to 1."""
+    def score(self) -> Column:
+        """A pixel's water score from 0 to 1."""
         if not self.weights:
-            return f"double({GREEN_OVER_NIR})"
-        return logistic(self.intercept, {sql: self.weights[name] for name, sql in FEATURES.items()})
+            return green_over_nir().cast("double")
+        return logistic(self.intercept, self.weights.values(), map(_features().get, self.weights))
+
+    def is_water(self) -> Column:
+        """The model's call. A pixel that lacks a band falls back on the rule."""
+        return F.coalesce(self.score() >= 0.5, green_over_nir())
 
     def predictor(self) -> PixelRule:
-        """The model as a predictor for the water job. A pixel that lacks a band falls back on the rule."""
-        return PixelRule(f"coalesce({self.score()} >= 0.5D, {GREEN_OVER_NIR})")
+        """The model as a predictor for the water job."""
+        return PixelRule(self.is_water())
 
 
 def split_patches(patches: DataFrame, scenes: DataFrame, cutoff: date = TRAINING_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """The labelled patches acquired before the cutoff, and all optical patches from then on; each once."""
-    is_early = F.expr(utc_date("acquired_at")) < cutoff
+    is_early = utc_date(F.col("acquired_at")) < cutoff
     early = patches.where("water_label IS NOT NULL").join(scenes.where(is_early), "scene_id", "semi")
     later = patches.where("green IS NOT NULL").join(scenes.where(~is_early), "scene_id", "semi")
     return distinct_patches(early), distinct_patches(later)
@@ -61,29 +72,26 @@ def split_patches(patches: DataFrame, scenes: DataFrame, cutoff: date = TRAINING
 
 def labelled_pixels(patches: DataFrame) -> DataFrame:
     """The pixels that have all bands and a hand-drawn ``label`` of 0 or 1."""
-    labelled = pixels(patches).select("*", *named(label="double(get(water_label, position))"))
-    return labelled.where(f"{HAS_ALL_BANDS} AND label IN (0, 1)")
+    labelled = pixels(patches).withColumn("label", F.get("water_label", "position").cast("double"))
+    return labelled.where(has_all_bands() & F.col("label").isin(0.0, 1.0))
 
 
 def train_classifier(patches: DataFrame) -> WaterClassifier:
     """Fit the model on all labelled pixels. The plain rule is kept if the model cannot beat it."""
-    examples = materialize(labelled_pixels(patches).select("green", "red", "nir", "label"))
+    examples, rule = materialize(labelled_pixels(patches).select(*BANDS, "label")), WaterClassifier()
     if examples.select("label").distinct().count() < 2:
-        return WaterClassifier()
-    features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
+        return rule
+    features = _features()
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION)
-    fitted = learner.fit(examples.withColumn("features", features))
+    fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features.values()))))
     weights = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
-    model = WaterClassifier(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(FEATURES, weights)))
-
-    def errors(candidate: WaterClassifier) -> str:
-        return f"count_if(({candidate.score()} >= 0.5D) != (label = 1))"
-
-    is_better = examples.selectExpr(f"{errors(model)} <= {errors(WaterClassifier())}").first()[0]
-    return model if is_better else WaterClassifier()
+    model = WaterClassifier(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
+    errors = (F.count_if(candidate.is_water() != (F.col("label") == 1)) for candidate in (model, rule))
+    model_errors, rule_errors = examples.agg(*errors).first()
+    return model if model_errors <= rule_errors else rule
 
 
 def classify_pixels(patches: DataFrame, model: WaterClassifier) -> DataFrame:
     """Each pixel that has all bands, with its water_score and is_water."""
-    scored = pixels(patches).where(HAS_ALL_BANDS).select(*PATCH, "y", "x", *named(water_score=model.score()))
-    return scored.select("*", *named(is_water="water_score >= 0.5D"))
+    scored = pixels(patches).where(has_all_bands()).select(*PATCH, "y", "x", model.score().alias("water_score"))
+    return scored.withColumn("is_water", F.col("water_score") >= 0.5)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions import geometry
-from rainshed.functions.columns import evaluate_once, let, named
-from rainshed.operators.shapes import measure, parse_shapes, slabs
+from rainshed.functions.columns import evaluate_once, first_met, is_true, let
+from rainshed.functions.geometry import EDGES_TYPE, Box, shapes_meet
+from rainshed.operators.shapes import measure, outline, parse_shapes, slab_holds, slabs, with_surface
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
@@ -43,70 +45,68 @@ class Region:
             return cls([ring for polygon in shape["coordinates"] for ring in polygon])
         raise ValueError("A region must be a GeoJSON Polygon or MultiPolygon.")
 
-    def meets(self, polygons: str, box: str) -> str:
-        """SQL: whether a shape shares a point with the region, its border included."""
+    @cached_property
+    def meets_shape(self) -> Column:
+        """Whether a shape shares a point with the region, its border included."""
         edges = [
             {"x1": float(start[0]), "y1": float(start[1]), "x2": float(end[0]), "y2": float(end[1])}
             for ring in self.rings
             for start, end in zip(ring, [*ring[1:], ring[0]])
         ]
         xs, ys = [edge["x1"] for edge in edges], [edge["y1"] for edge in edges]
-        bounds = geometry.make_box(f"{min(xs)}D", f"{min(ys)}D", f"{max(xs)}D", f"{max(ys)}D")
-        border = f"from_json('{json.dumps(edges)}', '{geometry.EDGES_TYPE}')"
-        exact = let("outline", geometry.oriented_edges(polygons), geometry.shapes_meet("outline", border))
-        return f"IF({geometry.boxes_meet(box, bounds)}, {exact}, false)"
+        bounds = Box(*map(F.lit, (min(xs), min(ys), max(xs), max(ys))))
+        border = F.from_json(F.lit(json.dumps(edges)), EDGES_TYPE)
+        return Box.of("box").meets(bounds) & let(outline(), lambda own_edges: shapes_meet(own_edges, border))
 
 
 # The region whose basins are served by default: west, south, east and north in degrees.
 SOUTHERN_AFRICA = Region.from_box(8.722675794184317, -27.977835868645567, 43.35158204418432, -7.779492375505522)
 
 
-def has_label(label: str) -> str:
-    """SQL: whether ``labels`` holds exactly this text; never null."""
-    return f"(array_contains(labels, '{label}') IS TRUE)"
+def has_label(label: str) -> Column:
+    """Whether ``labels`` holds exactly this text; never null."""
+    return is_true(F.array_contains("labels", label))
 
 
-TAKES_RAIN = f"({has_label(FARMLAND)} OR {has_label(BASIN)})"
+def takes_rain() -> Column:
+    """Whether an area is of a sort that the rain jobs serve."""
+    return has_label(FARMLAND) | has_label(BASIN)
 
 
 def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Every area's shape and ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
-    as_farmland = f"IF({has_label(FARMLAND)}, '{FARMLAND}', NULL)"
-    as_basin = f"IF({has_label(BASIN)} AND {region.meets('polygons', 'box')}, '{BASIN}', NULL)"
-    return evaluate_once(parse_shapes(areas), listings=f"array_compact(array({as_farmland}, {as_basin}))")
+    listings = F.array(F.when(has_label(FARMLAND), FARMLAND), F.when(has_label(BASIN) & region.meets_shape, BASIN))
+    return evaluate_once(parse_shapes(areas), listings=F.array_compact(listings))
 
 
 def only_listed(shapes: DataFrame) -> DataFrame:
     """The listed areas. Testing the labels as well lets Spark skip the other areas' geometry."""
-    return shapes.where(f"{TAKES_RAIN} AND size(listings) > 0")
+    return shapes.where(takes_rain() & (F.size("listings") > 0))
 
 
 def listing_rows(listed_shapes: DataFrame) -> DataFrame:
     """One row per area and way in which it is listed."""
-    return listed_shapes.select("aoi_id", *named(listed_as="explode(listings)"))
+    return listed_shapes.select("aoi_id", F.explode("listings").alias("listed_as"))
 
 
 def rain_obstacles(listed_shapes: DataFrame) -> DataFrame:
     """Per area, the ``reason`` why the rain jobs can't serve it (label, geometry or region), or null."""
-    reason = f"""CASE WHEN NOT {TAKES_RAIN} THEN 'label' WHEN kind != 'polygon' THEN 'geometry'
-                      WHEN size(listings) = 0 THEN 'region' END"""
-    return listed_shapes.select("aoi_id", *named(reason=reason))
+    faults = {"label": ~takes_rain(), "geometry": F.col("kind") != "polygon", "region": F.size("listings") == 0}
+    return listed_shapes.select("aoi_id", first_met(faults).alias("reason"))
 
 
 def assign_basins(shapes: DataFrame, *carried: str) -> DataFrame:
     """For each area that is no basin: how many basins hold its centroid, and the smallest of them."""
-    centroids = materialize(
-        measure(shapes.where(f"NOT {has_label(BASIN)}"))
-        .where("centroid_x IS NOT NULL")
-        .select("aoi_id", *carried, *named(spot=geometry.square_around("centroid_x", "centroid_y", "0D")))
-    )
-    basins = measure(shapes.where(f"{has_label(BASIN)} AND kind = 'polygon'")).select(
-        "*", *named(basin=f"struct(round(surface, {SURFACE_DECIMALS}), aoi_id)")
+    x, y = F.col("centroid_x"), F.col("centroid_y")
+    located = measure(shapes.where(~has_label(BASIN))).where(x.isNotNull())
+    centroids = materialize(located.select("aoi_id", *carried, x, y, Box.around(x, y).struct().alias("spot")))
+    basins = with_surface(shapes.where(has_label(BASIN) & (F.col("kind") == "polygon"))).select(
+        F.col("aoi_id").alias("basin_id"), F.round("surface", SURFACE_DECIMALS).alias("size"), "box", "edges"
     )
     holders = (
-        join_boxes(centroids, "spot", slabs(basins, "basin"), "slab", BASIN_TILE_DEGREES)
-        .where(f"spot.xmin < slab.xmax AND {geometry.contains_point('edges', 'spot.xmin', 'spot.ymin')}")
+        join_boxes(centroids, "spot", slabs(basins, "basin_id", "size"), "slab", BASIN_TILE_DEGREES)
+        .where(slab_holds(x, y))
         .groupBy("aoi_id")
-        .agg(*named(basin_id="min(basin).aoi_id", n_basins="count(*)"))
+        .agg(F.min_by("basin_id", F.struct("size", "basin_id")).alias("basin_id"), F.count("*").alias("n_basins"))
     )
-    return centroids.drop("spot").join(holders, "aoi_id", "left").fillna({"n_basins": 0})
+    return centroids.select("aoi_id", *carried).join(holders, "aoi_id", "left").fillna({"n_basins": 0})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rainshed.functions.dates import Period
 from rainshed.operators import forecast, normals, rain, spi
@@ -43,7 +43,7 @@ class AreaClimate:
         """The zones of the observed grid."""
         return Zones.on_grid(RAIN_GRID, self.weights)
 
-    def cell_months(self, **day_sets: str) -> DataFrame:
+    def cell_months(self, **day_sets: Column) -> DataFrame:
         """The month rows of the areas' cells within the period."""
         return self._of_own_cells(rain.cell_months(self.inputs.read("rain_grid", self._period), **day_sets))
 

@@ -8,8 +8,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,8 +69,8 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     while True:
         contract = partial(_contract, pass_no=len(parents), step=links_per_step)
         roots = materialize(links.mapInArrow(contract, "node bigint, root bigint"))
-        parents.append(roots.groupBy("node").agg(*named(component="min(root)", split="min(root) != max(root)")))
-        shared = parents[-1].where("split")
+        parents.append(roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")))
+        shared = parents[-1].where("component != rival")
         if shared.isEmpty():
             break
         both_ways = "stack(2, root, component, component, root) AS (node, neighbour)"
@@ -79,19 +79,17 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
 
     labels = parents.pop().select("node", "component")
     for level in reversed(parents):
-        merged = labels.select(*named(merged_into="component"), labels["node"].alias("component"))
-        labels = level.join(merged, "component", "left").select(
-            "node", *named(component="coalesce(merged_into, component)")
-        )
+        merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
+        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
     """Give each row a unique ``node`` id. The ids are written out, so a retried task cannot change them."""
-    return materialize(rows.select("*", *named(node="monotonically_increasing_id()")))
+    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each node's ``component``; a node without links is a component of its own."""
     labelled = nodes.join(connected_components(links), "node", "left")
-    return labelled.select(*nodes.columns, *named(component="coalesce(component, node)"))
+    return labelled.select(*nodes.columns, F.coalesce("component", "node").alias("component"))

@@ -5,13 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.operators.areas import BASIN, WATERBODY, has_label
-from rainshed.operators.shapes import measure
+from rainshed.operators.shapes import with_surface
 from rainshed.session import materialize
 
 
+def _first_step(areas: DataFrame) -> DataFrame:
+    """Per area, the one ``reached`` by its link, the n_hops taken and the ``lowest`` id passed. An outlet stays."""
+    known = areas.selectExpr("aoi_id AS drains_to", "aoi_id AS target")
+    return areas.join(known, "drains_to", "left").select(
+        "aoi_id",
+        F.coalesce("target", "aoi_id").alias("reached"),
+        F.isnotnull("target").cast("bigint").alias("n_hops"),
+        F.col("aoi_id").alias("lowest"),
+    )
+
+
+def _doubled(position: DataFrame) -> DataFrame:
+    """The same after twice as many links."""
+    onward = position.toDF("reached", "next_reached", "next_hops", "next_lowest")
+    return position.join(onward, "reached").select(
+        "aoi_id",
+        F.col("next_reached").alias("reached"),
+        (F.col("n_hops") + F.col("next_hops")).alias("n_hops"),
+        F.least("lowest", "next_lowest").alias("lowest"),
+    )
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in key))
+
+
 class Drainage:
     """The river network that ``drains_to`` spells, prepared by pointer doubling.
 
@@ -21,77 +47,53 @@ class Drainage:
     """
 
     def __init__(self, areas: DataFrame) -> None:
-        known = areas.select(*named(drains_to="aoi_id", target="aoi_id"))
-        position = materialize(
-            areas.join(known, "drains_to", "left").select(
-                "aoi_id",
-                *named(reached="coalesce(target, aoi_id)", n_hops="IF(target IS NULL, 0L, 1L)", lowest="aoi_id"),
-            )
-        )
+        position = materialize(_first_step(areas))
         self._leaps: list[DataFrame] = []
         n_ends_before = None
         while True:
             length = 2 ** len(self._leaps)
-            moving = position.where(f"n_hops = {length}")
-            n_ends = moving.select("reached").distinct().count()
+            moving = position.where(F.col("n_hops") == length)
+            ends = moving.selectExpr("reached AS aoi_id").distinct()
+            n_ends = ends.count()
             if n_ends == 0 or n_ends_before == n_ends <= length:
                 break
             self._leaps.append(moving.select("aoi_id", "reached"))
-            position, n_ends_before = materialize(self._doubled(position)), n_ends
-        self._settled = position.where(f"n_hops < {length}")
+            position, n_ends_before = materialize(_doubled(position)), n_ends
+        self._settled = position.where(F.col("n_hops") < length)
         # The lowest id passed on a full circuit names a loop.
-        on_loop = moving.join(moving.select(*named(aoi_id="reached")).distinct(), "aoi_id")
-        self._loops = on_loop.select("aoi_id", *named(loop_id="lowest"))
-
-    @staticmethod
-    def _doubled(position: DataFrame) -> DataFrame:
-        onward = position.toDF("reached", "next_reached", "next_hops", "next_lowest")
-        return position.join(onward, "reached").select(
-            "aoi_id",
-            *named(reached="next_reached", n_hops="n_hops + next_hops", lowest="least(lowest, next_lowest)"),
-        )
+        self._loops = moving.join(ends, "aoi_id").selectExpr("aoi_id", "lowest AS loop_id")
 
     def outlets(self) -> DataFrame:
         """The outlet_id and n_hops of each area whose water does not run into a loop."""
-        return self._settled.select("aoi_id", *named(outlet_id="reached", n_hops="int(n_hops)"))
+        return self._settled.selectExpr("aoi_id", "reached AS outlet_id", "int(n_hops) AS n_hops")
 
     def upstream_sums(self, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Per area and ``by``, the sums of all other columns over the other areas that drain into it.
+        """Per area and ``by``, the sums of all other columns over the ``n_sources`` that drain into it.
 
         ``values`` has one row per aoi_id and ``by``. Areas without such a source have no row.
         """
-        amounts = [column for column in values.columns if column not in ("aoi_id", *by)] + ["n_sources"]
-        sums = named(**{amount: f"sum({amount})" for amount in amounts})
-        own = values.select("*", *named(n_sources="1L"))
+        own = values.withColumn("n_sources", F.lit(1).cast("bigint"))
         if not self._leaps:
             return own.limit(0)
+        off_loops = self._passed_down(own, by).join(self._loops, "aoi_id", "anti")
+        return off_loops.unionByName(self._shared_on_loops(own, by))
 
-        # Having moved one link, a value is copied along each leap; every distance is one sum of leaps.
-        received = own.join(self._leaps[0], "aoi_id").select(*named(aoi_id="reached"), *by, *amounts)
+    def _passed_down(self, own: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Having moved one link, a value is copied along each leap; every distance is one sum of leaps."""
+        received = own.join(self._leaps[0], "aoi_id").drop("aoi_id").withColumnRenamed("reached", "aoi_id")
         for leap in self._leaps:
-            received = (
-                received.join(leap, "aoi_id", "left")
-                .select(*named(aoi_id="explode(array(aoi_id, reached))"), *by, *amounts)
-                .where("aoi_id IS NOT NULL")
-                .groupBy("aoi_id", *by)
-                .agg(*sums)
-            )
-
-        # On a loop that would count every lap. There, an area gets all that enters or starts on the loop.
+            copies = received.join(leap, "aoi_id", "left").withColumn("aoi_id", F.explode(F.array("aoi_id", "reached")))
+            received = _summed(copies.where("aoi_id IS NOT NULL").drop("reached"), ["aoi_id", *by])
+        return received
+
+    def _shared_on_loops(self, own: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Leaps would count every lap, so an area on a loop gets all that ends up there, less its own value."""
         entering = self._leaps[-1].join(self._loops.withColumnRenamed("aoi_id", "reached"), "reached")
-        loop_totals = own.join(entering, "aoi_id").groupBy("loop_id", *by).agg(*sums)
-        own_share = own.join(self._loops, "aoi_id", "semi").select(
-            "aoi_id", *by, *named(**{amount: f"-{amount}" for amount in amounts})
-        )
-        on_loops = (
-            self._loops.join(loop_totals, "loop_id")
-            .drop("loop_id")
-            .unionByName(own_share)
-            .groupBy("aoi_id", *by)
-            .agg(*sums)
-            .where("n_sources > 0")
-        )
-        return received.join(self._loops, "aoi_id", "anti").unionByName(on_loops)
+        loop_totals = _summed(own.join(entering, "aoi_id").drop("aoi_id", "reached"), ["loop_id", *by])
+        key = ["aoi_id", *by]
+        negated = own.withColumns({column: -F.col(column) for column in own.columns if column not in key})
+        shares = self._loops.join(loop_totals, "loop_id").drop("loop_id")
+        return _summed(shares.unionByName(negated.join(self._loops, "aoi_id", "semi")), key).where("n_sources > 0")
 
 
 def trace_catchments(areas: DataFrame) -> DataFrame:
@@ -101,17 +103,18 @@ def trace_catchments(areas: DataFrame) -> DataFrame:
     return (
         area_ids.join(network.outlets(), "aoi_id", "left")
         .join(network.upstream_sums(area_ids), "aoi_id", "left")
-        .select("aoi_id", "outlet_id", "n_hops", *named(n_upstream="coalesce(n_sources, 0L)"))
+        .withColumnRenamed("n_sources", "n_upstream")
+        .fillna({"n_upstream": 0})
     )
 
 
 def catchment_rain(areas: DataFrame, shapes: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per waterbody and month, the rain over all basins upstream, weighted by their surface."""
-    basins = measure(shapes.where(has_label(BASIN))).select("aoi_id", "surface")
-    volumes = monthly.join(basins, "aoi_id").select("aoi_id", "month_start", "surface", *named(volume="surface * tp"))
+    basins = with_surface(shapes.where(has_label(BASIN))).select("aoi_id", "surface")
+    volumes = monthly.join(basins, "aoi_id").selectExpr("aoi_id", "month_start", "surface", "surface * tp AS volume")
     return (
         Drainage(areas)
         .upstream_sums(materialize(volumes), by=["month_start"])
         .join(areas.where(has_label(WATERBODY)), "aoi_id", "semi")
-        .select("aoi_id", "month_start", *named(n_basins="n_sources", tp="try_divide(volume, surface)"))
+        .selectExpr("aoi_id", "month_start", "n_sources AS n_basins", "try_divide(volume, surface) AS tp")
     )

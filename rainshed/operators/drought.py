@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.geometry import square_around
-from rainshed.functions.numbers import comparable, correlation
+from rainshed.functions.columns import first_met
+from rainshed.functions.dates import month_index
+from rainshed.functions.geometry import Box
+from rainshed.functions.numbers import comparable, weighted_mean
 from rainshed.functions.scores import EXTREME_DROUGHT, MODERATE_DROUGHT, SEVERE_DROUGHT, in_drought
 from rainshed.operators.components import with_components, with_node_ids
-from rainshed.operators.shapes import measure
+from rainshed.operators.shapes import with_surface
 from rainshed.operators.spatial import join_boxes
 from rainshed.operators.zones import RAIN_GRID
 
@@ -17,26 +19,22 @@ from rainshed.operators.zones import RAIN_GRID
 NEIGHBOUR_DEGREES = 0.06
 # Links within one block of the map are merged by the same task.
 BLOCK_DEGREES = 2
-ODDS_CLASSES = 5
 
 
 def spells(observed: DataFrame) -> DataFrame:
     """Each area's unbroken runs of drought months."""
     # Along a run, the month number and the row number rise together, so their difference names the run.
-    run = """year(month_start) * 12 + month(month_start)
-             - row_number() OVER (PARTITION BY aoi_id ORDER BY month_start)"""
+    run = month_index(F.col("month_start")) - F.row_number().over(Window.partitionBy("aoi_id").orderBy("month_start"))
     return (
-        observed.where(in_drought("spi"))
-        .select("*", *named(run=run))
+        observed.where(in_drought(F.col("spi")))
+        .withColumn("run", run)
         .groupBy("aoi_id", "run")
         .agg(
-            *named(
-                first_month="min(month_start)",
-                last_month="max(month_start)",
-                n_months="int(count(*))",
-                severity="-sum(spi)",
-                lowest_spi="min(spi)",
-            )
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count("*").cast("int").alias("n_months"),
+            (-F.sum("spi")).alias("severity"),
+            F.min("spi").alias("lowest_spi"),
         )
         .drop("run")
     )
@@ -44,118 +42,73 @@ def spells(observed: DataFrame) -> DataFrame:
 
 def monitor(observed: DataFrame, listed_shapes: DataFrame) -> DataFrame:
     """Per month, the areas in each drought class for farmland, basins and 'all'."""
-    groups = measure(listed_shapes).select(
-        "aoi_id", "surface", *named(area_group="explode(array_append(listings, 'all'))")
-    )
-    dry_surface = f"sum(IF(level <= {MODERATE_DROUGHT}D, surface, 0D))"
+    area_group = F.explode(F.array_append("listings", "all")).alias("area_group")
+    level = F.col("level")
     return (
-        observed.select("aoi_id", "month_start", *named(level=comparable("spi")))
-        .join(groups, "aoi_id")
+        observed.withColumn("level", comparable(F.col("spi")))
+        .join(with_surface(listed_shapes).select("aoi_id", "surface", area_group), "aoi_id")
         .groupBy("area_group", "month_start")
         .agg(
-            *named(
-                n_areas="count(*)",
-                n_scored="count(level)",
-                n_moderate=f"count_if(level > {SEVERE_DROUGHT}D AND level <= {MODERATE_DROUGHT}D)",
-                n_severe=f"count_if(level > {EXTREME_DROUGHT}D AND level <= {SEVERE_DROUGHT}D)",
-                n_extreme=f"count_if(level <= {EXTREME_DROUGHT}D)",
-                dry_surface_share=f"try_divide({dry_surface}, sum(surface) FILTER (WHERE level IS NOT NULL))",
-            )
+            F.count("*").alias("n_areas"),
+            F.count(level).alias("n_scored"),
+            F.count_if((level > SEVERE_DROUGHT) & (level <= MODERATE_DROUGHT)).alias("n_moderate"),
+            F.count_if((level > EXTREME_DROUGHT) & (level <= SEVERE_DROUGHT)).alias("n_severe"),
+            F.count_if(level <= EXTREME_DROUGHT).alias("n_extreme"),
+            weighted_mean((level <= MODERATE_DROUGHT).cast("double"), F.col("surface")).alias("dry_surface_share"),
         )
     )
 
 
 def driest(observed: DataFrame, n_areas: int = 10) -> DataFrame:
     """The areas with the lowest scores of each month. Spark keeps only each task's best before the shuffle."""
-    rank = "row_number() OVER (PARTITION BY month_start ORDER BY level, aoi_id)"
+    ranking = Window.partitionBy("month_start").orderBy(comparable(F.col("spi")), "aoi_id")
     return (
         observed.where("status = 'ok'")
-        .select("*", *named(level=comparable("spi")))
-        .select("month_start", *named(dry_rank=rank), "aoi_id", "tp", "spi")
-        .where(f"dry_rank <= {n_areas:d}")
+        .select("month_start", F.row_number().over(ranking).alias("dry_rank"), "aoi_id", "tp", "spi")
+        .where(F.col("dry_rank") <= n_areas)
     )
 
 
 def warnings(forecast: DataFrame) -> DataFrame:
     """The warning that each forecast raises, keeps or lifts for a month, given the forecast before it."""
-    revisions = "OVER (PARTITION BY aoi_id, valid_month ORDER BY init_date)"
-    dry, was_dry = in_drought("spi"), in_drought("previous_spi")
-    warning = f"CASE WHEN {dry} THEN IF({was_dry}, 'kept', 'raised') WHEN {was_dry} THEN 'lifted' END"
+    revisions = Window.partitionBy("aoi_id", "valid_month").orderBy("init_date")
+    previous = {"previous_init": F.lag("init_date").over(revisions), "previous_spi": F.lag("spi").over(revisions)}
+    dry, was_dry = in_drought(F.col("spi")), in_drought(F.col("previous_spi"))
+    warning = first_met({"kept": dry & was_dry, "raised": dry, "lifted": was_dry})
     return (
         forecast.where("spi IS NOT NULL")
-        .select("*", *named(previous_init=f"lag(init_date) {revisions}", previous_spi=f"lag(spi) {revisions}"))
-        .select("aoi_id", "valid_month", "init_date", *named(warning=warning), "spi", "previous_init", "previous_spi")
-        .where("warning IS NOT NULL")
-    )
-
-
-def skill(forecast: DataFrame, observed: DataFrame) -> DataFrame:
-    """Per area and lead, how closely plain forecast scores matched the plain scores observed later."""
-    outcomes = observed.where("status = 'ok'").select("aoi_id", *named(valid_month="month_start", outcome="spi"))
-    return (
-        forecast.where("status = 'ok'")
-        .join(outcomes, ["aoi_id", "valid_month"])
-        .groupBy("aoi_id", "lead_no")
-        .agg(
-            *named(
-                n_pairs="count(*)",
-                mae="avg(abs(spi - outcome))",
-                rmse="sqrt(avg((spi - outcome) * (spi - outcome)))",
-                correlation=correlation("spi", "outcome"),
-            )
-        )
-    )
-
-
-def reliability(odds: DataFrame, observed: DataFrame) -> DataFrame:
-    """Per month rank and class of dry odds, how often the month then really was drier than normal.
-
-    Odds can be taken at their word where ``dry_share`` is close to ``mean_odds``.
-    """
-    outcomes = observed.where("status = 'ok'").select(
-        "aoi_id", *named(valid_month="month_start", was_dry=f"double({comparable('spi')} < 0)")
-    )
-    odds_class = f"least(int({comparable(f'dry_odds * {ODDS_CLASSES}')}), {ODDS_CLASSES - 1})"
-    return (
-        odds.where("dry_odds IS NOT NULL")
-        .join(outcomes, ["aoi_id", "valid_month"])
-        .groupBy("month_rank", *named(from_percent=f"{odds_class} * {100 // ODDS_CLASSES}"))
-        .agg(
-            *named(
-                n_forecasts="count(*)",
-                mean_odds="avg(dry_odds)",
-                dry_share="avg(was_dry)",
-                brier_score="avg((dry_odds - was_dry) * (dry_odds - was_dry))",
-            )
-        )
+        .withColumns(previous)
+        .where(dry | was_dry)
+        .select("aoi_id", "valid_month", "init_date", warning.alias("warning"), "spi", *previous)
     )
 
 
 def _steps_between_cells(cells: DataFrame) -> DataFrame:
     """The ways in which a drought continues: to a cell next door, or to the same cell a month later."""
-    reach = square_around("lon", "lat", f"{NEIGHBOUR_DEGREES}D")
-    block = f"xxhash64(floor(lon / {BLOCK_DEGREES}), floor(lat / {BLOCK_DEGREES}))"
-    here = cells.select("cell_id", "lon", "lat", *named(reach=reach, block=block))
-    there = cells.select(*named(next_cell="cell_id", next_lon="lon", next_lat="lat", next_reach=reach))
+    lon, lat = F.col("lon"), F.col("lat")
+    reaching = cells.select("cell_id", lon, lat, Box.around(lon, lat, NEIGHBOUR_DEGREES).struct().alias("reach"))
+    here = reaching.withColumn("block", F.xxhash64(F.floor(lon / BLOCK_DEGREES), F.floor(lat / BLOCK_DEGREES)))
+    there = reaching.toDF("next_cell", "next_lon", "next_lat", "next_reach")
+    distance = F.hypot(lon - F.col("next_lon"), lat - F.col("next_lat"))
     sideways = (
         join_boxes(here, "reach", there, "next_reach", 4 * NEIGHBOUR_DEGREES)
-        .where(f"cell_id < next_cell AND hypot(lon - next_lon, lat - next_lat) < {NEIGHBOUR_DEGREES}D")
-        .select("cell_id", "block", "next_cell", *named(months_on="0"))
+        .where((F.col("cell_id") < F.col("next_cell")) & (distance < NEIGHBOUR_DEGREES))
+        .selectExpr("cell_id", "block", "next_cell", "0 AS months_on")
     )
-    return sideways.unionByName(here.select("cell_id", "block", *named(next_cell="cell_id", months_on="1")))
+    return sideways.unionByName(here.selectExpr("cell_id", "block", "cell_id AS next_cell", "1 AS months_on"))
 
 
 def regions(cell_scores: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Droughts as connected sets of dry cell months, with their extent, duration and mean score."""
-    cells = grid_cells.where(f"grid_name = '{RAIN_GRID}'")
-    dry = with_node_ids(
-        cell_scores.where(in_drought("spi")).join(cells, "cell_id", "semi").select("cell_id", "month_start", "spi")
-    )
-    targets = dry.select(*named(next_cell="cell_id", next_month="month_start", neighbour="node"))
+    cells = grid_cells.where(F.col("grid_name") == RAIN_GRID)
+    dry_months = cell_scores.where(in_drought(F.col("spi"))).join(cells, "cell_id", "semi")
+    dry = with_node_ids(dry_months.select("cell_id", "month_start", "spi"))
+    targets = dry.selectExpr("cell_id AS next_cell", "month_start AS next_month", "node AS neighbour")
     links = (
         dry.join(_steps_between_cells(cells), "cell_id")
-        .select("node", "block", "next_cell", *named(next_month="add_months(month_start, months_on)"))
+        .withColumn("next_month", F.add_months("month_start", F.col("months_on")))
         .join(targets, ["next_cell", "next_month"])
+        .select("block", "node", "neighbour")
         .hint("rebalance", "block")
         .sortWithinPartitions("block")
     )
@@ -163,14 +116,12 @@ def regions(cell_scores: DataFrame, grid_cells: DataFrame) -> DataFrame:
         with_components(dry, links)
         .groupBy("component")
         .agg(
-            *named(
-                first_month="min(month_start)",
-                first_cell_id="min(struct(month_start, cell_id)).cell_id",
-                last_month="max(month_start)",
-                n_cells="count(DISTINCT cell_id)",
-                n_cell_months="count(*)",
-                mean_spi="avg(spi)",
-            )
+            F.min("month_start").alias("first_month"),
+            F.min_by("cell_id", F.struct("month_start", "cell_id")).alias("first_cell_id"),
+            F.max("month_start").alias("last_month"),
+            F.count_distinct("cell_id").alias("n_cells"),
+            F.count("*").alias("n_cell_months"),
+            F.avg("spi").alias("mean_spi"),
         )
         .drop("component")
     )

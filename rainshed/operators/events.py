@@ -2,77 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
+from rainshed.functions.columns import choose
 from rainshed.functions.numbers import finite
-from rainshed.operators.imagery import MOISTURE, VEGETATION, WATER
 from rainshed.operators.spi import LEADS
 
+# The labels of the four products.
 RAIN_LABEL = "total_precipitation"
+VEGETATION_LABEL = "ndvi"
+MOISTURE_LABEL = "soil_moisture"
+WATER_LABEL = "water_extents"
 # The keys of a rain event's observed, blended and forecast scores.
 OBSERVED_KEY, BLENDED_KEY, FORECAST_KEY = "CHIRPS_SPI_actual", "MIXED_SPI", "FORECAST_SPI"
 # The first of these keys that an event has holds its main value.
 MAIN_VALUE_KEYS = ("mean_value", "water_pixels", OBSERVED_KEY)
 
 
-def _json_object(members: dict[str, str], keep_nulls: bool) -> str:
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in members.items())
-    return f"to_json(named_struct({fields}), map('ignoreNullFields', '{not keep_nulls}'))"
+def _optional(events: DataFrame, name: str, data_type: str) -> Column:
+    return F.col(name) if name in events.columns else F.lit(None).cast(data_type).alias(name)
 
 
 def with_rain_values(events: DataFrame) -> DataFrame:
     """Add the label and keyed_values of rain events. Scores that are null are left out."""
-    leads = ", ".join(f"'{lead_no}', {column}" for lead_no, column in LEADS.items())
-    forecast = f"IF(coalesce({', '.join(LEADS.values())}) IS NULL, NULL, named_struct({leads}))"
-    scores = {OBSERVED_KEY: "observed", BLENDED_KEY: "blended", FORECAST_KEY: forecast}
-    return events.select("*", *named(label=f"'{RAIN_LABEL}'", keyed_values=_json_object(scores, keep_nulls=False)))
+    leads = F.struct(*(F.col(column).alias(str(lead_no)) for lead_no, column in LEADS.items()))
+    scores = F.struct(
+        F.col("observed").alias(OBSERVED_KEY),
+        F.col("blended").alias(BLENDED_KEY),
+        F.when(F.coalesce(*LEADS.values()).isNotNull(), leads).alias(FORECAST_KEY),
+    )
+    keyed_values = F.to_json(scores, {"ignoreNullFields": "true"})
+    return events.withColumns({"label": F.lit(RAIN_LABEL), "keyed_values": keyed_values})
 
 
 def with_scene_values(events: DataFrame, amount: str) -> DataFrame:
     """Add the keyed_values of vegetation, soil and water events, whose value is in the column ``amount``."""
-    constellation = "constellation" if "constellation" in events.columns else "string(NULL)"
+    constellation = _optional(events, "constellation", "string")
+    mean_value = finite(F.col(amount)).alias("mean_value")
     members = {
-        VEGETATION.label: {"mean_value": finite(amount), "constellation": constellation},
-        MOISTURE.label: {"mean_value": finite(amount)},
-        WATER.label: {"water_pixels": f"try_cast({amount} AS bigint)", "constellation": constellation},
+        VEGETATION_LABEL: F.struct(mean_value, constellation),
+        MOISTURE_LABEL: F.struct(mean_value),
+        WATER_LABEL: F.struct(F.col(amount).try_cast("bigint").alias("water_pixels"), constellation),
     }
-    arms = (f"WHEN '{label}' THEN {_json_object(values, keep_nulls=True)}" for label, values in members.items())
-    return events.select("*", *named(keyed_values=f"CASE label {' '.join(arms)} END"))
+    documents = {label: F.to_json(values, {"ignoreNullFields": "false"}) for label, values in members.items()}
+    return events.withColumn("keyed_values", choose(F.col("label"), documents))
 
 
 def as_records(events: DataFrame) -> DataFrame:
     """Events with keyed_values in the event table's form. The scene keeps events of one day apart."""
-    scene_id = "scene_id" if "scene_id" in events.columns else "bigint(NULL)"
     return events.select(
-        *named(labels="array(label)", aoi_id="aoi_id", datetime="event_date", keyed_values="keyed_values"),
-        *named(scene_id=scene_id, label="label", event_year="year(event_date)"),
+        F.array("label").alias("labels"),
+        "aoi_id",
+        F.col("event_date").alias("datetime"),
+        "keyed_values",
+        _optional(events, "scene_id", "bigint"),
+        "label",
+        F.year("event_date").alias("event_year"),
     )
 
 
 def feed_documents(records: DataFrame) -> DataFrame:
     """Stored events as one JSON document each, in a ``value`` column beside the label."""
-    document = """concat('{"labels":', to_json(labels), ',"aoi_id":', aoi_id,
-                         ',"datetime":"', datetime, '","keyed_values":', keyed_values, '}')"""
-    return records.select(*named(value=document), "label")
+    layout = '{"labels":%s,"aoi_id":%s,"datetime":"%s","keyed_values":%s}'
+    document = F.format_string(layout, F.to_json("labels"), "aoi_id", F.col("datetime").cast("string"), "keyed_values")
+    return records.select(document.alias("value"), "label")
 
 
 def feed_summary(documents: DataFrame) -> DataFrame:
     """Per label and year of feed documents: events, areas and the range of their main values."""
     values = ", ".join(f"{key}: double" for key in MAIN_VALUE_KEYS)
-    event = f"from_json(value, 'aoi_id bigint, datetime date, keyed_values struct<{values}>')"
-    main_value = f"coalesce({', '.join(f'event.keyed_values.{key}' for key in MAIN_VALUE_KEYS)})"
+    event = F.from_json("value", f"aoi_id bigint, datetime date, keyed_values struct<{values}>")
+    amount = F.coalesce(*(f"event.keyed_values.{key}" for key in MAIN_VALUE_KEYS))
     return (
-        documents.select("label", *named(event=event))
-        .select("label", "event.aoi_id", *named(event_year="year(event.datetime)", amount=main_value))
-        .groupBy("label", "event_year")
+        documents.withColumn("event", event)
+        .groupBy("label", F.year("event.datetime").alias("event_year"))
         .agg(
-            *named(
-                n_events="count(*)",
-                n_areas="count(DISTINCT aoi_id)",
-                n_missing="count_if(amount IS NULL)",
-                min_value="min(amount)",
-                max_value="max(amount)",
-            )
+            F.count("*").alias("n_events"),
+            F.count_distinct("event.aoi_id").alias("n_areas"),
+            F.count_if(amount.isNull()).alias("n_missing"),
+            F.min(amount).alias("min_value"),
+            F.max(amount).alias("max_value"),
         )
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
+from rainshed.functions.columns import is_true
 from rainshed.functions.scores import is_wet_day
 from rainshed.operators.rain import reported_days
 
@@ -17,34 +18,31 @@ def yearly_extremes(rain_months: DataFrame) -> DataFrame:
     The only shuffle moves month rows; days are unpacked after it. A day without a value ends both a
     dry spell and a five-day sum.
     """
-    by_year = rain_months.select("*", *named(obs_year="year(month_start)")).repartition("aoi_id", "obs_year")
-    in_order = "OVER (PARTITION BY aoi_id, obs_year ORDER BY obs_date)"
+    area_year, day = ["aoi_id", "obs_year"], F.col("obs_date")
+    in_order = Window.partitionBy(*area_year).orderBy(day)
 
-    def unbroken_since(days: int) -> str:
-        return f"lag(obs_date, {days}) {in_order} = obs_date - {days}"
+    def unbroken_since(days: int) -> Column:
+        return is_true(F.lag(day, days).over(in_order) == F.date_sub(day, days))
 
-    running_sum = " + ".join(f"lag(tp, {days}) {in_order}" for days in range(HEAVY_RAIN_DAYS))
-    last_break = f"max(CASE WHEN wet THEN obs_date WHEN follows IS NOT TRUE THEN obs_date - 1 END) {in_order}"
+    running_sum = sum(F.lag("tp", days).over(in_order) for days in range(HEAVY_RAIN_DAYS))
+    spell_break = F.when(F.col("wet"), day).when(~F.col("follows"), F.date_sub(day, 1))
     return (
-        reported_days(by_year)
+        reported_days(rain_months.withColumn("obs_year", F.year("month_start")).repartition(*area_year))
         .where("tp IS NOT NULL")
-        .select(
-            "*",
-            *named(
-                wet=is_wet_day("tp"),
-                follows=unbroken_since(1),
-                heavy=f"IF({unbroken_since(HEAVY_RAIN_DAYS - 1)}, {running_sum}, NULL)",
-            ),
+        .withColumns(
+            {
+                "wet": is_wet_day(F.col("tp")),
+                "follows": unbroken_since(1),
+                "heavy": F.when(unbroken_since(HEAVY_RAIN_DAYS - 1), running_sum),
+            }
         )
-        .select("*", *named(dry_days=f"datediff(obs_date, {last_break})"))
-        .groupBy("aoi_id", "obs_year")
+        .withColumn("dry_days", F.datediff(day, F.max(spell_break).over(in_order)))
+        .groupBy(*area_year)
         .agg(
-            *named(
-                n_days="count(*)",
-                wet_days="count_if(wet)",
-                longest_dry_spell="max(dry_days)",
-                max_1day="max(tp)",
-                max_5day="max(heavy)",
-            )
+            F.count("*").alias("n_days"),
+            F.count_if("wet").alias("wet_days"),
+            F.max("dry_days").alias("longest_dry_spell"),
+            F.max("tp").alias("max_1day"),
+            F.max("heavy").alias("max_5day"),
         )
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.numbers import comparable, weighted_mean
+from rainshed.functions.columns import first_met
+from rainshed.functions.numbers import comparable, mean_of_others, weighted_mean
 from rainshed.functions.scores import in_drought
 from rainshed.operators.areas import FARMLAND, assign_basins, has_label
 
@@ -16,19 +17,14 @@ def stress_stages(panel: DataFrame, areas: DataFrame) -> DataFrame:
     A lack of rain alone is a 'watch'. It is a 'warning' once the soil is drier than in the same month
     of the field's other years, and an 'alert' once the crops are less green than in those.
     """
-    same_month = "OVER (PARTITION BY aoi_id, month(month_start))"
-
-    def anomaly(value: str) -> str:
-        return f"{value} - try_divide(sum({value}) {same_month} - {value}, count({value}) {same_month} - 1)"
-
-    stage = f"""CASE WHEN {comparable("ndvi_anomaly")} < 0 THEN 'alert'
-                     WHEN {comparable("soil_anomaly")} < 0 THEN 'warning' ELSE 'watch' END"""
-    anomalies = named(soil_anomaly=anomaly("soil_moisture"), ndvi_anomaly=anomaly("ndvi"))
+    same_month = Window.partitionBy("aoi_id", F.month("month_start"))
+    soil, crops = (value - mean_of_others(value, same_month) for value in (F.col("soil_moisture"), F.col("ndvi")))
+    stages = {"alert": comparable(F.col("ndvi_anomaly")) < 0, "warning": comparable(F.col("soil_anomaly")) < 0}
     return (
         panel.join(areas.where(has_label(FARMLAND)), "aoi_id", "semi")
-        .select("aoi_id", "month_start", "spi", *anomalies)
-        .where(in_drought("spi"))
-        .select("*", *named(stage=stage))
+        .select("aoi_id", "month_start", "spi", soil.alias("soil_anomaly"), crops.alias("ndvi_anomaly"))
+        .where(in_drought(F.col("spi")))
+        .withColumn("stage", first_met(stages, otherwise="watch"))
     )
 
 
@@ -37,17 +33,16 @@ def basin_exposure(observed: DataFrame, shapes: DataFrame) -> DataFrame:
 
     A field counts in the smallest basin around it only.
     """
-    fields = assign_basins(shapes, "labels", "surface").where(f"{has_label(FARMLAND)} AND basin_id IS NOT NULL")
+    fields = assign_basins(shapes, "labels", "surface").where(has_label(FARMLAND) & F.isnotnull("basin_id"))
+    spi, surface = F.col("spi"), F.col("surface")
     return (
         observed.where("status = 'ok'")
         .join(fields, "aoi_id")
         .groupBy("basin_id", "month_start")
         .agg(
-            *named(
-                n_fields="count(*)",
-                n_dry_fields=f"count_if({in_drought('spi')})",
-                dry_surface_share=weighted_mean(f"double({in_drought('spi')})", "surface"),
-                mean_spi=weighted_mean("spi", "surface"),
-            )
+            F.count("*").alias("n_fields"),
+            F.count_if(in_drought(spi)).alias("n_dry_fields"),
+            weighted_mean(in_drought(spi).cast("double"), surface).alias("dry_surface_share"),
+            weighted_mean(spi, surface).alias("mean_spi"),
         )
     )

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of
-from rainshed.functions.numbers import NOISE, finite, total
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, total
 from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
 
-AREA_RUN = ["aoi_id", "init_date"]
-MONTHS_PER_RUN = 7
 # Members travel packed in groups of eight, with one row per place, run, group and step.
 MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"))
+AREA_RUN = ["aoi_id", "init_date"]
+MONTHS_PER_RUN = 7
 # Two weighted means of the same values can differ by this share, as cells are summed in any order.
-SUMMATION_ERROR = "1e-14D"
-_MONTH_RANK = "row_number() OVER (PARTITION BY aoi_id, init_date ORDER BY valid_month)"
+SUMMATION_ERROR = 1e-14
 
 
 def cell_steps(forecast_grid: DataFrame) -> DataFrame:
     """Pack the members of the grid. Steps before the start of a run mean nothing."""
-    member = named(
-        member_group=f"floor(member_no / {MEMBERS.width})", slot=f"pmod(member_no, {MEMBERS.width})", value=finite("tp")
-    )
-    return MEMBERS.pack(forecast_grid.where("step_days >= 0").select("*", *member))
+    member = F.col("member_no")
+    grouped = forecast_grid.where("step_days >= 0").withColumn("member_group", F.floor(member / MEMBERS.width))
+    return MEMBERS.pack(grouped, F.pmod(member, MEMBERS.width), finite(F.col("tp")))
 
 
 def member_increments(cumulative: DataFrame) -> DataFrame:
@@ -34,42 +33,44 @@ def member_increments(cumulative: DataFrame) -> DataFrame:
     members are stored. The result is partitioned by area and run, a group no larger than members
     times steps, so the steps that follow need no further shuffle.
     """
-    group = "PARTITION BY aoi_id, init_date, member_group"
-    earlier = f"OVER ({group} ORDER BY step_days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # The look back must pass over absent steps but stop at a missing total, so that one is NaN for a moment.
-    stored = "IF(getbit(reported, {slot}) = 1, coalesce({value}, double('NaN')), NULL)"
-    growth = MEMBERS.per_slot(f"nanvl({{value}} - coalesce(last({stored}, true) {earlier}, 0D), NULL)")
-    at_rest = MEMBERS.slots_where(f"abs(growth[{{slot}}]) <= {SUMMATION_ERROR} * abs({{value}})")
+    series = Window.partitionBy(*AREA_RUN, "member_group")
+    earlier_steps = series.orderBy("step_days").rowsBetween(Window.unboundedPreceding, -1)
+    reported, growth = F.col("reported"), F.col("growth")
+
+    def growth_of(slot: int, so_far: Column) -> Column:
+        # The look back must pass over absent steps but stop at a missing total, so that one is NaN for a moment.
+        stored = F.when(has_bit(reported, slot), F.coalesce(so_far, F.lit(math.nan)))
+        return F.nanvl(so_far - or_zero(F.last(stored, ignorenulls=True).over(earlier_steps)), F.lit(None))
+
+    def bit_if_at_rest(slot: int, so_far: Column) -> Column:
+        return F.when(F.abs(growth[slot]) <= SUMMATION_ERROR * F.abs(so_far), 1 << slot).otherwise(0)
+
+    at_rest = sum(bit_if_at_rest(*member) for member in enumerate(MEMBERS.slots))
     steps = (
         cumulative.repartition(*AREA_RUN)
-        .select("*", *named(growth=growth))
+        .withColumn("growth", F.array(*(growth_of(*member) for member in enumerate(MEMBERS.slots))))
         .where("step_days > 0")
-        .select(
-            "aoi_id",
-            *MEMBERS.key,
-            "reported",
-            *named(by_member="growth", moving=f"bit_or(reported & ~{at_rest}) OVER ({group})"),
-        )
+        .withColumns({MEMBERS.values: growth, "moving": F.bit_or(reported - at_rest).over(series)})
     )
     return MEMBERS.unpack(steps, "increment").select(
         *AREA_RUN,
-        *named(member_no=f"int(member_group * {MEMBERS.width} + slot)"),
+        (F.col("member_group") * MEMBERS.width + F.col("slot")).cast("int").alias("member_no"),
         "step_days",
         "increment",
-        *named(valid_date=f"date_add(init_date, {EARLY_DAYS} + step_days)", dropped="getbit(moving, slot) = 0"),
+        F.date_add("init_date", EARLY_DAYS + F.col("step_days")).alias("valid_date"),
+        (~has_bit(F.col("moving"), F.col("slot"))).alias("dropped"),
     )
 
 
 def audit_members(increments: DataFrame) -> DataFrame:
     """Per area, run and member: its steps, gaps, falling totals and whether it is dropped."""
+    increment = F.col("increment")
     return increments.groupBy(*AREA_RUN, "member_no").agg(
-        *named(
-            n_steps="count(*)",
-            n_missing="count_if(increment IS NULL)",
-            n_negative=f"count_if(increment < -{NOISE})",
-            total_tp=total("increment"),
-            dropped="bool_and(dropped)",
-        )
+        F.count("*").alias("n_steps"),
+        F.count_if(increment.isNull()).alias("n_missing"),
+        F.count_if(increment < -NOISE).alias("n_negative"),
+        total(increment).alias("total_tp"),
+        F.bool_and("dropped").alias("dropped"),
     )
 
 
@@ -78,23 +79,27 @@ def ensemble_mean(increments: DataFrame) -> DataFrame:
     return (
         increments.where("NOT dropped")
         .groupBy(*AREA_RUN, "step_days", "valid_date")
-        .agg(*named(tp="avg(increment)", n_members="count(increment)"))
+        .agg(F.avg("increment").alias("tp"), F.count("increment").alias("n_members"))
     )
 
 
+def _month_rank() -> Column:
+    return F.row_number().over(Window.partitionBy(*AREA_RUN).orderBy("valid_month")).alias("month_rank")
+
+
 def run_months(increments: DataFrame) -> DataFrame:
     """Total the ensemble mean by valid month, and rank the months that a run has steps in from 1."""
     return (
         ensemble_mean(increments)
-        .groupBy(*AREA_RUN, *named(valid_month=month_of("valid_date")))
-        .agg(*named(tp=total("tp"), n_steps="count(tp)"))
-        .select(*AREA_RUN, *named(month_rank=_MONTH_RANK), "valid_month", "tp", "n_steps")
+        .groupBy(*AREA_RUN, F.trunc("valid_date", "month").alias("valid_month"))
+        .agg(total(F.col("tp")).alias("tp"), F.count("tp").alias("n_steps"))
+        .select(*AREA_RUN, _month_rank(), "valid_month", "tp", "n_steps")
     )
 
 
 def first_months(months: DataFrame) -> DataFrame:
     """Keep each run's first seven months; an eighth would hold only a few days."""
-    return months.where(f"month_rank <= {MONTHS_PER_RUN}").drop("n_steps")
+    return months.where(F.col("month_rank") <= MONTHS_PER_RUN).drop("n_steps")
 
 
 def member_totals(increments: DataFrame) -> DataFrame:
@@ -102,32 +107,37 @@ def member_totals(increments: DataFrame) -> DataFrame:
 
     Every increment is counted once for its step and once for its member, so one pass gives both.
     """
-    month = [*AREA_RUN, "valid_month"]
+    month, by_step, rain = [*AREA_RUN, "valid_month"], F.col("by_step"), F.col("rain")
+    both_ways = F.stack(F.lit(2), F.lit(True), "step_days", F.lit(False), "member_no").alias("by_step", "which")
     return (
         increments.where("NOT dropped")
-        .select("*", *named(valid_month=month_of("valid_date")))
-        .selectExpr(*month, "increment", "stack(2, true, step_days, false, member_no) AS (by_step, which)")
+        .withColumn("valid_month", F.trunc("valid_date", "month"))
+        .select(*month, "increment", both_ways)
         .groupBy(*month, "by_step", "which")
-        .agg(*named(rain="IF(by_step, avg(increment), sum(increment))"))
+        .agg(F.when(by_step, F.avg("increment")).otherwise(F.sum("increment")).alias("rain"))
         .groupBy(*month)
-        .agg(*named(tp=total("IF(by_step, rain, NULL)"), totals="sort_array(collect_list(IF(by_step, NULL, rain)))"))
-        .select("*", *named(month_rank=_MONTH_RANK))
+        .agg(
+            total(F.when(by_step, rain)).alias("tp"),
+            F.sort_array(F.collect_list(F.when(~by_step, rain))).alias("totals"),
+        )
+        .select("*", _month_rank())
         .transform(first_months)
     )
 
 
 def dry_odds(totals_with_normals: DataFrame) -> DataFrame:
     """The spread of the members' totals in each forecast month, and the share below ``tp_mean``."""
-    n_dry = f"size(filter(totals, member_tp -> tp_mean - member_tp > {NOISE}))"
+    totals, normal = F.col("totals"), F.col("tp_mean")
+    n_members = F.size(totals)
+    n_dry = F.size(F.filter(totals, lambda rain: normal - rain > NOISE))
+    lower_middle, upper_middle = (F.get(totals, (rank / 2).cast("int")) for rank in (n_members - 1, n_members))
     return totals_with_normals.select(
         *AREA_RUN,
         "month_rank",
         "valid_month",
-        *named(
-            n_members="bigint(size(totals))",
-            tp_min="array_min(totals)",
-            tp_median="(get(totals, int((size(totals) - 1) DIV 2)) + get(totals, int(size(totals) DIV 2))) / 2",
-            tp_max="array_max(totals)",
-            dry_odds=f"IF(tp_mean IS NULL, NULL, try_divide({n_dry}, size(totals)))",
-        ),
+        n_members.cast("bigint").alias("n_members"),
+        F.array_min(totals).alias("tp_min"),
+        ((lower_middle + upper_middle) / 2).alias("tp_median"),
+        F.array_max(totals).alias("tp_max"),
+        F.when(normal.isNotNull(), F.try_divide(n_dry, n_members)).alias("dry_odds"),
     )

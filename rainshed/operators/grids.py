@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of
-from rainshed.functions.numbers import finite
+from rainshed.functions.numbers import bit, finite
 from rainshed.functions.scores import WET_DAY_MM
 
 # Quantile sketches are off by at most one rank in this many.
@@ -17,8 +16,12 @@ def clean_rain(rain_grid: DataFrame) -> DataFrame:
     """One row per cell and day, with null for non-finite rain and the ``n_copies`` that came in."""
     return (
         rain_grid.groupBy("cell_id", "tile_id", "obs_date")
-        .agg(*named(precip=f"max({finite('precip')})", published_at="min(published_at)", n_copies="count(*)"))
-        .select("*", *named(month_start=month_of("obs_date")))
+        .agg(
+            F.max(finite(F.col("precip"))).alias("precip"),
+            F.min("published_at").alias("published_at"),
+            F.count("*").alias("n_copies"),
+        )
+        .withColumn("month_start", F.trunc("obs_date", "month"))
     )
 
 
@@ -28,56 +31,55 @@ def rain_quality(clean: DataFrame) -> DataFrame:
     Cells are summed up first, and days are counted as bits, so a large tile is never one big group.
     """
     per_cell = clean.groupBy("tile_id", "month_start", "cell_id").agg(
-        *named(
-            n_rows="count(*)",
-            n_values="count(precip)",
-            n_copies="sum(n_copies)",
-            days="bit_or(shiftleft(1L, day(obs_date)))",
-            rain="sum(precip)",
-            peak="max(precip)",
-        )
+        F.count("*").alias("n_rows"),
+        F.count("precip").alias("n_values"),
+        F.sum("n_copies").alias("n_copies"),
+        F.bit_or(bit(F.day("obs_date"))).alias("days"),
+        F.sum("precip").alias("rain"),
+        F.max("precip").alias("peak"),
     )
+    n_rows, n_values = F.sum("n_rows"), F.sum("n_values")
     return per_cell.groupBy("tile_id", "month_start").agg(
-        *named(
-            n_rows="sum(n_rows)",
-            n_cells="count(*)",
-            n_days="bigint(bit_count(bit_or(days)))",
-            n_missing="sum(n_rows - n_values)",
-            n_repeats="sum(n_copies - n_rows)",
-            mean_precip="try_divide(sum(rain), sum(n_values))",
-            max_precip="max(peak)",
-        )
+        n_rows.alias("n_rows"),
+        F.count("*").alias("n_cells"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("n_days"),
+        (n_rows - n_values).alias("n_missing"),
+        (F.sum("n_copies") - n_rows).alias("n_repeats"),
+        F.try_divide(F.sum("rain"), n_values).alias("mean_precip"),
+        F.max("peak").alias("max_precip"),
     )
 
 
 def clean_forecasts(forecast_grid: DataFrame) -> DataFrame:
     """The forecast grid with null for non-finite totals."""
-    return forecast_grid.select("cell_id", "init_date", "member_no", "step_days", *named(tp=finite("tp")))
+    return forecast_grid.withColumn("tp", finite(F.col("tp")))
 
 
 def forecast_quality(clean: DataFrame) -> DataFrame:
     """Per run: its extent in cells, members and steps, and what is absent, missing or filled with zeros."""
     series = clean.groupBy("init_date", "cell_id", "member_no").agg(
-        *named(n_rows="count(*)", n_values="count(tp)", all_zero="bool_and(tp <=> 0D)")
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("tp")).alias("n_missing"),
+        F.bool_and(F.col("tp").eqNullSafe(0.0)).alias("all_zero"),
     )
     extent = series.groupBy("init_date").agg(
-        *named(
-            n_rows="sum(n_rows)",
-            n_cells="count(DISTINCT cell_id)",
-            n_members="count(DISTINCT member_no)",
-            n_missing="sum(n_rows - n_values)",
-            n_zero_series="count_if(all_zero)",
-        )
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("cell_id").alias("n_cells"),
+        F.count_distinct("member_no").alias("n_members"),
+        F.sum("n_missing").alias("n_missing"),
+        F.count_if("all_zero").alias("n_zero_series"),
+    )
+    steps = clean.groupBy("init_date").agg(
+        F.count_distinct("step_days").alias("n_steps"), F.max("step_days").alias("last_step")
     )
-    steps = clean.groupBy("init_date").agg(*named(n_steps="count(DISTINCT step_days)", last_step="max(step_days)"))
-    return extent.join(steps, "init_date").select(
+    return extent.join(steps, "init_date").selectExpr(
         "init_date",
         "n_rows",
         "n_cells",
         "n_members",
         "n_steps",
         "last_step",
-        *named(n_absent="n_cells * n_members * n_steps - n_rows"),
+        "n_cells * n_members * n_steps - n_rows AS n_absent",
         "n_missing",
         "n_zero_series",
     )
@@ -85,11 +87,12 @@ def forecast_quality(clean: DataFrame) -> DataFrame:
 
 def wet_day_quantiles(rain_grid: DataFrame) -> DataFrame:
     """Typical and heavy wet-day rain per tile and calendar month, from sketches merged across tasks."""
-    wet_days = rain_grid.where(f"precip >= {WET_DAY_MM} AND {finite('precip')} IS NOT NULL")
-    sketch = f"approx_percentile(precip, array(0.5D, 0.9D, 0.99D), {QUANTILE_ACCURACY})"
+    rain = F.col("precip")
+    sketch = F.percentile_approx(rain, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        wet_days.select("tile_id", "cell_id", "obs_date", "precip")
+        rain_grid.where((rain >= WET_DAY_MM) & finite(rain).isNotNull())
+        .select("tile_id", "cell_id", "obs_date", "precip")
         .distinct()
-        .groupBy("tile_id", *named(month_no="month(obs_date)"))
-        .agg(*named(n_values="count(*)", p50=f"{sketch}[0]", p90=f"{sketch}[1]", p99=f"{sketch}[2]"))
+        .groupBy("tile_id", F.month("obs_date").alias("month_no"))
+        .agg(F.count("*").alias("n_values"), sketch[0].alias("p50"), sketch[1].alias("p90"), sketch[2].alias("p99"))
     )

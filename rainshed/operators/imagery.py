@@ -6,13 +6,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
-from rainshed.functions.geometry import boxes_meet
-from rainshed.functions.spectra import IS_SEEN, NDVI
+from rainshed.functions.geometry import Box
+from rainshed.functions.numbers import or_zero
+from rainshed.functions.spectra import is_seen, vegetation_index
 from rainshed.operators import scenes
+from rainshed.operators.events import MOISTURE_LABEL, VEGETATION_LABEL, WATER_LABEL
 from rainshed.operators.patches import IMAGE, image_totals, narrow_to, pixels, usable_patches
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.scenes import Search
@@ -24,40 +26,52 @@ VEGETATION_PERIOD = Period.years(1981, 2021)
 MOISTURE_PERIOD = Period.years(2016, 2021)
 WATER_PERIOD = Period.years(2020, 2021)
 CONSTELLATIONS = tuple(scenes.WATER_SEARCHES)
+_EVENT = [*IMAGE, "event_date", "label"]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Product:
-    """How pixels become an event: what to count and sum per image, and SQL for the event's fields."""
+    """How pixels become an event: what to count and sum per image, and the event's fields from these."""
 
     label: str
-    counts: dict[str, str]
-    sums: dict[str, str]
-    amount: str
-    constellation: str
-
-
-VEGETATION = Product(
-    label="ndvi",
-    counts={"ndvi_pixels": f"{NDVI} IS NOT NULL"},
-    sums={"ndvi_sum": NDVI},
-    amount="coalesce(try_divide(ndvi_sum, ndvi_pixels), 0D)",
-    constellation="IF(contains(collection_name, 'sentinel-s2'), 'sentinel-2', platform)",
-)
-MOISTURE = Product(
-    label="soil_moisture",
-    counts={"moisture_pixels": "moisture IS NOT NULL"},
-    sums={"moisture_sum": "moisture"},
-    amount="try_divide(moisture_sum, moisture_pixels)",
-    constellation="string(NULL)",
-)
-WATER = Product(
-    label="water_extents",
-    counts={"seen_pixels": IS_SEEN, "water_pixels": f"{IS_SEEN} AND is_water"},
-    sums={},
-    amount="double(water_pixels)",
-    constellation=f"IF(collection_name = '{scenes.SENTINEL_2}', 'sentinel-2', 'landsat')",
-)
+    counts: dict[str, Column]
+    sums: dict[str, Column]
+    amount: Column
+    constellation: Column
+
+    @classmethod
+    def vegetation(cls) -> Product:
+        """The mean vegetation index; 0 if no pixel has one."""
+        is_sentinel = F.col("collection_name").contains("sentinel-s2")
+        return cls(
+            label=VEGETATION_LABEL,
+            counts={"ndvi_pixels": vegetation_index().isNotNull()},
+            sums={"ndvi_sum": vegetation_index()},
+            amount=or_zero(F.try_divide("ndvi_sum", "ndvi_pixels")),
+            constellation=F.when(is_sentinel, "sentinel-2").otherwise(F.col("platform")),
+        )
+
+    @classmethod
+    def moisture(cls) -> Product:
+        """The mean soil moisture; null if no pixel has one."""
+        return cls(
+            label=MOISTURE_LABEL,
+            counts={"moisture_pixels": F.isnotnull("moisture")},
+            sums={"moisture_sum": F.col("moisture")},
+            amount=F.try_divide("moisture_sum", "moisture_pixels"),
+            constellation=F.lit(None).cast("string"),
+        )
+
+    @classmethod
+    def water(cls) -> Product:
+        """The number of seen pixels that a predictor has called water."""
+        return cls(
+            label=WATER_LABEL,
+            counts={"seen_pixels": is_seen(), "water_pixels": is_seen() & F.col("is_water")},
+            sums={},
+            amount=F.col("water_pixels").cast("double"),
+            constellation=F.when(F.col("collection_name") == scenes.SENTINEL_2, "sentinel-2").otherwise("landsat"),
+        )
 
 
 def water_searches(constellations: Iterable[str]) -> tuple[Search, ...]:
@@ -116,7 +130,7 @@ class AreaImagery:
         found = [
             with_pixels.join(self._catalogue.where(scenes.matches_any(unlimited)), "scene_id")
             .join(self.boxes, "aoi_id")
-            .where(boxes_meet("box", "bbox"))
+            .where(Box.of("box").meets(Box.of("bbox")))
         ]
         for search in set(self._searches) - set(unlimited):
             hits = scenes.find_scenes(self.boxes, self._catalogue.where(search.matches()))
@@ -129,30 +143,28 @@ class AreaImagery:
     def obstacles(self) -> DataFrame:
         """Per area, the ``reason`` 'geometry' if it has no box to search with, or null."""
         boxed = self.areas.join(self.boxes, "aoi_id", "left")
-        return boxed.select("aoi_id", *named(reason="IF(box IS NULL, 'geometry', NULL)"))
+        return boxed.select("aoi_id", F.when(F.isnull("box"), "geometry").alias("reason"))
 
     def patches(self) -> DataFrame:
         """The images' patches, copies included, with the columns of ``images``."""
         return self._patches.join(self.images, IMAGE)
 
-    def totals(self, product: Product, unpack: Predictor = pixels) -> DataFrame:
-        """Each image with a product's counts and sums over the pixels that ``unpack`` gives."""
-        pixel_rows = unpack(narrow_to(self._patches, self.images))
-        return self.images.join(image_totals(pixel_rows, product.counts, product.sums), IMAGE)
-
     def ndvi_events(self) -> DataFrame:
-        """The mean vegetation index of each image; 0 if no pixel has one."""
-        fields = {"constellation": VEGETATION.constellation, "n_pixels": "ndvi_pixels"}
-        return self._events(VEGETATION, pixels, **fields, mean_value=VEGETATION.amount)
+        """The mean vegetation index of each image."""
+        events = self._events(Product.vegetation(), pixels)
+        return events.selectExpr(*_EVENT, "constellation", "ndvi_pixels AS n_pixels", "amount AS mean_value")
 
     def moisture_events(self) -> DataFrame:
-        """The mean soil moisture of each image; null if no pixel has one."""
-        return self._events(MOISTURE, pixels, n_pixels="moisture_pixels", mean_value=MOISTURE.amount)
+        """The mean soil moisture of each image."""
+        events = self._events(Product.moisture(), pixels)
+        return events.selectExpr(*_EVENT, "moisture_pixels AS n_pixels", "amount AS mean_value")
 
     def water_events(self, predictor: Predictor = PixelRule()) -> DataFrame:
         """The seen pixels of each image and how many of them the predictor calls water."""
-        counts = {name: name for name in WATER.counts}
-        return self._events(WATER, predictor, constellation=WATER.constellation, platform="platform", **counts)
+        events = self._events(Product.water(), predictor)
+        return events.select(*_EVENT, "constellation", "platform", "seen_pixels", "water_pixels")
 
-    def _events(self, product: Product, unpack: Predictor, **fields: str) -> DataFrame:
-        return self.totals(product, unpack).select(*IMAGE, "event_date", *named(label=f"'{product.label}'", **fields))
+    def _events(self, product: Product, unpack: Predictor) -> DataFrame:
+        totals = image_totals(unpack(narrow_to(self._patches, self.images)), product.counts, product.sums)
+        fields = {"label": F.lit(product.label), "constellation": product.constellation, "amount": product.amount}
+        return self.images.join(totals, IMAGE).withColumns(fields)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, named, quoted
+from rainshed.functions.columns import evaluate_once, first_unmet
 from rainshed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,34 +28,36 @@ def is_subscribed(message_type: str = SUBSCRIBED_TYPE) -> Column:
     return F.col("attributes.type").eqNullSafe(message_type)
 
 
+def _from_base64(text: Column) -> Column:
+    """The UTF-8 text that padded standard base64 spells, or null."""
+    is_base64 = (F.octet_length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
+    return F.when(is_base64, F.try_validate_utf8(F.unbase64(text).cast("string")))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``reason`` ('ok' or the first fault) and, if it is 'ok', payload, payload_kind and msg."""
-    is_base64 = r"length(encoded) % 4 = 0 AND encoded RLIKE r'^[A-Za-z0-9+/]*={0,2}\z'"
+    envelope, data, encoded, plain, content = map(F.col, ("envelope", "data", "encoded", "plain", "content"))
+    demands = {
+        "unparseable": envelope.isNotNull(),
+        "empty": ~F.to_json(envelope).isin(*_EMPTY_VALUES),
+        "format": doc.member(envelope, "message").isNotNull(),
+        "no_data": encoded.isNotNull(),
+        "payload": content.isNotNull(),
+    }
     decoded = evaluate_once(
         messages,
-        envelope=doc.parse_strict("body"),
-        data=doc.member("envelope", "message", "data"),
-        encoded=doc.as_string("data"),
-        plain=f"IF({is_base64}, try_validate_utf8(string(try_to_binary(encoded, 'base64'))), NULL)",
-        content=f"IF({doc.is_object('data')}, data, {doc.parse_strict('plain')})",
-        reason=doc.first_unmet(
-            {
-                "unparseable": "envelope IS NOT NULL",
-                "empty": f"data IS NOT NULL OR to_json(envelope) NOT IN ({quoted(_EMPTY_VALUES)})",
-                "format": f"{doc.member('envelope', 'message')} IS NOT NULL",
-                "no_data": "encoded IS NOT NULL OR content IS NOT NULL",
-                "payload": "content IS NOT NULL",
-            }
-        ),
+        envelope=doc.parse_strict(F.col("body")),
+        data=doc.member(envelope, "message", "data"),
+        encoded=doc.as_string(data),
+        plain=_from_base64(encoded),
+        content=F.when(doc.is_object(data), data).otherwise(doc.parse_strict(plain)),
     )
     return decoded.select(
         *messages.columns,
-        "reason",
-        *named(
-            payload="to_json(content)",
-            payload_kind=doc.kind_of("content"),
-            msg=doc.as_string(doc.member("content", "msg")),
-        ),
+        F.when(content.isNotNull(), "ok").otherwise(first_unmet(demands)).alias("reason"),
+        F.when(content.isNotNull(), F.coalesce(plain, F.to_json(content))).alias("payload"),
+        doc.kind_of(content).alias("payload_kind"),
+        doc.as_string(doc.member(content, "msg")).alias("msg"),
     )
 
 
@@ -79,7 +81,7 @@ def deliver(decoded: DataFrame, handler: Handler | None = None) -> DataFrame:
     since it would fail in the same way every time.
     """
     if handler is None:
-        return decoded.select("*", *named(attempts="1", error="string(NULL)"))
+        return decoded.withColumns({"attempts": F.lit(1), "error": F.lit(None).cast("string")})
 
     @F.arrow_udf("struct<attempts: int, error: string>")
     def attempt_all(payloads: pa.Array) -> pa.Array:
@@ -89,5 +91,5 @@ def deliver(decoded: DataFrame, handler: Handler | None = None) -> DataFrame:
     return (
         decoded.withColumn("outcome", attempt_all.asNondeterministic()("payload"))
         .select(*decoded.columns, "outcome.*")
-        .withColumn("reason", F.expr("IF(error IS NULL, reason, 'handler')"))
+        .withColumn("reason", F.when(F.isnull("error"), F.col("reason")).otherwise("handler"))
     )

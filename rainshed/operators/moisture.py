@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.numbers import finite
 from rainshed.functions.scores import is_wet_day
 from rainshed.operators.patches import IMAGE, distinct_patches, pixels
@@ -24,29 +23,27 @@ def retrieve_moisture(patches: DataFrame, orbit: str = "each") -> DataFrame:
     Roughness and terrain hardly change, so a pixel's lowest backscatter over its history stands for
     dry soil (0) and its highest for saturated soil (1). The viewing direction shifts the level:
     ``orbit`` is 'each' for one history per direction, 'all' for a common one, or the one direction
-    to use. Patches are shuffled whole, and a window holds one pixel's passes.
+    to use. A window holds the passes over one pixel.
     """
     if orbit not in ("each", "all", *ORBITS):
         raise ValueError(f"Unknown orbit '{orbit}'; choose each, all, {' or '.join(ORBITS)}.")
     if orbit in ORBITS:
         patches = patches.where(F.col("orbit_state") == orbit)
-    history = f"OVER (PARTITION BY aoi_id, y, x{', orbit_state' if orbit == 'each' else ''})"
+    history = Window.partitionBy("aoi_id", "y", "x", *(["orbit_state"] if orbit == "each" else []))
+    level = F.col("level")
+    dry, wet = F.min(level).over(history), F.max(level).over(history)
     return (
         pixels(distinct_patches(patches))
-        .select(*IMAGE, "event_date", "orbit_state", "y", "x", *named(level=finite("get(backscatter, position)")))
-        .where("level IS NOT NULL")
-        .select(
-            "*",
-            *named(n_passes=f"count(*) {history}", dry=f"min(level) {history}", wet=f"max(level) {history}"),
-        )
+        .withColumn("level", finite(F.get("backscatter", "position")))
+        .where(level.isNotNull())
         .select(
             *IMAGE,
             "event_date",
             "orbit_state",
             "y",
             "x",
-            "n_passes",
-            *named(relative_moisture=f"IF(wet - dry >= {MIN_SWING_DB}D, (level - dry) / (wet - dry), NULL)"),
+            F.count("*").over(history).alias("n_passes"),
+            F.when(wet - dry >= MIN_SWING_DB, (level - dry) / (wet - dry)).alias("relative_moisture"),
         )
     )
 
@@ -58,29 +55,18 @@ def with_preceding_rain(readings: DataFrame, rain_months: DataFrame) -> DataFram
     both the sums and the look back of any length. The calendar bounds the size of a window.
     """
     readings = materialize(readings)
-    dates = readings.select("aoi_id", "event_date").distinct()
-    rain = (
-        reported_days(rain_months.join(dates, "aoi_id", "semi"))
-        .where("tp IS NOT NULL")
-        .select("aoi_id", "tp", *named(event_date="obs_date"))
-    )
-
-    def before(days: int | str) -> str:
-        return f"OVER (PARTITION BY aoi_id ORDER BY event_date RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    area_day, tp, day = ["aoi_id", "event_date"], F.col("tp"), F.col("event_date")
+    dates = readings.select(*area_day).distinct()
+    rain = reported_days(rain_months.join(dates, "aoi_id", "semi")).where(tp.isNotNull())
+    days = rain.selectExpr("aoi_id", "obs_date AS event_date", "tp").unionByName(dates, allowMissingColumns=True)
 
-    last_wet_day = f"max(IF({is_wet_day('tp')}, event_date, NULL)) {before('UNBOUNDED')}"
-    history = (
-        rain.unionByName(dates, allowMissingColumns=True)
-        .select(
-            "*",
-            *named(
-                rain_7d=f"sum(tp) {before(7)}",
-                rain_30d=f"sum(tp) {before(30)}",
-                n_days_30d=f"count(tp) {before(30)}",
-                days_since_wet=f"datediff(event_date, {last_wet_day})",
-            ),
-        )
-        .where("tp IS NULL")
-        .drop("tp")
-    )
-    return readings.join(history, ["aoi_id", "event_date"]).select(*readings.columns, *history.columns[2:])
+    calendar = Window.partitionBy("aoi_id").orderBy(F.unix_date(day))
+    week, month, ever = (calendar.rangeBetween(start, -1) for start in (-7, -30, Window.unboundedPreceding))
+    figures = {
+        "rain_7d": F.sum(tp).over(week),
+        "rain_30d": F.sum(tp).over(month),
+        "n_days_30d": F.count(tp).over(month),
+        "days_since_wet": F.datediff(day, F.max(F.when(is_wet_day(tp), day)).over(ever)),
+    }
+    history = days.withColumns(figures).where(tp.isNull())
+    return readings.join(history, area_day).select(*readings.columns, *figures)

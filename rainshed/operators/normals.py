@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from rainshed.functions.columns import named
 from rainshed.functions.dates import Period
-from rainshed.functions.numbers import NOISE, sample_std
+from rainshed.functions.numbers import denoised
 
 RAIN_BASELINE = Period.years(1981, 2019)
 FORECAST_BASELINE = Period.years(1993, 2019)
+_MONTH_KEY = ["aoi_id", "month_no"]
 _LEAD_KEY = ["aoi_id", "init_month", "month_rank"]
 
 
-def rain_normals(
-    monthly: DataFrame, baseline: Period = RAIN_BASELINE, series: Sequence[str] = ("aoi_id",)
-) -> DataFrame:
-    """Statistics of each series' monthly totals per calendar month. A group holds one total a year."""
+def rain_normals(monthly: DataFrame, baseline: Period = RAIN_BASELINE) -> DataFrame:
+    """Statistics of each area's monthly totals per calendar month. A group holds one total a year."""
     return (
         monthly.where(baseline.meets_month("month_start"))
-        .groupBy(*series, *named(month_no="month(month_start)"))
+        .groupBy("aoi_id", F.month("month_start").alias("month_no"))
         .agg(
-            *named(
-                n_years="count(*)",
-                tp_mean="avg(tp)",
-                tp_std=sample_std("tp"),
-                tp_median="median(tp)",
-                tp_max="max(tp)",
-                tp_min="min(tp)",
-            )
+            F.count("*").alias("n_years"),
+            F.avg("tp").alias("tp_mean"),
+            denoised(F.stddev_samp("tp")).alias("tp_std"),
+            F.median("tp").alias("tp_median"),
+            F.max("tp").alias("tp_max"),
+            F.min("tp").alias("tp_min"),
         )
     )
 
@@ -39,64 +34,58 @@ def forecast_normals(forecast_months: DataFrame, baseline: Period = FORECAST_BAS
     """Statistics of each area's forecast totals per calendar month of the run's start and month rank."""
     return (
         forecast_months.where(baseline.holds("init_date"))
-        .groupBy("aoi_id", *named(init_month="month(init_date)"), "month_rank")
+        .groupBy("aoi_id", F.month("init_date").alias("init_month"), "month_rank")
         .agg(
-            *named(
-                n_runs="count(*)",
-                tp_mean="avg(tp)",
-                tp_std=sample_std("tp"),
-                tp_min="min(tp)",
-                tp_max="max(tp)",
-            )
+            F.count("*").alias("n_runs"),
+            F.avg("tp").alias("tp_mean"),
+            denoised(F.stddev_samp("tp")).alias("tp_std"),
+            F.min("tp").alias("tp_min"),
+            F.max("tp").alias("tp_max"),
         )
     )
 
 
-def with_rain_normals(
-    rows: DataFrame, normals: DataFrame, day: str = "month_start", series: Sequence[str] = ("aoi_id",)
-) -> DataFrame:
+def with_rain_normals(rows: DataFrame, normals: DataFrame, day: str = "month_start") -> DataFrame:
     """Add tp_mean and tp_std for the calendar month of ``day``; null where the baseline has none."""
-    key = [*series, "month_no"]
-    keyed = rows.select("*", *named(month_no=f"month({day})"))
-    return keyed.join(normals.select(*key, "tp_mean", "tp_std"), key, "left").drop("month_no")
+    keyed = rows.withColumn("month_no", F.month(day))
+    return keyed.join(normals.select(*_MONTH_KEY, "tp_mean", "tp_std"), _MONTH_KEY, "left").drop("month_no")
 
 
 def with_forecast_normals(forecast_months: DataFrame, normals: DataFrame) -> DataFrame:
     """Add tp_mean and tp_std for the run's start month and the month rank; null where there is none."""
-    keyed = forecast_months.select("*", *named(init_month="month(init_date)"))
+    keyed = forecast_months.withColumn("init_month", F.month("init_date"))
     return keyed.join(normals.select(*_LEAD_KEY, "tp_mean", "tp_std"), _LEAD_KEY, "left").drop("init_month")
 
 
-def with_own_normals(rows: DataFrame, peers: Sequence[str], in_baseline: str) -> DataFrame:
+def with_own_normals(rows: DataFrame, peers: WindowSpec, in_baseline: Column) -> DataFrame:
     """Add tp_mean and tp_std over the baseline rows among each row's peers, with no table and no join.
 
     Peers share a place and a calendar month, so a window holds about one row a year.
     """
-    usual, window = f"IF({in_baseline}, tp, NULL)", f"OVER (PARTITION BY {', '.join(peers)})"
-    compared = rows.select("*", *named(tp_mean=f"avg({usual}) {window}", spread=f"stddev_samp({usual}) {window}"))
-    return compared.select(*rows.columns, "tp_mean", *named(tp_std=f"IF(spread < {NOISE}, 0D, spread)"))
+    usual = F.when(in_baseline, F.col("tp"))
+    compared = rows.withColumns({"tp_mean": F.avg(usual).over(peers), "tp_std": F.stddev_samp(usual).over(peers)})
+    return compared.withColumn("tp_std", denoised(F.col("tp_std")))
 
 
 def with_own_forecast_normals(forecast_months: DataFrame, baseline: Period = FORECAST_BASELINE) -> DataFrame:
     """Add tp_mean and tp_std as ``with_forecast_normals`` does, from the baseline runs among the rows."""
-    peers = ["aoi_id", "month(init_date)", "month_rank"]
+    peers = Window.partitionBy("aoi_id", F.month("init_date"), "month_rank")
     return with_own_normals(forecast_months, peers, baseline.holds("init_date"))
 
 
 def mean_daily_rain(monthly: DataFrame, baseline: Period = RAIN_BASELINE) -> DataFrame:
     """Per area, the ``observed_mean`` over all days that have a value."""
     in_baseline = monthly.where(baseline.meets_month("month_start"))
-    return in_baseline.groupBy("aoi_id").agg(*named(observed_mean="try_divide(sum(tp), sum(n_days))"))
+    return in_baseline.groupBy("aoi_id").agg(F.try_divide(F.sum("tp"), F.sum("n_days")).alias("observed_mean"))
 
 
 def mean_step_rain(run_months: DataFrame, baseline: Period = RAIN_BASELINE) -> DataFrame:
     """Per area, the ``forecast_mean`` over all stored steps, however many days each one spans."""
     in_baseline = run_months.where(baseline.holds("init_date"))
-    return in_baseline.groupBy("aoi_id").agg(*named(forecast_mean="try_divide(sum(tp), sum(n_steps))"))
+    return in_baseline.groupBy("aoi_id").agg(F.try_divide(F.sum("tp"), F.sum("n_steps")).alias("forecast_mean"))
 
 
 def observed_to_forecast(area_ids: DataFrame, observed: DataFrame, forecast: DataFrame) -> DataFrame:
     """Per area, with or without data, both means and their ``ratio``."""
     means = area_ids.join(observed, "aoi_id", "left").join(forecast, "aoi_id", "left")
-    ratio = f"IF(abs(forecast_mean) > {NOISE}, observed_mean / forecast_mean, NULL)"
-    return means.select("*", *named(ratio=ratio))
+    return means.withColumn("ratio", F.try_divide("observed_mean", denoised(F.col("forecast_mean"))))

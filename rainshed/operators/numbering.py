@@ -5,34 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.session import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1: each range of the order is numbered on its own, after the earlier ranges."""
-    ranges = materialize(rows.repartitionByRange(*order).select("*", *named(range_no="spark_partition_id()")))
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=0)
-    earlier = f"array({', '.join(f'{start}L' for start in starts)})[range_no]"
-    position = f"{earlier} + row_number() OVER (PARTITION BY range_no ORDER BY {', '.join(order)})"
-    return ranges.select(*rows.columns, *named(**{name: position}))
+    earlier = F.get(F.lit(list(starts)), "range_no").cast("bigint")
+    position = earlier + F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
+    return ranges.select(*rows.columns, position.alias(name))
 
 
-def number_within(
-    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], name: str
-) -> DataFrame:
+def number_within(rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 by ``section``, a coarse form of the order, and then ``order``.
 
     A task sorts one section at a time, so a huge group is spread over as many tasks as it has sections.
     """
-    keys = ", ".join(group)
-    earlier = (
-        rows.groupBy(*group, section)
-        .agg(*named(size="count(*)"))
-        .select(*group, section, *named(earlier=f"sum(size) OVER (PARTITION BY {keys} ORDER BY {section}) - size"))
-    )
-    position = f"earlier + row_number() OVER (PARTITION BY {keys}, {section} ORDER BY {', '.join(order)})"
-    return rows.join(earlier, [*group, section]).select(*rows.columns, *named(**{name: position}))
+    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy(section)) - F.col("count")
+    starts = rows.groupBy(*group, section).count().select(*group, section, earlier.alias("earlier"))
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy(*group, section).orderBy(*order))
+    return rows.join(starts, [*group, section]).select(*rows.columns, position.alias(name))

@@ -10,11 +10,13 @@ sort handles one row in place of many.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import let, named
-from rainshed.functions.numbers import weighted_mean
+from rainshed.functions.columns import let
+from rainshed.functions.numbers import bit, has_bit, weighted_mean
 
 # As one generated method, the sums of more slots than this run for many seconds before the JVM compiles them.
 MAX_FUSED_SLOTS = 16
@@ -28,27 +30,30 @@ class Packing:
     width: int
     key: tuple[str, ...]
 
-    def per_slot(self, template: str) -> str:
-        """SQL: an array of the template for each slot, with ``{slot}`` and its ``{value}`` filled in."""
-        return f"array({', '.join(self._for_slots(template))})"
-
-    def slots_where(self, template: str) -> str:
-        """SQL: the bit set of the slots for which such a template is true."""
-        return f"({' | '.join(self._for_slots(f'IF({template}, shiftleft(1, {{slot}}), 0)'))})"
-
-    def pack(self, rows: DataFrame, **slot_sets: str) -> DataFrame:
-        """Pack cells' rows by their ``slot`` and ``value``. Each keyword adds the bit set of a condition."""
-        bit_sets = {
-            name: f"bit_or(IF({condition}, shiftleft(1, slot), 0))"
-            for name, condition in {"reported": "true", **slot_sets}.items()
-        }
-        values = {self.values: self.per_slot("max(value) FILTER (WHERE slot = {slot})")}
-        return rows.groupBy("cell_id", *self.key).agg(*named(**values, **bit_sets))
+    @cached_property
+    def slots(self) -> list[Column]:
+        """The value in each slot of a packed row."""
+        return [F.get(self.values, slot) for slot in range(self.width)]
+
+    def pack(self, rows: DataFrame, slot: Column, value: Column, **slot_sets: Column) -> DataFrame:
+        """Pack the rows of grid cells. Each keyword adds the bit set of the slots that meet its condition."""
+        # Unlike when(), FILTER leaves the other slots' buffers untouched.
+        values = F.array(*(F.expr(f"max(value) FILTER (WHERE slot = {each})") for each in range(self.width)))
+        own_bit = bit(F.col("slot"))
+        return (
+            rows.withColumns({"slot": slot, "value": value})
+            .groupBy("cell_id", *self.key)
+            .agg(
+                values.alias(self.values),
+                F.bit_or(own_bit).alias("reported"),
+                *(F.bit_or(F.when(test, own_bit).otherwise(0)).alias(name) for name, test in slot_sets.items()),
+            )
+        )
 
     def merge(self, parts: DataFrame) -> DataFrame:
         """Combine cells' packed rows that each hold some of the slots."""
-        values = {self.values: self.per_slot("max({value})")}
-        return parts.groupBy("cell_id", *self.key).agg(*named(**values, reported="bit_or(reported)"))
+        values = F.array(*map(F.max, self.slots)).alias(self.values)
+        return parts.groupBy("cell_id", *self.key).agg(values, F.bit_or("reported").alias("reported"))
 
     def area_means(self, covered: DataFrame) -> DataFrame:
         """Reduce cells' packed rows with an aoi_id and weight to packed rows per area.
@@ -56,23 +61,21 @@ class Packing:
         Each slot is the weighted mean of the cells that have a value in it, and ``cell_counts`` tells
         how many those were. The sums combine map-side, so a giant basin is never one large group.
         """
-        means = self._for_slots(weighted_mean("{value}", "weight"))
-        if self.width > MAX_FUSED_SLOTS:
-            # One lambda is enough to keep the aggregate out of whole-stage code generation.
-            means[0] = weighted_mean(f"get({self.values}, 0)", let("share", "weight", "share"))
-        return covered.groupBy("aoi_id", *self.key).agg(
-            *named(
-                **{self.values: f"array({', '.join(means)})"},
-                cell_counts=self.per_slot("count({value})"),
-                reported="bit_or(reported)",
-            )
-        )
+        return covered.groupBy("aoi_id", *self.key).agg(*self._means)
 
     def unpack(self, packed: DataFrame, name: str) -> DataFrame:
         """One row per reported ``slot``, with its value in the column ``name``."""
-        return packed.selectExpr("*", f"posexplode({self.values}) AS (slot, {name})").where(
-            "getbit(reported, slot) = 1"
-        )
+        slots = packed.select("*", F.posexplode(self.values).alias("slot", name))
+        return slots.where(has_bit(F.col("reported"), F.col("slot")))
 
-    def _for_slots(self, template: str) -> list[str]:
-        return [template.format(slot=slot, value=f"get({self.values}, {slot})") for slot in range(self.width)]
+    @cached_property
+    def _means(self) -> list[Column]:
+        weights = [F.col("weight")] * self.width
+        if self.width > MAX_FUSED_SLOTS:
+            # One lambda is enough to keep the aggregate out of whole-stage code generation.
+            weights[0] = let(weights[0], lambda weight: weight)
+        return [
+            F.array(*map(weighted_mean, self.slots, weights)).alias(self.values),
+            F.array(*map(F.count, self.slots)).alias("cell_counts"),
+            F.bit_or("reported").alias("reported"),
+        ]

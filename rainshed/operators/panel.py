@@ -3,34 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of
 from rainshed.functions.numbers import weighted_mean
 
 
 def month_panel(observed: DataFrame, ndvi: DataFrame, moisture: DataFrame, water: DataFrame | None = None) -> DataFrame:
     """One row per area and month that any product has: a union and one aggregate, not three outer joins."""
-
-    def dated(events: DataFrame, **values: str) -> DataFrame:
-        return events.select("aoi_id", "scene_id", *named(month_start=month_of("event_date"), **values))
-
-    rows = observed.select("aoi_id", "month_start", "tp", "spi", *named(water_pixels="bigint(NULL)"))
+    scene = ["aoi_id", "scene_id", F.trunc("event_date", "month").alias("month_start")]
     products = [
-        dated(ndvi, ndvi="mean_value", n_pixels="n_pixels"),
-        dated(moisture, soil_moisture="mean_value", n_pixels="n_pixels"),
+        ndvi.select(*scene, "n_pixels", F.col("mean_value").alias("ndvi")),
+        moisture.select(*scene, "n_pixels", F.col("mean_value").alias("soil_moisture")),
     ]
     if water is not None:
-        products.append(dated(water, water_pixels="water_pixels"))
+        products.append(water.select(*scene, "water_pixels"))
+    rows = observed.select("aoi_id", "month_start", "tp", "spi", F.lit(None).cast("bigint").alias("water_pixels"))
     for events in products:
         rows = rows.unionByName(events, allowMissingColumns=True)
     return rows.groupBy("aoi_id", "month_start").agg(
-        *named(
-            tp="max(tp)",
-            spi="max(spi)",
-            ndvi=weighted_mean("ndvi", "n_pixels"),
-            soil_moisture=weighted_mean("soil_moisture", "n_pixels"),
-            water_pixels="max(water_pixels)",
-            n_scenes="count(DISTINCT scene_id)",
-        )
+        F.max("tp").alias("tp"),
+        F.max("spi").alias("spi"),
+        weighted_mean(F.col("ndvi"), F.col("n_pixels")).alias("ndvi"),
+        weighted_mean(F.col("soil_moisture"), F.col("n_pixels")).alias("soil_moisture"),
+        F.max("water_pixels").alias("water_pixels"),
+        F.count_distinct("scene_id").alias("n_scenes"),
     )

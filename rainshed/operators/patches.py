@@ -8,37 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.numbers import finite
+from rainshed.functions.spectra import BANDS
 
 FULL_RESOLUTION_M = 10
 IMAGE = ["aoi_id", "scene_id"]
 PATCH = [*IMAGE, "patch_row", "patch_col"]
 # Up to this many image keys, 16 bytes each, are sent to every task to skip unwanted patches.
 MAX_BROADCAST_IMAGES = 1_000_000
-_PIXEL_VALUES = {
-    "green": "int(get(green, position))",
-    "red": "int(get(red, position))",
-    "nir": "int(get(nir, position))",
-    "moisture": finite("double(get(moisture, position))"),
-}
 
 
 def full_resolution(scene_patches: DataFrame) -> DataFrame:
     """The patches that are not previews."""
-    return scene_patches.where(f"resolution_m = {FULL_RESOLUTION_M}")
+    return scene_patches.where(F.col("resolution_m") == FULL_RESOLUTION_M)
 
 
 def with_extent(patches: DataFrame) -> DataFrame:
     """Add how many of a patch's rows and columns lie within its image: ``n_rows`` and ``n_columns``."""
+    size = F.col("patch_size")
 
-    def within(index: str, length: str) -> str:
-        return f"IF({index} < 0, 0, int(greatest(least({length} - bigint({index}) * patch_size, patch_size), 0)))"
+    def within(index: str, length: str) -> Column:
+        left_over = F.least(F.col(length) - F.col(index).cast("bigint") * size, size)
+        return F.when((F.col(index) >= 0) & (left_over > 0), left_over).otherwise(0).cast("int")
 
-    return patches.select("*", *named(n_rows=within("patch_row", "height"), n_columns=within("patch_col", "width")))
+    return patches.withColumns({"n_rows": within("patch_row", "height"), "n_columns": within("patch_col", "width")})
 
 
 def usable_patches(scene_patches: DataFrame) -> DataFrame:
@@ -51,8 +47,8 @@ def distinct_patches(patches: DataFrame) -> DataFrame:
 
     Spark drops copies before the shuffle here too, and unlike ``dropDuplicates`` it never unpacks a list.
     """
-    copy_no = f"row_number() OVER (PARTITION BY {', '.join(PATCH)} ORDER BY n_rows)"
-    return patches.select("*", *named(copy_no=copy_no)).where("copy_no = 1").drop("copy_no")
+    copy_no = F.row_number().over(Window.partitionBy(*PATCH).orderBy("n_rows"))
+    return patches.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def by_ground(patches: DataFrame) -> DataFrame:
@@ -61,35 +57,36 @@ def by_ground(patches: DataFrame) -> DataFrame:
     return patches.hint("rebalance", *ground).sortWithinPartitions(*ground)
 
 
-def cropped(values: str) -> str:
-    """SQL: a patch's list without its padding, line by line."""
-    line = f"slice({values}, line_no * patch_size + 1, n_columns)"
-    return f"flatten(transform(array_repeat(0, n_rows), (unused, line_no) -> {line}))"
+def cropped(values: str) -> Column:
+    """A patch's list without its padding, line by line."""
+
+    def line(_: Column, line_no: Column) -> Column:
+        return F.slice(values, line_no * F.col("patch_size") + 1, F.col("n_columns"))
+
+    return F.flatten(F.transform(F.array_repeat(F.lit(0), F.col("n_rows")), line))
 
 
 def pixels(patches: DataFrame) -> DataFrame:
-    """One row per pixel within the image: its ``position`` in the lists, ``y``, ``x`` and band values.
+    """One row per pixel within the image: its ``position`` in the lists, ``y``, ``x`` and its own values.
 
     Padding is never generated, so a small field in a large patch costs only its own pixels, which
-    ``pixel_no`` counts from 0.
+    ``pixel_no`` counts from 0. ``line_no`` and ``column_no`` give the place within the patch.
     """
-    values = {band: sql for band, sql in _PIXEL_VALUES.items() if band in patches.columns}
+    size, line_no, column_no = F.col("patch_size"), F.col("line_no"), F.col("column_no")
+    values = {band: F.get(band, "position").cast("int") for band in BANDS}
+    values["moisture"] = finite(F.get("moisture", "position").cast("double"))
+    place = {"y": F.col("patch_row") * size + line_no, "x": F.col("patch_col") * size + column_no}
     return (
-        patches.select("*", *named(pixel_no="explode(sequence(0, n_rows * n_columns - 1))"))
-        .select("*", *named(line_no="int(pixel_no DIV n_columns)", column_no="pixel_no % n_columns"))
-        .select("*", *named(position="line_no * patch_size + column_no"))
-        .select(
-            *(column for column in patches.columns if column not in values),
-            "pixel_no",
-            "position",
-            *named(y="patch_row * patch_size + line_no", x="patch_col * patch_size + column_no", **values),
-        )
+        patches.withColumn("pixel_no", F.explode(F.sequence(F.lit(0), F.col("n_rows") * F.col("n_columns") - 1)))
+        .selectExpr("*", "int(pixel_no DIV n_columns) AS line_no", "pixel_no % n_columns AS column_no")
+        .withColumns({"position": line_no * size + column_no, **place})
+        .withColumns({name: value for name, value in values.items() if name in patches.columns})
     )
 
 
 def mosaic(scene_patches: DataFrame) -> DataFrame:
     """Every image, reassembled and cropped, as one row per pixel."""
-    return pixels(distinct_patches(usable_patches(scene_patches))).select(*PATCH, "y", "x", *_PIXEL_VALUES)
+    return pixels(distinct_patches(usable_patches(scene_patches))).select(*PATCH, "y", "x", *BANDS, "moisture")
 
 
 def narrow_to(patches: DataFrame, images: DataFrame) -> DataFrame:
@@ -98,21 +95,14 @@ def narrow_to(patches: DataFrame, images: DataFrame) -> DataFrame:
     return patches.join(F.broadcast(keys), IMAGE, "semi") if keys.count() <= MAX_BROADCAST_IMAGES else patches
 
 
-def image_totals(pixel_rows: DataFrame, counts: Mapping[str, str], sums: Mapping[str, str]) -> DataFrame:
+def image_totals(pixel_rows: DataFrame, counts: Mapping[str, Column], sums: Mapping[str, Column]) -> DataFrame:
     """Per image, count the pixels that meet conditions and sum pixel values, copies of a patch once.
 
     Copies are equal, so a patch's totals are divided by the number of times its first pixel came.
     """
+    n_copies = F.count_if(F.col("position") == 0)
     per_patch = pixel_rows.groupBy(*PATCH).agg(
-        *named(
-            n_copies="count_if(position = 0)",
-            **{name: f"count_if({condition})" for name, condition in counts.items()},
-            **{name: f"sum({value})" for name, value in sums.items()},
-        )
-    )
-    return per_patch.groupBy(*IMAGE).agg(
-        *named(
-            **{name: f"sum({name} DIV n_copies)" for name in counts},
-            **{name: f"sum({name} / n_copies)" for name in sums},
-        )
+        *((F.count_if(condition) / n_copies).cast("bigint").alias(name) for name, condition in counts.items()),
+        *((F.sum(value) / n_copies).alias(name) for name, value in sums.items()),
     )
+    return per_patch.groupBy(*IMAGE).agg(*(F.sum(name).alias(name) for name in (*counts, *sums)))

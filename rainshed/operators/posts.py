@@ -4,44 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, let, named
+from rainshed.functions.columns import evaluate_once, first_unmet, let
 from rainshed.functions.dates import iso_date
+from rainshed.functions.numbers import or_zero
 from rainshed.operators.events import MAIN_VALUE_KEYS
 
 # Sketches with 2**14 registers estimate distinct counts to within about 0.8 percent.
 SKETCH_BITS = 14
 # Later posts win; the rest breaks ties.
 POSTING_ORDER = ("posted_at", "post_id", "event_no")
-_EVENT_FIELDS = ["labels", "aoi_id", "event_date", "amount", "keyed_values"]
-
-
-def _read_event(element: str) -> str:
-    """SQL: a struct of an event's fields, each null where the element breaks the event model."""
-    labels, area, values = (doc.member(element, name) for name in ("labels", "aoi_id", "keyed_values"))
-    digits = let("text", doc.as_string(area), "IF(text RLIKE '[^0-9]', NULL, try_cast(text AS bigint))")
-    one_or_many = let("text", doc.as_string(labels), f"IF(text IS NULL, {doc.as_strings(labels)}, array(text))")
-    amounts = ", ".join(doc.as_number(doc.member(element, "keyed_values", key)) for key in MAIN_VALUE_KEYS)
-    return f"""named_struct(
-        'is_object', {doc.is_object(element)},
-        'labels', {one_or_many},
-        'aoi_id', coalesce({doc.as_integer(area)}, {digits}),
-        'event_date', {let('text', doc.as_string(doc.member(element, 'datetime')), iso_date('text'))},
-        'amount', coalesce({amounts}),
-        'keyed_values', IF({doc.is_object(values)}, to_json({values}), NULL))"""
-
-
-_FIRST_FAULT = doc.first_unmet(
-    {
-        "event": "event.is_object",
-        "labels": "event.labels IS NOT NULL",
-        "aoi_id": "event.aoi_id IS NOT NULL",
-        "datetime": "event.event_date IS NOT NULL",
-        "keyed_values": "event.keyed_values IS NOT NULL",
-    }
-)
+# The members of an event, in the order in which they are checked.
+EVENT_MEMBERS = ("labels", "aoi_id", "datetime", "keyed_values")
+
+
+def _read_event(sent: Column) -> Column:
+    """An event's members in one form, each null where it breaks the event model; null if it is no object."""
+    one_label = let(doc.as_string(sent["labels"]), lambda text: F.when(text.isNotNull(), F.array(text)))
+    digits = let(doc.as_string(sent["aoi_id"]), lambda text: F.when(~text.rlike("[^0-9]"), text.try_cast("bigint")))
+    members = F.struct(
+        F.coalesce(doc.as_strings(sent["labels"]), one_label).alias("labels"),
+        F.coalesce(doc.as_integer(sent["aoi_id"]), digits).alias("aoi_id"),
+        let(doc.as_string(sent["datetime"]), iso_date).alias("datetime"),
+        F.when(doc.is_object(sent["keyed_values"]), sent["keyed_values"]).alias("keyed_values"),
+    )
+    return F.when(sent.isNotNull(), members)
+
+
+def _first_fault(event: Column) -> Column:
+    return first_unmet({"event": event.isNotNull(), **{name: event[name].isNotNull() for name in EVENT_MEMBERS}})
+
+
+def _fields(event: Column) -> list[Column]:
+    values = event["keyed_values"]
+    return [
+        event["labels"].alias("labels"),
+        event["aoi_id"].alias("aoi_id"),
+        event["datetime"].alias("event_date"),
+        F.coalesce(*(doc.as_number(doc.member(values, key)) for key in MAIN_VALUE_KEYS)).alias("amount"),
+        F.to_json(values).alias("keyed_values"),
+    ]
 
 
 def check_posts(posts: DataFrame) -> DataFrame:
@@ -49,35 +54,29 @@ def check_posts(posts: DataFrame) -> DataFrame:
 
     A post is checked within its own row, so accepting all of its events or none takes no shuffle.
     """
+    sent = doc.parse_strict(F.col("body"), f"array<{doc.object_with(*EVENT_MEMBERS)}>")
     checked = evaluate_once(
-        posts,
-        events=f"transform({doc.as_array(doc.parse_strict('body'))}, sent -> {_read_event('sent')})",
-        faults=f"array_remove(transform(events, event -> {_FIRST_FAULT}), 'ok')",
+        posts, events=F.transform(sent, _read_event), faults=F.array_remove(F.transform("events", _first_fault), "ok")
     )
     return checked.select(
         *posts.columns,
         "events",
-        *named(
-            status="IF(array_size(faults) = 0, 'created', 'rejected')",
-            first_fault="IF(events IS NULL, 'body', get(faults, 0))",
-            n_events="bigint(coalesce(array_size(events), 0))",
-            n_invalid="bigint(coalesce(array_size(faults), 0))",
-        ),
+        F.when(F.array_size("faults") == 0, "created").otherwise("rejected").alias("status"),
+        F.when(F.isnull("events"), "body").otherwise(F.get("faults", 0)).alias("first_fault"),
+        or_zero(F.array_size("events")).cast("bigint").alias("n_events"),
+        or_zero(F.array_size("faults")).cast("bigint").alias("n_invalid"),
     )
 
 
 def judged_events(checked: DataFrame) -> DataFrame:
     """One row per element of every post with its ``reason``; a bad body gives one row with event_no 0."""
+    event, position = F.col("event"), F.col("position")
     return (
         checked.where("events IS NULL OR n_events > 0")
-        .selectExpr("post_id", "posexplode_outer(events) AS (position, event)")
-        .select("*", *named(reason=f"IF(position IS NULL, 'body', {_FIRST_FAULT})"))
-        .select(
-            "post_id",
-            *named(event_no="coalesce(position + 1, 0)"),
-            "reason",
-            *named(**{field: f"IF(reason = 'ok', event.{field}, NULL)" for field in _EVENT_FIELDS}),
-        )
+        .select("post_id", F.posexplode_outer("events").alias("position", "event"))
+        .withColumn("reason", F.when(position.isNull(), "body").otherwise(_first_fault(event)))
+        .withColumn("event", F.when(F.col("reason") == "ok", event))
+        .select("post_id", or_zero(position + 1).alias("event_no"), "reason", *_fields(event))
     )
 
 
@@ -85,14 +84,15 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     """The events of the posts in which nothing is wrong."""
     return (
         checked.where("status = 'created'")
-        .selectExpr("post_id", "posted_at", "posexplode(events) AS (position, event)")
-        .selectExpr("post_id", "posted_at", "position + 1 AS event_no", *(f"event.{name}" for name in _EVENT_FIELDS))
+        .select("post_id", "posted_at", F.posexplode("events").alias("position", "event"))
+        .select("post_id", "posted_at", (F.col("position") + 1).alias("event_no"), *_fields(F.col("event")))
     )
 
 
 def per_label(events: DataFrame) -> DataFrame:
     """Each event once under each of its distinct labels, with ``n_events`` 1 for later folding."""
-    return events.select("*", *named(label="explode(array_distinct(labels))", n_events="1L")).drop("labels")
+    labelled = events.withColumn("label", F.explode(F.array_distinct("labels"))).drop("labels")
+    return labelled.withColumn("n_events", F.lit(1).cast("bigint"))
 
 
 def keep_newest(events: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -101,8 +101,8 @@ def keep_newest(events: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     The result has the form of the input, so stored results and new events fold in any order.
     """
     others = [column for column in events.columns if column not in (*key, "n_events")]
-    newest = f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))"
-    folded = events.groupBy(*key).agg(*named(newest=newest, n_events="sum(n_events)"))
+    newest = F.max_by(F.struct(*others), F.struct(*order))
+    folded = events.groupBy(*key).agg(newest.alias("newest"), F.sum("n_events").alias("n_events"))
     return folded.select(*key, "newest.*", "n_events")
 
 
@@ -111,21 +111,17 @@ def estimate_coverage(labelled: DataFrame) -> DataFrame:
 
     The overall figures merge the yearly sketches instead of reading the events again.
     """
-    yearly = labelled.groupBy("label", *named(event_year="year(event_date)")).agg(
-        *named(
-            n_events="count(*)",
-            areas=f"hll_sketch_agg(aoi_id, {SKETCH_BITS})",
-            area_days=f"hll_sketch_agg(xxhash64(aoi_id, event_date), {SKETCH_BITS})",
-        )
+    yearly = labelled.groupBy("label", F.year("event_date").alias("event_year")).agg(
+        F.count("*").alias("n_events"),
+        F.hll_sketch_agg("aoi_id", SKETCH_BITS).alias("areas"),
+        F.hll_sketch_agg(F.xxhash64("aoi_id", "event_date"), SKETCH_BITS).alias("area_days"),
     )
     return (
-        yearly.select("*", *named(period_name="explode(array(lpad(string(event_year), 4, '0'), 'all'))"))
+        yearly.withColumn("period_name", F.explode(F.array(F.format_string("%04d", "event_year"), F.lit("all"))))
         .groupBy("label", "period_name")
         .agg(
-            *named(
-                n_events="sum(n_events)",
-                n_areas="hll_sketch_estimate(hll_union_agg(areas))",
-                n_area_days="hll_sketch_estimate(hll_union_agg(area_days))",
-            )
+            F.sum("n_events").alias("n_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("areas")).alias("n_areas"),
+            F.hll_sketch_estimate(F.hll_union_agg("area_days")).alias("n_area_days"),
         )
     )

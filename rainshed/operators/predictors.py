@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.spectra import GREEN_OVER_NIR
+from rainshed.functions.columns import is_true
+from rainshed.functions.spectra import BANDS, green_over_nir
 from rainshed.operators.patches import IMAGE, PATCH, distinct_patches, pixels
 from rainshed.session import ship_with_tasks
 
@@ -25,20 +25,20 @@ Predictor = Callable[[DataFrame], DataFrame]
 # Maps bands, each of shape (patches, size, size) with NaN where missing, to masks of that shape.
 PatchModel = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
-BANDS = ("green", "red", "nir")
 # A patch model gets about this many pixels per call, which bounds a task's memory.
 PIXELS_PER_CALL = 500_000
 _MASK_FIELDS = {"water": "array<boolean>", "water_pixels": "bigint", "changed_pixels": "bigint"}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PixelRule:
-    """A predictor that is a SQL condition on a pixel's green, red and nir. It stays in the JVM."""
+    """A predictor that is a condition on a pixel's green, red and nir; by default that green exceeds nir."""
 
-    condition: str = GREEN_OVER_NIR
+    condition: Column | None = None
 
     def __call__(self, patches: DataFrame) -> DataFrame:
-        return pixels(patches).select("*", *named(is_water=f"({self.condition}) IS TRUE"))
+        is_water = green_over_nir() if self.condition is None else is_true(self.condition)
+        return pixels(patches).withColumn("is_water", is_water)
 
 
 def neighbourhoods(images: np.ndarray, border: str = "constant") -> list[np.ndarray]:
@@ -109,7 +109,7 @@ class PatchPredictor:
         return patches.withColumn("mask", mask).select(*patches.columns, "mask.*")
 
     def __call__(self, patches: DataFrame) -> DataFrame:
-        return pixels(self.with_mask(patches)).select("*", *named(is_water="water[pixel_no]")).drop(*_MASK_FIELDS)
+        return pixels(self.with_mask(patches)).withColumn("is_water", F.get("water", "pixel_no")).drop(*_MASK_FIELDS)
 
 
 def cropped_masks(patches: DataFrame, model: PatchModel = majority_filter) -> DataFrame:
@@ -117,14 +117,14 @@ def cropped_masks(patches: DataFrame, model: PatchModel = majority_filter) -> Da
 
     Copies are dropped after the model has run, so only masks are shuffled.
     """
-    place = named(top="patch_row * patch_size", left="patch_col * patch_size", n_rows="n_rows", n_columns="n_columns")
-    return distinct_patches(PatchPredictor(model).with_mask(patches).select(*PATCH, *place, *_MASK_FIELDS))
+    place = ["patch_row * patch_size AS top", "patch_col * patch_size AS left", "n_rows", "n_columns"]
+    return distinct_patches(PatchPredictor(model).with_mask(patches).selectExpr(*PATCH, *place, *_MASK_FIELDS))
 
 
 def mask_totals(masks: DataFrame) -> DataFrame:
     """The pixel counts of cropped masks per image."""
     return masks.groupBy(*IMAGE).agg(
-        *named(
-            n_pixels="sum(n_rows * n_columns)", water_pixels="sum(water_pixels)", changed_pixels="sum(changed_pixels)"
-        )
+        F.sum(F.col("n_rows") * F.col("n_columns")).alias("n_pixels"),
+        F.sum("water_pixels").alias("water_pixels"),
+        F.sum("changed_pixels").alias("changed_pixels"),
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import evaluate_once, named, quoted
+from rainshed.functions.columns import evaluate_once
 from rainshed.functions.documents import as_number, as_object, parse_strict
 from rainshed.functions.numbers import finite
 
@@ -15,74 +16,75 @@ RAIN_PROPERTY, FORECAST_PROPERTY, RATIO_PROPERTY = BASELINE_PROPERTIES = ("CHIRP
 RAIN_STATISTICS = ("mean", "std", "median", "max", "min")
 FORECAST_STATISTICS = ("mean", "std", "min", "max")
 _DEEPEST_DOCUMENT = 3
-_MEMBERS = f"coalesce({as_object(parse_strict('properties'))}, map())"
 
 
-def _as_map(key: str, value: str) -> str:
-    """Aggregate: a map of the non-null values, or null if there are none."""
-    entries = f"collect_list(struct({key}, {value})) FILTER (WHERE {value} IS NOT NULL)"
-    return f"IF(size({entries}) = 0, NULL, map_from_entries({entries}))"
+def _members() -> Column:
+    """An area's properties as a map. Text that is no JSON object counts as empty."""
+    return F.coalesce(parse_strict(F.col("properties"), "map<string, variant>"), F.create_map())
 
 
-def _by_statistic(statistics: Sequence[str], key: str) -> str:
-    entries = ", ".join(f"'{name}', {_as_map(key, finite(f'tp_{name}'))}" for name in statistics)
-    return f"map_filter(map({entries}), (name, numbers) -> numbers IS NOT NULL)"
+def _map_of(values: Mapping[str, Column]) -> Column:
+    """A map of the values that are not null."""
+    everything = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    return F.map_filter(everything, lambda _, value: value.isNotNull())
+
+
+def _collect_map(key: Column, value: Column) -> Column:
+    """Aggregate: a map of the values that are not null, or null if there are none."""
+    entries = F.collect_list(F.when(value.isNotNull(), F.struct(key.cast("string"), value)))
+    return F.when(F.size(entries) > 0, F.map_from_entries(entries))
+
+
+def _by_statistic(statistics: Sequence[str], key: Column) -> Column:
+    return _map_of({name: _collect_map(key, finite(F.col(f"tp_{name}"))) for name in statistics})
 
 
 def rain_documents(normals: DataFrame) -> DataFrame:
     """Per area, its at most twelve climatology rows as a ``document``: statistic, then month."""
-    document = f"to_variant_object({_by_statistic(RAIN_STATISTICS, 'string(month_no)')})"
-    return normals.groupBy("aoi_id").agg(*named(document=document))
+    document = F.to_variant_object(_by_statistic(RAIN_STATISTICS, F.col("month_no")))
+    return normals.groupBy("aoi_id").agg(document.alias("document"))
 
 
 def forecast_documents(normals: DataFrame) -> DataFrame:
-    """Per area, its at most 84 climatology rows as a ``document``: start month, statistic, then rank."""
+    """Per area, its at most 84 climatology rows as a ``document``: start month, statistic, then rank as '1.0'."""
     return (
-        normals.groupBy("aoi_id", "init_month")
-        .agg(*named(statistics=_by_statistic(FORECAST_STATISTICS, "concat(month_rank, '.0')")))
+        normals.repartition("aoi_id")
+        .groupBy("aoi_id", "init_month")
+        .agg(_by_statistic(FORECAST_STATISTICS, F.col("month_rank").cast("double")).alias("statistics"))
         .groupBy("aoi_id")
-        .agg(*named(document=f"to_variant_object({_as_map('string(init_month)', 'statistics')})"))
+        .agg(F.to_variant_object(_collect_map(F.col("init_month"), F.col("statistics"))).alias("document"))
     )
 
 
 def ratio_documents(ratios: DataFrame) -> DataFrame:
     """Per area, its ratio as a ``document`` that is a bare number."""
-    return ratios.select("aoi_id", *named(document=f"CAST({finite('ratio')} AS variant)"))
+    return ratios.select("aoi_id", finite(F.col("ratio")).cast("variant").alias("document"))
 
 
 def replace_properties(areas: DataFrame, processed: DataFrame, documents: Mapping[str, DataFrame]) -> DataFrame:
     """Set the named properties of the processed areas and keep everything else.
 
     A processed area without a document loses the property, so stale content never survives.
-    Properties that are not a JSON object count as empty.
     """
-    merged = areas.join(processed.select("aoi_id", *named(is_processed="true")), "aoi_id", "left")
+    merged = areas.join(processed.select("aoi_id", F.lit(True).alias("is_processed")), "aoi_id", "left")
     for name, per_area in documents.items():
         merged = merged.join(per_area.withColumnRenamed("document", name), "aoi_id", "left")
-    others = f"map_filter({_MEMBERS}, (name, value) -> name NOT IN ({quoted(documents)}))"
-    entries = ", ".join(f"'{name}', {name}" for name in documents)
-    fresh = f"map_filter(map({entries}), (name, value) -> value IS NOT NULL)"
-    properties = f"IF(is_processed, to_json(map_concat({others}, {fresh})), properties) AS properties"
-    return merged.selectExpr(*(properties if column == "properties" else column for column in areas.columns))
+    others = F.map_filter(_members(), lambda name, _: ~name.isin(list(documents)))
+    replaced = F.to_json(F.map_concat(others, _map_of({name: F.col(name) for name in documents})))
+    properties = F.when(F.col("is_processed"), replaced).otherwise(F.col("properties"))
+    return merged.withColumn("properties", properties).select(*areas.columns)
 
 
 def flatten_properties(areas: DataFrame) -> DataFrame:
     """One row per number in the baseline documents, with its path, and one per other property."""
-    entries = (
-        evaluate_once(areas, members=_MEMBERS)
-        .selectExpr("aoi_id", "explode(members) AS (property, value)")
-        .selectExpr("*", f"property IN ({quoted(BASELINE_PROPERTIES)}) AS is_baseline", "string(NULL) AS path")
-    )
-    for _ in range(_DEEPEST_DOCUMENT):
-        entries = entries.selectExpr(
-            "*", f"explode_outer(IF(is_baseline, {as_object('value')}, NULL)) AS (name, nested)"
-        ).select(
-            "aoi_id",
-            "property",
-            "is_baseline",
-            *named(path="IF(name IS NULL, path, concat_ws('/', path, name))", value="coalesce(nested, value)"),
-        )
-    amount = f"IF(is_baseline, {as_number('value')}, NULL)"
-    return entries.where(f"NOT is_baseline OR {amount} IS NOT NULL").select(
-        "aoi_id", "property", *named(entry_path="coalesce(path, '')", amount=amount)
+    is_baseline, value = F.col("property").isin(*BASELINE_PROPERTIES), F.col("value")
+    entries = evaluate_once(areas, members=_members()).select("aoi_id", F.explode("members").alias("property", "value"))
+    keys = [f"key_{depth}" for depth in range(_DEEPEST_DOCUMENT)]
+    for key in keys:
+        inner = F.explode_outer(F.when(is_baseline, as_object(value))).alias(key, "inner")
+        entries = entries.select("*", inner).withColumn("value", F.coalesce("inner", value)).drop("inner")
+    return (
+        evaluate_once(entries, amount=F.when(is_baseline, as_number(value)))
+        .where(~is_baseline | F.isnotnull("amount"))
+        .select("aoi_id", "property", F.concat_ws("/", *keys).alias("entry_path"), "amount")
     )

@@ -6,61 +6,63 @@ each of the 31 days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of, utc_date
-from rainshed.functions.numbers import finite
+from rainshed.functions.dates import utc_date
+from rainshed.functions.numbers import array_sum, finite, has_bit
 from rainshed.operators.packing import Packing
 
+DAYS = Packing("daily", 31, ("month_start",))
 CELL_MONTH = ["cell_id", "month_start"]
 AREA_MONTH = ["aoi_id", "month_start"]
 # A forecast takes over after this many observed days of its first month.
 EARLY_DAYS = 12
 # A month closes at 00:00 UTC on this day of the next month.
 CLOSING_DAY = 10
-IS_LATE = f"({utc_date('published_at')} >= date_add(last_day(obs_date), {CLOSING_DAY}))"
-DAYS = Packing("daily", 31, ("month_start",))
 
 
-def sum_of_days(daily: str, first_day: str | int = 1, last_day: str | int = 31) -> str:
-    """SQL: the rain of a month row between two days of the month; 0 if none of them has a value."""
-    days = f"slice({daily}, {first_day}, greatest({last_day} - {first_day} + 1, 0))"
-    return f"coalesce(aggregate({days}, 0D, (so_far, rain) -> so_far + coalesce(rain, 0D)), 0D)"
+def is_late() -> Column:
+    """Whether a grid row was published after its month had closed."""
+    return utc_date(F.col("published_at")) >= F.date_add(F.last_day("obs_date"), CLOSING_DAY)
+
+
+def sum_of_days(daily: Column, first_day: Column | int, last_day: Column | int) -> Column:
+    """The rain of a month row between two days of the month; 0 if none of them has a value."""
+    return array_sum(F.slice(daily, first_day, F.greatest(F.lit(last_day - first_day + 1), F.lit(0))))
 
 
-def cell_months(rain_grid: DataFrame, **day_sets: str) -> DataFrame:
+def cell_months(rain_grid: DataFrame, **day_sets: Column) -> DataFrame:
     """Pack the grid into month rows. Each keyword adds a bit set of the days that meet its condition."""
-    day = named(month_start=month_of("obs_date"), slot="day(obs_date) - 1", value=finite("precip"))
-    return DAYS.pack(rain_grid.select("*", *day), **day_sets)
+    days = rain_grid.withColumn("month_start", F.trunc("obs_date", "month"))
+    return DAYS.pack(days, F.day("obs_date") - 1, finite(F.col("precip")), **day_sets)
 
 
 def without_days(months: DataFrame, day_set: str) -> DataFrame:
     """Cell month rows as they would be had the days in a bit set never been reported."""
-    daily = f"transform(daily, (rain, slot) -> IF(getbit({day_set}, slot) = 1, NULL, rain))"
-    remaining = months.select(*CELL_MONTH, *named(daily=daily, reported=f"reported & ~{day_set}"))
-    return remaining.where("reported != 0")
+    daily = F.transform("daily", lambda rain, slot: F.when(~has_bit(F.col(day_set), slot), rain))
+    reported = F.col("reported").bitwiseAND(F.bitwise_not(day_set))
+    return months.select(*CELL_MONTH, daily.alias("daily"), reported.alias("reported")).where("reported != 0")
 
 
 def reported_days(months: DataFrame) -> DataFrame:
     """Unpack month rows: one row per reported day, with its obs_date, tp and ``slot`` in the arrays."""
-    return DAYS.unpack(months, "tp").select("*", *named(obs_date="month_start + slot"))
+    return DAYS.unpack(months, "tp").withColumn("obs_date", F.date_add("month_start", "slot"))
 
 
 def daily_rain(months: DataFrame) -> DataFrame:
     """Each area's rain per reported day, and the number of cells behind it."""
-    return reported_days(months).select("aoi_id", "obs_date", "tp", *named(n_cells="cell_counts[slot]"))
+    return reported_days(months).select("aoi_id", "obs_date", "tp", F.get("cell_counts", "slot").alias("n_cells"))
 
 
 def monthly_totals(months: DataFrame, place: str = "aoi_id", *carried: str) -> DataFrame:
     """Total month rows: tp, first12_tp and the n_days that have a value. Gaps are not scaled up."""
+    daily = F.col("daily")
     return months.select(
         place,
         "month_start",
         *carried,
-        *named(
-            tp=sum_of_days("daily"),
-            first12_tp=sum_of_days("daily", last_day=EARLY_DAYS),
-            n_days="bigint(size(array_compact(daily)))",
-        ),
+        array_sum(daily).alias("tp"),
+        sum_of_days(daily, 1, EARLY_DAYS).alias("first12_tp"),
+        F.size(F.array_compact(daily)).cast("bigint").alias("n_days"),
     )

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import evaluate_once, named, quoted
-from rainshed.functions.dates import Period, iso_date, month_of
+from rainshed.functions.columns import choose, evaluate_once, first_unmet
+from rainshed.functions.dates import Period, iso_date
 from rainshed.functions.documents import is_object, parse_strict
 from rainshed.operators import scenes
-from rainshed.operators.areas import TAKES_RAIN
-from rainshed.operators.imagery import CONSTELLATIONS, MOISTURE, VEGETATION, WATER, Product
+from rainshed.operators.areas import takes_rain
+from rainshed.operators.imagery import CONSTELLATIONS, Product
 from rainshed.operators.patches import IMAGE, image_totals, narrow_to
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.operators.shapes import parse_shapes
@@ -22,7 +21,7 @@ from rainshed.operators.spi import OUTPUTS, SCORED_PERIOD
 from rainshed.session import materialize
 
 RAIN_FLOW = "precipitation"
-IMAGERY_FLOWS = {"ndvi": VEGETATION, "soil_moisture": MOISTURE, "water": WATER}
+IMAGERY_FLOWS = {"ndvi": Product.vegetation, "soil_moisture": Product.moisture, "water": Product.water}
 # What a request gets for the parameters that it leaves out.
 DEFAULT_PERIODS = {
     RAIN_FLOW: SCORED_PERIOD,
@@ -34,71 +33,65 @@ DEFAULT_CONSTELLATION = "sentinel-2"
 DEFAULT_COLLECTION = scenes.SENTINEL_2
 
 
-def _choose(column: str, options: Mapping[str, object]) -> str:
-    arms = (f"WHEN '{name}' THEN {'NULL' if sql is None else sql}" for name, sql in options.items())
-    return f"CASE {column} {' '.join(arms)} END"
+def _day(text: str, defaults: dict[str, date]) -> Column:
+    """A request's date, or its flow's default if it gives none; null if the text is no date."""
+    return F.when(F.isnull(text), choose(F.col("flow_name"), defaults)).otherwise(iso_date(F.col(text)))
 
 
-def _search_columns() -> dict[str, str]:
-    """SQL for the collection and settings of each request's scene search."""
-
-    def of_water(setting: Callable[[scenes.Search], object]) -> str:
-        return _choose("chosen", {name: setting(search) for name, search in scenes.WATER_SEARCHES.items()})
-
-    water = {
-        "min_cloud": of_water(lambda search: search.min_cloud),
-        "max_cloud": of_water(lambda search: search.max_cloud),
-        "platforms": of_water(lambda search: search.platforms and f"array({quoted(search.platforms)})"),
+def _search_columns() -> dict[str, Column]:
+    """The collection and settings of each request's scene search."""
+    flow, constellation, searches = F.col("flow_name"), F.col("constellation"), scenes.WATER_SEARCHES.items()
+    collections = {
+        "ndvi": F.col("data_collection"),
+        "soil_moisture": scenes.RADAR_SEARCH.collection,
+        "water": choose(constellation, {name: search.collection for name, search in searches}),
     }
-    collection = {
-        "ndvi": f"coalesce(data_collection, '{DEFAULT_COLLECTION}')",
-        "soil_moisture": quoted([scenes.RADAR_SEARCH.collection]),
-        "water": of_water(lambda search: quoted([search.collection])),
+    of_water = {
+        "min_cloud": choose(constellation, {name: search.min_cloud for name, search in searches}),
+        "max_cloud": choose(constellation, {name: search.max_cloud for name, search in searches}),
+        "platforms": choose(constellation, {name: list(each.platforms) for name, each in searches if each.platforms}),
     }
     settings = {
-        name: _choose("flow_name", {"ndvi": from_params, "water": water.get(name)})
-        for name, from_params in scenes.search_settings("params").items()
+        name: choose(flow, {"ndvi": from_params, "water": of_water.get(name)})
+        for name, from_params in scenes.search_settings(F.col("params")).items()
     }
-    return {"collection_name": _choose("flow_name", collection), **settings}
+    return {"collection_name": choose(flow, collections), **settings}
 
 
 def plan_requests(run_requests: DataFrame, areas: DataFrame) -> DataFrame:
     """Each request with its ``status``: 'ok' or its first fault. Only sound ones get their parameters."""
-
-    def day(text: str, end: str) -> str:
-        defaults = {flow: f"DATE'{getattr(period, end)}'" for flow, period in DEFAULT_PERIODS.items()}
-        return f"IF({text} IS NULL, {_choose('flow_name', defaults)}, {iso_date(text)})"
-
-    status = f"""CASE WHEN flow_name NOT IN ({quoted(DEFAULT_PERIODS)}) THEN 'flow'
-        WHEN takes_rain IS NULL THEN 'area'
-        WHEN (start_day <= end_day) IS NOT TRUE THEN 'dates'
-        WHEN flow_name = '{RAIN_FLOW}' AND NOT takes_rain THEN 'label'
-        WHEN flow_name = 'water' AND chosen NOT IN ({quoted(CONSTELLATIONS)}) THEN 'constellation'
-        WHEN flow_name = 'ndvi' AND search_params IS NOT NULL AND NOT {is_object('params')} THEN 'search'
-        ELSE 'ok' END"""
+    flow = F.col("flow_name")
+    demands = {
+        "flow": flow.isin(*DEFAULT_PERIODS),
+        "area": F.isnotnull("takes_rain"),
+        "dates": F.col("start_day") <= F.col("end_day"),
+        "label": (flow != RAIN_FLOW) | F.col("takes_rain"),
+        "constellation": (flow != "water") | F.col("constellation").isin(*CONSTELLATIONS),
+        "search": (flow != "ndvi") | F.isnull("search_params") | is_object(F.col("params")),
+    }
+    filled = run_requests.fillna({"constellation": DEFAULT_CONSTELLATION, "data_collection": DEFAULT_COLLECTION})
     checked = evaluate_once(
-        run_requests.join(areas.select("aoi_id", *named(takes_rain=TAKES_RAIN)), "aoi_id", "left"),
-        params=parse_strict("search_params"),
-        chosen=f"coalesce(constellation, '{DEFAULT_CONSTELLATION}')",
-        start_day=day("start_date", "first"),
-        end_day=day("end_date", "last"),
-        status=status,
+        filled.join(areas.select("aoi_id", takes_rain().alias("takes_rain")), "aoi_id", "left"),
+        params=parse_strict(F.col("search_params")),
+        start_day=_day("start_date", {name: period.first for name, period in DEFAULT_PERIODS.items()}),
+        end_day=_day("end_date", {name: period.last for name, period in DEFAULT_PERIODS.items()}),
+        status=first_unmet(demands),
     )
     parameters = {
-        "first_date": "start_day",
-        "last_date": "end_day",
-        "outputs": f"coalesce(include_outputs, array({quoted(OUTPUTS)}))",
+        "first_date": F.col("start_day"),
+        "last_date": F.col("end_day"),
+        "outputs": F.coalesce("include_outputs", F.lit(list(OUTPUTS))),
         **_search_columns(),
     }
-    granted = {name: f"IF(status = 'ok', {sql}, NULL)" for name, sql in parameters.items()}
-    return checked.select("run_id", "flow_name", "aoi_id", "status", *named(**granted))
+    granted = (F.when(F.col("status") == "ok", value).alias(name) for name, value in parameters.items())
+    return checked.select("run_id", "flow_name", "aoi_id", "status", *granted)
 
 
 def refuse_unlisted(plan: DataFrame, listed: DataFrame) -> DataFrame:
     """Give the status 'unlisted' to sound requests whose area is not among the listed ones."""
-    marked = plan.join(listed.select("aoi_id", *named(is_listed="true")), "aoi_id", "left")
-    status = "IF(status = 'ok' AND is_listed IS NULL, 'unlisted', status)"
-    return marked.withColumn("status", F.expr(status)).drop("is_listed")
+    marked = plan.join(listed.select("aoi_id", F.lit(True).alias("is_listed")), "aoi_id", "left")
+    is_unlisted = (F.col("status") == "ok") & F.isnull("is_listed")
+    return marked.withColumn("status", F.when(is_unlisted, "unlisted").otherwise(F.col("status"))).drop("is_listed")
 
 
 def search_requests(plan: DataFrame, areas: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -107,50 +100,40 @@ def search_requests(plan: DataFrame, areas: DataFrame, catalogue: DataFrame) ->
     Each area is searched once, however many requests name it. A request then meets only the months
     of that result which its window touches.
     """
-    requests = materialize(plan.where(f"status = 'ok' AND flow_name IN ({quoted(IMAGERY_FLOWS)})"))
+    requests = materialize(plan.where((F.col("status") == "ok") & F.col("flow_name").isin(*IMAGERY_FLOWS)))
     boxes = scenes.area_boxes(parse_shapes(areas.join(requests.select("aoi_id").distinct(), "aoi_id")))
     found = materialize(
-        scenes.find_scenes(boxes, catalogue).select(
-            *IMAGE,
-            "collection_name",
-            "platform",
-            "cloud_cover",
-            "acquired_at",
-            "scene_date",
-            *named(scene_month=month_of("scene_date")),
-        )
+        scenes.find_scenes(boxes, catalogue)
+        .select(*IMAGE, "collection_name", "platform", "cloud_cover", "acquired_at", "scene_date")
+        .withColumn("scene_month", F.trunc("scene_date", "month"))
     )
     shelf = ["aoi_id", "collection_name", "scene_month"]
     hits = (
         salted_join(requests, "run_id", found.select(*shelf).distinct(), ["aoi_id", "collection_name"])
         .where("scene_month <= last_date AND last_day(scene_month) >= first_date")
         .join(found, shelf)
-        .where(f"scene_date BETWEEN first_date AND last_date AND {scenes.PASSES_SETTINGS}")
+        .where("scene_date BETWEEN first_date AND last_date")
+        .where(scenes.passes_settings())
     )
     return scenes.number_hits(hits, "run_id").where("max_items IS NULL OR hit_no <= max_items")
 
 
 def requested_scene_events(hits: DataFrame, patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:
     """The event of every hit that has pixels. Each image is reduced once for all requests and flows."""
+    flow, products = F.col("flow_name"), {name: product() for name, product in IMAGERY_FLOWS.items()}
     fetched = hits.join(patches.select(*IMAGE).distinct(), IMAGE)
     wanted = materialize(fetched.select("run_id", "flow_name", *IMAGE, "scene_date", "collection_name", "platform"))
     totals = image_totals(
         predictor(narrow_to(patches, wanted.select(*IMAGE).distinct())),
-        counts={name: sql for product in IMAGERY_FLOWS.values() for name, sql in product.counts.items()},
-        sums={name: sql for product in IMAGERY_FLOWS.values() for name, sql in product.sums.items()},
+        counts={name: test for product in products.values() for name, test in product.counts.items()},
+        sums={name: value for product in products.values() for name, value in product.sums.items()},
     )
-
-    def of_flow(field: Callable[[Product], str]) -> str:
-        return _choose("flow_name", {flow: field(product) for flow, product in IMAGERY_FLOWS.items()})
-
     return wanted.join(totals, IMAGE).select(
         "run_id",
         "scene_id",
         "aoi_id",
-        *named(
-            event_date="scene_date",
-            label=of_flow(lambda product: quoted([product.label])),
-            constellation=of_flow(lambda product: product.constellation),
-            amount=of_flow(lambda product: product.amount),
-        ),
+        F.col("scene_date").alias("event_date"),
+        choose(flow, {name: product.label for name, product in products.items()}).alias("label"),
+        choose(flow, {name: product.constellation for name, product in products.items()}).alias("constellation"),
+        choose(flow, {name: product.amount for name, product in products.items()}).alias("amount"),
     )

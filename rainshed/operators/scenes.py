@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import Period, month_of, utc_date
+from rainshed.functions.columns import any_of
+from rainshed.functions.dates import Period, utc_date
 from rainshed.functions.documents import as_array, as_integer, as_number, as_string, member
-from rainshed.functions.geometry import box_covers
+from rainshed.functions.geometry import Box
 from rainshed.functions.numbers import finite
 from rainshed.operators.numbering import number_within
 from rainshed.operators.spatial import join_boxes
@@ -27,21 +27,22 @@ SCENE_TILE_DEGREES = 1.0
 BACKLOG_MAX_CLOUD = 20
 
 
-def search_settings(params: str) -> dict[str, str]:
-    """SQL for each setting in VARIANT search parameters; null where it is absent or of the wrong type."""
-    platforms = as_array(member(params, "query", "platform", "in"))
+def search_settings(params: Column) -> dict[str, Column]:
+    """Each setting of a ``Search`` in VARIANT search parameters; null where it is absent or of the wrong type."""
+    cloud, max_items = member(params, "query", "eo:cloud_cover"), as_integer(member(params, "max_items"))
     return {
-        "min_cloud": as_number(member(params, "query", "eo:cloud_cover", "gte")),
-        "max_cloud": as_number(member(params, "query", "eo:cloud_cover", "lte")),
-        "platforms": f"transform({platforms}, name -> {as_string('name')})",
-        "max_items": f"nullif(greatest({as_integer(member(params, 'max_items'))}, -1L), -1L)",
+        "min_cloud": as_number(member(cloud, "gte")),
+        "max_cloud": as_number(member(cloud, "lte")),
+        "platforms": F.transform(as_array(member(params, "query", "platform", "in")), as_string),
+        "max_items": F.when(max_items >= 0, max_items),
     }
 
 
-# Whether a scene passes the settings of a search. A missing value fails any test on it.
-PASSES_SETTINGS = """((min_cloud IS NULL OR cloud_cover >= min_cloud)
-    AND (max_cloud IS NULL OR cloud_cover <= max_cloud)
-    AND (platforms IS NULL OR array_contains(platforms, platform)))"""
+def passes_settings() -> Column:
+    """Whether a scene passes the ``search_settings`` in its row. A missing value fails any test on it."""
+    cloud, least, most = F.col("cloud_cover"), F.col("min_cloud"), F.col("max_cloud")
+    is_clear = (least.isNull() | (cloud >= least)) & (most.isNull() | (cloud <= most))
+    return is_clear & (F.isnull("platforms") | F.array_contains("platforms", F.col("platform")))
 
 
 @dataclass(frozen=True)
@@ -78,10 +79,7 @@ class Search:
 
 def matches_any(searches: tuple[Search, ...]) -> Column:
     """Whether a catalogue row passes at least one search."""
-    test = F.lit(False)
-    for search in searches:
-        test |= search.matches()
-    return test
+    return any_of(search.matches() for search in searches)
 
 
 VEGETATION_SEARCHES = (Search(SENTINEL_2), Search(LANDSAT, min_cloud=0, max_cloud=10))
@@ -100,15 +98,14 @@ def catalogue(scenes: DataFrame, period: Period | None = None) -> DataFrame:
 
     A cloud cover of NaN becomes null; ``cloud_unrated`` marks the scenes that never had one, as radar.
     """
-    sound = " AND ".join(f"{finite(f'bbox.{axis}min')} <= {finite(f'bbox.{axis}max')}" for axis in "xy")
-    timed = scenes.where(period.holds_instant("acquired_at") if period else "acquired_at IS NOT NULL")
+    west, south, east, north = map(finite, Box.of("bbox"))
     return (
-        timed.where(sound)
-        .select("*", *named(cloud_unrated="cloud_cover IS NULL"))
-        .withColumn("cloud_cover", F.expr("nanvl(cloud_cover, NULL)"))
+        scenes.where(period.holds_instant("acquired_at") if period else F.isnotnull("acquired_at"))
+        .where((west <= east) & (south <= north))
+        .withColumns({"cloud_unrated": F.isnull("cloud_cover"), "cloud_cover": F.nanvl("cloud_cover", F.lit(None))})
         # A stream should remember only ids. In a batch, whole rows let later filters reach the scan.
         .dropDuplicates(["scene_id"] if scenes.isStreaming else None)
-        .select("*", *named(scene_date=utc_date("acquired_at")))
+        .withColumn("scene_date", utc_date(F.col("acquired_at")))
     )
 
 
@@ -124,50 +121,44 @@ def find_scenes(boxes: DataFrame, scenes: DataFrame) -> DataFrame:
 
 def number_hits(hits: DataFrame, search_key: str) -> DataFrame:
     """Add ``hit_no``, which counts each search's hits from 1 in the order they were acquired."""
-    dated = hits.withColumn("scene_month", F.expr(month_of("scene_date")))
+    dated = hits.withColumn("scene_month", F.trunc("scene_date", "month"))
     return number_within(dated, [search_key], "scene_month", ["acquired_at", "scene_id"], "hit_no")
 
 
 def clearest_per_month(boxes: DataFrame, scenes: DataFrame) -> DataFrame:
     """Per area and month, the least cloudy optical scene among those that cover the whole box."""
     optical = tuple(Search(collection, min_cloud=0, max_cloud=100) for collection in (SENTINEL_2, LANDSAT))
-    best = "min(struct(cloud_cover, acquired_at, scene_id))"
+    best = F.min(F.struct("cloud_cover", "acquired_at", "scene_id"))
     return (
         find_scenes(boxes, scenes.where(matches_any(optical)))
-        .where(box_covers("bbox", "box"))
-        .groupBy("aoi_id", *named(month_start=month_of("scene_date")))
-        .agg(*named(scene_id=f"{best}.scene_id", cloud_cover=f"{best}.cloud_cover", n_candidates="count(*)"))
+        .where(Box.of("bbox").covers(Box.of("box")))
+        .groupBy("aoi_id", F.trunc("scene_date", "month").alias("month_start"))
+        .agg(best.alias("best"), F.count("*").alias("n_candidates"))
+        .select("aoi_id", "month_start", "best.scene_id", "best.cloud_cover", "n_candidates")
     )
 
 
 def coverage(hits: DataFrame, fetched_images: DataFrame) -> DataFrame:
     """Per area and collection: how often scenes pass, the longest gap, and what is left to fetch."""
     series = ["aoi_id", "collection_name"]
+    is_worth_fetching = F.col("cloud_unrated") | F.col("cloud_cover").between(0, BACKLOG_MAX_CLOUD)
+    previous_date = F.lag("scene_date").over(Window.partitionBy(*series).orderBy("scene_date"))
     per_date = (
-        hits.join(fetched_images.select("*", *named(fetched="true")), ["aoi_id", "scene_id"], "left")
+        hits.join(fetched_images.withColumn("fetched", F.lit(True)), ["aoi_id", "scene_id"], "left")
         .groupBy(*series, "scene_date")
         .agg(
-            *named(
-                n_scenes="count(*)",
-                n_fetched="count(fetched)",
-                n_backlog=f"""count_if(fetched IS NULL
-                    AND (cloud_unrated OR cloud_cover BETWEEN 0 AND {BACKLOG_MAX_CLOUD}))""",
-            )
+            F.count("*").alias("n_scenes"),
+            F.count("fetched").alias("n_fetched"),
+            F.count_if(F.isnull("fetched") & is_worth_fetching).alias("n_backlog"),
         )
+        .withColumn("gap", F.datediff("scene_date", previous_date))
     )
-    previous_date = "lag(scene_date) OVER (PARTITION BY aoi_id, collection_name ORDER BY scene_date)"
-    return (
-        per_date.select("*", *named(gap=f"datediff(scene_date, {previous_date})"))
-        .groupBy(*series)
-        .agg(
-            *named(
-                n_scenes="sum(n_scenes)",
-                n_dates="count(*)",
-                first_date="min(scene_date)",
-                last_date="max(scene_date)",
-                longest_gap_days="max(gap)",
-                n_fetched="sum(n_fetched)",
-                n_backlog="sum(n_backlog)",
-            )
-        )
+    return per_date.groupBy(*series).agg(
+        F.sum("n_scenes").alias("n_scenes"),
+        F.count("*").alias("n_dates"),
+        F.min("scene_date").alias("first_date"),
+        F.max("scene_date").alias("last_date"),
+        F.max("gap").alias("longest_gap_days"),
+        F.sum("n_fetched").alias("n_fetched"),
+        F.sum("n_backlog").alias("n_backlog"),
     )

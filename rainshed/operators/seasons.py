@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.functions.numbers import comparable
 from rainshed.operators.rain import monthly_totals, reported_days
 
 # A year with fewer observed days than this could lack the very start or end of its rains.
 MIN_DAYS_PER_YEAR = 330
-_AREA_YEAR = "PARTITION BY aoi_id, year_start"
+_AREA_YEAR = ["aoi_id", "year_start"]
 
 
 def _by_rain_year(rain_months: DataFrame) -> DataFrame:
-    """Month rows with their year's start, rain and mean daily rain. An area's years begin in its driest month."""
-    usual = "avg(IF(n_days > 0, tp, NULL)) OVER (PARTITION BY aoi_id, month_no)"
-    driest = f"min(IF(usual IS NULL, NULL, struct({comparable('usual')}, month_no))) OVER (PARTITION BY aoi_id)"
+    """Month rows with their year's start, rain and observed days. An area's years begin in its driest month."""
+    month_no, year = F.month("month_start"), Window.partitionBy(*_AREA_YEAR)
+    usual = F.avg(F.when(F.col("n_days") > 0, F.col("tp"))).over(Window.partitionBy("aoi_id", month_no))
+    dryness = F.when(F.col("usual").isNotNull(), F.struct("usual", month_no))
+    driest = F.min_by(month_no, dryness).over(Window.partitionBy("aoi_id"))
     return (
         monthly_totals(rain_months, "aoi_id", "daily", "reported")
-        .select("*", *named(month_no="month(month_start)"))
         .repartition("aoi_id")
-        .select("*", *named(usual=usual))
-        .select("*", *named(year_start=f"add_months(month_start, -pmod(month_no - ({driest}).month_no, 12))"))
-        .select("*", *named(year_tp=f"sum(tp) OVER ({_AREA_YEAR})", year_days=f"sum(n_days) OVER ({_AREA_YEAR})"))
-        .where(f"year_days >= {MIN_DAYS_PER_YEAR}")
-        .select("*", *named(mean_tp="year_tp / year_days"))
+        .withColumn("usual", comparable(usual))
+        .withColumn("year_start", F.add_months("month_start", -F.pmod(month_no - driest, 12)))
+        .withColumns({"year_tp": F.sum("tp").over(year), "year_days": F.sum("n_days").over(year)})
+        .where(F.col("year_days") >= MIN_DAYS_PER_YEAR)
         .drop("tp")
     )
 
@@ -37,25 +37,24 @@ def rainy_seasons(rain_months: DataFrame) -> DataFrame:
     suits wet and dry climates alike. A year without any surplus has no season. The only shuffle
     moves month rows, and the calendar bounds the size of a window.
     """
-    so_far = f"OVER ({_AREA_YEAR} ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
-    eve = f"struct({comparable('surplus - (tp - mean_tp)')} AS surplus, obs_date, rain - tp AS rain)"
-    season = f"""min(struct({comparable("onset.surplus - surplus")} AS shortfall, obs_date AS end_date,
-                            onset.obs_date AS onset_date, rain - onset.rain AS season_tp))"""
+    so_far = Window.partitionBy(*_AREA_YEAR).orderBy("obs_date")
+    tp, rain, surplus = F.col("tp"), F.col("rain"), F.col("surplus")
+    anomaly = tp - F.col("year_tp") / F.col("year_days")
+    eve = F.struct(comparable(surplus - anomaly).alias("surplus"), "obs_date", (rain - tp).alias("rain"))
+    season_to_date = F.struct(
+        comparable(F.col("onset.surplus") - surplus).alias("shortfall"),
+        F.col("obs_date").alias("end_date"),
+        F.col("onset.obs_date").alias("onset_date"),
+        (rain - F.col("onset.rain")).alias("season_tp"),
+    )
+    length = (F.datediff("season.end_date", "season.onset_date") + 1).alias("length_days")
     return (
         reported_days(_by_rain_year(rain_months))
-        .where("tp IS NOT NULL")
-        .select("*", *named(rain=f"sum(tp) {so_far}", surplus=f"sum(tp - mean_tp) {so_far}"))
-        .select("*", *named(onset=f"min({eve}) {so_far}"))
-        .groupBy("aoi_id", "year_start")
-        .agg(*named(season=season, year_tp="max(year_tp)"))
+        .where(tp.isNotNull())
+        .withColumns({"rain": F.sum(tp).over(so_far), "surplus": F.sum(anomaly).over(so_far)})
+        .withColumn("onset", F.min(eve).over(so_far))
+        .groupBy(*_AREA_YEAR)
+        .agg(F.min(season_to_date).alias("season"), F.max("year_tp").alias("year_tp"))
         .where("season.shortfall < 0")
-        .select(
-            "aoi_id",
-            "year_start",
-            "season.onset_date",
-            "season.end_date",
-            *named(length_days="datediff(season.end_date, season.onset_date) + 1"),
-            "season.season_tp",
-            "year_tp",
-        )
+        .select(*_AREA_YEAR, "season.onset_date", "season.end_date", length, "season.season_tp", "year_tp")
     )

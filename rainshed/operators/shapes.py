@@ -2,58 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.functions import geometry
-from rainshed.functions.columns import evaluate_once, let, named
-from rainshed.functions.documents import as_string, member, parse_strict
+from rainshed.functions.columns import choose, evaluate_once, let
+from rainshed.functions.documents import as_string, object_with, parse_strict
+from rainshed.functions.geometry import Box
 
 MIN_RING_POINTS = 4
+# GeoJSON types by how deeply their numbers are nested.
+FORMS = {1: "Point", 3: "Polygon", 4: "MultiPolygon"}
+
+
+def _if_well_formed(polygons: Column, is_lone_point: Column) -> Column:
+    def is_point(point: Column) -> Column:
+        return (F.size(point) == 2) & (F.get(point, 0) + F.get(point, 1)).isNotNull()
+
+    def is_ring(ring: Column) -> Column:
+        return (is_lone_point | (F.size(ring) >= MIN_RING_POINTS)) & F.forall(ring, is_point)
 
+    return F.when(F.forall(polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, is_ring)), polygons)
 
-def with_coordinates(frame: DataFrame, coordinates: str) -> DataFrame:
-    """Check the VARIANT expression ``coordinates`` and add ``form`` and ``polygons``.
 
-    ``form`` is the GeoJSON type that the numbers spell: Point, Polygon or MultiPolygon. A point is
-    held as a polygon with one ring of one point. Both columns are null for anything else.
+def with_coordinates(frame: DataFrame, coordinates: Column) -> DataFrame:
+    """Check VARIANT coordinates and add ``form`` and ``polygons``.
+
+    ``form`` is the GeoJSON type that the numbers spell: Point, Polygon or MultiPolygon. All are held
+    as a MultiPolygon, a point as one ring of one point. Both columns are null for anything else.
     """
-    nesting = """IF(numbers RLIKE '["{a-z]', NULL, length(numbers) - length(trim(LEADING '[' FROM numbers)))"""
-    padded = "concat(repeat('[', 4 - nesting), numbers, repeat(']', 4 - nesting))"
-    candidate = f"from_json(IF(nesting IN (1, 3, 4), {padded}, NULL), 'array<array<array<array<double>>>>')"
-    well_formed = f"""forall(candidate, rings -> size(rings) > 0 AND forall(rings, ring ->
-        (nesting = 1 OR size(ring) >= {MIN_RING_POINTS})
-        AND forall(ring, point -> size(point) = 2 AND get(point, 0) + get(point, 1) IS NOT NULL)))"""
-    form = """CASE WHEN polygons IS NULL THEN NULL WHEN nesting = 1 THEN 'Point'
-                   WHEN nesting = 3 THEN 'Polygon' ELSE 'MultiPolygon' END"""
-    polygons = let("candidate", candidate, f"IF({well_formed}, candidate, NULL)")
-    checked = evaluate_once(frame, numbers=f"to_json({coordinates})", nesting=nesting, polygons=polygons)
-    return checked.select("*", *named(form=form)).drop("numbers", "nesting")
+    text, depth = F.col("numbers"), F.col("depth")
+    only_numbers = ~text.rlike('["{a-z]')
+    opening, closing = (F.repeat(F.lit(bracket), max(FORMS) - depth) for bracket in "[]")
+    nested = F.when(depth.isin(list(FORMS)), F.concat(opening, text, closing))
+    candidate = F.from_json(nested, "array<array<array<array<double>>>>")
+    checked = evaluate_once(
+        frame,
+        numbers=F.to_json(coordinates),
+        depth=F.when(only_numbers, F.length(F.regexp_extract(text, r"^\[*", 0))),
+        polygons=let(candidate, lambda polygons: _if_well_formed(polygons, depth == 1)),
+    )
+    form = F.when(F.col("polygons").isNotNull(), choose(depth, FORMS))
+    return checked.withColumn("form", form).drop("numbers", "depth")
 
 
 def parse_shapes(areas: DataFrame) -> DataFrame:
-    """One row per area: aoi_id, labels, kind (polygon, point or unusable), polygons and box."""
-    parsed = evaluate_once(areas, document=parse_strict("geometry"))
-    checked = with_coordinates(parsed, member("document", "coordinates"))
-    declared = as_string(member("document", "type"))
+    """One row per area: aoi_id, labels, kind (polygon, point or unusable), box and polygons."""
+    parsed = evaluate_once(areas, document=parse_strict(F.col("geometry"), object_with("type", "coordinates")))
+    form, is_usable = F.col("form"), F.col("kind") != "unusable"
+    kind = F.when(form == "Point", "point").otherwise("polygon")
     shapes = evaluate_once(
-        checked,
-        kind=f"IF(form = {declared}, IF(form = 'Point', 'point', 'polygon'), 'unusable')",
-        box=f"IF(kind = 'unusable', NULL, {geometry.bounding_box('polygons')})",
+        with_coordinates(parsed, F.col("document.coordinates")),
+        kind=F.when(form == as_string(F.col("document.type")), kind).otherwise("unusable"),
+        box=F.when(is_usable, geometry.bounding_box(F.col("polygons"))),
     )
-    return shapes.select("aoi_id", "labels", "kind", "box", *named(polygons="IF(box IS NULL, NULL, polygons)"))
+    return shapes.select("aoi_id", "labels", "kind", "box", F.when(is_usable, F.col("polygons")).alias("polygons"))
+
+
+@cache
+def outline() -> Column:
+    """The oriented edges of a shape's ``polygons``."""
+    return geometry.oriented_edges(F.col("polygons"))
 
 
 def with_edges(shapes: DataFrame) -> DataFrame:
     """Add each shape's oriented ``edges``."""
-    return evaluate_once(shapes, edges=geometry.oriented_edges("polygons"))
+    return evaluate_once(shapes, edges=outline())
+
+
+def with_surface(shapes: DataFrame) -> DataFrame:
+    """Add edges and ``surface``: outlines minus holes."""
+    return evaluate_once(with_edges(shapes), surface=geometry.surface(F.col("edges"), F.col("box.ymin")))
 
 
 def measure(shapes: DataFrame) -> DataFrame:
-    """Add edges, surface (outlines minus holes), centroid_x and centroid_y."""
-    x, y = geometry.centre_of_mass("edges", "box", "surface")
-    return evaluate_once(with_edges(shapes), surface=geometry.surface("edges", "box.ymin")).select(
-        "*",
-        *named(centroid_x=f"IF(kind = 'point', box.xmin, {x})", centroid_y=f"IF(kind = 'point', box.ymin, {y})"),
+    """Add edges, surface, centroid_x and centroid_y."""
+    box, is_point = Box.of("box"), F.col("kind") == "point"
+    x, y = geometry.centre_of_mass(F.col("edges"), box, F.col("surface"))
+    return with_surface(shapes).withColumns(
+        {"centroid_x": F.when(is_point, box.xmin).otherwise(x), "centroid_y": F.when(is_point, box.ymin).otherwise(y)}
     )
 
 
@@ -63,16 +92,20 @@ def slabs(outlines: DataFrame, *carried: str) -> DataFrame:
     A point or cell then meets about the square root of a detailed outline's edges instead of all of
     them, and a giant basin becomes many rows that spread over tasks.
     """
+    box, n_slabs, slab_no = Box.of("box"), F.col("n_slabs"), F.col("slab_no")
 
-    def border(number: str) -> str:
-        return f"IF({number} = n_slabs, box.xmax, box.xmin + (box.xmax - box.xmin) * ({number}) / n_slabs)"
+    def border(number: Column) -> Column:
+        return F.when(number == n_slabs, box.xmax).otherwise(box.xmin + (box.xmax - box.xmin) * number / n_slabs)
 
-    numbered = outlines.select("*", *named(n_slabs="int(ceil(sqrt(size(edges)) / 3))")).select(
-        "*", *named(slab_no="explode(sequence(1, n_slabs))")
-    )
+    counted = outlines.withColumn("n_slabs", F.ceil(F.sqrt(F.size("edges")) / 3))
     cut = evaluate_once(
-        numbered,
-        slab=geometry.make_box(border("slab_no - 1"), "box.ymin", border("slab_no"), "box.ymax"),
-        slab_edges=geometry.edges_between("edges", "slab.xmin", "slab.xmax"),
+        counted.withColumn("slab_no", F.explode(F.sequence(F.lit(1), n_slabs))),
+        slab=Box(border(slab_no - 1), box.ymin, border(slab_no), box.ymax).struct(),
+        slab_edges=geometry.edges_between(F.col("edges"), F.col("slab.xmin"), F.col("slab.xmax")),
     )
-    return cut.select(*carried, "slab", *named(edges="slab_edges"))
+    return cut.select(*carried, "slab", F.col("slab_edges").alias("edges"))
+
+
+def slab_holds(x: Column, y: Column) -> Column:
+    """Whether a point within a slab's box lies in its shape. A shared border belongs to the eastern slab."""
+    return (x < F.col("slab.xmax")) & geometry.contains_point(F.col("edges"), x, y)

@@ -7,11 +7,11 @@ the crowded ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.session import materialize
 
 # A crowded key is split into parts of about this many rows.
@@ -27,21 +27,22 @@ class Salting:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._key = list(key)
-        crowded = rows.groupBy(*key).agg(*named(n_salts=f"ceil(count(*) / {ROWS_PER_SALT})")).where("n_salts > 1")
+        crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")).where("n_salts > 1")
         self._crowded = None if crowded.isEmpty() else materialize(crowded)
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts. It follows from ``row_id``, so a retried task agrees."""
-        return self._with_salt(rows, f"pmod(xxhash64({row_id}), coalesce(n_salts, 1))")
+        return self._with_salt(rows, lambda n_salts: F.pmod(F.xxhash64(row_id), n_salts))
 
     def copy(self, others: DataFrame) -> DataFrame:
         """Give each row of the other side all of its key's salts."""
-        return self._with_salt(others, "explode(sequence(0L, coalesce(n_salts, 1) - 1))")
+        return self._with_salt(others, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
-    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
         if self._crowded is None:
-            return rows.select("*", *named(salt="0L"))
-        return rows.join(self._crowded, self._key, "left").select(*rows.columns, *named(salt=salt))
+            return rows.withColumn("salt", F.lit(0))
+        salt = salt_of(F.coalesce("n_salts", F.lit(1))).alias("salt")
+        return rows.join(self._crowded, self._key, "left").select(*rows.columns, salt)
 
 
 def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.geometry import boxes_meet
+from rainshed.functions.geometry import Box
 from rainshed.functions.numbers import clamp
 from rainshed.operators.skew import salted_join
 
@@ -27,23 +27,23 @@ def join_boxes(
     the tile that holds the south-west corner of its overlap, so no second shuffle removes repeats.
     Where a left row meets many right ones, ``salt_by`` names its id, by which crowded tiles are split.
     """
-
-    def tile_of(degrees: str) -> str:
-        side = f"IF(lane = {BOTH_SMALL}, {tile}D, {tile * COARSE_FACTOR}D)"
-        return f"floor({clamp(degrees, '-180D', '180D')} / {side})"
-
-    def tiled(frame: DataFrame, box: str, if_small: str, if_large: str) -> DataFrame:
-        is_large = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) > {tile * COARSE_FACTOR}D"
-        frame = frame.select("*", *named(lane=f"explode(IF({is_large}, array({if_large}), array({if_small})))"))
-        for axis in "xy":
-            first, last = tile_of(f"{box}.{axis}min"), tile_of(f"{box}.{axis}max")
-            frame = frame.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-        return frame
-
-    lefts = tiled(left, left_box, f"{BOTH_SMALL}, {ONLY_RIGHT_LARGE}", f"{LEFT_LARGE}")
-    rights = tiled(right, right_box, f"{BOTH_SMALL}, {LEFT_LARGE}", f"{LEFT_LARGE}, {ONLY_RIGHT_LARGE}")
-    corner_x = tile_of(f"greatest({left_box}.xmin, {right_box}.xmin)")
-    corner_y = tile_of(f"greatest({left_box}.ymin, {right_box}.ymin)")
+    coarse_tile = tile * COARSE_FACTOR
+    tile_side = F.when(F.col("lane") == BOTH_SMALL, tile).otherwise(coarse_tile)
+
+    def tile_of(degrees: Column) -> Column:
+        return F.floor(clamp(degrees, -180.0, 180.0) / tile_side)
+
+    def tiled(frame: DataFrame, box: Box, if_small: list[int], if_large: list[int]) -> DataFrame:
+        is_large = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin) > coarse_tile
+        return (
+            frame.withColumn("lane", F.explode(F.when(is_large, F.lit(if_large)).otherwise(F.lit(if_small))))
+            .withColumn("tile_x", F.explode(F.sequence(tile_of(box.xmin), tile_of(box.xmax))))
+            .withColumn("tile_y", F.explode(F.sequence(tile_of(box.ymin), tile_of(box.ymax))))
+        )
+
+    one, other = Box.of(left_box), Box.of(right_box)
+    lefts = tiled(left, one, [BOTH_SMALL, ONLY_RIGHT_LARGE], [LEFT_LARGE])
+    rights = tiled(right, other, [BOTH_SMALL, LEFT_LARGE], [LEFT_LARGE, ONLY_RIGHT_LARGE])
     near = salted_join(lefts, salt_by, rights, _TILE_KEY) if salt_by else lefts.join(rights, _TILE_KEY)
-    is_home_tile = f"tile_x = {corner_x} AND tile_y = {corner_y}"
-    return near.where(f"{boxes_meet(left_box, right_box)} AND {is_home_tile}").drop(*_TILE_KEY)
+    home_x, home_y = tile_of(F.greatest(one.xmin, other.xmin)), tile_of(F.greatest(one.ymin, other.ymin))
+    return near.where(one.meets(other) & (F.col("tile_x") == home_x) & (F.col("tile_y") == home_y)).drop(*_TILE_KEY)

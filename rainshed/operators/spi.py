@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import Period
+from rainshed.functions.dates import Period, month_index
+from rainshed.functions.numbers import bit, clamp
 from rainshed.functions.scores import blend, early_month_score, guarded, raw_score, score_status
 from rainshed.operators.forecast import AREA_RUN, MONTHS_PER_RUN
 from rainshed.operators.normals import (
@@ -17,7 +18,7 @@ from rainshed.operators.normals import (
     with_own_normals,
     with_rain_normals,
 )
-from rainshed.operators.rain import AREA_MONTH, EARLY_DAYS, sum_of_days
+from rainshed.operators.rain import AREA_MONTH, DAYS, EARLY_DAYS, sum_of_days
 
 SCORED_PERIOD = Period.years(1993, 2020)
 # The names by which a run asks for observed, blended and forecast scores.
@@ -26,16 +27,21 @@ LEADS = {lead_no: f"lead_{lead_no}" for lead_no in range(1, MONTHS_PER_RUN)}
 SCORE_COLUMNS = ["observed", "blended", *LEADS.values()]
 
 
-def _with_score(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *named(score=raw_score("tp", "tp_mean", "tp_std"))).drop("tp_mean", "tp_std")
+def _own_score() -> Column:
+    return raw_score(F.col("tp"), F.col("tp_mean"), F.col("tp_std"))
 
 
-def _spi_and_status(rain: str = "tp") -> list[Column]:
-    return named(spi=guarded("score", rain), status=score_status("score", rain))
+def _blended_score() -> Column:
+    return blend(F.col("forecast_score"), early_month_score(F.col("first12_tp"), F.col("tp_mean"), F.col("tp_std")))
 
 
-def _blended_score() -> str:
-    return blend("forecast_score", early_month_score("first12_tp", "tp_mean", "tp_std"))
+def _with_score(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("score", _own_score()).drop("tp_mean", "tp_std")
+
+
+def _spi_and_status(rain: str = "tp") -> list[Column]:
+    score, amount = F.col("score"), F.col(rain)
+    return [guarded(score, amount).alias("spi"), score_status(score, amount).alias("status")]
 
 
 def score_against(monthly: DataFrame, rain_normals: DataFrame) -> DataFrame:
@@ -51,22 +57,23 @@ def score_series(
 ) -> DataFrame:
     """Score the period's monthly totals against the baseline years of their own series, in one pass."""
     needed = monthly.where(period.spanning(baseline).meets_month("month_start"))
-    compared = with_own_normals(needed, [*series, "month(month_start)"], baseline.meets_month("month_start"))
+    peers = Window.partitionBy(*series, F.month("month_start"))
+    compared = with_own_normals(needed, peers, baseline.meets_month("month_start"))
     scored = _with_score(compared.where(period.meets_month("month_start")))
     return scored.select(*series, "month_start", "tp", *_spi_and_status())
 
 
 def span_totals(monthly: DataFrame, spans: Sequence[int] = (3, 6, 12)) -> DataFrame:
     """Each area's rain over the ``span_months`` that end with each month; no span bridges a gap."""
-    calendar = "PARTITION BY aoi_id ORDER BY year(month_start) * 12 + month(month_start)"
+    calendar = Window.partitionBy("aoi_id").orderBy(month_index(F.col("month_start")))
 
-    def entry(span: int) -> str:
-        frame = f"OVER ({calendar} RANGE {span - 1:d} PRECEDING)"
-        return f"{span:d}, IF(count(*) {frame} = {span:d}, sum(tp) {frame}, NULL)"
+    def total_over(span: int) -> Column:
+        months = calendar.rangeBetween(1 - span, Window.currentRow)
+        return F.when(F.count("*").over(months) == span, F.sum("tp").over(months))
 
     return (
-        monthly.select(*AREA_MONTH, *named(totals=f"map({', '.join(map(entry, spans))})"))
-        .selectExpr(*AREA_MONTH, "explode(totals) AS (span_months, tp)")
+        monthly.withColumn("totals", F.map_from_arrays(F.lit(list(spans)), F.array(*map(total_over, spans))))
+        .select(*AREA_MONTH, F.explode("totals").alias("span_months", "tp"))
         .where("tp IS NOT NULL")
     )
 
@@ -74,8 +81,8 @@ def span_totals(monthly: DataFrame, spans: Sequence[int] = (3, 6, 12)) -> DataFr
 def forecast_scores(forecast_months: DataFrame, period: Period = SCORED_PERIOD) -> DataFrame:
     """Score the six months after each run's first against the baseline runs; ``lead_no`` counts from 1."""
     ahead = with_own_forecast_normals(forecast_months.where("month_rank > 1")).where(period.holds("init_date"))
-    lead_no = named(lead_no="month_rank - 1")
-    return _with_score(ahead).select(*AREA_RUN, *lead_no, "valid_month", "tp", *_spi_and_status())
+    lead_no = (F.col("month_rank") - 1).alias("lead_no")
+    return _with_score(ahead).select(*AREA_RUN, lead_no, "valid_month", "tp", *_spi_and_status())
 
 
 def blended_scores(
@@ -83,9 +90,7 @@ def blended_scores(
 ) -> DataFrame:
     """Score each run's first month as the mean of its forecast score and that of its observed days."""
     current = with_own_forecast_normals(forecast_months.where("month_rank = 1")).where(period.holds("init_date"))
-    early = monthly.where(period.meets_month("month_start")).select(
-        "aoi_id", "first12_tp", *named(valid_month="month_start")
-    )
+    early = monthly.where(period.meets_month("month_start")).withColumnRenamed("month_start", "valid_month")
     paired = (
         _with_score(current)
         .withColumnsRenamed({"tp": "forecast_tp", "score": "forecast_score"})
@@ -94,28 +99,29 @@ def blended_scores(
     )
     return (
         with_rain_normals(paired, rain_normals, "init_date")
-        .select("*", *named(score=_blended_score()))
+        .withColumn("score", _blended_score())
         .select(*AREA_RUN, "forecast_tp", "first12_tp", *_spi_and_status("forecast_tp"))
     )
 
 
 def _outlooks(rain_months: DataFrame, forecast_months: DataFrame, forecast_normals: DataFrame) -> DataFrame:
     """One row per area and forecast, dated at its start: the six lead scores and what a blend needs."""
-    scored = _with_score(with_forecast_normals(forecast_months, forecast_normals))
-    leads = {name: f"max(spi) FILTER (WHERE month_rank = {lead_no + 1})" for lead_no, name in LEADS.items()}
+
+    def at_rank(month_rank: int, column: str) -> Column:
+        return F.max(F.when(F.col("month_rank") == month_rank, F.col(column)))
+
     early = rain_months.select(
-        "aoi_id", *named(current_month="month_start", early_daily=f"slice(daily, 1, {EARLY_DAYS})")
+        "aoi_id", F.col("month_start").alias("current_month"), F.slice("daily", 1, EARLY_DAYS).alias("early_daily")
     )
     return (
-        scored.select("*", *named(spi=guarded("score", "tp")))
-        .groupBy("aoi_id", *named(month_start="init_date"))
+        _with_score(with_forecast_normals(forecast_months, forecast_normals))
+        .withColumn("spi", guarded(F.col("score"), F.col("tp")))
+        .groupBy("aoi_id", F.col("init_date").alias("month_start"))
         .agg(
-            *named(
-                current_month="min(valid_month)",
-                forecast_tp="max(tp) FILTER (WHERE month_rank = 1)",
-                forecast_score="max(score) FILTER (WHERE month_rank = 1)",
-                **leads,
-            )
+            F.min("valid_month").alias("current_month"),
+            at_rank(1, "tp").alias("forecast_tp"),
+            at_rank(1, "score").alias("forecast_score"),
+            *(at_rank(lead_no + 1, "spi").alias(name) for lead_no, name in LEADS.items()),
         )
         .join(early, ["aoi_id", "current_month"], "left")
     )
@@ -129,69 +135,69 @@ def months_to_score(
     return observed.join(_outlooks(rain_months, forecast_months, forecast_normals), AREA_MONTH, "left")
 
 
+def _cut_to_windows(run_months: DataFrame) -> DataFrame:
+    """The months with a reported day in their run's window, with tp and first12_tp over the days inside it."""
+
+    def day_number(day: str, month: str) -> Column:
+        return F.datediff(day, month) + 1
+
+    from_day, to_day = F.col("from_day"), F.col("to_day")
+    last_early_day = F.least(day_number("last_date", "current_month"), F.lit(EARLY_DAYS))
+    return (
+        run_months.where("month_start <= last_date AND last_day(month_start) >= first_date")
+        .withColumn("from_day", clamp(day_number("first_date", "month_start"), 1, DAYS.width))
+        .withColumn("to_day", clamp(day_number("last_date", "month_start"), 1, DAYS.width))
+        .where(F.col("reported").bitwiseAND(bit(to_day) - bit(from_day - 1)) != 0)
+        .withColumn("tp", sum_of_days(F.col("daily"), from_day, to_day))
+        .withColumn("first12_tp", sum_of_days(F.col("early_daily"), 1, last_early_day))
+    )
+
+
 def score_runs(run_months: DataFrame, *carried: str) -> DataFrame:
     """The rain events of many runs: one row per run and month with a reported day in its window.
 
     ``run_months`` pairs each run's first_date, last_date and list of ``outputs`` with its area's
     ``months_to_score``, so all that is left to do is to cut the month's 31 values to the run's days.
     """
-    last_early_day = f"least(datediff(last_date, current_month) + 1, {EARLY_DAYS})"
-    scored = (
-        run_months.where("month_start <= last_date AND last_day(month_start) >= first_date")
-        .select(
-            "*",
-            *named(
-                from_day="greatest(datediff(first_date, month_start) + 1, 1)",
-                to_day="least(datediff(last_date, month_start) + 1, 31)",
-            ),
-        )
-        .where("shiftright(reported & ~shiftleft(-1, to_day), from_day - 1) != 0")
-        .select(
-            "*",
-            *named(
-                tp=sum_of_days("daily", "from_day", "to_day"),
-                first12_tp=sum_of_days("early_daily", last_day=last_early_day),
-                has_forecast="forecast_tp IS NOT NULL AND from_day = 1",
-            ),
-        )
-        .select("*", *named(own_score=raw_score("tp", "tp_mean", "tp_std"), mixed_score=_blended_score()))
-    )
-
-    def if_asked(output: str, value: str) -> str:
-        return f"IF(array_contains(outputs, '{output}'), {value}, NULL)"
-
+    asked = {output: F.array_contains("outputs", output) for output in OUTPUTS}
+    forecast_tp = F.col("forecast_tp")
+    has_forecast = forecast_tp.isNotNull() & (F.col("month_start") >= F.col("first_date"))
+    scored = _cut_to_windows(run_months).withColumns({"own_score": _own_score(), "mixed_score": _blended_score()})
     return scored.select(
         *carried,
         "aoi_id",
-        *named(
-            event_date="month_start",
-            observed=if_asked(OBSERVED, guarded("own_score", "tp")),
-            blended=if_asked(BLENDED, f"IF(has_forecast, {guarded('mixed_score', 'forecast_tp')}, NULL)"),
-            **{lead: if_asked(FORECAST, f"IF(has_forecast, {lead}, NULL)") for lead in LEADS.values()},
-        ),
+        F.col("month_start").alias("event_date"),
+        F.when(asked[OBSERVED], guarded(F.col("own_score"), F.col("tp"))).alias("observed"),
+        F.when(asked[BLENDED] & has_forecast, guarded(F.col("mixed_score"), forecast_tp)).alias("blended"),
+        *(F.when(asked[FORECAST] & has_forecast, F.col(lead)).alias(lead) for lead in LEADS.values()),
     )
 
 
 def orphan_forecasts(forecast_months: DataFrame, event_months: DataFrame, period: Period) -> DataFrame:
     """The runs of the period, per area, whose start date is none of that area's event months, and the ``reason``."""
-    events = event_months.select("aoi_id", *named(init_date="month_start"))
-    runs = forecast_months.where(f"month_rank = 1 AND {period.holds('init_date')}").select(*AREA_RUN)
-    reason = "IF(day(init_date) = 1, 'no_rain', 'mid_month')"
-    return runs.join(events, AREA_RUN, "anti").select("*", *named(reason=reason))
+    events = event_months.select("aoi_id", F.col("month_start").alias("init_date"))
+    runs = forecast_months.where((F.col("month_rank") == 1) & period.holds("init_date")).select(*AREA_RUN)
+    reason = F.when(F.day("init_date") == 1, "no_rain").otherwise("mid_month")
+    return runs.join(events, AREA_RUN, "anti").withColumn("reason", reason)
 
 
 def run_report(
     obstacles: DataFrame, observed: DataFrame, forecast_months: DataFrame, period: Period = SCORED_PERIOD
 ) -> DataFrame:
     """Account for every area: its outcome, its events, and the forecasts that found no place or baseline."""
-    compared = with_own_forecast_normals(forecast_months).where(period.holds("init_date"))
-    flags = obstacles
-    for more in (
-        observed.select("aoi_id", *named(n_events="true", n_capped="status = 'capped'", n_unscored="spi IS NULL")),
-        orphan_forecasts(forecast_months, observed, period).select("aoi_id", *named(n_orphan_runs="true")),
-        compared.select("aoi_id", *named(n_no_baseline="tp_mean IS NULL")),
-    ):
-        flags = flags.unionByName(more, allowMissingColumns=True)
-    counters = ["n_events", "n_capped", "n_unscored", "n_orphan_runs", "n_no_baseline"]
-    outcome = "coalesce(max(reason), IF(count_if(n_events) = 0, 'no_rain', 'ok'))"
-    return flags.groupBy("aoi_id").agg(*named(outcome=outcome, **{name: f"count_if({name})" for name in counters}))
+    events = observed.groupBy("aoi_id").agg(
+        F.count("*").alias("n_events"),
+        F.count_if(F.col("status") == "capped").alias("n_capped"),
+        F.count_if(F.isnull("spi")).alias("n_unscored"),
+    )
+    orphans = orphan_forecasts(forecast_months, observed, period)
+    unscorable = with_own_forecast_normals(forecast_months).where(period.holds("init_date") & F.isnull("tp_mean"))
+    outcome = F.coalesce("reason", F.when(F.col("n_events") == 0, "no_rain").otherwise("ok"))
+    return (
+        obstacles.join(events, "aoi_id", "left")
+        .join(orphans.groupBy("aoi_id").agg(F.count("*").alias("n_orphan_runs")), "aoi_id", "left")
+        .join(unscorable.groupBy("aoi_id").agg(F.count("*").alias("n_no_baseline")), "aoi_id", "left")
+        .fillna(0)
+        .withColumn("reason", outcome)
+        .withColumnRenamed("reason", "outcome")
+    )

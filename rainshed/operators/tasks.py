@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, named, quoted
+from rainshed.functions.columns import evaluate_once, first_met
 from rainshed.functions.dates import seconds_between, time_slot
+from rainshed.functions.documents import as_string, member, object_with, parse_strict
 
 QUEUE_LOG = "task_operations_log"
-# The first of these members that a payload has names its action.
-ACTIONS = {"taskCreationLog": "tasked", "attemptDispatchLog": "dispatched", "attemptResponseLog": "responded"}
-IS_UNDERSTOOD = f"action IN ({quoted(ACTIONS.values())})"
+# An entry's action is the first of these whose member the payload has.
+ACTIONS = {"tasked": "taskCreationLog", "dispatched": "attemptDispatchLog", "responded": "attemptResponseLog"}
 # The queue gives a task up after this many attempts, and an attempt after this many seconds.
 MAX_ATTEMPTS = 2
 ATTEMPT_SECONDS = 1_800
-ATTEMPT_SLOT = time_slot("logged_at", ATTEMPT_SECONDS)
+
+
+def is_understood() -> Column:
+    """Whether an entry tells of a known action on a task."""
+    return F.col("action").isin(*ACTIONS)
 
 
 def classify(task_logs: DataFrame, log_name: str = QUEUE_LOG) -> DataFrame:
@@ -24,80 +27,76 @@ def classify(task_logs: DataFrame, log_name: str = QUEUE_LOG) -> DataFrame:
 
     The payload is kept only where it was not understood, so dropping copies later shuffles little.
     """
-    markers = " ".join(
-        f"WHEN {doc.member('document', marker)} IS NOT NULL THEN '{action}'" for marker, action in ACTIONS.items()
-    )
+    document = F.col("document")
+    markers = {action: document[marker].isNotNull() for action, marker in ACTIONS.items()}
     return evaluate_once(
         task_logs.where(F.col("log_name") == log_name),
-        document=doc.parse_strict("payload"),
-        task_path=doc.as_string(doc.member("document", "task")),
-        action=f"CASE WHEN task_path IS NULL THEN 'invalid' {markers} ELSE 'unknown' END",
+        document=parse_strict(F.col("payload"), object_with("task", *ACTIONS.values())),
+        task_path=as_string(document["task"]),
+        action=first_met({"invalid": F.isnull("task_path"), **markers}, otherwise="unknown"),
     ).select(
         "entry_id",
         "logged_at",
         "task_path",
         "action",
-        *named(
-            task_name="substring_index(task_path, '/', -1)",
-            status=doc.as_string(doc.member("document", "attemptResponseLog", "status")),
-            payload=f"IF({IS_UNDERSTOOD}, NULL, payload)",
-        ),
+        F.substring_index("task_path", "/", -1).alias("task_name"),
+        as_string(member(document[ACTIONS["responded"]], "status")).alias("status"),
+        F.when(~is_understood(), F.col("payload")).alias("payload"),
     )
 
 
 def lifecycles(entries: DataFrame) -> DataFrame:
     """Per task of distinct entries: its creation, attempts, wait and state. One aggregate, so a reused name is safe."""
-    created = "min(logged_at) FILTER (WHERE action = 'tasked')"
-    dispatched = "min(logged_at) FILTER (WHERE action = 'dispatched')"
-    state = f"""CASE WHEN last_status = 'OK' THEN 'succeeded'
-                     WHEN n_responses >= {MAX_ATTEMPTS} THEN 'failed' ELSE 'open' END"""
+    tasked, dispatched, responded = (F.col("action") == action for action in ACTIONS)
+    created_at, first_dispatch = (F.min(F.when(action, F.col("logged_at"))) for action in (tasked, dispatched))
+    last_response = F.max(F.when(responded, F.struct("logged_at", "entry_id", "status")))
+    states = {"succeeded": F.col("last_status") == "OK", "failed": F.col("n_responses") >= MAX_ATTEMPTS}
     return (
-        entries.where(IS_UNDERSTOOD)
+        entries.where(is_understood())
         .groupBy("task_path")
         .agg(
-            *named(
-                created_at=created,
-                n_dispatches="count_if(action = 'dispatched')",
-                n_responses="count_if(action = 'responded')",
-                wait_seconds=seconds_between(created, dispatched),
-                last_status="(max(struct(logged_at, entry_id, status)) FILTER (WHERE action = 'responded')).status",
-            )
+            created_at.alias("created_at"),
+            F.count_if(dispatched).alias("n_dispatches"),
+            F.count_if(responded).alias("n_responses"),
+            seconds_between(created_at, first_dispatch).alias("wait_seconds"),
+            last_response["status"].alias("last_status"),
         )
-        .select("*", *named(task_state=state))
+        .withColumn("task_state", first_met(states, otherwise="open"))
     )
 
 
+def attempt_entries(entries: DataFrame) -> DataFrame:
+    """The dispatches and responses, each in its time ``slot``, which is as long as an attempt may take."""
+    slot = time_slot(F.col("logged_at"), ATTEMPT_SECONDS).alias("slot")
+    attempts = entries.where(F.col("action").isin("dispatched", "responded"))
+    return attempts.select("entry_id", "logged_at", "task_path", "task_name", "action", slot)
+
+
 def match_attempts(entries: DataFrame) -> DataFrame:
-    """Each dispatch among distinct entries with the task's first response within the time limit.
+    """Each dispatch among distinct ``attempt_entries`` with the task's first response within the time limit.
 
-    Entries are first reduced to one row per task and instant, then sorted within slots as long as the
-    limit, to which the next slot's first response is added. No dispatch is paired with all responses,
-    and a task name that is reused for months spreads over as many groups as there are slots.
+    Entries are first reduced to one row per task and instant, then sorted within their slot, to which
+    the next slot's first response is added. No dispatch is paired with all responses, and a task name
+    that is reused for months spreads over as many groups as there are slots.
     """
-    slotted = entries.where("action IN ('dispatched', 'responded')").withColumn("slot", F.expr(ATTEMPT_SLOT))
-    instant = ["task_path", "slot", "logged_at"]
-    moments = slotted.groupBy(*instant).agg(*named(answer_id="min(entry_id) FILTER (WHERE action = 'responded')"))
+    instant, logged_at, answer_id = ["task_path", "slot", "logged_at"], F.col("logged_at"), F.col("answer_id")
+    response_id = F.when(F.col("action") == "responded", F.col("entry_id"))
+    moments = entries.groupBy(*instant).agg(F.min(response_id).alias("answer_id"))
     from_next_slot = (
-        moments.where("answer_id IS NOT NULL")
-        .groupBy("task_path", *named(slot="slot - 1"))
-        .agg(*named(logged_at="min(logged_at)", answer_id="min_by(answer_id, logged_at)"))
+        moments.where(answer_id.isNotNull())
+        .groupBy("task_path", (F.col("slot") - 1).alias("slot"))
+        .agg(F.min(logged_at).alias("logged_at"), F.min_by(answer_id, logged_at).alias("answer_id"))
     )
-    backwards = "OVER (PARTITION BY task_path, slot ORDER BY logged_at DESC ROWS UNBOUNDED PRECEDING)"
-    answers = (
-        moments.unionByName(from_next_slot)
-        .select(
-            *instant,
-            *named(
-                response_id=f"last(answer_id, true) {backwards}",
-                responded_at=f"last(IF(answer_id IS NULL, NULL, logged_at), true) {backwards}",
-            ),
-        )
-        .select("*", *named(run_seconds=seconds_between("logged_at", "responded_at")))
-        .where(f"run_seconds <= {ATTEMPT_SECONDS}")
+    from_then_on = Window.partitionBy("task_path", "slot").orderBy(logged_at.desc())
+    responded_at = F.min(F.when(answer_id.isNotNull(), logged_at)).over(from_then_on)
+    answers = moments.unionByName(from_next_slot).select(
+        *instant,
+        F.last(answer_id, ignorenulls=True).over(from_then_on).alias("response_id"),
+        seconds_between(logged_at, responded_at).alias("run_seconds"),
     )
     return (
-        slotted.where("action = 'dispatched'")
-        .join(answers, instant, "left")
+        entries.where("action = 'dispatched'")
+        .join(answers.where(F.col("run_seconds") <= ATTEMPT_SECONDS), instant, "left")
         .select("entry_id", "task_path", "slot", "task_name", "logged_at", "response_id", "run_seconds")
         .withColumnRenamed("logged_at", "dispatched_at")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, named
+from rainshed.functions.columns import evaluate_once, first_met, first_unmet
 from rainshed.functions.geometry import bounding_box
+from rainshed.functions.numbers import or_zero
 from rainshed.operators.shapes import with_coordinates
 
 # Of several features for one area, the last in this order wins.
@@ -14,30 +16,42 @@ _PRECEDENCE = ["received_at", "upload_id", "feature_no"]
 AREA_FIELDS = ["labels", "geometry", "properties"]
 
 
-def _is_object_of_type(value: str, name: str) -> str:
-    declared = doc.member(value, "type")
-    return f"({doc.is_object(value)} AND ({declared} IS NULL OR {doc.as_string(declared)} <=> '{name}'))"
+def _has_type(sent: Column, name: str) -> Column:
+    """Whether an object's type member is the given one or absent."""
+    return sent.isNotNull() & (sent["type"].isNull() | (doc.as_string(sent["type"]) == name))
 
 
-def _field(*names: str) -> str:
-    return doc.member("feature", *names)
-
-
-def _first_fault() -> str:
-    corners = doc.as_array(_field("bbox"))
-    optional = {
-        "properties": doc.is_object(_field("properties")),
-        "id": "id_text IS NOT NULL",
-        "bbox": f"size({corners}) = 4 AND forall({corners}, corner -> {doc.as_number('corner')} IS NOT NULL)",
-        "labels": f"{doc.as_strings(_field('labels'))} IS NOT NULL",
+def _elements(area_uploads: DataFrame) -> DataFrame:
+    """One row per ``feature`` of each distinct upload, or one with feature_no 0 if it has none."""
+    document, features = F.col("document"), F.col("features")
+    collections = evaluate_once(
+        area_uploads.distinct(),
+        document=doc.parse_strict(F.col("body"), "struct<type: variant, features: array<variant>>"),
+        features=F.when(_has_type(document, "FeatureCollection"), document["features"]),
+    )
+    return collections.select(
+        "upload_id",
+        "received_at",
+        features.isNotNull().alias("is_collection"),
+        F.when(features.isNull(), F.col("body")).alias("bad_body"),
+        F.posexplode_outer(features).alias("position", "feature"),
+    ).withColumn("feature_no", or_zero(F.col("position") + 1))
+
+
+def _first_fault(sent: Column) -> Column:
+    corners = doc.as_array(sent["bbox"])
+    required = {
+        "collection": F.col("is_collection"),
+        "type": _has_type(sent, "Feature"),
+        "geometry": F.isnotnull("form") & doc.as_string(doc.member(sent["geometry"], "type")).isNotNull(),
     }
-    demands = {
-        "collection": "is_collection",
-        "type": _is_object_of_type("feature", "Feature"),
-        "geometry": f"form IS NOT NULL AND {doc.as_string(_field('geometry', 'type'))} IS NOT NULL",
-        **{name: f"{doc.is_unset(_field(name))} OR ({demand})" for name, demand in optional.items()},
+    optional = {
+        "properties": doc.is_object(sent["properties"]),
+        "id": F.isnotnull("id_text"),
+        "bbox": (F.size(corners) == 4) & F.forall(corners, lambda corner: doc.as_number(corner).isNotNull()),
+        "labels": doc.as_strings(sent["labels"]).isNotNull(),
     }
-    return doc.first_unmet(demands)
+    return first_unmet(required | {name: doc.is_unset(sent[name]) | demand for name, demand in optional.items()})
 
 
 def check_uploads(area_uploads: DataFrame) -> DataFrame:
@@ -46,37 +60,29 @@ def check_uploads(area_uploads: DataFrame) -> DataFrame:
     A bad body gives one row with feature_no 0, and an empty collection one row with a null reason.
     Valid features come with feature_id, box and the area fields; the others with their text.
     """
-    features = doc.as_array(doc.member("document", "features"))
-    elements = evaluate_once(
-        area_uploads.distinct(),
-        document=doc.parse_strict("body"),
-        features=f"IF({_is_object_of_type('document', 'FeatureCollection')}, {features}, NULL)",
-    ).selectExpr(
-        "upload_id",
-        "received_at",
-        "features IS NOT NULL AS is_collection",
-        "IF(features IS NULL, body, NULL) AS bad_body",
-        "posexplode_outer(features) AS (position, feature)",
-    )
+    sent, is_valid = F.col("sent"), F.col("reason") == "ok"
+    members = doc.object_with("type", "id", "bbox", *AREA_FIELDS)
+    features = evaluate_once(_elements(area_uploads), sent=F.col("feature").try_cast(members))
+    is_empty_collection = F.col("is_collection") & (F.col("feature_no") == 0)
     checked = evaluate_once(
-        with_coordinates(elements, _field("geometry", "coordinates")),
-        id_text=f"coalesce({doc.as_string(_field('id'))}, {doc.as_integer_text(_field('id'))})",
-        reason=f"IF(is_collection AND position IS NULL, NULL, {_first_fault()})",
+        with_coordinates(features, doc.member(sent["geometry"], "coordinates")),
+        id_text=F.coalesce(doc.as_string(sent["id"]), doc.as_integer_text(sent["id"])),
+        reason=F.when(~is_empty_collection, _first_fault(sent)),
     )
     content = {
-        "feature_id": "id_text",
-        "box": bounding_box("polygons"),
-        "labels": doc.as_strings(_field("labels")),
-        "geometry": f"to_json({_field('geometry')})",
-        "properties": f"nullif(to_json({_field('properties')}), 'null')",
+        "feature_id": F.col("id_text"),
+        "box": bounding_box(F.col("polygons")),
+        "labels": doc.as_strings(sent["labels"]),
+        "geometry": F.to_json(sent["geometry"]),
+        "properties": F.when(~doc.is_unset(sent["properties"]), F.to_json(sent["properties"])),
     }
     return checked.select(
         "upload_id",
         "received_at",
-        *named(feature_no="coalesce(position + 1, 0)"),
+        "feature_no",
         "reason",
-        *named(**{name: f"IF(reason = 'ok', {sql}, NULL)" for name, sql in content.items()}),
-        *named(rejected_text="IF(reason = 'ok', NULL, coalesce(to_json(feature), bad_body))"),
+        *(F.when(is_valid, value).alias(name) for name, value in content.items()),
+        F.when(~is_valid, F.coalesce(F.to_json("feature"), "bad_body")).alias("rejected_text"),
     )
 
 
@@ -86,45 +92,39 @@ def collection_bounds(checked: DataFrame) -> DataFrame:
         checked.where("reason IS DISTINCT FROM 'collection'")
         .groupBy("upload_id")
         .agg(
-            *named(
-                n_features="max(feature_no)",
-                n_valid="int(count_if(reason = 'ok'))",
-                first_id="max(feature_id) FILTER (WHERE feature_no = 1)",
-                xmin="min(box.xmin)",
-                ymin="min(box.ymin)",
-                xmax="max(box.xmax)",
-                ymax="max(box.ymax)",
-            )
+            F.max("feature_no").alias("n_features"),
+            F.count_if(F.col("reason") == "ok").cast("int").alias("n_valid"),
+            F.max(F.when(F.col("feature_no") == 1, F.col("feature_id"))).alias("first_id"),
+            F.min("box.xmin").alias("xmin"),
+            F.min("box.ymin").alias("ymin"),
+            F.max("box.xmax").alias("xmax"),
+            F.max("box.ymax").alias("ymax"),
         )
     )
 
 
 def match_features(checked: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the ``area_key`` that each valid feature updates or founds; other ids get the reason 'unknown_id'."""
-    known = areas.select("aoi_id", *named(feature_id="string(aoi_id)"))
-    matched = checked.where("reason IS NOT NULL").join(known, "feature_id", "left")
-    return matched.select(
-        *(column for column in checked.columns if column != "reason"),
-        "aoi_id",
-        *named(
-            reason="IF(feature_id IS NOT NULL AND aoi_id IS NULL, 'unknown_id', reason)",
-            area_key="coalesce(feature_id, concat(upload_id, ':', feature_no))",
-        ),
+    known = areas.select("aoi_id", F.col("aoi_id").cast("string").alias("feature_id"))
+    is_unknown = F.isnotnull("feature_id") & F.isnull("aoi_id")
+    return (
+        checked.where("reason IS NOT NULL")
+        .join(known, "feature_id", "left")
+        .withColumn("reason", F.when(is_unknown, "unknown_id").otherwise(F.col("reason")))
+        .withColumn("area_key", F.coalesce("feature_id", F.concat_ws(":", "upload_id", "feature_no")))
     )
 
 
 def winning_features(matched: DataFrame, applied: DataFrame) -> DataFrame:
     """Per area key, the newest valid feature, if it is newer than the one ``applied`` before."""
-    rank = f"struct({', '.join(_PRECEDENCE)})"
-    newest = (
+    rank, applied_rank = F.struct(*_PRECEDENCE), F.col("applied_rank")
+    return (
         matched.where("reason = 'ok'")
         .groupBy("area_key", "aoi_id")
-        .agg(*named(winner=f"max_by(struct({', '.join(_PRECEDENCE + AREA_FIELDS)}), {rank})"))
+        .agg(F.max_by(F.struct(*_PRECEDENCE, *AREA_FIELDS), rank).alias("winner"))
         .select("area_key", "aoi_id", "winner.*")
-    )
-    return (
-        newest.join(applied.select("area_key", *named(applied_rank=rank)), "area_key", "left")
-        .where(f"applied_rank IS NULL OR {rank} > applied_rank")
+        .join(applied.select("area_key", rank.alias("applied_rank")), "area_key", "left")
+        .where(applied_rank.isNull() | (rank > applied_rank))
         .drop("applied_rank")
     )
 
@@ -134,3 +134,17 @@ def apply_features(areas: DataFrame, winners: DataFrame) -> DataFrame:
     links = areas.select("aoi_id", "drains_to")
     changed = winners.select("aoi_id", *AREA_FIELDS).join(links, "aoi_id", "left")
     return areas.join(winners, "aoi_id", "anti").unionByName(changed)
+
+
+def merge_report(areas: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per merged area: whether it was kept, updated or inserted, by which feature, and its labels and name."""
+    own_key, area_key = F.col("aoi_id").cast("string"), F.col("area_key")
+    outcome = first_met({"kept": area_key.isNull(), "updated": area_key == own_key}, otherwise="inserted")
+    return areas.join(applied, "aoi_id", "left").select(
+        F.coalesce(area_key, own_key).alias("area_key"),
+        outcome.alias("outcome"),
+        "upload_id",
+        "feature_no",
+        F.array_size("labels").alias("n_labels"),
+        doc.as_string(doc.parse_strict(F.col("properties"), doc.object_with("name"))["name"]).alias("area_name"),
+    )

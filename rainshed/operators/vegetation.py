@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from rainshed.functions.columns import let, named
-from rainshed.functions.dates import month_of
-from rainshed.functions.geometry import crossings
-from rainshed.functions.numbers import correlation, weighted_mean
-from rainshed.functions.spectra import NDVI
-from rainshed.operators.imagery import VEGETATION
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rainshed.functions.geometry import Box, crossings, is_inside
+from rainshed.functions.numbers import correlation, mean_of_others, weighted_mean
+from rainshed.functions.spectra import vegetation_index
+from rainshed.operators.imagery import Product
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches, image_totals, pixels
 from rainshed.operators.shapes import with_edges
 from rainshed.operators.skew import over_all_tasks
@@ -28,116 +27,129 @@ _LAYOUT = ["aoi_id", "height", "width", "patch_size", "patch_row", "patch_col"]
 _STRIP = ["aoi_id", "width", "patch_size", "patch_col", "n_columns"]
 
 
+def _mean_over_pixels() -> Column:
+    return weighted_mean(F.col("mean_value"), F.col("n_pixels"))
+
+
 def monthly_ndvi(events: DataFrame) -> DataFrame:
     """Per area and month, the mean index over all pixels of its scenes. Blank scenes don't count."""
     return (
         events.where("n_pixels > 0")
-        .groupBy("aoi_id", *named(month_start=month_of("event_date")))
-        .agg(*named(n_scenes="count(*)", ndvi=weighted_mean("mean_value", "n_pixels")))
+        .groupBy("aoi_id", F.trunc("event_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n_scenes"), _mean_over_pixels().alias("ndvi"))
     )
 
 
 def with_anomaly(monthly: DataFrame) -> DataFrame:
     """Compare each month with the same calendar month of the area's other years."""
-    same_month = "OVER (PARTITION BY aoi_id, month(month_start))"
-    others = f"count(*) {same_month} - 1"
-    return monthly.select(
-        "*", *named(n_other_years=others, usual_ndvi=f"try_divide(sum(ndvi) {same_month} - ndvi, {others})")
-    ).select("*", *named(anomaly="ndvi - usual_ndvi"))
+    same_month, ndvi = Window.partitionBy("aoi_id", F.month("month_start")), F.col("ndvi")
+    others = {"n_other_years": F.count("*").over(same_month) - 1, "usual_ndvi": mean_of_others(ndvi, same_month)}
+    return monthly.withColumns(others).withColumn("anomaly", ndvi - F.col("usual_ndvi"))
 
 
 def fill_gaps(events: DataFrame) -> DataFrame:
     """A ten-day series per area, on straight lines between observations that are close enough."""
-    in_order = "OVER (PARTITION BY aoi_id ORDER BY event_date)"
+    in_order = Window.partitionBy("aoi_id").orderBy("event_date")
+    value, gap, elapsed = F.col("value"), F.col("gap"), F.col("elapsed")
+    to_next = {
+        "gap": F.datediff(F.lead("event_date").over(in_order), "event_date"),
+        "change": F.lead(value).over(in_order) - value,
+    }
     return (
         events.where("n_pixels > 0")
         .groupBy("aoi_id", "event_date")
-        .agg(*named(value=weighted_mean("mean_value", "n_pixels")))
-        .select("*", *named(gap=f"datediff(lead(event_date) {in_order}, event_date)", next=f"lead(value) {in_order}"))
-        .select("*", *named(elapsed=f"explode(sequence(0, IF(gap <= {MAX_GAP_DAYS}, gap - 1, 0)))"))
-        .where(f"day(event_date + elapsed) IN {SERIES_DAYS}")
+        .agg(_mean_over_pixels().alias("value"))
+        .withColumns(to_next)
+        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.when(gap <= MAX_GAP_DAYS, gap - 1).otherwise(0))))
         .select(
             "aoi_id",
-            *named(
-                series_date="event_date + elapsed",
-                ndvi="IF(elapsed = 0, value, value + (next - value) * elapsed / gap)",
-                gap_days="IF(elapsed = 0, 0, gap)",
-            ),
+            F.date_add("event_date", elapsed).alias("series_date"),
+            F.when(elapsed > 0, value + F.col("change") * elapsed / gap).otherwise(value).alias("ndvi"),
+            F.when(elapsed > 0, gap).otherwise(0).alias("gap_days"),
         )
+        .where(F.day("series_date").isin(*SERIES_DAYS))
     )
 
 
 def rain_correlation(monthly: DataFrame, monthly_rain: DataFrame, lags: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
     """Per area and lag, the correlation of the monthly index with the rain that many months earlier."""
-    rain = monthly_rain.where("n_days > 0").select("aoi_id", "tp", *named(rain_month="month_start"))
+    rain = monthly_rain.where("n_days > 0").selectExpr("aoi_id", "month_start AS rain_month", "tp")
     return (
-        monthly.select("*", *named(lag_months=f"explode(array({', '.join(f'{lag:d}' for lag in lags)}))"))
-        .select("*", *named(rain_month="add_months(month_start, -lag_months)"))
+        monthly.withColumn("lag_months", F.explode(F.lit(list(lags))))
+        .withColumn("rain_month", F.add_months("month_start", -F.col("lag_months")))
         .join(rain, ["aoi_id", "rain_month"])
         .groupBy("aoi_id", "lag_months")
-        .agg(*named(n_pairs="count(*)", correlation=correlation("ndvi", "tp")))
+        .agg(F.count("*").alias("n_pairs"), correlation(F.col("ndvi"), F.col("tp")).alias("correlation"))
     )
 
 
 def _indexes(patches: DataFrame) -> DataFrame:
-    dated = patches.select("*", *named(event_year="year(event_date)"))
-    return pixels(dated).select("*", *named(ndvi=NDVI)).where("ndvi IS NOT NULL")
+    dated = patches.withColumn("event_year", F.year("event_date"))
+    return pixels(dated).withColumn("ndvi", vegetation_index()).where("ndvi IS NOT NULL")
 
 
 def peak_composite(patches: DataFrame) -> DataFrame:
     """Each area's greenest value per pixel and year, and the earliest scene that showed it."""
-    best = "min(struct(-ndvi AS deficit, event_date, scene_id))"
+    best = F.min(F.struct(-F.col("ndvi"), "event_date", "scene_id"))
     return (
         _indexes(by_ground(distinct_patches(patches)))
         .groupBy("aoi_id", "event_year", "y", "x")
         .agg(
-            *named(
-                n_values="count(*)",
-                peak_ndvi="max(ndvi)",
-                scene_id=f"{best}.scene_id",
-                peak_date=f"{best}.event_date",
-            )
+            F.count("*").alias("n_values"),
+            F.max("ndvi").alias("peak_ndvi"),
+            best["scene_id"].alias("scene_id"),
+            best["event_date"].alias("peak_date"),
         )
     )
 
 
 def pixel_quantiles(patches: DataFrame) -> DataFrame:
     """The spread of the index over all of an area's pixels per year, from sketches merged across tasks."""
-    sketch = f"approx_percentile(ndvi, array(0.1D, 0.5D, 0.9D), {QUANTILE_ACCURACY})"
+    sketch = F.percentile_approx("ndvi", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
         _indexes(distinct_patches(patches))
         .groupBy("aoi_id", "event_year")
-        .agg(*named(n_values="count(*)", p10=f"{sketch}[0]", p50=f"{sketch}[1]", p90=f"{sketch}[2]"))
+        .agg(F.count("*").alias("n_values"), sketch[0].alias("p10"), sketch[1].alias("p50"), sketch[2].alias("p90"))
     )
 
 
+def _centres(patch_index: str, n_pixels: str, start: Column, end: Column, image_pixels: str) -> Column:
+    """Along one axis of an image from ``start`` to ``end`` degrees, the centres of a patch's pixels."""
+    first = F.col(patch_index) * F.col("patch_size")
+    numbers = F.sequence(first, first + F.col(n_pixels) - 1)
+    return F.transform(numbers, lambda number: start + (number + 0.5) * (end - start) / F.col(image_pixels))
+
+
 def _outline_masks(patches: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per patch layout, which pixels lie inside the polygon. All scenes of an area share these masks.
 
     The outline is crossed once per column of pixels; a pixel then only counts the crossings north of it.
     """
+    box = Box.of("box")
+    lons = _centres("patch_col", "n_columns", box.xmin, box.xmax, "width")
+    lats = _centres("patch_row", "n_rows", box.ymax, box.ymin, "height")
+    per_column = F.transform(lons, lambda lon: crossings(F.col("edges"), lon))
+    lines = F.transform(lats, lambda lat: F.transform("crossings", lambda crossed: is_inside(crossed, lat)))
+
     layouts = patches.select(*_STRIP, "height", "patch_row", "n_rows").distinct()
-    lon = "box.xmin + (patch_col * patch_size + column_no + 0.5D) * (box.xmax - box.xmin) / width"
-    lat = "box.ymax - (patch_row * patch_size + line_no + 0.5D) * (box.ymax - box.ymin) / height"
-    per_column = f"transform(sequence(0, n_columns - 1), column_no -> {let('lon', lon, crossings('edges', 'lon'))})"
-    line = let("lat", lat, "transform(crossings, lats -> size(filter(lats, crossing -> crossing > lat)) % 2 = 1)")
-    outlines = with_edges(shapes.where("kind = 'polygon'")).select("aoi_id", "box", "edges")
-    strips = layouts.select(*_STRIP).distinct().join(outlines, "aoi_id")
-    crossed = layouts.join(strips.select(*_STRIP, "box", *named(crossings=per_column)), _STRIP)
-    inside = f"flatten(transform(sequence(0, n_rows - 1), line_no -> {line}))"
-    return over_all_tasks(crossed, *_LAYOUT).select(*_LAYOUT, *named(inside=inside))
+    strips = layouts.select(*_STRIP).distinct().join(with_edges(shapes.where("kind = 'polygon'")), "aoi_id")
+    crossed = layouts.join(strips.select(*_STRIP, "box", per_column.alias("crossings")), _STRIP)
+    return over_all_tasks(crossed, *_LAYOUT).select(*_LAYOUT, F.flatten(lines).alias("inside"))
 
 
 def within_shape(images: DataFrame, patches: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per image of a polygon, the mean index inside the true outline beside that of the whole box."""
+    whole_box = Product.vegetation()
+    index_inside = F.when(F.get("inside", "pixel_no"), vegetation_index())
     totals = image_totals(
         pixels(patches.join(materialize(_outline_masks(patches, shapes)), _LAYOUT)),
-        counts={**VEGETATION.counts, "n_inside": f"inside[pixel_no] AND {NDVI} IS NOT NULL"},
-        sums={**VEGETATION.sums, "inside_sum": f"IF(inside[pixel_no], {NDVI}, NULL)"},
+        counts={**whole_box.counts, "n_inside": index_inside.isNotNull()},
+        sums={**whole_box.sums, "inside_sum": index_inside},
     )
     return images.join(totals, IMAGE).select(
         *IMAGE,
         "event_date",
         "n_inside",
-        *named(shape_mean="try_divide(inside_sum, n_inside)", box_mean=VEGETATION.amount),
+        F.try_divide("inside_sum", "n_inside").alias("shape_mean"),
+        whole_box.amount.alias("box_mean"),
     )

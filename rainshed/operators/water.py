@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.numbers import MIN_PAIRS
-from rainshed.functions.spectra import IS_SEEN
-from rainshed.operators.imagery import WATER
+from rainshed.functions.numbers import MIN_PAIRS, bit, total
+from rainshed.functions.spectra import is_seen
+from rainshed.operators.imagery import Product
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.session import materialize
@@ -26,23 +26,21 @@ def trends(events: DataFrame) -> DataFrame:
     A partly seen image says more about its gaps than about the water, so it is left out.
     """
     events = materialize(events.where("seen_pixels > 0"))
-    best_views = events.groupBy("aoi_id").agg(*named(most_seen="max(seen_pixels)"))
-    has_trend = f"count(*) >= {MIN_PAIRS} AND min(event_date) < max(event_date)"
+    best_views = events.groupBy("aoi_id").agg(F.max("seen_pixels").alias("most_seen"))
+    share, years = F.col("water_pixels") / F.col("seen_pixels"), F.unix_date("event_date") / DAYS_PER_YEAR
+    n_scenes, first, last = F.count("*"), F.min("event_date"), F.max("event_date")
     return (
         events.join(best_views, "aoi_id")
-        .where(f"seen_pixels * 100 >= most_seen * {MIN_SEEN_PERCENT}")
-        .select("*", *named(share="water_pixels / seen_pixels", years=f"unix_date(event_date) / {DAYS_PER_YEAR}D"))
+        .where(F.col("seen_pixels") * 100 >= F.col("most_seen") * MIN_SEEN_PERCENT)
         .groupBy("aoi_id", "constellation")
         .agg(
-            *named(
-                n_scenes="count(*)",
-                first_date="min(event_date)",
-                last_date="max(event_date)",
-                mean_share="avg(share)",
-                min_share="min(share)",
-                max_share="max(share)",
-                share_per_year=f"IF({has_trend}, regr_slope(share, years), NULL)",
-            )
+            n_scenes.alias("n_scenes"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.avg(share).alias("mean_share"),
+            F.min(share).alias("min_share"),
+            F.max(share).alias("max_share"),
+            F.when((n_scenes >= MIN_PAIRS) & (first < last), F.regr_slope(share, years)).alias("share_per_year"),
         )
     )
 
@@ -51,9 +49,10 @@ def occurrence(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFr
     """Per area and pixel: how often it was seen, how often as water, and the share."""
     return (
         predictor(by_ground(distinct_patches(patches)))
-        .where(IS_SEEN)
+        .where(is_seen())
         .groupBy("aoi_id", "y", "x")
-        .agg(*named(n_seen="count(*)", n_water="count_if(is_water)", occurrence="count_if(is_water) / count(*)"))
+        .agg(F.count("*").alias("n_seen"), F.count_if("is_water").alias("n_water"))
+        .withColumn("occurrence", F.col("n_water") / F.col("n_seen"))
     )
 
 
@@ -62,12 +61,13 @@ def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataF
 
     Setting a bit twice changes nothing, so copies of a patch need no treatment.
     """
-    bit = f"shiftleft(1L, y % {BLOCK_SIDE} * {BLOCK_SIDE} + x % {BLOCK_SIDE})"
+    y, x = F.col("y"), F.col("x")
+    own_bit = bit(y % BLOCK_SIDE * BLOCK_SIDE + x % BLOCK_SIDE)
     return (
         predictor(patches)
-        .where(IS_SEEN)
-        .groupBy(*IMAGE, *named(block_y=f"y DIV {BLOCK_SIDE}", block_x=f"x DIV {BLOCK_SIDE}"))
-        .agg(*named(seen=f"bit_or({bit})", water=f"bit_or(IF(is_water, {bit}, 0L))"))
+        .where(is_seen())
+        .groupBy(*IMAGE, F.floor(y / BLOCK_SIDE).alias("block_y"), F.floor(x / BLOCK_SIDE).alias("block_x"))
+        .agg(F.bit_or(own_bit).alias("seen"), F.bit_or(F.when(F.col("is_water"), own_bit).otherwise(0)).alias("water"))
     )
 
 
@@ -77,32 +77,30 @@ def changes(images: DataFrame, blocks: DataFrame) -> DataFrame:
     Only pixels seen in both scenes are compared, 64 at a time. Blank scenes are passed over.
     """
     blocks = materialize(blocks)
-    in_order = f"OVER (PARTITION BY aoi_id, {WATER.constellation} ORDER BY acquired_at, scene_id)"
+    in_order = Window.partitionBy("aoi_id", Product.water().constellation).orderBy("acquired_at", "scene_id")
     pairs = (
         images.join(blocks.select(*IMAGE).distinct(), IMAGE)
         .select(
             *IMAGE,
-            *named(
-                previous_scene_id=f"lag(scene_id) {in_order}",
-                gap_days=f"datediff(event_date, lag(event_date) {in_order})",
-            ),
+            F.lag("scene_id").over(in_order).alias("previous_scene_id"),
+            F.datediff("event_date", F.lag("event_date").over(in_order)).alias("gap_days"),
         )
         .where("previous_scene_id IS NOT NULL")
     )
     earlier = blocks.withColumnsRenamed({"scene_id": "previous_scene_id", "seen": "was_seen", "water": "was_water"})
+    compared = F.col("seen").bitwiseAND(F.col("was_seen"))
+    changed = compared.bitwiseAND(F.col("water").bitwiseXOR(F.col("was_water")))
 
-    def count_bits(bits: str) -> str:
-        return f"coalesce(sum(bit_count(seen & was_seen & {bits})), 0L)"
+    def n_pixels(bits: Column) -> Column:
+        return total(F.bit_count(bits))
 
     return (
         blocks.join(pairs, IMAGE)
         .join(earlier, ["aoi_id", "previous_scene_id", *BLOCK], "left")
         .groupBy(*pairs.columns)
         .agg(
-            *named(
-                compared_pixels=count_bits("seen"),
-                gained_pixels=count_bits("water & ~was_water"),
-                lost_pixels=count_bits("was_water & ~water"),
-            )
+            n_pixels(compared).alias("compared_pixels"),
+            n_pixels(changed.bitwiseAND(F.col("water"))).alias("gained_pixels"),
+            n_pixels(changed.bitwiseAND(F.col("was_water"))).alias("lost_pixels"),
         )
     )

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
 from rainshed.operators.components import lowest_reachable, with_components, with_node_ids
 from rainshed.operators.patches import IMAGE
-from rainshed.operators.water import BLOCK_SIDE
+from rainshed.operators.water import BLOCK, BLOCK_SIDE
 from rainshed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -90,14 +90,15 @@ def separate_bodies(blocks: DataFrame, tile_blocks: int = TILE_BLOCKS) -> DataFr
     """One row per body of side-sharing water pixels: its first pixel, its size and its extremes."""
     tiles = (
         blocks.where("water != 0")
-        .groupBy(*IMAGE, *named(tile_y=f"block_y DIV {tile_blocks:d}", tile_x=f"block_x DIV {tile_blocks:d}"))
-        .agg(*named(blocks="collect_list(struct(block_y, block_x, water))"))
+        .groupBy(*IMAGE, *(F.floor(F.col(axis) / tile_blocks) for axis in BLOCK))
+        .agg(F.collect_list(F.struct(*BLOCK, "water")).alias("blocks"))
+        .select(*IMAGE, "blocks")
     )
     pieces = with_node_ids(tiles.mapInArrow(partial(_find_pieces, side=tile_blocks * BLOCK_SIDE), _PIECE_SCHEMA))
     links = (
         pieces.selectExpr(*IMAGE, "node AS piece", "inline(seams)")
         .groupBy(*IMAGE, "y2", "x2")
-        .agg(*named(node="min(piece)", neighbour="max(piece)"))
+        .agg(F.min("piece").alias("node"), F.max("piece").alias("neighbour"))
         .where("node != neighbour")
         .hint("rebalance", *IMAGE)
         .sortWithinPartitions(*IMAGE)
@@ -106,14 +107,12 @@ def separate_bodies(blocks: DataFrame, tile_blocks: int = TILE_BLOCKS) -> DataFr
         with_components(pieces.drop("seams"), links)
         .groupBy(*IMAGE, "component")
         .agg(
-            *named(
-                first_y="int(min(first_y))",
-                first_x="int(min_by(first_x, shiftleft(first_y, 32) + first_x))",
-                n_pixels="sum(n_pixels)",
-                max_y="int(max(max_y))",
-                min_x="int(min(min_x))",
-                max_x="int(max(max_x))",
-            )
+            F.min("first_y").cast("int").alias("first_y"),
+            F.min_by("first_x", F.struct("first_y", "first_x")).cast("int").alias("first_x"),
+            F.sum("n_pixels").alias("n_pixels"),
+            F.max("max_y").cast("int").alias("max_y"),
+            F.min("min_x").cast("int").alias("min_x"),
+            F.max("max_x").cast("int").alias("max_x"),
         )
         .drop("component")
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rainshed.functions.columns import named
-from rainshed.functions.geometry import contains_point, square_around
+from rainshed.functions.columns import choose
+from rainshed.functions.geometry import Box, Edge
 from rainshed.functions.numbers import NOISE, clamp
-from rainshed.operators.shapes import slabs, with_edges
+from rainshed.operators.shapes import slab_holds, slabs, with_edges
 from rainshed.operators.skew import Salting
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
@@ -30,6 +31,14 @@ def _polygon_slabs(shapes: DataFrame) -> DataFrame:
     return slabs(with_edges(shapes.where("kind = 'polygon'")), "aoi_id")
 
 
+def _mean_height(low: Column, high: Column) -> Column:
+    """Along an edge that climbs from low to high, the mean of its height held within a cell's 0 to 1."""
+    bottom, top = clamp(low, 0.0, 1.0), clamp(high, 0.0, 1.0)
+    middle, climb_above = (bottom + top) / 2, F.greatest(high - 1, F.lit(0.0))
+    crosses_border = (bottom != top) & ((low < 0) | (high > 1))
+    return F.when(crosses_border, ((top - bottom) * middle + climb_above) / (high - low)).otherwise(middle)
+
+
 def cover_weights(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """The exact share of each cell that each polygon covers: aoi_id, cell_id, grid_name, weight.
 
@@ -37,40 +46,36 @@ def cover_weights(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
     the cell that lies south of it and each eastward edge takes it away. No polygon is clipped, and
     the sum is an ordinary aggregate that Spark combines before the shuffle.
     """
-    sides = " ".join(f"WHEN '{grid}' THEN {side}D" for grid, side in CELL_SIDES.items())
+    side, cell, slab, edge = F.col("side"), Box.of("cell"), Box.of("slab"), Edge.of(F.col("edge"))
     cells = (
-        grid_cells.select("*", *named(side=f"CASE grid_name {sides} END"))
-        .where("side IS NOT NULL")
-        .select("cell_id", "grid_name", "side", *named(cell=square_around("lon", "lat", "side")))
+        grid_cells.withColumn("side", choose(F.col("grid_name"), CELL_SIDES))
+        .where(side.isNotNull())
+        .withColumn("cell", Box.around(F.col("lon"), F.col("lat"), side).struct())
     )
-    west, east = "greatest(cell.xmin, slab.xmin)", "least(cell.xmax, slab.xmax)"
-    heights = ", ".join(
-        f"((y1 - cell.ymin) + (y2 - y1) * try_divide({x} - x1, x2 - x1)) / side" for x in ("from_x", "to_x")
-    )
-    # The mean, along an edge that climbs from low to high, of its height held within the cell's 0 to 1.
-    mean_height = """CASE WHEN high <= 0 THEN 0D WHEN low >= 1 THEN 1D
-        WHEN low >= 0 AND high <= 1 THEN (low + high) / 2
-        ELSE ((least(high, 1D) - greatest(low, 0D)) * (least(high, 1D) + greatest(low, 0D)) / 2
-              + greatest(high - 1, 0D)) / (high - low) END"""
+    west, east = F.greatest(cell.xmin, slab.xmin), F.least(cell.xmax, slab.xmax)
+    from_x, to_x = F.col("from_x"), F.col("to_x")
+    heights = [(edge.y1 - cell.ymin + edge.rise_to(x)) / side for x in (from_x, to_x)]
+    covered = F.sum((from_x - to_x) / side * _mean_height(F.col("low"), F.col("high")))
     return (
         join_boxes(_polygon_slabs(shapes), "slab", cells, "cell", CELL_TILE_DEGREES)
-        .selectExpr("aoi_id", "cell_id", "grid_name", "side", "cell", "slab", "inline(edges)")
-        .select("*", *named(from_x=clamp("x1", west, east), to_x=clamp("x2", west, east)))
-        .where("from_x != to_x")
-        .select("*", *named(low=f"least({heights})", high=f"greatest({heights})"))
+        .withColumn("edge", F.explode("edges"))
+        .withColumns({"from_x": clamp(edge.x1, west, east), "to_x": clamp(edge.x2, west, east)})
+        .where(from_x != to_x)
+        .withColumns({"low": F.least(*heights), "high": F.greatest(*heights)})
         .groupBy("aoi_id", "cell_id", "grid_name")
-        .agg(*named(weight=f"least(nanvl(sum((from_x - to_x) / side * {mean_height}), 0D), 1D)"))
-        .where(f"weight > {NOISE}")
+        .agg(F.least(F.nanvl(covered, F.lit(0.0)), F.lit(1.0)).alias("weight"))
+        .where(F.col("weight") > NOISE)
     )
 
 
 def centre_weights(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Weight 1 for each cell whose centre lies inside a polygon, in the form of ``cover_weights``."""
-    centres = grid_cells.select("*", *named(centre=square_around("lon", "lat", "0D")))
+    x, y = F.col("lon"), F.col("lat")
+    centres = grid_cells.withColumn("centre", Box.around(x, y).struct())
     return (
         join_boxes(_polygon_slabs(shapes), "slab", centres, "centre", CELL_TILE_DEGREES)
-        .where(f"lon < slab.xmax AND {contains_point('edges', 'lon', 'lat')}")
-        .select("aoi_id", "cell_id", "grid_name", *named(weight="1D"))
+        .where(slab_holds(x, y))
+        .select("aoi_id", "cell_id", "grid_name", F.lit(1.0).alias("weight"))
     )
 
 
@@ -98,10 +103,12 @@ class Zones:
         weights = weights.where(weights["grid_name"] == grid_name).select("aoi_id", "cell_id", "weight")
         salting = Salting(weights, ["cell_id"])
         weights = salting.split(weights, "aoi_id")
-        extents = weights.groupBy("aoi_id").agg(*named(cell_id="min(cell_id)", salt="min(salt)", n_cells="count(*)"))
+        extents = weights.groupBy("aoi_id").agg(
+            F.min("cell_id").alias("cell_id"), F.min("salt").alias("salt"), F.count("*").alias("n_cells")
+        )
         enclosed, spanning = extents.where("n_cells = 1"), extents.where("n_cells > 1")
-        stand_ins = enclosed.groupBy(*_SALTED_CELL).agg(*named(zone_id="min(aoi_id)"))
-        shared_cells = stand_ins.selectExpr("zone_id AS aoi_id", *_SALTED_CELL, "1D AS weight")
+        stand_ins = enclosed.groupBy(*_SALTED_CELL).agg(F.min("aoi_id").alias("zone_id"))
+        shared_cells = stand_ins.withColumnRenamed("zone_id", "aoi_id").withColumn("weight", F.lit(1.0))
         sharing = enclosed.join(stand_ins, _SALTED_CELL).select("aoi_id", "zone_id")
         return cls(
             cells=weights.join(spanning, "aoi_id", "semi").unionByName(shared_cells),

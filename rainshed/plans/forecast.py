@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.jobs import baselines, grids
 from rainshed.models import calibration
-from rainshed.operators import drought, forecast, normals, spi
+from rainshed.operators import forecast, normals, spi, verification
 from rainshed.operators.climate import AreaClimate
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
@@ -53,7 +53,7 @@ def ensemble_dry_odds(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """How often the ensemble's odds of a dry month came true, over all areas."""
     climate = AreaClimate(Inputs(spark, folder))
-    return drought.reliability(climate.from_increments(_odds), climate.observed_spi())
+    return verification.reliability(climate.from_increments(_odds), climate.observed_spi())
 
 
 def orphan_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def blended_spi(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     """How well forecast scores matched the later observed ones, per area and lead."""
     climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
-    return drought.skill(climate.forecast_spi(), climate.observed_spi())
+    return verification.skill(climate.forecast_spi(), climate.observed_spi())
 
 
 def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job generates more classes than the default 100, and recompiled ones start cold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A row can be a whole patch of a third of a megabyte, and the default batch holds 4096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

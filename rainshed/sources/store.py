@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainshed.functions.columns import all_of
 from rainshed.session import scratch_path, side_by_side
 from rainshed.sources.files import Files
 
@@ -239,15 +240,15 @@ class Transaction:
         folders = self._folders(table)
         if not folders or not table.partition_by:
             return folders
-        steps = [f"concat('{column}=', string({column}))" for column in table.partition_by]
-        return _within(folders, {"/".join(row) for row in rows.selectExpr(*steps).distinct().collect()})
+        steps = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in table.partition_by]
+        return _within(folders, {"/".join(row) for row in rows.select(*steps).distinct().collect()})
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         near = self._folders_near(table, keys)
         if not near:
             return []
-        own_folder = f"substring_index(_metadata.file_path, '/', {-2 - len(table.partition_by)})"
-        folder = F.expr(f"substring_index({own_folder}, '/', {1 + len(table.partition_by)})")
+        depth = 1 + len(table.partition_by)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
         stored = self._read(table, near, keys).select(*table.key, folder.alias("folder"))
         holding = _match_keys(stored, keys, table.key, "semi").select("folder").distinct()
         return sorted(unquote(row.folder) for row in holding.collect())
@@ -271,5 +272,5 @@ def _within(folders: list[str], partitions: set[str]) -> list[str]:
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
-    keys = others.selectExpr(*(f"{column} AS other_{column}" for column in key)).distinct()
-    return rows.join(keys, F.expr(" AND ".join(f"{column} <=> other_{column}" for column in key)), how)
+    keys = others.select(*(F.col(column).alias(f"other_{column}") for column in key)).distinct()
+    return rows.join(keys, all_of(F.equal_null(column, f"other_{column}") for column in key), how)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainshed.functions.columns import named
+from rainshed.functions.columns import any_of, is_true
+from rainshed.functions.numbers import or_zero
 from rainshed.jobs.areas import current_areas
 from rainshed.operators import scenes
 from rainshed.operators.areas import FARMLAND, WATERBODY, has_label
@@ -29,11 +30,10 @@ TRIGGERS = {
 
 def start_triggers(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Queue, once per area and flow, the runs that each new scene calls for."""
-    wanted = " OR ".join(has_label(label) for label, _ in TRIGGERS.values())
+    wanted = any_of(has_label(label) for label, _ in TRIGGERS.values())
     boxes = scenes.area_boxes(parse_shapes(current_areas(inputs, store).where(wanted)), "labels")
     flows = [
-        F.when(F.expr(has_label(label)) & scenes.matches_any(searches), flow)
-        for flow, (label, searches) in TRIGGERS.items()
+        F.when(has_label(label) & scenes.matches_any(searches), flow) for flow, (label, searches) in TRIGGERS.items()
     ]
 
     def queue(change: Transaction, batch: DataFrame) -> None:
@@ -50,29 +50,22 @@ def start_assembly(inputs: Inputs, store: Store, every: str | None = None) -> St
     A patch is reduced to its count before it meets any state, so the state holds no pixels. Only
     changed images are written, as new rows; ``assembled_images`` picks the newest.
     """
-    is_water = f"zip_with({cropped('green')}, {cropped('nir')}, (green, nir) -> (green > nir) IS TRUE)"
     patches = full_resolution(inputs.stream("scene_patches")).where("patch_size > 0 AND height > 0 AND width > 0")
-    is_complete = "count(*) >= max(n_expected)"
+    is_water = F.zip_with(cropped("green"), cropped("nir"), lambda green, nir: is_true(green > nir))
+    n_water = or_zero(F.array_size(F.array_remove(is_water, False)))
+    down, across = (F.ceil(F.col(side) / F.col("patch_size")) for side in ("height", "width"))
+    is_complete = F.count("*") >= F.max("n_expected")
     progress = (
         with_extent(patches)
-        .select(
-            *PATCH,
-            "fetched_at",
-            *named(
-                n_expected="ceil(height / patch_size) * ceil(width / patch_size)",
-                n_water=f"coalesce(array_size(array_remove({is_water}, false)), 0)",
-            ),
-        )
+        .select(*PATCH, "fetched_at", (down * across).alias("n_expected"), n_water.alias("n_water"))
         .dropDuplicates(PATCH)
         .groupBy(*IMAGE)
         .agg(
-            *named(
-                n_patches="count(*)",
-                n_expected="max(n_expected)",
-                is_complete=is_complete,
-                last_fetched_at="max(fetched_at)",
-                water_pixels=f"IF({is_complete}, sum(n_water), NULL)",
-            )
+            F.count("*").alias("n_patches"),
+            F.max("n_expected").alias("n_expected"),
+            is_complete.alias("is_complete"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.when(is_complete, F.sum("n_water")).alias("water_pixels"),
         )
     )
 
@@ -85,5 +78,5 @@ def start_assembly(inputs: Inputs, store: Store, every: str | None = None) -> St
 def assembled_images(store: Store) -> DataFrame:
     """The newest state of every image, complete or not."""
     progress = store.read(IMAGE_PROGRESS)
-    state = ", ".join(column for column in progress.columns if column not in IMAGE)
-    return progress.groupBy(*IMAGE).agg(*named(state=f"max_by(struct({state}), n_patches)")).select(*IMAGE, "state.*")
+    newest = F.max_by(F.struct(*progress.drop(*IMAGE).columns), "n_patches")
+    return progress.groupBy(*IMAGE).agg(newest.alias("newest")).select(*IMAGE, "newest.*")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainshed.functions.columns import named
-from rainshed.functions.dates import month_of, utc_date, utc_hour
+from rainshed.functions.dates import utc_date, utc_hour, utc_month
+from rainshed.functions.numbers import total
 from rainshed.operators.messages import SUBSCRIBED_TYPE, Handler, decode, deliver, is_subscribed
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
@@ -20,7 +21,7 @@ MESSAGE_RATES = Table("message_rates", key=("hour_start",), partition_by=("rate_
 
 
 def _dated(inputs: Inputs) -> DataFrame:
-    return inputs.stream("push_messages").select("*", *named(published_day=utc_date("published_at")))
+    return inputs.stream("push_messages").withColumn("published_day", utc_date(F.col("published_at")))
 
 
 def _judge(change: Transaction, messages: DataFrame, handler: Handler | None) -> tuple[DataFrame, DataFrame]:
@@ -65,27 +66,25 @@ def replay_dead_letters(store: Store, handler: Handler | None = None) -> DataFra
 def routed_messages(store: Store) -> DataFrame:
     """Both outputs of the intake together, with each message's ``route``."""
     accepted, dead = (
-        store.read(table).select("message_id", "published_at", *named(route=f"'{route}'"), "reason", "msg")
+        store.read(table).select("message_id", "published_at", F.lit(route).alias("route"), "reason", "msg")
         for table, route in ((ACCEPTED, "accepted"), (DEAD_LETTERS, "dead_letter"))
     )
     return accepted.union(dead)
 
 
 def _count_deliveries(change: Transaction, batch: DataFrame) -> None:
-    deliveries = change.stage(batch.groupBy(*batch.columns).agg(*named(n_deliveries="count(*)")))
+    deliveries = change.stage(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries")))
     fresh = change.unseen(COUNTED_MESSAGES, deliveries)
-    first_seen = {
-        "n_messages": "1L",
-        "n_accepted": "bigint(subscribed AND reason = 'ok')",
-        "n_dead_letter": "bigint(subscribed AND reason != 'ok')",
-        "n_ignored": "bigint(NOT subscribed)",
-    }
-    added = (
-        deliveries.select("hour_start", "n_deliveries")
-        .unionByName(fresh.select("hour_start", *named(**first_seen)), allowMissingColumns=True)
-        .select("*", *named(rate_month=month_of(utc_date("hour_start"))))
+    subscribed, is_sound = F.col("subscribed"), F.col("reason") == "ok"
+    first_seen = fresh.groupBy("hour_start").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(subscribed & is_sound).alias("n_accepted"),
+        F.count_if(subscribed & ~is_sound).alias("n_dead_letter"),
+        F.count_if(~subscribed).alias("n_ignored"),
     )
-    totals = named(**{name: f"coalesce(sum({name}), 0L)" for name in ("n_deliveries", *first_seen)})
+    counts = deliveries.select("hour_start", "n_deliveries").unionByName(first_seen, allowMissingColumns=True)
+    added = counts.withColumn("rate_month", utc_month(F.col("hour_start")))
+    totals = (total(F.col(name)).alias(name) for name in counts.drop("hour_start").columns)
     rates = added.unionByName(change.stored_near(MESSAGE_RATES, added)).groupBy("hour_start", "rate_month").agg(*totals)
     change.append(COUNTED_MESSAGES, fresh.select("message_id", "published_day"))
     change.replace_partitions(MESSAGE_RATES, rates)
@@ -100,7 +99,7 @@ def start_rates(
         "published_day",
         "reason",
         is_subscribed(message_type).alias("subscribed"),
-        *named(hour_start=utc_hour("published_at")),
+        utc_hour(F.col("published_at")).alias("hour_start"),
     )
     return start_stream("message_rates", judged, store, _count_deliveries, every)
 

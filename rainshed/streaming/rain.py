@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainshed.functions.columns import named
 from rainshed.jobs.baselines import CELL_WEIGHTS, RAIN_NORMALS
 from rainshed.operators import rain, spi
 from rainshed.operators.zones import RAIN_GRID, Zones
@@ -39,7 +38,7 @@ def start_scores(
         totals = rain.monthly_totals(rain.DAYS.area_means(zones.cover(months, only=touched)))
         scores = spi.score_against(zones.spread(totals.drop("first12_tp")), normals)
         change.replace_partitions(CELL_MONTHS, months)
-        change.upsert(LIVE_SCORES, change.stage(scores.select("*", *named(score_year="year(month_start)"))))
+        change.upsert(LIVE_SCORES, change.stage(scores.withColumn("score_year", F.year("month_start"))))
 
     grid = inputs.stream("rain_grid").where(F.col("obs_date") >= since).select("cell_id", "obs_date", "precip")
     return start_stream("rain_scores", grid, store, rescore, every)

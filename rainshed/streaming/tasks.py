@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainshed.functions.columns import named
 from rainshed.functions.dates import utc_date
 from rainshed.operators import tasks
 from rainshed.sources.inputs import Inputs
@@ -18,12 +18,12 @@ ATTEMPTS = Table("attempts", key=tuple(_TASK_SLOT), partition_by=("log_day",))
 
 
 def _with_day(slotted: DataFrame) -> DataFrame:
-    return slotted.select("*", *named(log_day=utc_date(f"timestamp_seconds(slot * {tasks.ATTEMPT_SECONDS})")))
+    return slotted.withColumn("log_day", utc_date(F.timestamp_seconds(F.col("slot") * tasks.ATTEMPT_SECONDS)))
 
 
 def _slots_around(entries: DataFrame, first: int, last: int) -> DataFrame:
-    slots = entries.select("task_path", *named(slot=f"explode(sequence(slot + {first}, slot + {last}))"))
-    return _with_day(slots.distinct())
+    slots = F.explode(F.sequence(F.col("slot") + first, F.col("slot") + last))
+    return _with_day(entries.select("task_path", slots.alias("slot")).distinct())
 
 
 def _rematch(change: Transaction, batch: DataFrame) -> None:
@@ -40,11 +40,7 @@ def start_attempts(
     inputs: Inputs, store: Store, log_name: str = tasks.QUEUE_LOG, every: str | None = None
 ) -> StreamingQuery:
     """Keep every dispatch with its response, whichever of the two arrives first and however late."""
-    entries = (
-        tasks.classify(inputs.stream("task_logs"), log_name)
-        .where("action IN ('dispatched', 'responded')")
-        .select("entry_id", "logged_at", "task_path", "task_name", "action", *named(slot=tasks.ATTEMPT_SLOT))
-    )
+    entries = tasks.attempt_entries(tasks.classify(inputs.stream("task_logs"), log_name))
     return start_stream("task_attempts", _with_day(entries), store, _rematch, every)
 
 

@@ -2,8 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, named
+from rainshed.functions.columns import evaluate_once
 
 TEXTS = [
     *("{}", " [ ] ", "null", "true", '"5"', "5", "5.0", "-0", "1e2", "9223372036854775807", "9223372036854775808"),
@@ -37,17 +39,14 @@ def as_python_reads(text):
 def test_values_are_read_as_python_reads_them(inputs_of):
     posts = inputs_of(event_posts=[{"body": text} for text in TEXTS]).read("event_posts")
     readers = (doc.kind_of, doc.as_string, doc.as_number, doc.as_integer, doc.as_integer_text, doc.as_strings)
-    read = evaluate_once(posts, value=doc.parse_strict("body")).selectExpr("body", *(each("value") for each in readers))
+    parsed = evaluate_once(posts, value=doc.parse_strict(F.col("body")))
+    read = parsed.select("body", *(reader(F.col("value")) for reader in readers))
     assert {row[0]: tuple(row[1:]) for row in read.collect()} == {text: as_python_reads(text) for text in TEXTS}
 
 
 def test_members_match_exactly_and_the_last_repeat_counts(inputs_of):
     posts = inputs_of(event_posts=[{"body": '{"A": 0, "a": 1, "a": 2, "x:y": {"z": null}}'}]).read("event_posts")
-    read = evaluate_once(posts, value=doc.parse_strict("body")).select(
-        *named(
-            a=doc.as_integer(doc.member("value", "a")),
-            sent_as_null=doc.kind_of(doc.member("value", "x:y", "z")),
-            absent=doc.kind_of(doc.member("value", "z")),
-        )
-    )
+    value = doc.parse_strict(F.col("body"))
+    repeated, sent_as_null, absent = doc.member(value, "a"), doc.member(value, "x:y", "z"), doc.member(value, "z")
+    read = posts.select(doc.as_integer(repeated), doc.kind_of(sent_as_null), doc.kind_of(absent))
     assert tuple(read.first()) == (2, "null", None)

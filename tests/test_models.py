@@ -63,7 +63,7 @@ def test_outlook_is_the_optimum_found_by_newtons_method(dataset):
 def test_outlook_without_both_outcomes(spark, labels, chance):
     rows = [(0.5, -1.0, label) for label in labels]
     training = spark.createDataFrame(rows, "observed double, forecast double, label double")
-    assert listed(spark.range(1).selectExpr(fit_outlook(training))) == [(chance,)]
+    assert listed(spark.range(1).select(fit_outlook(training))) == [(chance,)]
 
 
 def assert_good_clusters(profiles, result):

@@ -33,8 +33,8 @@ WEIGHTS = "aoi_id bigint, cell_id bigint, weight double"
 )
 def test_guarded_score(spark, tp, mean, std, spi, status):
     row = spark.createDataFrame([(tp, mean, std)], "tp double, mean double, std double")
-    scored = row.selectExpr("tp", f"{raw_score('tp', 'mean', 'std')} AS score")
-    assert listed(scored.selectExpr(guarded("score", "tp"), score_status("score", "tp"))) == [(spi, status)]
+    score = raw_score(row["tp"], row["mean"], row["std"])
+    assert listed(row.select(guarded(score, row["tp"]), score_status(score, row["tp"]))) == [(spi, status)]
 
 
 @pytest.mark.parametrize(
@@ -43,7 +43,7 @@ def test_guarded_score(spark, tp, mean, std, spi, status):
 )
 def test_blend(spark, first, second, blended):
     row = spark.createDataFrame([(first, second)], "a double, b double")
-    assert listed(row.selectExpr(blend("a", "b"))) == [(blended,)]
+    assert listed(row.select(blend(row["a"], row["b"]))) == [(blended,)]
 
 
 def increments_of(grid, weights):
