@@ -19,8 +19,7 @@ from rainshed.operators.imagery import CONSTELLATIONS
 from rainshed.operators.predictors import PatchPredictor, PixelRule, Predictor
 from rainshed.operators.scenes import Search
 from rainshed.operators.spi import OUTPUTS
-from rainshed.session import build_session, scratch_folder
-from rainshed.sources.files import Files
+from rainshed.session import build_session, scratch_scope
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 from rainshed.streaming import area_state, imagery, messages, rain, tasks
@@ -154,24 +153,15 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | St
     return COMMANDS[arguments.command](store=store, **options)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = _start(spark, arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. In a session of its own, it clears its intermediate results afterwards."""
+    """Run one command and clear its intermediate results."""
     arguments = build_parser().parse_args(argv)
-    if spark := SparkSession.getActiveSession():
-        _run(spark, arguments)
-        return
-    with build_session(arguments.master) as spark:
-        try:
-            _run(spark, arguments)
-        finally:
-            Files(spark).remove(scratch_folder(spark))
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    with scratch_scope(spark):
+        result = _start(spark, arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(SHOWN_ROWS, truncate=False)

@@ -12,7 +12,7 @@ from rainshed.operators import grids, rain
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.zones import Zones
-from rainshed.session import materialize, side_by_side
+from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
@@ -78,12 +78,8 @@ def restate_monthly_rain(
     """
     shapes = shapes_with_listings(current_areas(inputs, store), region)
     climate = AreaClimate(inputs, shapes, period and period.whole_months())
-    zones, cell_months = side_by_side(
-        inputs.spark,
-        climate.rain_zones.materialized,
-        lambda: materialize(climate.cell_months(late=rain.is_late())),
-    )
-    _close_months(store, zones, cell_months)
-    _apply_late_rain(store, zones, cell_months)
+    cell_months = materialize(climate.cell_months(late=rain.is_late()))
+    _close_months(store, climate.rain_zones, cell_months)
+    _apply_late_rain(store, climate.rain_zones, cell_months)
     restated = store.read(MONTHLY_RAIN).where("n_late > 0")
     return restated.select(*rain.AREA_MONTH, "n_late", "tp_at_close", F.col("tp").alias("tp_final"))

@@ -45,7 +45,7 @@ class AreaClimate:
 
     def cell_months(self, **day_sets: Column) -> DataFrame:
         """The month rows of the areas' cells within the period."""
-        return self._of_own_cells(rain.cell_months(self.inputs.read("rain_grid", self._period), **day_sets))
+        return self.rain_zones.own_rows(rain.cell_months(self.inputs.read("rain_grid", self._period), **day_sets))
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
@@ -55,7 +55,7 @@ class AreaClimate:
     def from_increments(self, derive: Derivation) -> DataFrame:
         """Derive a result from the members' increments once per zone and give it to all areas."""
         zones = Zones.on_grid(FORECAST_GRID, self.weights)
-        steps = self._of_own_cells(forecast.cell_steps(self.inputs.read("forecast_grid", self._period)))
+        steps = zones.own_rows(forecast.cell_steps(self.inputs.read("forecast_grid", self._period)))
         return zones.spread(derive(forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))))
 
     def reduce_both_grids(self) -> AreaClimate:
@@ -103,7 +103,3 @@ class AreaClimate:
     @cached_property
     def _run_months(self) -> DataFrame:
         return materialize(self.from_increments(forecast.run_months))
-
-    def _of_own_cells(self, packed: DataFrame) -> DataFrame:
-        """Drop the cells under no area. Spark does so at the scan if the weights are small enough to broadcast."""
-        return packed.join(self.weights.select("cell_id").distinct(), "cell_id", "semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import bit, finite
 from rainshed.functions.scores import WET_DAY_MM
+from rainshed.operators.rain import cell_months
 
 # Quantile sketches are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
@@ -87,12 +88,14 @@ def forecast_quality(clean: DataFrame) -> DataFrame:
 
 def wet_day_quantiles(rain_grid: DataFrame) -> DataFrame:
     """Typical and heavy wet-day rain per tile and calendar month, from sketches merged across tasks."""
-    rain = F.col("precip")
-    sketch = F.percentile_approx(rain, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    wet_days = rain_grid.where(F.col("precip") >= WET_DAY_MM)
+    # Packing is the cheapest way to drop repeated rows.
+    months = cell_months(wet_days, "tile_id")
+    sketch = F.percentile_approx("rain", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        rain_grid.where((rain >= WET_DAY_MM) & finite(rain).isNotNull())
-        .select("tile_id", "cell_id", "obs_date", "precip")
-        .distinct()
-        .groupBy("tile_id", F.month("obs_date").alias("month_no"))
+        months.select("tile_id", F.month("month_start").alias("month_no"), "daily")
+        .withColumn("rain", F.explode("daily"))
+        .where("rain IS NOT NULL")
+        .groupBy("tile_id", "month_no")
         .agg(F.count("*").alias("n_values"), sketch[0].alias("p50"), sketch[1].alias("p90"), sketch[2].alias("p99"))
     )

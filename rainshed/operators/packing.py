@@ -35,14 +35,14 @@ class Packing:
         """The value in each slot of a packed row."""
         return [F.get(self.values, slot) for slot in range(self.width)]
 
-    def pack(self, rows: DataFrame, slot: Column, value: Column, **slot_sets: Column) -> DataFrame:
+    def pack(self, rows: DataFrame, slot: Column, value: Column, *carried: str, **slot_sets: Column) -> DataFrame:
         """Pack the rows of grid cells. Each keyword adds the bit set of the slots that meet its condition."""
         # Unlike when(), FILTER leaves the other slots' buffers untouched.
         values = F.array(*(F.expr(f"max(value) FILTER (WHERE slot = {each})") for each in range(self.width)))
         own_bit = bit(F.col("slot"))
         return (
             rows.withColumns({"slot": slot, "value": value})
-            .groupBy("cell_id", *self.key)
+            .groupBy("cell_id", *self.key, *carried)
             .agg(
                 values.alias(self.values),
                 F.bit_or(own_bit).alias("reported"),

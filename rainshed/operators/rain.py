@@ -32,10 +32,10 @@ def sum_of_days(daily: Column, first_day: Column | int, last_day: Column | int)
     return array_sum(F.slice(daily, first_day, F.greatest(F.lit(last_day - first_day + 1), F.lit(0))))
 
 
-def cell_months(rain_grid: DataFrame, **day_sets: Column) -> DataFrame:
+def cell_months(rain_grid: DataFrame, *carried: str, **day_sets: Column) -> DataFrame:
     """Pack the grid into month rows. Each keyword adds a bit set of the days that meet its condition."""
     days = rain_grid.withColumn("month_start", F.trunc("obs_date", "month"))
-    return DAYS.pack(days, F.day("obs_date") - 1, finite(F.col("precip")), **day_sets)
+    return DAYS.pack(days, F.day("obs_date") - 1, finite(F.col("precip")), *carried, **day_sets)
 
 
 def without_days(months: DataFrame, day_set: str) -> DataFrame:

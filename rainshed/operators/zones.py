@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.columns import choose
@@ -21,7 +21,6 @@ FORECAST_GRID = "forecast"
 # The side of a cell in degrees.
 CELL_SIDES = {RAIN_GRID: 0.05, FORECAST_GRID: 0.25}
 CELL_TILE_DEGREES = 0.5
-_SALTED_CELL = ["cell_id", "salt"]
 
 # A rule that gives aoi_id, cell_id, grid_name and weight for shapes and grid cells.
 Weighing = Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,23 +101,24 @@ class Zones:
         """The zones that weights make on one grid."""
         weights = weights.where(weights["grid_name"] == grid_name).select("aoi_id", "cell_id", "weight")
         salting = Salting(weights, ["cell_id"])
-        weights = salting.split(weights, "aoi_id")
-        extents = weights.groupBy("aoi_id").agg(
-            F.min("cell_id").alias("cell_id"), F.min("salt").alias("salt"), F.count("*").alias("n_cells")
+        extents = weights.groupBy("aoi_id").agg(F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"))
+        area, is_enclosed = F.col("aoi_id"), F.col("n_cells") == 1
+        stand_in = F.min(F.when(is_enclosed, area)).over(Window.partitionBy("cell_id", "salt"))
+        zoned = materialize(
+            salting.split(weights, "aoi_id")
+            .join(extents, "aoi_id")
+            .withColumn("zone_id", F.when(is_enclosed, stand_in).otherwise(area))
+            .withColumn("weight", F.when(is_enclosed, 1.0).otherwise(F.col("weight")))
         )
-        enclosed, spanning = extents.where("n_cells = 1"), extents.where("n_cells > 1")
-        stand_ins = enclosed.groupBy(*_SALTED_CELL).agg(F.min("aoi_id").alias("zone_id"))
-        shared_cells = stand_ins.withColumnRenamed("zone_id", "aoi_id").withColumn("weight", F.lit(1.0))
-        sharing = enclosed.join(stand_ins, _SALTED_CELL).select("aoi_id", "zone_id")
         return cls(
-            cells=weights.join(spanning, "aoi_id", "semi").unionByName(shared_cells),
-            members=sharing.unionByName(spanning.selectExpr("aoi_id", "aoi_id AS zone_id")),
+            cells=zoned.where("aoi_id = zone_id").select("aoi_id", "cell_id", "salt", "weight"),
+            members=zoned.where("cell_id = first_cell").select("aoi_id", "zone_id"),
             salting=salting,
         )
 
-    def materialized(self) -> Zones:
-        """The same zones, computed once for repeated use."""
-        return Zones(materialize(self.cells), materialize(self.members), self.salting)
+    def own_rows(self, packed: DataFrame) -> DataFrame:
+        """Drop the cells under no zone. If the zones are few enough to broadcast, Spark does so before packing."""
+        return packed.join(self.cells.select("cell_id").distinct(), "cell_id", "semi")
 
     def cover(self, cell_rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Each of the cells' rows once per zone over its cell, with the zone's aoi_id and weight.

@@ -7,12 +7,16 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rainshed.sources.files import Files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +37,7 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PROCESS_ID = uuid.uuid4().hex
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,9 +47,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """This process's own folder within the shared one named by ``spark.checkpoint.dir``."""
+    """Where intermediate results go: the shared folder named by ``spark.checkpoint.dir``, or a scope within it."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = _SCOPE.get() or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
@@ -53,30 +57,35 @@ def scratch_folder(spark: SparkSession) -> str:
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
         context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/rainshed-{_PROCESS_ID}"
+    return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the scratch folder."""
-    return f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the intermediate results of a block when it ends. Use or save its DataFrames within it."""
+    with Files(spark).temporary_folder(scratch_folder(spark)) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once into shared scratch Parquet and read it back.
 
     This cuts the lineage, and it gives Spark the true size of the result: later joins broadcast it
     only if that size is under the session's broadcast threshold, and shuffle it otherwise.
     """
-    path = scratch_path(frame.sparkSession)
+    path = f"{folder or scratch_folder(frame.sparkSession)}/rainshed-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle."""
-    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_thread(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

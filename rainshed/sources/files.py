@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,10 +58,16 @@ class Files:
             raise OSError(f"Could not create {path}.")
         return False
 
-    def remove(self, path: str) -> None:
-        """Remove a scratch folder that the caller made."""
-        system, location = self._locate(path)
-        system.delete(location, True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder of a random name within ``parent``, and remove just that when the block ends."""
+        own_folder = f"{parent}/rainshed-{uuid.uuid4().hex}"
+        system, location = self._locate(own_folder)
+        system.mkdirs(location)
+        try:
+            yield own_folder
+        finally:
+            system.delete(location, True)
 
     def _locate(self, path: str):
         location = self._path(path)

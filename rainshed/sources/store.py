@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainshed.functions.columns import all_of
-from rainshed.session import scratch_path, side_by_side
+from rainshed.session import materialize, scratch_folder, side_by_side
 from rainshed.sources.files import Files
 
 
@@ -50,7 +50,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """An empty store in the shared scratch space, for one-off runs."""
-        return cls(spark, scratch_path(spark))
+        return cls(spark, f"{scratch_folder(spark)}/rainshed-store-{uuid.uuid4().hex}")
 
     def tables(self) -> dict[str, Table]:
         """The published tables by name."""
@@ -81,12 +81,10 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes and publish them together when the block ends without an error."""
-        change = Transaction(self)
-        try:
+        with self.files.temporary_folder(scratch_folder(self.spark)) as staging:
+            change = Transaction(self, staging)
             yield change
             change.publish()
-        finally:
-            change.drop_staged()
 
     def manifest(self) -> dict:
         """The newest manifest: its version, each table's schema and folders, each stream's last batch."""
@@ -133,19 +131,16 @@ class _Write:
 class Transaction:
     """Changes to several tables, one per table. Reads see the store as it was at the start."""
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, staging: str) -> None:
         self._store = store
+        self._staging = staging
         self._start = store.manifest()
         self._writes: dict[str, Callable[[], _Write]] = {}
         self._batches: dict[str, int] = {}
-        self._staged: list[str] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses. They can be read until the transaction ends."""
-        path = scratch_path(self._store.spark)
-        self._staged.append(path)
-        rows.write.parquet(path)
-        return self._store.spark.read.schema(rows.schema).parquet(path)
+        return materialize(rows, self._staging)
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
         """Stage independent frames side by side."""
@@ -198,11 +193,6 @@ class Transaction:
         while not self._switch_manifest(writes):
             continue
 
-    def drop_staged(self) -> None:
-        """Remove the scratch folders that ``stage`` made."""
-        for path in self._staged:
-            self._store.files.remove(path)
-
     def _switch_manifest(self, writes: dict[str, _Write]) -> bool:
         """Apply the writes to the newest manifest; false if another job took the next version first."""
         manifest = self._store.manifest()

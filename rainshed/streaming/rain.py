@@ -27,12 +27,11 @@ def start_scores(
     The stream's memory is the grid itself in month rows. New days are merged into them, and a touched
     area month is recomputed from all its cells, so order, repeats and delays cannot matter.
     """
-    zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS)).materialized()
-    own_cells = zones.cells.select("cell_id").distinct()
+    zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS))
     normals = store.read(RAIN_NORMALS.table)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:
-        arrived = change.stage(rain.cell_months(batch).join(own_cells, "cell_id", "semi"))
+        arrived = change.stage(zones.own_rows(rain.cell_months(batch)))
         months = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(CELL_MONTHS, arrived))))
         touched = zones.cover(arrived).select(*rain.AREA_MONTH).distinct()
         totals = rain.monthly_totals(rain.DAYS.area_means(zones.cover(months, only=touched)))

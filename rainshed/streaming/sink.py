@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rainshed.session import scratch_scope
 from rainshed.sources.store import Store, Transaction
 
 
@@ -25,7 +26,7 @@ def start_stream(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as change:
+        with scratch_scope(store.spark), store.transaction() as change:
             if change.claim_batch(name, batch_id):
                 apply(change, batch)
             else:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from rainshed.session import materialize, scratch_path
+from rainshed.session import materialize, scratch_folder, scratch_scope, side_by_side
 from rainshed.sources.store import ConcurrentChange, Table
 from tests.rows import listed
 
@@ -141,7 +141,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_clears_its_own_intermediate_results_only(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inner] = side_by_side(spark, lambda: materialize(earlier))
+        files = [Path(urlparse(uri).path) for uri in inner.inputFiles()]
+        assert inner.count() == 3
+    assert files and not any(path.exists() for path in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster)
+        scratch_folder(cluster)
