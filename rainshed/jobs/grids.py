@@ -49,8 +49,8 @@ def _store_changed_months(change: Transaction, months: DataFrame, count: str) ->
     change.upsert(MONTHLY_RAIN, changed)
 
 
-def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
-    on_time = rain.DAYS.area_means(zones.cover(rain.without_days(cell_months, "late")))
+def _close_months(store: Store, zones: Zones, stretches: DataFrame) -> None:
+    on_time = rain.area_months(zones.cover(rain.without_days(stretches, "late")))
     counted = on_time.withColumn("n_at_close", array_sum(F.col("cell_counts")).cast("bigint"))
     totals = zones.spread(rain.monthly_totals(counted, "aoi_id", "n_at_close"))
     closed = totals.selectExpr("*", "year(month_start) AS rain_year", "0L AS n_late", "tp AS tp_at_close")
@@ -58,10 +58,10 @@ def _close_months(store: Store, zones: Zones, cell_months: DataFrame) -> None:
         _store_changed_months(change, change.stage(closed), "n_at_close")
 
 
-def _apply_late_rain(store: Store, zones: Zones, cell_months: DataFrame) -> None:
-    late = zones.cover(cell_months.where("late != 0"))
+def _apply_late_rain(store: Store, zones: Zones, stretches: DataFrame) -> None:
+    late = zones.cover(stretches.where("late != 0"))
     touched = late.groupBy(*rain.AREA_MONTH).agg(F.sum(F.bit_count("late")).alias("n_late"))
-    months = rain.DAYS.area_means(zones.cover(cell_months, only=touched.drop("n_late")))
+    months = rain.area_months(zones.cover(stretches, only=touched.drop("n_late")))
     final = rain.monthly_totals(months).join(touched, rain.AREA_MONTH)
     with store.transaction() as change:
         corrected = change.stage(zones.spread(final).withColumn("rain_year", F.year("month_start")))
@@ -78,8 +78,8 @@ def restate_monthly_rain(
     """
     shapes = shapes_with_listings(current_areas(inputs, store), region)
     climate = AreaClimate(inputs, shapes, period and period.whole_months())
-    cell_months = materialize(climate.cell_months(late=rain.is_late()))
-    _close_months(store, climate.rain_zones, cell_months)
-    _apply_late_rain(store, climate.rain_zones, cell_months)
+    stretches = materialize(climate.cell_stretches(late=rain.is_late()))
+    _close_months(store, climate.rain_zones, stretches)
+    _apply_late_rain(store, climate.rain_zones, stretches)
     restated = store.read(MONTHLY_RAIN).where("n_late > 0")
     return restated.select(*rain.AREA_MONTH, "n_late", "tp_at_close", F.col("tp").alias("tp_final"))

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.columns import evaluate_once
 from rainshed.functions.numbers import clamp, or_zero
 from rainshed.functions.spectra import BANDS
-from rainshed.models.water_classifier import labelled_pixels
+from rainshed.models.water_classifier import has_both_classes, labelled_pixels
+from rainshed.operators.patches import PATCH
 from rainshed.operators.predictors import neighbourhoods
+from rainshed.operators.skew import over_all_tasks
 from rainshed.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,20 +60,22 @@ def _training_examples(patches: DataFrame) -> DataFrame:
     lines = [clamp(F.col("line_no") + step, 0, size - 1) for step in (-1, 0, 1)]
     columns = [clamp(F.col("column_no") + step, 0, size - 1) for step in (-1, 0, 1)]
     around = F.array(*(line * size + column for line in lines for column in columns))
-    levels = F.array(*(F.get(f"{band}_list", F.col("around")[place]) for band in BANDS for place in range(9)))
+
+    def scaled(band: str) -> Column:
+        return F.transform("around", lambda place: or_zero((F.get(f"{band}_list", place) - BAND_CENTRE) / BAND_SCALE))
+
+    features = array_to_vector(F.concat(*map(scaled, BANDS))).alias("features")
     labelled = labelled_pixels(patches.withColumns({f"{band}_list": F.col(band) for band in BANDS}))
-    examples = materialize(labelled.withColumn("around", around).select("label", levels.alias("levels")))
-    scaled = F.transform("levels", lambda level: or_zero((level - BAND_CENTRE) / BAND_SCALE))
-    return examples.select("label", array_to_vector(scaled).alias("features"))
+    return evaluate_once(labelled, around=around).select("label", features)
 
 
 def train_network(patches: DataFrame, iterations: int = 40, seed: int = 7) -> SegmentationNetwork:
     """Train on all labelled pixels. Over neighbourhoods, the network is MLlib's perceptron with one layer."""
-    examples = _training_examples(patches)
-    if examples.select("label").distinct().count() < 2:
+    patches = materialize(over_all_tasks(patches, *PATCH))
+    if not has_both_classes(labelled_pixels(patches)):
         return SegmentationNetwork.from_rule()
     learner = MultilayerPerceptronClassifier(layers=[N_INPUTS, N_FILTERS, 2], maxIter=iterations, seed=seed)
-    fitted = learner.fit(examples)
+    fitted = learner.fit(_training_examples(patches))
     sizes = [N_INPUTS * N_FILTERS, N_FILTERS, N_FILTERS * 2]
     filters, filter_biases, votes, class_biases = np.split(fitted.weights.toArray(), np.cumsum(sizes))
     for_land, for_water = votes.reshape(N_FILTERS, 2).T

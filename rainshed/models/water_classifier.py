@@ -76,10 +76,15 @@ def labelled_pixels(patches: DataFrame) -> DataFrame:
     return labelled.where(has_all_bands() & F.col("label").isin(0.0, 1.0))
 
 
+def has_both_classes(examples: DataFrame) -> bool:
+    """Whether labelled pixels show both water and land, without which nothing can be learned."""
+    return examples.select("label").distinct().count() == 2
+
+
 def train_classifier(patches: DataFrame) -> WaterClassifier:
     """Fit the model on all labelled pixels. The plain rule is kept if the model cannot beat it."""
     examples, rule = materialize(labelled_pixels(patches).select(*BANDS, "label")), WaterClassifier()
-    if examples.select("label").distinct().count() < 2:
+    if not has_both_classes(examples):
         return rule
     features = _features()
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION)

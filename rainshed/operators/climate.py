@@ -43,14 +43,14 @@ class AreaClimate:
         """The zones of the observed grid."""
         return Zones.on_grid(RAIN_GRID, self.weights)
 
-    def cell_months(self, **day_sets: Column) -> DataFrame:
-        """The month rows of the areas' cells within the period."""
-        return self.rain_zones.own_rows(rain.cell_months(self.inputs.read("rain_grid", self._period), **day_sets))
+    def cell_stretches(self, **day_sets: Column) -> DataFrame:
+        """The packed days of the areas' cells within the period."""
+        return self.rain_zones.own_rows(rain.cell_stretches(self.inputs.read("rain_grid", self._period), **day_sets))
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
         zones = self.rain_zones
-        return zones.spread(derive(rain.DAYS.area_means(zones.cover(self.cell_months()))))
+        return zones.spread(derive(rain.area_months(zones.cover(self.cell_stretches()))))
 
     def from_increments(self, derive: Derivation) -> DataFrame:
         """Derive a result from the members' increments once per zone and give it to all areas."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import bit, finite
 from rainshed.functions.scores import WET_DAY_MM
-from rainshed.operators.rain import cell_months
+from rainshed.operators.rain import cell_stretches
 
 # Quantile sketches are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
@@ -90,10 +90,10 @@ def wet_day_quantiles(rain_grid: DataFrame) -> DataFrame:
     """Typical and heavy wet-day rain per tile and calendar month, from sketches merged across tasks."""
     wet_days = rain_grid.where(F.col("precip") >= WET_DAY_MM)
     # Packing is the cheapest way to drop repeated rows.
-    months = cell_months(wet_days, "tile_id")
+    stretches = cell_stretches(wet_days, "tile_id")
     sketch = F.percentile_approx("rain", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        months.select("tile_id", F.month("month_start").alias("month_no"), "daily")
+        stretches.select("tile_id", F.month("month_start").alias("month_no"), "daily")
         .withColumn("rain", F.explode("daily"))
         .where("rain IS NOT NULL")
         .groupBy("tile_id", "month_no")

@@ -1,10 +1,11 @@
 """Pack a grid's values into short arrays, and average these over areas.
 
 The grids are by far the longest tables, so their rows are packed before anything is shuffled. A
-*packed row* holds one place's values in numbered slots: the days of a month, or some members of an
+*packed row* holds one place's values in numbered slots: a stretch of days, or some members of an
 ensemble. A slot is null where the value is missing, and bit k of ``reported`` is set if slot k has a
 row at all. Packing happens map-side and absorbs repeated rows, and every later join, shuffle and
-sort handles one row in place of many.
+sort handles one row in place of many. A dozen slots is about the limit: beyond it, the JVM takes many
+seconds to compile the code that Spark generates.
 """
 
 from __future__ import annotations
@@ -15,12 +16,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import let
 from rainshed.functions.numbers import bit, has_bit, weighted_mean
 
-# As one generated method, the sums of more slots than this run for many seconds before the JVM compiles them.
-MAX_FUSED_SLOTS = 16
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -37,9 +34,9 @@ class Packing:
 
     def pack(self, rows: DataFrame, slot: Column, value: Column, *carried: str, **slot_sets: Column) -> DataFrame:
         """Pack the rows of grid cells. Each keyword adds the bit set of the slots that meet its condition."""
-        # Unlike when(), FILTER leaves the other slots' buffers untouched.
-        values = F.array(*(F.expr(f"max(value) FILTER (WHERE slot = {each})") for each in range(self.width)))
-        own_bit = bit(F.col("slot"))
+        own_slot, own_value = F.col("slot"), F.col("value")
+        values = F.array(*(F.max(F.when(own_slot == each, own_value)) for each in range(self.width)))
+        own_bit = bit(own_slot)
         return (
             rows.withColumns({"slot": slot, "value": value})
             .groupBy("cell_id", *self.key, *carried)
@@ -61,21 +58,14 @@ class Packing:
         Each slot is the weighted mean of the cells that have a value in it, and ``cell_counts`` tells
         how many those were. The sums combine map-side, so a giant basin is never one large group.
         """
-        return covered.groupBy("aoi_id", *self.key).agg(*self._means)
+        weight = F.col("weight")
+        return covered.groupBy("aoi_id", *self.key).agg(
+            F.array(*(weighted_mean(value, weight) for value in self.slots)).alias(self.values),
+            F.array(*map(F.count, self.slots)).alias("cell_counts"),
+            F.bit_or("reported").alias("reported"),
+        )
 
     def unpack(self, packed: DataFrame, name: str) -> DataFrame:
         """One row per reported ``slot``, with its value in the column ``name``."""
         slots = packed.select("*", F.posexplode(self.values).alias("slot", name))
         return slots.where(has_bit(F.col("reported"), F.col("slot")))
-
-    @cached_property
-    def _means(self) -> list[Column]:
-        weights = [F.col("weight")] * self.width
-        if self.width > MAX_FUSED_SLOTS:
-            # One lambda is enough to keep the aggregate out of whole-stage code generation.
-            weights[0] = let(weights[0], lambda weight: weight)
-        return [
-            F.array(*map(weighted_mean, self.slots, weights)).alias(self.values),
-            F.array(*map(F.count, self.slots)).alias("cell_counts"),
-            F.bit_or("reported").alias("reported"),
-        ]

@@ -1,7 +1,7 @@
 """Observed rain: from daily grid values to each area's daily and monthly series.
 
-Days travel packed in *month rows*: one row per place and month, in which ``daily`` has a slot for
-each of the 31 days.
+Days travel packed in *stretches* of up to twelve, three to a month. Once the grid is reduced to areas,
+these are joined into *month rows*, in which ``daily`` and ``reported`` have a slot for every day.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from rainshed.functions.dates import utc_date
 from rainshed.functions.numbers import array_sum, finite, has_bit
 from rainshed.operators.packing import Packing
 
-DAYS = Packing("daily", 31, ("month_start",))
-CELL_MONTH = ["cell_id", "month_start"]
+DAYS = Packing("daily", 12, ("month_start", "days_before"))
+LONGEST_MONTH = 31
 AREA_MONTH = ["aoi_id", "month_start"]
 # A forecast takes over after this many observed days of its first month.
 EARLY_DAYS = 12
@@ -32,17 +32,38 @@ def sum_of_days(daily: Column, first_day: Column | int, last_day: Column | int)
     return array_sum(F.slice(daily, first_day, F.greatest(F.lit(last_day - first_day + 1), F.lit(0))))
 
 
-def cell_months(rain_grid: DataFrame, *carried: str, **day_sets: Column) -> DataFrame:
-    """Pack the grid into month rows. Each keyword adds a bit set of the days that meet its condition."""
-    days = rain_grid.withColumn("month_start", F.trunc("obs_date", "month"))
-    return DAYS.pack(days, F.day("obs_date") - 1, finite(F.col("precip")), *carried, **day_sets)
+def cell_stretches(rain_grid: DataFrame, *carried: str, **day_sets: Column) -> DataFrame:
+    """Pack the grid. Each keyword adds a bit set of the days that meet its condition."""
+    elapsed = F.day("obs_date") - 1
+    slot = elapsed % DAYS.width
+    days = rain_grid.withColumns({"month_start": F.date_sub("obs_date", elapsed), "days_before": elapsed - slot})
+    return DAYS.pack(days, slot, finite(F.col("precip")), *carried, **day_sets)
 
 
-def without_days(months: DataFrame, day_set: str) -> DataFrame:
-    """Cell month rows as they would be had the days in a bit set never been reported."""
+def without_days(stretches: DataFrame, day_set: str) -> DataFrame:
+    """Stretches as they would be had the days in a bit set never been reported."""
     daily = F.transform("daily", lambda rain, slot: F.when(~has_bit(F.col(day_set), slot), rain))
     reported = F.col("reported").bitwiseAND(F.bitwise_not(day_set))
-    return months.select(*CELL_MONTH, daily.alias("daily"), reported.alias("reported")).where("reported != 0")
+    return stretches.withColumns({"daily": daily, "reported": reported}).where("reported != 0")
+
+
+def month_rows(stretches: DataFrame, place: str = "aoi_id") -> DataFrame:
+    """Join each place's stretches into month rows. An absent stretch leaves its slots null."""
+    days_before, gap = F.col("days_before"), F.array_repeat(F.lit(None), DAYS.width)
+
+    def joined(name: str) -> Column:
+        parts = (F.max(F.when(days_before == start, F.col(name))) for start in range(0, LONGEST_MONTH, DAYS.width))
+        return F.concat(*(F.coalesce(part, gap) for part in parts)).alias(name)
+
+    return stretches.groupBy(place, "month_start").agg(
+        *(joined(name) for name in ("daily", "cell_counts") if name in stretches.columns),
+        F.expr("bit_or(shiftleft(reported, days_before))").alias("reported"),
+    )
+
+
+def area_months(covered: DataFrame) -> DataFrame:
+    """Reduce the stretches of weighted cells to month rows per area. Each day is averaged over its own cells."""
+    return month_rows(DAYS.area_means(covered))
 
 
 def reported_days(months: DataFrame) -> DataFrame:

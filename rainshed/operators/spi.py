@@ -18,7 +18,7 @@ from rainshed.operators.normals import (
     with_own_normals,
     with_rain_normals,
 )
-from rainshed.operators.rain import AREA_MONTH, DAYS, EARLY_DAYS, sum_of_days
+from rainshed.operators.rain import AREA_MONTH, EARLY_DAYS, LONGEST_MONTH, sum_of_days
 
 SCORED_PERIOD = Period.years(1993, 2020)
 # The names by which a run asks for observed, blended and forecast scores.
@@ -145,8 +145,8 @@ def _cut_to_windows(run_months: DataFrame) -> DataFrame:
     last_early_day = F.least(day_number("last_date", "current_month"), F.lit(EARLY_DAYS))
     return (
         run_months.where("month_start <= last_date AND last_day(month_start) >= first_date")
-        .withColumn("from_day", clamp(day_number("first_date", "month_start"), 1, DAYS.width))
-        .withColumn("to_day", clamp(day_number("last_date", "month_start"), 1, DAYS.width))
+        .withColumn("from_day", clamp(day_number("first_date", "month_start"), 1, LONGEST_MONTH))
+        .withColumn("to_day", clamp(day_number("last_date", "month_start"), 1, LONGEST_MONTH))
         .where(F.col("reported").bitwiseAND(bit(to_day) - bit(from_day - 1)) != 0)
         .withColumn("tp", sum_of_days(F.col("daily"), from_day, to_day))
         .withColumn("first12_tp", sum_of_days(F.col("early_daily"), 1, last_early_day))

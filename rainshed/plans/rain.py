@@ -97,7 +97,7 @@ def multi_month_spi(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_spi_map(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly score of every grid cell: a drought map that needs no areas."""
-    months = rain.cell_months(Inputs(spark, folder).read("rain_grid"))
+    months = rain.month_rows(rain.cell_stretches(Inputs(spark, folder).read("rain_grid")), "cell_id")
     return spi.score_series(rain.monthly_totals(months, "cell_id"), ("cell_id",))
 
 

@@ -15,7 +15,7 @@ from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 from rainshed.streaming.sink import start_stream
 
-CELL_MONTHS = Table("live_cell_months", key=("cell_id", "month_start"), partition_by=("month_start",))
+LIVE_GRID = Table("live_grid", partition_by=("month_start",))
 LIVE_SCORES = Table("live_scores", key=("aoi_id", "month_start"), partition_by=("score_year",))
 
 
@@ -24,19 +24,19 @@ def start_scores(
 ) -> StreamingQuery:
     """Rescore the area months that each micro-batch touches, using the stored weights and climatology.
 
-    The stream's memory is the grid itself in month rows. New days are merged into them, and a touched
+    The stream's memory is the packed grid itself. New days are merged into it, and a touched
     area month is recomputed from all its cells, so order, repeats and delays cannot matter.
     """
     zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS))
     normals = store.read(RAIN_NORMALS.table)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:
-        arrived = change.stage(zones.own_rows(rain.cell_months(batch)))
-        months = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(CELL_MONTHS, arrived))))
+        arrived = change.stage(zones.own_rows(rain.cell_stretches(batch)))
+        known = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(LIVE_GRID, arrived))))
         touched = zones.cover(arrived).select(*rain.AREA_MONTH).distinct()
-        totals = rain.monthly_totals(rain.DAYS.area_means(zones.cover(months, only=touched)))
+        totals = rain.monthly_totals(rain.area_months(zones.cover(known, only=touched)))
         scores = spi.score_against(zones.spread(totals.drop("first12_tp")), normals)
-        change.replace_partitions(CELL_MONTHS, months)
+        change.replace_partitions(LIVE_GRID, known)
         change.upsert(LIVE_SCORES, change.stage(scores.withColumn("score_year", F.year("month_start"))))
 
     grid = inputs.stream("rain_grid").where(F.col("obs_date") >= since).select("cell_id", "obs_date", "precip")

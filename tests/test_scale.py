@@ -67,7 +67,7 @@ def test_no_zone_holds_all_fields_of_a_crowded_cell(spark):
 
 
 def test_a_run_reads_only_its_dates_and_packs_only_its_cells(odd, plan_of):
-    plan = plan_of(AreaClimate(odd.inputs, period=Period.years(2020, 2020)).cell_months())
+    plan = plan_of(AreaClimate(odd.inputs, period=Period.years(2020, 2020)).cell_stretches())
     assert "GreaterThanOrEqual(obs_date,2020-01-01)" in plan
     assert "ReadSchema: struct<cell_id:bigint,obs_date:date,precip:double>" in plan
     assert plan.index("partial_max") < plan.index("LeftSemi")

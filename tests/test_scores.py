@@ -102,7 +102,7 @@ def test_each_day_is_averaged_over_its_own_cells(spark):
     rows = [(cell, RUN.replace(day=day), value) for cell, day, value in days]
     grid = spark.createDataFrame(rows, "cell_id bigint, obs_date date, precip double")
     weights = spark.createDataFrame([(9, 1, 0.75), (9, 2, 0.25)], WEIGHTS)
-    months = rain.DAYS.area_means(rain.cell_months(grid).join(weights, "cell_id"))
+    months = rain.area_months(rain.cell_stretches(grid).join(weights, "cell_id"))
     daily = [(day.day, *rest) for day, *rest in listed(rain.daily_rain(months), "obs_date", "tp", "n_cells")]
     assert daily == [(1, 3.0, 2), (12, 1.0, 1), (13, None, 0), (31, 10.0, 1)]
     assert listed(rain.monthly_totals(months)) == [(9, RUN, 14.0, 4.0, 3)]
