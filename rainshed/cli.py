@@ -42,6 +42,7 @@ COMMANDS: dict[str, Callable] = {
     "restate-rain": grids.restate_monthly_rain,
     "validate-uploads": areas.validate_uploads,
     "merge-uploads": areas.merge_uploads,
+    "export-areas": areas.export_areas,
     "campaign": areas.plan_campaign,
     "run-campaign": products.run_campaign,
     "plan-runs": requests.plan_runs,

@@ -14,6 +14,7 @@ from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shape
 from rainshed.operators.numbering import number_rows
 from rainshed.operators.requests import RAIN_FLOW
 from rainshed.operators.spi import SCORED_PERIOD
+from rainshed.sources.geojson import area_features
 from rainshed.sources.inputs import SCHEMAS, Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
@@ -22,6 +23,7 @@ APPLIED_FEATURES = Table("applied_features", key=("area_key",))
 VALID_FEATURES = Table("valid_features", key=("upload_id", "feature_no"))
 REJECTED_FEATURES = Table("rejected_features", key=("upload_id", "feature_no"))
 SKIPPED_AREAS = Table("skipped_areas", key=("job", "aoi_id"), partition_by=("job",))
+AREA_FEATURES = Table("area_features", file_format="text")
 CAMPAIGN_LIST = Table("campaign_list")
 CAMPAIGN_REQUESTS = Table("campaign_requests")
 
@@ -87,6 +89,13 @@ def merge_uploads(inputs: Inputs, store: Store) -> DataFrame:
     return uploads.merge_report(store.read(AREAS), store.read(APPLIED_FEATURES))
 
 
+def export_areas(inputs: Inputs, store: Store) -> DataFrame:
+    """Write the areas, with the baselines in their properties, as one GeoJSON feature per line; return these."""
+    with store.transaction() as change:
+        change.overwrite(AREA_FEATURES, area_features(current_areas(inputs, store)))
+    return store.read(AREA_FEATURES)
+
+
 def plan_campaign(
     inputs: Inputs,
     store: Store,

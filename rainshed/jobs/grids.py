@@ -16,8 +16,8 @@ from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
-CLEAN_RAIN = Table("clean_rain", partition_by=("month_start",))
-CLEAN_FORECASTS = Table("clean_forecasts", partition_by=("init_date",))
+CLEAN_RAIN = Table("clean_rain", partition_by=("month_start",), sort_by=("cell_id",))
+CLEAN_FORECASTS = Table("clean_forecasts", partition_by=("init_date",), sort_by=("cell_id",))
 MONTHLY_RAIN = Table("monthly_rain", key=("aoi_id", "month_start"), partition_by=("rain_year",))
 
 

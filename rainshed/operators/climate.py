@@ -45,7 +45,7 @@ class AreaClimate:
 
     def cell_stretches(self, **day_sets: Column) -> DataFrame:
         """The packed days of the areas' cells within the period."""
-        return self.rain_zones.own_rows(rain.cell_stretches(self.inputs.read("rain_grid", self._period), **day_sets))
+        return rain.cell_stretches(self.rain_zones.narrow(self.inputs.read("rain_grid", self._period)), **day_sets)
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
@@ -55,7 +55,7 @@ class AreaClimate:
     def from_increments(self, derive: Derivation) -> DataFrame:
         """Derive a result from the members' increments once per zone and give it to all areas."""
         zones = Zones.on_grid(FORECAST_GRID, self.weights)
-        steps = zones.own_rows(forecast.cell_steps(self.inputs.read("forecast_grid", self._period)))
+        steps = forecast.cell_steps(zones.narrow(self.inputs.read("forecast_grid", self._period)))
         return zones.spread(derive(forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))))
 
     def reduce_both_grids(self) -> AreaClimate:

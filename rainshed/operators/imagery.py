@@ -15,8 +15,9 @@ from rainshed.functions.numbers import or_zero
 from rainshed.functions.spectra import is_seen, vegetation_index
 from rainshed.operators import scenes
 from rainshed.operators.events import MOISTURE_LABEL, VEGETATION_LABEL, WATER_LABEL
-from rainshed.operators.patches import IMAGE, image_totals, narrow_to, pixels, usable_patches
+from rainshed.operators.patches import IMAGE, image_totals, pixels, usable_patches
 from rainshed.operators.predictors import PixelRule, Predictor
+from rainshed.operators.pruning import narrow_to
 from rainshed.operators.scenes import Search
 from rainshed.operators.shapes import parse_shapes
 from rainshed.session import materialize
@@ -147,7 +148,7 @@ class AreaImagery:
 
     def patches(self) -> DataFrame:
         """The images' patches, copies included, with the columns of ``images``."""
-        return self._patches.join(self.images, IMAGE)
+        return self._nearby_patches.join(self.images, IMAGE)
 
     def ndvi_events(self) -> DataFrame:
         """The mean vegetation index of each image."""
@@ -164,7 +165,11 @@ class AreaImagery:
         events = self._events(Product.water(), predictor)
         return events.select(*_EVENT, "constellation", "platform", "seen_pixels", "water_pixels")
 
+    @cached_property
+    def _nearby_patches(self) -> DataFrame:
+        return narrow_to(self._patches, self.images.select(*IMAGE))
+
     def _events(self, product: Product, unpack: Predictor) -> DataFrame:
-        totals = image_totals(unpack(narrow_to(self._patches, self.images)), product.counts, product.sums)
+        totals = image_totals(unpack(self._nearby_patches), product.counts, product.sums)
         fields = {"label": F.lit(product.label), "constellation": product.constellation, "amount": product.amount}
         return self.images.join(totals, IMAGE).withColumns(fields)

@@ -17,8 +17,6 @@ from rainshed.functions.spectra import BANDS
 FULL_RESOLUTION_M = 10
 IMAGE = ["aoi_id", "scene_id"]
 PATCH = [*IMAGE, "patch_row", "patch_col"]
-# Up to this many image keys, 16 bytes each, are sent to every task to skip unwanted patches.
-MAX_BROADCAST_IMAGES = 1_000_000
 
 
 def full_resolution(scene_patches: DataFrame) -> DataFrame:
@@ -89,12 +87,6 @@ def mosaic(scene_patches: DataFrame) -> DataFrame:
     return pixels(distinct_patches(usable_patches(scene_patches))).select(*PATCH, "y", "x", *BANDS, "moisture")
 
 
-def narrow_to(patches: DataFrame, images: DataFrame) -> DataFrame:
-    """Skip the patches of other images if that takes no shuffle; callers filter their totals anyway."""
-    keys = images.select(*IMAGE)
-    return patches.join(F.broadcast(keys), IMAGE, "semi") if keys.count() <= MAX_BROADCAST_IMAGES else patches
-
-
 def image_totals(pixel_rows: DataFrame, counts: Mapping[str, Column], sums: Mapping[str, Column]) -> DataFrame:
     """Per image, count the pixels that meet conditions and sum pixel values, copies of a patch once.
 

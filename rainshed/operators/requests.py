@@ -13,8 +13,9 @@ from rainshed.functions.documents import is_object, parse_strict
 from rainshed.operators import scenes
 from rainshed.operators.areas import takes_rain
 from rainshed.operators.imagery import CONSTELLATIONS, Product
-from rainshed.operators.patches import IMAGE, image_totals, narrow_to
+from rainshed.operators.patches import IMAGE, image_totals
 from rainshed.operators.predictors import PixelRule, Predictor
+from rainshed.operators.pruning import narrow_to
 from rainshed.operators.shapes import parse_shapes
 from rainshed.operators.skew import salted_join
 from rainshed.operators.spi import OUTPUTS, SCORED_PERIOD

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import MIN_PAIRS, bit, total
 from rainshed.functions.spectra import is_seen
 from rainshed.operators.imagery import Product
+from rainshed.operators.numbering import number_within
 from rainshed.operators.patches import IMAGE, by_ground, distinct_patches
 from rainshed.operators.predictors import PixelRule, Predictor
 from rainshed.session import materialize
@@ -71,22 +72,25 @@ def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataF
     )
 
 
+def _successive(images: DataFrame) -> DataFrame:
+    """Each image with the previous_scene_id of its area and constellation, and the gap_days since."""
+    series = ["aoi_id", "constellation"]
+    images = materialize(images.withColumn("constellation", Product.water().constellation))
+    passes = number_within(images, series, "event_date", ["acquired_at", "scene_id"], "pass_no")
+    previous = passes.selectExpr(
+        *series, "pass_no + 1 AS pass_no", "scene_id AS previous_scene_id", "event_date AS since"
+    )
+    gap_days = F.datediff("event_date", "since").alias("gap_days")
+    return passes.join(previous, [*series, "pass_no"]).select(*IMAGE, "previous_scene_id", gap_days)
+
+
 def changes(images: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pixels that flooded or fell dry since the area's previous scene of the same constellation.
 
     Only pixels seen in both scenes are compared, 64 at a time. Blank scenes are passed over.
     """
     blocks = materialize(blocks)
-    in_order = Window.partitionBy("aoi_id", Product.water().constellation).orderBy("acquired_at", "scene_id")
-    pairs = (
-        images.join(blocks.select(*IMAGE).distinct(), IMAGE)
-        .select(
-            *IMAGE,
-            F.lag("scene_id").over(in_order).alias("previous_scene_id"),
-            F.datediff("event_date", F.lag("event_date").over(in_order)).alias("gap_days"),
-        )
-        .where("previous_scene_id IS NOT NULL")
-    )
+    pairs = _successive(images.join(blocks.select(*IMAGE).distinct(), IMAGE))
     earlier = blocks.withColumnsRenamed({"scene_id": "previous_scene_id", "seen": "was_seen", "water": "was_water"})
     compared = F.col("seen").bitwiseAND(F.col("was_seen"))
     changed = compared.bitwiseAND(F.col("water").bitwiseXOR(F.col("was_water")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.columns import choose
 from rainshed.functions.geometry import Box, Edge
 from rainshed.functions.numbers import NOISE, clamp
+from rainshed.operators.pruning import narrow_to
 from rainshed.operators.shapes import slab_holds, slabs, with_edges
 from rainshed.operators.skew import Salting
 from rainshed.operators.spatial import join_boxes
@@ -116,9 +117,9 @@ class Zones:
             salting=salting,
         )
 
-    def own_rows(self, packed: DataFrame) -> DataFrame:
-        """Drop the cells under no zone. If the zones are few enough to broadcast, Spark does so before packing."""
-        return packed.join(self.cells.select("cell_id").distinct(), "cell_id", "semi")
+    def narrow(self, grid: DataFrame) -> DataFrame:
+        """Skip the grid's cells under no zone, as far as that takes no shuffle."""
+        return narrow_to(grid, self.cells.select("cell_id"))
 
     def cover(self, cell_rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Each of the cells' rows once per zone over its cell, with the zone's aoi_id and weight.

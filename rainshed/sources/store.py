@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -27,11 +27,15 @@ from rainshed.sources.files import Files
 
 @dataclass(frozen=True)
 class Table:
-    """A result table. Rows with one ``key`` are replaced together and must share their partition."""
+    """A result table. Rows with one ``key`` are replaced together and must share their partition.
+
+    Files are ordered by ``sort_by``, so that a reader who wants a range of it skips the other row groups.
+    """
 
     name: str
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
 
@@ -54,10 +58,7 @@ class Store:
 
     def tables(self) -> dict[str, Table]:
         """The published tables by name."""
-        return {
-            name: Table(name, tuple(entry["key"]), tuple(entry["partition_by"]), entry["file_format"])
-            for name, entry in self.manifest()["tables"].items()
-        }
+        return {name: Table(**entry["layout"]) for name, entry in self.manifest()["tables"].items()}
 
     def has(self, table: Table) -> bool:
         """Whether the table has been published."""
@@ -202,7 +203,7 @@ class Transaction:
             if changed_meanwhile & _partitions(write.added + write.replaced):
                 raise ConcurrentChange(f"Table '{name}' changed while this job was running.")
             folders = sorted(set(now) - set(write.replaced)) + write.added
-            manifest["tables"][name] = {**asdict(write.table), "schema": write.schema, "folders": folders}
+            manifest["tables"][name] = {"layout": asdict(write.table), "schema": write.schema, "folders": folders}
         manifest["batches"].update(self._batches)
         manifest["version"] += 1
         return self._store.files.create_text(self._store.manifest_path(manifest["version"]), json.dumps(manifest))
@@ -216,6 +217,8 @@ class Transaction:
             base, folder = f"{self._store.root}/{table.name}", f"write=w{uuid.uuid4().hex}"
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             arranged = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+            if table.sort_by:
+                arranged = arranged.sortWithinPartitions(*table.partition_by, *table.sort_by)
             arranged.write.save(f"{base}/{folder}", table.file_format, partitionBy=list(table.partition_by))
             added = self._store.files.matching(base, folder + "/*=*" * len(table.partition_by))
             gone = _within(self._folders(table), _partitions(added)) if replaced is None else replaced
@@ -261,6 +264,6 @@ def _within(folders: list[str], partitions: set[str]) -> list[str]:
     return [folder for folder in folders if _partitions([folder]) <= partitions]
 
 
-def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+def _match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(column).alias(f"other_{column}") for column in key)).distinct()
     return rows.join(keys, all_of(F.equal_null(column, f"other_{column}") for column in key), how)

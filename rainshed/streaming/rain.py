@@ -31,7 +31,7 @@ def start_scores(
     normals = store.read(RAIN_NORMALS.table)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:
-        arrived = change.stage(zones.own_rows(rain.cell_stretches(batch)))
+        arrived = change.stage(rain.cell_stretches(zones.narrow(batch)))
         known = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(LIVE_GRID, arrived))))
         touched = zones.cover(arrived).select(*rain.AREA_MONTH).distinct()
         totals = rain.monthly_totals(rain.area_months(zones.cover(known, only=touched)))

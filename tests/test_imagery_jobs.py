@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from rainshed import Period
 from rainshed.jobs import products, requests, water_models
 from rainshed.jobs.areas import SKIPPED_AREAS
-from rainshed.operators import patches
+from rainshed.operators import patches, pruning
 from rainshed.operators.predictors import PatchPredictor
 from rainshed.operators.scenes import LANDSAT, Search
 from tests.comparison import assert_same
@@ -90,7 +90,7 @@ def test_scenes_without_imagery_count_towards_the_item_limit(odd, store):
 
 
 def test_too_many_images_to_broadcast_give_the_same_events(odd, store, monkeypatch):
-    monkeypatch.setattr(patches, "MAX_BROADCAST_IMAGES", 0)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
     assert_same(products.run_vegetation(odd.inputs, store), odd.expected("ndvi_events"))
 
 

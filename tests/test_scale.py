@@ -3,10 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from rainshed import Period, plans
-from rainshed.operators import scenes, skew
+from rainshed.jobs import products
+from rainshed.operators import pruning, scenes, skew
 from rainshed.operators.climate import AreaClimate
+from rainshed.operators.predictors import PatchPredictor
 from rainshed.operators.zones import Zones
 from tests.comparison import assert_same
 from tests.rows import listed
@@ -43,6 +46,7 @@ def plan_of(capsys, configured):
 def test_salted_and_shuffled_joins_give_the_same_rows(spark, odd, configured, monkeypatch, plan_of, name):
     configured(NOTHING_IS_SMALL)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
     result = plans.by_name()[name](spark, odd.inputs.folder)
     plan = plan_of(result)
     assert not [operator for operator in (*SLOW_OPERATORS, "BroadcastExchange") if operator in plan]
@@ -68,7 +72,7 @@ def test_no_zone_holds_all_fields_of_a_crowded_cell(spark):
 
 def test_a_run_reads_only_its_dates_and_packs_only_its_cells(odd, plan_of):
     plan = plan_of(AreaClimate(odd.inputs, period=Period.years(2020, 2020)).cell_stretches())
-    assert "GreaterThanOrEqual(obs_date,2020-01-01)" in plan
+    assert "GreaterThanOrEqual(obs_date,2020-01-01)" in plan and "LessThanOrEqual(cell_id,9)" in plan
     assert "ReadSchema: struct<cell_id:bigint,obs_date:date,precip:double>" in plan
     assert plan.index("partial_max") < plan.index("LeftSemi")
 
@@ -79,6 +83,18 @@ def test_a_search_reaches_the_catalogue_scan(odd, plan_of):
     assert "GreaterThanOrEqual(acquired_at," in plan and "EqualTo(platform,LANDSAT_8)" in plan
 
 
-def test_a_product_reads_only_its_own_bands(spark, odd, plan_of):
+def test_a_product_reads_only_its_own_bands_and_range_of_images(spark, odd, plan_of):
     plan = plan_of(plans.imagery.ndvi_monthly_anomaly(spark, odd.inputs.folder))
     assert "red:array<smallint>,nir:array<smallint>>" in plan and "green:" not in plan
+    assert "LessThanOrEqual(aoi_id,13)" in plan and "GreaterThanOrEqual(scene_id," in plan
+
+
+def test_a_job_whose_tasks_are_all_lost_once_stores_each_event_once(odd, store):
+    def fails_at_first(bands):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss")
+        return bands["green"] > bands["nir"]
+
+    events = products.run_water(odd.inputs, store, predictor=PatchPredictor(fails_at_first))
+    assert_same(events, odd.expected("water_extent_events"))
+    assert store.read(products.EVENTS).count() == events.count()
