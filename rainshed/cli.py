@@ -120,8 +120,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="rainshed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
-    query.add_argument("name", choices=sorted(plans.by_name()), metavar="NAME", help="one of: %(choices)s")
+    query = commands.add_parser(
+        "query",
+        parents=[common],
+        help="Run a ready-made query.",
+        epilog="queries:\n" + "\n".join(f"  {name:32}{each.__doc__}" for name, each in plans.by_name().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=plans.by_name(), metavar="NAME", help="one of the queries below")
     query.add_argument("--inputs", **inputs)
     for name, function in COMMANDS.items():
         text, parameters = inspect.getdoc(function), inspect.signature(function).parameters

@@ -104,7 +104,7 @@ def assign_basins(shapes: DataFrame, *carried: str) -> DataFrame:
         F.col("aoi_id").alias("basin_id"), F.round("surface", SURFACE_DECIMALS).alias("size"), "box", "edges"
     )
     holders = (
-        join_boxes(centroids, "spot", slabs(basins, "basin_id", "size"), "slab", BASIN_TILE_DEGREES)
+        join_boxes(centroids, "spot", slabs(basins, "basin_id", "size"), "slab", BASIN_TILE_DEGREES, salt_by="aoi_id")
         .where(slab_holds(x, y))
         .groupBy("aoi_id")
         .agg(F.min_by("basin_id", F.struct("size", "basin_id")).alias("basin_id"), F.count("*").alias("n_basins"))

@@ -11,6 +11,7 @@ from rainshed.functions import geometry
 from rainshed.functions.columns import choose, evaluate_once, let
 from rainshed.functions.documents import as_string, object_with, parse_strict
 from rainshed.functions.geometry import Box
+from rainshed.operators.skew import over_all_tasks
 
 MIN_RING_POINTS = 4
 # GeoJSON types by how deeply their numbers are nested.
@@ -103,7 +104,7 @@ def slabs(outlines: DataFrame, *carried: str) -> DataFrame:
         slab=Box(border(slab_no - 1), box.ymin, border(slab_no), box.ymax).struct(),
         slab_edges=geometry.edges_between(F.col("edges"), F.col("slab.xmin"), F.col("slab.xmax")),
     )
-    return cut.select(*carried, "slab", F.col("slab_edges").alias("edges"))
+    return over_all_tasks(cut.select(*carried, "slab", F.col("slab_edges").alias("edges")), *carried, "slab")
 
 
 def slab_holds(x: Column, y: Column) -> Column:

@@ -28,7 +28,8 @@ class Salting:
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._key = list(key)
         crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")).where("n_salts > 1")
-        self._crowded = None if crowded.isEmpty() else materialize(crowded)
+        self.is_needed = not crowded.isEmpty()
+        self._crowded = materialize(crowded) if self.is_needed else crowded
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts. It follows from ``row_id``, so a retried task agrees."""
@@ -39,7 +40,7 @@ class Salting:
         return self._with_salt(others, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
     def _with_salt(self, rows: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
-        if self._crowded is None:
+        if not self.is_needed:
             return rows.withColumn("salt", F.lit(0))
         salt = salt_of(F.coalesce("n_salts", F.lit(1))).alias("salt")
         return rows.join(self._crowded, self._key, "left").select(*rows.columns, salt)
@@ -55,4 +56,8 @@ def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
 def salted_join(rows: DataFrame, row_id: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join that spreads over all tasks however many of ``rows`` share a key. It reads ``rows`` twice."""
     salting, salted_key = Salting(rows, key), [*key, "salt"]
-    return over_all_tasks(salting.split(rows, row_id), *salted_key).join(salting.copy(others), salted_key).drop("salt")
+    parts, copies = over_all_tasks(salting.split(rows, row_id), *salted_key), salting.copy(others)
+    if salting.is_needed:
+        # If Spark broadcasts the parts, the copies must not stay together in the task that made them.
+        copies = over_all_tasks(copies, *salted_key)
+    return parts.join(copies, salted_key).drop("salt")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.geometry import Box, crossings, is_inside
+from rainshed.functions.columns import evaluate_once
+from rainshed.functions.geometry import Box, crossings, edges_between, is_inside
 from rainshed.functions.numbers import correlation, mean_of_others, weighted_mean
 from rainshed.functions.spectra import vegetation_index
 from rainshed.operators.imagery import Product
@@ -126,13 +127,15 @@ def _outline_masks(patches: DataFrame, shapes: DataFrame) -> DataFrame:
     The outline is crossed once per column of pixels; a pixel then only counts the crossings north of it.
     """
     box = Box.of("box")
-    lons = _centres("patch_col", "n_columns", box.xmin, box.xmax, "width")
+    layouts = patches.select(*_STRIP, "height", "patch_row", "n_rows").distinct()
+    strips = evaluate_once(
+        with_edges(layouts.select(*_STRIP).distinct().join(shapes.where("kind = 'polygon'"), "aoi_id")),
+        lons=_centres("patch_col", "n_columns", box.xmin, box.xmax, "width"),
+        nearby=edges_between(F.col("edges"), F.element_at("lons", 1), F.element_at("lons", -1)),
+    )
+    per_column = F.transform("lons", lambda lon: crossings(F.col("nearby"), lon))
     lats = _centres("patch_row", "n_rows", box.ymax, box.ymin, "height")
-    per_column = F.transform(lons, lambda lon: crossings(F.col("edges"), lon))
     lines = F.transform(lats, lambda lat: F.transform("crossings", lambda crossed: is_inside(crossed, lat)))
-
-    layouts = patches.select(*_STRIP, "height", "patch_row", "n_rows").distinct()
-    strips = layouts.select(*_STRIP).distinct().join(with_edges(shapes.where("kind = 'polygon'")), "aoi_id")
     crossed = layouts.join(strips.select(*_STRIP, "box", per_column.alias("crossings")), _STRIP)
     return over_all_tasks(crossed, *_LAYOUT).select(*_LAYOUT, F.flatten(lines).alias("inside"))
 

@@ -13,7 +13,7 @@ from rainshed.functions.geometry import Box, Edge
 from rainshed.functions.numbers import NOISE, clamp
 from rainshed.operators.pruning import narrow_to
 from rainshed.operators.shapes import slab_holds, slabs, with_edges
-from rainshed.operators.skew import Salting
+from rainshed.operators.skew import Salting, over_all_tasks
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
@@ -27,8 +27,10 @@ CELL_TILE_DEGREES = 0.5
 Weighing = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _polygon_slabs(shapes: DataFrame) -> DataFrame:
-    return slabs(with_edges(shapes.where("kind = 'polygon'")), "aoi_id")
+def _with_slabs(cells: DataFrame, cell_box: str, shapes: DataFrame) -> DataFrame:
+    """Each cell with the polygon slabs that it meets. The work is spread whichever side Spark broadcasts."""
+    polygon_slabs = slabs(with_edges(shapes.where("kind = 'polygon'")), "aoi_id")
+    return join_boxes(polygon_slabs, "slab", over_all_tasks(cells, "cell_id"), cell_box, CELL_TILE_DEGREES)
 
 
 def _mean_height(low: Column, high: Column) -> Column:
@@ -57,7 +59,7 @@ def cover_weights(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
     heights = [(edge.y1 - cell.ymin + edge.rise_to(x)) / side for x in (from_x, to_x)]
     covered = F.sum((from_x - to_x) / side * _mean_height(F.col("low"), F.col("high")))
     return (
-        join_boxes(_polygon_slabs(shapes), "slab", cells, "cell", CELL_TILE_DEGREES)
+        _with_slabs(cells, "cell", shapes)
         .withColumn("edge", F.explode("edges"))
         .withColumns({"from_x": clamp(edge.x1, west, east), "to_x": clamp(edge.x2, west, east)})
         .where(from_x != to_x)
@@ -73,7 +75,7 @@ def centre_weights(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
     x, y = F.col("lon"), F.col("lat")
     centres = grid_cells.withColumn("centre", Box.around(x, y).struct())
     return (
-        join_boxes(_polygon_slabs(shapes), "slab", centres, "centre", CELL_TILE_DEGREES)
+        _with_slabs(centres, "centre", shapes)
         .where(slab_holds(x, y))
         .select("aoi_id", "cell_id", "grid_name", F.lit(1.0).alias("weight"))
     )

@@ -1,5 +1,6 @@
 """The plans keep their shape, and their results, when nothing is small and keys are crowded."""
 
+import math
 from datetime import date
 
 import pytest
@@ -7,12 +8,12 @@ from pyspark import TaskContext
 
 from rainshed import Period, plans
 from rainshed.jobs import products
-from rainshed.operators import pruning, scenes, skew
+from rainshed.operators import pruning, scenes, shapes, skew
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.predictors import PatchPredictor
 from rainshed.operators.zones import Zones
 from tests.comparison import assert_same
-from tests.rows import listed
+from tests.rows import area, listed, polygon
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
@@ -53,16 +54,31 @@ def test_salted_and_shuffled_joins_give_the_same_rows(spark, odd, configured, mo
     assert_same(result, odd.expected(name))
 
 
-def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks(spark, configured):
+def rows_per_task(frame):
+    return [size for _, size in listed(frame.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+
+
+@pytest.mark.parametrize("broadcast", ["neither", "rows", "others"])
+def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks(spark, configured, broadcast):
     configured({**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "16"})
     rows = spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, 0, id DIV 30) AS key")
     others = spark.range(30_000).selectExpr("id DIV 10 AS key", "id AS other_id")
+    rows = rows.hint("broadcast") if broadcast == "rows" else rows
+    others = others.hint("broadcast") if broadcast == "others" else others
     joined = skew.salted_join(rows, "id", others, ["key"])
-    sizes = [size for _, size in listed(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    sizes = rows_per_task(joined)
     assert sum(sizes) == joined.distinct().count() == 900_000
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_one_detailed_outline_is_spread_over_the_tasks(inputs_of, configured):
+    configured({"spark.sql.shuffle.partitions": "16"})
+    circle = [[math.cos(step / 1_000), math.sin(step / 1_000)] for step in range(6_283)]
+    outline = shapes.with_edges(shapes.parse_shapes(inputs_of(areas=[area(1, polygon(circle))]).read("areas")))
+    sizes = rows_per_task(shapes.slabs(outline, "aoi_id").selectExpr("explode(edges)"))
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_no_zone_holds_all_fields_of_a_crowded_cell(spark):
     weights = spark.range(10_000).selectExpr("id AS aoi_id", "1L AS cell_id", "'rain' AS grid_name", "1e-4D AS weight")
     sizes = [size for _, size in listed(Zones.on_grid("rain", weights).members.groupBy("zone_id").count())]
