@@ -24,8 +24,10 @@ MONTHLY_RAIN = Table("monthly_rain", key=("aoi_id", "month_start"), partition_by
 def ingest_rain(inputs: Inputs, store: Store, period: Period | None = None) -> DataFrame:
     """Load or replace the whole months that the period touches; return the store's quality report."""
     raw = inputs.read("rain_grid", period and period.whole_months())
+    # Both shuffles move packed rows; the days are unpacked only by the tasks that write them.
+    stretches = CLEAN_RAIN.arrange(grids.distinct_rain(raw))
     with store.transaction() as change:
-        change.replace_partitions(CLEAN_RAIN, grids.clean_rain(raw))
+        change.replace_partitions(CLEAN_RAIN, grids.clean_rain(stretches), arranged=True)
     return grids.rain_quality(store.read(CLEAN_RAIN))
 
 
@@ -78,7 +80,7 @@ def restate_monthly_rain(
     """
     shapes = shapes_with_listings(current_areas(inputs, store), region)
     climate = AreaClimate(inputs, shapes, period and period.whole_months())
-    stretches = materialize(climate.cell_stretches(late=rain.is_late()))
+    stretches = materialize(climate.cell_stretches(late=rain.late_days()))
     _close_months(store, climate.rain_zones, stretches)
     _apply_late_rain(store, climate.rain_zones, stretches)
     restated = store.read(MONTHLY_RAIN).where("n_late > 0")

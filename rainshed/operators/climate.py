@@ -43,9 +43,9 @@ class AreaClimate:
         """The zones of the observed grid."""
         return Zones.on_grid(RAIN_GRID, self.weights)
 
-    def cell_stretches(self, **day_sets: Column) -> DataFrame:
+    def cell_stretches(self, **aggregates: Column) -> DataFrame:
         """The packed days of the areas' cells within the period."""
-        return rain.cell_stretches(self.rain_zones.narrow(self.inputs.read("rain_grid", self._period)), **day_sets)
+        return rain.cell_stretches(self.rain_zones.narrow(self.inputs.read("rain_grid", self._period)), **aggregates)
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.operators.skew import gathered_by
 from rainshed.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,7 +76,7 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
             break
         both_ways = "stack(2, root, component, component, root) AS (node, neighbour)"
         links = roots.join(shared, "node").where("root != component").selectExpr(both_ways).distinct()
-        links = links.hint("rebalance", "node").sortWithinPartitions("node")
+        links = gathered_by(links, "node")
 
     labels = parents.pop().select("node", "component")
     for level in reversed(parents):

@@ -12,6 +12,7 @@ from rainshed.functions.numbers import comparable, weighted_mean
 from rainshed.functions.scores import EXTREME_DROUGHT, MODERATE_DROUGHT, SEVERE_DROUGHT, in_drought
 from rainshed.operators.components import with_components, with_node_ids
 from rainshed.operators.shapes import with_surface
+from rainshed.operators.skew import gathered_by
 from rainshed.operators.spatial import join_boxes
 from rainshed.operators.zones import RAIN_GRID
 
@@ -109,11 +110,9 @@ def regions(cell_scores: DataFrame, grid_cells: DataFrame) -> DataFrame:
         .withColumn("next_month", F.add_months("month_start", F.col("months_on")))
         .join(targets, ["next_cell", "next_month"])
         .select("block", "node", "neighbour")
-        .hint("rebalance", "block")
-        .sortWithinPartitions("block")
     )
     return (
-        with_components(dry, links)
+        with_components(dry, gathered_by(links, "block"))
         .groupBy("component")
         .agg(
             F.min("month_start").alias("first_month"),

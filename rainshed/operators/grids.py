@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import bit, finite
 from rainshed.functions.scores import WET_DAY_MM
-from rainshed.operators.rain import cell_stretches
+from rainshed.operators.rain import DAYS, cell_stretches
 
 # Quantile sketches are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
 
 
-def clean_rain(rain_grid: DataFrame) -> DataFrame:
-    """One row per cell and day, with null for non-finite rain and the ``n_copies`` that came in."""
-    return (
-        rain_grid.groupBy("cell_id", "tile_id", "obs_date")
-        .agg(
-            F.max(finite(F.col("precip"))).alias("precip"),
-            F.min("published_at").alias("published_at"),
-            F.count("*").alias("n_copies"),
-        )
-        .withColumn("month_start", F.trunc("obs_date", "month"))
+def distinct_rain(rain_grid: DataFrame) -> DataFrame:
+    """The whole grid in stretches, with each day's time of publication and number of copies."""
+    published = DAYS.by_slot(F.min, F.col("published_at"))
+    return cell_stretches(rain_grid, "tile_id", published=published, copies=DAYS.by_slot(F.count, F.lit(1)))
+
+
+def clean_rain(stretches: DataFrame) -> DataFrame:
+    """Unpack ``distinct_rain``: one row per cell and day, with null for non-finite rain."""
+    return DAYS.unpack(stretches, "precip").select(
+        "cell_id",
+        "tile_id",
+        F.date_add("month_start", F.col("days_before") + F.col("slot")).alias("obs_date"),
+        "precip",
+        F.get("published", "slot").alias("published_at"),
+        F.get("copies", "slot").alias("n_copies"),
+        "month_start",
     )
 
 

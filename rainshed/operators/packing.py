@@ -10,6 +10,7 @@ seconds to compile the code that Spark generates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from rainshed.functions.numbers import bit, has_bit, weighted_mean
 
 
+def slots_where(condition: Column) -> Column:
+    """Aggregate: the bit set of the slots whose rows meet a condition."""
+    return F.bit_or(F.when(condition, bit(F.col("slot"))).otherwise(0))
+
+
 @dataclass(frozen=True)
 class Packing:
     """A layout of packed rows: the array column ``values``, its ``width``, and the ``key`` beside the place."""
@@ -32,18 +38,20 @@ class Packing:
         """The value in each slot of a packed row."""
         return [F.get(self.values, slot) for slot in range(self.width)]
 
-    def pack(self, rows: DataFrame, slot: Column, value: Column, *carried: str, **slot_sets: Column) -> DataFrame:
-        """Pack the rows of grid cells. Each keyword adds the bit set of the slots that meet its condition."""
-        own_slot, own_value = F.col("slot"), F.col("value")
-        values = F.array(*(F.max(F.when(own_slot == each, own_value)) for each in range(self.width)))
-        own_bit = bit(own_slot)
+    def by_slot(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
+        """Aggregate: an array with the aggregate of the rows of each ``slot``."""
+        slot = F.col("slot")
+        return F.array(*(aggregate(F.when(slot == each, value)) for each in range(self.width)))
+
+    def pack(self, rows: DataFrame, slot: Column, value: Column, *carried: str, **aggregates: Column) -> DataFrame:
+        """Pack the rows of grid cells. ``carried`` columns join the key, and keywords add aggregates."""
         return (
             rows.withColumns({"slot": slot, "value": value})
             .groupBy("cell_id", *self.key, *carried)
             .agg(
-                values.alias(self.values),
-                F.bit_or(own_bit).alias("reported"),
-                *(F.bit_or(F.when(test, own_bit).otherwise(0)).alias(name) for name, test in slot_sets.items()),
+                self.by_slot(F.max, F.col("value")).alias(self.values),
+                slots_where(F.lit(True)).alias("reported"),
+                *(aggregate.alias(name) for name, aggregate in aggregates.items()),
             )
         )
 

@@ -49,12 +49,6 @@ def distinct_patches(patches: DataFrame) -> DataFrame:
     return patches.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
-def by_ground(patches: DataFrame) -> DataFrame:
-    """Bring the patches of one piece of ground together, so that their pixels combine before a shuffle."""
-    ground = ["aoi_id", "patch_row", "patch_col"]
-    return patches.hint("rebalance", *ground).sortWithinPartitions(*ground)
-
-
 def cropped(values: str) -> Column:
     """A patch's list without its padding, line by line."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.dates import utc_date
 from rainshed.functions.numbers import array_sum, finite, has_bit
-from rainshed.operators.packing import Packing
+from rainshed.operators.packing import Packing, slots_where
 
 DAYS = Packing("daily", 12, ("month_start", "days_before"))
 LONGEST_MONTH = 31
@@ -22,9 +22,9 @@ EARLY_DAYS = 12
 CLOSING_DAY = 10
 
 
-def is_late() -> Column:
-    """Whether a grid row was published after its month had closed."""
-    return utc_date(F.col("published_at")) >= F.date_add(F.last_day("obs_date"), CLOSING_DAY)
+def late_days() -> Column:
+    """Aggregate: the bit set of a stretch's days that were published after their month had closed."""
+    return slots_where(utc_date(F.col("published_at")) >= F.date_add(F.last_day("obs_date"), CLOSING_DAY))
 
 
 def sum_of_days(daily: Column, first_day: Column | int, last_day: Column | int) -> Column:
@@ -32,12 +32,12 @@ def sum_of_days(daily: Column, first_day: Column | int, last_day: Column | int)
     return array_sum(F.slice(daily, first_day, F.greatest(F.lit(last_day - first_day + 1), F.lit(0))))
 
 
-def cell_stretches(rain_grid: DataFrame, *carried: str, **day_sets: Column) -> DataFrame:
-    """Pack the grid. Each keyword adds a bit set of the days that meet its condition."""
+def cell_stretches(rain_grid: DataFrame, *carried: str, **aggregates: Column) -> DataFrame:
+    """Pack the grid, with further key columns and aggregates if wanted."""
     elapsed = F.day("obs_date") - 1
     slot = elapsed % DAYS.width
     days = rain_grid.withColumns({"month_start": F.date_sub("obs_date", elapsed), "days_before": elapsed - slot})
-    return DAYS.pack(days, slot, finite(F.col("precip")), *carried, **day_sets)
+    return DAYS.pack(days, slot, finite(F.col("precip")), *carried, **aggregates)
 
 
 def without_days(stretches: DataFrame, day_set: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Salting for joins that multiply rows.
+"""Place rows on tasks where Spark's own choice would be lopsided.
 
 Spark splits a join partition that is large in bytes. It cannot see that a small one, such as a million
 requests for one area, will meet hundreds of rows each. Such joins count their keys first and split
@@ -53,6 +53,11 @@ def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key)
 
 
+def gathered_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Put rows with one key next to each other, so that they combine within a task. Spark splits a large key."""
+    return rows.hint("rebalance", *key).sortWithinPartitions(*key)
+
+
 def salted_join(rows: DataFrame, row_id: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join that spreads over all tasks however many of ``rows`` share a key. It reads ``rows`` twice."""
     salting, salted_key = Salting(rows, key), [*key, "salt"]

@@ -12,9 +12,9 @@ from rainshed.functions.geometry import Box, crossings, edges_between, is_inside
 from rainshed.functions.numbers import correlation, mean_of_others, weighted_mean
 from rainshed.functions.spectra import vegetation_index
 from rainshed.operators.imagery import Product
-from rainshed.operators.patches import IMAGE, by_ground, distinct_patches, image_totals, pixels
+from rainshed.operators.patches import IMAGE, distinct_patches, image_totals, pixels
 from rainshed.operators.shapes import with_edges
-from rainshed.operators.skew import over_all_tasks
+from rainshed.operators.skew import gathered_by, over_all_tasks
 from rainshed.session import materialize
 
 # The days of each month in the regular series, and the longest gap that is bridged.
@@ -93,7 +93,7 @@ def peak_composite(patches: DataFrame) -> DataFrame:
     """Each area's greenest value per pixel and year, and the earliest scene that showed it."""
     best = F.min(F.struct(-F.col("ndvi"), "event_date", "scene_id"))
     return (
-        _indexes(by_ground(distinct_patches(patches)))
+        _indexes(gathered_by(distinct_patches(patches), "aoi_id", "patch_row", "patch_col"))
         .groupBy("aoi_id", "event_year", "y", "x")
         .agg(
             F.count("*").alias("n_values"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.numbers import MIN_PAIRS, bit, total
+from rainshed.functions.numbers import MIN_PAIRS, bit, has_bit, total
 from rainshed.functions.spectra import is_seen
 from rainshed.operators.imagery import Product
 from rainshed.operators.numbering import number_within
-from rainshed.operators.patches import IMAGE, by_ground, distinct_patches
+from rainshed.operators.patches import IMAGE, PATCH
 from rainshed.operators.predictors import PixelRule, Predictor
+from rainshed.operators.skew import gathered_by
 from rainshed.session import materialize
 
 # A block of 8 by 8 pixels fits the bits of one bigint, line by line.
@@ -46,32 +49,37 @@ def trends(events: DataFrame) -> DataFrame:
     )
 
 
-def occurrence(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:
-    """Per area and pixel: how often it was seen, how often as water, and the share."""
-    return (
-        predictor(by_ground(distinct_patches(patches)))
-        .where(is_seen())
-        .groupBy("aoi_id", "y", "x")
-        .agg(F.count("*").alias("n_seen"), F.count_if("is_water").alias("n_water"))
-        .withColumn("occurrence", F.col("n_water") / F.col("n_seen"))
-    )
-
-
-def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:
-    """Each image's ``seen`` and ``water`` masks as bit sets per block, whatever the patch size.
+def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
+    """The ``seen`` and ``water`` masks of each image, or each patch, as bit sets per block of the image.
 
-    Setting a bit twice changes nothing, so copies of a patch need no treatment.
+    Setting a bit twice changes nothing, so copies of a patch need no treatment, and only two bits a
+    pixel are shuffled.
     """
     y, x = F.col("y"), F.col("x")
     own_bit = bit(y % BLOCK_SIDE * BLOCK_SIDE + x % BLOCK_SIDE)
     return (
         predictor(patches)
         .where(is_seen())
-        .groupBy(*IMAGE, F.floor(y / BLOCK_SIDE).alias("block_y"), F.floor(x / BLOCK_SIDE).alias("block_x"))
+        .groupBy(*per, F.floor(y / BLOCK_SIDE).alias("block_y"), F.floor(x / BLOCK_SIDE).alias("block_x"))
         .agg(F.bit_or(own_bit).alias("seen"), F.bit_or(F.when(F.col("is_water"), own_bit).otherwise(0)).alias("water"))
     )
 
 
+def occurrence(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:
+    """Per area and pixel: how often it was seen, how often as water, and the share."""
+    place = F.col("place")
+    y = F.col("block_y") * BLOCK_SIDE + F.floor(place / BLOCK_SIDE)
+    x = F.col("block_x") * BLOCK_SIDE + place % BLOCK_SIDE
+    return (
+        gathered_by(mask_blocks(patches, predictor, per=PATCH), "aoi_id", *BLOCK)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIDE**2 - 1))))
+        .where(has_bit(F.col("seen"), place))
+        .groupBy("aoi_id", y.cast("int").alias("y"), x.cast("int").alias("x"))
+        .agg(F.count("*").alias("n_seen"), F.count_if(has_bit(F.col("water"), place)).alias("n_water"))
+        .withColumn("occurrence", F.col("n_water") / F.col("n_seen"))
+    )
+
+
 def _successive(images: DataFrame) -> DataFrame:
     """Each image with the previous_scene_id of its area and constellation, and the gap_days since."""
     series = ["aoi_id", "constellation"]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.components import lowest_reachable, with_components, with_node_ids
 from rainshed.operators.patches import IMAGE
+from rainshed.operators.skew import gathered_by
 from rainshed.operators.water import BLOCK, BLOCK_SIDE
 from rainshed.session import ship_with_tasks
 
@@ -100,11 +101,9 @@ def separate_bodies(blocks: DataFrame, tile_blocks: int = TILE_BLOCKS) -> DataFr
         .groupBy(*IMAGE, "y2", "x2")
         .agg(F.min("piece").alias("node"), F.max("piece").alias("neighbour"))
         .where("node != neighbour")
-        .hint("rebalance", *IMAGE)
-        .sortWithinPartitions(*IMAGE)
     )
     return (
-        with_components(pieces.drop("seams"), links)
+        with_components(pieces.drop("seams"), gathered_by(links, *IMAGE))
         .groupBy(*IMAGE, "component")
         .agg(
             F.min("first_y").cast("int").alias("first_y"),

@@ -38,6 +38,12 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Order rows for writing: small partitions gather into few files, and large ones split over many tasks."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed one of the same partitions first. Nothing was published; run the job again."""
@@ -164,15 +170,15 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        self._plan_write(table, rows, replaced=[])
+        self._plan_write(table, table.arrange(rows), replaced=[])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._plan_write(table, rows, replaced=self._folders(table))
+        self._plan_write(table, table.arrange(rows), replaced=self._folders(table))
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which the rows fall and leave the others."""
-        self._plan_write(table, rows, replaced=None)
+    def replace_partitions(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace only the partitions in which the rows fall. The caller may have ``arranged`` the rows itself."""
+        self._plan_write(table, rows if arranged else table.arrange(rows), replaced=None)
 
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put rows in place of the stored ones with the keys of ``scope``, by default their own keys.
@@ -184,7 +190,7 @@ class Transaction:
         touched = self._folders_holding(table, scope)
         if touched:
             rows = rows.unionByName(_match_keys(self._read(table, touched, rows), scope, table.key, "anti"))
-        self._plan_write(table, rows, replaced=touched)
+        self._plan_write(table, table.arrange(rows), replaced=touched)
 
     def publish(self) -> None:
         """Write all tables side by side, then switch the manifest."""
@@ -215,11 +221,7 @@ class Transaction:
 
         def write() -> _Write:
             base, folder = f"{self._store.root}/{table.name}", f"write=w{uuid.uuid4().hex}"
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            arranged = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-            if table.sort_by:
-                arranged = arranged.sortWithinPartitions(*table.partition_by, *table.sort_by)
-            arranged.write.save(f"{base}/{folder}", table.file_format, partitionBy=list(table.partition_by))
+            rows.write.save(f"{base}/{folder}", table.file_format, partitionBy=list(table.partition_by))
             added = self._store.files.matching(base, folder + "/*=*" * len(table.partition_by))
             gone = _within(self._folders(table), _partitions(added)) if replaced is None else replaced
             return _Write(table, rows.schema.jsonValue(), added, gone)

@@ -113,3 +113,12 @@ def test_a_centroid_on_a_slab_border_counts_once(inputs_of):
     points = [area(x, json.dumps({"type": "Point", "coordinates": [x, 5]})) for x in range(1, 12)]
     areas = inputs_of(areas=[area(100, polygon(comb), "basin"), *points]).read("areas")
     assert listed(assign_basins(parse_shapes(areas))) == [(x, 100, 1) for x in range(1, 12)]
+
+
+def test_one_basin_drawn_in_many_ways_goes_to_the_smallest_id(inputs_of):
+    ring = [[20.1 + 0.7 * math.cos(step), -19.3 + 0.3 * math.sin(step)] for step in range(6)]
+    drawings = [(ring[start:] + ring[:start])[::direction] for start in range(6) for direction in (1, -1)]
+    field = area(99, polygon(rectangle(20.0, -19.3, 20.1, -19.2)))
+    for first in (0, 5):
+        basins = [area((number - first) % 12, polygon(drawn), "basin") for number, drawn in enumerate(drawings)]
+        assert listed(assign_basins(parse_shapes(inputs_of(areas=[*basins, field]).read("areas")))) == [(99, 0, 12)]

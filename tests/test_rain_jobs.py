@@ -1,10 +1,12 @@
 """What the rain jobs leave in the store, also after reruns, partial runs and stops."""
 
 import json
+import math
 from datetime import date
 from unittest.mock import Mock
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from rainshed import Period
@@ -129,6 +131,16 @@ def test_feed_documents_are_valid_events_and_a_rerun_adds_none(spark, odd, store
     assert listed(checked.selectExpr("status", "body RLIKE 'NaN|Infinity'").distinct()) == [("created", False)]
 
 
+def test_the_clean_store_holds_each_raw_row_once_in_order_of_cells(odd, store):
+    grids.ingest_rain(odd.inputs, store)
+    raw = odd.inputs.read("rain_grid")
+    cleaned = raw.replace([math.nan, math.inf, -math.inf], None, "precip").groupBy(*raw.columns).count()
+    assert_same(store.read(grids.CLEAN_RAIN).drop("month_start"), cleaned.withColumnRenamed("count", "n_copies"))
+    for path in store.read(grids.CLEAN_RAIN).inputFiles():
+        cell_ids = pq.read_table(path)["cell_id"].to_pylist()
+        assert cell_ids == sorted(cell_ids)
+
+
 def test_loading_a_month_again_replaces_that_month_only(inputs_of, store):
     def grid(precip, *days):
         return inputs_of(rain_grid=[dict(cell_id=1, tile_id=1, obs_date=day, precip=precip) for day in days])
