@@ -56,8 +56,8 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
         first, last = runs.selectExpr("min(first_date)", "max(last_date)").first()
         period = Period(first, last) if first else spi.SCORED_PERIOD
         climate = scorable_climate(inputs, store, current_areas(inputs, store, runs), region, period)
-        scores = spi.score_runs(salted_join(runs, "run_id", months_to_score(store, climate), ["aoi_id"]), "run_id")
-        change.append(RAIN_RUN_EVENTS, events.with_rain_values(scores))
+        run_months = salted_join(runs, months_to_score(store, climate), ["aoi_id"], row_id="run_id")
+        change.append(RAIN_RUN_EVENTS, events.with_rain_values(spi.score_runs(run_months, "run_id")))
         _finish(change, requests.refuse_unlisted(plan, climate.listed))
     return store.read(RAIN_RUN_EVENTS).select("run_id", "event_date", "aoi_id", *spi.SCORE_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.columns import evaluate_once, first_met, is_true, let
 from rainshed.functions.geometry import EDGES_TYPE, Box, shapes_meet
 from rainshed.operators.shapes import measure, outline, parse_shapes, slab_holds, slabs, with_surface
+from rainshed.operators.skew import salted_join
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
@@ -103,8 +104,9 @@ def assign_basins(shapes: DataFrame, *carried: str) -> DataFrame:
     basins = with_surface(shapes.where(has_label(BASIN) & (F.col("kind") == "polygon"))).select(
         F.col("aoi_id").alias("basin_id"), F.round("surface", SURFACE_DECIMALS).alias("size"), "box", "edges"
     )
+    join = partial(salted_join, row_id="aoi_id")
     holders = (
-        join_boxes(centroids, "spot", slabs(basins, "basin_id", "size"), "slab", BASIN_TILE_DEGREES, salt_by="aoi_id")
+        join_boxes(centroids, "spot", slabs(basins, "basin_id", "size"), "slab", BASIN_TILE_DEGREES, join)
         .where(slab_holds(x, y))
         .groupBy("aoi_id")
         .agg(F.min_by("basin_id", F.struct("size", "basin_id")).alias("basin_id"), F.count("*").alias("n_basins"))

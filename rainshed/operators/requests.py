@@ -110,7 +110,7 @@ def search_requests(plan: DataFrame, areas: DataFrame, catalogue: DataFrame) ->
     )
     shelf = ["aoi_id", "collection_name", "scene_month"]
     hits = (
-        salted_join(requests, "run_id", found.select(*shelf).distinct(), ["aoi_id", "collection_name"])
+        salted_join(requests, found.select(*shelf).distinct(), ["aoi_id", "collection_name"], row_id="run_id")
         .where("scene_month <= last_date AND last_day(scene_month) >= first_date")
         .join(found, shelf)
         .where("scene_date BETWEEN first_date AND last_date")

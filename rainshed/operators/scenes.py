@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rainshed.functions.documents import as_array, as_integer, as_number, as_str
 from rainshed.functions.geometry import Box
 from rainshed.functions.numbers import finite
 from rainshed.operators.numbering import number_within
+from rainshed.operators.skew import doubly_salted_join
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
@@ -116,7 +118,8 @@ def area_boxes(shapes: DataFrame, *carried: str) -> DataFrame:
 
 def find_scenes(boxes: DataFrame, scenes: DataFrame) -> DataFrame:
     """Every pair of an area's box and a catalogue scene whose footprint meets it."""
-    return join_boxes(boxes, "box", scenes, "bbox", SCENE_TILE_DEGREES, salt_by="aoi_id")
+    join = partial(doubly_salted_join, row_id="aoi_id", other_id="scene_id")
+    return join_boxes(boxes, "box", scenes, "bbox", SCENE_TILE_DEGREES, join)
 
 
 def number_hits(hits: DataFrame, search_key: str) -> DataFrame:

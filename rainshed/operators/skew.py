@@ -16,18 +16,21 @@ from rainshed.session import materialize
 
 # A crowded key is split into parts of about this many rows.
 ROWS_PER_SALT = 256
+# Where the other side can be crowded too, each such part meets about this many of its rows.
+OTHERS_PER_SALT = 20_000
 
 
 class Salting:
     """How many parts each key of ``rows`` is split into. A key with few rows has the one ``salt`` 0.
 
     The other side of the join is copied once per part, which adds at most one row for every
-    ``ROWS_PER_SALT`` rows of the result.
+    ``rows_per_salt`` rows of the result.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_salt: int | None = None) -> None:
         self._key = list(key)
-        crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")).where("n_salts > 1")
+        n_salts = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
+        crowded = rows.groupBy(*key).agg(n_salts.alias("n_salts")).where("n_salts > 1")
         self.is_needed = not crowded.isEmpty()
         self._crowded = materialize(crowded) if self.is_needed else crowded
 
@@ -58,11 +61,19 @@ def gathered_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.hint("rebalance", *key).sortWithinPartitions(*key)
 
 
-def salted_join(rows: DataFrame, row_id: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, others: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """An inner join that spreads over all tasks however many of ``rows`` share a key. It reads ``rows`` twice."""
     salting, salted_key = Salting(rows, key), [*key, "salt"]
-    parts, copies = over_all_tasks(salting.split(rows, row_id), *salted_key), salting.copy(others)
-    if salting.is_needed:
-        # If Spark broadcasts the parts, the copies must not stay together in the task that made them.
-        copies = over_all_tasks(copies, *salted_key)
+    if not salting.is_needed:
+        return over_all_tasks(rows, *key).join(others, list(key))
+    # Both sides are spread, so that the work is too whichever of them Spark broadcasts.
+    parts, copies = (over_all_tasks(side, *salted_key) for side in (salting.split(rows, row_id), salting.copy(others)))
     return parts.join(copies, salted_key).drop("salt")
+
+
+def doubly_salted_join(rows: DataFrame, others: DataFrame, key: Sequence[str], row_id: str, other_id: str) -> DataFrame:
+    """The same where either side can crowd a key. It reads both sides twice."""
+    salting = Salting(others, key, OTHERS_PER_SALT)
+    copies = salting.copy(rows).withColumnRenamed("salt", "other_salt")
+    parts = salting.split(others, other_id).withColumnRenamed("salt", "other_salt")
+    return salted_join(copies, parts, [*key, "other_salt"], row_id).drop("other_salt")

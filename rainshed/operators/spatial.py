@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.geometry import Box
 from rainshed.functions.numbers import clamp
-from rainshed.operators.skew import salted_join
 
 # A coarse tile is this many fine tiles wide, and a box wider or taller than that counts as large.
 COARSE_FACTOR = 32
@@ -15,9 +16,12 @@ COARSE_FACTOR = 32
 BOTH_SMALL, LEFT_LARGE, ONLY_RIGHT_LARGE = 0, 1, 2
 _TILE_KEY = ["lane", "tile_x", "tile_y"]
 
+# An inner join of two frames on a key.
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 def join_boxes(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, tile: float, salt_by: str | None = None
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str, tile: float, join: Join | None = None
 ) -> DataFrame:
     """Each pair of rows whose boxes share a point, once.
 
@@ -25,7 +29,7 @@ def join_boxes(
     which spreads a giant box over many keys. Pairs with a large box meet on coarse tiles, so no box,
     not even one around the globe, is copied much more than a thousand times. A pair is kept only in
     the tile that holds the south-west corner of its overlap, so no second shuffle removes repeats.
-    Where a left row meets many right ones, ``salt_by`` names its id, by which crowded tiles are split.
+    Where a row meets many others, pass a salted ``join`` to split the crowded tiles.
     """
     coarse_tile = tile * COARSE_FACTOR
     tile_side = F.when(F.col("lane") == BOTH_SMALL, tile).otherwise(coarse_tile)
@@ -44,6 +48,6 @@ def join_boxes(
     one, other = Box.of(left_box), Box.of(right_box)
     lefts = tiled(left, one, [BOTH_SMALL, ONLY_RIGHT_LARGE], [LEFT_LARGE])
     rights = tiled(right, other, [BOTH_SMALL, LEFT_LARGE], [LEFT_LARGE, ONLY_RIGHT_LARGE])
-    near = salted_join(lefts, salt_by, rights, _TILE_KEY) if salt_by else lefts.join(rights, _TILE_KEY)
+    near = join(lefts, rights, _TILE_KEY) if join else lefts.join(rights, _TILE_KEY)
     home_x, home_y = tile_of(F.greatest(one.xmin, other.xmin)), tile_of(F.greatest(one.ymin, other.ymin))
     return near.where(one.meets(other) & (F.col("tile_x") == home_x) & (F.col("tile_y") == home_y)).drop(*_TILE_KEY)

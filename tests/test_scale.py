@@ -47,6 +47,7 @@ def plan_of(capsys, configured):
 def test_salted_and_shuffled_joins_give_the_same_rows(spark, odd, configured, monkeypatch, plan_of, name):
     configured(NOTHING_IS_SMALL)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "OTHERS_PER_SALT", 20)
     monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
     result = plans.by_name()[name](spark, odd.inputs.folder)
     plan = plan_of(result)
@@ -65,7 +66,18 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks(spark, configur
     others = spark.range(30_000).selectExpr("id DIV 10 AS key", "id AS other_id")
     rows = rows.hint("broadcast") if broadcast == "rows" else rows
     others = others.hint("broadcast") if broadcast == "others" else others
-    joined = skew.salted_join(rows, "id", others, ["key"])
+    joined = skew.salted_join(rows, others, ["key"], "id")
+    sizes = rows_per_task(joined)
+    assert sum(sizes) == joined.distinct().count() == 900_000
+    assert max(sizes) < sum(sizes) / 8
+
+
+def test_a_key_crowded_on_the_other_side_is_spread_too(spark, configured, monkeypatch):
+    configured({**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(skew, "OTHERS_PER_SALT", 300)
+    rows = spark.range(30_000).selectExpr("id", "id DIV 10 AS key")
+    others = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id DIV 30) AS key", "id AS other_id")
+    joined = skew.doubly_salted_join(rows, others, ["key"], "id", "other_id")
     sizes = rows_per_task(joined)
     assert sum(sizes) == joined.distinct().count() == 900_000
     assert max(sizes) < sum(sizes) / 8
