@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression within a Spark context, as each of its nodes takes a call to the JVM to make."""
+    cached = lru_cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: object) -> Column:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return reuse
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds."""
     return reduce(operator.and_, conditions, F.lit(True))

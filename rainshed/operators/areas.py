@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import evaluate_once, first_met, is_true, let
+from rainshed.functions.columns import built_once, evaluate_once, first_met, is_true, let
 from rainshed.functions.geometry import EDGES_TYPE, Box, shapes_meet
 from rainshed.operators.shapes import measure, outline, parse_shapes, slab_holds, slabs, with_surface
 from rainshed.operators.skew import salted_join
@@ -25,7 +25,7 @@ BASIN_TILE_DEGREES = 0.5
 SURFACE_DECIMALS = 12
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Region:
     """Any polygon, as its outlines and holes in longitude and latitude. Rings close implicitly."""
 
@@ -46,7 +46,7 @@ class Region:
             return cls([ring for polygon in shape["coordinates"] for ring in polygon])
         raise ValueError("A region must be a GeoJSON Polygon or MultiPolygon.")
 
-    @cached_property
+    @built_once
     def meets_shape(self) -> Column:
         """Whether a shape shares a point with the region, its border included."""
         edges = [
@@ -76,7 +76,7 @@ def takes_rain() -> Column:
 
 def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Every area's shape and ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
-    listings = F.array(F.when(has_label(FARMLAND), FARMLAND), F.when(has_label(BASIN) & region.meets_shape, BASIN))
+    listings = F.array(F.when(has_label(FARMLAND), FARMLAND), F.when(has_label(BASIN) & region.meets_shape(), BASIN))
     return evaluate_once(parse_shapes(areas), listings=F.array_compact(listings))
 
 

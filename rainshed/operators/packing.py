@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ class Packing:
     width: int
     key: tuple[str, ...]
 
-    @cached_property
+    @property
     def slots(self) -> list[Column]:
         """The value in each slot of a packed row."""
         return [F.get(self.values, slot) for slot in range(self.width)]

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions import geometry
-from rainshed.functions.columns import choose, evaluate_once, let
+from rainshed.functions.columns import built_once, choose, evaluate_once, let
 from rainshed.functions.documents import as_string, object_with, parse_strict
 from rainshed.functions.geometry import Box
 from rainshed.operators.skew import over_all_tasks
@@ -62,7 +60,7 @@ def parse_shapes(areas: DataFrame) -> DataFrame:
     return shapes.select("aoi_id", "labels", "kind", "box", F.when(is_usable, F.col("polygons")).alias("polygons"))
 
 
-@cache
+@built_once
 def outline() -> Column:
     """The oriented edges of a shape's ``polygons``."""
     return geometry.oriented_edges(F.col("polygons"))
