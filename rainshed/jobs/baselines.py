@@ -116,7 +116,7 @@ def scorable_climate(
 def months_to_score(store: Store, climate: AreaClimate) -> DataFrame:
     """The areas' months and forecasts beside their stored climatologies."""
     normals = store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
-    return spi.months_to_score(climate.rain_months, climate.forecast_months(), *normals)
+    return spi.months_to_score(climate.rain_months(), climate.forecast_months(), *normals)
 
 
 def store_cell_weights(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:

@@ -20,6 +20,7 @@ Derivation = Callable[[DataFrame], DataFrame]
 class AreaClimate:
     """Reduces each grid at most once for the listed areas and derives every series from that.
 
+    All work is done once per zone, and only the result is spread to the zone's areas.
     ``shapes`` come from ``shapes_with_listings``, by default for all areas and the default region.
     ``period`` limits the days and forecast runs that are read, and reaches the Parquet scan. ``weigh``
     is the rule that ties areas to cells.
@@ -43,63 +44,84 @@ class AreaClimate:
         """The zones of the observed grid."""
         return Zones.on_grid(RAIN_GRID, self.weights)
 
+    @cached_property
+    def forecast_zones(self) -> Zones:
+        """The zones of the forecast grid."""
+        return Zones.on_grid(FORECAST_GRID, self.weights)
+
     def cell_stretches(self, **aggregates: Column) -> DataFrame:
         """The packed days of the areas' cells within the period."""
         return rain.cell_stretches(self.rain_zones.narrow(self.inputs.read("rain_grid", self._period)), **aggregates)
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
-        """Derive a result from the month rows once per zone, in a single plan, and give it to all areas."""
-        zones = self.rain_zones
-        return zones.spread(derive(rain.area_months(zones.cover(self.cell_stretches()))))
+        """Derive one result from the month rows, in a single plan that keeps nothing for later use."""
+        return self.rain_zones.spread(derive(self._reduce_rain()))
 
     def from_increments(self, derive: Derivation) -> DataFrame:
-        """Derive a result from the members' increments once per zone and give it to all areas."""
-        zones = Zones.on_grid(FORECAST_GRID, self.weights)
-        steps = forecast.cell_steps(zones.narrow(self.inputs.read("forecast_grid", self._period)))
-        return zones.spread(derive(forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))))
+        """Derive one result from the members' increments, in a single plan that keeps nothing for later use."""
+        return self.forecast_zones.spread(derive(self._reduce_forecasts()))
 
     def reduce_both_grids(self) -> AreaClimate:
         """Make the rain and forecast series now and at the same time, rather than each on first use."""
-        side_by_side(self.inputs.spark, lambda: self.rain_months, lambda: self._run_months)
+        side_by_side(self.inputs.spark, lambda: self._rain_months, lambda: self._run_months)
         return self
 
-    @cached_property
     def rain_months(self) -> DataFrame:
         """Each area's month rows."""
-        return materialize(self.from_rain_months(lambda months: months.drop("cell_counts")))
+        return self.rain_zones.spread(self._rain_months)
 
     def monthly_rain(self) -> DataFrame:
         """Monthly totals."""
-        return rain.monthly_totals(self.rain_months)
+        return self.rain_zones.spread(self._monthly_totals)
 
     def rain_normals(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
         """The observed climatology."""
-        return normals.rain_normals(self.monthly_rain(), baseline)
+        return self.rain_zones.spread(normals.rain_normals(self._monthly_totals, baseline))
 
     def observed_spi(self) -> DataFrame:
         """The score of every observed month."""
-        return spi.score_series(self.monthly_rain())
+        return self.rain_zones.spread(spi.score_series(self._monthly_totals))
 
     def forecast_months(self) -> DataFrame:
         """The first seven monthly totals of every run."""
-        return forecast.first_months(self._run_months)
+        return self.forecast_zones.spread(self._first_months)
 
     def forecast_normals(self, baseline: Period = normals.FORECAST_BASELINE) -> DataFrame:
         """The forecast climatology."""
-        return normals.forecast_normals(self.forecast_months(), baseline)
+        return self.forecast_zones.spread(normals.forecast_normals(self._first_months, baseline))
 
     def forecast_spi(self) -> DataFrame:
         """The scores of every run's six lead months."""
-        return spi.forecast_scores(self.forecast_months())
+        return self.forecast_zones.spread(spi.forecast_scores(self._first_months))
 
     def forecast_ratio(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
         """Mean observed rain over mean forecast rain, for every listed area."""
         return normals.observed_to_forecast(
             self.listed.select("aoi_id"),
-            normals.mean_daily_rain(self.monthly_rain(), baseline),
-            normals.mean_step_rain(self._run_months, baseline),
+            self.rain_zones.spread(normals.mean_daily_rain(self._monthly_totals, baseline)),
+            self.forecast_zones.spread(normals.mean_step_rain(self._run_months, baseline)),
         )
 
+    def _reduce_rain(self) -> DataFrame:
+        return rain.area_months(self.rain_zones.cover(self.cell_stretches()))
+
+    def _reduce_forecasts(self) -> DataFrame:
+        zones = self.forecast_zones
+        steps = forecast.cell_steps(zones.narrow(self.inputs.read("forecast_grid", self._period)))
+        return forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))
+
+    @cached_property
+    def _rain_months(self) -> DataFrame:
+        return materialize(self._reduce_rain().drop("cell_counts"))
+
+    @cached_property
+    def _monthly_totals(self) -> DataFrame:
+        return rain.monthly_totals(self._rain_months)
+
     @cached_property
     def _run_months(self) -> DataFrame:
-        return materialize(self.from_increments(forecast.run_months))
+        return materialize(forecast.run_months(self._reduce_forecasts()))
+
+    @cached_property
+    def _first_months(self) -> DataFrame:
+        return forecast.first_months(self._run_months)

@@ -59,7 +59,7 @@ def forecast_reliability(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts that no rain event holds, as they start mid-month or in a month without observed rain."""
     climate = AreaClimate(Inputs(spark, folder), period=spi.SCORED_PERIOD).reduce_both_grids()
-    return spi.orphan_forecasts(climate.forecast_months(), climate.rain_months, spi.SCORED_PERIOD)
+    return spi.orphan_forecasts(climate.forecast_months(), climate.rain_months(), spi.SCORED_PERIOD)
 
 
 def forecast_climatology(spark: SparkSession, folder: str) -> DataFrame:
