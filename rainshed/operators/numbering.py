@@ -13,12 +13,13 @@ from rainshed.session import materialize
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1: each range of the order is numbered on its own, after the earlier ranges."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    # The lower 33 bits of this id count the rows of a partition.
+    place = {"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id() % (1 << 33) + 1}
+    ranges = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
     sizes = dict(ranges.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=0)
     earlier = F.get(F.lit(list(starts)), "range_no").cast("bigint")
-    position = earlier + F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
-    return ranges.select(*rows.columns, position.alias(name))
+    return ranges.select(*rows.columns, (earlier + F.col("row_no")).alias(name))
 
 
 def number_within(rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.session import materialize
@@ -30,9 +30,8 @@ class Salting:
     def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_salt: int | None = None) -> None:
         self._key = list(key)
         n_salts = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
-        crowded = rows.groupBy(*key).agg(n_salts.alias("n_salts")).where("n_salts > 1")
-        self.is_needed = not crowded.isEmpty()
-        self._crowded = materialize(crowded) if self.is_needed else crowded
+        self._crowded = materialize(rows.groupBy(*key).agg(n_salts.alias("n_salts")).where("n_salts > 1"))
+        self.is_needed = not self._crowded.isEmpty()
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts. It follows from ``row_id``, so a retried task agrees."""
@@ -49,11 +48,14 @@ class Salting:
         return rows.join(self._crowded, self._key, "left").select(*rows.columns, salt)
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """The full width of a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by key at full width. Spark would judge the work on them by their small size."""
-    spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *key)
+    return rows.repartition(n_tasks(rows.sparkSession), *key)
 
 
 def gathered_by(rows: DataFrame, *key: str) -> DataFrame:
