@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.areas import BASIN, WATERBODY, has_label
 from rainshed.operators.shapes import with_surface
+from rainshed.operators.skew import salted_left_join
 from rainshed.session import materialize
 
 
 def _first_step(areas: DataFrame) -> DataFrame:
     """Per area, the one ``reached`` by its link, the n_hops taken and the ``lowest`` id passed. An outlet stays."""
     known = areas.selectExpr("aoi_id AS drains_to", "aoi_id AS target")
-    return areas.join(known, "drains_to", "left").select(
+    return salted_left_join(areas.select("aoi_id", "drains_to"), known, "drains_to", "aoi_id").select(
         "aoi_id",
         F.coalesce("target", "aoi_id").alias("reached"),
         F.isnotnull("target").cast("bigint").alias("n_hops"),
@@ -23,15 +24,16 @@ def _first_step(areas: DataFrame) -> DataFrame:
     )
 
 
-def _doubled(position: DataFrame) -> DataFrame:
-    """The same after twice as many links."""
+def _doubled(position: DataFrame, length: int) -> DataFrame:
+    """The same after twice ``length`` links. Areas that have reached their outlet stay out of the join."""
     onward = position.toDF("reached", "next_reached", "next_hops", "next_lowest")
-    return position.join(onward, "reached").select(
+    moved = salted_left_join(position.where(F.col("n_hops") == length), onward, "reached", "aoi_id").select(
         "aoi_id",
         F.col("next_reached").alias("reached"),
         (F.col("n_hops") + F.col("next_hops")).alias("n_hops"),
         F.least("lowest", "next_lowest").alias("lowest"),
     )
+    return moved.union(position.where(F.col("n_hops") < length))
 
 
 def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,7 +60,7 @@ class Drainage:
             if n_ends == 0 or n_ends_before == n_ends <= length:
                 break
             self._leaps.append(moving.select("aoi_id", "reached"))
-            position, n_ends_before = materialize(_doubled(position)), n_ends
+            position, n_ends_before = materialize(_doubled(position, length)), n_ends
         self._settled = position.where(F.col("n_hops") < length)
         # The lowest id passed on a full circuit names a loop.
         self._loops = moving.join(ends, "aoi_id").selectExpr("aoi_id", "lowest AS loop_id")

@@ -79,3 +79,13 @@ def doubly_salted_join(rows: DataFrame, others: DataFrame, key: Sequence[str], r
     copies = salting.copy(rows).withColumnRenamed("salt", "other_salt")
     parts = salting.split(others, other_id).withColumnRenamed("salt", "other_salt")
     return salted_join(copies, parts, [*key, "other_salt"], row_id).drop("other_salt")
+
+
+def salted_left_join(rows: DataFrame, others: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Look up one row of ``others`` per row, spreading a crowded key and the null key. It reads ``rows`` twice."""
+    salting = Salting(rows, [key], OTHERS_PER_SALT)
+    salt = F.when(F.isnull(key), F.xxhash64(row_id)).otherwise(F.col("salt"))
+    parts = salting.split(rows, row_id).withColumn("salt", salt)
+    # Spark would turn a join on a constant salt into a filter, and shuffle by the key alone.
+    copies = salting.copy(others).withColumn("salt", F.when(F.isnotnull(key), F.col("salt")))
+    return parts.join(copies, [key, "salt"], "left").drop("salt")

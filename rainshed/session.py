@@ -11,12 +11,14 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.sources.files import Files
 
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,11 +33,7 @@ SETTINGS = {
     # A row can be a whole patch of a third of a megabyte, and the default batch holds 4096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state is never expired, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    REPEATED_NAMES: "true",
 }
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,10 +44,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_names(spark: SparkSession) -> None:
+    """JSON may repeat a member name, and the last one counts. Spark has only a session setting to accept that.
+
+    It is turned on in a session that has not chosen either way.
+    """
+    if spark.conf.get(REPEATED_NAMES, None) is None:
+        spark.conf.set(REPEATED_NAMES, "true")
+
+
+@cache
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    return Files(spark).folder_until_exit(shared_folder.rstrip("/"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Where intermediate results go: the shared folder named by ``spark.checkpoint.dir``, or a scope within it."""
+    """Where intermediate results go: a folder within ``spark.checkpoint.dir`` that ends with the scope or program."""
+    if scope := _SCOPE.get():
+        return scope
     context = spark.sparkContext
-    folder = _SCOPE.get() or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
@@ -57,7 +71,7 @@ def scratch_folder(spark: SparkSession) -> str:
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
         context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return _own_folder(spark, folder)
 
 
 @contextmanager

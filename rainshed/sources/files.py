@@ -58,6 +58,14 @@ class Files:
             raise OSError(f"Could not create {path}.")
         return False
 
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a new folder of a random name within ``parent``, and have just that removed when the JVM ends."""
+        own_folder = f"{parent}/rainshed-{uuid.uuid4().hex}"
+        system, location = self._locate(own_folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return own_folder
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder of a random name within ``parent``, and remove just that when the block ends."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainshed.functions.dates import Period
+from rainshed.session import allow_repeated_json_names
 
 SCHEMAS = {
     "areas": "aoi_id bigint, labels array<string>, geometry string, properties string, drains_to bigint",
@@ -22,6 +24,9 @@ SCHEMAS = {
     "scene_patches": """aoi_id bigint, scene_id bigint, resolution_m int, patch_row int, patch_col int,
         patch_size int, height int, width int, fetched_at timestamp, green array<smallint>,
         red array<smallint>, nir array<smallint>, moisture array<float>, water_label array<smallint>""",
+    "radar_patches": """aoi_id bigint, scene_id bigint, resolution_m int, patch_row int, patch_col int,
+        patch_size int, height int, width int, fetched_at timestamp, backscatter array<float>""",
+    "water_checkpoints": "checkpoint_id bigint, epoch_no int, saved_at timestamp, model_file binary",
     "run_requests": """run_id bigint, flow_name string, requested_at timestamp, aoi_id bigint,
         start_date string, end_date string, include_outputs array<string>, data_collection string,
         search_params string, constellation string""",
@@ -32,6 +37,7 @@ SCHEMAS = {
 }
 # The date by which a grid is read for a period.
 GRID_DATES = {"rain_grid": "obs_date", "forecast_grid": "init_date"}
+TABLES_WITH_JSON = ("areas", "area_uploads", "run_requests", "event_posts", "push_messages", "task_logs")
 
 
 @dataclass(frozen=True)
@@ -46,10 +52,6 @@ class Inputs:
     files_per_batch: int | None = None
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        # JSON may repeat a member name, and the last one counts. Spark would call such text broken.
-        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables taken from elsewhere: a catalog, another format, or a stream."""
         if unknown := sorted(set(tables) - set(SCHEMAS)):
@@ -58,6 +60,8 @@ class Inputs:
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A table with its declared columns: all of it, or the days or runs of a grid within a period."""
+        if name in TABLES_WITH_JSON:
+            allow_repeated_json_names(self.spark)
         if name in self.replacements:
             rows = self.replacements[name]
             # The ingested rain is partitioned by month.
@@ -69,6 +73,17 @@ class Inputs:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return rows.where(period.holds(GRID_DATES[name])) if period else rows
 
+    def read_patches(self, name: str, period: Period | None, collections: Collection[str] | None = None) -> DataFrame:
+        """A table of patches. Where it has been ingested, only the folders of a period and some collections."""
+        rows = self.replacements.get(name)
+        if rows is None or not {"collection_name", "scene_month"} <= set(rows.columns):
+            return self.read(name)
+        if period:
+            rows = rows.where(period.meets_month("scene_month"))
+        if collections is not None:
+            rows = rows.where(F.col("collection_name").isin(sorted(collections)))
+        return self.replacing(**{name: rows}).read(name)
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive. A table that does not exist is an error, as in a batch."""
         if name in self.replacements:

@@ -46,7 +46,11 @@ class Dataset:
             if step not in self._defined:
                 self._database.execute(f"CREATE TABLE {step} AS\n{definitions.definition(step)}")
                 self._defined.add(step)
-        return self._database.sql(f"FROM {name}").to_arrow_table()
+        return self.selected(f"FROM {name}")
+
+    def selected(self, sql: str) -> pa.Table:
+        """The result of any SQL over the input tables."""
+        return self._database.sql(sql).to_arrow_table()
 
     def _run(self, name: str) -> pa.Table:
         return plans.by_name()[name](self.inputs.spark, self.inputs.folder).toArrow()

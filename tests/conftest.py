@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rainshed import Inputs, Store, build_session
 from tests.comparison import Dataset
@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Dataset:
     """The generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
 
 
@@ -60,6 +62,24 @@ def inputs_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
     return lambda **tables: Inputs(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables))
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, configured) -> list[str]:
+    """Collects the physical plan of every frame that is written, intermediate results included."""
+    configured({"spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture
 def configured(spark: SparkSession):
     """Changes session settings for one test."""

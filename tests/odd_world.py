@@ -146,6 +146,12 @@ def _patches(random: Random) -> list[dict]:
     return rows
 
 
+def _radar_patches(scene_patches: list[dict]) -> list[dict]:
+    """The same awkward layouts, with an echo in place of each value of the red band."""
+    echoes = {None: None, 0: -30.0, -300: -INF, 300: -14.25, 700: -14.0, 900: -9.5, 2500: -7.0, 32767: NAN}
+    return [patch | {"backscatter": patch["red"] and [echoes[red] for red in patch["red"]]} for patch in scene_patches]
+
+
 def _requests(random: Random) -> list[dict]:
     starts = [None, "1980-12-15", "2019-01-01", "2020-01-02", "2020-01-01", "0001-01-01"]
     ends = [None, "2020-01-05", "2020-04-19", "2021-01-07", "2021-12-31", "9999-12-31"]
@@ -272,4 +278,4 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"radar_patches": _radar_patches(tables["scene_patches"])}
