@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import first_met, let
 
+# What Spark's parser reads at most: characters of a string, a member name and a number, and levels of nesting.
+MAX_STRING, MAX_NAME, MAX_NUMBER, MAX_DEPTH = 20_000_000, 50_000, 1_000, 1_000
+# The reason under which a text beyond these limits is set aside.
+OVERSIZED = "oversized"
+# Within a verbatim value, these stand for a backslash, an escaped quote and the start of a number.
+_BACKSLASH, _QUOTE, _NUMBER = r"\u0001", r"\u0002", r"\u0003"
+
 
 def object_with(*names: str) -> str:
     """The type that reads these members of a JSON object in one go. Any other value is read as null."""
@@ -32,6 +39,39 @@ def parse_strict(text: Column, shape: str = "variant") -> Column:
     return let(F.try_parse_json(wrapped), unwrap)
 
 
+def exceeds_limits(text: Column) -> Column:
+    """Whether a text that did not parse may be valid all the same, as it goes beyond the parser's limits."""
+    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?', "")
+    steps = F.split(F.regexp_replace(bare, r"[^\[\]{}]+", ""), "")
+    # The array that ``parse_strict`` puts around the text is one level.
+    depth = F.aggregate(
+        steps, F.lit(1), lambda at, step: at + F.when(at > MAX_DEPTH, 0).when(step.isin("[", "{"), 1).otherwise(-1)
+    )
+    long_name = text.rlike(rf'(?<!\\)"(?:[^"\\]|\\.){{{MAX_NAME + 1},}}+"\s*:')
+    long_number = bare.rlike(rf"(?<![-+.0-9eE])[-+.0-9eE]{{{MAX_NUMBER + 1}}}")
+    size = F.octet_length(text)
+    return (size > MAX_NUMBER) & ((size > MAX_STRING) | long_name | long_number | (depth > MAX_DEPTH))
+
+
+def parse_verbatim(text: Column, shape: str = "variant") -> Column:
+    """Valid JSON as a value that can be taken apart, and whose parts ``verbatim_text`` prints as they were written.
+
+    VARIANT would turn 1.0 into 1, round long numbers and lose half a surrogate pair. So numbers are passed
+    through it as strings, and escapes as plain characters.
+    """
+    escapes = {"\\\\": "\1", '\\"': "\2", "\\": _BACKSLASH, "\1": _BACKSLASH * 2, "\2": _QUOTE}
+    for written, stand_in in escapes.items():
+        text = F.replace(text, F.lit(written), F.lit(stand_in))
+    next_number = r'\G((?:"[^"]*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
+    return F.try_parse_json(F.regexp_replace(text, next_number, rf'$1"\{_NUMBER}$2"')).try_cast(shape)
+
+
+def verbatim_text(value: Column) -> Column:
+    """Part of a ``parse_verbatim`` value as JSON. Only white space and the order of members can differ."""
+    text = F.regexp_replace(F.to_json(value), rf'"\{_NUMBER}([^"]*)"', "$1")
+    return F.replace(F.replace(text, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\"))
+
+
 def member(value: Column, *names: str) -> Column:
     """A nested member: null if it is absent, and JSON null if it was sent as null."""
     return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")

@@ -15,8 +15,8 @@ MERGED_POSTS = Table("merged_posts", key=("post_id",), partition_by=("posted_mon
 REJECTED_POSTS = Table("rejected_posts", key=("post_id",), partition_by=("posted_month",))
 POSTED_EVENTS = Table("posted_events")
 CURRENT_EVENTS = Table("current_events", key=("aoi_id", "label", "event_date"), partition_by=("event_year",))
-TASK_ACTIONS = Table("task_actions", key=("entry_id",), partition_by=("logged_month",))
-UNREAD_LOG_ENTRIES = Table("unread_log_entries", key=("entry_id",), partition_by=("logged_month",))
+TASK_ACTIONS = Table("task_actions", key=("entry_id",), partition_by=("log_name", "logged_month"))
+UNREAD_LOG_ENTRIES = Table("unread_log_entries", key=("entry_id",), partition_by=("log_name", "logged_month"))
 
 
 def admit_posts(change: Transaction, ledger: Table, raw_posts: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def admit_posts(change: Transaction, ledger: Table, raw_posts: DataFrame) -> Dat
     is_rejected = F.col("status") == "rejected"
     checked = change.stage(checked.withColumn("body", F.when(is_rejected, F.col("body"))))
     rejected = checked.where(is_rejected).select(*dated.columns, F.col("first_fault").alias("reason"))
-    change.append(ledger, checked.drop("body", "events"))
+    change.append(ledger, checked.drop("body", "events", "value_texts"))
     change.append(REJECTED_POSTS, change.unseen(REJECTED_POSTS, rejected))
     return posts.accepted_events(checked)
 
@@ -56,7 +56,7 @@ def merge_posts(inputs: Inputs, store: Store) -> DataFrame:
 
 def read_task_log(inputs: Inputs, store: Store, log_name: str = tasks.QUEUE_LOG) -> DataFrame:
     """Store what each entry of a log says and set aside those that can't be read; return all of them."""
-    entries = tasks.classify(inputs.read("task_logs"), log_name).distinct()
+    entries = tasks.classify(inputs.read("task_logs"), log_name).distinct().withColumn("log_name", F.lit(log_name))
     with store.transaction() as change:
         entries = change.stage(entries.withColumn("logged_month", utc_month(F.col("logged_at"))))
         for table, rows in (
@@ -64,5 +64,5 @@ def read_task_log(inputs: Inputs, store: Store, log_name: str = tasks.QUEUE_LOG)
             (UNREAD_LOG_ENTRIES, entries.where(~tasks.is_understood()).drop("status")),
         ):
             change.append(table, change.unseen(table, rows))
-    summary = ["entry_id", "logged_at", "task_name", "action"]
-    return store.read(TASK_ACTIONS).select(*summary).union(store.read(UNREAD_LOG_ENTRIES).select(*summary))
+    stored = store.read(TASK_ACTIONS).unionByName(store.read(UNREAD_LOG_ENTRIES), allowMissingColumns=True)
+    return stored.where(F.col("log_name") == log_name).select("entry_id", "logged_at", "task_name", "action")

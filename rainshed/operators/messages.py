@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, first_unmet
-from rainshed.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from rainshed.functions.columns import evaluate_once, first_unmet, is_true, let
 
 SUBSCRIBED_TYPE = "model"
-MAX_ATTEMPTS = 5
 # The JSON values that count as an empty envelope, as Spark prints them.
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
-# Takes one payload as JSON text and raises if it cannot be processed.
-Handler = Callable[[str], object]
-
 
 def is_subscribed(message_type: str = SUBSCRIBED_TYPE) -> Column:
     """Whether a message's type attribute is exactly the given one; never null."""
@@ -37,7 +27,9 @@ def _from_base64(text: Column) -> Column:
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``reason`` ('ok' or the first fault) and, if it is 'ok', payload, payload_kind and msg."""
     envelope, data, encoded, plain, content = map(F.col, ("envelope", "data", "encoded", "plain", "content"))
+    unread = F.when(envelope.isNull(), F.col("body")).otherwise(plain)
     demands = {
+        doc.OVERSIZED: ~is_true(let(unread, doc.exceeds_limits)),
         "unparseable": envelope.isNotNull(),
         "empty": ~F.to_json(envelope).isin(*_EMPTY_VALUES),
         "format": doc.member(envelope, "message").isNotNull(),
@@ -52,44 +44,11 @@ def decode(messages: DataFrame) -> DataFrame:
         plain=_from_base64(encoded),
         content=F.when(doc.is_object(data), data).otherwise(doc.parse_strict(plain)),
     )
+    as_sent = doc.verbatim_text(doc.member(doc.parse_verbatim(F.col("body")), "message", "data"))
     return decoded.select(
         *messages.columns,
         F.when(content.isNotNull(), "ok").otherwise(first_unmet(demands)).alias("reason"),
-        F.when(content.isNotNull(), F.coalesce(plain, F.to_json(content))).alias("payload"),
+        F.when(content.isNotNull(), F.coalesce(plain, as_sent, F.to_json(content))).alias("payload"),
         doc.kind_of(content).alias("payload_kind"),
         doc.as_string(doc.member(content, "msg")).alias("msg"),
     )
-
-
-def _attempt(handler: Handler, payload: str | None) -> dict:
-    if payload is None:
-        return {"attempts": 1, "error": None}
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        try:
-            handler(payload)
-        except Exception as failure:
-            error = repr(failure)
-        else:
-            return {"attempts": attempt, "error": None}
-    return {"attempts": MAX_ATTEMPTS, "error": error}
-
-
-def deliver(decoded: DataFrame, handler: Handler | None = None) -> DataFrame:
-    """Hand each decoded payload to the handler, at most five times; add ``attempts`` and ``error``.
-
-    A message that still fails gets the reason 'handler'. One that cannot be decoded is not retried,
-    since it would fail in the same way every time.
-    """
-    if handler is None:
-        return decoded.withColumns({"attempts": F.lit(1), "error": F.lit(None).cast("string")})
-
-    @F.arrow_udf("struct<attempts: int, error: string>")
-    def attempt_all(payloads: pa.Array) -> pa.Array:
-        outcomes = [_attempt(handler, payload) for payload in payloads.to_pylist()]
-        return pa.array(outcomes, pa.struct({"attempts": pa.int32(), "error": pa.string()}))
-
-    return (
-        decoded.withColumn("outcome", attempt_all.asNondeterministic()("payload"))
-        .select(*decoded.columns, "outcome.*")
-        .withColumn("reason", F.when(F.isnull("error"), F.col("reason")).otherwise("handler"))
-    )

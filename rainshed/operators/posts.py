@@ -45,12 +45,11 @@ def _fields(event: Column) -> list[Column]:
         event["aoi_id"].alias("aoi_id"),
         event["datetime"].alias("event_date"),
         F.coalesce(*(doc.as_number(doc.member(values, key)) for key in MAIN_VALUE_KEYS)).alias("amount"),
-        F.to_json(values).alias("keyed_values"),
     ]
 
 
 def check_posts(posts: DataFrame) -> DataFrame:
-    """Judge distinct posts as wholes: add status, first_fault, n_events, n_invalid and the ``events``.
+    """Judge distinct posts as wholes: add status, first_fault, n_events, n_invalid, ``events`` and ``value_texts``.
 
     A post is checked within its own row, so accepting all of its events or none takes no shuffle.
     """
@@ -58,11 +57,15 @@ def check_posts(posts: DataFrame) -> DataFrame:
     checked = evaluate_once(
         posts, events=F.transform(sent, _read_event), faults=F.array_remove(F.transform("events", _first_fault), "ok")
     )
+    verbatim = doc.parse_verbatim(F.col("body"), f"array<{doc.object_with('keyed_values')}>")
+    value_texts = F.when(F.array_size("faults") == 0, F.transform(verbatim["keyed_values"], doc.verbatim_text))
+    bad_body = F.when(doc.exceeds_limits(F.col("body")), doc.OVERSIZED).otherwise("body")
     return checked.select(
         *posts.columns,
         "events",
+        F.coalesce(value_texts, F.array()).alias("value_texts"),
         F.when(F.array_size("faults") == 0, "created").otherwise("rejected").alias("status"),
-        F.when(F.isnull("events"), "body").otherwise(F.get("faults", 0)).alias("first_fault"),
+        F.when(F.isnull("events"), bad_body).otherwise(F.get("faults", 0)).alias("first_fault"),
         or_zero(F.array_size("events")).cast("bigint").alias("n_events"),
         or_zero(F.array_size("faults")).cast("bigint").alias("n_invalid"),
     )
@@ -73,19 +76,21 @@ def judged_events(checked: DataFrame) -> DataFrame:
     event, position = F.col("event"), F.col("position")
     return (
         checked.where("events IS NULL OR n_events > 0")
-        .select("post_id", F.posexplode_outer("events").alias("position", "event"))
-        .withColumn("reason", F.when(position.isNull(), "body").otherwise(_first_fault(event)))
+        .select("post_id", "first_fault", F.posexplode_outer("events").alias("position", "event"))
+        .withColumn("reason", F.when(position.isNull(), F.col("first_fault")).otherwise(_first_fault(event)))
         .withColumn("event", F.when(F.col("reason") == "ok", event))
         .select("post_id", or_zero(position + 1).alias("event_no"), "reason", *_fields(event))
     )
 
 
 def accepted_events(checked: DataFrame) -> DataFrame:
-    """The events of the posts in which nothing is wrong."""
+    """The events of the posts in which nothing is wrong, each with its ``keyed_values`` as they were sent."""
+    event = F.col("sent.events")
+    keyed_values = F.coalesce("sent.value_texts", F.to_json(event["keyed_values"])).alias("keyed_values")
     return (
         checked.where("status = 'created'")
-        .select("post_id", "posted_at", F.posexplode("events").alias("position", "event"))
-        .select("post_id", "posted_at", (F.col("position") + 1).alias("event_no"), *_fields(F.col("event")))
+        .select("post_id", "posted_at", F.posexplode(F.arrays_zip("events", "value_texts")).alias("position", "sent"))
+        .select("post_id", "posted_at", (F.col("position") + 1).alias("event_no"), *_fields(event), keyed_values)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import evaluate_once, first_met
 from rainshed.functions.dates import seconds_between, time_slot
-from rainshed.functions.documents import as_string, member, object_with, parse_strict
+from rainshed.functions.documents import OVERSIZED, as_string, exceeds_limits, member, object_with, parse_strict
 
 QUEUE_LOG = "task_operations_log"
 # An entry's action is the first of these whose member the payload has.
@@ -29,11 +29,12 @@ def classify(task_logs: DataFrame, log_name: str = QUEUE_LOG) -> DataFrame:
     """
     document = F.col("document")
     markers = {action: document[marker].isNotNull() for action, marker in ACTIONS.items()}
+    faults = {OVERSIZED: document.isNull() & exceeds_limits(F.col("payload")), "invalid": F.isnull("task_path")}
     return evaluate_once(
         task_logs.where(F.col("log_name") == log_name),
         document=parse_strict(F.col("payload"), object_with("task", *ACTIONS.values())),
         task_path=as_string(document["task"]),
-        action=first_met({"invalid": F.isnull("task_path"), **markers}, otherwise="unknown"),
+        action=first_met(faults | markers, otherwise="unknown"),
     ).select(
         "entry_id",
         "logged_at",

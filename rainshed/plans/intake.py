@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.jobs import intake
-from rainshed.operators import messages, posts, tasks
+from rainshed.operators import delivery, messages, posts, tasks
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 from rainshed.streaming import area_state
@@ -19,7 +19,7 @@ def _checked_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each posted event's verdict, and its fields in one form if it is valid."""
-    return posts.judged_events(_checked_posts(spark, folder)).drop("keyed_values")
+    return posts.judged_events(_checked_posts(spark, folder))
 
 
 def event_batch_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +57,13 @@ def message_intake_stream(spark: SparkSession, folder: str) -> DataFrame:
     return live_messages.routed_messages(store)
 
 
+def stream_message_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attempt at every subscribed message, had its handler been down during the usual maintenance windows."""
+    inputs, store = Inputs(spark, folder), Store.scratch(spark)
+    live_messages.start_redelivery(inputs, store, downtime=delivery.in_maintenance, event_time=True).awaitTermination()
+    return store.read(live_messages.DELIVERY_ATTEMPTS)
+
+
 def stream_message_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic, redeliveries and dead letters per hour after all deliveries have been counted."""
     store = Store.scratch(spark)

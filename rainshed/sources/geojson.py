@@ -17,19 +17,22 @@ def read_areas(spark: SparkSession, path: str | list[str], one_per_line: bool =
     """
     text, feature = F.col("value"), F.col("feature")
     documents = spark.read.text(path, wholetext=not one_per_line).where(text.rlike(r"\S"))
-    features = F.coalesce(doc.as_array(doc.member(F.col("document"), "features")), F.array("document"))
+
+    def features(document: str) -> Column:
+        return F.coalesce(doc.as_array(doc.member(F.col(document), "features")), F.array(document))
 
     def member(name: str, as_property: str) -> Column:
         own = doc.member(feature, name)
         return F.when(doc.is_unset(own), doc.member(feature, "properties", as_property)).otherwise(own)
 
     def as_text(name: str) -> Column:
-        return F.nullif(F.to_json(doc.member(feature, name)), F.lit("null")).alias(name)
+        return F.nullif(doc.verbatim_text(doc.member(F.col("as_written"), name)), F.lit("null")).alias(name)
 
     no_id = F.raise_error(F.format_string("%s is no GeoJSON or has a feature without an integer id.", "file"))
     return (
-        documents.select(doc.parse_strict(text).alias("document"), F.col("_metadata.file_name").alias("file"))
-        .withColumn("feature", F.explode(features))
+        documents.select(doc.parse_strict(text), doc.parse_verbatim(text), "_metadata.file_name")
+        .toDF("document", "verbatim", "file")
+        .select("file", F.inline(F.arrays_zip(features("document"), features("verbatim"))).alias("feature", "as_written"))
         .select(
             F.coalesce(member("id", "aoi_id").try_cast("string").try_cast("bigint"), no_id).alias("aoi_id"),
             member("labels", "labels").try_cast("array<string>").alias("labels"),
@@ -43,15 +46,11 @@ def read_areas(spark: SparkSession, path: str | list[str], one_per_line: bool =
 def area_features(areas: DataFrame) -> DataFrame:
     """Each area as the text of one feature, in a ``value`` column. Text that is no JSON object becomes null."""
 
-    def as_object(name: str) -> Column:
-        return doc.parse_strict(F.col(name), "map<string, variant>").alias(name)
+    def on_one_line(name: str) -> Column:
+        text = F.col(name)
+        is_kept = doc.is_object(doc.parse_strict(text)) | doc.exceeds_limits(text)
+        return F.when(is_kept, F.translate(text, "\r\n", "  ")).otherwise("null")
 
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.col("aoi_id").cast("string").alias("id"),
-        "labels",
-        "drains_to",
-        as_object("geometry"),
-        as_object("properties"),
-    )
-    return areas.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+    layout = '{"type":"Feature","id":"%s","labels":%s,"drains_to":%s,"geometry":%s,"properties":%s}'
+    members = "aoi_id", F.to_json("labels"), "drains_to", on_one_line("geometry"), on_one_line("properties")
+    return areas.select(F.format_string(layout, *members).alias("value"))

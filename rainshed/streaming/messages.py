@@ -1,14 +1,17 @@
-"""The live intake of pushed messages, and its health per hour."""
+"""The live intake of pushed messages, their redelivery, and the intake's health per hour."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainshed.functions.dates import utc_date, utc_hour, utc_month
 from rainshed.functions.numbers import total
-from rainshed.operators.messages import SUBSCRIBED_TYPE, Handler, decode, deliver, is_subscribed
+from rainshed.operators.delivery import Downtime, Handler, Retries, deliver
+from rainshed.operators.messages import SUBSCRIBED_TYPE, decode, is_subscribed
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 from rainshed.streaming.sink import start_stream
@@ -16,19 +19,31 @@ from rainshed.streaming.sink import start_stream
 # A redelivery has the time of the original, so looking it up needs only that day's partition.
 ACCEPTED = Table("accepted_messages", key=("message_id",), partition_by=("published_day",))
 DEAD_LETTERS = Table("dead_letters", key=("message_id",), partition_by=("published_day",))
+WAITING = Table("waiting_messages", key=("message_id",), partition_by=("published_day",))
+DELIVERY_ATTEMPTS = Table("delivery_attempts")
 COUNTED_MESSAGES = Table("counted_messages", key=("message_id",), partition_by=("published_day",))
 MESSAGE_RATES = Table("message_rates", key=("hour_start",), partition_by=("rate_month",))
+_MESSAGE = ["message_id", "published_at", "published_day"]
 
 
 def _dated(inputs: Inputs) -> DataFrame:
     return inputs.stream("push_messages").withColumn("published_day", utc_date(F.col("published_at")))
 
 
-def _judge(change: Transaction, messages: DataFrame, handler: Handler | None) -> tuple[DataFrame, DataFrame]:
-    """Decode and deliver messages once; return the accepted ones and the dead letters."""
-    judged = change.stage(deliver(decode(messages), handler))
-    accepted, dead = judged.where("reason = 'ok'"), judged.where("reason != 'ok'")
-    return accepted.drop("body", "error"), dead.drop("payload", "payload_kind")
+def _subscribed(inputs: Inputs, message_type: str) -> DataFrame:
+    return _dated(inputs).where(is_subscribed(message_type)).select(*_MESSAGE, "body")
+
+
+def _unrouted(change: Transaction, batch: DataFrame) -> DataFrame:
+    return change.unseen(WAITING, change.unseen(DEAD_LETTERS, change.unseen(ACCEPTED, batch.distinct())))
+
+
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where("route = 'accepted'").select(*_MESSAGE, "reason", "payload", "payload_kind", "msg", "attempts")
+
+
+def _dead(judged: DataFrame) -> DataFrame:
+    return judged.where("route = 'dead_letter'").select(*_MESSAGE, "body", "reason", "msg", "attempts", "error")
 
 
 def start_intake(
@@ -40,26 +55,70 @@ def start_intake(
 ) -> StreamingQuery:
     """Route each subscribed message once to the accepted table or the dead-letter table.
 
-    A ``handler`` runs on the executors and may see a payload again if a task is lost.
+    Decoding fails alike every time, so it gets one attempt. With a ``handler``, this is ``start_redelivery``.
     """
+    if handler:
+        return start_redelivery(inputs, store, message_type, handler, every=every)
+    verdict = F.when(F.col("reason") == "ok", "accepted").otherwise("dead_letter")
+    only_attempt = {"route": verdict, "attempts": F.lit(1), "error": F.lit(None).cast("string")}
 
     def route(change: Transaction, batch: DataFrame) -> None:
-        fresh = change.unseen(DEAD_LETTERS, change.unseen(ACCEPTED, batch.distinct()))
-        accepted, dead = _judge(change, fresh, handler)
-        change.append(ACCEPTED, accepted)
-        change.append(DEAD_LETTERS, dead)
+        judged = change.stage(decode(_unrouted(change, batch))).withColumns(only_attempt)
+        change.append(ACCEPTED, _accepted(judged))
+        change.append(DEAD_LETTERS, _dead(judged))
+
+    return start_stream("message_intake", _subscribed(inputs, message_type), store, route, every)
+
+
+def start_redelivery(
+    inputs: Inputs,
+    store: Store,
+    message_type: str = SUBSCRIBED_TYPE,
+    handler: Handler | None = None,
+    retries: Retries = Retries(),
+    downtime: Downtime | None = None,
+    event_time: bool = False,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Deliver each subscribed message, try failed ones again after growing delays, and record every attempt.
+
+    A failed message waits in a table, where it holds up no other and outlasts a restart, until the first
+    micro-batch after its delay. With ``event_time`` nobody waits: attempts are dated from ``published_at``, which
+    replays an archive against a known ``downtime``. A ``handler`` runs on the executors and may see a payload
+    again if a task is lost.
+    """
 
-    subscribed = _dated(inputs).where(is_subscribed(message_type)).drop("attributes")
-    return start_stream("message_intake", subscribed, store, route, every)
+    def attempt(change: Transaction, batch: DataFrame) -> None:
+        now = F.lit(datetime.now(UTC))
+        fresh = _unrouted(change, batch.where("message_id IS NOT NULL"))
+        due = fresh.withColumns({"attempt_no": F.lit(1), "due_at": F.col("published_at")})
+        if store.has(WAITING):
+            due = due.unionByName(store.read(WAITING).where(F.col("due_at") <= now))
+        due = due if event_time else due.withColumn("due_at", now)
+        judged = change.stage(deliver(decode(due), retries, handler, downtime, wait=not event_time))
+        if not (store.has(DELIVERY_ATTEMPTS) and judged.isEmpty()):
+            change.append(DELIVERY_ATTEMPTS, judged.select("message_id", F.inline("history")))
+            change.append(ACCEPTED, _accepted(judged))
+            change.append(DEAD_LETTERS, _dead(judged))
+            change.upsert(WAITING, judged.where("route = 'retry'").select(*due.columns), scope=judged)
+
+    rows = _subscribed(inputs, message_type)
+    if event_time:
+        return start_stream("message_replay", rows, store, attempt, every)
+    # Spark runs a micro-batch only for new rows, so an empty one per trigger lets waiting messages have their turn.
+    ticks = inputs.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
+    return start_stream("message_redelivery", rows.unionByName(ticks, allowMissingColumns=True), store, attempt, every)
 
 
 def replay_dead_letters(store: Store, handler: Handler | None = None) -> DataFrame:
-    """Try the dead letters again, as after a handler was mended; return those that still fail."""
+    """Give the dead letters one more attempt, as after a handler was mended; return those that still fail."""
+    further = (F.col("attempts") + 1).alias("attempt_no"), F.lit(datetime.now(UTC)).alias("due_at")
     with store.transaction() as change:
-        letters = store.read(DEAD_LETTERS).select("message_id", "published_at", "body", "published_day")
-        accepted, dead = _judge(change, letters, handler)
-        change.append(ACCEPTED, accepted)
-        change.upsert(DEAD_LETTERS, dead, scope=letters)
+        letters = store.read(DEAD_LETTERS).select(*_MESSAGE, "body", *further)
+        judged = change.stage(deliver(decode(letters), Retries(attempts=1), handler))
+        change.append(DELIVERY_ATTEMPTS, judged.select("message_id", F.inline("history")))
+        change.append(ACCEPTED, _accepted(judged))
+        change.upsert(DEAD_LETTERS, _dead(judged), scope=letters)
     return store.read(DEAD_LETTERS)
 
 

@@ -45,3 +45,4 @@ def test_another_log_can_be_read_and_unreadable_entries_keep_their_payload(input
     assert intake.read_task_log(inputs_of(task_logs=rows), store, "it's mine").count() == 2
     unread = listed(store.read(intake.UNREAD_LOG_ENTRIES), "action", "payload")
     assert unread == [("invalid", "plain text"), ("unknown", '{"task": "a/b"}')]
+    assert listed(intake.read_task_log(inputs_of(task_logs=rows), store), "entry_id") == [(2,)]
