@@ -1,24 +1,35 @@
-"""Keep the area table: take in uploaded features and plan campaigns over the listed areas."""
+"""Keep the area table: take in uploaded features and plan campaigns over the listed areas.
+
+The input table stays the source of every area. The store holds two overlays on it, applied features and baseline
+properties. The merged table ``AREAS`` is published for readers only, so no job works on an outdated copy.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainshed.functions.dates import Period
-from rainshed.operators import uploads
+from rainshed.operators import properties, uploads
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.numbering import number_rows
 from rainshed.operators.requests import RAIN_FLOW
+from rainshed.operators.shapes import SHAPE, shape_hash
 from rainshed.operators.spi import SCORED_PERIOD
 from rainshed.sources.geojson import area_features
 from rainshed.sources.inputs import SCHEMAS, Inputs
 from rainshed.sources.store import Store, Table, Transaction
 
-AREAS = Table("areas", key=("aoi_id",))
+# Tables with rows per area are partitioned by this column, so a change to one area rewrites one bucket.
+BUCKET = "area_bucket"
+N_BUCKETS = 256
+
+AREAS = Table("areas", key=("aoi_id",), partition_by=(BUCKET,))
+BASELINE_PROPERTIES = Table("baseline_properties", key=("aoi_id",), partition_by=(BUCKET,))
 APPLIED_FEATURES = Table("applied_features", key=("area_key",))
 VALID_FEATURES = Table("valid_features", key=("upload_id", "feature_no"))
 REJECTED_FEATURES = Table("rejected_features", key=("upload_id", "feature_no"))
@@ -34,20 +45,58 @@ CAMPAIGN_AREAS_DONE = 1_000
 AreaChoice = Collection[int] | DataFrame | None
 
 
-def current_areas(inputs: Inputs, store: Store, area_ids: AreaChoice = None) -> DataFrame:
-    """The stored areas and the input areas that no job has stored yet; all of them, or the given ids."""
-    areas = inputs.read("areas")
-    if store.has(AREAS):
-        stored = store.read(AREAS)
-        areas = areas.join(stored, "aoi_id", "anti").unionByName(stored)
+def bucketed(rows: DataFrame) -> DataFrame:
+    """Add each row's bucket. Runs of 256 ids share one, so areas that were added together change together."""
+    return rows.withColumn(BUCKET, F.pmod(F.shiftright("aoi_id", 8), N_BUCKETS))
+
+
+def _chosen(areas: DataFrame, area_ids: AreaChoice) -> DataFrame:
     if isinstance(area_ids, DataFrame):
         return areas.join(area_ids.select("aoi_id").distinct(), "aoi_id")
     return areas if area_ids is None else areas.where(F.col("aoi_id").isin(list(area_ids)))
 
 
-def set_areas_aside(change: Transaction, job: str, reasons: DataFrame) -> None:
-    """Record the areas that a job could not serve. An area whose ``reason`` is now null leaves the list."""
-    considered = reasons.select(F.lit(job).alias("job"), "aoi_id", "reason")
+def current_areas(inputs: Inputs, store: Store, area_ids: AreaChoice = None) -> DataFrame:
+    """The input areas as they are now, with uploaded features applied; all of them, or the given ids."""
+    areas = inputs.read("areas")
+    if store.has(APPLIED_FEATURES):
+        areas = uploads.apply_features(areas, store.read(APPLIED_FEATURES))
+    return _chosen(areas, area_ids)
+
+
+def with_baselines(store: Store, areas: DataFrame, newer: DataFrame | None = None) -> DataFrame:
+    """Put into the areas' properties the baselines of their present shapes: the stored ones, or ``newer`` ones."""
+    overlay = newer
+    if store.has(BASELINE_PROPERTIES):
+        stored = store.read(BASELINE_PROPERTIES)
+        overlay = stored if newer is None else stored.join(newer, "aoi_id", "anti").unionByName(newer)
+    if overlay is None:
+        return areas
+    paired = areas.select("*", shape_hash()).join(overlay.select(*SHAPE, "documents"), SHAPE, "left")
+    return properties.with_documents(paired).select(*areas.columns)
+
+
+def _publish_areas(change: Transaction, store: Store, areas: DataFrame, changed: AreaChoice) -> None:
+    if changed is None or not store.has(AREAS):
+        change.overwrite(AREAS, bucketed(areas))
+    else:
+        change.upsert(AREAS, change.stage(bucketed(_chosen(areas, changed))))
+
+
+def store_properties(change: Transaction, inputs: Inputs, store: Store, fresh: DataFrame, area_ids: AreaChoice) -> None:
+    """Store shapes' new ``documents`` beside those of other names that still hold, and publish the areas with them."""
+    earlier = change.stored_near(BASELINE_PROPERTIES, fresh).select(*SHAPE, F.col("documents").alias("earlier"))
+    kept = F.map_filter("earlier", lambda name, _: ~F.map_contains_key("documents", name))
+    documents = F.coalesce(F.map_concat(kept, "documents"), "documents")
+    merged = change.stage(fresh.join(earlier, SHAPE, "left").withColumn("documents", documents).drop("earlier"))
+    change.upsert(BASELINE_PROPERTIES, merged)
+    _publish_areas(change, store, with_baselines(store, current_areas(inputs, store), merged), area_ids)
+
+
+def set_areas_aside(change: Transaction, reasons_by_job: Mapping[str, DataFrame]) -> None:
+    """Record the areas that jobs could not serve. An area whose ``reason`` is now null leaves the job's list."""
+    lists = (reasons.select(F.lit(job).alias("job"), "aoi_id", "reason") for job, reasons in reasons_by_job.items())
+    considered = reduce(DataFrame.union, lists)
     change.upsert(SKIPPED_AREAS, considered.where("reason IS NOT NULL"), scope=considered)
 
 
@@ -75,7 +124,7 @@ def merge_uploads(inputs: Inputs, store: Store) -> DataFrame:
     """
     with store.transaction() as change:
         areas = current_areas(inputs, store)
-        checked = uploads.check_uploads(inputs.read("area_uploads"))
+        checked = change.stage(uploads.check_uploads(inputs.read("area_uploads")))
         matched = change.stage(uploads.match_features(checked, inputs.read("areas")))
         winners = change.stage(uploads.winning_features(matched, change.stored_near(APPLIED_FEATURES, matched)))
         lowest_id = areas.selectExpr("least(min(aoi_id), 0L)").first()[0]
@@ -83,16 +132,16 @@ def merge_uploads(inputs: Inputs, store: Store) -> DataFrame:
         identified = winners.where("aoi_id IS NOT NULL").unionByName(
             inserted.withColumn("aoi_id", lowest_id - F.col("position")).drop("position")
         )
-        change.overwrite(AREAS, uploads.apply_features(areas, identified))
-        change.upsert(APPLIED_FEATURES, identified.drop(*uploads.AREA_FIELDS))
+        change.upsert(APPLIED_FEATURES, identified)
+        _publish_areas(change, store, with_baselines(store, uploads.apply_features(areas, identified)), identified)
         _quarantine(change, matched)
-    return uploads.merge_report(store.read(AREAS), store.read(APPLIED_FEATURES))
+    return uploads.merge_report(current_areas(inputs, store), store.read(APPLIED_FEATURES))
 
 
 def export_areas(inputs: Inputs, store: Store) -> DataFrame:
     """Write the areas, with the baselines in their properties, as one GeoJSON feature per line; return these."""
     with store.transaction() as change:
-        change.overwrite(AREA_FEATURES, area_features(current_areas(inputs, store)))
+        change.overwrite(AREA_FEATURES, area_features(with_baselines(store, current_areas(inputs, store))))
     return store.read(AREA_FEATURES)
 
 

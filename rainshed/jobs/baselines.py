@@ -1,166 +1,250 @@
-"""Compute and store what every rain score is measured against."""
+"""Compute and store what every rain score is measured against.
+
+Weights and baselines are stored with the fingerprint of the shape that they were measured for. Once an area has
+moved, by an upload or in the input table, they count as missing and are measured again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.columns import first_met
 from rainshed.functions.dates import Period
-from rainshed.jobs.areas import AREAS, current_areas, set_areas_aside
-from rainshed.operators import properties, spi
+from rainshed.functions.documents import OVERSIZED
+from rainshed.jobs import areas as area_jobs
+from rainshed.jobs.areas import BUCKET, AreaChoice, bucketed, current_areas
+from rainshed.operators import properties, spi, uploads
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, only_listed, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.normals import FORECAST_BASELINE, RAIN_BASELINE
-from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, cover_weights, reusing
+from rainshed.operators.shapes import SHAPE, shape_hash
+from rainshed.operators.zones import FORECAST_GRID, GRIDS, RAIN_GRID, Weighing, cover_weights, reusing
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
-from rainshed.sources.store import Store, Table
+from rainshed.sources.store import Store, Table, Transaction
 
-CELL_WEIGHTS = Table("cell_weights", key=("aoi_id",))
+CELL_WEIGHTS = Table("cell_weights", key=("aoi_id",), partition_by=(BUCKET,))
 BASELINE_YEARS = RAIN_BASELINE.spanning(FORECAST_BASELINE)
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """A baseline's table, the area property that mirrors it, and the grids that it needs."""
+    """A baseline: its table's name, the grids and method that give it, and the area property that mirrors it."""
 
-    table: Table
+    name: str
+    grids: tuple[str, ...]
+    compute: Callable[..., DataFrame]
     property_name: str
     to_documents: Callable[[DataFrame], DataFrame]
-    grids: tuple[str, ...]
+
+    @property
+    def table(self) -> Table:
+        """Where it is stored."""
+        return Table(self.name, key=("aoi_id",), partition_by=(BUCKET,))
+
+    def read(self, store: Store) -> DataFrame:
+        """Its stored rows."""
+        return store.read(self.table).drop("shape_hash", BUCKET)
 
 
 RAIN_NORMALS = Baseline(
-    Table("rain_normals", key=("aoi_id",)), properties.RAIN_PROPERTY, properties.rain_documents, (RAIN_GRID,)
+    "rain_normals", (RAIN_GRID,), AreaClimate.rain_normals, properties.RAIN_PROPERTY, properties.rain_documents
 )
 FORECAST_NORMALS = Baseline(
-    Table("forecast_normals", key=("aoi_id",)),
+    "forecast_normals",
+    (FORECAST_GRID,),
+    AreaClimate.forecast_normals,
     properties.FORECAST_PROPERTY,
     properties.forecast_documents,
-    (FORECAST_GRID,),
 )
 FORECAST_RATIOS = Baseline(
-    Table("forecast_ratios", key=("aoi_id",)),
-    properties.RATIO_PROPERTY,
-    properties.ratio_documents,
-    (RAIN_GRID, FORECAST_GRID),
+    "forecast_ratios", GRIDS, AreaClimate.forecast_ratio, properties.RATIO_PROPERTY, properties.ratio_documents
 )
+BASELINES = (RAIN_NORMALS, FORECAST_NORMALS, FORECAST_RATIOS)
+NORMALS = {RAIN_GRID: RAIN_NORMALS, FORECAST_GRID: FORECAST_NORMALS}
 
 
-def _climate_of(
+def climate_of(
     inputs: Inputs, areas: DataFrame, region: Region, period: Period | None, weigh: Weighing = cover_weights
 ) -> AreaClimate:
     """The areas' series for a job, which looks at their shapes several times and so parses them once."""
     return AreaClimate(inputs, materialize(shapes_with_listings(areas, region)), period, weigh)
 
 
-def _on_grids(climate: AreaClimate, grids: Sequence[str]) -> DataFrame:
-    return climate.weights.where(F.col("grid_name").isin(*grids))
+def _replace(change: Transaction, table: Table, rows: DataFrame, shapes: DataFrame) -> None:
+    """Make ``rows`` all that a table holds for the areas of ``shapes``."""
+    shapes = bucketed(shapes.select(*SHAPE))
+    change.upsert(table, rows.join(shapes, "aoi_id"), scope=shapes)
 
 
-def _publish(store: Store, job: str, climate: AreaClimate, results: Mapping[Baseline, DataFrame]) -> None:
-    """Replace the listed areas' rows and properties in one transaction; other areas stay as they are."""
-    grids = sorted({grid for baseline in results for grid in baseline.grids})
-    reach = _on_grids(climate, grids).groupBy("aoi_id").agg(F.size(F.collect_set("grid_name")).alias("n_grids"))
+def _obstacles(climate: AreaClimate, areas: DataFrame, grids: Sequence[str]) -> DataFrame:
+    reach = climate.weights(grids).groupBy("aoi_id").agg(F.size(F.collect_set("grid_name")).alias("n_grids"))
+    oversized = areas.where(properties.are_oversized()).select("aoi_id", F.lit(True).alias(OVERSIZED))
     faults = {"geometry": F.col("kind") != "polygon", "no_cells": ~F.col("n_grids").eqNullSafe(len(grids))}
-    reasons = climate.listed.join(reach, "aoi_id", "left").select("aoi_id", first_met(faults).alias("reason"))
+    judged = climate.listed.join(reach, "aoi_id", "left").join(oversized, "aoi_id", "left")
+    return judged.select("aoi_id", first_met(faults | {OVERSIZED: F.col(OVERSIZED)}).alias("reason"))
+
+
+def _refresh(
+    inputs: Inputs,
+    store: Store,
+    baselines: Sequence[Baseline],
+    region: Region,
+    area_ids: AreaChoice,
+    period: Period | None = None,
+) -> DataFrame:
+    """Replace the chosen listed areas' rows and properties in one transaction; return these areas' shapes."""
+    grids = [grid for grid in GRIDS if any(grid in baseline.grids for baseline in baselines)]
+    areas = current_areas(inputs, store, area_ids)
+    climate = climate_of(inputs, areas, region, period or BASELINE_YEARS).reduce_grids(grids)
+    results = [baseline.compute(climate, period) if period else baseline.compute(climate) for baseline in baselines]
     with store.transaction() as change:
         documents = {}
-        for baseline, rows in zip(results, change.stage_all(*results.values())):
-            change.upsert(baseline.table, rows, scope=climate.listed)
+        for baseline, rows in zip(baselines, change.stage_all(*results)):
+            _replace(change, baseline.table, rows, climate.listed)
             documents[baseline.property_name] = baseline.to_documents(rows)
-        all_areas = current_areas(climate.inputs, store)
-        change.overwrite(AREAS, properties.replace_properties(all_areas, climate.listed, documents))
-        set_areas_aside(change, job, reasons)
+        if is_whole := baselines == BASELINES:
+            _replace(change, CELL_WEIGHTS, climate.weights(), climate.listed)
+        fresh = properties.document_maps(bucketed(climate.listed.select(*SHAPE)), documents)
+        area_jobs.store_properties(change, inputs, store, fresh, area_ids)
+        job = "baselines" if is_whole else baselines[0].name
+        area_jobs.set_areas_aside(change, {job: _obstacles(climate, areas, grids)})
+    return climate.listed
 
 
-def _without_baseline(store: Store, baseline: Baseline, rows: DataFrame) -> DataFrame:
-    return rows.join(store.read(baseline.table), "aoi_id", "anti") if store.has(baseline.table) else rows
+def _lacking(store: Store, table: Table, shapes: DataFrame) -> DataFrame:
+    return shapes.join(store.read(table), SHAPE, "anti") if store.has(table) else shapes
 
 
-def _add_missing_normals(store: Store, climate: AreaClimate) -> None:
-    normals = {RAIN_NORMALS: climate.rain_normals(), FORECAST_NORMALS: climate.forecast_normals()}
+def _add_lacking_normals(store: Store, climate: AreaClimate, grids: Sequence[str]) -> None:
     with store.transaction() as change:
-        for baseline, rows in normals.items():
-            change.append(baseline.table, _without_baseline(store, baseline, rows))
+        for normals in map(NORMALS.get, grids):
+            _replace(change, normals.table, normals.compute(climate), _lacking(store, normals.table, climate.listed))
 
 
 def scorable_climate(
-    inputs: Inputs, store: Store, areas: DataFrame, region: Region, period: Period, weigh: Weighing = cover_weights
+    inputs: Inputs,
+    store: Store,
+    areas: DataFrame,
+    region: Region,
+    period: Period,
+    weigh: Weighing = cover_weights,
+    grids: Sequence[str] = GRIDS,
 ) -> AreaClimate:
-    """Reduce both grids for the areas and period, and store the climatologies that any of them lacks.
+    """Reduce the grids for the areas and period, and store the climatologies that any of their shapes lacks.
 
-    The very first run reads the baseline years in the same pass. Later runs read them for new areas only.
+    The very first run reads the baseline years in the same pass. Later runs read them for new and moved areas only.
     """
-    is_first_run = not (store.has(RAIN_NORMALS.table) and store.has(FORECAST_NORMALS.table))
+    is_first_run = not all(store.has(NORMALS[grid].table) for grid in grids)
     period = period.spanning(BASELINE_YEARS) if is_first_run else period
-    climate = _climate_of(inputs, areas, region, period, weigh).reduce_both_grids()
+    climate = climate_of(inputs, areas, region, period, weigh).reduce_grids(grids)
     if is_first_run:
-        _add_missing_normals(store, climate)
+        _add_lacking_normals(store, climate, grids)
         return climate
-    without_rain, without_forecast = (
-        _without_baseline(store, baseline, _on_grids(climate, baseline.grids).select("aoi_id").distinct())
-        for baseline in (RAIN_NORMALS, FORECAST_NORMALS)
+    lacking = (
+        _lacking(store, NORMALS[grid].table, climate.listed).join(climate.weights([grid]), "aoi_id", "semi")
+        for grid in grids
     )
-    newcomers = materialize(climate.shapes.join(without_rain.union(without_forecast), "aoi_id", "semi"))
+    newcomers = materialize(climate.shapes.join(reduce(DataFrame.union, lacking), "aoi_id", "semi"))
     if not newcomers.isEmpty():
-        history = AreaClimate(inputs, newcomers, BASELINE_YEARS, reusing(climate.weights))
-        _add_missing_normals(store, history.reduce_both_grids())
+        history = AreaClimate(inputs, newcomers, BASELINE_YEARS, reusing(climate.weights(grids)))
+        _add_lacking_normals(store, history.reduce_grids(grids), grids)
     return climate
 
 
 def months_to_score(store: Store, climate: AreaClimate) -> DataFrame:
     """The areas' months and forecasts beside their stored climatologies."""
-    normals = store.read(RAIN_NORMALS.table), store.read(FORECAST_NORMALS.table)
+    normals = RAIN_NORMALS.read(store), FORECAST_NORMALS.read(store)
     return spi.months_to_score(climate.rain_months(), climate.forecast_months(), *normals)
 
 
-def store_cell_weights(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
+def stored_weights(store: Store) -> Weighing:
+    """A rule that takes the stored weights of a shape where there are any, and measures the other shapes."""
+
+    def weigh(shapes: DataFrame, grid_cells: DataFrame) -> DataFrame:
+        measured = cover_weights(_lacking(store, CELL_WEIGHTS, shapes), grid_cells)
+        return store.read(CELL_WEIGHTS).join(shapes, SHAPE, "semi").select(*measured.columns).union(measured)
+
+    return weigh
+
+
+def store_cell_weights(
+    inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, area_ids: AreaChoice = None
+) -> DataFrame:
     """Store how much of each cell the listed areas cover, for rain runs to reuse; return the table."""
-    listed = only_listed(shapes_with_listings(current_areas(inputs, store), region))
+    listed = materialize(only_listed(shapes_with_listings(current_areas(inputs, store, area_ids), region)))
     with store.transaction() as change:
-        change.upsert(CELL_WEIGHTS, cover_weights(listed, inputs.read("grid_cells")), scope=listed)
-    return store.read(CELL_WEIGHTS)
+        _replace(change, CELL_WEIGHTS, cover_weights(listed, inputs.read("grid_cells")), listed)
+    return store.read(CELL_WEIGHTS).drop("shape_hash", BUCKET)
 
 
 def store_rain_normals(
-    inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
+    inputs: Inputs,
+    store: Store,
+    region: Region = SOUTHERN_AFRICA,
+    period: Period = RAIN_BASELINE,
+    area_ids: AreaChoice = None,
 ) -> DataFrame:
     """Store the listed areas' monthly rain statistics over a baseline period; return the table."""
-    climate = _climate_of(inputs, current_areas(inputs, store), region, period)
-    _publish(store, "rain_normals", climate, {RAIN_NORMALS: climate.rain_normals(period)})
-    return store.read(RAIN_NORMALS.table)
+    _refresh(inputs, store, [RAIN_NORMALS], region, area_ids, period)
+    return RAIN_NORMALS.read(store)
 
 
 def store_forecast_normals(
-    inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = FORECAST_BASELINE
+    inputs: Inputs,
+    store: Store,
+    region: Region = SOUTHERN_AFRICA,
+    period: Period = FORECAST_BASELINE,
+    area_ids: AreaChoice = None,
 ) -> DataFrame:
     """Store the listed areas' forecast statistics over a baseline period; return the table."""
-    climate = _climate_of(inputs, current_areas(inputs, store), region, period)
-    _publish(store, "forecast_normals", climate, {FORECAST_NORMALS: climate.forecast_normals(period)})
-    return store.read(FORECAST_NORMALS.table)
+    _refresh(inputs, store, [FORECAST_NORMALS], region, area_ids, period)
+    return FORECAST_NORMALS.read(store)
 
 
 def store_forecast_ratios(
-    inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, period: Period = RAIN_BASELINE
+    inputs: Inputs,
+    store: Store,
+    region: Region = SOUTHERN_AFRICA,
+    period: Period = RAIN_BASELINE,
+    area_ids: AreaChoice = None,
 ) -> DataFrame:
     """Store the listed areas' ratio of observed to forecast rain over a period; return the table."""
-    climate = _climate_of(inputs, current_areas(inputs, store), region, period).reduce_both_grids()
-    _publish(store, "forecast_ratios", climate, {FORECAST_RATIOS: climate.forecast_ratio(period)})
-    return store.read(FORECAST_RATIOS.table)
-
-
-def refresh_baselines(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
-    """Store all three baselines from one pass over each grid; return the listed areas' properties, flat."""
-    climate = _climate_of(inputs, current_areas(inputs, store), region, BASELINE_YEARS).reduce_both_grids()
-    results = {
-        RAIN_NORMALS: climate.rain_normals(),
-        FORECAST_NORMALS: climate.forecast_normals(),
-        FORECAST_RATIOS: climate.forecast_ratio(),
-    }
-    _publish(store, "baselines", climate, results)
-    return properties.flatten_properties(store.read(AREAS).join(climate.listed, "aoi_id", "semi"))
+    _refresh(inputs, store, [FORECAST_RATIOS], region, area_ids, period)
+    return FORECAST_RATIOS.read(store)
+
+
+def refresh_baselines(
+    inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA, area_ids: AreaChoice = None
+) -> DataFrame:
+    """Store weights and all three baselines from one pass over each grid; return the areas' properties, flat."""
+    listed = _refresh(inputs, store, BASELINES, region, area_ids)
+    return properties.flatten_properties(store.read(area_jobs.AREAS).join(listed, "aoi_id", "semi"))
+
+
+def refresh_uploaded_areas(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRICA) -> DataFrame:
+    """Merge the uploads and measure the shapes that they brought; return the uploaded areas' baselines.
+
+    No other area is measured or changed, nor is an uploaded shape that already has all its baselines.
+    """
+    area_jobs.merge_uploads(inputs, store)
+    applied = store.read(area_jobs.APPLIED_FEATURES)
+    uploaded = materialize(current_areas(inputs, store, applied))
+    due = uploaded.select("aoi_id", shape_hash())
+    if store.has(area_jobs.BASELINE_PROPERTIES):
+        complete = store.read(area_jobs.BASELINE_PROPERTIES).where(F.size("documents") == len(BASELINES))
+        due = materialize(due.join(complete, SHAPE, "anti"))
+    _refresh(inputs, store, BASELINES, region, due)
+
+    rain = RAIN_NORMALS.read(store).selectExpr("aoi_id", "'rain'", "month_no", "0", "tp_mean", "tp_std")
+    runs = FORECAST_NORMALS.read(store).selectExpr("aoi_id", "'forecast'", "init_month", "month_rank", "tp_mean", "tp_std")
+    ratios = FORECAST_RATIOS.read(store).selectExpr("aoi_id", "'ratio'", "0", "0", "ratio", "NULL")
+    key, values = ["baseline", "month_no", "month_rank"], ["amount", "spread"]
+    listed = applied.join(only_listed(shapes_with_listings(uploaded, region)), "aoi_id", "semi")
+    rows = rain.union(runs).union(ratios).toDF("aoi_id", *key, *values).join(listed, "aoi_id")
+    return rows.select("area_key", *key, uploads.outcome(), *values)

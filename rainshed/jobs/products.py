@@ -2,30 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.dates import Period
-from rainshed.jobs.areas import CAMPAIGN_AREAS_DONE, AreaChoice, current_areas, plan_campaign, set_areas_aside
-from rainshed.jobs.baselines import CELL_WEIGHTS, months_to_score, scorable_climate
-from rainshed.operators import events, imagery, spi
+from rainshed.jobs import baselines
+from rainshed.jobs.areas import (
+    BUCKET,
+    CAMPAIGN_AREAS_DONE,
+    AreaChoice,
+    bucketed,
+    current_areas,
+    plan_campaign,
+    set_areas_aside,
+    with_baselines,
+)
+from rainshed.operators import events, imagery, moisture, properties, spi
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, rain_obstacles
+from rainshed.operators.climate import AreaClimate
 from rainshed.operators.imagery import AreaImagery
 from rainshed.operators.predictors import PixelRule, Predictor
+from rainshed.operators.pruning import narrow_to
 from rainshed.operators.scenes import RADAR_SEARCH, VEGETATION_SEARCHES, Search
-from rainshed.operators.zones import cover_weights, reusing
+from rainshed.operators.zones import FORECAST_GRID, GRIDS, RAIN_GRID, cover_weights
 from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
-from rainshed.sources.store import Store, Table
-
-EVENTS = Table("events", key=("label", "aoi_id", "datetime", "scene_id"), partition_by=("label", "event_year"))
-ORPHAN_FORECASTS = Table("orphan_forecasts", key=("aoi_id", "init_date"))
+from rainshed.sources.store import Store, Table, Transaction
+
+_DAYS = ("first_day", "last_day")
+EVENTS = Table("events", key=("label", "aoi_id", "datetime", "scene_id"), partition_by=("label", "event_year", BUCKET))
+# A few days of rain look like a drought beside a whole month's normal, so they never stand in for their month.
+PART_MONTH_EVENTS = Table("part_month_events", key=("aoi_id", *_DAYS), partition_by=("event_year", BUCKET))
+ORPHAN_FORECASTS = Table("orphan_forecasts", key=("aoi_id", "init_date"), partition_by=(BUCKET,))
+PIXEL_MOISTURE = Table("pixel_moisture", key=("aoi_id",), partition_by=(BUCKET,))
 EVENT_FEED = Table("event_feed", partition_by=("label",), file_format="text")
 
 
+def _grids_for(outputs: Sequence[str]) -> Sequence[str]:
+    if unknown := sorted(set(outputs) - set(spi.OUTPUTS)):
+        raise ValueError(f"Unknown outputs {unknown}; choose from {list(spi.OUTPUTS)}.")
+    return GRIDS if set(outputs) - {spi.OBSERVED} else (RAIN_GRID,)
+
+
+def _store_scores(change: Transaction, table: Table, months: DataFrame, unasked: Sequence[str], *days: str) -> None:
+    """Replace the months' events, but keep the stored scores of the outputs that the run did not ask for."""
+
+    def records(rows: DataFrame) -> DataFrame:
+        return bucketed(events.as_records(events.with_rain_values(rows), *days))
+
+    scope = records(months)
+    if unasked:
+        stored = change.stored_near(table, scope).selectExpr("aoi_id", "datetime AS event_date", *days, "keyed_values")
+        earlier = events.stored_scores(F.col("keyed_values"))
+        months = months.join(stored, ["aoi_id", "event_date", *days], "left")
+        months = months.withColumns({column: earlier[column] for column in unasked})
+    change.upsert(table, records(months), scope)
+
+
+def _score_and_store(
+    change: Transaction, climate: AreaClimate, normals: Mapping[str, DataFrame], period: Period, outputs: Sequence[str]
+) -> DataFrame:
+    """Score the period against each grid's normals, store the events and orphan forecasts, and return the scores."""
+    forecasts = []
+    if FORECAST_GRID in normals:
+        forecasts = [climate.forecast_months().where(period.holds("init_date")), normals[FORECAST_GRID]]
+    scores = materialize(spi.score_window(climate.window_totals(period), normals[RAIN_GRID], *forecasts))
+    if forecasts:
+        runs = bucketed(scores.where("has_forecast").selectExpr("aoi_id", "event_date AS init_date", "has_rain"))
+        orphans = runs.where("NOT has_rain").drop("has_rain").withColumn("reason", spi.orphan_reason())
+        change.upsert(ORPHAN_FORECASTS, orphans, scope=runs)
+
+    unasked = [name for output, names in spi.COLUMNS_OF_OUTPUT.items() if output not in outputs for name in names]
+    first_day = F.greatest("event_date", F.lit(period.first))
+    last_day = F.least(F.last_day("event_date"), F.lit(period.last))
+    months = scores.where("has_rain").withColumns(
+        {"first_day": first_day, "last_day": last_day} | dict.fromkeys(unasked, F.lit(None).cast("double"))
+    )
+    is_whole = F.expr("first_day = event_date AND last_day = last_day(event_date)")
+    _store_scores(change, EVENTS, months.where(is_whole), unasked)
+    if period != period.whole_months():
+        _store_scores(change, PART_MONTH_EVENTS, months.where(~is_whole), unasked, *_DAYS)
+    return months
+
+
 def run_precipitation(
     inputs: Inputs,
     store: Store,
@@ -37,26 +99,46 @@ def run_precipitation(
 ) -> DataFrame:
     """Score the listed areas' months against the stored climatologies; store and return the events.
 
-    ``reuse_weights`` takes the cell weights from the store instead of measuring the shapes again.
+    A run replaces only the outputs that it asks for, and one for observed scores alone reads no forecasts. A month
+    that the period cuts is stored apart, under its own days. ``reuse_weights`` takes the stored cell weights of
+    the shapes that have not changed.
     """
-    if unknown := sorted(set(outputs) - set(spi.OUTPUTS)):
-        raise ValueError(f"Unknown outputs {unknown}; choose from {list(spi.OUTPUTS)}.")
-    weigh = reusing(store.read(CELL_WEIGHTS)) if reuse_weights else cover_weights
-    climate = scorable_climate(inputs, store, current_areas(inputs, store, area_ids), region, period, weigh)
-    runs = climate.listed.select(
-        "aoi_id",
-        F.lit(period.first).alias("first_date"),
-        F.lit(period.last).alias("last_date"),
-        F.lit(list(outputs)).cast("array<string>").alias("outputs"),
-    )
-    forecast_months = climate.forecast_months()
-    scores = materialize(spi.score_runs(runs.join(months_to_score(store, climate), "aoi_id")))
-    orphans = spi.orphan_forecasts(forecast_months, scores.withColumnRenamed("event_date", "month_start"), period)
+    grids = _grids_for(outputs)
+    weigh = baselines.stored_weights(store) if reuse_weights else cover_weights
+    areas = current_areas(inputs, store, area_ids)
+    climate = baselines.scorable_climate(inputs, store, areas, region, period, weigh, grids)
+    normals = {grid: baselines.NORMALS[grid].read(store) for grid in grids}
+    if area_ids is not None:
+        normals = {grid: narrow_to(rows, climate.listed.select("aoi_id")) for grid, rows in normals.items()}
     with store.transaction() as change:
-        change.upsert(EVENTS, events.as_records(events.with_rain_values(scores)))
-        change.upsert(ORPHAN_FORECASTS, orphans, scope=forecast_months.where(period.holds("init_date")))
-        set_areas_aside(change, "precipitation", rain_obstacles(climate.shapes))
-    return scores.select("aoi_id", "event_date", F.lit(events.RAIN_LABEL).alias("label"), *spi.SCORE_COLUMNS)
+        set_areas_aside(change, {"precipitation": rain_obstacles(climate.shapes)})
+        months = _score_and_store(change, climate, normals, period, outputs)
+    return months.select("aoi_id", "event_date", F.lit(events.RAIN_LABEL).alias("label"), *spi.SCORE_COLUMNS)
+
+
+def run_precipitation_from_properties(
+    inputs: Inputs,
+    store: Store,
+    area_ids: AreaChoice = None,
+    period: Period = spi.SCORED_PERIOD,
+    outputs: Sequence[str] = spi.OUTPUTS,
+    region: Region = SOUTHERN_AFRICA,
+) -> DataFrame:
+    """The rain job against the climatologies in the areas' own properties; it needs no grids before the period.
+
+    An entry that an area lacks is never computed. Areas whose climatologies are absent or unusable are
+    reported among the skipped areas of the job 'carried_normals'.
+    """
+    grids = _grids_for(outputs)
+    areas = with_baselines(store, current_areas(inputs, store, area_ids))
+    climate = baselines.climate_of(inputs, areas, region, period).reduce_grids(grids)
+    with store.transaction() as change:
+        carried = change.stage(properties.carried_normals(areas.join(climate.listed, "aoi_id", "semi")))
+        lacking = properties.carried_obstacles(carried, grids)
+        set_areas_aside(change, {"precipitation": rain_obstacles(climate.shapes), "carried_normals": lacking})
+        normals = {grid: carried.select("aoi_id", F.inline(grid)) for grid in grids}
+        months = _score_and_store(change, climate, normals, period, outputs)
+    return months.select("aoi_id", "event_date", "has_baseline", *spi.SCORE_COLUMNS)
 
 
 def run_campaign(
@@ -74,8 +156,8 @@ def run_campaign(
 def _publish_scene_events(store: Store, job: str, images: AreaImagery, rows: DataFrame, amount: str) -> DataFrame:
     rows = materialize(rows)
     with store.transaction() as change:
-        change.upsert(EVENTS, events.as_records(events.with_scene_values(rows, amount)))
-        set_areas_aside(change, job, images.obstacles())
+        change.upsert(EVENTS, bucketed(events.as_records(events.with_scene_values(rows, amount))))
+        set_areas_aside(change, {job: images.obstacles()})
     return rows
 
 
@@ -99,6 +181,18 @@ def run_soil_moisture(
     return _publish_scene_events(store, "soil_moisture", images, images.moisture_events(), "mean_value")
 
 
+def retrieve_soil_moisture(inputs: Inputs, store: Store, area_ids: AreaChoice = None, orbit: str = "each") -> DataFrame:
+    """Derive the areas' soil moisture per pixel from their whole radar history and store it; return the table.
+
+    A new pass can move a pixel's range, so an area's rows are replaced as a whole.
+    """
+    areas = current_areas(inputs, store, area_ids)
+    readings = moisture.retrieve_moisture(AreaImagery.for_backscatter(inputs, areas).patches(), orbit)
+    with store.transaction() as change:
+        change.upsert(PIXEL_MOISTURE, bucketed(readings), scope=bucketed(areas))
+    return store.read(PIXEL_MOISTURE).drop(BUCKET)
+
+
 def run_water(
     inputs: Inputs,
     store: Store,

@@ -14,6 +14,8 @@ from rainshed.session import materialize
 MAX_PASSES = 200
 # The search ends once no more than this share of areas would still change cluster.
 SETTLED_SHARE = 0.002
+# Clusters in which more than this share would still move after the last pass are refused.
+UNSETTLED_SHARE = 0.05
 # Centres are cut to this many decimals, so that summation order cannot change the clusters.
 CENTRE_DECIMALS = 12
 
@@ -53,18 +55,20 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
     wettest_month = F.array_position(profile, F.array_max(profile)) - 1
     before, rule = F.lit(-1), F.floor(wettest_month / 2).cast("int")
     centre = F.array(*(F.round(F.avg(profile[month]), CENTRE_DECIMALS) for month in range(12))).alias("centre")
-    for pass_no in range(1, MAX_PASSES + 1):
+    for pass_no in range(MAX_PASSES + 1):
         clusters = (
             evaluate_once(profiles, cluster_no=rule)
             .groupBy(cluster_no)
             .agg(centre, F.count("*").alias("n_areas"), F.count_if(cluster_no != before).alias("n_moved"))
             .collect()
         )
-        distances = _distances({cluster.cluster_no: cluster.centre for cluster in clusters})
         n_areas, n_moved = (sum(cluster[name] for cluster in clusters) for name in ("n_areas", "n_moved"))
-        if n_moved <= SETTLED_SHARE * n_areas or pass_no == MAX_PASSES:
+        if pass_no and (n_moved <= SETTLED_SHARE * n_areas or pass_no == MAX_PASSES):
             break
+        distances = _distances({cluster.cluster_no: cluster.centre for cluster in clusters})
         before, rule = rule, F.array_min(distances)["number"]
+    if n_moved > UNSETTLED_SHARE * n_areas:
+        raise RuntimeError(f"After {MAX_PASSES} passes, {n_moved} of {n_areas} areas are nearer to another cluster.")
     own = F.filter(distances, lambda cluster: cluster["number"] == cluster_no)[0]
-    assigned = evaluate_once(profiles, cluster_no=rule)
+    assigned = evaluate_once(profiles, cluster_no=before)
     return assigned.select("aoi_id", "annual_tp", cluster_no, own["distance"].alias("squared_distance"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import built_once, evaluate_once, first_met, is_true, let
 from rainshed.functions.geometry import EDGES_TYPE, Box, shapes_meet
-from rainshed.operators.shapes import measure, outline, parse_shapes, slab_holds, slabs, with_surface
+from rainshed.operators.shapes import measure, outline, parse_shapes, shape_hash, slab_holds, slabs, with_surface
 from rainshed.operators.skew import salted_join
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
@@ -77,7 +77,7 @@ def takes_rain() -> Column:
 def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
     """Every area's shape and ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
     listings = F.array(F.when(has_label(FARMLAND), FARMLAND), F.when(has_label(BASIN) & region.meets_shape(), BASIN))
-    return evaluate_once(parse_shapes(areas), listings=F.array_compact(listings))
+    return evaluate_once(parse_shapes(areas, shape_hash()), listings=F.array_compact(listings))
 
 
 def only_listed(shapes: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.functions.dates import Period
 from rainshed.operators import forecast, normals, rain, spi
 from rainshed.operators.areas import only_listed, shapes_with_listings
-from rainshed.operators.zones import FORECAST_GRID, RAIN_GRID, Weighing, Zones, cover_weights
+from rainshed.operators.zones import FORECAST_GRID, GRIDS, RAIN_GRID, Weighing, Zones, cover_weights
 from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
 
@@ -18,7 +19,7 @@ Derivation = Callable[[DataFrame], DataFrame]
 
 
 class AreaClimate:
-    """Reduces each grid at most once for the listed areas and derives every series from that.
+    """Weighs and reduces a grid on first use, once, for the listed areas, and derives every series from that.
 
     All work is done once per zone, and only the result is spread to the zone's areas.
     ``shapes`` come from ``shapes_with_listings``, by default for all areas and the default region.
@@ -36,18 +37,29 @@ class AreaClimate:
         self.inputs = inputs
         self.shapes = shapes_with_listings(inputs.read("areas")) if shapes is None else shapes
         self.listed = only_listed(self.shapes)
-        self.weights = materialize(weigh(self.listed, inputs.read("grid_cells")))
-        self._period = period
+        self._period, self._weigh = period, weigh
+        self._zones: dict[str, Zones] = {}
 
-    @cached_property
+    def zones(self, *grids: str) -> list[Zones]:
+        """The zones of some grids. Those that have not been asked for yet are weighed in one pass."""
+        if new := [grid for grid in grids if grid not in self._zones]:
+            cells = self.inputs.read("grid_cells").where(F.col("grid_name").isin(new))
+            self._zones |= Zones.by_grid(new, materialize(self._weigh(self.listed, cells)))
+        return [self._zones[grid] for grid in grids]
+
+    @property
     def rain_zones(self) -> Zones:
         """The zones of the observed grid."""
-        return Zones.on_grid(RAIN_GRID, self.weights)
+        return self.zones(RAIN_GRID)[0]
 
-    @cached_property
+    @property
     def forecast_zones(self) -> Zones:
         """The zones of the forecast grid."""
-        return Zones.on_grid(FORECAST_GRID, self.weights)
+        return self.zones(FORECAST_GRID)[0]
+
+    def weights(self, grids: Sequence[str] = GRIDS) -> DataFrame:
+        """The listed areas' weights on some grids."""
+        return reduce(DataFrame.union, (zones.weights for zones in self.zones(*grids)))
 
     def cell_stretches(self, **aggregates: Column) -> DataFrame:
         """The packed days of the areas' cells within the period."""
@@ -61,15 +73,21 @@ class AreaClimate:
         """Derive one result from the members' increments, in a single plan that keeps nothing for later use."""
         return self.forecast_zones.spread(derive(self._reduce_forecasts()))
 
-    def reduce_both_grids(self) -> AreaClimate:
-        """Make the rain and forecast series now and at the same time, rather than each on first use."""
-        side_by_side(self.inputs.spark, lambda: self._rain_months, lambda: self._run_months)
+    def reduce_grids(self, grids: Sequence[str] = GRIDS) -> AreaClimate:
+        """Make the grids' series now and at the same time, rather than each on first use."""
+        self.zones(*grids)
+        series = {RAIN_GRID: lambda: self._rain_months, FORECAST_GRID: lambda: self._run_months}
+        side_by_side(self.inputs.spark, *(series[grid] for grid in grids))
         return self
 
     def rain_months(self) -> DataFrame:
         """Each area's month rows."""
         return self.rain_zones.spread(self._rain_months)
 
+    def window_totals(self, period: Period) -> DataFrame:
+        """Monthly totals over the days of a period only."""
+        return self.rain_zones.spread(spi.window_totals(self._rain_months, period))
+
     def monthly_rain(self) -> DataFrame:
         """Monthly totals."""
         return self.rain_zones.spread(self._monthly_totals)
@@ -108,7 +126,7 @@ class AreaClimate:
     def _reduce_forecasts(self) -> DataFrame:
         zones = self.forecast_zones
         steps = forecast.cell_steps(zones.narrow(self.inputs.read("forecast_grid", self._period)))
-        return forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))
+        return forecast.member_increments(forecast.area_steps(zones.cover(steps)))
 
     @cached_property
     def _rain_months(self) -> DataFrame:

@@ -36,6 +36,14 @@ def with_rain_values(events: DataFrame) -> DataFrame:
     return events.withColumns({"label": F.lit(RAIN_LABEL), "keyed_values": keyed_values})
 
 
+def stored_scores(keyed_values: Column) -> dict[str, Column]:
+    """The scores in a rain event's keyed_values, by the name of their column."""
+    keys = f"{OBSERVED_KEY} double, {BLENDED_KEY} double, {FORECAST_KEY} map<string, double>"
+    values = F.from_json(keyed_values, keys)
+    leads = {column: values[FORECAST_KEY][str(lead_no)] for lead_no, column in LEADS.items()}
+    return {"observed": values[OBSERVED_KEY], "blended": values[BLENDED_KEY], **leads}
+
+
 def with_scene_values(events: DataFrame, amount: str) -> DataFrame:
     """Add the keyed_values of vegetation, soil and water events, whose value is in the column ``amount``."""
     constellation = _optional(events, "constellation", "string")
@@ -49,7 +57,7 @@ def with_scene_values(events: DataFrame, amount: str) -> DataFrame:
     return events.withColumn("keyed_values", choose(F.col("label"), documents))
 
 
-def as_records(events: DataFrame) -> DataFrame:
+def as_records(events: DataFrame, *carried: str) -> DataFrame:
     """Events with keyed_values in the event table's form. The scene keeps events of one day apart."""
     return events.select(
         F.array("label").alias("labels"),
@@ -59,6 +67,7 @@ def as_records(events: DataFrame) -> DataFrame:
         _optional(events, "scene_id", "bigint"),
         "label",
         F.year("event_date").alias("event_year"),
+        *carried,
     )
 
 

@@ -14,12 +14,14 @@ from rainshed.operators.areas import FARMLAND, assign_basins, has_label
 def stress_stages(panel: DataFrame, areas: DataFrame) -> DataFrame:
     """The stage of every farmland month in drought, from a monthly panel of the products.
 
-    A lack of rain alone is a 'watch'. It is a 'warning' once the soil is drier than in the same month
-    of the field's other years, and an 'alert' once the crops are less green than in those.
+    It is a 'warning' once the soil is drier than in the same month of the field's other years, and an
+    'alert' once the crops are less green than in those. It is a 'watch' if what was seen of the two shows
+    no harm, and 'unknown' if neither can be compared.
     """
     same_month = Window.partitionBy("aoi_id", F.month("month_start"))
     soil, crops = (value - mean_of_others(value, same_month) for value in (F.col("soil_moisture"), F.col("ndvi")))
     stages = {"alert": comparable(F.col("ndvi_anomaly")) < 0, "warning": comparable(F.col("soil_anomaly")) < 0}
+    stages["unknown"] = F.coalesce("ndvi_anomaly", "soil_anomaly").isNull()
     return (
         panel.join(areas.where(has_label(FARMLAND)), "aoi_id", "semi")
         .select("aoi_id", "month_start", "spi", soil.alias("soil_anomaly"), crops.alias("ndvi_anomaly"))

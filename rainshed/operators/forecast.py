@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, total
+from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, repeatable_sum, total
 from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
 
@@ -15,8 +15,6 @@ from rainshed.operators.rain import EARLY_DAYS
 MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"))
 AREA_RUN = ["aoi_id", "init_date"]
 MONTHS_PER_RUN = 7
-# Two weighted means of the same values can differ by this share, as cells are summed in any order.
-SUMMATION_ERROR = 1e-14
 
 
 def cell_steps(forecast_grid: DataFrame) -> DataFrame:
@@ -26,6 +24,11 @@ def cell_steps(forecast_grid: DataFrame) -> DataFrame:
     return MEMBERS.pack(grouped, F.pmod(member, MEMBERS.width), finite(F.col("tp")))
 
 
+def area_steps(covered: DataFrame) -> DataFrame:
+    """Average the steps of weighted cells per area. Equal totals give equal means, to the last bit."""
+    return MEMBERS.area_means(covered, repeatable_sum)
+
+
 def member_increments(cumulative: DataFrame) -> DataFrame:
     """From areas' packed cumulative totals, each member's rain since its previous stored step.
 
@@ -42,10 +45,7 @@ def member_increments(cumulative: DataFrame) -> DataFrame:
         stored = F.when(has_bit(reported, slot), F.coalesce(so_far, F.lit(math.nan)))
         return F.nanvl(so_far - or_zero(F.last(stored, ignorenulls=True).over(earlier_steps)), F.lit(None))
 
-    def bit_if_at_rest(slot: int, so_far: Column) -> Column:
-        return F.when(F.abs(growth[slot]) <= SUMMATION_ERROR * F.abs(so_far), 1 << slot).otherwise(0)
-
-    at_rest = sum(bit_if_at_rest(*member) for member in enumerate(MEMBERS.slots))
+    at_rest = sum(F.when(growth[slot] == 0, 1 << slot).otherwise(0) for slot in range(MEMBERS.width))
     steps = (
         cumulative.repartition(*AREA_RUN)
         .withColumn("growth", F.array(*(growth_of(*member) for member in enumerate(MEMBERS.slots))))

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import evaluate_once
-from rainshed.functions.documents import as_number, as_object, parse_strict
+from rainshed.functions import documents as doc
+from rainshed.functions.columns import evaluate_once, first_met
 from rainshed.functions.numbers import finite
+from rainshed.operators.forecast import MONTHS_PER_RUN
 
 # The properties that hold the rain climatology, the forecast climatology and their ratio.
 RAIN_PROPERTY, FORECAST_PROPERTY, RATIO_PROPERTY = BASELINE_PROPERTIES = ("CHIRPS_SPI", "SEAS_SPI", "seas2chirps")
@@ -19,8 +20,13 @@ _DEEPEST_DOCUMENT = 3
 
 
 def _members() -> Column:
-    """An area's properties as a map. Text that is no JSON object counts as empty."""
-    return F.coalesce(parse_strict(F.col("properties"), "map<string, variant>"), F.create_map())
+    """An area's properties as a map; null if the text is no JSON object."""
+    return doc.parse_strict(F.col("properties"), "map<string, variant>")
+
+
+def are_oversized() -> Column:
+    """Whether an area's properties are beyond what the parser reads."""
+    return _members().isNull() & doc.exceeds_limits(F.col("properties"))
 
 
 def _map_of(values: Mapping[str, Column]) -> Column:
@@ -30,9 +36,10 @@ def _map_of(values: Mapping[str, Column]) -> Column:
 
 
 def _collect_map(key: Column, value: Column) -> Column:
-    """Aggregate: a map of the values that are not null, or null if there are none."""
-    entries = F.collect_list(F.when(value.isNotNull(), F.struct(key.cast("string"), value)))
-    return F.when(F.size(entries) > 0, F.map_from_entries(entries))
+    """Aggregate: a map of the values that are not null, in order of their keys, or null if there are none."""
+    entries = F.collect_list(F.when(value.isNotNull(), F.struct(key.alias("key"), value)))
+    in_order = F.array_sort(entries, lambda one, other: (one["key"] - other["key"]).cast("int"))
+    return F.when(F.size(entries) > 0, F.map_from_entries(in_order))
 
 
 def _by_statistic(statistics: Sequence[str], key: Column) -> Column:
@@ -41,7 +48,7 @@ def _by_statistic(statistics: Sequence[str], key: Column) -> Column:
 
 def rain_documents(normals: DataFrame) -> DataFrame:
     """Per area, its at most twelve climatology rows as a ``document``: statistic, then month."""
-    document = F.to_variant_object(_by_statistic(RAIN_STATISTICS, F.col("month_no")))
+    document = F.to_json(_by_statistic(RAIN_STATISTICS, F.col("month_no")))
     return normals.groupBy("aoi_id").agg(document.alias("document"))
 
 
@@ -52,27 +59,74 @@ def forecast_documents(normals: DataFrame) -> DataFrame:
         .groupBy("aoi_id", "init_month")
         .agg(_by_statistic(FORECAST_STATISTICS, F.col("month_rank").cast("double")).alias("statistics"))
         .groupBy("aoi_id")
-        .agg(F.to_variant_object(_collect_map(F.col("init_month"), F.col("statistics"))).alias("document"))
+        .agg(F.to_json(_collect_map(F.col("init_month"), F.col("statistics"))).alias("document"))
     )
 
 
 def ratio_documents(ratios: DataFrame) -> DataFrame:
     """Per area, its ratio as a ``document`` that is a bare number."""
-    return ratios.select("aoi_id", finite(F.col("ratio")).cast("variant").alias("document"))
+    return ratios.select("aoi_id", finite(F.col("ratio")).cast("string").alias("document"))
 
 
-def replace_properties(areas: DataFrame, processed: DataFrame, documents: Mapping[str, DataFrame]) -> DataFrame:
-    """Set the named properties of the processed areas and keep everything else.
-
-    A processed area without a document loses the property, so stale content never survives.
-    """
-    merged = areas.join(processed.select("aoi_id", F.lit(True).alias("is_processed")), "aoi_id", "left")
+def document_maps(processed: DataFrame, documents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each processed area its ``documents``: JSON text by property name, null where it has none."""
+    merged = processed
     for name, per_area in documents.items():
         merged = merged.join(per_area.withColumnRenamed("document", name), "aoi_id", "left")
-    others = F.map_filter(_members(), lambda name, _: ~name.isin(list(documents)))
-    replaced = F.to_json(F.map_concat(others, _map_of({name: F.col(name) for name in documents})))
-    properties = F.when(F.col("is_processed"), replaced).otherwise(F.col("properties"))
-    return merged.withColumn("properties", properties).select(*areas.columns)
+    by_name = F.map_from_arrays(F.lit(list(documents)), F.array(*documents))
+    return merged.select(*processed.columns, by_name.alias("documents"))
+
+
+def with_documents(areas: DataFrame) -> DataFrame:
+    """Put each area's ``documents``, if it has any, into its properties. Other members keep their very text.
+
+    A null document removes its property, so stale content never survives. Properties that are no JSON object
+    count as empty, and oversized ones are left alone.
+    """
+    documents, sent = F.col("documents"), F.col("properties")
+    members = F.coalesce(doc.parse_verbatim(sent, "map<string, variant>"), "members")
+    others = doc.verbatim_text(F.map_filter(members, lambda name, _: ~F.map_contains_key(documents, name)))
+    kept = F.when(F.isnotnull("members"), F.regexp_replace(others, r"^\{|\}\z", ""))
+    added = F.transform(F.map_entries(documents), lambda one: F.concat(F.lit('"'), one.key, F.lit('":'), one.value))
+    merged = F.concat(F.lit("{"), F.array_join(F.array_remove(F.array_prepend(added, kept), ""), ","), F.lit("}"))
+    stays = documents.isNull() | (F.isnull("members") & doc.exceeds_limits(sent))
+    parsed = evaluate_once(areas, members=F.when(documents.isNotNull(), _members()))
+    return parsed.withColumn("properties", F.when(stays, sent).otherwise(merged)).drop("documents", "members")
+
+
+def carried_normals(areas: DataFrame) -> DataFrame:
+    """Per area, the climatologies in its properties as the lists ``rain`` and ``forecast``; null without the property.
+
+    An entry that is absent or no JSON number gives a null tp_mean or tp_std.
+    """
+    months, ranks = F.sequence(F.lit(1), F.lit(12)), F.sequence(F.lit(1), F.lit(MONTHS_PER_RUN))
+    observed, forecast = (F.col("sent")[name] for name in (RAIN_PROPERTY, FORECAST_PROPERTY))
+
+    def entry(document: Column, path: str, **keys: Column) -> Column:
+        paths = {name: F.format_string(path.format(name), *keys.values()) for name in ("mean", "std")}
+        found = {name: doc.as_number(F.try_variant_get(document, path, "variant")) for name, path in paths.items()}
+        fields = keys | {f"tp_{name}": finite(number) for name, number in found.items()}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def of_runs(month: Column) -> Column:
+        return F.transform(ranks, lambda rank: entry(forecast, '$["%d"].{}["%d.0"]', init_month=month, month_rank=rank))
+
+    rain = F.transform(months, lambda month: entry(observed, '$.{}["%d"]', month_no=month))
+    sent = doc.parse_strict(F.col("properties"), doc.object_with(RAIN_PROPERTY, FORECAST_PROPERTY))
+    return evaluate_once(areas, sent=sent).select(
+        "aoi_id",
+        F.when(observed.isNotNull(), rain).alias("rain"),
+        F.when(forecast.isNotNull(), F.flatten(F.transform(months, of_runs))).alias("forecast"),
+    )
+
+
+def carried_obstacles(carried: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Per area, the first of the needed lists that is absent or has no whole entry, as the ``reason``; or null."""
+    faults = {}
+    for name in needed:
+        faults[f"{name}_absent"] = F.isnull(name)
+        faults[f"{name}_unusable"] = ~F.exists(name, lambda entry: (entry.tp_mean + entry.tp_std).isNotNull())
+    return carried.select("aoi_id", first_met(faults).alias("reason"))
 
 
 def flatten_properties(areas: DataFrame) -> DataFrame:
@@ -81,10 +135,10 @@ def flatten_properties(areas: DataFrame) -> DataFrame:
     entries = evaluate_once(areas, members=_members()).select("aoi_id", F.explode("members").alias("property", "value"))
     keys = [f"key_{depth}" for depth in range(_DEEPEST_DOCUMENT)]
     for key in keys:
-        inner = F.explode_outer(F.when(is_baseline, as_object(value))).alias(key, "inner")
+        inner = F.explode_outer(F.when(is_baseline, doc.as_object(value))).alias(key, "inner")
         entries = entries.select("*", inner).withColumn("value", F.coalesce("inner", value)).drop("inner")
     return (
-        evaluate_once(entries, amount=F.when(is_baseline, as_number(value)))
+        evaluate_once(entries, amount=F.when(is_baseline, doc.as_number(value)))
         .where(~is_baseline | F.isnotnull("amount"))
         .select("aoi_id", "property", F.concat_ws("/", *keys).alias("entry_path"), "amount")
     )

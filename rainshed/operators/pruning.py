@@ -11,12 +11,31 @@ from rainshed.functions.columns import all_of
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+class Keys:
+    """Wanted keys, measured once. Their range reaches the Parquet scan, which passes over row groups outside it."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        n_keys, *ranges = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+        self._keys = keys
+        self._in_range = all_of(F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges))
+        self.are_few = n_keys <= MAX_BROADCAST_KEYS
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Skip unwanted rows as far as that takes no shuffle.
+
+        This is only for rows that built-in expressions shrink at the scan, and that are then joined to the keys.
+        """
+        near = rows.where(self._in_range)
+        return near.join(F.broadcast(self._keys), self._keys.columns, "semi") if self.are_few else near
+
+    def select(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """Exactly the wanted rows. If they must be shuffled for that, the ``parts`` of a large key go their own ways."""
+        near, key = self.narrow(rows), [*self._keys.columns, *parts]
+        if self.are_few:
+            return near
+        return near.join(near.select(*key).distinct().join(self._keys, self._keys.columns, "semi"), key, "semi")
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Skip rows that have none of the keys, as far as that takes no shuffle; a later join does the rest.
-
-    The keys' range reaches the Parquet scan, which passes over the row groups outside it. The keys
-    themselves are only used if they are few enough to broadcast.
-    """
-    n_keys, *ranges = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-    near = rows.where(all_of(F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges)))
-    return near.join(F.broadcast(keys), keys.columns, "semi") if n_keys <= MAX_BROADCAST_KEYS else near
+    """``Keys.narrow`` for keys that are used once."""
+    return Keys(keys).narrow(rows)

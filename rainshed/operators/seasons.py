@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.columns import first_met
 from rainshed.functions.numbers import comparable
 from rainshed.operators.rain import monthly_totals, reported_days
 
@@ -18,28 +19,28 @@ def _by_rain_year(rain_months: DataFrame) -> DataFrame:
     month_no, year = F.month("month_start"), Window.partitionBy(*_AREA_YEAR)
     usual = F.avg(F.when(F.col("n_days") > 0, F.col("tp"))).over(Window.partitionBy("aoi_id", month_no))
     dryness = F.when(F.col("usual").isNotNull(), F.struct("usual", month_no))
-    driest = F.min_by(month_no, dryness).over(Window.partitionBy("aoi_id"))
+    driest = F.coalesce(F.min_by(month_no, dryness).over(Window.partitionBy("aoi_id")), F.lit(1))
     return (
         monthly_totals(rain_months, "aoi_id", "daily", "reported")
         .repartition("aoi_id")
         .withColumn("usual", comparable(usual))
         .withColumn("year_start", F.add_months("month_start", -F.pmod(month_no - driest, 12)))
         .withColumns({"year_tp": F.sum("tp").over(year), "year_days": F.sum("n_days").over(year)})
-        .where(F.col("year_days") >= MIN_DAYS_PER_YEAR)
         .drop("tp")
     )
 
 
-def rainy_seasons(rain_months: DataFrame) -> DataFrame:
+def rainy_seasons(rain_months: DataFrame, min_days: int = MIN_DAYS_PER_YEAR) -> DataFrame:
     """Per area and year, the stretch of days with the largest surplus over the year's mean daily rain.
 
     This is the accumulated anomaly of Liebmann and Marengo (2001), which needs no threshold and so
-    suits wet and dry climates alike. A year without any surplus has no season. The only shuffle
-    moves month rows, and the calendar bounds the size of a window.
+    suits wet and dry climates alike. Every year with a reported day has a row, with its observed ``n_days``
+    and a ``status``: 'no_data', 'no_season' if it has no surplus, 'partial' if the season was found in
+    fewer than ``min_days`` days, or 'ok'. The only shuffle moves month rows, and the calendar bounds a window.
     """
     so_far = Window.partitionBy(*_AREA_YEAR).orderBy("obs_date")
     tp, rain, surplus = F.col("tp"), F.col("rain"), F.col("surplus")
-    anomaly = tp - F.col("year_tp") / F.col("year_days")
+    anomaly = tp - F.try_divide("year_tp", "year_days")
     eve = F.struct(comparable(surplus - anomaly).alias("surplus"), "obs_date", (rain - tp).alias("rain"))
     season_to_date = F.struct(
         comparable(F.col("onset.surplus") - surplus).alias("shortfall"),
@@ -48,13 +49,19 @@ def rainy_seasons(rain_months: DataFrame) -> DataFrame:
         (rain - F.col("onset.rain")).alias("season_tp"),
     )
     length = (F.datediff("season.end_date", "season.onset_date") + 1).alias("length_days")
+    n_days, season = F.col("n_days"), F.col("season")
+    status = first_met({"no_data": n_days == 0, "no_season": season.isNull(), "partial": n_days < min_days}, "ok")
+    figures = "season.onset_date", "season.end_date", length, "season.season_tp", "year_tp"
     return (
         reported_days(_by_rain_year(rain_months))
-        .where(tp.isNotNull())
         .withColumns({"rain": F.sum(tp).over(so_far), "surplus": F.sum(anomaly).over(so_far)})
-        .withColumn("onset", F.min(eve).over(so_far))
+        .withColumn("onset", F.min(F.when(tp.isNotNull(), eve)).over(so_far))
         .groupBy(*_AREA_YEAR)
-        .agg(F.min(season_to_date).alias("season"), F.max("year_tp").alias("year_tp"))
-        .where("season.shortfall < 0")
-        .select(*_AREA_YEAR, "season.onset_date", "season.end_date", length, "season.season_tp", "year_tp")
+        .agg(
+            F.min(F.when(tp.isNotNull(), season_to_date)).alias("season"),
+            F.sum(tp).alias("year_tp"),
+            F.count(tp).alias("n_days"),
+        )
+        .withColumn("season", F.when(season["shortfall"] < 0, season))
+        .select(*_AREA_YEAR, *figures, n_days, status.alias("status"))
     )

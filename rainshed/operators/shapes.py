@@ -11,6 +11,7 @@ from rainshed.functions.documents import as_string, object_with, parse_strict
 from rainshed.functions.geometry import Box
 from rainshed.operators.skew import over_all_tasks
 
+SHAPE = ["aoi_id", "shape_hash"]
 MIN_RING_POINTS = 4
 # GeoJSON types by how deeply their numbers are nested.
 FORMS = {1: "Point", 3: "Polygon", 4: "MultiPolygon"}
@@ -47,7 +48,12 @@ def with_coordinates(frame: DataFrame, coordinates: Column) -> DataFrame:
     return checked.withColumn("form", form).drop("numbers", "depth")
 
 
-def parse_shapes(areas: DataFrame) -> DataFrame:
+def shape_hash() -> Column:
+    """A fingerprint of an area's geometry. What is measured for a shape is stored with it, and holds only for it."""
+    return F.xxhash64("geometry").alias("shape_hash")
+
+
+def parse_shapes(areas: DataFrame, *carried: Column) -> DataFrame:
     """One row per area: aoi_id, labels, kind (polygon, point or unusable), box and polygons."""
     parsed = evaluate_once(areas, document=parse_strict(F.col("geometry"), object_with("type", "coordinates")))
     form, is_usable = F.col("form"), F.col("kind") != "unusable"
@@ -57,7 +63,8 @@ def parse_shapes(areas: DataFrame) -> DataFrame:
         kind=F.when(form == as_string(F.col("document.type")), kind).otherwise("unusable"),
         box=F.when(is_usable, geometry.bounding_box(F.col("polygons"))),
     )
-    return shapes.select("aoi_id", "labels", "kind", "box", F.when(is_usable, F.col("polygons")).alias("polygons"))
+    polygons = F.when(is_usable, F.col("polygons")).alias("polygons")
+    return shapes.select("aoi_id", "labels", "kind", "box", polygons, *carried)
 
 
 @built_once

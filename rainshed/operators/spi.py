@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.dates import Period, month_index
-from rainshed.functions.numbers import bit, clamp
+from rainshed.functions.numbers import bit, clamp, or_zero
 from rainshed.functions.scores import blend, early_month_score, guarded, raw_score, score_status
 from rainshed.operators.forecast import AREA_RUN, MONTHS_PER_RUN
 from rainshed.operators.normals import (
@@ -25,6 +26,7 @@ SCORED_PERIOD = Period.years(1993, 2020)
 OBSERVED, BLENDED, FORECAST = OUTPUTS = ("back-cast", "month-offset", "forecast")
 LEADS = {lead_no: f"lead_{lead_no}" for lead_no in range(1, MONTHS_PER_RUN)}
 SCORE_COLUMNS = ["observed", "blended", *LEADS.values()]
+COLUMNS_OF_OUTPUT = {OBSERVED: ["observed"], BLENDED: ["blended"], FORECAST: list(LEADS.values())}
 
 
 def _own_score() -> Column:
@@ -104,12 +106,18 @@ def blended_scores(
     )
 
 
-def _outlooks(rain_months: DataFrame, forecast_months: DataFrame, forecast_normals: DataFrame) -> DataFrame:
-    """One row per area and forecast, dated at its start: the six lead scores and what a blend needs."""
+def _at_rank(month_rank: int, column: str) -> Column:
+    return F.max(F.when(F.col("month_rank") == month_rank, F.col(column)))
+
 
-    def at_rank(month_rank: int, column: str) -> Column:
-        return F.max(F.when(F.col("month_rank") == month_rank, F.col(column)))
+def _outlook_columns() -> list[Column]:
+    """Aggregates over a run's scored months: what a blend needs of the first, and the six lead scores."""
+    leads = (_at_rank(lead_no + 1, "spi").alias(name) for lead_no, name in LEADS.items())
+    return [_at_rank(1, "tp").alias("forecast_tp"), _at_rank(1, "score").alias("forecast_score"), *leads]
 
+
+def _outlooks(rain_months: DataFrame, forecast_months: DataFrame, forecast_normals: DataFrame) -> DataFrame:
+    """One row per area and forecast, dated at its start: the six lead scores and what a blend needs."""
     early = rain_months.select(
         "aoi_id", F.col("month_start").alias("current_month"), F.slice("daily", 1, EARLY_DAYS).alias("early_daily")
     )
@@ -117,12 +125,7 @@ def _outlooks(rain_months: DataFrame, forecast_months: DataFrame, forecast_norma
         _with_score(with_forecast_normals(forecast_months, forecast_normals))
         .withColumn("spi", guarded(F.col("score"), F.col("tp")))
         .groupBy("aoi_id", F.col("init_date").alias("month_start"))
-        .agg(
-            F.min("valid_month").alias("current_month"),
-            at_rank(1, "tp").alias("forecast_tp"),
-            at_rank(1, "score").alias("forecast_score"),
-            *(at_rank(lead_no + 1, "spi").alias(name) for lead_no, name in LEADS.items()),
-        )
+        .agg(F.min("valid_month").alias("current_month"), *_outlook_columns())
         .join(early, ["aoi_id", "current_month"], "left")
     )
 
@@ -173,12 +176,71 @@ def score_runs(run_months: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def window_totals(rain_months: DataFrame, period: Period) -> DataFrame:
+    """Month rows as their two totals, tp and first12_tp, over the days within one period."""
+    window = {"first_date": F.lit(period.first), "last_date": F.lit(period.last)}
+    own_days = {"current_month": F.col("month_start"), "early_daily": F.col("daily")}
+    return _cut_to_windows(rain_months.withColumns(window | own_days)).select(*AREA_MONTH, "tp", "first12_tp")
+
+
+def score_window(
+    totals: DataFrame,
+    rain_normals: DataFrame,
+    forecast_months: DataFrame | None = None,
+    forecast_normals: DataFrame | None = None,
+) -> DataFrame:
+    """All scores per area and ``event_date``, on which an observed month (``has_rain``) or a forecast starts.
+
+    An observed month counts as rank 0 of a run. The inputs, all scalars, are then one list that is shuffled once
+    by area, and each lookup is a window within it. The calendar bounds an area's rows.
+    """
+    dated = "aoi_id", "event_date", "month(event_date) AS month_no", "month_rank", "valid_month", "tp"
+    observed = totals.selectExpr("*", "month_start AS event_date", "0 AS month_rank", "month_start AS valid_month")
+    parts = [
+        observed.selectExpr(*dated, "first12_tp"),
+        rain_normals.selectExpr("aoi_id", "month_no", "0 AS month_rank", "tp_mean", "tp_std"),
+    ]
+    if forecast_months is not None:
+        parts.append(forecast_months.withColumnRenamed("init_date", "event_date").selectExpr(*dated))
+        parts.append(forecast_normals.selectExpr("aoi_id", "init_month AS month_no", "month_rank", "tp_mean", "tp_std"))
+    peers, month = Window.partitionBy("aoi_id", "month_no", "month_rank"), Window.partitionBy("aoi_id", "valid_month")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .repartition("aoi_id")
+        .withColumns({name: F.max(name).over(peers) for name in ("tp_mean", "tp_std")})
+        .where("event_date IS NOT NULL")
+        .withColumns({"first12_tp": or_zero(F.max("first12_tp").over(month)), "score": _own_score()})
+        .withColumn("spi", guarded(F.col("score"), F.col("tp")))
+        .groupBy("aoi_id", "event_date")
+        .agg(
+            *(_at_rank(0, name).alias(name) for name in ("tp", "spi", "tp_mean", "tp_std")),
+            _at_rank(1, "first12_tp").alias("first12_tp"),
+            *_outlook_columns(),
+        )
+        .withColumn("mixed_score", _blended_score())
+        .select(
+            "aoi_id",
+            "event_date",
+            F.isnotnull("tp").alias("has_rain"),
+            F.isnotnull("forecast_tp").alias("has_forecast"),
+            (F.isnotnull("tp_mean") & F.isnotnull("tp_std")).alias("has_baseline"),
+            F.col("spi").alias("observed"),
+            F.when(F.isnotnull("forecast_tp"), guarded(F.col("mixed_score"), F.col("forecast_tp"))).alias("blended"),
+            *LEADS.values(),
+        )
+    )
+
+
+def orphan_reason() -> Column:
+    """Why no event holds the forecast that starts on ``init_date``."""
+    return F.when(F.day("init_date") == 1, "no_rain").otherwise("mid_month")
+
+
 def orphan_forecasts(forecast_months: DataFrame, event_months: DataFrame, period: Period) -> DataFrame:
     """The runs of the period, per area, whose start date is none of that area's event months, and the ``reason``."""
     events = event_months.select("aoi_id", F.col("month_start").alias("init_date"))
     runs = forecast_months.where((F.col("month_rank") == 1) & period.holds("init_date")).select(*AREA_RUN)
-    reason = F.when(F.day("init_date") == 1, "no_rain").otherwise("mid_month")
-    return runs.join(events, AREA_RUN, "anti").withColumn("reason", reason)
+    return runs.join(events, AREA_RUN, "anti").withColumn("reason", orphan_reason())
 
 
 def run_report(

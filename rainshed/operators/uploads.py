@@ -10,6 +10,7 @@ from rainshed.functions.columns import evaluate_once, first_met, first_unmet
 from rainshed.functions.geometry import bounding_box
 from rainshed.functions.numbers import or_zero
 from rainshed.operators.shapes import with_coordinates
+from rainshed.operators.skew import salted_left_join
 
 # Of several features for one area, the last in this order wins.
 _PRECEDENCE = ["received_at", "upload_id", "feature_no"]
@@ -29,18 +30,22 @@ def _elements(area_uploads: DataFrame) -> DataFrame:
         document=doc.parse_strict(F.col("body"), "struct<type: variant, features: array<variant>>"),
         features=F.when(_has_type(document, "FeatureCollection"), document["features"]),
     )
-    return collections.select(
+    verbatim = doc.parse_verbatim(F.col("body"), "struct<features: array<variant>>")["features"]
+    pairs = F.arrays_zip(features.alias("feature"), F.coalesce(verbatim, features).alias("verbatim"))
+    elements = collections.select(
         "upload_id",
         "received_at",
         features.isNotNull().alias("is_collection"),
         F.when(features.isNull(), F.col("body")).alias("bad_body"),
-        F.posexplode_outer(features).alias("position", "feature"),
-    ).withColumn("feature_no", or_zero(F.col("position") + 1))
+        F.posexplode_outer(pairs).alias("position", "pair"),
+    )
+    return elements.select("*", "pair.*", or_zero(F.col("position") + 1).alias("feature_no"))
 
 
 def _first_fault(sent: Column) -> Column:
     corners = doc.as_array(sent["bbox"])
     required = {
+        doc.OVERSIZED: F.isnull("bad_body") | ~doc.exceeds_limits(F.col("bad_body")),
         "collection": F.col("is_collection"),
         "type": _has_type(sent, "Feature"),
         "geometry": F.isnotnull("form") & doc.as_string(doc.member(sent["geometry"], "type")).isNotNull(),
@@ -69,12 +74,16 @@ def check_uploads(area_uploads: DataFrame) -> DataFrame:
         id_text=F.coalesce(doc.as_string(sent["id"]), doc.as_integer_text(sent["id"])),
         reason=F.when(~is_empty_collection, _first_fault(sent)),
     )
+
+    def as_sent(name: str) -> Column:
+        return F.coalesce(doc.verbatim_text(doc.member(F.col("verbatim"), name)), F.to_json(sent[name]))
+
     content = {
         "feature_id": F.col("id_text"),
         "box": bounding_box(F.col("polygons")),
         "labels": doc.as_strings(sent["labels"]),
-        "geometry": F.to_json(sent["geometry"]),
-        "properties": F.when(~doc.is_unset(sent["properties"]), F.to_json(sent["properties"])),
+        "geometry": as_sent("geometry"),
+        "properties": F.when(~doc.is_unset(sent["properties"]), as_sent("properties")),
     }
     return checked.select(
         "upload_id",
@@ -82,14 +91,14 @@ def check_uploads(area_uploads: DataFrame) -> DataFrame:
         "feature_no",
         "reason",
         *(F.when(is_valid, value).alias(name) for name, value in content.items()),
-        F.when(~is_valid, F.coalesce(F.to_json("feature"), "bad_body")).alias("rejected_text"),
+        F.when(~is_valid, F.coalesce(doc.verbatim_text(F.col("verbatim")), "bad_body")).alias("rejected_text"),
     )
 
 
 def collection_bounds(checked: DataFrame) -> DataFrame:
     """Per good collection: its size, its first feature's id and the box around its valid features."""
     return (
-        checked.where("reason IS DISTINCT FROM 'collection'")
+        checked.where("feature_no > 0 OR reason IS NULL")
         .groupBy("upload_id")
         .agg(
             F.max("feature_no").alias("n_features"),
@@ -108,8 +117,7 @@ def match_features(checked: DataFrame, areas: DataFrame) -> DataFrame:
     known = areas.select("aoi_id", F.col("aoi_id").cast("string").alias("feature_id"))
     is_unknown = F.isnotnull("feature_id") & F.isnull("aoi_id")
     return (
-        checked.where("reason IS NOT NULL")
-        .join(known, "feature_id", "left")
+        salted_left_join(checked.where("reason IS NOT NULL"), known, "feature_id", row_id="upload_id")
         .withColumn("reason", F.when(is_unknown, "unknown_id").otherwise(F.col("reason")))
         .withColumn("area_key", F.coalesce("feature_id", F.concat_ws(":", "upload_id", "feature_no")))
     )
@@ -129,20 +137,32 @@ def winning_features(matched: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def outcome() -> Column:
+    """Whether the feature with an ``area_key``, if there is one, 'updated' or 'inserted' its area; else 'kept'."""
+    area_key = F.col("area_key")
+    outcomes = {"kept": area_key.isNull(), "updated": area_key == F.col("aoi_id").cast("string")}
+    return first_met(outcomes, otherwise="inserted").alias("outcome")
+
+
 def apply_features(areas: DataFrame, winners: DataFrame) -> DataFrame:
-    """The area table with the winners' fields in place. Drainage links are kept."""
-    links = areas.select("aoi_id", "drains_to")
-    changed = winners.select("aoi_id", *AREA_FIELDS).join(links, "aoi_id", "left")
-    return areas.join(winners, "aoi_id", "anti").unionByName(changed)
+    """The area table with the winners' fields in place. Drainage links are kept.
+
+    An update ends with its area, and an inserted area gives way once the table holds its id.
+    """
+    is_update = outcome() == "updated"
+    updates, inserts = (winners.where(kind).select("aoi_id", *AREA_FIELDS) for kind in (is_update, ~is_update))
+    return (
+        areas.join(updates, "aoi_id", "anti")
+        .unionByName(updates.join(areas.select("aoi_id", "drains_to"), "aoi_id"))
+        .unionByName(inserts.join(areas, "aoi_id", "anti"), allowMissingColumns=True)
+    )
 
 
 def merge_report(areas: DataFrame, applied: DataFrame) -> DataFrame:
     """Per merged area: whether it was kept, updated or inserted, by which feature, and its labels and name."""
-    own_key, area_key = F.col("aoi_id").cast("string"), F.col("area_key")
-    outcome = first_met({"kept": area_key.isNull(), "updated": area_key == own_key}, otherwise="inserted")
-    return areas.join(applied, "aoi_id", "left").select(
-        F.coalesce(area_key, own_key).alias("area_key"),
-        outcome.alias("outcome"),
+    return areas.join(applied.drop(*AREA_FIELDS), "aoi_id", "left").select(
+        F.coalesce("area_key", F.col("aoi_id").cast("string")).alias("area_key"),
+        outcome(),
         "upload_id",
         "feature_no",
         F.array_size("labels").alias("n_labels"),

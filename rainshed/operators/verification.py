@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.numbers import comparable, correlation
+from rainshed.functions.numbers import NOISE, comparable, correlation, mean_of_others
+from rainshed.operators.forecast import dry_odds
 
 ODDS_CLASSES = 5
 
@@ -31,20 +32,36 @@ def skill(forecast: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def reliability(odds: DataFrame, observed: DataFrame) -> DataFrame:
+def held_out_odds(member_totals: DataFrame) -> DataFrame:
+    """The odds of a dry month, where normal is the mean of like runs in all other years, so no run sets its own bar."""
+    like_runs = ["aoi_id", F.month("init_date"), "month_rank"]
+    all_years, own_year = Window.partitionBy(*like_runs), Window.partitionBy(*like_runs, F.year("init_date"))
+    rain, n_runs = (figure.over(all_years) - figure.over(own_year) for figure in (F.sum("tp"), F.count("tp")))
+    return dry_odds(member_totals.withColumn("tp_mean", F.try_divide(rain, n_runs)))
+
+
+def held_out_outcomes(monthly: DataFrame) -> DataFrame:
+    """Whether each observed ``valid_month`` was drier than that month's mean in all of its area's other years."""
+    usual = mean_of_others(F.col("tp"), Window.partitionBy("aoi_id", F.month("month_start")))
+    was_dry = (usual - F.col("tp") > NOISE).cast("double").alias("was_dry")
+    return monthly.where("n_days > 0").select("aoi_id", F.col("month_start").alias("valid_month"), was_dry)
+
+
+def reliability(odds: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per month rank and class of dry odds, how often the month then really was drier than normal.
 
     Odds can be taken at their word where ``dry_share`` is close to ``mean_odds``.
     """
-    dry_odds, was_dry = F.col("dry_odds"), (comparable(F.col("outcome")) < 0).cast("double")
-    odds_class = F.least(comparable(dry_odds * ODDS_CLASSES).cast("int"), F.lit(ODDS_CLASSES - 1))
+    stated, was_dry = F.col("dry_odds"), F.col("was_dry")
+    odds_class = F.least(comparable(stated * ODDS_CLASSES).cast("int"), F.lit(ODDS_CLASSES - 1))
     return (
-        _with_outcome(odds.where(dry_odds.isNotNull()), observed)
+        odds.join(outcomes, ["aoi_id", "valid_month"])
+        .where(stated.isNotNull() & was_dry.isNotNull())
         .groupBy("month_rank", (odds_class * (100 // ODDS_CLASSES)).alias("from_percent"))
         .agg(
             F.count("*").alias("n_forecasts"),
-            F.avg(dry_odds).alias("mean_odds"),
+            F.avg(stated).alias("mean_odds"),
             F.avg(was_dry).alias("dry_share"),
-            F.avg((dry_odds - was_dry) ** 2).alias("brier_score"),
+            F.avg((stated - was_dry) ** 2).alias("brier_score"),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import choose
 from rainshed.functions.geometry import Box, Edge
-from rainshed.functions.numbers import NOISE, clamp
+from rainshed.functions.numbers import NOISE, clamp, on_binary_grid
 from rainshed.operators.pruning import narrow_to
 from rainshed.operators.shapes import slab_holds, slabs, with_edges
 from rainshed.operators.skew import Salting, over_all_tasks
 from rainshed.operators.spatial import join_boxes
 from rainshed.session import materialize
 
-RAIN_GRID = "rain"
-FORECAST_GRID = "forecast"
+RAIN_GRID, FORECAST_GRID = GRIDS = ("rain", "forecast")
 # The side of a cell in degrees.
 CELL_SIDES = {RAIN_GRID: 0.05, FORECAST_GRID: 0.25}
 CELL_TILE_DEGREES = 0.5
@@ -95,29 +94,42 @@ class Zones:
     The areas on a crowded cell are salted, so neither the cell nor a zone becomes one task's burden.
     """
 
+    weights: DataFrame
     cells: DataFrame
     members: DataFrame
     salting: Salting
 
     @classmethod
-    def on_grid(cls, grid_name: str, weights: DataFrame) -> Zones:
-        """The zones that weights make on one grid."""
-        weights = weights.where(weights["grid_name"] == grid_name).select("aoi_id", "cell_id", "weight")
+    def by_grid(cls, grid_names: Sequence[str], weights: DataFrame) -> dict[str, Zones]:
+        """The zones that weights make on each grid. A zone's weights add up to 1, without rounding in any order."""
+        weights = weights.where(F.col("grid_name").isin(*grid_names)).select("aoi_id", "cell_id", "grid_name", "weight")
         salting = Salting(weights, ["cell_id"])
-        extents = weights.groupBy("aoi_id").agg(F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"))
+        extents = weights.groupBy("aoi_id", "grid_name").agg(
+            F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"), F.sum("weight").alias("all_weights")
+        )
         area, is_enclosed = F.col("aoi_id"), F.col("n_cells") == 1
         stand_in = F.min(F.when(is_enclosed, area)).over(Window.partitionBy("cell_id", "salt"))
         zoned = materialize(
             salting.split(weights, "aoi_id")
-            .join(extents, "aoi_id")
+            .join(extents, ["aoi_id", "grid_name"])
             .withColumn("zone_id", F.when(is_enclosed, stand_in).otherwise(area))
-            .withColumn("weight", F.when(is_enclosed, 1.0).otherwise(F.col("weight")))
-        )
-        return cls(
-            cells=zoned.where("aoi_id = zone_id").select("aoi_id", "cell_id", "salt", "weight"),
-            members=zoned.where("cell_id = first_cell").select("aoi_id", "zone_id"),
-            salting=salting,
+            .withColumn("weight", on_binary_grid(F.col("weight") / F.col("all_weights"), 50))
         )
+        cells, members = zoned.where("aoi_id = zone_id"), zoned.where("cell_id = first_cell")
+        return {
+            name: cls(
+                weights.where(F.col("grid_name") == name),
+                cells.where(F.col("grid_name") == name).select("aoi_id", "cell_id", "salt", "weight"),
+                members.where(F.col("grid_name") == name).select("aoi_id", "zone_id"),
+                salting,
+            )
+            for name in grid_names
+        }
+
+    @classmethod
+    def on_grid(cls, grid_name: str, weights: DataFrame) -> Zones:
+        """The zones that weights make on one grid."""
+        return cls.by_grid([grid_name], weights)[grid_name]
 
     def narrow(self, grid: DataFrame) -> DataFrame:
         """Skip the grid's cells under no zone, as far as that takes no shuffle."""

@@ -23,18 +23,31 @@ def definition(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
 
 
-def prerequisites(name: str) -> list[str]:
-    """The definitions that one reads, directly or not, each after those that it reads itself."""
-    known, reads, pending = set(defined_names()), {}, [name]
+def _read_by(sql: str) -> list[str]:
+    return sorted(set(defined_names()) & set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql)))
+
+
+def _in_order(names: list[str]) -> list[str]:
+    reads, pending = {}, list(names)
     while pending:
         current = pending.pop()
         if current not in reads:
-            reads[current] = sorted(known & set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definition(current))))
+            reads[current] = _read_by(definition(current))
             pending.extend(reads[current])
-    return [other for other in TopologicalSorter(reads).static_order() if other != name]
+    return list(TopologicalSorter(reads).static_order())
+
+
+def prerequisites(name: str) -> list[str]:
+    """The definitions that one reads, directly or not, each after those that it reads itself."""
+    return _in_order(_read_by(definition(name)))
+
+
+def with_prerequisites(select: str) -> str:
+    """A SELECT over definitions as a single statement that needs only the input tables."""
+    steps = [f"{step} AS MATERIALIZED (\n{definition(step)}\n)" for step in _in_order(_read_by(select))]
+    return "WITH " + ",\n".join(steps) + f"\n{select}"
 
 
 def standalone(name: str) -> str:
-    """One definition as a single statement that needs only the input tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{definition(step)}\n)" for step in (*prerequisites(name), name)]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    """One definition as such a statement."""
+    return with_prerequisites(f"SELECT * FROM {name}")

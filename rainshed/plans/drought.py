@@ -61,5 +61,5 @@ def forecast_drought_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def drought_outlook_model(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance that each month from 2020 on is in drought, as seen a month earlier."""
-    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder)).reduce_grids()
     return outlook.drought_chances(climate.observed_spi(), climate.forecast_spi())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.jobs import baselines, grids
 from rainshed.models import calibration
-from rainshed.operators import forecast, normals, spi, verification
+from rainshed.operators import forecast, normals, rain, spi, verification
 from rainshed.operators.climate import AreaClimate
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
@@ -51,14 +51,16 @@ def ensemble_dry_odds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the ensemble's odds of a dry month came true, over all areas."""
+    """How often the ensemble's odds of a dry month came true, over all areas and dates, out of sample."""
     climate = AreaClimate(Inputs(spark, folder))
-    return verification.reliability(climate.from_increments(_odds), climate.observed_spi())
+    odds = climate.from_increments(lambda steps: verification.held_out_odds(forecast.member_totals(steps)))
+    outcomes = climate.from_rain_months(lambda months: verification.held_out_outcomes(rain.monthly_totals(months)))
+    return verification.reliability(odds, outcomes)
 
 
 def orphan_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts that no rain event holds, as they start mid-month or in a month without observed rain."""
-    climate = AreaClimate(Inputs(spark, folder), period=spi.SCORED_PERIOD).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder), period=spi.SCORED_PERIOD).reduce_grids()
     return spi.orphan_forecasts(climate.forecast_months(), climate.rain_months(), spi.SCORED_PERIOD)
 
 
@@ -79,18 +81,18 @@ def forecast_spi(spark: SparkSession, folder: str) -> DataFrame:
 
 def blended_spi(spark: SparkSession, folder: str) -> DataFrame:
     """The score of each run's first month, from twelve observed days and the forecast for the rest."""
-    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder)).reduce_grids()
     return spi.blended_scores(climate.monthly_rain(), climate.forecast_months(), climate.rain_normals())
 
 
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     """How well forecast scores matched the later observed ones, per area and lead."""
-    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder)).reduce_grids()
     return verification.skill(climate.forecast_spi(), climate.observed_spi())
 
 
 def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from 2020 on, corrected by each area's record of forecast against observed rain."""
-    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder)).reduce_grids()
     lines = calibration.fit_lines(climate.forecast_months(), climate.monthly_rain())
     return calibration.calibrate(climate.forecast_months(), lines)

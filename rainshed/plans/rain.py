@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.jobs import baselines, products
@@ -11,6 +13,7 @@ from rainshed.operators import drainage, extremes, grids, normals, rain, seasons
 from rainshed.operators.areas import rain_obstacles
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.zones import centre_weights
+from rainshed.session import side_by_side
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store
 from rainshed.streaming import rain as live_rain
@@ -82,6 +85,11 @@ def area_baseline_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.refresh_baselines(Inputs(spark, folder), Store.scratch(spark))
 
 
+def changed_area_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """The baselines of the listed areas that uploads added or changed, measured for those areas alone."""
+    return baselines.refresh_uploaded_areas(Inputs(spark, folder), Store.scratch(spark))
+
+
 def observed_spi(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed area's monthly rain as a standard score against its own climatology."""
     climate = AreaClimate(Inputs(spark, folder))
@@ -104,10 +112,8 @@ def cell_spi_map(spark: SparkSession, folder: str) -> DataFrame:
 def stream_observed_spi(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly scores after the whole grid has passed through the live scoring stream."""
     inputs, store = Inputs(spark, folder), Store.scratch(spark)
-    climate = AreaClimate(inputs)
-    with store.transaction() as change:
-        change.overwrite(baselines.CELL_WEIGHTS, climate.weights)
-        change.overwrite(baselines.RAIN_NORMALS.table, _normals(climate))
+    jobs = baselines.store_cell_weights, baselines.store_rain_normals
+    side_by_side(spark, *(partial(job, inputs, store) for job in jobs))
     live_rain.start_scores(inputs, store).awaitTermination()
     return live_rain.live_scores(store)
 
@@ -119,5 +125,5 @@ def precipitation_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def precipitation_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every area, what the rain job did with it and what it could not place or score."""
-    climate = AreaClimate(Inputs(spark, folder)).reduce_both_grids()
+    climate = AreaClimate(Inputs(spark, folder)).reduce_grids()
     return spi.run_report(rain_obstacles(climate.shapes), climate.observed_spi(), climate.forecast_months())

@@ -7,5 +7,5 @@ WITH compared AS (
                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 )
 SELECT *, CASE WHEN round(ndvi_anomaly, 6) < 0 THEN 'alert' WHEN round(soil_anomaly, 6) < 0 THEN 'warning'
-               ELSE 'watch' END AS stage
+               WHEN ndvi_anomaly IS NULL AND soil_anomaly IS NULL THEN 'unknown' ELSE 'watch' END AS stage
 FROM compared WHERE round(spi, 6) <= -1

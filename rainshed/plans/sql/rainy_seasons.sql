@@ -4,12 +4,11 @@ WITH usual AS (
 ), driest AS (
     SELECT aoi_id, first(month_no ORDER BY rain, month_no) AS month_no FROM usual GROUP BY aoi_id
 ), days AS (
-    SELECT aoi_id, make_date(year(obs_date) - (month(obs_date) < month_no)::INT, month_no, 1) AS year_start, obs_date, tp
-    FROM area_daily_rain JOIN driest USING (aoi_id) WHERE tp IS NOT NULL
+    SELECT aoi_id, obs_date, tp, coalesce(month_no, 1) AS first_month,
+           make_date(year(obs_date) - (month(obs_date) < first_month)::INT, first_month, 1) AS year_start
+    FROM area_daily_rain LEFT JOIN driest USING (aoi_id)
 ), anomalies AS (
-    SELECT *, tp - avg(tp) OVER whole_year AS anomaly FROM days
-    WINDOW whole_year AS (PARTITION BY aoi_id, year_start)
-    QUALIFY count(*) OVER whole_year >= 330
+    SELECT *, tp - avg(tp) OVER (PARTITION BY aoi_id, year_start) AS anomaly FROM days WHERE tp IS NOT NULL
 ), accumulated AS (
     SELECT *, sum(anomaly) OVER (PARTITION BY aoi_id, year_start ORDER BY obs_date) AS surplus,
            round(surplus - anomaly, 6) AS surplus_before
@@ -26,6 +25,8 @@ WITH usual AS (
     WHERE obs_date <= end_date GROUP BY aoi_id, year_start, end_date
 )
 SELECT aoi_id, year_start, onset_date, end_date, (end_date - onset_date + 1)::INT AS length_days,
-       sum(tp) FILTER (obs_date BETWEEN onset_date AND end_date) AS season_tp, sum(tp) AS year_tp
-FROM seasons JOIN days USING (aoi_id, year_start)
-GROUP BY ALL
+       sum(tp) FILTER (obs_date BETWEEN onset_date AND end_date) AS season_tp, sum(tp) AS year_tp, count(tp) AS n_days,
+       CASE WHEN n_days = 0 THEN 'no_data' WHEN end_date IS NULL THEN 'no_season'
+            WHEN n_days < 330 THEN 'partial' ELSE 'ok' END AS status
+FROM days LEFT JOIN seasons USING (aoi_id, year_start)
+GROUP BY aoi_id, year_start, onset_date, end_date

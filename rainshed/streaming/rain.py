@@ -8,36 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainshed.jobs.areas import current_areas
 from rainshed.jobs.baselines import CELL_WEIGHTS, RAIN_NORMALS
 from rainshed.operators import rain, spi
+from rainshed.operators.pruning import narrow_to
+from rainshed.operators.shapes import SHAPE, shape_hash
 from rainshed.operators.zones import RAIN_GRID, Zones
+from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 from rainshed.sources.store import Store, Table, Transaction
 from rainshed.streaming.sink import start_stream
 
-LIVE_GRID = Table("live_grid", partition_by=("month_start",))
+LIVE_GRID = Table("live_grid", partition_by=("month_start",), sort_by=("cell_id",))
 LIVE_SCORES = Table("live_scores", key=("aoi_id", "month_start"), partition_by=("score_year",))
 
 
+def fold_scores(revisions: DataFrame) -> DataFrame:
+    """The last revision of each area month. The result has the form of the input."""
+    key = [*rain.AREA_MONTH, "score_year"]
+    newest = F.max_by(F.struct(*revisions.drop(*key).columns), "revision")
+    return revisions.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+
+
 def start_scores(
     inputs: Inputs, store: Store, since: date = spi.SCORED_PERIOD.first, every: str | None = None
 ) -> StreamingQuery:
     """Rescore the area months that each micro-batch touches, using the stored weights and climatology.
 
-    The stream's memory is the packed grid itself. New days are merged into it, and a touched
-    area month is recomputed from all its cells, so order, repeats and delays cannot matter.
+    The stream's memory is the packed grid itself. A touched area month is recomputed from all its
+    cells, so order, repeats and delays cannot matter. A batch appends its days and a new revision of these
+    scores, and rewrites nothing. Areas that have moved since their weights were stored are not scored.
     """
-    zones = Zones.on_grid(RAIN_GRID, store.read(CELL_WEIGHTS))
-    normals = store.read(RAIN_NORMALS.table)
+    shapes = current_areas(inputs, store).select("aoi_id", shape_hash())
+    weights, normals = (store.read(table).join(shapes, SHAPE, "semi") for table in (CELL_WEIGHTS, RAIN_NORMALS.table))
+    zones, normals = Zones.on_grid(RAIN_GRID, weights), materialize(normals)
 
     def rescore(change: Transaction, batch: DataFrame) -> None:
         arrived = change.stage(rain.cell_stretches(zones.narrow(batch)))
-        known = change.stage(rain.DAYS.merge(arrived.unionByName(change.stored_near(LIVE_GRID, arrived))))
-        touched = zones.cover(arrived).select(*rain.AREA_MONTH).distinct()
+        touched = change.stage(zones.cover(arrived).select(*rain.AREA_MONTH).distinct())
+        needed = zones.cells.join(touched, "aoi_id", "semi").select("cell_id")
+        known = rain.DAYS.merge(arrived.unionByName(narrow_to(change.stored_near(LIVE_GRID, arrived), needed)))
         totals = rain.monthly_totals(rain.area_months(zones.cover(known, only=touched)))
         scores = spi.score_against(zones.spread(totals.drop("first12_tp")), normals)
-        change.replace_partitions(LIVE_GRID, known)
-        change.upsert(LIVE_SCORES, change.stage(scores.withColumn("score_year", F.year("month_start"))))
+        revision = F.lit(store.manifest()["version"]).cast("bigint")
+        change.append(LIVE_GRID, arrived)
+        change.append(LIVE_SCORES, scores.withColumns({"score_year": F.year("month_start"), "revision": revision}))
 
     grid = inputs.stream("rain_grid").where(F.col("obs_date") >= since).select("cell_id", "obs_date", "precip")
     return start_stream("rain_scores", grid, store, rescore, every)
@@ -45,4 +60,4 @@ def start_scores(
 
 def live_scores(store: Store) -> DataFrame:
     """The score of every area month so far."""
-    return store.read(LIVE_SCORES).drop("score_year")
+    return fold_scores(store.read(LIVE_SCORES)).drop("score_year", "revision")

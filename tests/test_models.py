@@ -9,6 +9,7 @@ import pytest
 
 from rainshed.jobs import products, water_models
 from rainshed.models.outlook import fit_outlook
+from rainshed.models import regimes
 from rainshed.models.regimes import cluster_profiles
 from rainshed.models.segmentation import SegmentationNetwork, train_network
 from rainshed.models.water_classifier import WaterClassifier, split_patches, train_classifier
@@ -92,7 +93,7 @@ def test_rain_regimes(sample):
     assert_good_clusters(means.div(means.sum(axis=1), axis=0).to_numpy(), result)
 
 
-def test_clusters_settle_and_repeat_on_profiles_without_clear_groups(spark):
+def test_clusters_settle_and_repeat_on_profiles_without_clear_groups(spark, monkeypatch):
     profiles = np.random.default_rng(0).dirichlet(np.linspace(1, 3, 12), 300)
     rows = spark.createDataFrame(
         [(aoi_id, 1.0, profile) for aoi_id, profile in enumerate(profiles.tolist())],
@@ -101,6 +102,9 @@ def test_clusters_settle_and_repeat_on_profiles_without_clear_groups(spark):
     result = cluster_profiles(rows).toArrow().sort_by("aoi_id")
     assert_good_clusters(profiles, result)
     assert_same(cluster_profiles(rows.repartition(3)), result)
+    monkeypatch.setattr(regimes, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="nearer to another cluster"):
+        cluster_profiles(rows)
 
 
 def test_stored_classifier_beats_the_rule_on_later_labels_and_drives_the_water_job(sample, store):

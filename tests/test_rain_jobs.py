@@ -11,7 +11,7 @@ import pytest
 
 from rainshed import Period
 from rainshed.jobs import baselines, grids, products, requests
-from rainshed.jobs.areas import AREAS, SKIPPED_AREAS
+from rainshed.jobs.areas import AREAS, BUCKET, SKIPPED_AREAS
 from rainshed.operators import posts
 from rainshed.operators.areas import Region
 from rainshed.operators.spi import LEADS
@@ -24,7 +24,7 @@ YEAR_2020 = Period.years(2020, 2020)
 
 
 def stored_areas(store):
-    return {row.aoi_id: row.asDict() for row in store.read(AREAS).collect()}
+    return {row.aoi_id: row.asDict() for row in store.read(AREAS).drop(BUCKET).collect()}
 
 
 def test_a_baseline_replaces_only_its_own_areas_and_property(odd, store):
