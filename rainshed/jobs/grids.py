@@ -1,16 +1,17 @@
-"""Load the raw grids into stores that can be read by month or run, and keep monthly rain up to date."""
+"""Load the raw grids and patches into stores that can be read by month or run, and keep monthly rain up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.dates import Period
+from rainshed.functions.dates import Period, utc_month
 from rainshed.functions.numbers import array_sum
 from rainshed.jobs.areas import current_areas
 from rainshed.operators import grids, rain
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
+from rainshed.operators.patches import IMAGE
 from rainshed.operators.zones import Zones
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
@@ -18,6 +19,10 @@ from rainshed.sources.store import Store, Table, Transaction
 
 CLEAN_RAIN = Table("clean_rain", partition_by=("month_start",), sort_by=("cell_id",))
 CLEAN_FORECASTS = Table("clean_forecasts", partition_by=("init_date",), sort_by=("cell_id",))
+CLEAN_PATCHES = {
+    name: Table(f"clean_{name}", partition_by=("collection_name", "scene_month"), sort_by=tuple(IMAGE))
+    for name in ("scene_patches", "radar_patches")
+}
 MONTHLY_RAIN = Table("monthly_rain", key=("aoi_id", "month_start"), partition_by=("rain_year",))
 
 
@@ -39,9 +44,28 @@ def ingest_forecasts(inputs: Inputs, store: Store, period: Period | None = None)
     return grids.forecast_quality(store.read(CLEAN_FORECASTS))
 
 
+def ingest_patches(
+    inputs: Inputs, store: Store, period: Period | None = None, source: str = "scene_patches"
+) -> DataFrame:
+    """Lay patches out by their scene's collection and month, all or those of a period; return the folders' sizes.
+
+    Patches whose scene is not in the catalogue, or has no time, are loaded only by a run without a period.
+    """
+    table = CLEAN_PATCHES[source]
+    shelves = inputs.read("scenes").select("scene_id", "collection_name", utc_month(F.col("acquired_at")))
+    shelves = shelves.toDF("scene_id", *table.partition_by).distinct()
+    patches = inputs.read(source).join(materialize(shelves), "scene_id", "left")
+    with store.transaction() as change:
+        if period:
+            change.replace_partitions(table, patches.where(period.meets_month("scene_month")))
+        else:
+            change.overwrite(table, patches)
+    return store.read(table).groupBy(*table.partition_by).agg(F.count("*").alias("n_patches"))
+
+
 def with_ingested_grids(inputs: Inputs, store: Store) -> Inputs:
-    """The inputs with the ingested grids taken from the store, where a period opens only its own folders."""
-    tables = {"rain_grid": CLEAN_RAIN, "forecast_grid": CLEAN_FORECASTS}
+    """The inputs with the ingested tables taken from the store, where a period opens only its own folders."""
+    tables = {"rain_grid": CLEAN_RAIN, "forecast_grid": CLEAN_FORECASTS, **CLEAN_PATCHES}
     return inputs.replacing(**{name: store.read(table) for name, table in tables.items() if store.has(table)})
 
 

@@ -34,6 +34,11 @@ def _finish(change: Transaction, plan: DataFrame) -> None:
     _refuse(change, plan)
 
 
+def _span(plan: DataFrame) -> Period | None:
+    first, last = plan.selectExpr("min(first_date)", "max(last_date)").first()
+    return first and Period(first, last)
+
+
 def plan_runs(inputs: Inputs, store: Store) -> DataFrame:
     """Check every request, fill in its defaults and set refused ones aside; return the plan."""
     with store.transaction() as change:
@@ -53,8 +58,7 @@ def serve_rain_runs(inputs: Inputs, store: Store, region: Region = SOUTHERN_AFRI
     with store.transaction() as change:
         plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
         runs = plan.where("status = 'ok'").select("run_id", "aoi_id", "first_date", "last_date", "outputs")
-        first, last = runs.selectExpr("min(first_date)", "max(last_date)").first()
-        period = Period(first, last) if first else spi.SCORED_PERIOD
+        period = _span(runs) or spi.SCORED_PERIOD
         climate = scorable_climate(inputs, store, current_areas(inputs, store, runs), region, period)
         run_months = salted_join(runs, months_to_score(store, climate), ["aoi_id"], row_id="run_id")
         change.append(RAIN_RUN_EVENTS, events.with_rain_values(spi.score_runs(run_months, "run_id")))
@@ -69,7 +73,8 @@ def serve_scene_runs(inputs: Inputs, store: Store, predictor: Predictor = PixelR
     with store.transaction() as change:
         plan = change.stage(requests.plan_requests(change.unseen(FINISHED_RUNS, asked), areas))
         hits = requests.search_requests(plan, areas, catalogue(inputs.read("scenes")))
-        rows = requests.requested_scene_events(hits, usable_patches(inputs.read("scene_patches")), predictor)
+        patches = usable_patches(inputs.read_patches("scene_patches", _span(plan)))
+        rows = requests.requested_scene_events(hits, patches, predictor)
         change.append(SCENE_RUN_EVENTS, events.with_scene_values(rows, "amount"))
         _finish(change, plan)
     return store.read(SCENE_RUN_EVENTS).select(*rows.columns)

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rainshed.operators.rain import DAYS
 from rainshed.sources.store import Store, Table
+from rainshed.streaming import area_state, imagery, rain
+
+# Streams only append to these tables, whose rows are folded when they are read or compacted.
+FOLDS = {
+    area_state.AREA_STATE.name: area_state.fold_state,
+    imagery.IMAGE_PROGRESS.name: imagery.fold_progress,
+    rain.LIVE_GRID.name: DAYS.merge,
+    rain.LIVE_SCORES.name: rain.fold_scores,
+}
 
 
 def _table(store: Store, name: str) -> Table:
@@ -25,12 +35,12 @@ def list_tables(store: Store) -> DataFrame:
 
 def read_table(store: Store, table: str) -> DataFrame:
     """Read a stored table by its name."""
-    return store.read(_table(store, table))
+    rows = store.read(_table(store, table))
+    return FOLDS[table](rows) if table in FOLDS else rows
 
 
 def compact_table(store: Store, table: str) -> DataFrame:
     """Rewrite a table that has grown by many small batches into one folder per partition; list the tables."""
-    stored = _table(store, table)
     with store.transaction() as change:
-        change.overwrite(stored, store.read(stored))
+        change.overwrite(_table(store, table), read_table(store, table))
     return list_tables(store)

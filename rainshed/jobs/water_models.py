@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.dates import Period
+from rainshed.jobs.areas import AreaChoice
 from rainshed.jobs.products import run_water
 from rainshed.models.onnx_network import OnnxNetwork
 from rainshed.models.segmentation import SegmentationNetwork, train_network
@@ -86,3 +87,17 @@ def run_segmentation(
     """
     network = OnnxNetwork.load(inputs.spark, checkpoint) if checkpoint else _trained_network(inputs, store, cutoff)
     return run_water(inputs, store, period=period, predictor=PatchPredictor(network))
+
+
+def run_checkpoint(
+    inputs: Inputs,
+    store: Store,
+    area_ids: AreaChoice = None,
+    period: Period = WATER_PERIOD,
+    checkpoint_id: int | None = None,
+) -> DataFrame:
+    """The water job with a network from the table of checkpoints, by default the newest; store and return the events."""
+    checkpoints = inputs.read("water_checkpoints")
+    if checkpoint_id is not None:
+        checkpoints = checkpoints.where(F.col("checkpoint_id") == checkpoint_id)
+    return run_water(inputs, store, area_ids, period, predictor=PatchPredictor(OnnxNetwork.newest(checkpoints)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import count
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainshed.functions.spectra import BANDS, REFLECTANCE_SCALE
 from rainshed.session import ship_with_tasks
@@ -22,13 +25,14 @@ MAX_CHECKPOINT_BYTES = 512 * 2**20
 class OnnxNetwork:
     """A patch model run by onnxruntime, which the executors must have.
 
-    The network gets floats of shape (patches, 3, size, size): green, red and nir reflectance from 0
-    to 1, with 0 where missing. It returns scores of shape (patches, classes, size, size). A pixel is
-    water where ``water_class`` scores highest or, if there is one class only, where its logit is above 0.
+    The network gets floats of shape (patches, 3, size, size): green, red and nir divided by ``scale``,
+    by default reflectance from 0 to 1, with 0 where missing. It returns scores of shape (patches, classes, size,
+    size). A pixel is water where ``water_class`` scores highest or, with one class only, where its logit is above 0.
     """
 
     checkpoint: bytes = field(repr=False)
     water_class: int = 1
+    scale: float = REFLECTANCE_SCALE
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, water_class: int = 1) -> OnnxNetwork:
@@ -39,6 +43,30 @@ class OnnxNetwork:
             raise ValueError(f"{path} must be one file of at most {MAX_CHECKPOINT_BYTES} bytes.")
         return cls(bytes(files.first().content), water_class)
 
+    @classmethod
+    def newest(cls, checkpoints: DataFrame) -> OnnxNetwork:
+        """The last saved of a table's checkpoints that works, fetching one at a time. These take unscaled bands."""
+        newest_first = checkpoints.orderBy(F.desc("saved_at"), F.desc("epoch_no"), F.desc("checkpoint_id"))
+        files = newest_first.select("checkpoint_id", F.length("model_file").alias("n_bytes"))
+        for n_broken in count():
+            if not (found := files.offset(n_broken).first()):
+                raise LookupError(f"None of the {n_broken} checkpoints can be loaded.")
+            if found.n_bytes > MAX_CHECKPOINT_BYTES:
+                raise ValueError(f"Checkpoint {found.checkpoint_id} has more than {MAX_CHECKPOINT_BYTES} bytes.")
+            content = bytes(checkpoints.where(F.col("checkpoint_id") == found.checkpoint_id).first().model_file)
+            if not (fault := cls(content)._fault()):
+                return cls(content, scale=1)
+            logging.getLogger(__name__).warning("Passing over checkpoint %d: %s", found.checkpoint_id, fault)
+
+    def _fault(self) -> Exception | None:
+        from onnxruntime.capi import onnxruntime_pybind11_state as errors
+
+        try:
+            self._session.get_inputs()
+        except (errors.InvalidProtobuf, errors.InvalidGraph, errors.InvalidArgument, errors.Fail) as fault:
+            return fault
+        return None
+
     @cached_property
     def _session(self):
         import onnxruntime
@@ -49,6 +77,6 @@ class OnnxNetwork:
         return onnxruntime.InferenceSession(self.checkpoint, options, providers=["CPUExecutionProvider"])
 
     def __call__(self, bands: Mapping[str, np.ndarray]) -> np.ndarray:
-        images = np.nan_to_num(np.stack([bands[name] for name in BANDS], axis=1) / np.float32(REFLECTANCE_SCALE))
+        images = np.nan_to_num(np.stack([bands[name] for name in BANDS], axis=1) / np.float32(self.scale))
         scores = self._session.run(None, {self._session.get_inputs()[0].name: images})[0]
         return scores[:, 0] > 0 if scores.shape[1] == 1 else scores.argmax(axis=1) == self.water_class

@@ -15,11 +15,12 @@ from rainshed.functions.numbers import or_zero
 from rainshed.functions.spectra import is_seen, vegetation_index
 from rainshed.operators import scenes
 from rainshed.operators.events import MOISTURE_LABEL, VEGETATION_LABEL, WATER_LABEL
-from rainshed.operators.patches import IMAGE, image_totals, pixels, usable_patches
-from rainshed.operators.predictors import PixelRule, Predictor
-from rainshed.operators.pruning import narrow_to
+from rainshed.operators.patches import FRAME, IMAGE, image_totals, of_images, pixels, usable_patches
+from rainshed.operators.predictors import PixelRule, Predictor, is_model
+from rainshed.operators.pruning import Keys, narrow_to
 from rainshed.operators.scenes import Search
 from rainshed.operators.shapes import parse_shapes
+from rainshed.operators.skew import over_all_tasks
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
 
@@ -86,23 +87,23 @@ def water_searches(constellations: Iterable[str]) -> tuple[Search, ...]:
 class AreaImagery:
     """The images, one per area and scene, that some searches find within a period and that have pixels.
 
-    ``areas`` and ``scene_patches`` default to the whole input tables.
+    ``areas`` defaults to the whole input table, and ``table`` names the input that holds the patches.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         searches: tuple[Search, ...],
-        period: Period,
+        period: Period | None,
         areas: DataFrame | None = None,
-        scene_patches: DataFrame | None = None,
+        table: str = "scene_patches",
     ) -> None:
         self.areas = inputs.read("areas") if areas is None else areas
         self.shapes = parse_shapes(self.areas)
         self.boxes = scenes.area_boxes(self.shapes)
         self._searches = searches
         self._catalogue = scenes.catalogue(inputs.read("scenes"), period)
-        self._patches = usable_patches(inputs.read("scene_patches") if scene_patches is None else scene_patches)
+        self._patches = usable_patches(inputs.read_patches(table, period, {search.collection for search in searches}))
 
     @classmethod
     def for_vegetation(cls, inputs: Inputs) -> AreaImagery:
@@ -110,9 +111,14 @@ class AreaImagery:
         return cls(inputs, scenes.VEGETATION_SEARCHES, VEGETATION_PERIOD)
 
     @classmethod
-    def for_moisture(cls, inputs: Inputs, scene_patches: DataFrame | None = None) -> AreaImagery:
+    def for_moisture(cls, inputs: Inputs) -> AreaImagery:
         """All areas with the soil job's default search and period."""
-        return cls(inputs, (scenes.RADAR_SEARCH,), MOISTURE_PERIOD, scene_patches=scene_patches)
+        return cls(inputs, (scenes.RADAR_SEARCH,), MOISTURE_PERIOD)
+
+    @classmethod
+    def for_backscatter(cls, inputs: Inputs, areas: DataFrame | None = None) -> AreaImagery:
+        """The areas' raw radar images of all dates."""
+        return cls(inputs, (scenes.RADAR_SEARCH,), None, areas, "radar_patches")
 
     @classmethod
     def for_water(cls, inputs: Inputs) -> AreaImagery:
@@ -146,9 +152,29 @@ class AreaImagery:
         boxed = self.areas.join(self.boxes, "aoi_id", "left")
         return boxed.select("aoi_id", F.when(F.isnull("box"), "geometry").alias("reason"))
 
+    def scanned_patches(self, predictor: Predictor = PixelRule()) -> DataFrame:
+        """Patches to reduce where they are read, for a result that is then joined to ``images``.
+
+        A model gets just the images' patches. For built-in expressions, others pass rather than a band be shuffled.
+        """
+        if is_model(predictor):
+            return of_images(self._patches, self.images, exactly=True)
+        wanted = Keys(self.images.select(*IMAGE))
+        near = wanted.narrow(self._patches)
+        return near if wanted.are_few else narrow_to(near, self.images.select("scene_id").distinct())
+
     def patches(self) -> DataFrame:
-        """The images' patches, copies included, with the columns of ``images``."""
-        return self._nearby_patches.join(self.images, IMAGE)
+        """The images' patches, copies included, with event_date and orbit_state.
+
+        Their bands are shuffled once, by frame, which spreads a giant image and brings a pixel's history together.
+        Each frame is sent the list of its own scenes, which the calendar bounds.
+        """
+        patches, details = self.scanned_patches(), F.struct("scene_id", F.struct("event_date", "orbit_state"))
+        wanted = patches.select(*FRAME, "scene_id").distinct().join(self.images, IMAGE)
+        per_frame = wanted.groupBy(*FRAME).agg(F.map_from_entries(F.collect_list(details)).alias("scenes"))
+        framed = over_all_tasks(patches, *FRAME).join(per_frame, FRAME)
+        dated = framed.withColumn("image", F.try_element_at("scenes", "scene_id")).where("image IS NOT NULL")
+        return dated.select(*patches.columns, "image.*")
 
     def ndvi_events(self) -> DataFrame:
         """The mean vegetation index of each image."""
@@ -162,14 +188,10 @@ class AreaImagery:
 
     def water_events(self, predictor: Predictor = PixelRule()) -> DataFrame:
         """The seen pixels of each image and how many of them the predictor calls water."""
-        events = self._events(Product.water(), predictor)
+        events = self._events(Product.water(), predictor, exactly=is_model(predictor))
         return events.select(*_EVENT, "constellation", "platform", "seen_pixels", "water_pixels")
 
-    @cached_property
-    def _nearby_patches(self) -> DataFrame:
-        return narrow_to(self._patches, self.images.select(*IMAGE))
-
-    def _events(self, product: Product, unpack: Predictor) -> DataFrame:
-        totals = image_totals(unpack(self._nearby_patches), product.counts, product.sums)
+    def _events(self, product: Product, unpack: Predictor, exactly: bool = False) -> DataFrame:
+        totals = image_totals(unpack(of_images(self._patches, self.images, exactly)), product.counts, product.sums)
         fields = {"label": F.lit(product.label), "constellation": product.constellation, "amount": product.amount}
         return self.images.join(totals, IMAGE).withColumns(fields)

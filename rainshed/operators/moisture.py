@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import finite
 from rainshed.functions.scores import is_wet_day
-from rainshed.operators.patches import IMAGE, distinct_patches, pixels
+from rainshed.operators.patches import FRAME, IMAGE, distinct_patches, pixels
 from rainshed.operators.rain import reported_days
 from rainshed.session import materialize
 
@@ -16,6 +16,28 @@ ORBITS = ("ascending", "descending")
 MIN_SWING_DB = 0.5
 
 
+def _levels(patches: DataFrame) -> DataFrame:
+    return pixels(patches).withColumn("level", finite(F.get("backscatter", "position").cast("double")))
+
+
+def _ranges(patches: DataFrame) -> DataFrame:
+    """Per frame, a map from each ``history`` to its pixels' lowest and highest level and their number of passes.
+
+    Passes combine within a frame's task. Only then do frames of different patch sizes meet, pixel by pixel.
+    """
+    per_frame = _levels(patches).groupBy(*FRAME, "history", "pixel_no", "y", "x")
+    per_frame = per_frame.agg(F.min("level").alias("dry"), F.max("level").alias("wet"), F.count("level").alias("n"))
+    pixel = Window.partitionBy("aoi_id", "y", "x", "history")
+    figures = (combine(name).over(pixel).alias(name) for combine, name in ((F.min, "dry"), (F.max, "wet"), (F.sum, "n")))
+    return (
+        per_frame.select(*FRAME, "history", F.struct("pixel_no", *figures).alias("range"))
+        .groupBy(*FRAME, "history")
+        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
+        .groupBy(*FRAME)
+        .agg(F.map_from_entries(F.collect_list(F.struct("history", "ranges"))).alias("ranges"))
+    )
+
+
 def retrieve_moisture(patches: DataFrame, orbit: str = "each") -> DataFrame:
     """Relative soil moisture per pixel by change detection (Wagner, Lemoine and Rott, 1999).
 
@@ -23,29 +45,19 @@ def retrieve_moisture(patches: DataFrame, orbit: str = "each") -> DataFrame:
     Roughness and terrain hardly change, so a pixel's lowest backscatter over its history stands for
     dry soil (0) and its highest for saturated soil (1). The viewing direction shifts the level:
     ``orbit`` is 'each' for one history per direction, 'all' for a common one, or the one direction
-    to use. A window holds the passes over one pixel.
+    to use. The ranges are sent to the patches, so no pixel of any single pass is shuffled on its own.
     """
     if orbit not in ("each", "all", *ORBITS):
         raise ValueError(f"Unknown orbit '{orbit}'; choose each, all, {' or '.join(ORBITS)}.")
     if orbit in ORBITS:
         patches = patches.where(F.col("orbit_state") == orbit)
-    history = Window.partitionBy("aoi_id", "y", "x", *(["orbit_state"] if orbit == "each" else []))
-    level = F.col("level")
-    dry, wet = F.min(level).over(history), F.max(level).over(history)
-    return (
-        pixels(distinct_patches(patches))
-        .withColumn("level", finite(F.get("backscatter", "position")))
-        .where(level.isNotNull())
-        .select(
-            *IMAGE,
-            "event_date",
-            "orbit_state",
-            "y",
-            "x",
-            F.count("*").over(history).alias("n_passes"),
-            F.when(wet - dry >= MIN_SWING_DB, (level - dry) / (wet - dry)).alias("relative_moisture"),
-        )
-    )
+    history = F.coalesce("orbit_state", F.lit("")) if orbit == "each" else F.lit(orbit)
+    patches = distinct_patches(patches).withColumn("history", history)
+    ranged = patches.join(_ranges(patches), FRAME).withColumn("ranges", F.col("ranges")[F.col("history")])
+    level, own = F.col("level"), F.get("ranges", "pixel_no")
+    moisture = F.when(own.wet - own.dry >= MIN_SWING_DB, (level - own.dry) / (own.wet - own.dry))
+    figures = own.n.alias("n_passes"), moisture.alias("relative_moisture")
+    return _levels(ranged).where(level.isNotNull()).select(*IMAGE, "event_date", "orbit_state", "y", "x", *figures)
 
 
 def with_preceding_rain(readings: DataFrame, rain_months: DataFrame) -> DataFrame:

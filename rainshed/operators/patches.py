@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import finite
 from rainshed.functions.spectra import BANDS
+from rainshed.operators.pruning import Keys
 
 FULL_RESOLUTION_M = 10
 IMAGE = ["aoi_id", "scene_id"]
 PATCH = [*IMAGE, "patch_row", "patch_col"]
+# Patches with equal values here show the same pixels of an area, each in its own scene.
+FRAME = ["aoi_id", "patch_size", "patch_row", "patch_col", "n_rows", "n_columns"]
 
 
 def full_resolution(scene_patches: DataFrame) -> DataFrame:
@@ -40,12 +43,26 @@ def usable_patches(scene_patches: DataFrame) -> DataFrame:
     return with_extent(full_resolution(scene_patches)).where("n_rows > 0 AND n_columns > 0")
 
 
+def of_images(patches: DataFrame, images: DataFrame, exactly: bool) -> DataFrame:
+    """The patches of some images. Their number chooses how they are found, never whether.
+
+    Anything that a model will see must be taken ``exactly``. Otherwise, where images are too many to broadcast but
+    their scenes are not, all patches of these scenes pass, so that no band is shuffled.
+    """
+    wanted = Keys(images.select(*IMAGE))
+    if not (exactly or wanted.are_few) and (scenes := Keys(images.select("scene_id").distinct())).are_few:
+        return scenes.narrow(wanted.narrow(patches))
+    return wanted.select(patches, "patch_row", "patch_col")
+
+
 def distinct_patches(patches: DataFrame) -> DataFrame:
     """Each patch once. This shuffles the band lists that are used later, so totals go without it.
 
     Spark drops copies before the shuffle here too, and unlike ``dropDuplicates`` it never unpacks a list.
+    Patches that are already partitioned by their frame are not shuffled again.
     """
-    copy_no = F.row_number().over(Window.partitionBy(*PATCH).orderBy("n_rows"))
+    same_patch = Window.partitionBy("scene_id", *(column for column in FRAME if column in patches.columns))
+    copy_no = F.row_number().over(same_patch.orderBy("n_rows"))
     return patches.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 

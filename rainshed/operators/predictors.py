@@ -41,6 +41,11 @@ class PixelRule:
         return pixels(patches).withColumn("is_water", is_water)
 
 
+def is_model(predictor: Predictor) -> bool:
+    """Whether a predictor is more than the built-in test, which is cheap and harmless on any patch."""
+    return not (isinstance(predictor, PixelRule) and predictor.condition is None)
+
+
 def neighbourhoods(images: np.ndarray, border: str = "constant") -> list[np.ndarray]:
     """Nine views of a stack of images, one per place in each pixel's 3 by 3 neighbourhood."""
     size = images.shape[-1]

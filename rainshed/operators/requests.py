@@ -13,11 +13,10 @@ from rainshed.functions.documents import is_object, parse_strict
 from rainshed.operators import scenes
 from rainshed.operators.areas import takes_rain
 from rainshed.operators.imagery import CONSTELLATIONS, Product
-from rainshed.operators.patches import IMAGE, image_totals
-from rainshed.operators.predictors import PixelRule, Predictor
-from rainshed.operators.pruning import narrow_to
+from rainshed.operators.patches import IMAGE, image_totals, of_images
+from rainshed.operators.predictors import PixelRule, Predictor, is_model
 from rainshed.operators.shapes import parse_shapes
-from rainshed.operators.skew import salted_join
+from rainshed.operators.skew import salted_join, salted_left_join
 from rainshed.operators.spi import OUTPUTS, SCORED_PERIOD
 from rainshed.session import materialize
 
@@ -72,7 +71,7 @@ def plan_requests(run_requests: DataFrame, areas: DataFrame) -> DataFrame:
     }
     filled = run_requests.fillna({"constellation": DEFAULT_CONSTELLATION, "data_collection": DEFAULT_COLLECTION})
     checked = evaluate_once(
-        filled.join(areas.select("aoi_id", takes_rain().alias("takes_rain")), "aoi_id", "left"),
+        salted_left_join(filled, areas.select("aoi_id", takes_rain().alias("takes_rain")), "aoi_id", "run_id"),
         params=parse_strict(F.col("search_params")),
         start_day=_day("start_date", {name: period.first for name, period in DEFAULT_PERIODS.items()}),
         end_day=_day("end_date", {name: period.last for name, period in DEFAULT_PERIODS.items()}),
@@ -125,7 +124,7 @@ def requested_scene_events(hits: DataFrame, patches: DataFrame, predictor: Predi
     fetched = hits.join(patches.select(*IMAGE).distinct(), IMAGE)
     wanted = materialize(fetched.select("run_id", "flow_name", *IMAGE, "scene_date", "collection_name", "platform"))
     totals = image_totals(
-        predictor(narrow_to(patches, wanted.select(*IMAGE).distinct())),
+        predictor(of_images(patches, wanted.select(*IMAGE).distinct(), exactly=is_model(predictor))),
         counts={name: test for product in products.values() for name, test in product.counts.items()},
         sums={name: value for product in products.values() for name, value in product.sums.items()},
     )

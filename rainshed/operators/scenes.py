@@ -59,13 +59,23 @@ class Search:
 
     @classmethod
     def from_params(cls, collection: str, params: str) -> Search:
-        """Read STAC-style JSON such as ``{"query": {"eo:cloud_cover": {"lte": 10}}, "max_items": 5}``."""
-        settings = json.loads(params)
-        query = settings.get("query") or {}
-        cloud = query.get("eo:cloud_cover") or {}
-        names = (query.get("platform") or {}).get("in")
-        platforms = None if names is None else tuple(names)
-        return cls(collection, cloud.get("gte"), cloud.get("lte"), platforms, settings.get("max_items"))
+        """Read STAC-style JSON such as ``{"query": {"eo:cloud_cover": {"lte": 10}}, "max_items": 5}``.
+
+        As in ``search_settings``, a setting of the wrong type, or a negative limit, is ignored.
+        """
+        if not isinstance(settings := json.loads(params), dict):
+            raise ValueError("Search parameters must be a JSON object.")
+
+        def setting(kinds: tuple[type, ...], *path: str):
+            value = settings
+            for name in path:
+                value = value.get(name) if isinstance(value, dict) else None
+            return value if type(value) in kinds else None
+
+        least, most = (setting((int, float), "query", "eo:cloud_cover", test) for test in ("gte", "lte"))
+        names, max_items = setting((list,), "query", "platform", "in"), setting((int,), "max_items")
+        platforms = None if names is None else tuple(name for name in names if isinstance(name, str))
+        return cls(collection, least, most, platforms, max_items if 0 <= (max_items or 0) < 2**63 else None)
 
     def matches(self) -> Column:
         """Whether a catalogue row passes; the item limit is not a test on single rows."""
@@ -105,8 +115,7 @@ def catalogue(scenes: DataFrame, period: Period | None = None) -> DataFrame:
         scenes.where(period.holds_instant("acquired_at") if period else F.isnotnull("acquired_at"))
         .where((west <= east) & (south <= north))
         .withColumns({"cloud_unrated": F.isnull("cloud_cover"), "cloud_cover": F.nanvl("cloud_cover", F.lit(None))})
-        # A stream should remember only ids. In a batch, whole rows let later filters reach the scan.
-        .dropDuplicates(["scene_id"] if scenes.isStreaming else None)
+        .distinct()
         .withColumn("scene_date", utc_date(F.col("acquired_at")))
     )
 

@@ -14,7 +14,7 @@ from rainshed.functions.spectra import vegetation_index
 from rainshed.operators.imagery import Product
 from rainshed.operators.patches import IMAGE, distinct_patches, image_totals, pixels
 from rainshed.operators.shapes import with_edges
-from rainshed.operators.skew import gathered_by, over_all_tasks
+from rainshed.operators.skew import over_all_tasks
 from rainshed.session import materialize
 
 # The days of each month in the regular series, and the longest gap that is bridged.
@@ -90,10 +90,13 @@ def _indexes(patches: DataFrame) -> DataFrame:
 
 
 def peak_composite(patches: DataFrame) -> DataFrame:
-    """Each area's greenest value per pixel and year, and the earliest scene that showed it."""
+    """Each area's greenest value per pixel and year, and the earliest scene that showed it.
+
+    With patches partitioned by frame, a pixel's scenes combine within their task.
+    """
     best = F.min(F.struct(-F.col("ndvi"), "event_date", "scene_id"))
     return (
-        _indexes(gathered_by(distinct_patches(patches), "aoi_id", "patch_row", "patch_col"))
+        _indexes(distinct_patches(patches))
         .groupBy("aoi_id", "event_year", "y", "x")
         .agg(
             F.count("*").alias("n_values"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import MIN_PAIRS, bit, has_bit, total
 from rainshed.functions.spectra import is_seen
-from rainshed.operators.imagery import Product
+from rainshed.operators.imagery import AreaImagery, Product
 from rainshed.operators.numbering import number_within
 from rainshed.operators.patches import IMAGE, PATCH
 from rainshed.operators.predictors import PixelRule, Predictor
@@ -19,59 +19,62 @@ from rainshed.session import materialize
 # A block of 8 by 8 pixels fits the bits of one bigint, line by line.
 BLOCK_SIDE = 8
 BLOCK = ["block_y", "block_x"]
-# An image enters a trend if it shows this much of what the area's best image shows.
+# An image enters a trend if it shows this much of what the best image of its series shows.
 MIN_SEEN_PERCENT = 90
 DAYS_PER_YEAR = 365.25
 
 
-def trends(events: DataFrame) -> DataFrame:
+def trends(events: DataFrame, min_seen_percent: int = MIN_SEEN_PERCENT) -> DataFrame:
     """Per area and constellation, the range of the water's share of the image and its linear change per year.
 
-    A partly seen image says more about its gaps than about the water, so it is left out.
+    A blank or partly seen image says more about its gaps than about the water, so it only counts in ``n_left_out``.
     """
-    events = materialize(events.where("seen_pixels > 0"))
-    best_views = events.groupBy("aoi_id").agg(F.max("seen_pixels").alias("most_seen"))
-    share, years = F.col("water_pixels") / F.col("seen_pixels"), F.unix_date("event_date") / DAYS_PER_YEAR
-    n_scenes, first, last = F.count("*"), F.min("event_date"), F.max("event_date")
+    events, series, seen = materialize(events), ["aoi_id", "constellation"], F.col("seen_pixels")
+    best_views = events.groupBy(*series).agg(F.max(seen).alias("most_seen"))
+    is_well_seen = (seen > 0) & (seen * 100 >= F.col("most_seen") * min_seen_percent)
+    share, day = F.when(is_well_seen, F.try_divide("water_pixels", seen)), F.when(is_well_seen, F.col("event_date"))
+    n_scenes, first, last = F.count(share), F.min(day), F.max(day)
+    slope = F.regr_slope(share, F.unix_date(day) / DAYS_PER_YEAR)
     return (
-        events.join(best_views, "aoi_id")
-        .where(F.col("seen_pixels") * 100 >= F.col("most_seen") * MIN_SEEN_PERCENT)
-        .groupBy("aoi_id", "constellation")
+        events.join(best_views, series)
+        .groupBy(*series)
         .agg(
             n_scenes.alias("n_scenes"),
+            F.count_if(~is_well_seen).alias("n_left_out"),
             first.alias("first_date"),
             last.alias("last_date"),
             F.avg(share).alias("mean_share"),
             F.min(share).alias("min_share"),
             F.max(share).alias("max_share"),
-            F.when((n_scenes >= MIN_PAIRS) & (first < last), F.regr_slope(share, years)).alias("share_per_year"),
+            F.when((n_scenes >= MIN_PAIRS) & (first < last), slope).alias("share_per_year"),
         )
     )
 
 
-def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
+def mask_blocks(imagery: AreaImagery, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
     """The ``seen`` and ``water`` masks of each image, or each patch, as bit sets per block of the image.
 
-    Setting a bit twice changes nothing, so copies of a patch need no treatment, and only two bits a
-    pixel are shuffled.
+    Setting a bit twice changes nothing, so copies of a patch need no treatment. The blocks are made where
+    the patches are read and meet the images afterwards, so only two bits a pixel are shuffled.
     """
     y, x = F.col("y"), F.col("x")
     own_bit = bit(y % BLOCK_SIDE * BLOCK_SIDE + x % BLOCK_SIDE)
     return (
-        predictor(patches)
+        predictor(imagery.scanned_patches(predictor))
         .where(is_seen())
         .groupBy(*per, F.floor(y / BLOCK_SIDE).alias("block_y"), F.floor(x / BLOCK_SIDE).alias("block_x"))
         .agg(F.bit_or(own_bit).alias("seen"), F.bit_or(F.when(F.col("is_water"), own_bit).otherwise(0)).alias("water"))
+        .join(imagery.images.select(*IMAGE), IMAGE)
     )
 
 
-def occurrence(patches: DataFrame, predictor: Predictor = PixelRule()) -> DataFrame:
+def occurrence(imagery: AreaImagery, predictor: Predictor = PixelRule()) -> DataFrame:
     """Per area and pixel: how often it was seen, how often as water, and the share."""
     place = F.col("place")
     y = F.col("block_y") * BLOCK_SIDE + F.floor(place / BLOCK_SIDE)
     x = F.col("block_x") * BLOCK_SIDE + place % BLOCK_SIDE
     return (
-        gathered_by(mask_blocks(patches, predictor, per=PATCH), "aoi_id", *BLOCK)
+        gathered_by(mask_blocks(imagery, predictor, per=PATCH), "aoi_id", *BLOCK)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIDE**2 - 1))))
         .where(has_bit(F.col("seen"), place))
         .groupBy("aoi_id", y.cast("int").alias("y"), x.cast("int").alias("x"))

@@ -62,7 +62,7 @@ def ndvi_events(spark: SparkSession, folder: str) -> DataFrame:
 def ndvi_within_shape(spark: SparkSession, folder: str) -> DataFrame:
     """The mean vegetation index inside each true outline, beside that of its box."""
     optical = _optical(spark, folder)
-    return vegetation.within_shape(optical.images, optical.patches(), optical.shapes)
+    return vegetation.within_shape(optical.images, optical.scanned_patches(), optical.shapes)
 
 
 def ndvi_monthly_anomaly(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +96,11 @@ def soil_moisture_events(spark: SparkSession, folder: str) -> DataFrame:
     return products.run_soil_moisture(Inputs(spark, folder), Store.scratch(spark))
 
 
+def radar_moisture_retrieval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each radar pixel's relative soil moisture from its backscatter, with one history per orbit direction."""
+    return moisture.retrieve_moisture(AreaImagery.for_backscatter(Inputs(spark, folder)).patches())
+
+
 def soil_moisture_after_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed area's soil moisture readings beside the rain that came before them."""
     inputs = Inputs(spark, folder)

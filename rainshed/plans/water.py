@@ -23,8 +23,8 @@ def water_extent_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def water_segmentation_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The water pixel counts of a segmentation network trained on the hand-drawn labels."""
-    return water_models.run_segmentation(Inputs(spark, folder), Store.scratch(spark))
+    """The water pixel counts of the segmentation network, at its newest checkpoint that loads."""
+    return water_models.run_checkpoint(Inputs(spark, folder), Store.scratch(spark))
 
 
 def patch_model_water_masks(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,18 +44,18 @@ def water_extent_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def water_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """How often each pixel of an area is under water."""
-    return water.occurrence(_imagery(spark, folder).patches())
+    return water.occurrence(_imagery(spark, folder))
 
 
 def water_change(spark: SparkSession, folder: str) -> DataFrame:
     """The pixels that flooded or fell dry between an area's successive scenes."""
     imagery = _imagery(spark, folder)
-    return water.changes(imagery.images, water.mask_blocks(imagery.patches()))
+    return water.changes(imagery.images, water.mask_blocks(imagery))
 
 
 def water_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The separate bodies of water in each image."""
-    return separate_bodies(water.mask_blocks(_imagery(spark, folder).patches()))
+    return separate_bodies(water.mask_blocks(_imagery(spark, folder)))
 
 
 def stream_patch_assembly(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,11 @@ import pytest
 
 from rainshed.jobs import water_models
 from rainshed.models import onnx_network
+from rainshed.operators.predictors import PatchPredictor, PixelRule
 from tests.comparison import assert_same
+from tests.odd_world import odd_tables
+from tests.rows import at
+from tests.test_models import error_rate, split
 
 pytest.importorskip("onnxruntime")
 
@@ -42,6 +46,22 @@ def test_a_network_that_compares_green_and_nir_gives_the_default_events(odd, sto
     assert_same(events, odd.expected("water_extent_events"))
 
 
+def test_the_newest_checkpoint_that_loads_is_used(odd, inputs_of, store):
+    files = [one_convolution([[-1, 0, 1]]), one_convolution([[1, 0, -1]]), one_convolution([[1, 1, 1]])[:40]]
+    rows = [dict(checkpoint_id=n, saved_at=at(f"2022-01-1{n}"), model_file=file) for n, file in enumerate(files)]
+    inputs = inputs_of(**odd_tables(), water_checkpoints=rows)
+    assert_same(water_models.run_checkpoint(inputs, store), odd.expected("water_extent_events"))
+    with pytest.raises(LookupError, match="can be loaded"):
+        water_models.run_checkpoint(inputs, store, checkpoint_id=2)
+
+
+def test_the_sample_checkpoint_beats_the_rule_on_hand_drawn_labels(sample):
+    network, (_, later) = onnx_network.OnnxNetwork.newest(sample.inputs.read("water_checkpoints")), split(sample.inputs)
+    assert error_rate(PatchPredictor(network), later) < error_rate(PixelRule(), later)
+    events = sample.actual("water_segmentation_events")
+    assert_same(events.drop("water_pixels"), sample.expected("water_extent_events").drop("water_pixels"))
+
+
 def test_an_oversized_checkpoint_is_refused(spark, tmp_path, monkeypatch):
     path = tmp_path / "water.onnx"
     path.write_bytes(one_convolution([[1, 0, -1]]))

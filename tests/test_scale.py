@@ -1,16 +1,18 @@
 """The plans keep their shape, and their results, when nothing is small and keys are crowded."""
 
 import math
+import re
 from datetime import date
 
 import pytest
 from pyspark import TaskContext
 
 from rainshed import Period, plans
-from rainshed.jobs import products
+from rainshed.jobs import grids, products
 from rainshed.operators import pruning, scenes, shapes, skew
 from rainshed.operators.climate import AreaClimate
-from rainshed.operators.predictors import PatchPredictor
+from rainshed.operators.imagery import AreaImagery
+from rainshed.operators.predictors import PatchPredictor, PixelRule
 from rainshed.operators.zones import Zones
 from tests.comparison import assert_same
 from tests.rows import area, listed, polygon
@@ -42,17 +44,75 @@ def plan_of(capsys, configured):
         "requested_precipitation_events",
         "area_basin_assignment",
         "ndvi_within_shape",
+        "precipitation_events",
+        "run_request_plan",
+        "upstream_catchments",
     ],
 )
-def test_salted_and_shuffled_joins_give_the_same_rows(spark, odd, configured, monkeypatch, plan_of, name):
+def test_salted_and_shuffled_joins_give_the_same_rows(odd, configured, monkeypatch, plan_of, written_plans, name):
     configured(NOTHING_IS_SMALL)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "OTHERS_PER_SALT", 20)
     monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
-    result = plans.by_name()[name](spark, odd.inputs.folder)
+    result = plans.by_name()[name](odd.inputs.spark, odd.inputs.folder)
     plan = plan_of(result)
     assert not [operator for operator in (*SLOW_OPERATORS, "BroadcastExchange") if operator in plan]
+    assert not [operator for operator in (*SLOW_OPERATORS, "BroadcastExchange") if operator in "".join(written_plans)]
+    assert_same(result, odd.expected(name))
+
+
+def shuffles_of(column, result):
+    """How many shuffles moved a column while a result was computed."""
+    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    pending, found = [plan], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+            continue
+        found += node.nodeName() == "Exchange" and bool(re.search(rf"\b{column}#", node.output().toString()))
+        pending += (node.children().apply(at) for at in range(node.children().size()))
+    return found
+
+
+@pytest.mark.parametrize(
+    ("name", "band", "n_shuffles"),
+    [
+        ("water_occurrence", "nir", 0),
+        ("ndvi_within_shape", "nir", 1),
+        ("ndvi_peak_composite", "nir", 1),
+        ("radar_moisture_retrieval", "backscatter", 1),
+    ],
+)
+def test_bands_are_shuffled_at_most_once(spark, odd, configured, monkeypatch, name, band, n_shuffles):
+    configured(NOTHING_IS_SMALL)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
+    result = plans.by_name()[name](spark, odd.inputs.folder)
     assert_same(result, odd.expected(name))
+    assert shuffles_of(band, result) == n_shuffles
+
+
+@pytest.mark.parametrize("limit", ["no key", "the scenes but not the images"])
+def test_a_model_never_sees_an_unwanted_patch(odd, store, configured, monkeypatch, limit):
+    expected = odd.expected("water_extent_events")
+    wanted = {(row["aoi_id"], row["scene_id"]) for row in expected.to_pylist()}
+    configured(NOTHING_IS_SMALL)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0 if limit == "no key" else len(wanted) - 1)
+
+    def choosy(patches):
+        assert set(listed(patches, "aoi_id", "scene_id")) == wanted
+        return PixelRule()(patches)
+
+    assert_same(products.run_water(odd.inputs, store, predictor=choosy), expected)
+    assert_same(AreaImagery.for_water(odd.inputs).water_events(), expected)
+
+
+def test_a_window_opens_only_its_folders_of_ingested_patches(odd, store, written_plans):
+    grids.ingest_patches(odd.inputs, store)
+    ingested = grids.with_ingested_grids(odd.inputs, store)
+    assert_same(products.run_water(ingested, store), odd.expected("water_extent_events"))
+    scans = [line for line in "".join(written_plans).splitlines() if "clean_scene_patches" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*scene_month[^\]]*collection_name", line) for line in scans)
 
 
 def rows_per_task(frame):
