@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -15,7 +16,9 @@ from rainshed import plans
 from rainshed.functions.dates import Period
 from rainshed.jobs import areas, baselines, grids, intake, products, requests, upkeep, water_models
 from rainshed.operators.areas import Region
+from rainshed.operators.delivery import Retries
 from rainshed.operators.imagery import CONSTELLATIONS
+from rainshed.operators.moisture import ORBITS
 from rainshed.operators.predictors import PatchPredictor, PixelRule, Predictor
 from rainshed.operators.scenes import Search
 from rainshed.operators.spi import OUTPUTS
@@ -28,8 +31,10 @@ SHOWN_ROWS = 50
 
 COMMANDS: dict[str, Callable] = {
     "precipitation": products.run_precipitation,
+    "precipitation-from-properties": products.run_precipitation_from_properties,
     "vegetation": products.run_vegetation,
     "soil-moisture": products.run_soil_moisture,
+    "radar-moisture": products.retrieve_soil_moisture,
     "water": products.run_water,
     "feed": products.export_feed,
     "cell-weights": baselines.store_cell_weights,
@@ -37,8 +42,10 @@ COMMANDS: dict[str, Callable] = {
     "forecast-normals": baselines.store_forecast_normals,
     "forecast-ratios": baselines.store_forecast_ratios,
     "baselines": baselines.refresh_baselines,
+    "uploaded-baselines": baselines.refresh_uploaded_areas,
     "ingest-rain": grids.ingest_rain,
     "ingest-forecasts": grids.ingest_forecasts,
+    "ingest-patches": grids.ingest_patches,
     "restate-rain": grids.restate_monthly_rain,
     "validate-uploads": areas.validate_uploads,
     "merge-uploads": areas.merge_uploads,
@@ -51,10 +58,13 @@ COMMANDS: dict[str, Callable] = {
     "water-masks": water_models.store_water_masks,
     "water-classifier": water_models.learn_water_classifier,
     "water-segmentation": water_models.run_segmentation,
+    "water-checkpoint": water_models.run_checkpoint,
     "load-posts": intake.load_posts,
     "merge-posts": intake.merge_posts,
     "task-log": intake.read_task_log,
     "stream-messages": messages.start_intake,
+    "stream-redelivery": messages.start_redelivery,
+    "replay-dead-letters": messages.replay_dead_letters,
     "stream-message-rates": messages.start_rates,
     "stream-rain-scores": rain.start_scores,
     "stream-scene-triggers": imagery.start_triggers,
@@ -91,6 +101,11 @@ def search(text: str) -> Search:
     return Search.from_params(collection, params or "{}")
 
 
+def retries(text: str) -> Retries:
+    """Read ATTEMPTS,MIN_DELAY,MAX_DELAY."""
+    return Retries(*map(int, text.split(",")))
+
+
 # A command gets the options that its function has parameters for.
 OPTIONS = {
     "area_ids": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these areas"},
@@ -103,6 +118,11 @@ OPTIONS = {
     "predictor": {"choices": PREDICTORS, "help": "how water is told from land"},
     "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "train on labels before this day"},
     "checkpoint": {"metavar": "FILE", "help": "a trained network in ONNX form"},
+    "checkpoint_id": {"type": int, "metavar": "ID", "help": "the checkpoint to use"},
+    "orbit": {"choices": ("each", "all", *ORBITS), "help": "which passes share a history"},
+    "source": {"choices": grids.CLEAN_PATCHES, "help": "the table of patches"},
+    "handler": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "takes each payload"},
+    "retries": {"type": retries, "metavar": "ATTEMPTS,MIN,MAX", "help": "attempts, and limits of the delay in seconds"},
     "skip": {"type": int, "help": "the number of areas already done"},
     "log_name": {"help": "the log to read"},
     "message_type": {"help": "the message type to subscribe to"},
@@ -139,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
             if "every" in parameters:
                 command.add_argument("--files-per-batch", type=int, metavar="N", help="cut a backlog into batches")
             else:
-                command.add_argument("--ingested", action="store_true", help="read the grids from the store")
+                command.add_argument("--ingested", action="store_true", help="read ingested tables from the store")
         for parameter in parameters:
             if parameter in OPTIONS:
                 flag = f"--{parameter.replace('_', '-')}"

@@ -15,18 +15,23 @@ FOLLOWED_POSTS = Table("followed_posts", key=("post_id",), partition_by=("posted
 AREA_STATE = Table("area_state", key=("aoi_id", "label"))
 
 
+def fold_state(parts: DataFrame) -> DataFrame:
+    """The newest event and the number of events per area and label. The result has the form of the input."""
+    return posts.keep_newest(parts, AREA_STATE.key, ("event_date", *posts.POSTING_ORDER))
+
+
 def _fold_posts(change: Transaction, batch: DataFrame) -> None:
-    order = ("event_date", *posts.POSTING_ORDER)
-    fresh = posts.per_label(admit_posts(change, FOLLOWED_POSTS, batch))
-    rivals = change.stored_near(AREA_STATE, fresh).join(fresh, list(AREA_STATE.key), "semi")
-    change.upsert(AREA_STATE, posts.keep_newest(fresh.unionByName(rivals), AREA_STATE.key, order), scope=fresh)
+    change.append(AREA_STATE, fold_state(posts.per_label(admit_posts(change, FOLLOWED_POSTS, batch))))
 
 
 def start_area_state(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
-    """Fold accepted posts into one row per area and label. A backfill never replaces a newer date."""
+    """Follow each area's newest value per label. A backfill never replaces a newer date.
+
+    A batch appends one row for each area and label that it touches, and reads none. ``area_state`` folds them.
+    """
     return start_stream("area_state", inputs.stream("event_posts"), store, _fold_posts, every)
 
 
 def area_state(store: Store) -> DataFrame:
     """Each area's newest event per label so far, and how many events it has had."""
-    return store.read(AREA_STATE).select(*AREA_STATE.key, "event_date", "post_id", "amount", "n_events")
+    return fold_state(store.read(AREA_STATE)).select(*AREA_STATE.key, "event_date", "post_id", "amount", "n_events")

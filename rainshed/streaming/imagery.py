@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainshed.functions.columns import any_of, is_true
+from rainshed.functions.dates import utc_date, utc_month
 from rainshed.functions.numbers import or_zero
 from rainshed.jobs.areas import current_areas
 from rainshed.operators import scenes
@@ -19,6 +20,9 @@ from rainshed.streaming.sink import start_stream
 
 SCENE_TRIGGERS = Table("scene_triggers")
 IMAGE_PROGRESS = Table("image_progress")
+# A copy has the time of the original, so looking it up needs only one partition, and a stream holds no state.
+SEEN_SCENES = Table("seen_scenes", key=("scene_id",), partition_by=("published_month",))
+SEEN_PATCHES = Table("seen_patches", key=tuple(PATCH), partition_by=("fetched_day",))
 
 # Each flow is run for areas with a label, on the scenes that pass one of its searches.
 TRIGGERS = {
@@ -37,46 +41,53 @@ def start_triggers(inputs: Inputs, store: Store, every: str | None = None) -> St
     ]
 
     def queue(change: Transaction, batch: DataFrame) -> None:
-        hits = scenes.find_scenes(boxes, change.stage(batch))
+        dated = scenes.catalogue(batch).withColumn("published_month", utc_month(F.col("published_at")))
+        fresh = change.stage(change.unseen(SEEN_SCENES, dated))
+        change.append(SEEN_SCENES, fresh.select("scene_id", "published_month"))
+        hits = scenes.find_scenes(boxes, fresh)
         flow_name = F.explode(F.array_compact(F.array(*flows))).alias("flow_name")
         change.append(SCENE_TRIGGERS, hits.select(*IMAGE, flow_name, "scene_date", "published_at"))
 
-    return start_stream("scene_triggers", scenes.catalogue(inputs.stream("scenes")), store, queue, every)
+    return start_stream("scene_triggers", inputs.stream("scenes"), store, queue, every)
+
+
+def fold_progress(parts: DataFrame) -> DataFrame:
+    """Add up what batches have brought of each image. The result has the form of the input."""
+    return parts.groupBy(*IMAGE).agg(
+        F.sum("n_patches").alias("n_patches"),
+        F.max("n_expected").alias("n_expected"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+        F.sum("n_water").alias("n_water"),
+    )
+
+
+def _record_patches(change: Transaction, batch: DataFrame) -> None:
+    fresh = change.stage(change.unseen(SEEN_PATCHES, change.stage(batch.distinct())))
+    change.append(SEEN_PATCHES, fresh.select(*PATCH, "fetched_day"))
+    change.append(IMAGE_PROGRESS, fold_progress(fresh.withColumn("n_patches", F.lit(1))))
 
 
 def start_assembly(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Count each image's patches as they arrive, and release its water count once none is lacking.
 
-    A patch is reduced to its count before it meets any state, so the state holds no pixels. Only
-    changed images are written, as new rows; ``assembled_images`` picks the newest.
+    A patch is reduced to its count where it is read. A batch only appends what it adds to each image.
     """
     patches = full_resolution(inputs.stream("scene_patches")).where("patch_size > 0 AND height > 0 AND width > 0")
     is_water = F.zip_with(cropped("green"), cropped("nir"), lambda green, nir: is_true(green > nir))
-    n_water = or_zero(F.array_size(F.array_remove(is_water, False)))
     down, across = (F.ceil(F.col(side) / F.col("patch_size")) for side in ("height", "width"))
-    is_complete = F.count("*") >= F.max("n_expected")
-    progress = (
-        with_extent(patches)
-        .select(*PATCH, "fetched_at", (down * across).alias("n_expected"), n_water.alias("n_water"))
-        .dropDuplicates(PATCH)
-        .groupBy(*IMAGE)
-        .agg(
-            F.count("*").alias("n_patches"),
-            F.max("n_expected").alias("n_expected"),
-            is_complete.alias("is_complete"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.when(is_complete, F.sum("n_water")).alias("water_pixels"),
-        )
+    counted = with_extent(patches).select(
+        *PATCH,
+        F.col("fetched_at").alias("last_fetched_at"),
+        utc_date(F.col("fetched_at")).alias("fetched_day"),
+        (down * across).alias("n_expected"),
+        or_zero(F.array_size(F.array_remove(is_water, False))).alias("n_water"),
     )
-
-    def record(change: Transaction, batch: DataFrame) -> None:
-        change.append(IMAGE_PROGRESS, batch)
-
-    return start_stream("patch_assembly", progress, store, record, every, output_mode="update")
+    return start_stream("patch_assembly", counted, store, _record_patches, every)
 
 
 def assembled_images(store: Store) -> DataFrame:
-    """The newest state of every image, complete or not."""
-    progress = store.read(IMAGE_PROGRESS)
-    newest = F.max_by(F.struct(*progress.drop(*IMAGE).columns), "n_patches")
-    return progress.groupBy(*IMAGE).agg(newest.alias("newest")).select(*IMAGE, "newest.*")
+    """The state of every image so far, complete or not."""
+    is_complete = F.col("n_patches") >= F.col("n_expected")
+    water_pixels = F.when(is_complete, F.col("n_water")).alias("water_pixels")
+    figures = "n_patches", "n_expected", is_complete.alias("is_complete"), "last_fetched_at", water_pixels
+    return fold_progress(store.read(IMAGE_PROGRESS)).select(*IMAGE, *figures)

@@ -17,7 +17,6 @@ def start_stream(
     store: Store,
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch in one transaction: at the interval ``every``, or until caught up.
 
@@ -29,13 +28,9 @@ def start_stream(
         with scratch_scope(store.spark), store.transaction() as change:
             if change.claim_batch(name, batch_id):
                 apply(change, batch)
-            else:
-                # Stateful operators commit their state only when the batch is consumed.
-                batch.write.format("noop").mode("append").save()
 
     return (
         rows.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

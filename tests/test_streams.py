@@ -1,14 +1,17 @@
 """Streams give the batch result whatever the arrival order, batch boundaries, stops and replays."""
 
 import json
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainshed import Inputs
-from rainshed.jobs.baselines import CELL_WEIGHTS, RAIN_NORMALS
+from rainshed.jobs import baselines, upkeep
 from rainshed.jobs.intake import REJECTED_POSTS
+from rainshed.operators.delivery import Retries, in_maintenance
 from rainshed.sources.files import Files
 from rainshed.streaming import area_state, imagery, messages, rain, tasks
 from tests.comparison import assert_same
@@ -17,6 +20,11 @@ from tests.rows import add_file, at, listed
 
 STREAMS = {
     "message_intake_stream": ("push_messages", messages.start_intake, messages.routed_messages),
+    "stream_message_retries": (
+        "push_messages",
+        partial(messages.start_redelivery, downtime=in_maintenance, event_time=True),
+        lambda store: store.read(messages.DELIVERY_ATTEMPTS),
+    ),
     "stream_message_rates": ("push_messages", messages.start_rates, messages.hourly_rates),
     "stream_latest_area_state": ("event_posts", area_state.start_area_state, area_state.area_state),
     "stream_task_attempts": ("task_logs", tasks.start_attempts, tasks.attempts_so_far),
@@ -33,9 +41,7 @@ def test_stream_survives_stops_before_and_after_publishing(spark, odd, inputs_of
     rows = tables[source]
     inputs = inputs_of(**{**tables, source: rows[::3]})
     if source == "rain_grid":
-        with store.transaction() as change:
-            change.overwrite(CELL_WEIGHTS, spark.createDataFrame(odd.expected("area_cell_weights")))
-            change.overwrite(RAIN_NORMALS.table, spark.createDataFrame(odd.expected("rain_climatology")))
+        baselines.refresh_baselines(odd.inputs, store)
     create_text = Files.create_text
 
     def run_until_stopped(after_publishing):
@@ -52,10 +58,19 @@ def test_stream_survives_stops_before_and_after_publishing(spark, odd, inputs_of
     add_file(inputs.folder, source, rows[1::3])
     run_until_stopped(after_publishing=False)
     add_file(inputs.folder, source, rows[2::3])
-    start(Inputs(spark, inputs.folder, files_per_batch=1), store).awaitTermination()
+    stream = start(Inputs(spark, inputs.folder, files_per_batch=1), store)
+    stream.awaitTermination()
 
     assert list(store.manifest()["batches"].values()) == [2]
     assert_same(result(store), odd.expected(name))
+    assert not stream.lastProgress.stateOperators
+
+    for table in upkeep.FOLDS.keys() & store.tables().keys():
+        manifests = [json.loads(path.read_text()) for path in sorted(Path(store.root, "_manifests").glob("*.json"))]
+        ever_published = {folder for each in manifests for folder in each["tables"].get(table, {}).get("folders", [])}
+        assert ever_published == set(manifests[-1]["tables"][table]["folders"])
+        upkeep.compact_table(store, table)
+        assert_same(result(store), odd.expected(name))
 
 
 def test_a_message_gets_five_attempts_and_never_stops_the_stream(inputs_of, store, tmp_path):
@@ -70,11 +85,11 @@ def test_a_message_gets_five_attempts_and_never_stops_the_stream(inputs_of, stor
             if calls.tell() <= fails:
                 raise TimeoutError("busy")
 
-    messages.start_intake(inputs, store, handler=handler).awaitTermination()
+    messages.start_redelivery(inputs, store, handler=handler, retries=Retries(min_delay=0)).awaitTermination()
     assert listed(store.read(messages.ACCEPTED), "payload", "attempts") == [('{"fails":0}', 1), ('{"fails":4}', 5)]
     assert listed(store.read(messages.DEAD_LETTERS), "message_id", "body", "reason", "attempts", "error") == [
         (2, bodies[2], "handler", 5, "TimeoutError('busy')"),
-        (3, bodies[3], "unparseable", 1, None),
+        (3, bodies[3], "unparseable", 5, None),
     ]
     assert [len(Path(tmp_path, f"calls-{fails}").read_text()) for fails in (0, 4, 99)] == [1, 5, 5]
 
@@ -83,6 +98,30 @@ def test_a_message_gets_five_attempts_and_never_stops_the_stream(inputs_of, stor
         assert listed(store.read(messages.ACCEPTED), "message_id") == [(0,), (1,), (2,)]
 
 
+def test_delays_double_up_to_their_limit():
+    assert Retries(attempts=8).offsets() == [0, 10, 30, 70, 150, 310, 610, 910]
+
+
+def test_a_short_outage_dead_letters_nothing_and_holds_up_no_other_message(inputs_of, store):
+    def message(message_id):
+        body = json.dumps({"message": {"data": {}}})
+        return dict(message_id=message_id, body=body, published_at=at("2022-02-01"), attributes={"type": "model"})
+
+    def is_down(payload):
+        raise ConnectionError("made-up outage")
+
+    inputs = inputs_of(push_messages=[message(1)])
+    messages.start_redelivery(inputs, store, handler=is_down, retries=Retries(5, 3600, 3600)).awaitTermination()
+    add_file(inputs.folder, "push_messages", [message(1), message(2)])
+    messages.start_redelivery(inputs, store, handler=is_down, retries=Retries(min_delay=1)).awaitTermination()
+    time.sleep(1)
+    messages.start_intake(inputs, store, handler=len).awaitTermination()
+    attempts = listed(store.read(messages.DELIVERY_ATTEMPTS), "message_id", "attempt_no", "route")
+    assert attempts == [(1, 1, "retry"), (2, 1, "retry"), (2, 2, "accepted")]
+    assert listed(store.read(messages.WAITING), "message_id", "attempt_no") == [(1, 2)]
+    assert store.read(messages.DEAD_LETTERS).isEmpty()
+
+
 def test_rejected_posts_are_quarantined_by_the_stream(odd, store):
     area_state.start_area_state(odd.inputs, store).awaitTermination()
     faults = [(post["post_id"], post["first_fault"]) for post in odd.expected("event_batch_load").to_pylist()]
