@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.columns import first_met
+from rainshed.functions.columns import any_of, first_met, let
 from rainshed.functions.dates import Period
 from rainshed.functions.documents import OVERSIZED
 from rainshed.jobs import areas as area_jobs
@@ -40,30 +40,36 @@ class Baseline:
     grids: tuple[str, ...]
     compute: Callable[..., DataFrame]
     property_name: str
-    to_documents: Callable[[DataFrame], DataFrame]
+    to_document: Callable[[Column], Column]
 
     @property
     def table(self) -> Table:
         """Where it is stored."""
         return Table(self.name, key=("aoi_id",), partition_by=(BUCKET,))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """One struct per area, named like the baseline: its few ``rows`` as a list, and its ``document``."""
+        listed = rows.groupBy("aoi_id").agg(F.collect_list(F.struct(*rows.columns[1:])).alias("rows"))
+        document = let(F.sort_array("rows"), self.to_document).alias("document")
+        return listed.select("aoi_id", F.struct("rows", document).alias(self.name))
+
     def read(self, store: Store) -> DataFrame:
         """Its stored rows."""
         return store.read(self.table).drop("shape_hash", BUCKET)
 
 
 RAIN_NORMALS = Baseline(
-    "rain_normals", (RAIN_GRID,), AreaClimate.rain_normals, properties.RAIN_PROPERTY, properties.rain_documents
+    "rain_normals", (RAIN_GRID,), AreaClimate.rain_normals, properties.RAIN_PROPERTY, properties.rain_document
 )
 FORECAST_NORMALS = Baseline(
     "forecast_normals",
     (FORECAST_GRID,),
     AreaClimate.forecast_normals,
     properties.FORECAST_PROPERTY,
-    properties.forecast_documents,
+    properties.forecast_document,
 )
 FORECAST_RATIOS = Baseline(
-    "forecast_ratios", GRIDS, AreaClimate.forecast_ratio, properties.RATIO_PROPERTY, properties.ratio_documents
+    "forecast_ratios", GRIDS, AreaClimate.forecast_ratio, properties.RATIO_PROPERTY, properties.ratio_document
 )
 BASELINES = (RAIN_NORMALS, FORECAST_NORMALS, FORECAST_RATIOS)
 NORMALS = {RAIN_GRID: RAIN_NORMALS, FORECAST_GRID: FORECAST_NORMALS}
@@ -82,12 +88,13 @@ def _replace(change: Transaction, table: Table, rows: DataFrame, shapes: DataFra
     change.upsert(table, rows.join(shapes, "aoi_id"), scope=shapes)
 
 
-def _obstacles(climate: AreaClimate, areas: DataFrame, grids: Sequence[str]) -> DataFrame:
-    reach = climate.weights(grids).groupBy("aoi_id").agg(F.size(F.collect_set("grid_name")).alias("n_grids"))
-    oversized = areas.where(properties.are_oversized()).select("aoi_id", F.lit(True).alias(OVERSIZED))
-    faults = {"geometry": F.col("kind") != "polygon", "no_cells": ~F.col("n_grids").eqNullSafe(len(grids))}
-    judged = climate.listed.join(reach, "aoi_id", "left").join(oversized, "aoi_id", "left")
-    return judged.select("aoi_id", first_met(faults | {OVERSIZED: F.col(OVERSIZED)}).alias("reason"))
+def _with_obstacles(climate: AreaClimate, grids: Sequence[str]) -> DataFrame:
+    """The listed shapes with the ``reason`` why a baseline is lacking from their properties, or null."""
+    shapes = climate.listed
+    for grid, zones in zip(grids, climate.zones(*grids)):
+        shapes = shapes.join(zones.members.withColumnRenamed("zone_id", grid), "aoi_id", "left")
+    faults = {"geometry": F.col("kind") != "polygon", "no_cells": any_of(map(F.isnull, grids))}
+    return shapes.select(*SHAPE, first_met(faults | {OVERSIZED: F.col(OVERSIZED)}).alias("reason"))
 
 
 def _refresh(
@@ -100,20 +107,23 @@ def _refresh(
 ) -> DataFrame:
     """Replace the chosen listed areas' rows and properties in one transaction; return these areas' shapes."""
     grids = [grid for grid in GRIDS if any(grid in baseline.grids for baseline in baselines)]
-    areas = current_areas(inputs, store, area_ids)
-    climate = climate_of(inputs, areas, region, period or BASELINE_YEARS).reduce_grids(grids)
-    results = [baseline.compute(climate, period) if period else baseline.compute(climate) for baseline in baselines]
+    oversized = properties.are_oversized().alias(OVERSIZED)
+    shapes = materialize(shapes_with_listings(current_areas(inputs, store, area_ids), region, oversized))
+    climate = AreaClimate(inputs, shapes, period or BASELINE_YEARS).reduce_grids(grids)
+    per_area, window = _with_obstacles(climate, grids), [period] if period else []
+    for baseline in baselines:
+        per_area = per_area.join(baseline.compute(climate, *window, then=baseline.gather), "aoi_id", "left")
+
     with store.transaction() as change:
-        documents = {}
-        for baseline, rows in zip(baselines, change.stage_all(*results)):
-            _replace(change, baseline.table, rows, climate.listed)
-            documents[baseline.property_name] = baseline.to_documents(rows)
+        per_area = change.stage(bucketed(per_area))
+        for baseline in baselines:
+            change.upsert(baseline.table, per_area.select(*SHAPE, F.inline(f"{baseline.name}.rows"), BUCKET), per_area)
         if is_whole := baselines == BASELINES:
-            _replace(change, CELL_WEIGHTS, climate.weights(), climate.listed)
-        fresh = properties.document_maps(bucketed(climate.listed.select(*SHAPE)), documents)
-        area_jobs.store_properties(change, inputs, store, fresh, area_ids)
-        job = "baselines" if is_whole else baselines[0].name
-        area_jobs.set_areas_aside(change, {job: _obstacles(climate, areas, grids)})
+            _replace(change, CELL_WEIGHTS, climate.weights(), per_area)
+        names, documents = zip(*((baseline.property_name, f"{baseline.name}.document") for baseline in baselines))
+        by_name = F.map_from_arrays(F.lit(list(names)), F.array(*documents)).alias("documents")
+        area_jobs.store_properties(change, inputs, store, per_area.select(*SHAPE, by_name, BUCKET), area_ids)
+        area_jobs.set_areas_aside(change, {"baselines" if is_whole else baselines[0].name: per_area})
     return climate.listed
 
 
@@ -241,8 +251,9 @@ def refresh_uploaded_areas(inputs: Inputs, store: Store, region: Region = SOUTHE
         due = materialize(due.join(complete, SHAPE, "anti"))
     _refresh(inputs, store, BASELINES, region, due)
 
-    rain = RAIN_NORMALS.read(store).selectExpr("aoi_id", "'rain'", "month_no", "0", "tp_mean", "tp_std")
-    runs = FORECAST_NORMALS.read(store).selectExpr("aoi_id", "'forecast'", "init_month", "month_rank", "tp_mean", "tp_std")
+    moments = "tp_mean", "tp_std"
+    rain = RAIN_NORMALS.read(store).selectExpr("aoi_id", "'rain'", "month_no", "0", *moments)
+    runs = FORECAST_NORMALS.read(store).selectExpr("aoi_id", "'forecast'", "init_month", "month_rank", *moments)
     ratios = FORECAST_RATIOS.read(store).selectExpr("aoi_id", "'ratio'", "0", "0", "ratio", "NULL")
     key, values = ["baseline", "month_no", "month_rank"], ["amount", "spread"]
     listed = applied.join(only_listed(shapes_with_listings(uploaded, region)), "aoi_id", "semi")

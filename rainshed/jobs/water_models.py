@@ -96,7 +96,7 @@ def run_checkpoint(
     period: Period = WATER_PERIOD,
     checkpoint_id: int | None = None,
 ) -> DataFrame:
-    """The water job with a network from the table of checkpoints, by default the newest; store and return the events."""
+    """The water job with a network from the table of checkpoints, by default the newest; return the events."""
     checkpoints = inputs.read("water_checkpoints")
     if checkpoint_id is not None:
         checkpoints = checkpoints.where(F.col("checkpoint_id") == checkpoint_id)

@@ -74,10 +74,10 @@ def takes_rain() -> Column:
     return has_label(FARMLAND) | has_label(BASIN)
 
 
-def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA) -> DataFrame:
+def shapes_with_listings(areas: DataFrame, region: Region = SOUTHERN_AFRICA, *carried: Column) -> DataFrame:
     """Every area's shape and ``listings``: farmland is listed wherever it lies, a basin if it meets the region."""
     listings = F.array(F.when(has_label(FARMLAND), FARMLAND), F.when(has_label(BASIN) & region.meets_shape(), BASIN))
-    return evaluate_once(parse_shapes(areas, shape_hash()), listings=F.array_compact(listings))
+    return evaluate_once(parse_shapes(areas, shape_hash(), *carried), listings=F.array_compact(listings))
 
 
 def only_listed(shapes: DataFrame) -> DataFrame:

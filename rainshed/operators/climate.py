@@ -18,6 +18,10 @@ from rainshed.sources.inputs import Inputs
 Derivation = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class AreaClimate:
     """Weighs and reduces a grid on first use, once, for the listed areas, and derives every series from that.
 
@@ -92,9 +96,9 @@ class AreaClimate:
         """Monthly totals."""
         return self.rain_zones.spread(self._monthly_totals)
 
-    def rain_normals(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
-        """The observed climatology."""
-        return self.rain_zones.spread(normals.rain_normals(self._monthly_totals, baseline))
+    def rain_normals(self, baseline: Period = normals.RAIN_BASELINE, then: Derivation = _unchanged) -> DataFrame:
+        """The observed climatology, or what is ``then`` derived from it."""
+        return self.rain_zones.spread(then(normals.rain_normals(self._monthly_totals, baseline)))
 
     def observed_spi(self) -> DataFrame:
         """The score of every observed month."""
@@ -104,21 +108,23 @@ class AreaClimate:
         """The first seven monthly totals of every run."""
         return self.forecast_zones.spread(self._first_months)
 
-    def forecast_normals(self, baseline: Period = normals.FORECAST_BASELINE) -> DataFrame:
-        """The forecast climatology."""
-        return self.forecast_zones.spread(normals.forecast_normals(self._first_months, baseline))
+    def forecast_normals(
+        self, baseline: Period = normals.FORECAST_BASELINE, then: Derivation = _unchanged
+    ) -> DataFrame:
+        """The forecast climatology, or what is ``then`` derived from it."""
+        return self.forecast_zones.spread(then(normals.forecast_normals(self._first_months, baseline)))
 
     def forecast_spi(self) -> DataFrame:
         """The scores of every run's six lead months."""
         return self.forecast_zones.spread(spi.forecast_scores(self._first_months))
 
-    def forecast_ratio(self, baseline: Period = normals.RAIN_BASELINE) -> DataFrame:
-        """Mean observed rain over mean forecast rain, for every listed area."""
+    def forecast_ratio(self, baseline: Period = normals.RAIN_BASELINE, then: Derivation = _unchanged) -> DataFrame:
+        """Mean observed rain over mean forecast rain for every listed area, or what is ``then`` derived from it."""
         return normals.observed_to_forecast(
             self.listed.select("aoi_id"),
             self.rain_zones.spread(normals.mean_daily_rain(self._monthly_totals, baseline)),
             self.forecast_zones.spread(normals.mean_step_rain(self._run_months, baseline)),
-        )
+        ).transform(then)
 
     def _reduce_rain(self) -> DataFrame:
         return rain.area_months(self.rain_zones.cover(self.cell_stretches()))

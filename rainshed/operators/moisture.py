@@ -28,7 +28,7 @@ def _ranges(patches: DataFrame) -> DataFrame:
     per_frame = _levels(patches).groupBy(*FRAME, "history", "pixel_no", "y", "x")
     per_frame = per_frame.agg(F.min("level").alias("dry"), F.max("level").alias("wet"), F.count("level").alias("n"))
     pixel = Window.partitionBy("aoi_id", "y", "x", "history")
-    figures = (combine(name).over(pixel).alias(name) for combine, name in ((F.min, "dry"), (F.max, "wet"), (F.sum, "n")))
+    figures = (merge(name).over(pixel).alias(name) for merge, name in ((F.min, "dry"), (F.max, "wet"), (F.sum, "n")))
     return (
         per_frame.select(*FRAME, "history", F.struct("pixel_no", *figures).alias("range"))
         .groupBy(*FRAME, "history")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions import documents as doc
-from rainshed.functions.columns import evaluate_once, first_met
+from rainshed.functions.columns import evaluate_once, first_met, let
 from rainshed.functions.numbers import finite
 from rainshed.operators.forecast import MONTHS_PER_RUN
 
@@ -35,46 +35,38 @@ def _map_of(values: Mapping[str, Column]) -> Column:
     return F.map_filter(everything, lambda _, value: value.isNotNull())
 
 
-def _collect_map(key: Column, value: Column) -> Column:
-    """Aggregate: a map of the values that are not null, in order of their keys, or null if there are none."""
-    entries = F.collect_list(F.when(value.isNotNull(), F.struct(key.alias("key"), value)))
-    in_order = F.array_sort(entries, lambda one, other: (one["key"] - other["key"]).cast("int"))
-    return F.when(F.size(entries) > 0, F.map_from_entries(in_order))
+def _map_by(rows: Column, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    """A map of the rows' values that are not null, or null if there are none."""
+    entries = F.transform(rows, lambda row: F.struct(key(row).alias("key"), value(row).alias("value")))
+    present = F.filter(entries, lambda entry: entry.value.isNotNull())
+    return let(present, lambda found: F.when(F.size(found) > 0, F.map_from_entries(found)))
 
 
-def _by_statistic(statistics: Sequence[str], key: Column) -> Column:
-    return _map_of({name: _collect_map(key, finite(F.col(f"tp_{name}"))) for name in statistics})
+def _by_statistic(rows: Column, statistics: Sequence[str], key: Callable[[Column], Column]) -> Column:
+    def figures(name: str) -> Column:
+        return _map_by(rows, key, lambda row: finite(row[f"tp_{name}"]))
 
+    return _map_of({name: figures(name) for name in statistics})
 
-def rain_documents(normals: DataFrame) -> DataFrame:
-    """Per area, its at most twelve climatology rows as a ``document``: statistic, then month."""
-    document = F.to_json(_by_statistic(RAIN_STATISTICS, F.col("month_no")))
-    return normals.groupBy("aoi_id").agg(document.alias("document"))
 
+def rain_document(rows: Column) -> Column:
+    """An area's list of at most twelve climatology rows as JSON: statistic, then month."""
+    return F.to_json(_by_statistic(rows, RAIN_STATISTICS, lambda row: row.month_no))
 
-def forecast_documents(normals: DataFrame) -> DataFrame:
-    """Per area, its at most 84 climatology rows as a ``document``: start month, statistic, then rank as '1.0'."""
-    return (
-        normals.repartition("aoi_id")
-        .groupBy("aoi_id", "init_month")
-        .agg(_by_statistic(FORECAST_STATISTICS, F.col("month_rank").cast("double")).alias("statistics"))
-        .groupBy("aoi_id")
-        .agg(F.to_json(_collect_map(F.col("init_month"), F.col("statistics"))).alias("document"))
-    )
 
+def forecast_document(rows: Column) -> Column:
+    """An area's list of at most 84 climatology rows as JSON: start month, statistic, then rank as '1.0'."""
+
+    def statistics(month: Column) -> Column:
+        own = F.filter(rows, lambda row: row.init_month == month)
+        return _by_statistic(own, FORECAST_STATISTICS, lambda row: row.month_rank.cast("double"))
 
-def ratio_documents(ratios: DataFrame) -> DataFrame:
-    """Per area, its ratio as a ``document`` that is a bare number."""
-    return ratios.select("aoi_id", finite(F.col("ratio")).cast("string").alias("document"))
+    return F.to_json(_map_by(F.array_distinct(rows.init_month), lambda month: month, statistics))
 
 
-def document_maps(processed: DataFrame, documents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each processed area its ``documents``: JSON text by property name, null where it has none."""
-    merged = processed
-    for name, per_area in documents.items():
-        merged = merged.join(per_area.withColumnRenamed("document", name), "aoi_id", "left")
-    by_name = F.map_from_arrays(F.lit(list(documents)), F.array(*documents))
-    return merged.select(*processed.columns, by_name.alias("documents"))
+def ratio_document(rows: Column) -> Column:
+    """An area's list of one ratio row as JSON, which is a bare number."""
+    return finite(rows[0].ratio).cast("string")
 
 
 def with_documents(areas: DataFrame) -> DataFrame:

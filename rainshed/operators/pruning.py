@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,14 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 class Keys:
-    """Wanted keys, measured once. Their range reaches the Parquet scan, which passes over row groups outside it."""
+    """Wanted keys, measured once. Their range reaches the Parquet scan, which passes over row groups outside it.
+
+    A caller who knows their ``extent``, a bound on their number and each column's range, saves measuring it.
+    """
 
-    def __init__(self, keys: DataFrame) -> None:
-        n_keys, *ranges = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    def __init__(self, keys: DataFrame, extent: Sequence | None = None) -> None:
+        limits = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+        n_keys, *ranges = extent or keys.agg(F.count("*"), *limits).first()
         self._keys = keys
         self._in_range = all_of(F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges))
         self.are_few = n_keys <= MAX_BROADCAST_KEYS
@@ -29,7 +35,7 @@ class Keys:
         return near.join(F.broadcast(self._keys), self._keys.columns, "semi") if self.are_few else near
 
     def select(self, rows: DataFrame, *parts: str) -> DataFrame:
-        """Exactly the wanted rows. If they must be shuffled for that, the ``parts`` of a large key go their own ways."""
+        """Exactly the wanted rows. If that takes a shuffle, the ``parts`` of a large key go their own ways."""
         near, key = self.narrow(rows), [*self._keys.columns, *parts]
         if self.are_few:
             return near

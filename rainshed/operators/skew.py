@@ -7,6 +7,7 @@ the crowded ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +25,18 @@ class Salting:
     """How many parts each key of ``rows`` is split into. A key with few rows has the one ``salt`` 0.
 
     The other side of the join is copied once per part, which adds at most one row for every
-    ``rows_per_salt`` rows of the result.
+    ``rows_per_salt`` rows of the result. A caller who knows the ``most_rows`` of any key saves counting them.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_salt: int | None = None) -> None:
-        self._key = list(key)
-        n_salts = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
-        self._crowded = materialize(rows.groupBy(*key).agg(n_salts.alias("n_salts")).where("n_salts > 1"))
-        self.is_needed = not self._crowded.isEmpty()
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], rows_per_salt: int | None = None, most_rows: float = math.inf
+    ) -> None:
+        self._key, rows_per_salt = list(key), rows_per_salt or ROWS_PER_SALT
+        self.is_needed = most_rows > rows_per_salt
+        if self.is_needed:
+            n_salts = F.ceil(F.count("*") / rows_per_salt).alias("n_salts")
+            self._crowded = materialize(rows.groupBy(*key).agg(n_salts).where("n_salts > 1"))
+            self.is_needed = not self._crowded.isEmpty()
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts. It follows from ``row_id``, so a retried task agrees."""

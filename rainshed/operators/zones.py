@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.columns import choose
 from rainshed.functions.geometry import Box, Edge
 from rainshed.functions.numbers import NOISE, clamp, on_binary_grid
-from rainshed.operators.pruning import narrow_to
+from rainshed.operators.pruning import Keys
 from rainshed.operators.shapes import slab_holds, slabs, with_edges
 from rainshed.operators.skew import Salting, over_all_tasks
 from rainshed.operators.spatial import join_boxes
@@ -98,12 +98,17 @@ class Zones:
     cells: DataFrame
     members: DataFrame
     salting: Salting
+    cell_ids: Keys
 
     @classmethod
     def by_grid(cls, grid_names: Sequence[str], weights: DataFrame) -> dict[str, Zones]:
         """The zones that weights make on each grid. A zone's weights add up to 1, without rounding in any order."""
         weights = weights.where(F.col("grid_name").isin(*grid_names)).select("aoi_id", "cell_id", "grid_name", "weight")
-        salting = Salting(weights, ["cell_id"])
+        per_cell = weights.groupBy("grid_name", "cell_id").count()
+        figures = F.max("count").alias("most"), F.sum("count"), F.array(F.min("cell_id"), F.max("cell_id"))
+        per_grid = per_cell.groupBy("grid_name").agg(*figures).collect()
+        cell_ranges = {row.grid_name: row[2:] for row in per_grid}
+        salting = Salting(weights, ["cell_id"], most_rows=max((row.most for row in per_grid), default=0))
         extents = weights.groupBy("aoi_id", "grid_name").agg(
             F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"), F.sum("weight").alias("all_weights")
         )
@@ -116,15 +121,15 @@ class Zones:
             .withColumn("weight", on_binary_grid(F.col("weight") / F.col("all_weights"), 50))
         )
         cells, members = zoned.where("aoi_id = zone_id"), zoned.where("cell_id = first_cell")
-        return {
-            name: cls(
-                weights.where(F.col("grid_name") == name),
-                cells.where(F.col("grid_name") == name).select("aoi_id", "cell_id", "salt", "weight"),
-                members.where(F.col("grid_name") == name).select("aoi_id", "zone_id"),
-                salting,
-            )
-            for name in grid_names
-        }
+
+        def on(name: str) -> Zones:
+            is_own = F.col("grid_name") == name
+            own_cells = cells.where(is_own).select("aoi_id", "cell_id", "salt", "weight")
+            cell_ids = Keys(own_cells.select("cell_id"), cell_ranges.get(name))
+            own_members = members.where(is_own).select("aoi_id", "zone_id")
+            return cls(weights.where(is_own), own_cells, own_members, salting, cell_ids)
+
+        return {name: on(name) for name in grid_names}
 
     @classmethod
     def on_grid(cls, grid_name: str, weights: DataFrame) -> Zones:
@@ -133,7 +138,7 @@ class Zones:
 
     def narrow(self, grid: DataFrame) -> DataFrame:
         """Skip the grid's cells under no zone, as far as that takes no shuffle."""
-        return narrow_to(grid, self.cells.select("cell_id"))
+        return self.cell_ids.narrow(grid)
 
     def cover(self, cell_rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Each of the cells' rows once per zone over its cell, with the zone's aoi_id and weight.

@@ -32,7 +32,8 @@ def read_areas(spark: SparkSession, path: str | list[str], one_per_line: bool =
     return (
         documents.select(doc.parse_strict(text), doc.parse_verbatim(text), "_metadata.file_name")
         .toDF("document", "verbatim", "file")
-        .select("file", F.inline(F.arrays_zip(features("document"), features("verbatim"))).alias("feature", "as_written"))
+        .select("file", F.inline(F.arrays_zip(features("document"), features("verbatim"))))
+        .toDF("file", "feature", "as_written")
         .select(
             F.coalesce(member("id", "aoi_id").try_cast("string").try_cast("bigint"), no_id).alias("aoi_id"),
             member("labels", "labels").try_cast("array<string>").alias("labels"),

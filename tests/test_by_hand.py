@@ -88,7 +88,8 @@ def test_exposure_weighs_fields_by_their_surface(spark, inputs_of):
 
 def test_stress_is_unknown_where_neither_soil_nor_crops_were_seen(spark, inputs_of):
     usual = [(month(number, 2019), 0.0, 0.5, 0.5) for number in (1, 2, 3, 4)]
-    dry = [(month(1), -2.0, None, None), (month(2), -2.0, 0.6, 0.6), (month(3), -2.0, 0.1, 0.6), (month(4), -2.0, None, 0.1)]
+    seen = [(None, None), (0.6, 0.6), (0.1, 0.6), (None, 0.1)]
+    dry = [(month(number), -2.0, *soil_and_crops) for number, soil_and_crops in enumerate(seen, 1)]
     panel = of_one_area(spark, "month_start date, spi double, soil_moisture double, ndvi double", usual + dry)
     stages = farmland.stress_stages(panel, inputs_of(areas=[area(1, None, FARM)]).read("areas"))
     assert [stage for _, stage in listed(stages, "month_start", "stage")] == ["unknown", "watch", "warning", "alert"]
@@ -96,7 +97,8 @@ def test_stress_is_unknown_where_neither_soil_nor_crops_were_seen(spark, inputs_
 
 def test_every_year_has_a_row_whatever_is_known_of_its_season(spark):
     whole_year = [0.0] * 100 + [5.0] * 20 + [0.0] * 246
-    years = seasons.rainy_seasons(rain_months(spark, {1: whole_year, 2: [0.0, 9.0, None, 9.0, 0.0], 3: [1.0], 4: [None]}))
+    daily = {1: whole_year, 2: [0.0, 9.0, None, 9.0, 0.0], 3: [1.0], 4: [None]}
+    years = seasons.rainy_seasons(rain_months(spark, daily))
     assert listed(years, "aoi_id", "status", "n_days", "length_days", "season_tp") == [
         (1, "ok", 366, 20, 100),
         (2, "partial", 4, 3, 18),

@@ -3,7 +3,6 @@
 import json
 from datetime import date
 
-import pyarrow.compute as pc
 import pytest
 
 from rainshed import Period
@@ -87,7 +86,8 @@ def test_only_uploaded_areas_get_new_baselines_and_other_buckets_are_not_rewritt
 
 
 def test_areas_are_scored_from_their_own_properties_and_one_month_of_rain(inputs_of, store):
-    carried = ['{"CHIRPS_SPI": {"std": {"1": 4}, "mean": {"1": 70, "01": 0}}}', '{"CHIRPS_SPI": {"mean": {"1": "70"}}}', None]
+    carried = ['{"CHIRPS_SPI": {"std": {"1": 4}, "mean": {"1": 70, "01": 0}}}']
+    carried += ['{"CHIRPS_SPI": {"std": {"1": 4}, "mean": {"1": "70"}}}', None]
     inputs = inputs_of(
         areas=[area(aoi_id, IN_THE_DESERT, FARM, properties=text) for aoi_id, text in enumerate(carried)],
         grid_cells=[dict(cell_id=1, grid_name="rain", lon=20.525, lat=-19.975)],

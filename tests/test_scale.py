@@ -112,7 +112,8 @@ def test_a_window_opens_only_its_folders_of_ingested_patches(odd, store, written
     ingested = grids.with_ingested_grids(odd.inputs, store)
     assert_same(products.run_water(ingested, store), odd.expected("water_extent_events"))
     scans = [line for line in "".join(written_plans).splitlines() if "clean_scene_patches" in line]
-    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*scene_month[^\]]*collection_name", line) for line in scans)
+    pruned = re.compile(r"PartitionFilters: \[[^\]]*scene_month[^\]]*collection_name")
+    assert scans and all(map(pruned.search, scans))
 
 
 def rows_per_task(frame):

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from rainshed.jobs import areas, baselines, intake
 from rainshed.operators import messages, posts, tasks, uploads
 from tests.odd_world import FARM
