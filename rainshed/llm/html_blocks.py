@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 BLOCK = (
     "struct<text: string, n_chars: int, link_density: double, stop_word_density: double,"
-    " is_heading: boolean, is_furniture: boolean, content_mark: int>"
+    " heading_level: int, is_furniture: boolean, content_mark: int>"
 )
 
 # Element names of the HTML standard, by what they mean for the text.
@@ -41,7 +41,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as has-sidebar or tag-cookies tells about an element without naming it.
-DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+DESCRIPTION = re.compile(r"\b(?:category|has|layout|no|tag|with)[-_]\S*")
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -51,7 +51,7 @@ class Context(NamedTuple):
     tag: str = ""
     is_unread: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading_level: int = 0
     is_furniture: bool = False
     is_title_area: bool = False
     content_mark: int = 0
@@ -71,7 +71,7 @@ def _entered(outer: Context, tag: str, attributes: str) -> Context:
         tag,
         outer.is_unread or tag in UNREAD or is_hidden,
         outer.is_link or (tag == "a" and "href" in values),
-        outer.is_heading or tag in HEADINGS,
+        int(tag[1]) if tag in HEADINGS else outer.heading_level,
         (outer.is_furniture and tag != "main") or (bool(furniture) and not is_title_area),
         outer.is_title_area or is_title_area,
         max(outer.content_mark, 2 if tag == "article" else int(bool(names & CONTENT_NAMES))),
@@ -129,6 +129,6 @@ def _measured(text: str, runs: list[tuple[str, Context]], stop_words: frozenset[
     words = text.lower().replace(",", "").replace(".", "").split(" ")
     link_chars = sum(len(" ".join(part.split())) for part, context in runs if context.is_link)
     context = next(context for part, context in runs if part.strip())
-    is_furniture = context.is_furniture or (context.is_title_area and not context.is_heading)
+    is_furniture = context.is_furniture or (context.is_title_area and not context.heading_level)
     densities = link_chars / len(text), sum(map(stop_words.__contains__, words)) / len(words)
-    return text, len(text), *densities, context.is_heading, is_furniture, context.content_mark
+    return text, len(text), *densities, context.heading_level, is_furniture, context.content_mark

@@ -23,6 +23,7 @@ from rainshed.llm.html_blocks import BLOCK, page_blocks
 
 # One letter per label. Good and bad are decided; a likely block leans to good, a short one to neither.
 GOOD, BAD, LIKELY, SHORT = "g", "b", "l", "s"
+MIN_MARKED_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,22 @@ class BlockRules:
 
 
 def _within_marked_content(pages: DataFrame) -> DataFrame:
-    """Where a page marks content that is more than links, keep just the blocks with its strongest mark."""
-    content = F.filter("blocks", lambda block: ~block.is_furniture & (block.link_density < 1))
-    marked = pages.withColumn("mark", F.coalesce(F.array_max(content.content_mark), F.lit(0)))
-    within = F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark == F.col("mark")))
+    """Keep just the blocks with the strongest content mark that covers a fair share of the page's own text.
+
+    A mark on a teaser or a byline alone says nothing. An article with a first-level heading counts however short.
+    """
+
+    def own_chars(mark: int) -> Column:
+        marked = F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark >= mark))
+        return F.aggregate(marked, F.lit(0.0), lambda total, block: total + block.n_chars * (1 - block.link_density))
+
+    least = own_chars(0) * MIN_MARKED_SHARE
+    is_titled = F.exists("blocks", lambda one: ~one.is_furniture & (one.content_mark == 2) & (one.heading_level == 1))
+    mark = F.when(is_titled | (own_chars(2) > least), 2).when(own_chars(1) > least, 1).otherwise(0)
+    marked = pages.withColumn("mark", mark)
+    within = F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark >= F.col("mark")))
     in_article = F.col("mark") > 0
-    return marked.withColumns({"in_article": in_article, "blocks": F.when(in_article, within).otherwise(F.col("blocks"))})
+    return marked.withColumns({"in_article": in_article, "blocks": F.coalesce(F.when(in_article, within), "blocks")})
 
 
 def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:

@@ -32,6 +32,8 @@ PAGES = {
         <section class="comments"><article><p>{LONG}</article></section></article></main><aside>{LONG}</aside>""",
         ["Flood", "Hi.", KEYWORDS, "日本語"],
     ),
+    "marked teaser": (f"<p>{LONG}<p>{LONG}</p>{LINKS}<article>Next: frost</article>", [LONG, LONG]),
+    "short titled article": (f"<p>{LONG}<article><h1>Frost</h1></article>", ["Frost"]),
     "markup": (
         """<ARTICLE><script>a = "</p><p>no"</SCRIPT><style>p {}</style><!-- <p>no --><svg/><p hidden>no
         <p title="a > b">x<b>y</b> &amp;lt; &eacute;&#x41;&#0000000066; 1 < 2\n\tz<br>w<br> <br>v<button>no</button>""",
@@ -84,7 +86,8 @@ def test_query_gives_each_sample_article_whole(spark, sample_folder):
 
 
 def test_url_verdicts(spark):
-    rows = judge_urls(pages_of(spark, [(at, url, None) for at, url in enumerate(URLS)] * 2), queries.URL_RULES).collect()
+    pages = pages_of(spark, [(at, url, None) for at, url in enumerate(URLS)] * 2)
+    rows = judge_urls(pages, queries.URL_RULES).collect()
     assert sorted(row[:5] for row in rows) == sorted([(at, *parts) for at, parts in enumerate(URLS.values())] * 2)
 
 
