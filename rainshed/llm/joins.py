@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.skew import Salting, n_tasks
 
-# Up to this many narrow rows, a few megabytes, are broadcast.
-BROADCAST_ROWS = 50_000
+# A frame is broadcast up to this many rows, and this many bytes in its texts.
+BROADCAST_ROWS, BROADCAST_TEXT_BYTES = 50_000, 4 << 20
 MIN_ROWS_PER_SALT = 64
 
 
@@ -25,7 +25,9 @@ def spread_join(rows: DataFrame, values: DataFrame, key: Sequence[str], row_id:
 
 
 def lookup(rows: DataFrame, values: DataFrame, key: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
-    """Broadcast ``values`` if their count allows it, and spread the join otherwise. Pass stored frames."""
-    if values.count() <= BROADCAST_ROWS:
+    """Broadcast ``values`` if their size allows it, and spread the join otherwise. Pass stored frames."""
+    sizes = (F.sum(F.octet_length(name)) for name, kind in values.dtypes if kind in ("string", "binary"))
+    n_rows, *text_bytes = values.agg(F.count("*"), *sizes).first()
+    if n_rows <= BROADCAST_ROWS and sum(filter(None, text_bytes)) <= BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(values), list(key), how)
     return spread_join(rows, values, key, row_id, how)

@@ -112,7 +112,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
 
 
 def _in_units(routed: DataFrame) -> DataFrame:
-    """Deal rows and queries into units by leaf. The forest bounds the number of leaves, so their sizes are broadcast."""
+    """Deal rows and queries into units by leaf. The leaves' sizes, which the forest bounds, are broadcast."""
     visits = routed.withColumn("leaf", F.explode("leaves"))
     is_query = F.col("is_query")
     n_blocks = (F.ceil(F.count_if(side) / BLOCK_ROWS) for side in (is_query, ~is_query))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, count, repeat
+from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +41,12 @@ BLOCK_ROWS = 1024
 def _fingerprint(text: bytes, shingle_words: int) -> tuple[int]:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return (int.from_bytes(np.packbits(majority).tobytes(), signed=True),)
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    while some := b"".join(islice(hashes, 2**16 - 1)):
+        votes += np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(some) // 8
+    return (int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True),)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -29,7 +29,8 @@ def tangled_texts(draw):
         words = []
         for _ in range(draw.randint(1, 5)):
             start = draw.randrange(50)
-            words += draw.choice(passages)[start : start + draw.randint(5, 30)] + draw.choices("xy", k=draw.randrange(3))
+            words += draw.choice(passages)[start : start + draw.randint(5, 30)]
+            words += draw.choices("xy", k=draw.randrange(3))
         yield " ".join(words)
     for _ in range(60):
         yield " ".join(draw.choices("ab", k=draw.randint(10, 70)))
