@@ -40,7 +40,7 @@ def rule(text: str) -> Rule:
 
 # A command gets the options that its function has parameters for.
 OPTIONS = {
-    "rules": {"type": rule, "nargs": "+", "metavar": "VERDICT:HOST/PATH", "help": "such as block:example.com/de/"},
+    "url_rules": {"type": rule, "nargs": "+", "metavar": "VERDICT:HOST/PATH", "help": "such as block:example.com/de/"},
     "host": {"metavar": "COLUMN", "help": "the column that names a document's host"},
     "shingle_words": {"type": int, "help": "the words of a shingle"},
     "max_distance": {"type": int, "help": "the most bits in which linked fingerprints differ"},

@@ -44,7 +44,7 @@ class BlockRules:
         return (
             F.when(block.is_furniture | (block.link_density > max_link_density), BAD)
             .when(is_prose, GOOD)
-            .when(in_article | block.is_heading, LIKELY)
+            .when(in_article | (block.heading_level > 0), LIKELY)
             .when(block.n_chars < self.short_length, SHORT)
             .when(block.stop_word_density >= self.min_stop_word_density, LIKELY)
             .otherwise(BAD)

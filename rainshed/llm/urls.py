@@ -77,7 +77,7 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return F.array_max(F.transform(F.arrays_zip(*fields), if_fitting))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+def judge_urls(pages: DataFrame, url_rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict``, then its terms and their weight.
 
     Where no rule fits, a URL is blocked if its terms weigh 1 or more. Terms are sought in the whole URL,
@@ -88,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), text_of("url").alias("url"))
     scanned = map_columns(parts, vocabulary.hits, ["url"], "strict_terms array<string>, soft_terms array<string>")
     weight = F.size("strict_terms") + F.size("soft_terms") / vocabulary.soft_hits
-    judged = scanned.withColumns({"fitting": _longest_fitting(rules), "term_weight": weight})
+    judged = scanned.withColumns({"fitting": _longest_fitting(url_rules), "term_weight": weight})
     verdict = F.coalesce("fitting.verdict", F.when(F.col("term_weight") >= 1, BLOCK).otherwise(ALLOW))
     evidence = "strict_terms", "soft_terms", "term_weight"
     return judged.select("page_id", "host", "path", "fitting.rule", verdict.alias("verdict"), *evidence)

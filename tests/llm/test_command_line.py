@@ -16,5 +16,5 @@ def test_sequences_are_written_in_one_folder_per_bucket(spark, tmp_path):
 def test_rules_are_read(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.test/de/x"), (2, "http://a.test/en/")], "page_id bigint, url string")
     pages.write.parquet(str(tmp_path / "in"))
-    main(["judge-urls", str(tmp_path / "in"), str(tmp_path / "out"), "--rules", "block:test/de/"])
+    main(["judge-urls", str(tmp_path / "in"), str(tmp_path / "out"), "--url-rules", "block:test/de/"])
     assert by_id(spark.read.parquet(str(tmp_path / "out")), "verdict") == {1: "block", 2: "allow"}

@@ -33,3 +33,8 @@ def test_from_raw_documents_to_sequences(spark, tmp_path):
         ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(str(vocabulary_file(BYTE_TOKENIZER)))
     assert ids == {at: [*tokenizer.encode(text).ids, 1] for at, (_, text) in enumerate(fates) if text}
+
+
+def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
+    documents_of(spark, [None, ""], ids=[None, 1]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

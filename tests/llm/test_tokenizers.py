@@ -69,6 +69,11 @@ def test_odd_texts_are_coded_as_in_the_library(spark):
     assert decoded == {-1: "", None: "a", **dict(enumerate(map(PIECES.decode, expected)))}
 
 
+def test_repeated_rows_and_null_ids_are_coded_like_any_other(spark):
+    rows = sentence_pieces.round_trip(documents_of(spark, ["a"] * 3, ids=[7, 7, None]), PIECE_FILE).collect()
+    assert sorted(rows, key=repr) == [(doc_id, [264, 2], "a") for doc_id in (7, 7, None)]
+
+
 def test_round_trip_query(spark, sample_folder, sample_texts):
     result = by_id(queries.piece_round_trip(spark, sample_folder), "n_tokens", "ids_sha256", "decoded_sha256")
     ids = {doc_id: PIECES.encode(text, add_eos=True) for doc_id, text in sample_texts.items()}
