@@ -17,6 +17,7 @@ from rainshed.llm.batches import run_starts, slices, utf8
 
 # The columns by which a batch tells ``with_first_occurrence`` which keys it holds more than once.
 PARTY_COLUMNS = "party bigint, follows boolean"
+PLACE = ("doc_id", "start")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,18 +34,34 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: in
             grams = (grams + words[skip : skip + len(grams)]) * MULTIPLIER
         chosen = windows + sliding_window_view(grams, min_words - anchor_words + 1).argmin(axis=1)[windows]
         chosen = chosen[run_starts(chosen)]
-        doc_ids, starts = batch["doc_id"].to_numpy()[rows[chosen]], chosen - (ends - sizes)[rows[chosen]]
-        anchors = {"key": grams[chosen].view(np.int64), "doc_id": doc_ids, "start": starts.astype(np.int32)}
-        yield with_parties(pa.record_batch(anchors))
+        starts = (chosen - (ends - sizes)[rows[chosen]]).astype(np.int32)
+        yield with_parties(_once_per_row(grams[chosen].view(np.int64), rows[chosen], starts, batch["doc_id"]))
+
+
+def _codes(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values in order of their first appearance."""
+    return pc.dictionary_encode(pa.array(values), null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def _once_per_row(keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
+    codes = _codes(_codes(keys) * len(doc_ids) + rows)
+    order = np.argsort(codes, kind="stable")
+    heads = run_starts(codes[order])
+    bounds = np.append(heads, len(order)) - np.arange(len(heads) + 1)
+    again = pa.ListArray.from_arrays(bounds, np.delete(starts[order], heads), mask=pa.array(np.diff(bounds) == 0))
+    first = order[heads]
+    return pa.record_batch([keys[first], doc_ids.take(rows[first]), starts[first], again], ["key", *PLACE, "again"])
 
 
 def winnow(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The anchors (key, doc_id, start): of every ``min_words`` words, the ``anchor_words`` with the lowest hash.
 
     The choice depends on those words alone, so wherever they occur again, the same anchor lies at the same place.
+    An anchor that one text holds several times is one row, with its further starts in the list ``again``.
     """
     choose = partial(_anchors, min_words=min_words, anchor_words=anchor_words)
-    return texts.select("doc_id", "text").mapInArrow(choose, f"key bigint, doc_id bigint, start int, {PARTY_COLUMNS}")
+    columns = f"key bigint, doc_id bigint, start int, again array<int>, {PARTY_COLUMNS}"
+    return texts.select("doc_id", "text").mapInArrow(choose, columns)
 
 
 def with_parties(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -52,8 +69,7 @@ def with_parties(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     Rows with a null key are a party without a first.
     """
-    codes = pc.dictionary_encode(batch["key"], null_encoding="encode").indices.to_numpy()
-    doc_ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+    codes, doc_ids, starts = _codes(batch["key"]), batch["doc_id"].to_numpy(), batch["start"].to_numpy()
     keyless = batch["key"].is_null().to_numpy(zero_copy_only=False)
     in_party = (np.bincount(codes)[codes] > 1) | keyless
     members = np.flatnonzero(in_party & ~keyless)
@@ -65,13 +81,13 @@ def with_parties(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def with_first_occurrence(rows: DataFrame) -> DataFrame:
-    """Add ``first``, the lowest (doc_id, start) with the row's key. A row that is alone and first may be left out.
+    """Add ``first``, the lowest (doc_id, start) with the row's key. A row whose key no other has is left out.
 
     Only one row per batch and key goes to that key's task. The rest of its party waits elsewhere and learns the
     answer from it, so a passage that a third of all documents share crowds no task, and the many keys that occur
     once are shuffled once. The batches must be the same when a task is run again: store or sort their input.
     """
-    place = F.struct("doc_id", "start")
     room = Window.partitionBy("key", F.when(F.col("follows"), F.col("party")).otherwise(0))
-    met = rows.withColumn("first", F.min(place).over(room)).where((F.col("party") != 0) | (F.col("first") != place))
+    met = rows.withColumns({"first": F.min(F.struct(*PLACE)).over(room), "n_met": F.count("*").over(room)})
+    met = met.where("party != 0 OR n_met > 1").drop("n_met")
     return met.withColumn("first", F.min("first").over(Window.partitionBy("key", "party"))).drop("party", "follows")

@@ -50,12 +50,17 @@ FINDING = pa.schema(
 
 
 def _seeds(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Rows (doc_id, start, source_id, source_start) for every occurrence of an anchor but its first."""
+    """Rows (doc_id, start, source_id, source_start) for every occurrence but the first of a shared anchor."""
     spark = texts.sparkSession
     with Files(spark).temporary_folder(scratch_folder(spark)) as folder:
         anchors = materialize(winnow(texts.where("doc_id IS NOT NULL"), min_words, anchor_words), folder)
-        later = with_first_occurrence(anchors).where(F.col("first") != F.struct("doc_id", "start"))
-        return materialize(later.select("doc_id", "start", "first.*").toDF("doc_id", "start", "source_id", "source_start"))
+        starts = F.explode(F.array_prepend(F.coalesce("again", F.array()), F.col("start")))
+        pairs = with_first_occurrence(anchors).select("doc_id", starts, "first.*")
+        pairs = pairs.toDF("doc_id", "start", "source_id", "source_start")
+        seeds = materialize(pairs.where("doc_id != source_id OR start != source_start"))
+    # Spark frees a shuffle's files once its plan has been collected. The anchors' should go before the texts' come.
+    spark._jvm.System.gc()
+    return seeds
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
