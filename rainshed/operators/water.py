@@ -51,30 +51,33 @@ def trends(events: DataFrame, min_seen_percent: int = MIN_SEEN_PERCENT) -> DataF
     )
 
 
-def mask_blocks(imagery: AreaImagery, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
+def mask_blocks(patches: DataFrame, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
     """The ``seen`` and ``water`` masks of each image, or each patch, as bit sets per block of the image.
 
-    Setting a bit twice changes nothing, so copies of a patch need no treatment. The blocks are made where
-    the patches are read and meet the images afterwards, so only two bits a pixel are shuffled.
+    Setting a bit twice changes nothing, so copies of a patch need no treatment.
     """
     y, x = F.col("y"), F.col("x")
     own_bit = bit(y % BLOCK_SIDE * BLOCK_SIDE + x % BLOCK_SIDE)
     return (
-        predictor(imagery.scanned_patches(predictor))
+        predictor(patches)
         .where(is_seen())
         .groupBy(*per, F.floor(y / BLOCK_SIDE).alias("block_y"), F.floor(x / BLOCK_SIDE).alias("block_x"))
         .agg(F.bit_or(own_bit).alias("seen"), F.bit_or(F.when(F.col("is_water"), own_bit).otherwise(0)).alias("water"))
-        .join(imagery.images.select(*IMAGE), IMAGE)
     )
 
 
+def image_blocks(imagery: AreaImagery, predictor: Predictor = PixelRule(), per: Sequence[str] = IMAGE) -> DataFrame:
+    """The chosen images' blocks. They are made where the patches are read, so only two bits a pixel are shuffled."""
+    return mask_blocks(imagery.scanned_patches(predictor), predictor, per).join(imagery.images.select(*IMAGE), IMAGE)
+
+
 def occurrence(imagery: AreaImagery, predictor: Predictor = PixelRule()) -> DataFrame:
     """Per area and pixel: how often it was seen, how often as water, and the share."""
     place = F.col("place")
     y = F.col("block_y") * BLOCK_SIDE + F.floor(place / BLOCK_SIDE)
     x = F.col("block_x") * BLOCK_SIDE + place % BLOCK_SIDE
     return (
-        gathered_by(mask_blocks(imagery, predictor, per=PATCH), "aoi_id", *BLOCK)
+        gathered_by(image_blocks(imagery, predictor, per=PATCH), "aoi_id", *BLOCK)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIDE**2 - 1))))
         .where(has_bit(F.col("seen"), place))
         .groupBy("aoi_id", y.cast("int").alias("y"), x.cast("int").alias("x"))

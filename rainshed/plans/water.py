@@ -50,12 +50,12 @@ def water_occurrence(spark: SparkSession, folder: str) -> DataFrame:
 def water_change(spark: SparkSession, folder: str) -> DataFrame:
     """The pixels that flooded or fell dry between an area's successive scenes."""
     imagery = _imagery(spark, folder)
-    return water.changes(imagery.images, water.mask_blocks(imagery))
+    return water.changes(imagery.images, water.image_blocks(imagery))
 
 
 def water_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The separate bodies of water in each image."""
-    return separate_bodies(water.mask_blocks(_imagery(spark, folder)))
+    return separate_bodies(water.image_blocks(_imagery(spark, folder)))
 
 
 def stream_patch_assembly(spark: SparkSession, folder: str) -> DataFrame:
