@@ -16,11 +16,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -49,18 +50,31 @@ FINDING = pa.schema(
 )
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a write's shuffle files when it ends, instead of at some later time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _seeds(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Rows (doc_id, start, source_id, source_start) for every occurrence but the first of a shared anchor."""
+    """Rows (doc_id, start, source_id, source_start) for every occurrence but the first of a shared anchor.
+
+    The anchors and their shuffle take as much disk as the texts, so both are gone before the texts move.
+    """
     spark = texts.sparkSession
     with Files(spark).temporary_folder(scratch_folder(spark)) as folder:
         anchors = materialize(winnow(texts.where("doc_id IS NOT NULL"), min_words, anchor_words), folder)
         starts = F.explode(F.array_prepend(F.coalesce("again", F.array()), F.col("start")))
         pairs = with_first_occurrence(anchors).select("doc_id", starts, "first.*")
         pairs = pairs.toDF("doc_id", "start", "source_id", "source_start")
-        seeds = materialize(pairs.where("doc_id != source_id OR start != source_start"))
-    # Spark frees a shuffle's files once its plan has been collected. The anchors' should go before the texts' come.
-    spark._jvm.System.gc()
-    return seeds
+        with _freeing_shuffles(spark):
+            return materialize(pairs.where("doc_id != source_id OR start != source_start"))
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +91,8 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _source_blocks(placed: DataFrame, seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Per document, the blocks of earlier documents that hold any window around the source of one of its seeds."""
-    reach = F.greatest(F.col("source_start") - (min_words - anchor_words), F.lit(0)), F.col("source_start") + min_words - 1
+    anchor = F.col("source_start")
+    reach = F.greatest(anchor - (min_words - anchor_words), F.lit(0)), anchor + min_words - 1
     block_no = F.explode(F.sequence(*(F.floor(word_no / BLOCK_WORDS) for word_no in reach))).alias("block_no")
     requests = materialize(seeds.where("source_id < doc_id").select("doc_id", "source_id", block_no).distinct())
     wanted = requests.groupBy(F.col("source_id").alias("place")).agg(F.collect_set("block_no").alias("block_nos"))
@@ -133,8 +148,8 @@ def _findings(
 
 def _extend(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows, names = [], zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
-        for (doc_id, text_hash), text, seeds, blocks in zip(names, utf8(batch["text"]), batch["seeds"], batch["blocks"]):
+        rows, texts = [], zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), utf8(batch["text"]))
+        for (doc_id, text_hash, text), seeds, blocks in zip(texts, batch["seeds"], batch["blocks"]):
             if doc_id is not None:
                 seeds = sorted(zip(*(field.to_numpy().tolist() for field in seeds.values.flatten())))
                 found = _findings(doc_id, text.split(), seeds, blocks.as_py() or [], min_words, anchor_words)
