@@ -27,6 +27,7 @@ BLOCK_ROWS = 2048
 # A task ranks the candidates that it has found when they pass this number.
 HELD_CANDIDATES = 500_000
 CANDIDATE = np.dtype([("query_id", "i8"), ("score", "f8"), ("vec_id", "i8")])
+CANDIDATE_COLUMNS = "query_id bigint, score double, vec_id bigint"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,10 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _lengths(vectors: DataFrame) -> set[int]:
+    return {length for (length,) in vectors.select(F.size("embedding")).distinct().collect()}
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
@@ -147,27 +152,30 @@ def _routed(rows: DataFrame, queries: DataFrame, forest: Forest, n_visits: int)
     return materialize(route(rows, False).union(route(over_all_tasks(queries, "vec_id").distinct(), True)))
 
 
+def _candidates(rows: DataFrame, queries: DataFrame, dimensions: int, k: int, settings: ForestSettings) -> DataFrame:
+    """The best that each task finds for each query, among the vectors of one length."""
+    fits = F.size("embedding") == dimensions
+    # Of the copies of one vector only the first k + 1 can be in any result. Spark applies this before the shuffle too.
+    copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    rows = rows.where(fits).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    rows = materialize(rows.drop("copy_no").distinct())
+    routed = _routed(rows, queries.where(fits), *_fit(rows, dimensions, k, settings))
+    units = over_all_tasks(_in_units(routed), "unit").sortWithinPartitions("unit")
+    return units.mapInArrow(partial(_rerank, k=k), CANDIDATE_COLUMNS)
+
+
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int = 10, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
     Both frames have ``vec_id`` and ``embedding``. A query never finds its own id, ties go to the smaller id, and
-    repeated rows count once. Only ``usable_vectors`` take part, and of those the ones of the commonest length.
+    repeated rows count once. Only ``usable_vectors`` take part, and each length of vector has a forest of its own.
     """
-    rows = usable_vectors(embeddings)
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").take(1)
-    if not lengths:
-        return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    fits = F.size("embedding") == lengths[0].length
-    # Of the copies of one vector only the first k + 1 can be in any result. Spark applies this before the shuffle too.
-    copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    rows = rows.where(fits).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-    rows = materialize(rows.drop("copy_no").distinct())
-
-    routed = _routed(rows, usable_vectors(queries).where(fits), *_fit(rows, lengths[0].length, k, settings))
-    units = over_all_tasks(_in_units(routed), "unit").sortWithinPartitions("unit")
-    found = units.mapInArrow(partial(_rerank, k=k), "query_id bigint, score double, vec_id bigint")
+    rows, queries = usable_vectors(embeddings), usable_vectors(queries)
+    found = embeddings.sparkSession.createDataFrame([], CANDIDATE_COLUMNS).limit(0)
+    for dimensions in sorted(_lengths(rows) & _lengths(queries)):
+        found = found.union(_candidates(rows, queries, dimensions, k, settings))
     found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

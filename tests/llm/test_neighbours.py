@@ -61,6 +61,11 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(result.collect()) == [(10, 1, 11, 0.0), (10, 2, 12, 2.0), (10, 3, 13, 2.0)]
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = embeddings_of(spark, enumerate([[1.0], [1.0, 1.0], [3.0], [1.0, 4.0]]))
+    assert sorted(nearest_neighbours(rows, rows.where("vec_id < 2")).collect()) == [(0, 1, 2, 2.0), (1, 1, 3, 3.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     result = nearest_neighbours(embeddings_of(spark, rows), embeddings_of(spark, rows))
