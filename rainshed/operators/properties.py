@@ -70,7 +70,7 @@ def ratio_document(rows: Column) -> Column:
 
 
 def with_documents(areas: DataFrame) -> DataFrame:
-    """Put each area's ``documents``, if it has any, into its properties. Other members keep their very text.
+    """Put each area's ``documents``, if it has any, into its properties. Other values stay as they were written.
 
     A null document removes its property, so stale content never survives. Properties that are no JSON object
     count as empty, and oversized ones are left alone.

@@ -102,12 +102,12 @@ class Zones:
 
     @classmethod
     def by_grid(cls, grid_names: Sequence[str], weights: DataFrame) -> dict[str, Zones]:
-        """The zones that weights make on each grid. A zone's weights add up to 1, without rounding in any order."""
+        """The zones that weights make on each grid. A zone's weights are shares that add up alike in any order."""
         weights = weights.where(F.col("grid_name").isin(*grid_names)).select("aoi_id", "cell_id", "grid_name", "weight")
         per_cell = weights.groupBy("grid_name", "cell_id").count()
         figures = F.max("count").alias("most"), F.sum("count"), F.array(F.min("cell_id"), F.max("cell_id"))
         per_grid = per_cell.groupBy("grid_name").agg(*figures).collect()
-        cell_ranges = {row.grid_name: row[2:] for row in per_grid}
+        cell_extents = {row.grid_name: row[2:] for row in per_grid}
         salting = Salting(weights, ["cell_id"], most_rows=max((row.most for row in per_grid), default=0))
         extents = weights.groupBy("aoi_id", "grid_name").agg(
             F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"), F.sum("weight").alias("all_weights")
@@ -125,7 +125,7 @@ class Zones:
         def on(name: str) -> Zones:
             is_own = F.col("grid_name") == name
             own_cells = cells.where(is_own).select("aoi_id", "cell_id", "salt", "weight")
-            cell_ids = Keys(own_cells.select("cell_id"), cell_ranges.get(name))
+            cell_ids = Keys(own_cells.select("cell_id"), cell_extents.get(name))
             own_members = members.where(is_own).select("aoi_id", "zone_id")
             return cls(weights.where(is_own), own_cells, own_members, salting, cell_ids)
 

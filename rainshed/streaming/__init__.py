@@ -1,7 +1,6 @@
 """Structured Streaming entry points.
 
 None of them uses a watermark: a row counts however late it comes, and a repeat never counts twice.
-Where rows are many and small, what has been seen is kept in tables partitioned by event time, of
-which a micro-batch reads only the partitions it touches. Where keys are few beside the data they
-stand for, as with scenes and patches, Spark's state store keeps them.
+None keeps state in Spark either. What has been seen lies in tables partitioned by event time, of which a
+micro-batch reads only the partitions it touches.
 """

@@ -24,6 +24,30 @@ def changed(rows, **geometries):
     return [row | {"geometry": geometries.get(f"area_{row['aoi_id']}", row["geometry"])} for row in rows]
 
 
+def baselines_of(dataset, uploaded):
+    for name in ("rain_climatology", "forecast_climatology", "forecast_ratio"):
+        dataset.expected(name)
+    return dataset.selected(f"""
+        SELECT area_key, baseline, month_no, month_rank, outcome, amount, spread
+        FROM {uploaded} AS uploaded(aoi_id, area_key, outcome) JOIN (
+            SELECT aoi_id, 'rain', month_no, 0, tp_mean, tp_std FROM rain_climatology
+            UNION ALL SELECT aoi_id, 'forecast', init_month, month_rank, tp_mean, tp_std FROM forecast_climatology
+            UNION ALL SELECT aoi_id, 'ratio', 0, 0, ratio, NULL FROM forecast_ratio
+        ) AS baselines(aoi_id, baseline, month_no, month_rank, amount, spread) USING (aoi_id)""")
+
+
+def test_uploaded_sample_areas_get_the_baselines_of_their_last_shapes(spark, sample, inputs_of):
+    sample.expected("area_upsert")
+    uploaded = sample.selected("""
+        SELECT row_number() OVER () AS aoi_id, area_key AS properties, (feature -> '$.geometry')::VARCHAR AS geometry,
+               feature ->> '$.labels[*]' AS labels
+        FROM area_upsert JOIN uploaded_features USING (upload_id, feature_no)""")
+    grids = {name: sample.expected(name).to_pylist() for name in ("grid_cells", "rain_grid", "forecast_grid")}
+    fresh = Dataset(spark, inputs_of(areas=uploaded.to_pylist(), **grids).folder)
+    names = "(SELECT aoi_id, properties, IF(contains(properties, ':'), 'inserted', 'updated') FROM areas)"
+    assert_same(sample.actual("changed_area_baselines"), baselines_of(fresh, names))
+
+
 def test_narrow_runs_leave_the_stored_month_intact(odd, store, written_plans):
     def january():
         stored = store.read(products.EVENTS).where("aoi_id = 5 AND datetime = '2020-01-01'")
@@ -69,15 +93,7 @@ def test_only_uploaded_areas_get_new_baselines_and_other_buckets_are_not_rewritt
     moved = {"labels": [FARM], "geometry": json.loads(IN_STEADY_RAIN), "properties": {"CHIRPS_SPI": 1, "name": "East"}}
     inputs = inputs_of(**tables | {"area_uploads": upload(moved | {"id": 5}, moved, moved | {"labels": []})})
     fresh = Dataset(spark, inputs_of(**tables | {"areas": [area(5, IN_STEADY_RAIN, FARM)]}).folder)
-    for name in ("rain_climatology", "forecast_climatology", "forecast_ratio"):
-        fresh.expected(name)
-    expected = fresh.selected("""
-        SELECT area_key, baseline, month_no, month_rank, outcome, amount, spread
-        FROM (VALUES ('5', 'updated'), ('1:2', 'inserted')) AS uploaded(area_key, outcome), (
-            SELECT 'rain', month_no, 0, tp_mean, tp_std FROM rain_climatology
-            UNION ALL SELECT 'forecast', init_month, month_rank, tp_mean, tp_std FROM forecast_climatology
-            UNION ALL SELECT 'ratio', 0, 0, ratio, NULL FROM forecast_ratio
-        ) AS baselines(baseline, month_no, month_rank, amount, spread)""")
+    expected = baselines_of(fresh, "(VALUES (5, '5', 'updated'), (5, '1:2', 'inserted'))")
     for _ in range(2):
         assert_same(baselines.refresh_uploaded_areas(inputs, store), expected)
     assert len(before) == len(kept_tables) and other_folders() == before
