@@ -60,24 +60,24 @@ def total(value: Column) -> Column:
     return or_zero(F.sum(value))
 
 
-def on_binary_grid(value: Column, places: int) -> Column:
+def _on_binary_grid(value: Column, places: int) -> Column:
     """A value below 2 ** (51 - places), rounded to that many binary places. Sums of such values are exact."""
     shift = 1.5 * 2.0 ** (52 - places)
     return (value + shift) - shift
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Aggregate: a sum below a million that is the same in any order, and resolves about 1e-21.
+    """Aggregate: a sum below two billion that is the same in any order, and resolves about 1e-19.
 
     Each value is split into a coarse and a fine part, and either kind adds up without rounding.
     """
-    coarse = on_binary_grid(value, 30)
-    return F.sum(coarse) + F.sum(on_binary_grid(value - coarse, 70))
+    coarse = _on_binary_grid(value, 22)
+    return F.sum(coarse) + F.sum(_on_binary_grid(value - coarse, 64))
 
 
 def weighted_mean(value: Column, weight: Column, add_up: Callable[[Column], Column] = F.sum) -> Column:
     """Aggregate: the weighted mean, leaving out missing values together with their weights."""
-    return F.try_divide(add_up(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+    return F.try_divide(add_up(weight * value), add_up(F.when(value.isNotNull(), weight)))
 
 
 def mean_of_others(value: Column, peers: WindowSpec) -> Column:

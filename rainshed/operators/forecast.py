@@ -11,8 +11,9 @@ from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, repeatab
 from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
 
-# Members travel packed in groups of eight, with one row per place, run, group and step.
-MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"))
+# Members travel packed in groups of eight, with one row per place, run, group and step. Equal totals must give
+# equal area means to the last bit, or a member at rest would seem to move.
+MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"), repeatable_sum)
 AREA_RUN = ["aoi_id", "init_date"]
 MONTHS_PER_RUN = 7
 
@@ -24,11 +25,6 @@ def cell_steps(forecast_grid: DataFrame) -> DataFrame:
     return MEMBERS.pack(grouped, F.pmod(member, MEMBERS.width), finite(F.col("tp")))
 
 
-def area_steps(covered: DataFrame) -> DataFrame:
-    """Average the steps of weighted cells per area. Equal totals give equal means, to the last bit."""
-    return MEMBERS.area_means(covered, repeatable_sum)
-
-
 def member_increments(cumulative: DataFrame) -> DataFrame:
     """From areas' packed cumulative totals, each member's rain since its previous stored step.
 

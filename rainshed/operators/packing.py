@@ -31,6 +31,7 @@ class Packing:
     values: str
     width: int
     key: tuple[str, ...]
+    add_up: Callable[[Column], Column] = F.sum
 
     @property
     def slots(self) -> list[Column]:
@@ -59,7 +60,7 @@ class Packing:
         values = F.array(*map(F.max, self.slots)).alias(self.values)
         return parts.groupBy("cell_id", *self.key).agg(values, F.bit_or("reported").alias("reported"))
 
-    def area_means(self, covered: DataFrame, add_up: Callable[[Column], Column] = F.sum) -> DataFrame:
+    def area_means(self, covered: DataFrame) -> DataFrame:
         """Reduce cells' packed rows with an aoi_id and weight to packed rows per area.
 
         Each slot is the weighted mean of the cells that have a value in it, and ``cell_counts`` tells
@@ -67,7 +68,7 @@ class Packing:
         """
         weight = F.col("weight")
         return covered.groupBy("aoi_id", *self.key).agg(
-            F.array(*(weighted_mean(value, weight, add_up) for value in self.slots)).alias(self.values),
+            F.array(*(weighted_mean(value, weight, self.add_up) for value in self.slots)).alias(self.values),
             F.array(*map(F.count, self.slots)).alias("cell_counts"),
             F.bit_or("reported").alias("reported"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import choose
 from rainshed.functions.geometry import Box, Edge
-from rainshed.functions.numbers import NOISE, clamp, on_binary_grid
+from rainshed.functions.numbers import NOISE, clamp
 from rainshed.operators.pruning import Keys
 from rainshed.operators.shapes import slab_holds, slabs, with_edges
 from rainshed.operators.skew import Salting, over_all_tasks
@@ -102,7 +102,7 @@ class Zones:
 
     @classmethod
     def by_grid(cls, grid_names: Sequence[str], weights: DataFrame) -> dict[str, Zones]:
-        """The zones that weights make on each grid. A zone's weights are shares that add up alike in any order."""
+        """The zones that weights make on each grid."""
         weights = weights.where(F.col("grid_name").isin(*grid_names)).select("aoi_id", "cell_id", "grid_name", "weight")
         per_cell = weights.groupBy("grid_name", "cell_id").count()
         figures = F.max("count").alias("most"), F.sum("count"), F.array(F.min("cell_id"), F.max("cell_id"))
@@ -110,7 +110,7 @@ class Zones:
         cell_extents = {row.grid_name: row[2:] for row in per_grid}
         salting = Salting(weights, ["cell_id"], most_rows=max((row.most for row in per_grid), default=0))
         extents = weights.groupBy("aoi_id", "grid_name").agg(
-            F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells"), F.sum("weight").alias("all_weights")
+            F.min("cell_id").alias("first_cell"), F.count("*").alias("n_cells")
         )
         area, is_enclosed = F.col("aoi_id"), F.col("n_cells") == 1
         stand_in = F.min(F.when(is_enclosed, area)).over(Window.partitionBy("cell_id", "salt"))
@@ -118,7 +118,7 @@ class Zones:
             salting.split(weights, "aoi_id")
             .join(extents, ["aoi_id", "grid_name"])
             .withColumn("zone_id", F.when(is_enclosed, stand_in).otherwise(area))
-            .withColumn("weight", on_binary_grid(F.col("weight") / F.col("all_weights"), 50))
+            .withColumn("weight", F.when(is_enclosed, 1.0).otherwise(F.col("weight")))
         )
         cells, members = zoned.where("aoi_id = zone_id"), zoned.where("cell_id = first_cell")
 

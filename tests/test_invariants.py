@@ -57,7 +57,10 @@ def test_a_rainy_season_spans_new_year_and_a_dry_week_but_no_early_shower(spark)
     stretches = rain.cell_stretches(spark.createDataFrame(rows, "cell_id bigint, obs_date date, precip double"))
     result = seasons.rainy_seasons(rain.month_rows(stretches.withColumnRenamed("cell_id", "aoi_id")))
     season_tp = 96 * 8.0 + 7 * 0.25
-    assert listed(result.drop("year_tp")) == [(1, days[0], date(2018, 11, 10), date(2019, 2, 20), 103, season_tp)]
+    whole_years = listed(result.where("status = 'ok'").drop("year_tp", "status"))
+    assert whole_years == [(1, days[0], date(2018, 11, 10), date(2019, 2, 20), 103, season_tp, 365)]
+    others = listed(result.where("status != 'ok'"), "aoi_id", "status", "n_days")
+    assert others == [(1, "partial", 35), (2, "no_season", 184), (2, "no_season", 216)]
 
 
 def test_stress_goes_from_rain_to_soil_to_crops(spark):
