@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rainshed.llm.batches import run_starts, slices, utf8
+from rainshed.llm.batches import bound_batches, run_starts, slices, utf8
 
 # The columns by which a batch tells ``with_first_occurrence`` which keys it holds more than once.
 PARTY_COLUMNS = "party bigint, follows boolean"
@@ -59,6 +59,7 @@ def winnow(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     The choice depends on those words alone, so wherever they occur again, the same anchor lies at the same place.
     An anchor that one text holds several times is one row, with its further starts in the list ``again``.
     """
+    bound_batches(texts.sparkSession)
     choose = partial(_anchors, min_words=min_words, anchor_words=anchor_words)
     columns = f"key bigint, doc_id bigint, start int, again array<int>, {PARTY_COLUMNS}"
     return texts.select("doc_id", "text").mapInArrow(choose, columns)

@@ -13,8 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Python works on about this much text at a time. One longer text is a slice of its own.
-SLICE_BYTES = 3 << 20
+# Python works on about this much text at a time. A longer text is still taken whole.
+SLICE_BYTES = 1 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of a slice's size, unless the session has chosen another.
+
+    Its default of 64 MB is held several times over, outside the heap, by each task and its Python worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "1m")
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -22,7 +32,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         values = batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        slice_nos = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        sizes = sizes.fill_null(0).to_numpy()
+        slice_nos = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
         for start, stop in pairwise([*run_starts(slice_nos), batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -56,6 +67,7 @@ def map_columns(rows: DataFrame, compute: Callable[..., Iterable], inputs: Seque
 
     The first input decides where batches are cut.
     """
+    bound_batches(rows.sparkSession)
     added = StructType.fromDDL(outputs)
     fields = list(to_arrow_schema(added))
 

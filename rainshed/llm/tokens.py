@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from functools import partial
@@ -19,6 +20,8 @@ CHUNKS_PER_CALL = 2048
 
 def json_encoder(content: bytes) -> ChunkEncoder:
     """The encoder of a tokenizer file. A plain byte-level one works by words, any other by whole texts."""
+    # Spark already runs one task per core, and each of the library's threads would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
