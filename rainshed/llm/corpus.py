@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many row keys of 16 bytes are broadcast, which saves shuffling every text.
+BROADCAST_KEYS = 250_000
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null as empty, and U+FFFD in place of bytes that are not UTF-8."""
@@ -17,9 +20,11 @@ def row_key(*also: str) -> Column:
 
 
 def by_row_key(documents: DataFrame, keys: DataFrame, how: str, *also: str) -> DataFrame:
-    """A semi or anti join of documents to a frame's ``row_key``, safe from the documents' own column names."""
+    """A semi or anti join of documents to a stored frame's ``row_key``, safe from their own column names."""
+    keys = keys.select("row_key")
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
     wrapped = documents.select(row_key(*also).alias("row_key"), F.struct("*").alias("document"))
-    return wrapped.join(keys.select("row_key"), "row_key", how).select("document.*")
+    return wrapped.join(keys, "row_key", how).select("document.*")
 
 
 def other_columns(documents: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rainshed.llm import joins
+from rainshed.llm import corpus, joins
 from tests.llm.texts import documents_of
 
 
@@ -31,5 +31,6 @@ def no_documents(spark):
 def without_broadcasts(configured, monkeypatch):
     """The plans of a corpus of which nothing can be broadcast."""
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 4)
