@@ -64,8 +64,12 @@ def into_buckets(pieces: DataFrame) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, which is always 0, and keep the pieces' other columns.
 
     Ids run from 0 without gaps: bucket by bucket from the shortest, and within one by document and start.
+    Only the keys are sorted. Sorted with their tokens, the longest pieces would all land in a few tasks.
     """
-    numbered = number_rows(materialize(pieces), ["length", "doc_id", "start"], "sequence_id")
+    order = ["length", "doc_id", "start"]
+    stored = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    numbers = number_rows(stored.select("piece_id", *order), order, "sequence_id").drop(*order)
+    numbered = stored.join(numbers, "piece_id").drop("piece_id")
     return numbered.withColumns({"sequence_id": F.col("sequence_id") - 1, "offset": F.lit(0).cast("bigint")})
 
 
