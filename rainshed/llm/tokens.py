@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import operator
 import os
+import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, compress, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,7 +17,8 @@ from tokenizers import Tokenizer
 from rainshed.llm.chunks import ChunkEncoder, byte_pairs
 
 # The library's result objects are large, so it gets this many chunks at a time.
-CHUNKS_PER_CALL = 2048
+CHUNKS_PER_CALL = 512
+WORD = re.compile(" [A-Za-z0-9\u00c0-\u07ff]+")
 
 
 def json_encoder(content: bytes) -> ChunkEncoder:
@@ -25,16 +28,36 @@ def json_encoder(content: bytes) -> ChunkEncoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> Iterator[list[int]]:
-        for some in batched(chunks, CHUNKS_PER_CALL):
-            yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
     settings = json.loads(content)
     if not _is_plain_byte_level(settings):
-        return ChunkEncoder(lambda data: np.zeros_like(data[1:], bool), encode)
+        return ChunkEncoder(lambda data: np.zeros_like(data[1:], bool), partial(_one_by_one, tokenizer))
     special = "".join(token["content"] for token in settings["added_tokens"])
-    return ChunkEncoder(partial(_word_ends, _cut_table(special)), encode)
+    token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
+    return ChunkEncoder(partial(_word_ends, _cut_table(special)), partial(_encode_chunks, tokenizer, token_bytes))
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[list[int]]:
+    for some in batched(texts, CHUNKS_PER_CALL):
+        yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _as_one_text(tokenizer: Tokenizer, token_bytes: np.ndarray, words: Iterable[str]) -> Iterator[list[int]]:
+    """A call costs the library more than a word, so words go in together, and their bytes tell their ids apart."""
+    for some in batched(words, CHUNKS_PER_CALL):
+        [ids] = _one_by_one(tokenizer, ["".join(some)])
+        token_ends, word_ends = np.cumsum(token_bytes[ids]), np.cumsum([len(word.encode()) for word in some])
+        if ids and token_ends[-1] == word_ends[-1]:
+            bounds = np.searchsorted(token_ends, word_ends, "right").tolist()
+            yield from (ids[start:stop] for start, stop in pairwise([0, *bounds]))
+        else:
+            yield from _one_by_one(tokenizer, some)
+
+
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[str]) -> list[list[int]]:
+    is_word = [bool(WORD.fullmatch(chunk)) for chunk in chunks]
+    words = _as_one_text(tokenizer, token_bytes, compress(chunks, is_word))
+    others = _one_by_one(tokenizer, compress(chunks, map(operator.not_, is_word)))
+    return [next(words if found else others) for found in is_word]
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
