@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ import pyarrow.compute as pc
 # A worker remembers the ids of between one and two times this many recent chunks.
 REMEMBERED_CHUNKS = 300_000
 LONGEST_REMEMBERED = 64
+MOST_REMEMBERED_BYTES = 24 << 20
+ID_LISTS = pa.list_(pa.int32())
 
 
 def vocabulary_file(name: str) -> Path:
@@ -31,15 +32,14 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts through ``encode``, which sees each chunk once as long as it stays remembered.
 
-    ``may_cut`` tells for each byte of UTF-8 but the first whether a chunk may begin with it.
+    ``may_cut`` tells for each byte of UTF-8 but the first whether a chunk may begin with it. What is remembered lies
+    in flat arrays, so a chunk that was seen before never becomes a Python object.
     """
 
-    def __init__(
-        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[list[int]]]
-    ) -> None:
+    def __init__(self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._may_cut, self._encode = may_cut, encode
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._idle_batches = np.empty(0, np.int32)
 
     def __call__(self, texts: list[bytes]) -> pa.ListArray:
         """Each text's ids."""
@@ -50,22 +50,32 @@ class ChunkEncoder:
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        chunks = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
+        chunks = pc.dictionary_encode(pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers))
 
-        packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bounds = np.cumsum([0, *map(len, packed)]) // 4
-        ids = pa.ListArray.from_arrays(id_bounds, np.frombuffer(b"".join(packed), "<i4")).take(chunks.indices)
+        places = self._remember(chunks.dictionary)
+        ids = self._ids.take(places[chunks.indices.to_numpy()])
+        self._forget()
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_CHUNKS:
-            self._recent, self._older = {}, self._recent
-        packed = list(map(self._recent.get, chunks))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.pop(chunks[place], None)
-        unknown = [place for place in absent if packed[place] is None]
-        for place, ids in zip(unknown, self._encode([chunks[place].decode() for place in unknown]), strict=True):
-            packed[place] = pack(f"<{len(ids)}i", *ids)
-        self._recent.update((chunks[at], packed[at]) for at in absent if len(chunks[at]) <= LONGEST_REMEMBERED)
-        return packed
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Each chunk's place in memory, to which the new ones are added."""
+        matches = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        places = np.full(len(distinct), -1)
+        places[matches[known]] = known
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
+        self._idle_batches[places] = 0
+        return places
+
+    def _forget(self) -> None:
+        """Once memory is full, keep only the short chunks that were used last."""
+        if len(self._chunks) > 2 * REMEMBERED_CHUNKS or self._chunks.nbytes > MOST_REMEMBERED_BYTES:
+            short = np.flatnonzero(pc.binary_length(self._chunks).to_numpy() <= LONGEST_REMEMBERED)
+            kept = short[np.argsort(self._idle_batches[short], kind="stable")[:REMEMBERED_CHUNKS]]
+            self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
+            self._idle_batches = self._idle_batches[kept]

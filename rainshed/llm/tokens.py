@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import json
-import operator
 import os
-import re
 import string
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, compress, pairwise
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rainshed.llm.chunks import ChunkEncoder, byte_pairs
+from rainshed.llm.chunks import ID_LISTS, ChunkEncoder, byte_pairs
 
 # The library's result objects are large, so it gets this many chunks at a time.
 CHUNKS_PER_CALL = 512
-WORD = re.compile(" [A-Za-z0-9\u00c0-\u07ff]+")
+WORD = "^ [A-Za-z0-9\u00c0-\u07ff]+$"
 
 
 def json_encoder(content: bytes) -> ChunkEncoder:
@@ -36,28 +35,28 @@ def json_encoder(content: bytes) -> ChunkEncoder:
     return ChunkEncoder(partial(_word_ends, _cut_table(special)), partial(_encode_chunks, tokenizer, token_bytes))
 
 
-def _one_by_one(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[list[int]]:
-    for some in batched(texts, CHUNKS_PER_CALL):
-        yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+def _one_by_one(tokenizer: Tokenizer, texts: pa.Array, per_call: int = CHUNKS_PER_CALL) -> pa.ListArray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    calls = (pa.array([found.ids for found in encode(some)], ID_LISTS) for some in batched(texts.to_pylist(), per_call))
+    return pa.chunked_array(calls, ID_LISTS).combine_chunks()
 
 
-def _as_one_text(tokenizer: Tokenizer, token_bytes: np.ndarray, words: Iterable[str]) -> Iterator[list[int]]:
+def _in_runs(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
     """A call costs the library more than a word, so words go in together, and their bytes tell their ids apart."""
-    for some in batched(words, CHUNKS_PER_CALL):
-        [ids] = _one_by_one(tokenizer, ["".join(some)])
-        token_ends, word_ends = np.cumsum(token_bytes[ids]), np.cumsum([len(word.encode()) for word in some])
-        if ids and token_ends[-1] == word_ends[-1]:
-            bounds = np.searchsorted(token_ends, word_ends, "right").tolist()
-            yield from (ids[start:stop] for start, stop in pairwise([0, *bounds]))
-        else:
-            yield from _one_by_one(tokenizer, some)
-
-
-def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[str]) -> list[list[int]]:
-    is_word = [bool(WORD.fullmatch(chunk)) for chunk in chunks]
-    words = _as_one_text(tokenizer, token_bytes, compress(chunks, is_word))
-    others = _one_by_one(tokenizer, compress(chunks, map(operator.not_, is_word)))
-    return [next(words if found else others) for found in is_word]
+    runs = pa.ListArray.from_arrays([*range(0, len(words), CHUNKS_PER_CALL), len(words)], words)
+    ids = _one_by_one(tokenizer, pc.binary_join(runs, pa.scalar("", words.type)), per_call=1).flatten()
+    token_bounds = np.append(0, token_bytes[ids.to_numpy()].cumsum())
+    word_bounds = np.append(0, pc.binary_length(words).to_numpy().cumsum())
+    if token_bounds[-1] != word_bounds[-1]:
+        return _one_by_one(tokenizer, words)
+    return pa.ListArray.from_arrays(np.searchsorted(token_bounds, word_bounds), ids)
+
+
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+    is_word = pc.match_substring_regex(chunks, WORD).to_numpy(zero_copy_only=False)
+    words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+    ids = _in_runs(tokenizer, token_bytes, chunks.take(words)), _one_by_one(tokenizer, chunks.take(others))
+    return pa.concat_arrays(ids).take(np.argsort(np.append(words, others)))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -54,6 +54,20 @@ def test_forgetting_chunks_changes_no_id(monkeypatch):
         assert ENCODER([prose(seed).encode()]).to_pylist() == [byte_ids(prose(seed))]
 
 
+def test_a_full_memory_keeps_the_short_chunks_that_were_used_last(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 2)
+    encoded, long = [], "x" * (chunks.LONGEST_REMEMBERED + 1)
+
+    def lengths(new):
+        encoded.extend(new.to_pylist())
+        return pa.array([[len(chunk)] for chunk in new.to_pylist()], chunks.ID_LISTS)
+
+    encoder = chunks.ChunkEncoder(lambda data: np.zeros_like(data[1:], bool), lengths)
+    for texts in (["a", "b", "a"], ["c", "dd"], ["a", "dd", long], ["dd", "a", "b", long]):
+        assert encoder([text.encode() for text in texts]).to_pylist() == [[len(text)] for text in texts]
+    assert encoded == ["a", "b", "c", "dd", long, "b", long]
+
+
 def test_a_merge_that_the_library_would_not_make_fails(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "merge_symbols", lambda chunk, costs: list(chunk))
     with pytest.raises(ValueError, match="differs"):
