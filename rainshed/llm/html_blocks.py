@@ -24,6 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noscript script style textarea title".split())
 UNREAD = frozenset("audio button canvas object select svg template video".split())
 ENDED_BY_NEXT = frozenset("a dd dt li td th tr".split())
+MAY_WRAP_PAGE = frozenset("article div form section table".split())
 
 # Words that sites commonly put in class, id and role to name furniture, and to name the main content.
 FURNITURE_NAMES = frozenset(
@@ -46,18 +47,37 @@ OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Context(NamedTuple):
-    """What the open elements say about text. ``content_mark`` is 2 within an article, and 1 within main content."""
+    """What the open elements say about text.
+
+    ``content_mark`` is 2 within an article, and 1 within main content. ``furniture_depth`` counts the open pieces of
+    furniture, and ``wrapper`` is where the outermost begins, if it is of a kind that can enclose a whole page.
+    """
 
     tag: str = ""
     is_unread: bool = False
     is_link: bool = False
     heading_level: int = 0
-    is_furniture: bool = False
+    furniture_depth: int = 0
+    wrapper: int | None = None
     is_title_area: bool = False
     content_mark: int = 0
 
 
-def _entered(outer: Context, tag: str, attributes: str) -> Context:
+class Block(NamedTuple):
+    """A block's text, the share of it that lies in links, and the context in which it begins."""
+
+    text: str
+    link_density: float
+    context: Context
+
+    @classmethod
+    def of(cls, text: str, runs: list[tuple[str, Context]]) -> Block:
+        """The block that these stretches of text make up."""
+        link_chars = sum(len(" ".join(part.split())) for part, context in runs if context.is_link)
+        return cls(text, link_chars / len(text), next(context for part, context in runs if part.strip()))
+
+
+def _entered(outer: Context, tag: str, attributes: str, position: int) -> Context:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     names = {tag} & (FURNITURE | CONTENT_NAMES)
     if values and tag not in ("html", "body", "main"):
@@ -67,12 +87,16 @@ def _entered(outer: Context, tag: str, attributes: str) -> Context:
     # The header of an article, unlike that of a page, holds the article's title.
     is_title_area = furniture == {"header"} and outer.content_mark > 0
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    outer_depth = 0 if "main" in (tag, values.get("role")) else outer.furniture_depth
+    is_furniture = bool(furniture) and not is_title_area
+    own_wrapper = position if is_furniture and tag in MAY_WRAP_PAGE else None
     return Context(
         tag,
         outer.is_unread or tag in UNREAD or is_hidden,
         outer.is_link or (tag == "a" and "href" in values),
         int(tag[1]) if tag in HEADINGS else outer.heading_level,
-        (outer.is_furniture and tag != "main") or (bool(furniture) and not is_title_area),
+        outer_depth + is_furniture,
+        outer.wrapper if outer_depth else own_wrapper,
         outer.is_title_area or is_title_area,
         max(outer.content_mark, 2 if tag == "article" else int(bool(names & CONTENT_NAMES))),
     )
@@ -106,7 +130,7 @@ def _runs(html: str) -> Iterator[tuple[str, Context] | None]:
             if tag in ENDED_BY_NEXT and stack[-1].tag == tag:
                 close(tag)
             if tag not in VOID and not (tag in UNREAD and found["attributes"].endswith("/")):
-                stack.append(_entered(stack[-1], tag, found["attributes"]))
+                stack.append(_entered(stack[-1], tag, found["attributes"], position))
                 n_open[tag] += 1
     yield html[position:], stack[-1]
     yield None
@@ -118,17 +142,24 @@ def page_blocks(html: str, stop_words: frozenset[str]) -> list[tuple]:
     for run in _runs(html):
         if run is None:
             if words := "".join(text for text, _ in runs).split():
-                blocks.append(_measured(" ".join(words), runs, stop_words))
+                blocks.append(Block.of(" ".join(words), runs))
             runs = []
         elif not run[1].is_unread:
             runs.append((unescape(OVERLONG_REFERENCE.sub(r"&#\1", run[0])), run[1]))
-    return blocks
+    page_depth = int(_is_wrapped(blocks))
+    return [_measured(block, stop_words, page_depth) for block in blocks]
+
+
+def _is_wrapped(blocks: list[Block]) -> bool:
+    """Whether one seeming piece of furniture, such as a form, holds the title and all else but links."""
+    contexts = [block.context for block in blocks if block.link_density < 1]
+    wrappers = {context.wrapper for context in contexts}
+    return len(wrappers) == 1 and None not in wrappers and any(context.heading_level == 1 for context in contexts)
 
 
-def _measured(text: str, runs: list[tuple[str, Context]], stop_words: frozenset[str]) -> tuple:
+def _measured(block: Block, stop_words: frozenset[str], page_depth: int) -> tuple:
+    text, link_density, context = block
     words = text.lower().replace(",", "").replace(".", "").split(" ")
-    link_chars = sum(len(" ".join(part.split())) for part, context in runs if context.is_link)
-    context = next(context for part, context in runs if part.strip())
-    is_furniture = context.is_furniture or (context.is_title_area and not context.heading_level)
-    densities = link_chars / len(text), sum(map(stop_words.__contains__, words)) / len(words)
+    is_furniture = context.furniture_depth > page_depth or (context.is_title_area and not context.heading_level)
+    densities = link_density, sum(map(stop_words.__contains__, words)) / len(words)
     return text, len(text), *densities, context.heading_level, is_furniture, context.content_mark

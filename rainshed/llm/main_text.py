@@ -4,9 +4,9 @@ The first pass labels each block by its length, link density and stop-word densi
 that it left undecided inherit from their nearest decided neighbours. Both work on a page's array of blocks, so
 nothing is shuffled.
 
-Markup helps where a page has it. Blocks in menus, footers, forms and the like are bad. If a page marks its article,
-only that is read, and its edges count as good neighbours: short lines, tables and text in a language without a stop
-word list are then kept too.
+Markup helps where a page has it. Blocks in menus, footers, forms and the like are bad, but a form around the whole
+page is not. If a page marks its article, only that is read, and its edges count as good neighbours: short lines,
+tables and text in a language without a stop word list are then kept too.
 """
 
 from __future__ import annotations

@@ -32,6 +32,17 @@ PAGES = {
         <section class="comments"><article><p>{LONG}</article></section></article></main><aside>{LONG}</aside>""",
         ["Flood", "Hi.", KEYWORDS, "日本語"],
     ),
+    "page within a form": (
+        f"<a href=#top>Skip</a><form><nav>{LONG}</nav><h1>Flood</h1><p>{LONG}<div id=comments>{LONG}</div></form>",
+        ["Flood", LONG],
+    ),
+    "page named after its sidebar": (
+        f"<div class=sidebar-left><aside>{LONG}</aside><article><h1>Flood</h1><p>Hi.</article></div>",
+        ["Flood", "Hi."],
+    ),
+    "main role within a form": (f"<form><p>{MEDIUM}<div role=main><p>Hi.</div></form><footer>{LONG}", ["Hi."]),
+    "titled furniture only": (f"<div class=header><h1>Site</h1><p>{LONG}</div><div class=footer>{LONG}</div>", []),
+    "comments only": (f"<div class=comments><article><p>{LONG}</article></div>", []),
     "marked teaser": (f"<p>{LONG}<p>{LONG}</p>{LINKS}<article>Next: frost</article>", [LONG, LONG]),
     "short titled article": (f"<p>{LONG}<article><h1>Frost</h1></article>", ["Frost"]),
     "markup": (
