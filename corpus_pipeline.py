@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainshed.llm import packing, personal_data, quality, simhash, substrings
 from rainshed.llm.chunks import vocabulary_file
 from rainshed.llm.queries import BYTE_TOKENIZER, read_table, with_checksums
-from rainshed.session import materialize
+from rainshed.session import materialize, scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir)
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written as Parquet and read by the next. Its working tables are cleared once it is.
+    """
+    docs, results_folder = read_table(spark, sf_dir), scratch_folder(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), results_folder)
     return docs
