@@ -8,6 +8,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rainshed.llm.chunks import vocabulary_file
 from rainshed.llm.queries import BYTE_TOKENIZER
+from rainshed.session import scratch_folder, scratch_scope
+from rainshed.sources.files import Files
 from tests.llm.texts import documents_of, prose
 
 
@@ -35,6 +37,8 @@ def test_from_raw_documents_to_sequences(spark, tmp_path):
     assert ids == {at: [*tokenizer.encode(text).ids, 1] for at, (_, text) in enumerate(fates) if text}
 
 
-def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
+def test_a_corpus_of_which_nothing_is_kept_leaves_only_the_stages_results(spark, tmp_path):
     documents_of(spark, [None, ""], ids=[None, 1]).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with scratch_scope(spark):
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        assert len(Files(spark).matching(scratch_folder(spark), "*")) == len(corpus_pipeline.STAGES)
