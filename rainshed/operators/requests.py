@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.columns import choose, evaluate_once, first_unmet
 from rainshed.functions.dates import Period, iso_date
-from rainshed.functions.documents import is_object, parse_strict
+from rainshed.functions.documents import OVERSIZED, exceeds_limits, is_object, parse_strict
 from rainshed.operators import scenes
 from rainshed.operators.areas import takes_rain
 from rainshed.operators.imagery import CONSTELLATIONS, Product
@@ -61,13 +61,15 @@ def _search_columns() -> dict[str, Column]:
 def plan_requests(run_requests: DataFrame, areas: DataFrame) -> DataFrame:
     """Each request with its ``status``: 'ok' or its first fault. Only sound ones get their parameters."""
     flow = F.col("flow_name")
+    has_no_search = (flow != "ndvi") | F.isnull("search_params")
     demands = {
         "flow": flow.isin(*DEFAULT_PERIODS),
         "area": F.isnotnull("takes_rain"),
         "dates": F.col("start_day") <= F.col("end_day"),
         "label": (flow != RAIN_FLOW) | F.col("takes_rain"),
         "constellation": (flow != "water") | F.col("constellation").isin(*CONSTELLATIONS),
-        "search": (flow != "ndvi") | F.isnull("search_params") | is_object(F.col("params")),
+        OVERSIZED: has_no_search | F.isnotnull("params") | ~exceeds_limits(F.col("search_params")),
+        "search": has_no_search | is_object(F.col("params")),
     }
     filled = run_requests.fillna({"constellation": DEFAULT_CONSTELLATION, "data_collection": DEFAULT_COLLECTION})
     checked = evaluate_once(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions import geometry
 from rainshed.functions.columns import built_once, choose, evaluate_once, let
-from rainshed.functions.documents import as_string, object_with, parse_strict
+from rainshed.functions.documents import OVERSIZED, as_string, exceeds_limits, object_with, parse_strict
 from rainshed.functions.geometry import Box
 from rainshed.operators.skew import over_all_tasks
 
@@ -54,13 +54,17 @@ def shape_hash() -> Column:
 
 
 def parse_shapes(areas: DataFrame, *carried: Column) -> DataFrame:
-    """One row per area: aoi_id, labels, kind (polygon, point or unusable), box and polygons."""
+    """One row per area: aoi_id, labels, kind, box and polygons.
+
+    ``kind`` is polygon, point or unusable, or oversized for a text beyond the JSON parser's limits.
+    """
     parsed = evaluate_once(areas, document=parse_strict(F.col("geometry"), object_with("type", "coordinates")))
-    form, is_usable = F.col("form"), F.col("kind") != "unusable"
+    form, is_usable = F.col("form"), F.col("kind").isin("point", "polygon")
+    is_oversized = F.isnull("document") & exceeds_limits(F.col("geometry"))
     kind = F.when(form == "Point", "point").otherwise("polygon")
     shapes = evaluate_once(
         with_coordinates(parsed, F.col("document.coordinates")),
-        kind=F.when(form == as_string(F.col("document.type")), kind).otherwise("unusable"),
+        kind=F.when(form == as_string(F.col("document.type")), kind).when(is_oversized, OVERSIZED).otherwise("unusable"),
         box=F.when(is_usable, geometry.bounding_box(F.col("polygons"))),
     )
     polygons = F.when(is_usable, F.col("polygons")).alias("polygons")

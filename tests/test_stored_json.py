@@ -3,7 +3,7 @@
 import json
 
 from rainshed.jobs import areas, baselines, intake
-from rainshed.operators import messages, posts, tasks, uploads
+from rainshed.operators import messages, posts, requests, shapes, tasks, uploads
 from tests.odd_world import FARM
 from tests.rows import area, at, listed
 
@@ -54,12 +54,18 @@ def test_json_beyond_the_parsers_limits_is_set_aside_under_its_own_reason(inputs
     texts = [*OVERSIZED, '{"cut": "' + "[1" * 2_000]
     rows = [dict.fromkeys(("post_id", "upload_id", "message_id", "entry_id"), at) for at in range(len(texts))]
     rows = [row | {"body": text, "payload": text, "log_name": tasks.QUEUE_LOG} for row, text in zip(rows, texts)]
-    inputs = inputs_of(event_posts=rows, area_uploads=rows, push_messages=rows, task_logs=rows)
+    inputs = inputs_of(
+        **dict.fromkeys(("event_posts", "area_uploads", "push_messages", "task_logs"), rows),
+        areas=[dict(aoi_id=at, geometry=text) for at, text in enumerate(texts)],
+        run_requests=[dict(run_id=at, aoi_id=0, flow_name="ndvi", search_params=text) for at, text in enumerate(texts)],
+    )
     verdicts = {
         "body": listed(posts.check_posts(inputs.read("event_posts")), "post_id", "first_fault"),
         "collection": listed(uploads.check_uploads(inputs.read("area_uploads")), "upload_id", "reason"),
         "unparseable": listed(messages.decode(inputs.read("push_messages")), "message_id", "reason"),
         "invalid": listed(tasks.classify(inputs.read("task_logs")), "entry_id", "action"),
+        "unusable": listed(shapes.parse_shapes(inputs.read("areas")), "aoi_id", "kind"),
+        "search": listed(requests.plan_requests(inputs.read("run_requests"), inputs.read("areas")), "run_id", "status"),
     }
     for broken, reasons in verdicts.items():
         assert reasons == list(enumerate(["oversized"] * len(OVERSIZED) + [broken]))
