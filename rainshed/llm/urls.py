@@ -18,12 +18,31 @@ from rainshed.llm.corpus import text_of
 ALLOW, BLOCK = "allow", "block"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Terms of adult, gambling, pill and piracy sites. A strict one is hardly used elsewhere; a soft one often is.
-STRICT_TERMS = frozenset("camgirl camgirls hentai keygen onlinecasino porn porno sexcam warez xxx".split())
-SOFT_TERMS = frozenset(
-    """adult bet betting bonus casino cialis crack dating erotic escort fetish gambling jackpot lottery naked nsfw
-    nude payday pills poker replica roulette sex sexy slots torrent viagra webcam""".split()
-)
+# Terms by the kind of site that uses them. A strict one is hardly used elsewhere; a soft one often is.
+# Only whole words match, so plurals and common compounds are terms of their own.
+STRICT_BY_KIND = {
+    "adult": """bdsm blowjob blowjobs camgirl camgirls camsex cumshot cumshots freeporn gangbang hentai livesex milf
+        milfs porn porno pornos pornstar pornstars sexcam sexcams sexchat sextape sextapes sexvideo sexvideos xxx""",
+    "gambling": """casino casinos freespins kasino livecasino onlinebetting onlinecasino onlinecasinos onlinepoker
+        onlineslots pokies slotmachine slotmachines sportsbetting sportsbook sportsbooks sportwetten""",
+    "pills": "cialis dietpills kamagra levitra noprescription viagra",
+    "piracy": "camrip dvdrip keygen keygens serialz warez",
+    "spam": "autosurf buybacklinks buyfollowers clickfarm getrichquick linkfarm makemoneyfast popunder popunders",
+}
+SOFT_BY_KIND = {
+    "adult": """adult adults babes cams dating erotic erotica escort escorts fetish hardcore hookup hookups naked nsfw
+        nude nudes sex sexy stripper strippers swingers topless webcam webcams""",
+    "gambling": """baccarat bet bets betting bingo blackjack bonus bonuses bookie bookies bookmaker bookmakers gamble
+        gambling jackpot jackpots keno lotteries lottery lotto odds poker roulette slots spins wager wagering wagers
+        win winnings""",
+    "pills": """anabolic erectile meds pharmacy phentermine pill pills rx sildenafil slimming steroids tadalafil
+        tramadol valium xanax""",
+    "piracy": "counterfeit crack cracked cracks nulled pirated replica replicas torrent torrents",
+    "spam": """ads adserver adware affiliate backlinks cheap cheapest clickbait forex free giveaway giveaways loans
+        payday popup popups prize prizes spam sweepstakes track tracker""",
+}
+STRICT_TERMS = frozenset(" ".join(STRICT_BY_KIND.values()).split())
+SOFT_TERMS = frozenset(" ".join(SOFT_BY_KIND.values()).split())
 
 
 class Rule(NamedTuple):

@@ -7,7 +7,7 @@ import pytest
 
 from rainshed.llm import queries
 from rainshed.llm.main_text import extract_main_text
-from rainshed.llm.urls import Rule, Vocabulary, judge_urls
+from rainshed.llm.urls import SOFT_TERMS, STRICT_TERMS, Rule, Vocabulary, judge_urls
 
 LONG = " ".join(["The rain that fell in the hills is now on its way to the lake."] * 4)
 MEDIUM = "It was the first time in a year that the river had come up to the old bridge."
@@ -66,7 +66,9 @@ URLS = {
     "http://internet/": ("internet", "/", None, "allow"),
     "http://a.test/free-%50ORN2": ("a.test", "/free-%50ORN2", None, "block"),
     "http://essex.test/alphabet/sextant": ("essex.test", "/alphabet/sextant", None, "allow"),
-    "http://casino.test/casino": ("casino.test", "/casino", None, "allow"),
+    "http://poker.test/poker": ("poker.test", "/poker", None, "allow"),
+    "http://poker.test/?q=bonus": ("poker.test", "/", None, "block"),
+    "http://casino.test/casino": ("casino.test", "/casino", None, "block"),
     "http://casino.test/?q=bonus": ("casino.test", "/", None, "block"),
 }
 
@@ -102,6 +104,17 @@ def test_url_verdicts(spark):
     assert sorted(row[:5] for row in rows) == sorted([(at, *parts) for at, parts in enumerate(URLS.values())] * 2)
 
 
+def test_default_vocabulary_blocks_each_kind_of_site_and_allows_clean_ones(spark):
+    # All URLs are made up for the test.
+    unwanted = "royal-casino.test a.test/casinos bets.test/win pills.test/cheap viagra.test a.test/ads/tracker"
+    unwanted += " a.test/free-prizes a.test/cracked-torrents a.test/adult-webcams"
+    clean = "a.test/adult-education a.test/free-range-farm a.test/cheap-irrigation a.test/storm-track a.test/win"
+    clean += " a.test/spam-filter a.test/oil-spills/winter a.test/alphabets/freedom a.test/roads/tracks"
+    expected = dict.fromkeys(unwanted.split(), "block") | dict.fromkeys(clean.split(), "allow")
+    rows = judge_urls(pages_of(spark, ((None, f"https://{url}", None) for url in expected))).collect()
+    assert {row.host + row.path: row.verdict for row in rows} == expected
+
+
 def test_own_rules_and_vocabulary(spark):
     pages = pages_of(spark, [(1, "x://a.b/", None), (2, "x://c/red-green", None), (3, "x://c/red/green/blue", None)])
     rules = [Rule("allow", "b", "/"), Rule("block", "b", "/")]
@@ -114,7 +127,10 @@ def test_url_query(spark, sample_folder):
     for page in queries.read_table(spark, sample_folder, "pages").collect():
         fitting = [rule for rule in queries.URL_RULES if f".{rule.host}{rule.path}" in page.url]
         rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        expected[page.page_id] = (rule.host + rule.path, rule.verdict) if rule else (None, "allow")
+        words = set(re.findall("[a-z]+", page.url.lower()))
+        by_terms = "block" if words & STRICT_TERMS or len(words & SOFT_TERMS) >= 2 else "allow"
+        expected[page.page_id] = (rule.host + rule.path, rule.verdict) if rule else (None, by_terms)
+    assert {(None, "block"), (None, "allow")} <= set(expected.values())
     assert {row.page_id: row[3:5] for row in queries.url_verdicts(spark, sample_folder).collect()} == expected
 
 
