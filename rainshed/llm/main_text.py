@@ -5,8 +5,9 @@ that it left undecided inherit from their nearest decided neighbours. Both work
 nothing is shuffled.
 
 Markup helps where a page has it. Blocks in menus, footers, forms and the like are bad, but a form around the whole
-page is not. If a page marks its article, only that is read, and its edges count as good neighbours: short lines,
-tables and text in a language without a stop word list are then kept too.
+page is not. If a page marks its article, that is judged once more on its own, with its edges as good neighbours:
+short lines, tables and text in a language without a stop word list are then kept too. A mark only adds blocks, so
+what the passes keep of the whole page stays, inside the mark or not.
 """
 
 from __future__ import annotations
@@ -52,22 +53,25 @@ class BlockRules:
 
 
 def _within_marked_content(pages: DataFrame) -> DataFrame:
-    """Keep just the blocks with the strongest content mark that covers a fair share of the page's own text.
+    """Narrow ``blocks`` to those with the strongest content mark that holds the page's story, or else to none.
 
-    A mark on a teaser or a byline alone says nothing. An article with a first-level heading counts however short.
+    Such a mark covers a fair share of the page's own text, and more than the text ``kept`` outside it. Failing that,
+    an article with a first-level heading counts however short. Main content includes all articles.
     """
 
-    def own_chars(mark: int) -> Column:
-        marked = F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark >= mark))
-        return F.aggregate(marked, F.lit(0.0), lambda total, block: total + block.n_chars * (1 - block.link_density))
+    def own_chars(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0.0), lambda total, block: total + block.n_chars * (1 - block.link_density))
 
-    least = own_chars(0) * MIN_MARKED_SHARE
-    is_titled = F.exists("blocks", lambda one: ~one.is_furniture & (one.content_mark == 2) & (one.heading_level == 1))
-    mark = F.when(is_titled | (own_chars(2) > least), 2).when(own_chars(1) > least, 1).otherwise(0)
-    marked = pages.withColumn("mark", mark)
-    within = F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark >= F.col("mark")))
-    in_article = F.col("mark") > 0
-    return marked.withColumns({"in_article": in_article, "blocks": F.coalesce(F.when(in_article, within), "blocks")})
+    def within(mark: Column | int) -> Column:
+        return F.filter("blocks", lambda block: ~block.is_furniture & (block.content_mark >= mark))
+
+    def holds_story(mark: int) -> Column:
+        outside = F.filter("kept", lambda block: block.content_mark < mark)
+        return own_chars(within(mark)) > F.greatest(own_chars(within(0)) * MIN_MARKED_SHARE, own_chars(outside))
+
+    is_titled = F.exists(within(2), lambda block: block.heading_level == 1)
+    marked = pages.withColumn("mark", F.when(holds_story(2), 2).when(holds_story(1), 1).when(is_titled, 2))
+    return marked.withColumns({"in_article": F.isnotnull("mark"), "blocks": within(F.col("mark"))})
 
 
 def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
@@ -101,6 +105,12 @@ def _second_pass(pages: DataFrame) -> DataFrame:
     return pages.withColumn("verdicts", F.split(F.array_join(F.zip_with(runs, sides, inherit), ""), ""))
 
 
+def _with_good_blocks(pages: DataFrame, rules: BlockRules, name: str) -> DataFrame:
+    """Run both passes over ``blocks``, and add the good ones under ``name``."""
+    good = F.zip_with("blocks", "verdicts", lambda block, verdict: F.when(verdict == GOOD, block))
+    return _second_pass(_first_pass(pages, rules)).withColumn(name, F.array_compact(good))
+
+
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), stop_words: frozenset[str] = STOP_WORDS
 ) -> DataFrame:
@@ -111,6 +121,10 @@ def extract_main_text(
     """
     html = pages.select("page_id", "url", text_of("html").alias("html"))
     cut = map_rows(html, lambda page: (page_blocks(page, stop_words),), ["html"], f"blocks array<{BLOCK}>")
-    judged = _second_pass(_first_pass(_within_marked_content(cut), rules))
-    kept = F.zip_with("blocks", "verdicts", lambda block, verdict: F.when(verdict == GOOD, block.text))
-    return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
+    numbered = F.transform("blocks", lambda block, at: block.withField("position", at))
+    whole = _with_good_blocks(cut.withColumns({"blocks": numbered, "in_article": F.lit(False)}), rules, "kept")
+    judged = _with_good_blocks(_within_marked_content(whole), rules, "added")
+    lines = F.transform(F.concat("kept", "added"), lambda block: F.struct(block.position, block.text.alias("text")))
+    ordered = judged.withColumn("lines", F.sort_array(lines))
+    once = F.filter("lines", lambda line, at: ~line.eqNullSafe(F.get("lines", at - 1)))
+    return ordered.select("page_id", "url", F.array_join(once["text"], "\n").alias("text"))

@@ -30,7 +30,7 @@ PAGES = {
         <article class="tag-cookies"><header><h1>Flood</h1><p>By Jo</header><p>Hi.<div class="ad">{LONG}</div>
         <ul><li>{KEYWORDS}<li>日本語</ul>{LINKS}<form><label>{LONG}</form>
         <section class="comments"><article><p>{LONG}</article></section></article></main><aside>{LONG}</aside>""",
-        ["Flood", "Hi.", KEYWORDS, "日本語"],
+        [LONG, "Flood", "Hi.", KEYWORDS, "日本語"],
     ),
     "page within a form": (
         f"<a href=#top>Skip</a><form><nav>{LONG}</nav><h1>Flood</h1><p>{LONG}<div id=comments>{LONG}</div></form>",
@@ -44,7 +44,20 @@ PAGES = {
     "titled furniture only": (f"<div class=header><h1>Site</h1><p>{LONG}</div><div class=footer>{LONG}</div>", []),
     "comments only": (f"<div class=comments><article><p>{LONG}</article></div>", []),
     "marked teaser": (f"<p>{LONG}<p>{LONG}</p>{LINKS}<article>Next: frost</article>", [LONG, LONG]),
-    "short titled article": (f"<p>{LONG}<article><h1>Frost</h1></article>", ["Frost"]),
+    "short titled article": (f"<p>{LONG}<article><h1>Frost</h1></article>", [LONG, "Frost"]),
+    "story in main beside teasers": (
+        f"<main><h1>Flood</h1><p>{LONG}<p>Hi.</main>{LINKS}" + f"<article>{MEDIUM}</article>" * 2,
+        ["Flood", LONG, "Hi.", MEDIUM, MEDIUM],
+    ),
+    "unmarked story beside teasers": (f"<div>{LONG}</div>{LINKS}" + f"<article>{MEDIUM}</article>" * 2, [LONG]),
+    "story outweighed by teasers": (
+        f"<div>{LONG}</div>{LINKS}" + f"<article>{MEDIUM}</article>" * 6,
+        [LONG, *[MEDIUM] * 6],
+    ),
+    "article without stop words beside prose": (
+        f"<article><h1>洪水</h1><p>日本語</article>{LINKS}<p>{LONG}",
+        ["洪水", "日本語", LONG],
+    ),
     "markup": (
         """<ARTICLE><script>a = "</p><p>no"</SCRIPT><style>p {}</style><!-- <p>no --><svg/><p hidden>no
         <p title="a > b">x<b>y</b> &amp;lt; &eacute;&#x41;&#0000000066; 1 < 2\n\tz<br>w<br> <br>v<button>no</button>""",
