@@ -9,6 +9,7 @@ account number is found because it stands where card numbers stand, and then lea
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,6 @@ class Bootstrap:
     best pattern, so trust fades with every step away from the seeds.
     """
 
-    rounds: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
     damping: float = 0.9
@@ -54,7 +54,7 @@ def scan_documents(documents: DataFrame) -> DataFrame:
 
 
 def learn(scanned: DataFrame, settings: Bootstrap = Bootstrap()) -> Learned:
-    """Score the graph of all documents round by round.
+    """Score the graph of all documents round by round, until a round accepts no new pattern.
 
     An edge counts once however many copies show it. A pattern keeps the confidence with which it was accepted, so
     the values that it found cannot vouch for it.
@@ -68,7 +68,7 @@ def learn(scanned: DataFrame, settings: Bootstrap = Bootstrap()) -> Learned:
 
     confidence = (F.sum("trust").cast("double") / (F.count("*") + 1)).alias("confidence")
     is_confident = (F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
-    for round_no in range(1, settings.rounds + 1):
+    for round_no in count(1):
         scored = lookup(edges, instances, ["instance"], "pattern").groupBy("pattern")
         confident = scored.agg(confidence, F.count("trust").alias("support")).where(is_confident)
         accepted = materialize(confident.join(patterns, "pattern", "left_anti").withColumn("round_no", F.lit(round_no)))

@@ -1,6 +1,7 @@
 """Base finds against the plain expressions, and bootstrapping on planted contexts. All values are made up."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -79,6 +80,20 @@ def test_unseen_identifiers_are_found_and_other_numbers_are_not(spark, without_b
     assert found == {"ZZ-9999", "zz-9999", *(f"AB-{7000 + no}" for no in range(8))}
 
 
+def test_trust_is_followed_until_it_fades(spark):
+    """Each step's values stand, one at a time, in contexts that all values of the step before vouch for."""
+    steps = [[f"user{no}@example.org" for no in range(120)]]
+    steps += [[f"{letter}X-{1000 + no}" for no in range(120)] for letter in "ABCD"] + [["EX-1000"]]
+    texts = []
+    for known, new in pairwise(steps):
+        for value in new:
+            context = value.translate(str.maketrans("-0123456789", "qabcdefghij"))
+            texts.append("\n".join(f"{context} {one}" for one in (*known, value)))
+    documents = documents_of(spark, [*texts, "CX-1000, DX-1000, EX-1000, FX-1000"])
+    masked = personal_data.mask_personal_data(documents).where(f"doc_id = {len(texts)}")
+    assert masked.first().text == "[IDENTIFIER], [IDENTIFIER], [IDENTIFIER], FX-1000"
+
+
 def test_masking_changes_nothing_but_the_spans(spark):
     untouched = [*ODD_TEXTS, "version 2.0", "1" * 100_000, "a" * 100_000 + "@", "a-" * 50_000 + " 1"]
     rows = [
