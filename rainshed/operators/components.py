@@ -63,24 +63,24 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     In each pass every task merges the nodes that its own links connect. A node that several tasks
     saw then links their roots, and these links form the next, smaller graph. The first pass keeps
     the caller's partitioning: the more local it is, the fewer passes follow. The result is right
-    for any partitioning, so Spark is free to split the links of a hub over many tasks. Once all that is
-    left fits in one step, one task finishes it.
+    for any partitioning, so Spark is free to split the links of a hub over many tasks. Once the links
+    between roots fit in one step, one task finishes them. Nodes that are settled never pass through it.
     """
     parents: list[DataFrame] = []
     links = links.select("node", "neighbour")
     while True:
         contract = partial(_contract, pass_no=len(parents), step=links_per_step)
         roots = materialize(links.mapInArrow(contract, "node bigint, root bigint"))
-        if roots.count() <= links_per_step:
-            rest = roots.toDF("node", "neighbour").coalesce(1)
-            parents.append(materialize(rest.mapInArrow(contract, "node bigint, root bigint")).toDF("node", "component"))
-            break
         parents.append(roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")))
         shared = parents[-1].where("component != rival")
-        if shared.isEmpty():
-            break
         both_ways = "stack(2, root, component, component, root) AS (node, neighbour)"
-        links = roots.join(shared, "node").where("root != component").selectExpr(both_ways).distinct()
+        links = materialize(roots.join(shared, "node").where("root != component").selectExpr(both_ways).distinct())
+        if not (n_links := links.count()):
+            break
+        if n_links <= links_per_step:
+            rest = links.where("node < neighbour").coalesce(1)
+            parents.append(materialize(rest.mapInArrow(contract, "node bigint, root bigint")).toDF("node", "component"))
+            break
         links = gathered_by(links, "node")
 
     labels = parents.pop().select("node", "component")

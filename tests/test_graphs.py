@@ -59,6 +59,25 @@ def test_components_of_chains_hubs_and_random_links_when_no_task_sees_much(spark
     assert all(component in members for component, members in groups.items())
 
 
+def test_only_links_between_shared_roots_are_finished_by_one_task(spark, monkeypatch):
+    pairs = [[(2 * no, 2 * no + 1) for no in range(first, first + 100)] for first in (0, 100)]
+    chain = list(pairwise(range(1_000, 1_021)))
+    by_task = spark.sparkContext.parallelize([pairs[0] + chain[::2], pairs[1] + chain[1::2]], 2)
+    frame = spark.createDataFrame(by_task.flatMap(list), "node bigint, neighbour bigint")
+    gathered, coalesce = set(), type(frame).coalesce
+
+    def recording(rows, n_partitions):
+        gathered.update(node for link in rows.collect() for node in link)
+        return coalesce(rows, n_partitions)
+
+    monkeypatch.setattr(type(frame), "coalesce", recording)
+    groups = defaultdict(list)
+    for node, component in listed(connected_components(frame)):
+        groups[component].append(node)
+    assert sorted(groups.values()) == [*map(list, pairs[0] + pairs[1]), list(range(1_000, 1_021))]
+    assert gathered and gathered <= set(range(1_000, 1_021))
+
+
 def test_drought_regions_equal_a_flood_fill(dataset):
     cells = [cell for cell in dataset.expected("grid_cells").to_pylist() if cell["grid_name"] == "rain"]
     centres = {cell["cell_id"]: (cell["lon"], cell["lat"]) for cell in cells}
