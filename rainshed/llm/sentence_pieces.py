@@ -2,8 +2,8 @@
 
 A text is normalised as its model says and cut wherever no piece holds the two bytes on either side, since no
 merge can cross there. Each distinct chunk is merged through an agenda of adjacent symbol pairs, best score first.
-In every Arrow batch the sentencepiece library checks each newly merged chunk, and every twentieth text as a whole,
-both ways. A difference fails the job; so does a vocabulary of another kind.
+The sentencepiece library then checks every text as a whole, both ways, which covers each merge and each cut.
+A difference fails the job; so does a vocabulary of another kind.
 """
 
 from __future__ import annotations
@@ -22,10 +22,7 @@ from rainshed.llm.batches import WorkerModel, map_columns
 from rainshed.llm.chunks import ID_LISTS, ChunkEncoder, byte_pairs
 from rainshed.llm.corpus import text_of
 
-CHECK_EVERY = 20
 SPACE_MARK = "▁"
-# Protobuf fields that, appended to a model, turn off add_dummy_prefix and remove_extra_whitespaces.
-LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -53,7 +50,6 @@ class PieceCodec:
 
     def __init__(self, content: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=content)
-        self._chunk_library = SentencePieceProcessor(model_proto=content + LEAVE_SPACES_ALONE)
         self._drops_first_space = not library.decode_pieces([SPACE_MARK])
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(library.is_byte, self._byte_ids)):
@@ -79,7 +75,7 @@ class PieceCodec:
         """Each text's ids."""
         texts = texts.to_pylist()
         ids = self._encode_chunks([self._library.normalize(text).replace(SPACE_MARK, " ").encode() for text in texts])
-        _check(ids[::CHECK_EVERY].to_pylist(), self._library.encode(texts[::CHECK_EVERY], num_threads=1))
+        _check(ids, pa.array(self._library.encode(texts, num_threads=1), ID_LISTS))
         if not add_end:
             return ids
         bounds = ids.offsets.to_numpy()
@@ -90,16 +86,15 @@ class PieceCodec:
         """The text of each list of ids."""
         rows = [row.values.drop_null().to_numpy() if row.is_valid else np.empty(0, np.int32) for row in ids]
         texts = list(map(self._text, rows))
-        _check(texts[::CHECK_EVERY], [self._library.decode(row.tolist()) for row in rows[::CHECK_EVERY]])
+        _check(texts, [self._library.decode(row.tolist()) for row in rows])
         return texts
 
     def _merged(self, new_chunks: pa.Array) -> pa.ListArray:
-        chunks, merged = new_chunks.to_pylist(), []
-        for chunk in chunks:
+        merged = []
+        for chunk in new_chunks.to_pylist():
             symbols = merge_symbols(chunk, self._costs)
             ids = list(map(self._ids.get, symbols))
             merged.append([id_ for symbol in symbols for id_ in self._with_fallback(symbol)] if None in ids else ids)
-        _check(merged, self._chunk_library.encode(chunks, num_threads=1))
         return pa.array(merged, ID_LISTS)
 
     def _with_fallback(self, symbol: str) -> list[int]:
@@ -122,7 +117,7 @@ def _decoded(data: bytes) -> str:
         return STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
-def _check(ours: list, theirs: list) -> None:
+def _check(ours: list | pa.Array, theirs: list | pa.Array) -> None:
     if ours != theirs:
         raise ValueError("The result differs from the sentencepiece library's. Is the model a plain BPE model?")
 

@@ -74,6 +74,21 @@ def test_a_merge_that_the_library_would_not_make_fails(monkeypatch):
         CODEC.encode(pa.array(["", "unremembered"]), add_end=True)
 
 
+@pytest.mark.parametrize("place", [1, 19, 22])
+def test_a_wrong_cut_fails_in_any_text_of_a_batch(monkeypatch, place):
+    monkeypatch.setattr(CODEC._encode_chunks, "_may_cut", lambda data: data[1:] == ord("h"))
+    with pytest.raises(ValueError, match="differs"):
+        CODEC.encode(pa.array(["the" if at == place else "a" for at in range(23)]), add_end=True)
+
+
+@pytest.mark.parametrize("place", [1, 19, 22])
+def test_a_wrong_decoding_fails_in_any_text_of_a_batch(monkeypatch, place):
+    ids = CODEC.encode(pa.array(["The" if at == place else "a" for at in range(23)]), add_end=True)
+    monkeypatch.setattr(sentence_pieces, "_decoded", lambda data: data.decode().lower())
+    with pytest.raises(ValueError, match="differs"):
+        CODEC.decode(ids)
+
+
 def test_odd_texts_are_coded_as_in_the_library(spark):
     encoded = sentence_pieces.encode(documents_of(spark, ODD_TEXTS), PIECE_FILE)
     expected = [PIECES.encode(text or "", add_eos=True) for text in ODD_TEXTS]
