@@ -12,6 +12,7 @@ from rainshed.operators import grids, rain
 from rainshed.operators.areas import SOUTHERN_AFRICA, Region, shapes_with_listings
 from rainshed.operators.climate import AreaClimate
 from rainshed.operators.patches import IMAGE
+from rainshed.operators.skew import tasks_for
 from rainshed.operators.zones import Zones
 from rainshed.session import materialize
 from rainshed.sources.inputs import Inputs
@@ -24,15 +25,18 @@ CLEAN_PATCHES = {
     for name in ("scene_patches", "radar_patches")
 }
 MONTHLY_RAIN = Table("monthly_rain", key=("aoi_id", "month_start"), partition_by=("rain_year",))
+# A task that writes clean rain sorts about this many days of cells.
+DAYS_PER_TASK = 1_500_000
 
 
 def ingest_rain(inputs: Inputs, store: Store, period: Period | None = None) -> DataFrame:
     """Load or replace the whole months that the period touches; return the store's quality report."""
     raw = inputs.read("rain_grid", period and period.whole_months())
+    n_writers, order = tasks_for(inputs.spark, raw.count(), DAYS_PER_TASK), ["month_start", "cell_id"]
     # Both shuffles move packed rows; the days are unpacked only by the tasks that write them.
-    stretches = CLEAN_RAIN.arrange(grids.distinct_rain(raw))
+    stretches = grids.distinct_rain(raw).repartitionByRange(n_writers, *order)
     with store.transaction() as change:
-        change.replace_partitions(CLEAN_RAIN, grids.clean_rain(stretches), arranged=True)
+        change.replace_partitions(CLEAN_RAIN, grids.clean_rain(stretches).sortWithinPartitions(*order), arranged=True)
     return grids.rain_quality(store.read(CLEAN_RAIN))
 
 

@@ -58,6 +58,14 @@ def n_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
+    """The width of a shuffle that keeps all cores busy and gives a task no more than about ``rows_per_task``.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that packed rows take once unpacked.
+    """
+    return max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by key at full width. Spark would judge the work on them by their small size."""
     return rows.repartition(n_tasks(rows.sparkSession), *key)

@@ -141,6 +141,17 @@ def test_the_clean_store_holds_each_raw_row_once_in_order_of_cells(odd, store):
         assert cell_ids == sorted(cell_ids)
 
 
+def test_a_large_month_is_sorted_and_written_by_many_small_tasks(inputs_of, store, monkeypatch):
+    monkeypatch.setattr(grids, "DAYS_PER_TASK", 500)
+    days = [(cell, date(2020, 1, day)) for cell in range(400) for day in range(1, 32)]
+    rows = [dict(cell_id=cell, tile_id=1, obs_date=day, precip=1.0) for cell, day in days]
+    grids.ingest_rain(inputs_of(rain_grid=rows), store)
+    assert listed(store.read(grids.CLEAN_RAIN), "cell_id", "obs_date") == days
+    files = sorted(pq.read_table(path)["cell_id"].to_pylist() for path in store.read(grids.CLEAN_RAIN).inputFiles())
+    assert max(map(len, files)) < 1_000
+    assert [cell for cells in files for cell in cells] == [cell for cell, _ in days]
+
+
 def test_loading_a_month_again_replaces_that_month_only(inputs_of, store):
     def grid(precip, *days):
         return inputs_of(rain_grid=[dict(cell_id=1, tile_id=1, obs_date=day, precip=precip) for day in days])
