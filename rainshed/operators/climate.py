@@ -131,8 +131,8 @@ class AreaClimate:
 
     def _reduce_forecasts(self) -> DataFrame:
         zones = self.forecast_zones
-        steps = forecast.cell_steps(zones.narrow(self.inputs.read("forecast_grid", self._period)))
-        return forecast.member_increments(forecast.MEMBERS.area_means(zones.cover(steps)))
+        grid = zones.narrow(self.inputs.read("forecast_grid", self._period))
+        return forecast.member_increments(forecast.zone_steps(grid, zones))
 
     @cached_property
     def _rain_months(self) -> DataFrame:

@@ -10,27 +10,61 @@ from pyspark.sql import functions as F
 from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, repeatable_sum, total
 from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
+from rainshed.operators.skew import tasks_for
+from rainshed.operators.zones import Zones
 
 # Members travel packed in groups of eight, with one row per place, run, group and step. Equal totals must give
 # equal area means to the last bit, or a member at rest would seem to move.
 MEMBERS = Packing("by_member", 8, ("init_date", "member_group", "step_days"), repeatable_sum)
 AREA_RUN = ["aoi_id", "init_date"]
 MONTHS_PER_RUN = 7
+# A task averages about this many packed rows, and takes all later steps on their runs.
+STEPS_PER_TASK = 250_000
+# A zone with more cells than this is averaged by many tasks together.
+MOST_GATHERED_CELLS = 128
+
+
+def _with_member_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("member_group", F.floor(F.col("member_no") / MEMBERS.width))
 
 
 def cell_steps(forecast_grid: DataFrame) -> DataFrame:
     """Pack the members of the grid. Steps before the start of a run mean nothing."""
-    member = F.col("member_no")
-    grouped = forecast_grid.where("step_days >= 0").withColumn("member_group", F.floor(member / MEMBERS.width))
-    return MEMBERS.pack(grouped, F.pmod(member, MEMBERS.width), finite(F.col("tp")))
+    grouped = _with_member_group(forecast_grid.where("step_days >= 0"))
+    return MEMBERS.pack(grouped, F.pmod("member_no", MEMBERS.width), finite(F.col("tp")))
+
+
+def _steps_per_cell(forecast_grid: DataFrame) -> DataFrame:
+    """About how many packed rows each cell and group of members has: the ``n_steps`` of its fullest member."""
+    members = _with_member_group(forecast_grid.groupBy("cell_id", "member_no").count())
+    return members.groupBy("cell_id", "member_group").agg(F.max("count").alias("n_steps"))
+
+
+def zone_steps(forecast_grid: DataFrame, zones: Zones) -> DataFrame:
+    """The zones' packed cumulative totals, partitioned by area and run over as many tasks as their number needs.
+
+    A row's partial sums are several times its size, and over a few cells they hardly combine before a shuffle. So
+    the cells' rows go straight to the task of their zone and run, and are averaged there. Only wide zones, whose
+    sums do combine, are averaged beforehand, and then travel as one cell of weight 1.
+    """
+    is_wide = F.col("n_cells") > MOST_GATHERED_CELLS
+    sent = F.col("n_steps") / F.when(is_wide, F.col("n_cells")).otherwise(1)
+    n_rows, any_wide = zones.cover(_steps_per_cell(forecast_grid)).agg(total(sent), F.bool_or(is_wide)).first()
+
+    covered = zones.cover(cell_steps(forecast_grid))
+    if any_wide:
+        averaged = MEMBERS.area_means(covered.where(is_wide)).drop("cell_counts").withColumn("weight", F.lit(1.0))
+        covered = covered.where(~is_wide).select(*averaged.columns).union(averaged)
+    gathered = covered.repartition(tasks_for(covered.sparkSession, n_rows, STEPS_PER_TASK), *AREA_RUN)
+    return MEMBERS.area_means(gathered).drop("cell_counts")
 
 
 def member_increments(cumulative: DataFrame) -> DataFrame:
     """From areas' packed cumulative totals, each member's rain since its previous stored step.
 
     Step 0 is only a base. ``dropped`` marks the members whose total never moves, which is how unused
-    members are stored. The result is partitioned by area and run, a group no larger than members
-    times steps, so the steps that follow need no further shuffle.
+    members are stored. Totals from ``zone_steps`` are partitioned by area and run, a group no larger than
+    members times steps, so neither this step nor those that follow need a further shuffle.
     """
     series = Window.partitionBy(*AREA_RUN, "member_group")
     earlier_steps = series.orderBy("step_days").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,8 +77,7 @@ def member_increments(cumulative: DataFrame) -> DataFrame:
 
     at_rest = sum(F.when(growth[slot] == 0, 1 << slot).otherwise(0) for slot in range(MEMBERS.width))
     steps = (
-        cumulative.repartition(*AREA_RUN)
-        .withColumn("growth", F.array(*(growth_of(*member) for member in enumerate(MEMBERS.slots))))
+        cumulative.withColumn("growth", F.array(*(growth_of(*member) for member in enumerate(MEMBERS.slots))))
         .where("step_days > 0")
         .withColumns({MEMBERS.values: growth, "moving": F.bit_or(reported - at_rest).over(series)})
     )

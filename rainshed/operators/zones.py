@@ -124,7 +124,7 @@ class Zones:
 
         def on(name: str) -> Zones:
             is_own = F.col("grid_name") == name
-            own_cells = cells.where(is_own).select("aoi_id", "cell_id", "salt", "weight")
+            own_cells = cells.where(is_own).select("aoi_id", "cell_id", "salt", "weight", "n_cells")
             cell_ids = Keys(own_cells.select("cell_id"), cell_extents.get(name))
             own_members = members.where(is_own).select("aoi_id", "zone_id")
             return cls(weights.where(is_own), own_cells, own_members, salting, cell_ids)
@@ -141,7 +141,7 @@ class Zones:
         return self.cell_ids.narrow(grid)
 
     def cover(self, cell_rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Each of the cells' rows once per zone over its cell, with the zone's aoi_id and weight.
+        """Each of the cells' rows once per zone over its cell, with the zone's aoi_id, weight and n_cells.
 
         ``only`` holds aoi_id and columns of the rows, such as a month, and limits the result to these.
         """
