@@ -46,3 +46,13 @@ def test_a_wide_zone_is_averaged_by_many_tasks_to_the_same_increments(spark, odd
     result = plans.forecast.ensemble_member_rain(spark, odd.inputs.folder)
     assert shuffles_forecast_sums(result)
     assert_same(result, odd.expected("ensemble_member_rain"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "precipitation_events",
+    ],
+)
+def test_small_zones_shuffle_no_partial_sums_of_forecasts(spark, odd, written_plans, name):
+    assert not shuffles_forecast_sums(plans.by_name()[name](spark, odd.inputs.folder), written_plans)
