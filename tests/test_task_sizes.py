@@ -67,6 +67,7 @@ def test_a_wide_zone_is_averaged_by_many_tasks_to_the_same_increments(spark, odd
         "ensemble_dry_odds",
         "forecast_drought_warnings",
         "forecast_spi",
+        "forecast_months",
     ],
 )
 def test_small_zones_shuffle_no_partial_sums_of_forecasts(spark, odd, written_plans, name):
