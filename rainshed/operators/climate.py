@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.dates import Period
 from rainshed.operators import forecast, normals, rain, spi
 from rainshed.operators.areas import only_listed, shapes_with_listings
+from rainshed.operators.blocks import BLOCK
 from rainshed.operators.zones import FORECAST_GRID, GRIDS, RAIN_GRID, Weighing, Zones, cover_weights
 from rainshed.session import materialize, side_by_side
 from rainshed.sources.inputs import Inputs
@@ -67,7 +68,7 @@ class AreaClimate:
 
     def cell_stretches(self, **aggregates: Column) -> DataFrame:
         """The packed days of the areas' cells within the period."""
-        return rain.cell_stretches(self.rain_zones.narrow(self.inputs.read("rain_grid", self._period)), **aggregates)
+        return rain.cell_stretches(self._rain_grid(), **aggregates)
 
     def from_rain_months(self, derive: Derivation) -> DataFrame:
         """Derive one result from the month rows, in a single plan that keeps nothing for later use."""
@@ -75,7 +76,7 @@ class AreaClimate:
 
     def from_increments(self, derive: Derivation) -> DataFrame:
         """Derive one result from the members' increments, in a single plan that keeps nothing for later use."""
-        return self.forecast_zones.spread(derive(self._reduce_forecasts()))
+        return self.forecast_zones.spread(derive(self._reduce_forecasts()).drop(BLOCK))
 
     def reduce_grids(self, grids: Sequence[str] = GRIDS) -> AreaClimate:
         """Make the grids' series now and at the same time, rather than each on first use."""
@@ -126,8 +127,11 @@ class AreaClimate:
             self.forecast_zones.spread(normals.mean_step_rain(self._run_months, baseline)),
         ).transform(then)
 
+    def _rain_grid(self) -> DataFrame:
+        return self.rain_zones.narrow(self.inputs.read("rain_grid", self._period))
+
     def _reduce_rain(self) -> DataFrame:
-        return rain.area_months(self.rain_zones.cover(self.cell_stretches()))
+        return rain.zone_months(self._rain_grid(), self.rain_zones)
 
     def _reduce_forecasts(self) -> DataFrame:
         zones = self.forecast_zones

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import NOISE, finite, has_bit, or_zero, repeatable_sum, total
+from rainshed.operators.blocks import as_own_blocks, block_key, cover_blocks, gather_blocks
 from rainshed.operators.packing import Packing
 from rainshed.operators.rain import EARLY_DAYS
 from rainshed.operators.skew import tasks_for
@@ -22,6 +23,7 @@ MONTHS_PER_RUN = 7
 STEPS_PER_TASK = 250_000
 # A zone with more cells than this is averaged by many tasks together.
 MOST_GATHERED_CELLS = 128
+CELLS_PER_BLOCK = 128
 
 
 def _with_member_group(rows: DataFrame) -> DataFrame:
@@ -41,32 +43,37 @@ def _steps_per_cell(forecast_grid: DataFrame) -> DataFrame:
 
 
 def zone_steps(forecast_grid: DataFrame, zones: Zones) -> DataFrame:
-    """The zones' packed cumulative totals, partitioned by area and run over as many tasks as their number needs.
+    """The zones' packed cumulative totals, partitioned by block and run over as many tasks as their number needs.
 
     A row's partial sums are several times its size, and over a few cells they hardly combine before a shuffle. So
-    the cells' rows go straight to the task of their zone and run, and are averaged there. Only wide zones, whose
+    the cells' rows go straight to the task of their block and run, and are averaged there. Only wide zones, whose
     sums do combine, are averaged beforehand, and then travel as one cell of weight 1.
     """
     is_wide = F.col("n_cells") > MOST_GATHERED_CELLS
     sent = F.col("n_steps") / F.when(is_wide, F.col("n_cells")).otherwise(1)
     n_rows, any_wide = zones.cover(_steps_per_cell(forecast_grid)).agg(total(sent), F.bool_or(is_wide)).first()
 
-    covered = zones.cover(cell_steps(forecast_grid))
+    steps = cell_steps(forecast_grid)
+    covered = cover_blocks(steps, zones.where(~is_wide), CELLS_PER_BLOCK)
     if any_wide:
-        averaged = MEMBERS.area_means(covered.where(is_wide)).drop("cell_counts").withColumn("weight", F.lit(1.0))
-        covered = covered.where(~is_wide).select(*averaged.columns).union(averaged)
-    gathered = covered.repartition(tasks_for(covered.sparkSession, n_rows, STEPS_PER_TASK), *AREA_RUN)
+        averaged = MEMBERS.area_means(zones.where(is_wide).cover(steps)).drop("cell_counts")
+        covered = covered.unionByName(as_own_blocks(averaged))
+    gathered = gather_blocks(covered, tasks_for(covered.sparkSession, n_rows, STEPS_PER_TASK), "init_date")
     return MEMBERS.area_means(gathered).drop("cell_counts")
 
 
+def _run_key(rows: DataFrame) -> list[str]:
+    return [*AREA_RUN, *block_key(rows)]
+
+
 def member_increments(cumulative: DataFrame) -> DataFrame:
     """From areas' packed cumulative totals, each member's rain since its previous stored step.
 
     Step 0 is only a base. ``dropped`` marks the members whose total never moves, which is how unused
-    members are stored. Totals from ``zone_steps`` are partitioned by area and run, a group no larger than
-    members times steps, so neither this step nor those that follow need a further shuffle.
+    members are stored. Totals from ``zone_steps`` are partitioned by block and run and keep their
+    block's id, so neither this step nor those that follow need a further shuffle.
     """
-    series = Window.partitionBy(*AREA_RUN, "member_group")
+    series = Window.partitionBy(*_run_key(cumulative), "member_group")
     earlier_steps = series.orderBy("step_days").rowsBetween(Window.unboundedPreceding, -1)
     reported, growth = F.col("reported"), F.col("growth")
 
@@ -82,7 +89,7 @@ def member_increments(cumulative: DataFrame) -> DataFrame:
         .withColumns({MEMBERS.values: growth, "moving": F.bit_or(reported - at_rest).over(series)})
     )
     return MEMBERS.unpack(steps, "increment").select(
-        *AREA_RUN,
+        *_run_key(cumulative),
         (F.col("member_group") * MEMBERS.width + F.col("slot")).cast("int").alias("member_no"),
         "step_days",
         "increment",
@@ -94,7 +101,7 @@ def member_increments(cumulative: DataFrame) -> DataFrame:
 def audit_members(increments: DataFrame) -> DataFrame:
     """Per area, run and member: its steps, gaps, falling totals and whether it is dropped."""
     increment = F.col("increment")
-    return increments.groupBy(*AREA_RUN, "member_no").agg(
+    return increments.groupBy(*_run_key(increments), "member_no").agg(
         F.count("*").alias("n_steps"),
         F.count_if(increment.isNull()).alias("n_missing"),
         F.count_if(increment < -NOISE).alias("n_negative"),
@@ -107,22 +114,23 @@ def ensemble_mean(increments: DataFrame) -> DataFrame:
     """Per area, run and step: the mean rain of the kept members and how many of them have a value."""
     return (
         increments.where("NOT dropped")
-        .groupBy(*AREA_RUN, "step_days", "valid_date")
+        .groupBy(*_run_key(increments), "step_days", "valid_date")
         .agg(F.avg("increment").alias("tp"), F.count("increment").alias("n_members"))
     )
 
 
-def _month_rank() -> Column:
-    return F.row_number().over(Window.partitionBy(*AREA_RUN).orderBy("valid_month")).alias("month_rank")
+def _month_rank(run: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*run).orderBy("valid_month")).alias("month_rank")
 
 
 def run_months(increments: DataFrame) -> DataFrame:
     """Total the ensemble mean by valid month, and rank the months that a run has steps in from 1."""
+    run = _run_key(increments)
     return (
         ensemble_mean(increments)
-        .groupBy(*AREA_RUN, F.trunc("valid_date", "month").alias("valid_month"))
+        .groupBy(*run, F.trunc("valid_date", "month").alias("valid_month"))
         .agg(total(F.col("tp")).alias("tp"), F.count("tp").alias("n_steps"))
-        .select(*AREA_RUN, _month_rank(), "valid_month", "tp", "n_steps")
+        .select(*AREA_RUN, _month_rank(run), "valid_month", "tp", "n_steps")
     )
 
 
@@ -136,7 +144,8 @@ def member_totals(increments: DataFrame) -> DataFrame:
 
     Every increment is counted once for its step and once for its member, so one pass gives both.
     """
-    month, by_step, rain = [*AREA_RUN, "valid_month"], F.col("by_step"), F.col("rain")
+    run = _run_key(increments)
+    month, by_step, rain = [*run, "valid_month"], F.col("by_step"), F.col("rain")
     both_ways = F.stack(F.lit(2), F.lit(True), "step_days", F.lit(False), "member_no").alias("by_step", "which")
     return (
         increments.where("NOT dropped")
@@ -149,7 +158,7 @@ def member_totals(increments: DataFrame) -> DataFrame:
             total(F.when(by_step, rain)).alias("tp"),
             F.sort_array(F.collect_list(F.when(~by_step, rain))).alias("totals"),
         )
-        .select("*", _month_rank())
+        .select(*AREA_RUN, "valid_month", "tp", "totals", _month_rank(run))
         .transform(first_months)
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import bit, has_bit, weighted_mean
+from rainshed.operators.blocks import block_key
 
 
 def slots_where(condition: Column) -> Column:
@@ -67,7 +68,7 @@ class Packing:
         how many those were. The sums combine map-side, so a giant basin is never one large group.
         """
         weight = F.col("weight")
-        return covered.groupBy("aoi_id", *self.key).agg(
+        return covered.groupBy("aoi_id", *self.key, *block_key(covered)).agg(
             F.array(*(weighted_mean(value, weight, self.add_up) for value in self.slots)).alias(self.values),
             F.array(*map(F.count, self.slots)).alias("cell_counts"),
             F.bit_or("reported").alias("reported"),

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.dates import utc_date
-from rainshed.functions.numbers import array_sum, finite, has_bit
+from rainshed.functions.numbers import array_sum, finite, has_bit, total
+from rainshed.operators.blocks import BLOCK, block_key, cover_blocks, gather_blocks
 from rainshed.operators.packing import Packing, slots_where
+from rainshed.operators.skew import tasks_for
+from rainshed.operators.zones import Zones
 
 DAYS = Packing("daily", 12, ("month_start", "days_before"))
 LONGEST_MONTH = 31
@@ -20,6 +23,12 @@ AREA_MONTH = ["aoi_id", "month_start"]
 EARLY_DAYS = 12
 # A month closes at 00:00 UTC on this day of the next month.
 CLOSING_DAY = 10
+MEAN_STRETCH_DAYS = 10
+# A task averages about this many stretches, and joins them into month rows.
+STRETCHES_PER_TASK = 250_000
+# A zone with more cells than this is averaged by many tasks together.
+MOST_GATHERED_CELLS = 10_000
+CELLS_PER_BLOCK = 4_000
 
 
 def late_days() -> Column:
@@ -55,7 +64,7 @@ def month_rows(stretches: DataFrame, place: str = "aoi_id") -> DataFrame:
         parts = (F.max(F.when(days_before == start, F.col(name))) for start in range(0, LONGEST_MONTH, DAYS.width))
         return F.concat(*(F.coalesce(part, gap) for part in parts)).alias(name)
 
-    return stretches.groupBy(place, "month_start").agg(
+    return stretches.groupBy(place, "month_start", *block_key(stretches)).agg(
         *(joined(name) for name in ("daily", "cell_counts") if name in stretches.columns),
         F.expr("bit_or(shiftleft(reported, days_before))").alias("reported"),
     )
@@ -66,6 +75,24 @@ def area_months(covered: DataFrame) -> DataFrame:
     return month_rows(DAYS.area_means(covered))
 
 
+def zone_months(rain_grid: DataFrame, zones: Zones) -> DataFrame:
+    """The zones' month rows from a whole grid, made by as many tasks as the number of stretches needs.
+
+    A stretch's partial sums are three times its size, and over a few cells they hardly combine before a shuffle. So
+    the cells' stretches go straight to the task of their block and month, which averages and joins them. Only wide
+    zones, whose sums do combine, are averaged where their cells lie.
+    """
+    is_wide = F.col("n_cells") > MOST_GATHERED_CELLS
+    sent = F.when(~is_wide, F.col("count") / MEAN_STRETCH_DAYS)
+    n_rows, any_wide = zones.cover(rain_grid.groupBy("cell_id").count()).agg(total(sent), F.bool_or(is_wide)).first()
+
+    stretches = cell_stretches(rain_grid)
+    covered = cover_blocks(stretches, zones.where(~is_wide), CELLS_PER_BLOCK)
+    gathered = gather_blocks(covered, tasks_for(covered.sparkSession, n_rows, STRETCHES_PER_TASK), "month_start")
+    months = area_months(gathered).drop(BLOCK)
+    return months.union(area_months(zones.where(is_wide).cover(stretches))) if any_wide else months
+
+
 def reported_days(months: DataFrame) -> DataFrame:
     """Unpack month rows: one row per reported day, with its obs_date, tp and ``slot`` in the arrays."""
     return DAYS.unpack(months, "tp").withColumn("obs_date", F.date_add("month_start", "slot"))

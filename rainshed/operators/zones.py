@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,6 +136,10 @@ class Zones:
         """The zones that weights make on one grid."""
         return cls.by_grid([grid_name], weights)[grid_name]
 
+    def where(self, condition: Column) -> Zones:
+        """Cover only the zones that meet a condition on aoi_id or n_cells."""
+        return replace(self, cells=self.cells.where(condition))
+
     def narrow(self, grid: DataFrame) -> DataFrame:
         """Skip the grid's cells under no zone, as far as that takes no shuffle."""
         return self.cell_ids.narrow(grid)

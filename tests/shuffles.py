@@ -8,6 +8,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 BY_AREA_AND_MEMBERS = re.compile(r"Exchange hashpartitioning\(aoi_id#\d+L, init_date#\d+, member_group#")
+BY_AREA_AND_STRETCH = re.compile(r"Exchange hashpartitioning\(aoi_id#\d+L, month_start#\d+, days_before#")
+GATHERED_BY_AREA = re.compile(r"Exchange hashpartitioning\(aoi_id#\d+L, init_date#\d+, \d+\), REPARTITION_BY_NUM")
+OUT_OF_BLOCKS = re.compile(r"Exchange hashpartitioning\(aoi_id#[^)]*block_id#")
 
 
 def shuffles_forecast_sums(result: DataFrame, written_plans: Iterable[str] = ()) -> bool:
@@ -15,3 +18,11 @@ def shuffles_forecast_sums(result: DataFrame, written_plans: Iterable[str] = ())
     plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
     assert "member_group#" in plans
     return bool(BY_AREA_AND_MEMBERS.search(plans))
+
+
+def shuffles_grid_per_zone(result: DataFrame, written_plans: Iterable[str] = ()) -> bool:
+    """Whether a job that averages a grid shuffles its packed rows, or their sums, once for every zone."""
+    plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
+    assert "member_group#" in plans or "days_before#" in plans
+    per_zone = BY_AREA_AND_MEMBERS, BY_AREA_AND_STRETCH, GATHERED_BY_AREA, OUT_OF_BLOCKS
+    return any(shuffle.search(plans) for shuffle in per_zone)

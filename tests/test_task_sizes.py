@@ -1,5 +1,6 @@
-"""Tasks stay small as the forecast grid grows, and its rows are shuffled without their partial sums."""
+"""Tasks stay small as the grids grow, and their rows are shuffled without their partial sums."""
 
+from collections import Counter
 from datetime import date
 from itertools import product
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed import plans
-from rainshed.operators import forecast, pruning, skew
+from rainshed.operators import blocks, forecast, pruning, rain, skew
 from rainshed.operators.climate import AreaClimate
+from rainshed.operators.zones import Zones
 from tests.comparison import assert_same
 from tests.rows import area, listed, polygon, rectangle
-from tests.shuffles import shuffles_forecast_sums
+from tests.shuffles import shuffles_forecast_sums, shuffles_grid_per_zone
 
 
 @pytest.fixture
@@ -72,3 +74,63 @@ def test_a_wide_zone_is_averaged_by_many_tasks_to_the_same_increments(spark, odd
 )
 def test_small_zones_shuffle_no_partial_sums_of_forecasts(spark, odd, written_plans, name):
     assert not shuffles_forecast_sums(plans.by_name()[name](spark, odd.inputs.folder), written_plans)
+
+
+def test_more_days_of_rain_go_to_more_tasks(inputs_of, monkeypatch):
+    monkeypatch.setattr(rain, "STRETCHES_PER_TASK", 20)
+    borders = [20.05 + cell / 20 for cell in range(20)]
+    outlines = [polygon(rectangle(border - 0.01, -19.99, border + 0.01, -19.96)) for border in borders]
+    inputs = inputs_of(
+        areas=[area(field, outline, "agricultural_area") for field, outline in enumerate(outlines)],
+        grid_cells=[dict(cell_id=cell, grid_name="rain", lon=20.025 + cell / 20, lat=-19.975) for cell in range(21)],
+        rain_grid=[
+            dict(cell_id=cell, obs_date=date(2020, month, day), precip=cell)
+            for cell, month, day in product(range(21), range(1, 13), range(1, 29))
+        ],
+    )
+    months = AreaClimate(inputs).from_rain_months(lambda rows: rows.withColumn("task", F.spark_partition_id()))
+    totals = rain.monthly_totals(months, "aoi_id", "task").collect()
+    assert len(totals) == 20 * 12
+    assert [row.tp for row in totals] == pytest.approx([28 * (row.aoi_id + 0.5) for row in totals])
+    assert max(Counter(row.task for row in totals).values()) < len(totals) / 15
+
+
+@pytest.mark.parametrize("most_cells", [0, 1])
+def test_a_wide_zone_is_averaged_by_many_tasks_to_the_same_rain(spark, odd, configured, monkeypatch, most_cells):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(rain, "MOST_GATHERED_CELLS", most_cells)
+    result = plans.rain.area_daily_rain(spark, odd.inputs.folder)
+    assert shuffles_grid_per_zone(result)
+    assert_same(result, odd.expected("area_daily_rain"))
+
+
+def fields_on_a_border(spark, n_fields):
+    halves = spark.range(2 * n_fields).selectExpr("id DIV 2 AS aoi_id", "id % 2 AS cell_id", "(id + 1) / 1e4 AS weight")
+    return Zones.on_grid("rain", halves.withColumn("grid_name", F.lit("rain")))
+
+
+def test_a_cell_is_sent_once_for_all_its_fields(spark):
+    sent = blocks.cover_blocks(spark.range(3).toDF("cell_id"), fields_on_a_border(spark, 50), 100)
+    assert [sorted(row.aoi_ids) for row in sent.collect()] == [list(range(50))] * 2
+
+
+def test_a_crowded_border_is_cut_into_bounded_blocks_of_whole_zones(spark):
+    zones = fields_on_a_border(spark, 1_000)
+    sent = blocks.cover_blocks(spark.range(2).selectExpr("id AS cell_id", "1 AS day"), zones, 25)
+    rows = blocks.gather_blocks(sent, 8, "day").collect()
+    assert sorted((row.aoi_id, row.weight) for row in rows) == [(each // 2, (each + 1) / 1e4) for each in range(2_000)]
+    assert len({(row.aoi_id, row.block_id) for row in rows}) == 1_000
+    assert max(Counter(row.block_id for row in rows).values()) < 25 + 2
+    assert sent.count() < len(rows) / 10
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "precipitation_events",
+    ],
+)
+def test_grid_rows_are_copied_per_zone_only_after_their_last_shuffle(spark, odd, written_plans, name):
+    assert not shuffles_grid_per_zone(plans.by_name()[name](spark, odd.inputs.folder), written_plans)
