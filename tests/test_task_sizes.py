@@ -134,6 +134,7 @@ def test_a_crowded_border_is_cut_into_bounded_blocks_of_whole_zones(spark):
         "forecast_calibration",
         "forecast_reliability",
         "precipitation_run_report",
+        "blended_spi",
     ],
 )
 def test_grid_rows_are_copied_per_zone_only_after_their_last_shuffle(spark, odd, written_plans, name):
