@@ -137,6 +137,7 @@ def test_a_crowded_border_is_cut_into_bounded_blocks_of_whole_zones(spark):
         "blended_spi",
         "drought_outlook_model",
         "requested_precipitation_events",
+        "orphan_forecasts",
     ],
 )
 def test_grid_rows_are_copied_per_zone_only_after_their_last_shuffle(spark, odd, written_plans, name):
