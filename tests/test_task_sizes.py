@@ -145,6 +145,7 @@ def test_a_crowded_border_is_cut_into_bounded_blocks_of_whole_zones(spark):
         "ensemble_dry_odds",
         "forecast_drought_warnings",
         "forecast_spi",
+        "forecast_months",
     ],
 )
 def test_grid_rows_are_copied_per_zone_only_after_their_last_shuffle(spark, odd, written_plans, name):
